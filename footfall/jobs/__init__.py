@@ -1 +1 @@
-"""Batch jobs that read files and write reports or stored tables. Each also returns its result."""
+"""Jobs that read files or streams and write reports or tables. Each also returns its result."""

@@ -113,6 +113,27 @@ class BusinessStats:
         return self.table.read().select("business_id", "n_reviews", "n_new", mean)
 
 
+def merge_catalog(
+    spark: SparkSession, export_path: str, table_path: str, quarantine_path: str
+) -> DataFrame:
+    """Upsert JSON files of listings into a stored catalog. Later lines win."""
+    lines = files.read_numbered_lines(spark, export_path)
+    return Catalog(spark, table_path).merge(lines, quarantine_path)
+
+
+def merge_ratings(
+    spark: SparkSession, export_path: str, table_path: str, quarantine_path: str
+) -> DataFrame:
+    """Upsert CSV files of ratings into a stored table. Later lines win."""
+    lines = files.read_numbered_lines(spark, export_path)
+    return Ratings(spark, table_path).merge(lines, quarantine_path)
+
+
+def merge_review_stats(spark: SparkSession, export_path: str, table_path: str) -> DataFrame:
+    """Add JSON files of reviews to the stored counts and means per business."""
+    return BusinessStats(spark, table_path).merge(files.read_lines(spark, export_path))
+
+
 def export_matrix(ratings: DataFrame, test_pairs: DataFrame, output_path: str) -> DataFrame:
     """Write the Parquet tables `cells`, `user_ids` and `business_ids`; return the cells.
 

@@ -39,8 +39,8 @@ def frequent_itemsets(items: Sets, min_support: int | Callable[[Column], Column]
         raise ValueError("min_support must be at least 1")
     need = min_support if callable(min_support) else lambda item: F.lit(min_support)
 
-    singles = items.sizes.where(F.col("size") >= need(F.col("key")))
     pairs = materialize(items.pairs_sharing(need))
+    singles = items.sizes.where(F.col("size") >= need(F.col("key")))
     found = [
         singles.select(F.array("key").alias("items"), F.col("size").alias("support")),
         pairs.select(F.array("key_a", "key_b").alias("items"), F.col("n_shared").alias("support")),
@@ -64,7 +64,8 @@ def chunk_candidates(items: Sets, min_support: int, chunks: int) -> DataFrame:
     reach their chunk's share of `min_support`, and in how many chunks (`n_chunks`) they do.
     """
     chunk = (utf8_byte_sum(F.col("member")) % chunks).alias("chunk")
-    baskets = materialize(items.rows.select("member").distinct().select("member", chunk))
+    rows = materialize(items.rows)
+    baskets = materialize(rows.select("member").distinct().select("member", chunk))
     sizes = dict(baskets.groupBy("chunk").count().collect())
     total = max(sum(sizes.values()), 1)
     supports = [max(1, -(-min_support * sizes.get(c, 0) // total)) for c in range(chunks)]
@@ -76,9 +77,8 @@ def chunk_candidates(items: Sets, min_support: int, chunks: int) -> DataFrame:
     def untag(tagged: Column) -> Column:
         return F.substr(tagged, F.instr(tagged, ":") + 1)
 
-    rows = items.rows.join(baskets, "member")
-    rows = rows.select(F.concat_ws(":", "chunk", "key").alias("key"), "member")
-    local = frequent_itemsets(Sets(materialize(rows)), support_in_chunk)
+    rows = rows.join(baskets, "member").select(F.concat_ws(":", "chunk", "key"), "member")
+    local = frequent_itemsets(Sets(rows.toDF("key", "member")), support_in_chunk)
     return local.groupBy(F.transform("items", untag).alias("items")).agg(
         F.count("*").cast("int").alias("n_chunks")
     )
@@ -89,6 +89,7 @@ def count_support(items: Sets, wanted: DataFrame) -> DataFrame:
 
     Only the baskets of a set's rarest item are checked for the other items.
     """
+    items = Sets(materialize(items.rows))
     numbered = wanted.select("items").distinct().withColumn("id", F.monotonically_increasing_id())
     numbered = materialize(numbered)
     parts = numbered.select("id", F.explode("items").alias("key"))

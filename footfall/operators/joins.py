@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Hot keys are found in a sample. The sample only decides how work is divided, never what comes out.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,10 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import parallelism, split_skewed_joins
+from footfall.session import adapt_joins, parallelism
+from footfall.workspace import materialize
 
 # A many-to-many join gives one task about this many rows of a key from each side at a time.
 TILE_ROWS = 1024
+# The share of rows in which hot keys are looked for.
+SAMPLE = 1 / 32
+# The most rows that `side_table` broadcasts.
+MAX_BROADCAST_ROWS = 20_000
 # The most numbers that one row is unfolded into.
 RANGE_BLOCK = 65_536
 
@@ -23,10 +31,18 @@ def lookup(
     several tasks. It can only split a join whose two sides come straight from a shuffle, which a
     table that was just grouped by the join key does not; rebalancing it restores that.
     """
-    split_skewed_joins(facts.sparkSession)
+    adapt_joins(facts.sparkSession)
     return facts.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def side_table(rows: DataFrame) -> DataFrame:
+    """Compute a table that is usually tiny. It is broadcast if it proves so, and stored if not."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Partition `rows` over all tasks ahead of a step that does much work per row.
 
@@ -36,28 +52,27 @@ def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_id: str,
+    right_id: str,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Inner join for keys that can have many rows on both sides.
 
     The matches of a large key form a grid, with bands of left rows and bands of right rows chosen
-    by the hashes of `left_id` and `right_id`. Each tile of the grid is a join key of its own.
+    by the hashes of `left_id` and `right_id`. Each tile of the grid is a join key of its own. A
+    caller that has checked for `small_keys` saves the search for large ones.
     """
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    is_left = F.col("_is_left")
-    grids = (
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if(is_left) / TILE_ROWS).alias("_left_bands"),
-            F.ceil(F.count_if(~is_left) / TILE_ROWS).alias("_right_bands"),
-        )
-        .where(F.greatest("_left_bands", "_right_bands") > 1)
-    )
+    grids = None if small_keys else _grids(left, right, on)
+    if grids is None or grids.isEmpty():
+        return spread(left, *on).join(spread(right, *on), list(on))
     tile = [*on, "_left_band", "_right_band"]
 
     def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(f"{band}s", F.lit(1)) for band in (own, other))
-        placed = lookup(rows, grids, on, "left").select(
+        placed = rows.join(grids, list(on), "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(row_id), n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
@@ -97,3 +112,18 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that need more than one tile, with their numbers of left and right bands."""
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    sampled_per_band = TILE_ROWS * SAMPLE
+    return side_table(
+        sides.sample(SAMPLE, seed=0)
+        .groupBy(*on)
+        .agg(
+            F.ceil(F.count_if("_is_left") / sampled_per_band).alias("_left_bands"),
+            F.ceil(F.count_if(~F.col("_is_left")) / sampled_per_band).alias("_right_bands"),
+        )
+        .where("_left_bands > 1 OR _right_bands > 1")
+    )

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup, spread, suffixed, tiled_join
-from footfall.operators.overlap import KEYS, Sets, jaccard
+from footfall.operators.joins import side_table, suffixed, tiled_join
+from footfall.operators.overlap import KEYS, SIZES, Sets, in_id_order, jaccard
 from footfall.workspace import materialize
 
 # When more sets than this have one signature, one of them is banded on behalf of all.
@@ -23,7 +23,8 @@ class MinHash:
 
     def signatures(self, sets: Sets) -> DataFrame:
         """Each `key` with its `size` and `signature`: per hash function, the smallest hash."""
-        hashed = sets.rows.select("key", F.xxhash64(F.lit(self.seed), "member").alias("hash"))
+        members = sets.pages.select("key", F.explode("member").alias("member"))
+        hashed = members.select("key", F.xxhash64(F.lit(self.seed), "member").alias("hash"))
         minima = ", ".join(f"min(xxhash64({i}, hash))" for i in range(self.bands * self.rows))
         return hashed.groupBy("key").agg(
             F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature")
@@ -41,9 +42,10 @@ class MinHash:
 
     def candidates(self, sets: Sets) -> DataFrame:
         """The pairs `key_a < key_b` that share a bucket, and `n_bands`, how many they share."""
-        signatures = materialize(self.signatures(sets))
-        originals = (
-            signatures.groupBy("signature")
+        fingerprint = F.struct(*(F.xxhash64(F.lit(salt), "signature") for salt in (1, 2)))
+        signatures = materialize(self.signatures(sets).withColumn("fingerprint", fingerprint))
+        originals = side_table(
+            signatures.groupBy("fingerprint")
             .agg(F.min("key").alias("original"), F.count("*").alias("n_copies"))
             .where(F.col("n_copies") > MAX_BANDED_COPIES)
         )
@@ -51,8 +53,7 @@ class MinHash:
             return self._bucket_mates(signatures)
 
         original = F.coalesce("original", "key").alias("original")
-        copies = lookup(signatures, originals, "signature", "left").select("key", original)
-        copies = materialize(copies)
+        copies = signatures.join(originals, "fingerprint", "left").select("key", original)
         standing = copies.where(F.col("key") == F.col("original")).select("key")
         between = self._bucket_mates(signatures.join(standing, "key", "left_semi"))
         within = standing.select("key", "key", F.lit(self.bands))
@@ -70,7 +71,8 @@ class MinHash:
 
     def recall_by_tenth(self, sets: Sets) -> DataFrame:
         """Per tenth of similarity: overlapping pairs, and how many should be and are candidates."""
-        pairs = sets.with_sizes(sets.touching_pairs().join(self.candidates(sets), KEYS, "left"))
+        pairs = in_id_order(sets.touching_pairs(), *KEYS, *SIZES, "n_shared")
+        pairs = pairs.join(materialize(self.candidates(sets)), KEYS, "left")
         tenth = F.expr("10 * n_shared div (size_a + size_b - n_shared)").cast("int")
         return pairs.groupBy(tenth.alias("tenth")).agg(
             F.count("*").alias("n_pairs"),
@@ -91,12 +93,8 @@ class MinHash:
     def _bucket_mates(self, signatures: DataFrame) -> DataFrame:
         banded = self._banded(signatures)
         left, right = (suffixed(banded, side, keep=self._bucket) for side in "ab")
-        return (
-            tiled_join(left, right, self._bucket, *KEYS)
-            .where(F.col("key_a") < F.col("key_b"))
-            .groupBy(*KEYS)
-            .agg(F.count("*").cast("int").alias("n_bands"))
-        )
+        mates = tiled_join(left, right, self._bucket, *KEYS).where("key_a < key_b")
+        return mates.groupBy(*KEYS).agg(F.count("*").cast("int").alias("n_bands"))
 
 
 def _expand(pairs: DataFrame, copies: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact overlaps between sets, the basis of itemsets, similarity, correlation and the user graph.
 
-A family of sets is a table with one row per `key` and `member`. No set is gathered into an array,
-so a set may be of any size.
+A family of sets is a table with one row per `key` and `member`. A set may be of any size, and a
+member may be in any number of sets.
 
 Joining that table with itself lists every pair of keys that hold a member, which is quadratic for
 a popular member. But two sets that share t members still share one after each has held back its
@@ -12,22 +12,29 @@ stay out of the self-join and are looked up afterwards, for the pairs that can s
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators import joins
 from footfall.operators.cleaning import without_nulls
-from footfall.operators.joins import lookup, spread, suffixed, tiled_join
-from footfall.operators.ranking import largest_group_size, top_k_per_group
+from footfall.operators.joins import lookup, side_table, spread, suffixed, tiled_join
 from footfall.workspace import materialize
 
 # A member is popular when more sets than this hold it.
-POPULAR = 128
+POPULAR = 512
 # No set holds back more members than this. Holding back fewer is always safe.
 MAX_HELD_BACK = 32
+# Sets are intersected in pages of about this many members.
+PAGE_MEMBERS = 256
+# The largest set that one task takes as a whole.
+MAX_TASK_MEMBERS = 50_000
 
 KEYS = ["key_a", "key_b"]
 SIZES = ["size_a", "size_b"]
 
+_PAIR = [*KEYS, *SIZES, "need_a"]
+_SMALLER_FIRST = "size_a < size_b OR size_a = size_b AND key_a < key_b"
+
 # Named expressions over `value_a` and `value_b`, to be summed over a pair's common members.
 Sums = Mapping[str, Column]
 
@@ -43,19 +50,21 @@ def in_id_order(pairs: DataFrame, first: str, second: str, *columns: Column | st
 
 
 class Sets:
-    """Sets given as distinct, non-null rows of `key`, `member` and optionally `value`.
+    """Sets given as non-null rows of `key`, `member` and optionally `value`.
 
-    The rows are read several times, so they should be a stored table; see `Sets.of`.
+    The searches return each pair once, the smaller set first, as `key_a, key_b, size_a, size_b`
+    and `n_shared`.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    def __init__(self, rows: DataFrame, has_repeats: bool = False):
+        self._given = rows
+        self.rows = rows.distinct() if has_repeats else rows
 
     @classmethod
     def of(cls, table: DataFrame, key: str, member: str) -> "Sets":
         """The distinct values of the column `member` for each value of the column `key`."""
         rows = without_nulls(table, key, member).select(key, member).toDF("key", "member")
-        return cls(materialize(rows.distinct()))
+        return cls(rows, has_repeats=True)
 
     @property
     def sizes(self) -> DataFrame:
@@ -66,164 +75,211 @@ class Sets:
         """The number of sets that hold each member."""
         return self.rows.groupBy("member").agg(F.count("*").alias("popularity"))
 
-    @cached_property
-    def max_popularity(self) -> int:
-        return largest_group_size(self.rows, ["member"])
+    def hot(self, column: str, min_rows: int) -> DataFrame:
+        """The values of `key` or `member` with an estimated `n_rows` above `min_rows`."""
+        hot = self._hot.where(F.isnotnull(column) & (F.col("n_rows") > min_rows))
+        return hot.select(column, "n_rows")
 
     def touching_pairs(self) -> DataFrame:
-        """Every pair `key_a < key_b` with a common member, and `n_shared`.
-
-        This result itself is quadratic in a member's popularity. It is computed in tiles.
-        """
-        left, right = (_side(self.rows, side) for side in "ab")
-        matches = tiled_join(left, right, ["member"], *KEYS).where(F.col("key_a") < F.col("key_b"))
-        return matches.groupBy(*KEYS).agg(F.count("*").alias("n_shared"))
+        """Every pair with a common member. This result itself is quadratic in a popular member."""
+        matches = self._join_on_member(_side(self._ranked, "a"), _side(self._ranked, "b"))
+        return matches.where(_SMALLER_FIRST).groupBy(*KEYS, *SIZES).agg(*_totals(_terms(None)))
 
     def pairs_sharing(
         self, min_shared: int | Callable[[Column], Column], sums: Sums | None = None
     ) -> DataFrame:
-        """Every pair with at least `min_shared` common members, the smaller set as `key_a`.
+        """Every pair with at least `min_shared` common members, and its `sums`.
 
         `min_shared` may be a function of the key, if overlapping sets get the same value.
-        Returns both keys, both sizes, `n_shared` and the `sums`.
         """
-        need = min_shared if callable(min_shared) else lambda key: F.lit(min_shared)
-        rows = self._ranked.withColumn("need", need(F.col("key")))
-        return _search(rows, rows, _smaller_first(), lambda n: n >= need(F.col("key_a")), sums)
+        need = min_shared(F.col("key")) if callable(min_shared) else F.lit(min_shared)
+        rows = _needing(self._ranked, need)
+        return self._search(rows, rows, F.expr(_SMALLER_FIRST), _meets_need, sums)
 
     def similar_pairs(self, threshold: float, min_size: int = 1) -> DataFrame:
-        """Every pair of sets of at least `min_size` whose Jaccard similarity reaches `threshold`.
-
-        Returns both keys, both sizes, `n_shared` and `similarity`.
-        """
+        """Every pair of sets of at least `min_size` whose Jaccard `similarity` reaches `threshold`."""
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
 
         def needing(share: float) -> DataFrame:
             rows = self._ranked.where(F.col("size") >= min_size)
-            return rows.withColumn("need", F.ceil(F.col("size") * share * (1 - 1e-12)))
+            return _needing(rows, F.ceil(F.col("size") * (share * (1 - 1e-12))))
 
         def reaches(n_shared: Column) -> Column:
             return jaccard(F.least(n_shared, F.col("size_a"))) >= threshold
 
         # The smaller set of a similar pair has the larger share of its members in common.
         smaller, larger = needing(2 * threshold / (1 + threshold)), needing(threshold)
-        pairs = _search(smaller, larger, _smaller_first() & reaches(F.col("size_a")), reaches)
+        comparable = F.expr(_SMALLER_FIRST) & reaches(F.col("size_a"))
+        pairs = self._search(smaller, larger, comparable, reaches)
         return pairs.withColumn("similarity", jaccard(F.col("n_shared")))
 
     def partners_of(self, keys: DataFrame, sums: Sums | None = None) -> DataFrame:
-        """For distinct rows of `key, need`: every other set that shares `need` members or more."""
-        left = lookup(self._ranked, keys, "key")
-        least_need = keys.agg(F.min("need")).first()[0] or 1
-        right = self._ranked.withColumn("need", F.lit(least_need))
-        different = F.col("key_a") != F.col("key_b")
-        return _search(left, right, different, lambda n: n >= F.col("need_a"), sums)
+        """Each of the distinct `keys` as `key_a`, with every set that shares its `need` of members."""
+        left = _needing(lookup(self._ranked, keys, "key"), F.col("need"))
+        right = _needing(self._ranked, F.lit(keys.agg(F.min("need")).first()[0] or 1))
+        return self._search(left, right, F.expr("key_a != key_b"), _meets_need, sums)
 
     def with_sizes(self, pairs: DataFrame) -> DataFrame:
         """Add `size_a` and `size_b` to pairs of keys. An unknown key has size 0."""
+        sizes = self.pages.groupBy("key").agg(F.sum("length").alias("size"))
         for side in "ab":
-            pairs = lookup(pairs, suffixed(self.sizes, side), f"key_{side}", "left")
+            pairs = lookup(pairs, suffixed(sizes, side), f"key_{side}", "left")
         return pairs.fillna(0, SIZES)
 
     def common_members(self, pairs: DataFrame) -> DataFrame:
-        """One row per given pair and common `member`, at the cost of the size of `key_a`'s set."""
-        walked = spread(pairs, *KEYS).join(_side(self.rows, "a"), "key_a")
-        return walked.join(_side(self.rows, "b"), ["key_b", "member"])
-
-    def overlaps(self, pairs: DataFrame, sums: Sums | None = None) -> DataFrame:
-        """Both sizes, `n_shared` and the `sums` for those of the distinct `pairs` that overlap.
+        """One row per given pair and common `member`, at a cost set by the size of the first set.
 
-        Only the smaller set of a pair is walked, so a pair with a huge set costs little.
+        Each page of the first set meets only those pages of the second that could hold its members.
         """
-        flipped = F.col("flipped")
+        pages = F.expr(
+            "if(n_pages = 1, array(0L),"
+            " array_distinct(transform(member_a, m -> pmod(xxhash64(m), n_pages))))"
+        )
+        values = [
+            f"element_at(value_{side}, int(array_position(member_{side}, member))) AS value_{side}"
+            for side in "ab"
+            if "value" in self.rows.columns
+        ]
+        return (
+            spread(self._with_page_count(pairs, "key_b"), *KEYS)
+            .join(suffixed(self.pages, "a"), "key_a")
+            .withColumn("page_b", F.explode(pages))
+            .join(suffixed(self.pages, "b"), ["key_b", "page_b"])
+            .withColumn("member", F.explode(F.array_intersect("member_b", "member_a")))
+            .selectExpr(*pairs.columns, "member", *values)
+        )
+
+    def overlaps(self, pairs: DataFrame, sums: Sums | None = None) -> DataFrame:
+        """Both sizes, `n_shared` and the `sums` for those of the distinct `pairs` that overlap."""
 
         def flip(name: str) -> dict[str, Column]:
-            a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
             return {
-                f"{name}_a": F.when(flipped, b).otherwise(a),
-                f"{name}_b": F.when(flipped, a).otherwise(b),
+                f"{name}_a": F.expr(f"if(size_a > size_b, {name}_b, {name}_a)"),
+                f"{name}_b": F.expr(f"if(size_a > size_b, {name}_a, {name}_b)"),
             }
 
-        sized = self.with_sizes(pairs.select(*KEYS))
-        sized = sized.withColumn("flipped", F.col("size_a") > F.col("size_b"))
-        common = self.common_members(sized.withColumns(flip("key")))
+        smaller_first = self.with_sizes(pairs.select(*KEYS)).withColumns(flip("key"))
+        common = self.common_members(smaller_first)
         restored = common.withColumns(flip("key") | (flip("value") if sums else {}))
         return restored.groupBy(*KEYS, *SIZES).agg(*_totals(_terms(sums)))
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """Per `key` and `page`, `length` members and values as arrays, paged by their hashes."""
+        fields = self.rows.columns[1:]
+        page = F.pmod(F.xxhash64("member"), "n_pages").alias("page")
+        return materialize(
+            self._with_page_count(self._given, "key")
+            .groupBy("key", page)
+            .agg(F.collect_set(F.struct(*fields)).alias("entries"))
+            .selectExpr("key", "page", "size(entries) AS length", *(f"entries.{f}" for f in fields))
+        )
+
+    def _with_page_count(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add `n_pages`. It is a power of two, so the pages of two large sets line up."""
+        large = self.hot("key", PAGE_MEMBERS).toDF(key, "n_rows")
+        n_pages = F.pow(2, F.zeroifnull(F.ceil(F.log2(F.col("n_rows") / PAGE_MEMBERS))))
+        paged = rows.join(large, key, "left")
+        return paged.select(*rows.columns, n_pages.cast("long").alias("n_pages"))
+
+    @cached_property
+    def _hot(self) -> DataFrame:
+        counts = (
+            self._given.sample(joins.SAMPLE, seed=0)
+            .groupingSets([["key"], ["member"]], "key", "member")
+            .agg((F.count("*") / joins.SAMPLE).alias("n_rows"))
+        )
+        return side_table(counts.where(F.col("n_rows") > min(POPULAR, PAGE_MEMBERS)))
+
     @cached_property
     def _ranked(self) -> DataFrame:
-        """The rows with their set's `size` and `n_leading`, and the member's `place` in the lead.
+        """The rows with their set's `size` and `n_popular`, and a popular member's `place` in it.
 
-        A set's lead is its most popular members, which it may hold back. Others have place 0.
+        A set too large for one task is split, and then holds nothing back.
         """
-        popular = lookup(self.rows, self.popularity.where(F.col("popularity") > POPULAR), "member")
-        leads = (
-            top_k_per_group(popular, ["key"], [F.desc("popularity"), "member"], MAX_HELD_BACK)
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "member")))["member"].alias("lead"))
-        )
-        return materialize(
-            lookup(self.rows, self.sizes.join(leads, "key", "left"), "key").select(
+        rows = self.rows.join(self.hot("member", POPULAR), "member", "left")
+        huge = self.hot("key", MAX_TASK_MEMBERS).select("key")
+        huge_sizes = self.rows.join(huge, "key").groupBy("key").agg(F.count("*").alias("whole"))
+        if not huge.isEmpty():
+            huge_sizes = side_table(huge_sizes)
+        part = F.pmod(F.xxhash64("member"), F.ceil(F.col("whole") / MAX_TASK_MEMBERS))
+        rows = rows.join(huge_sizes, "key", "left").withColumn("part", part)
+
+        by_popularity = Window.partitionBy("key", "part").orderBy(F.desc("n_rows"), "member")
+        in_set = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_whole = F.isnull("whole")
+        place = F.least(F.when(is_whole, F.row_number().over(by_popularity)), F.lit(MAX_HELD_BACK + 1))
+        n_popular = F.least(F.when(is_whole, F.count("n_rows").over(in_set)), F.lit(MAX_HELD_BACK))
+        ranked = materialize(
+            rows.select(
                 *self.rows.columns,
-                "size",
-                F.zeroifnull(F.array_size("lead")).alias("n_leading"),
-                F.zeroifnull(F.array_position("lead", F.col("member"))).alias("place"),
+                F.coalesce("whole", F.count("*").over(in_set)).alias("size"),
+                n_popular.alias("n_popular"),
+                F.when(F.isnotnull("n_rows"), place).alias("place"),
             )
         )
+        self.rows = self._given = ranked.select(*self.rows.columns)
+        return ranked
+
+    def _join_on_member(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join rows with `key_a` to rows with `key_b`, both drawn from these sets."""
+        small_keys = self.hot("member", joins.TILE_ROWS).isEmpty()
+        return tiled_join(left, right, ["member"], *KEYS, small_keys)
+
+    def _search(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        wanted: Column,
+        enough: Callable[[Column], Column],
+        sums: Sums | None = None,
+    ) -> DataFrame:
+        """The `wanted` pairs of a left and a right set that share `enough` members."""
+        terms = _terms(sums)
+        open_a, open_b = _side(left.where("NOT is_held"), "a"), _side(right.where("NOT is_held"), "b")
+        pairs = (
+            self._join_on_member(open_a, open_b)
+            .where(wanted)
+            .groupBy(*_PAIR, F.least("n_popular_a", "n_popular_b").alias("most_unseen"))
+            .agg(*_totals(terms))
+            .where(enough(F.col("n_shared") + F.col("most_unseen")))
+        )
+        if not self.hot("member", POPULAR).isEmpty():
+            pairs = _add_held_back(materialize(pairs), left, right, terms)
+        return pairs.where(enough(F.col("n_shared"))).select(*KEYS, *SIZES, *terms)
 
 
-def _search(
-    left: DataFrame,
-    right: DataFrame,
-    wanted: Column,
-    enough: Callable[[Column], Column],
-    sums: Sums | None = None,
-) -> DataFrame:
-    """The `wanted` pairs of a left and a right set whose number of common members is `enough`.
+def _needing(ranked: DataFrame, need: Column) -> DataFrame:
+    """The rows of the sets that could share `need` members, marked if they are held back."""
+    is_held = F.isnotnull("place") & (F.col("place") <= F.least(need - 1, F.lit(MAX_HELD_BACK)))
+    return ranked.where(F.col("size") >= need).withColumns({"need": need, "is_held": is_held})
 
-    Both sides are ranked rows with `need`, the fewest members that the set shares in such a pair.
-    """
-    left, right = (rows.where(F.col("size") >= F.col("need")) for rows in (left, right))
-    is_held = F.col("place").between(1, F.col("need") - 1)
-    terms = _terms(sums)
-    pair = [*KEYS, *SIZES, "need_a"]
-
-    open_a, open_b = _side(left.where(~is_held), "a"), _side(right.where(~is_held), "b")
-    candidates = materialize(
-        tiled_join(open_a, open_b, ["member"], *KEYS)
-        .where(wanted)
-        .groupBy(*pair, F.least("n_leading_a", "n_leading_b").alias("most_unseen"))
-        .agg(*_totals(terms))
-        .where(enough(F.col("n_shared") + F.col("most_unseen")))
-    )
-
-    unsettled = candidates.where(F.col("most_unseen") > 0).select(*pair)
-    may_be_popular = (F.col("place") > 0) | (F.col("n_leading") == MAX_HELD_BACK)
-    held_by_a = unsettled.join(_members(left.where(is_held), "a"), "key_a").join(
-        _members(right.where(may_be_popular), "b"), ["key_b", "member"]
-    )
-    held_by_b_alone = unsettled.join(_members(right.where(is_held), "b"), "key_b").join(
-        _members(left.where(may_be_popular & ~is_held), "a"), ["key_a", "member"]
-    )
-
-    counted = candidates.select(*pair, *terms)
-    for matches in (held_by_a, held_by_b_alone):
-        counted = counted.union(matches.select(*pair, *terms.values()))
-    totals = counted.groupBy(*pair).agg(*(F.sum(name).alias(name) for name in terms))
-    return totals.where(enough(F.col("n_shared"))).drop("need_a")
 
+def _meets_need(n_shared: Column) -> Column:
+    return n_shared >= F.col("need_a")
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    return suffixed(rows, side, keep=["member"])
 
+def _add_held_back(pairs: DataFrame, left: DataFrame, right: DataFrame, terms: Sums) -> DataFrame:
+    """Add to the totals of `pairs` the common members that either set kept out of the join."""
 
-def _members(ranked: DataFrame, side: str) -> DataFrame:
-    return _side(ranked.drop("size", "need", "n_leading", "place"), side)
+    def popular(rows: DataFrame, side: str) -> DataFrame:
+        kept = [name for name in ("key", "member", "value") if name in rows.columns]
+        return _side(rows.where(F.isnotnull("place")).select(*kept), side)
 
+    settled = pairs.where("most_unseen = 0").select(*_PAIR, *terms)
+    unsettled = pairs.where("most_unseen > 0").select(*_PAIR, *terms)
+    held_by_a = unsettled.join(popular(left.where("is_held"), "a"), "key_a")
+    held_by_a = held_by_a.join(popular(right, "b"), ["key_b", "member"])
+    by_b_only = unsettled.join(popular(right.where("is_held"), "b"), "key_b")
+    by_b_only = by_b_only.join(popular(left.where("NOT is_held"), "a"), ["key_a", "member"])
+    unseen = held_by_a.unionByName(by_b_only).select(*_PAIR, *terms.values())
+    totals = [F.sum(name).alias(name) for name in terms]
+    return settled.union(unsettled.union(unseen).groupBy(*_PAIR).agg(*totals))
 
-def _smaller_first() -> Column:
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    return (size_a < size_b) | ((size_a == size_b) & (F.col("key_a") < F.col("key_b")))
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return suffixed(rows, side, keep=["member"])
 
 
 def _terms(sums: Sums | None) -> Sums:

@@ -11,7 +11,7 @@ from footfall.workspace import materialize
 Order = Sequence[Column | str]
 
 # The largest group that is ranked by one task.
-MAX_WINDOW_ROWS = 1_000_000
+MAX_GROUP_ROWS = 200_000
 # Scores are compared at this precision, so that floating-point noise does not break a tie.
 SCORE_DECIMALS = 9
 
@@ -81,15 +81,15 @@ def number_within(
     order: Order,
     name: str,
     totals: Mapping[str, str] | None = None,
-    largest_group: int | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """As `number_rows`, but starting afresh in each group.
 
-    A plain window serves when `largest_group` proves that every group fits in a task. Otherwise
-    the table is numbered as a whole, and each group subtracts what came before it.
+    A plain window serves when the caller has checked for `small_groups`. Otherwise the table is
+    numbered as a whole, and each group subtracts what came before it.
     """
     totals = totals or {}
-    if largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+    if small_groups:
         so_far = _running(group, order)
         sums = {total: F.sum(column).over(so_far) for total, column in totals.items()}
         return rows.withColumns({name: F.row_number().over(so_far).cast("long"), **sums})
@@ -103,16 +103,16 @@ def number_within(
     return lookup(numbered, before, group).select(*rows.columns, *rebased)
 
 
-def largest_group_size(rows: DataFrame, group: Sequence[str]) -> int:
-    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+def groups_fit_tasks(rows: DataFrame, group: Sequence[str]) -> bool:
+    return rows.groupBy(*group).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty()
 
 
 def top_fraction(rows: DataFrame, group: Sequence[str], order: Order, divisor: float) -> DataFrame:
     """The first `ceil(n / divisor)` of each group's n rows, with `place` and `n_candidates`."""
     rows = materialize(rows)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("n_candidates"))
-    largest = largest_group_size(rows, group)
-    placed = number_within(lookup(rows, sizes, group), group, order, "place", largest_group=largest)
+    placed = number_within(rows, group, order, "place", small_groups=groups_fit_tasks(rows, group))
+    placed = lookup(placed, sizes, group)
     return placed.where(F.col("place") <= F.ceil(F.col("n_candidates") / divisor))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_components
-from footfall.operators.joins import both_ways, lookup, suffixed, tiled_join
+from footfall.operators.joins import both_ways, lookup, side_table, suffixed, tiled_join
 from footfall.operators.overlap import KEYS, SIZES, Sets, jaccard
 from footfall.operators.ranking import top_k, top_k_per_group
 from footfall.workspace import materialize
@@ -35,39 +35,41 @@ def similar_groups(sets: Sets, threshold: float = 0.5) -> DataFrame:
     other, so any number of copies costs linear work.
     """
     hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (1, 2)]
-    prints = sets.rows.groupBy("key").agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
+    rows = materialize(sets.rows)
+    prints = rows.groupBy("key").agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
     originals = prints.groupBy("fingerprint").agg(F.min("key").alias("original"))
     copies = lookup(prints, originals, "fingerprint").where(F.col("key") != F.col("original"))
     copies = materialize(copies.select("original", "key"))
 
-    different = Sets(sets.rows.join(copies, "key", "left_anti"))
+    different = Sets(rows.join(copies, "key", "left_anti"))
     links = different.similar_pairs(threshold).select(*KEYS).union(copies)
     return connected_components(materialize(links.toDF("src", "dst")))
 
 
 def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
     """For each `key_a`, the `k` overlapping sets `key_b` of highest `similarity`, with `place`."""
-    heavy = sets.popularity.where(F.col("popularity") > HEAVY)
+    heavy = sets.hot("member", HEAVY)
     if heavy.isEmpty():
-        return _closest(sets.with_sizes(both_ways(sets.touching_pairs(), *KEYS)), k)
+        return _closest(both_ways(_scored(sets.touching_pairs()), *KEYS), k)
 
     # The heaviest members become the bits of a mask per set; all the others are joined as usual.
-    bits = top_k(heavy, [F.desc("popularity"), "member"], _MASK_BITS)
-    bits = materialize(bits.select("member", F.expr("shiftleft(1L, place - 1)").alias("bit")))
-    tagged = sets.rows.join(F.broadcast(bits), "member", "left")
+    bits = top_k(heavy, [F.desc("n_rows"), "member"], _MASK_BITS)
+    bits = side_table(bits.selectExpr("member", "shiftleft(1L, place - 1) AS bit"))
+    tagged = materialize(sets.rows.join(bits, "member", "left"))
     mask = F.zeroifnull(F.bit_or("bit")).alias("mask")
     profiles = materialize(tagged.groupBy("key").agg(F.count("*").alias("size"), mask))
 
-    light = Sets(tagged.where(F.isnull("bit")).drop("bit"))
     joined = (
-        both_ways(light.touching_pairs(), *KEYS)
+        Sets(tagged.where(F.isnull("bit")).select("key", "member"))
+        .touching_pairs()
+        .drop(*SIZES)
         .join(suffixed(profiles, "a"), "key_a")
         .join(suffixed(profiles, "b"), "key_b")
         .withColumn("n_shared", F.expr("n_shared + bit_count(mask_a & mask_b)"))
     )
-    columns = [*KEYS, *SIZES, "n_shared"]
-    finalists = _closest(joined, k).select(*columns).union(_by_mask(profiles, k).select(*columns))
-    return _closest(finalists.groupBy(*KEYS, *SIZES).agg(F.max("n_shared").alias("n_shared")), k)
+    finalists = _closest(both_ways(_scored(joined), *KEYS), k).drop("place")
+    finalists = finalists.union(_scored(_by_mask(profiles, k)))
+    return _closest(finalists.groupBy(*KEYS).agg(F.max("similarity").alias("similarity")), k)
 
 
 def _by_mask(profiles: DataFrame, k: int) -> DataFrame:
@@ -92,6 +94,9 @@ def _by_mask(profiles: DataFrame, k: int) -> DataFrame:
     return lookup(suffixed(profiles, "a"), best, "mask_a").where(F.col("key_a") != F.col("key_b"))
 
 
-def _closest(pairs: DataFrame, k: int) -> DataFrame:
-    scored = pairs.withColumn("similarity", jaccard(F.col("n_shared")))
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*KEYS, jaccard(F.col("n_shared")).alias("similarity"))
+
+
+def _closest(scored: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(scored, ["key_a"], [F.desc("similarity"), "key_b"], k)

@@ -7,6 +7,7 @@ from footfall.jobs import itemsets as jobs
 from footfall.operators import baskets, itemsets
 from footfall.operators.cleaning import PAIR
 from footfall.operators.joins import lookup, union_all
+from footfall.operators.overlap import in_id_order
 from footfall.plans import inputs
 from footfall.sources.tables import export_csv, read_table
 from footfall.workspace import scratch_path
@@ -40,7 +41,7 @@ def active_user_baskets(spark: SparkSession, data_dir: str, threshold: int = 12)
 def business_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of common visitors of every two businesses that have any."""
     pairs = inputs.visitors(spark, data_dir).touching_pairs()
-    return pairs.toDF(*baskets.BUSINESS_PAIR, "n_shared")
+    return in_id_order(pairs, *baskets.BUSINESS_PAIR, "n_shared")
 
 
 def top_pairs_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

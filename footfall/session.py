@@ -12,11 +12,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 6
 
-# By default Spark leaves a skewed join alone when splitting it would cost another shuffle.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+JOIN_SETTINGS = {
+    # Split a skewed join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 SETTINGS = {
-    SPLIT_SKEWED_JOINS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,10 +33,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split every skewed join, unless the session's owner has decided otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def adapt_joins(spark: SparkSession) -> None:
+    """Apply those `JOIN_SETTINGS` on which the session's owner has not decided."""
+    for name, value in JOIN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -17,6 +17,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("raw_line string").text(path, lineSep="\n")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` with a `line_no` that follows file order."""
+    return _with_file_order(read_lines(spark, path), "line_no")
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared top-level fields of every line that is one complete JSON object."""
     fields = extract_fields(read_lines(spark, path), schema)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import split_skewed_joins
+from footfall.session import adapt_joins
 from footfall.sources import schemas, sinks
 from footfall.workspace import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    split_skewed_joins(spark)
+    adapt_joins(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

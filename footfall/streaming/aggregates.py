@@ -40,6 +40,8 @@ class CityStars(BatchwiseJob):
 class TopBusinesses(BatchwiseJob):
     """Each year's `k` most reviewed businesses. No year is ever closed, so late reviews count."""
 
+    _uses_state_store = True
+
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         schema = "review_year int, place int, business_id string, n_reviews long"
@@ -59,7 +61,7 @@ class TopBusinesses(BatchwiseJob):
         contenders = (
             self._table.read(batch_id - 1)
             .drop("place")
-            .union(materialize(batch))
+            .union(batch)
             .groupBy("review_year", "business_id")
             .agg(F.max("n_reviews").alias("n_reviews"))
         )
@@ -134,7 +136,8 @@ class FrequentPairs(BatchwiseJob):
         visits = old.union(new)
         grown = lookup(visits, new.select("user_id").distinct(), "user_id", "left_semi")
         affected = lookup(visits, grown.select("business_id").distinct(), "business_id", "left_semi")
-        pairs = Sets.of(affected, "business_id", "user_id").pairs_sharing(self._min_support)
+        visitors = affected.select("business_id", "user_id").toDF("key", "member")
+        pairs = Sets(materialize(visitors)).pairs_sharing(self._min_support)
         support = F.col("n_shared").alias("support")
         self._table.upsert(in_id_order(pairs, *BUSINESS_PAIR, support), batch_id)
 

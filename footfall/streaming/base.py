@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources.versioned import VersionedTable
-from footfall.workspace import scratch_scope
+from footfall.workspace import materialize, scratch_scope
 
 
 class StreamJob(ABC):
@@ -31,6 +31,10 @@ class StreamJob(ABC):
         self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
         return self
 
+    def close(self) -> Self:
+        """Declare that the stream has ended for good. Most jobs have nothing left to write."""
+        return self
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The output as of the last finished batch."""
@@ -45,6 +49,10 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that updates its own tables after every batch."""
 
+    # A batch that comes out of the state store must be read exactly once, and its session runs
+    # without adaptive execution. Such jobs get a stored copy of it instead.
+    _uses_state_store = False
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the query. An aggregation passes on the groups that changed."""
         return stream
@@ -55,7 +63,8 @@ class BatchwiseJob(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                self._update(batch, batch_id)
+                rows = materialize(batch, into=self.spark) if self._uses_state_store else batch
+                self._update(rows, batch_id)
 
         return self._prepare(stream).writeStream.outputMode("update").foreachBatch(handle)
 

@@ -20,12 +20,13 @@ from footfall.operators.sketches.distinct import SlidingWindows
 from footfall.session import parallelism
 from footfall.sources.versioned import CsvLog, VersionedTable
 from footfall.streaming.base import IntervalLogJob, StreamJob
-from footfall.workspace import materialize
 
 
 class FalsePositiveLog(IntervalLogJob):
     """Log `Time,FPR` every `seconds`: the share of new ids so far that the filter took for known."""
 
+    _uses_state_store = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,7 +56,7 @@ class FalsePositiveLog(IntervalLogJob):
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        ids = materialize(batch.select("*", "first.*").drop("first"))
+        ids = batch.select("*", "first.*")
         old_bits = self._bits.read(batch_id - 1)
         new_bits = self._bloom.first_setters(ids.where("is_new")).join(old_bits, "bit_no", "anti")
         self._bits.write(old_bits.union(new_bits.withColumn("batch_id", F.lit(batch_id))), batch_id)

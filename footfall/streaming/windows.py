@@ -116,6 +116,8 @@ class DistinctSketch(BatchwiseJob):
     A window's sketch is dropped once the stream is `max_disorder` past its end.
     """
 
+    _uses_state_store = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -143,4 +145,4 @@ class DistinctSketch(BatchwiseJob):
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(materialize(batch), batch_id)
+        self._table.upsert(batch, batch_id)

@@ -58,14 +58,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, as a Parquet table in the shared folder, and read them from there.
 
-    This cuts the lineage, and later plans see the table's true size and can prune its columns.
+    This cuts the lineage, and later plans can prune the table's columns and see its true size,
+    which dictionary encoding would understate when Spark decides what to broadcast. The result
+    belongs to the session `into`, if one is given.
     """
-    spark = rows.sparkSession
+    spark = into or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

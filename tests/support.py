@@ -8,8 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.sources.schemas import TABLES
 
@@ -18,9 +19,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    schema = to_arrow_schema(TABLES[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """`schema` is the name of an input table, or a list of columns and types."""
+    fields = to_arrow_schema(TABLES[schema] if schema in TABLES else StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
