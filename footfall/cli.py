@@ -34,11 +34,11 @@ JOBS: dict[str, Callable] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="footfall", description="Mine reviews, ratings and visits.")
+    parser = argparse.ArgumentParser("footfall", description="Mine reviews, ratings and visits.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        manual = inspect.getdoc(job)
+        command = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
@@ -57,6 +57,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")
     else:
+        hint = "default: %(default)s"
         command.add_argument(
-            option, type=parameter.annotation, default=parameter.default, help="default: %(default)s"
+            option, type=parameter.annotation, default=parameter.default, help=hint
         )

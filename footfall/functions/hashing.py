@@ -32,7 +32,7 @@ def utf8_residue(text: Column, modulus: int) -> Column:
 
 def utf8_byte_sum(text: Column) -> Column:
     """The sum of the unsigned UTF-8 bytes of `text`."""
-    return F.aggregate(_utf8_words(text, 1), F.lit(0).cast("long"), lambda total, byte: total + byte)
+    return F.aggregate(_utf8_words(text, 1), F.lit(0).cast("long"), lambda a, b: a + b)
 
 
 def affine_hashes(x: Column, modulus: int, coefficients: Coefficients) -> list[Column]:

@@ -44,7 +44,8 @@ def communities(
     graph = _user_graph(spark, visits_path, min_shared, multi_line)
     members = materialize(GirvanNewman(graph).communities(score))
     lists = members.groupBy("n_members", "community").agg(F.collect_list("vertex").alias("ids"))
-    sinks.write_text(lists, output_path, quoted_list(F.sort_array("ids")), ["n_members", "community"])
+    line = quoted_list(F.sort_array("ids"))
+    sinks.write_text(lists, output_path, line, ["n_members", "community"])
     return members
 
 

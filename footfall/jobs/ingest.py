@@ -78,7 +78,8 @@ class Ratings:
     """A stored table of each user's last rating of each business."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, f"{_RATING}, previous_stars double, outcome string")
+        schema = f"{_RATING}, previous_stars double, outcome string"
+        self.table = VersionedTable(spark, path, schema)
 
     def create(self, ratings: DataFrame) -> None:
         """Start from the standing ratings, unless the table exists already."""
@@ -156,7 +157,7 @@ def _append(
 
 
 def _screen(parsed: DataFrame, faults: tuple[str, ...], path: str) -> tuple[DataFrame, str]:
-    """Quarantine the lines that have one of `faults`; return the usable ones and the export's id."""
+    """Quarantine the lines with one of `faults`; return the usable ones and the export's id."""
     export_id = _export_id(parsed)
     rejected = parsed.where(F.col("status").isin(*faults)).withColumns(
         {"export_id": F.lit(export_id), "reason": F.col("status")}

@@ -19,7 +19,8 @@ def review_summary(
     lines = files.read_json_lines(
         spark, reviews_path, "user_id string, business_id string, date string"
     )
-    summary = materialize(reviews.summarize(without_nulls(lines, "user_id", "business_id"), year, k))
+    usable = without_nulls(lines, "user_id", "business_id")
+    summary = materialize(reviews.summarize(usable, year, k))
     sinks.write_json(summary, output_path)
     return summary
 

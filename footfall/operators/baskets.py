@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import current_listings, without_nulls
-from footfall.operators.joins import lookup
-from footfall.operators.overlap import Sets, in_id_order
+from footfall.operators.joins import lookup, side_table
+from footfall.operators.overlap import KEYS, Sets, in_id_order
 from footfall.operators.ranking import top_k_per_group
 from footfall.workspace import materialize
 
@@ -28,29 +28,53 @@ def of_busy_keys(rows: DataFrame, key: str, threshold: int) -> DataFrame:
 
 
 def listed_pairs(rows: DataFrame, members: str) -> DataFrame:
-    """The distinct pairs `key_a < key_b` that stand together in the array column `members`."""
-    ordered = F.sort_array(F.array_distinct(F.array_compact(members)))
-    firsts = rows.select(ordered.alias("all")).select("all", F.posexplode("all"))
-    later = F.slice("all", F.col("pos") + 2, F.size("all"))
-    return firsts.select(F.col("col").alias("key_a"), F.explode(later).alias("key_b")).distinct()
+    """Replace the array column `members` by each pair `key_a < key_b` that stands in it."""
+    ordered = rows.withColumn(members, F.sort_array(F.array_distinct(F.array_compact(members))))
+    firsts = ordered.select("*", F.posexplode(members).alias("_position", "key_a"))
+    later = F.slice(members, F.col("_position") + 2, F.size(members))
+    return firsts.withColumn("key_b", F.explode(later)).drop(members, "_position")
 
 
 def top_pairs_per_city(visits: DataFrame, businesses: DataFrame, k: int = 3) -> DataFrame:
     """In each city, the `k` pairs of businesses with most visitors in common.
 
-    Pairs with a single common visitor rank by their ids alone, so each visitor can only contribute
-    pairs of the first `k + 1` businesses they visited in the city. The others are never listed.
+    The pairs among a city's most visited businesses set a floor for its k-th place, and the overlap
+    search finds all pairs at or above it. Pairs with a single common visitor rank by their ids
+    alone, so a visitor can only contribute pairs of their first `k + 1` businesses in the city.
     """
     cities = materialize(without_nulls(current_listings(businesses, "city"), "city"))
-    located = visits.join(cities, "business_id").withColumn("visitor", F.struct("user_id", "city"))
-    visitors = Sets.of(located, "business_id", "visitor")
-
-    firsts = top_k_per_group(visitors.rows, ["member"], ["key"], k + 1)
-    lists = firsts.groupBy("member").agg(F.collect_list("key").alias("keys"))
-    once = in_id_order(listed_pairs(lists, "keys"), *BUSINESS_PAIR, F.lit(1).alias("n_shared"))
-    often = in_id_order(visitors.pairs_sharing(2), *BUSINESS_PAIR, "n_shared")
-    pairs = often.union(once).groupBy(*BUSINESS_PAIR).agg(F.max("n_shared").alias("n_shared"))
-
-    pairs = pairs.join(cities.withColumnRenamed("business_id", "business_id_1"), "business_id_1")
-    best = top_k_per_group(pairs, ["city"], [F.desc("n_shared"), *BUSINESS_PAIR], k)
-    return best.select("city", "place", *BUSINESS_PAIR, "n_shared")
+    located = materialize(visits.distinct().join(cities, "business_id"))
+    floor = F.coalesce("floor", F.lit(1))
+    located = located.join(_city_floors(located, k), "city", "left")
+
+    visitors = located.select("business_id", F.struct("user_id", "city"), floor)
+    visitors = Sets(visitors.toDF("key", "member", "value"))
+    often = visitors.pairs_sharing(F.greatest("value", F.lit(2)))
+    firsts = top_k_per_group(located.where(floor == 1), ["user_id", "city"], ["business_id"], k + 1)
+    once = _shared_visitors(firsts).drop("city")
+    pairs = (
+        once.union(in_id_order(often, *BUSINESS_PAIR, "n_shared"))
+        .groupBy(*BUSINESS_PAIR)
+        .agg(F.max("n_shared").alias("n_shared"))
+        .join(cities.withColumnRenamed("business_id", "business_id_1"), "business_id_1")
+    )
+    return _best_pairs(pairs, k).select("city", "place", *BUSINESS_PAIR, "n_shared")
+
+
+def _city_floors(located: DataFrame, k: int) -> DataFrame:
+    counts = located.groupBy("city", "business_id").count()
+    leaders = top_k_per_group(counts, ["city"], [F.desc("count"), "business_id"], 8 * k)
+    led = lookup(located, leaders.select("business_id"), "business_id", "left_semi")
+    last = _best_pairs(_shared_visitors(led), k).where(F.col("place") == k)
+    return side_table(last.select("city", F.col("n_shared").alias("floor")))
+
+
+def _shared_visitors(located: DataFrame) -> DataFrame:
+    """`n_shared` per city and pair, for visits that were cut to a few per user and city."""
+    lists = located.groupBy("user_id", "city").agg(F.collect_list("business_id").alias("ids"))
+    counts = listed_pairs(lists, "ids").groupBy("city", *KEYS).count()
+    return counts.toDF("city", *BUSINESS_PAIR, "n_shared")
+
+
+def _best_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(pairs, ["city"], [F.desc("n_shared"), *BUSINESS_PAIR], k)

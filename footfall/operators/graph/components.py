@@ -76,11 +76,11 @@ def name_groups(labelled: DataFrame, name: str, *figures: Column) -> DataFrame:
     return lookup(labelled, groups, "label").drop("label")
 
 
-def at_both_ends(links: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
-    """Give the links every column of `vertices` twice, as `NAME_src` and `NAME_dst`."""
+def at_both_ends(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Give the links every column of the stored `vertices` twice, as `NAME_src` and `NAME_dst`."""
     for end in ENDS:
         renamed = suffixed(vertices, end).withColumnRenamed(f"vertex_{end}", end)
-        links = lookup(links, renamed, end, how)
+        links = links.join(renamed, end)
     return links
 
 

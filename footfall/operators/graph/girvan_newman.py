@@ -78,7 +78,7 @@ class GirvanNewman:
         )
 
     def communities(self, by: Literal["modularity", "remaining_score"] = "modularity") -> DataFrame:
-        """The earliest partition with the highest score: `vertex, community, n_members, modularity`.
+        """The earliest partition of highest score: `vertex, community, n_members, modularity`.
 
         The uncut graph competes with its true modularity, or with a remaining score of zero.
         """

@@ -38,7 +38,7 @@ def group_figures(graph: Graph, grouping: DataFrame) -> DataFrame:
 
 
 def home_cities(graph: Graph, baskets: Sets, businesses: DataFrame) -> DataFrame:
-    """Group users by the city that holds most of their businesses; the empty string if none does."""
+    """Group users by the city that holds most of their businesses, or else the empty string."""
     cities = without_nulls(current_listings(businesses, "city"), "city").toDF("member", "group")
     users = graph.degrees.select("vertex")
     visited = lookup(baskets.rows.toDF("vertex", "member"), users, "vertex", "left_semi")

@@ -27,7 +27,7 @@ _LINK_COLUMNS = ["component", *ENDS, "weight", "degree_src", "degree_dst"]
 
 
 def louvain_communities(graph: Graph) -> DataFrame:
-    """Each `vertex` with its `community` and `n_members`. Communities are connected; reruns agree."""
+    """Each `vertex` with its connected `community` and `n_members`, the same on every run."""
     m = graph.n_links
     # Splitting a component loses at least 1 / m and gains at most n_links^2 / m^2.
     splittable = F.col("n_links") > m**0.5
@@ -66,7 +66,7 @@ def _move_by_joins(links: DataFrame, m: int) -> DataFrame:
     state = materialize(vertices.distinct().withColumn("label", F.col("vertex")))
     for sweep in range(SWEEPS_PER_LEVEL):
         may_move = (unit_hash(sweep // 2, "src") < 0.5) == (sweep % 2 == 0)
-        beside = arcs.where(may_move).join(state.select(F.col("vertex").alias("dst"), "label"), "dst")
+        beside = arcs.where(may_move).join(state.withColumnRenamed("vertex", "dst"), "dst")
         options = (
             state.select("vertex", "label", F.lit(0).alias("weight"))
             .union(beside.select("src", "label", "weight"))
@@ -130,7 +130,9 @@ def _multilevel(links: list[tuple[int, int, int]], degree: list[int], m: int) ->
     return _settle(neighbours, degree, [coarse[number] for number in merged], m)
 
 
-def _settle(neighbours: list[Counter], degree: list[int], community: list[int], m: int) -> list[int]:
+def _settle(
+    neighbours: list[Counter], degree: list[int], community: list[int], m: int
+) -> list[int]:
     """Move single vertices for as long as that raises the modularity."""
     total = Counter()
     for vertex, label in enumerate(community):

@@ -98,7 +98,8 @@ class Subgraph:
         while True:
             fan_out = self.degree[vertex]
             step_from = np.repeat(np.arange(len(vertex)), fan_out)
-            arc = np.arange(len(step_from)) + (self._first_arc[vertex] - _starts(fan_out))[step_from]
+            shift = self._first_arc[vertex] - _starts(fan_out)
+            arc = np.arange(len(step_from)) + shift[step_from]
             cell = base[step_from] + self._arc_cell[arc]
             onward = np.flatnonzero(unseen[cell])
             if len(onward) == 0:

@@ -39,7 +39,7 @@ def frequent_itemsets(items: Sets, min_support: int | Callable[[Column], Column]
         raise ValueError("min_support must be at least 1")
     need = min_support if callable(min_support) else lambda item: F.lit(min_support)
 
-    pairs = materialize(items.pairs_sharing(need))
+    pairs = materialize(items.pairs_sharing(need(F.col("key"))))
     singles = items.sizes.where(F.col("size") >= need(F.col("key")))
     found = [
         singles.select(F.array("key").alias("items"), F.col("size").alias("support")),

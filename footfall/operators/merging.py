@@ -20,12 +20,12 @@ def upsert(
     sides = old.select(*key, values.alias("old")).join(
         new.select(*key, values.alias("new")), list(key), "full"
     )
-    outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
+    outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept")
     return sides.withColumn("winner", F.coalesce("new", "old")).select(
         *key,
         "winner.*",
         *(F.col("old")[name].alias(f"previous_{name}") for name in remember),
-        outcome.alias("outcome"),
+        outcome.otherwise("replaced").alias("outcome"),
     )
 
 

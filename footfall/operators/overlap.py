@@ -76,7 +76,10 @@ class Sets:
         return self.rows.groupBy("member").agg(F.count("*").alias("popularity"))
 
     def hot(self, column: str, min_rows: int) -> DataFrame:
-        """The values of `key` or `member` with an estimated `n_rows` above `min_rows`."""
+        """The values of `key` or `member` with an estimated `n_rows` above `min_rows`.
+
+        Values below `POPULAR` and `PAGE_MEMBERS` are too rare for the sample and are never listed.
+        """
         hot = self._hot.where(F.isnotnull(column) & (F.col("n_rows") > min_rows))
         return hot.select(column, "n_rows")
 
@@ -85,19 +88,16 @@ class Sets:
         matches = self._join_on_member(_side(self._ranked, "a"), _side(self._ranked, "b"))
         return matches.where(_SMALLER_FIRST).groupBy(*KEYS, *SIZES).agg(*_totals(_terms(None)))
 
-    def pairs_sharing(
-        self, min_shared: int | Callable[[Column], Column], sums: Sums | None = None
-    ) -> DataFrame:
+    def pairs_sharing(self, min_shared: int | Column, sums: Sums | None = None) -> DataFrame:
         """Every pair with at least `min_shared` common members, and its `sums`.
 
-        `min_shared` may be a function of the key, if overlapping sets get the same value.
+        `min_shared` may be an expression over the rows, if overlapping sets get the same value.
         """
-        need = min_shared(F.col("key")) if callable(min_shared) else F.lit(min_shared)
-        rows = _needing(self._ranked, need)
+        rows = _needing(self._ranked, F.lit(min_shared))
         return self._search(rows, rows, F.expr(_SMALLER_FIRST), _meets_need, sums)
 
     def similar_pairs(self, threshold: float, min_size: int = 1) -> DataFrame:
-        """Every pair of sets of at least `min_size` whose Jaccard `similarity` reaches `threshold`."""
+        """The pairs of sets of `min_size` or more whose Jaccard `similarity` is high enough."""
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
 
@@ -115,7 +115,7 @@ class Sets:
         return pairs.withColumn("similarity", jaccard(F.col("n_shared")))
 
     def partners_of(self, keys: DataFrame, sums: Sums | None = None) -> DataFrame:
-        """Each of the distinct `keys` as `key_a`, with every set that shares its `need` of members."""
+        """Each of the distinct `keys` as `key_a`, with all sets that share its `need` or more."""
         left = _needing(lookup(self._ranked, keys, "key"), F.col("need"))
         right = _needing(self._ranked, F.lit(keys.agg(F.min("need")).first()[0] or 1))
         return self._search(left, right, F.expr("key_a != key_b"), _meets_need, sums)
@@ -209,7 +209,7 @@ class Sets:
         by_popularity = Window.partitionBy("key", "part").orderBy(F.desc("n_rows"), "member")
         in_set = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_whole = F.isnull("whole")
-        place = F.least(F.when(is_whole, F.row_number().over(by_popularity)), F.lit(MAX_HELD_BACK + 1))
+        place = F.when(is_whole, F.row_number().over(by_popularity)).otherwise(MAX_HELD_BACK + 1)
         n_popular = F.least(F.when(is_whole, F.count("n_rows").over(in_set)), F.lit(MAX_HELD_BACK))
         ranked = materialize(
             rows.select(
@@ -219,6 +219,7 @@ class Sets:
                 F.when(F.isnotnull("n_rows"), place).alias("place"),
             )
         )
+        # From here on, the stored copy spares later steps the source.
         self.rows = self._given = ranked.select(*self.rows.columns)
         return ranked
 
@@ -237,9 +238,9 @@ class Sets:
     ) -> DataFrame:
         """The `wanted` pairs of a left and a right set that share `enough` members."""
         terms = _terms(sums)
-        open_a, open_b = _side(left.where("NOT is_held"), "a"), _side(right.where("NOT is_held"), "b")
+        open_left, open_right = left.where("NOT is_held"), right.where("NOT is_held")
         pairs = (
-            self._join_on_member(open_a, open_b)
+            self._join_on_member(_side(open_left, "a"), _side(open_right, "b"))
             .where(wanted)
             .groupBy(*_PAIR, F.least("n_popular_a", "n_popular_b").alias("most_unseen"))
             .agg(*_totals(terms))

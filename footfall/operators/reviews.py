@@ -107,9 +107,10 @@ def best_cities(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataF
 
 def city_audiences(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each city's number of reviews and an estimate of how many users wrote them."""
-    authored = without_nulls(reviews, "user_id").join(_listed_cities(businesses), "business_id")
+    listings = _listed_cities(businesses).groupBy("business_id", "city").count()
+    authored = lookup(without_nulls(reviews, "user_id"), listings, "business_id")
     return authored.groupBy("city").agg(
-        F.count("*").alias("n_reviews"), distinct_estimate("user_id").alias("estimation")
+        F.sum("count").alias("n_reviews"), distinct_estimate("user_id").alias("estimation")
     )
 
 

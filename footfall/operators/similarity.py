@@ -16,8 +16,8 @@ _MASK_BITS = 63
 
 
 def pair_similarities(sets: Sets, pairs: DataFrame) -> DataFrame:
-    """`n_shared`, `n_either` and `similarity` for each of the distinct `pairs`, known or not."""
-    pairs = materialize(pairs)
+    """`n_shared`, `n_either` and `similarity` for each different pair of keys, known or not."""
+    pairs = materialize(pairs.select(*KEYS).distinct())
     shared = sets.overlaps(pairs).select(*KEYS, "n_shared")
     n_shared = F.zeroifnull("n_shared")
     return sets.with_sizes(pairs.join(shared, KEYS, "left")).select(
@@ -31,12 +31,11 @@ def pair_similarities(sets: Sets, pairs: DataFrame) -> DataFrame:
 def similar_groups(sets: Sets, threshold: float = 0.5) -> DataFrame:
     """Chain similar sets into groups: `vertex` (the key), `component` and `n_members`.
 
-    Equal sets, recognised by a 128-bit fingerprint, are linked to one of them instead of to each
-    other, so any number of copies costs linear work.
+    Equal sets are linked to one of them instead of to each other, so any number of copies costs
+    linear work.
     """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (1, 2)]
     rows = materialize(sets.rows)
-    prints = rows.groupBy("key").agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
+    prints = _fingerprints(rows)
     originals = prints.groupBy("fingerprint").agg(F.min("key").alias("original"))
     copies = lookup(prints, originals, "fingerprint").where(F.col("key") != F.col("original"))
     copies = materialize(copies.select("original", "key"))
@@ -52,10 +51,30 @@ def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
     if heavy.isEmpty():
         return _closest(both_ways(_scored(sets.touching_pairs()), *KEYS), k)
 
-    # The heaviest members become the bits of a mask per set; all the others are joined as usual.
+    # Among equal sets, only the first k + 1 can be anyone's neighbours. The others get the first k.
+    rows = materialize(sets.rows)
+    prints = materialize(_fingerprints(rows))
+    firsts = materialize(top_k_per_group(prints, ["fingerprint"], ["key"], k + 1))
+    spare = prints.join(firsts, "key", "left_anti")
+    of_spare = (
+        spare.withColumnRenamed("key", "key_a")
+        .join(firsts.where(F.col("place") <= k), "fingerprint")
+        .select("key_a", "key", F.lit(1.0), "place")
+    )
+    return _nearest_with_masks(lookup(rows, spare, "key", "left_anti"), heavy, k).union(of_spare)
+
+
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """Each set's size and 128 bits of hash, by which equal sets are recognised."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (1, 2)]
+    return rows.groupBy("key").agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
+
+
+def _nearest_with_masks(rows: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
+    """The heaviest members become the bits of a mask per set; all others are joined as usual."""
     bits = top_k(heavy, [F.desc("n_rows"), "member"], _MASK_BITS)
     bits = side_table(bits.selectExpr("member", "shiftleft(1L, place - 1) AS bit"))
-    tagged = materialize(sets.rows.join(bits, "member", "left"))
+    tagged = materialize(rows.join(bits, "member", "left"))
     mask = F.zeroifnull(F.bit_or("bit")).alias("mask")
     profiles = materialize(tagged.groupBy("key").agg(F.count("*").alias("size"), mask))
 

@@ -2,23 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import COEFFICIENTS, Coefficients, affine_hashes, utf8_residue
+from footfall.functions.times import interval_end
 from footfall.operators.cleaning import without_nulls
 from footfall.operators.joins import lookup
 from footfall.operators.sketches import ARRIVAL_ORDER
+from footfall.operators.sketches.distinct import SlidingWindows
 
 
-def earliest() -> Column:
-    """Aggregate: the `received_at` and `seq` of the first arrival, as the struct `first`."""
-    return F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
-
-
-def first_arrivals(arrivals: DataFrame, key: str = "user_id") -> DataFrame:
-    """For each key, the `received_at` and `seq` of its first arrival."""
-    return arrivals.groupBy(key).agg(earliest()).select(key, "first.*")
+def first_arrivals(arrivals: DataFrame, key: str = "user_id", **figures: Column) -> DataFrame:
+    """For each key, the `received_at` and `seq` of its first arrival, and further aggregates."""
+    first = F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
+    others = [figure.alias(name) for name, figure in figures.items()]
+    return arrivals.groupBy(key).agg(first, *others).select(key, "first.*", *figures)
 
 
 @dataclass(frozen=True)
@@ -51,6 +50,36 @@ class FixedBloomFilter:
         )
 
 
+def tallies(ids: DataFrame, setters: DataFrame, seconds: int) -> DataFrame:
+    """Rows of `window_end, n_new, n_told` that add up to the new ids and the true negatives.
+
+    `ids` has `is_new` and the times of each id's first and last arrival. `setters` has the bits
+    that the new ones set.
+    """
+
+    def counting(rows: DataFrame, time: str, n_new: int, n_told: int) -> DataFrame:
+        counted = rows.select(interval_end(F.col(time), seconds), F.lit(n_new), F.lit(n_told))
+        return counted.toDF("window_end", "n_new", "n_told")
+
+    return (
+        counting(ids.where("is_new"), "received_at", 1, 0)
+        .union(counting(setters.select(*ARRIVAL_ORDER).distinct(), "received_at", 0, 1))
+        .union(counting(ids, "last_received_at", 0, 0))
+    )
+
+
+def running_rates(counts: DataFrame, seconds: int) -> DataFrame:
+    """For every interval that `tallies` span: their running sums, the `fpr`, and `is_last`."""
+    sums = counts.groupBy("window_end").sum("n_new", "n_told").toDF(*counts.columns)
+    # The window sees one row per interval, however many arrivals there are.
+    in_time = Window.orderBy("window_end")
+    n_new, n_told = F.sum("n_new").over(in_time), F.sum("n_told").over(in_time)
+    is_last = F.lead("window_end").over(in_time).isNull()
+    figures = {"n_new": n_new, "n_told": n_told, "fpr": (n_new - n_told) / n_new}
+    intervals = SlidingWindows(seconds, seconds).fill_gaps(sums)
+    return intervals.withColumns(figures | {"is_last": is_last})
+
+
 @dataclass(frozen=True)
 class BlockedBloomFilter:
     """A filter sized for its keys, as a table of 64-bit words: `word_no, word`.

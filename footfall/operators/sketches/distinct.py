@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import (
@@ -61,7 +61,7 @@ class SlidingWindows:
             raise ValueError("length must be a positive multiple of slide")
 
     def attendance(self, arrivals: DataFrame, time: str) -> DataFrame:
-        """One row per arrival and window that holds its `time`: `window_end, user_id, n_arrivals`."""
+        """`window_end, user_id, n_arrivals` for each arrival and window that holds its `time`."""
         first_end = interval_end(F.col(time), self.slide)
         ends = F.array(*(first_end + later for later in range(0, self.length, self.slide)))
         once = F.lit(1).cast("long").alias("n_arrivals")
@@ -69,10 +69,14 @@ class SlidingWindows:
 
     def fill_gaps(self, figures: DataFrame, through: int | None = None) -> DataFrame:
         """Add rows of zeros for the empty windows from the first one to the last, or `through`."""
-        last = F.max("window_end") if through is None else F.lit(through).cast("long")
-        span = figures.agg(F.min("window_end").alias("first"), last.alias("last"))
-        ends = explode_range(span, F.col("first"), F.col("last"), self.slide, "window_end")
-        return ends.select("window_end").join(figures, "window_end", "left").fillna(0)
+        # The window sees one row per window of time, however many arrivals there are.
+        following = F.lead("window_end").over(Window.orderBy("window_end"))
+        until = F.coalesce(following - self.slide, F.lit(through).cast("long"), "window_end")
+        runs = figures.withColumn("until", until)
+        filled = explode_range(runs, F.col("window_end"), F.col("until"), self.slide, "end")
+        is_own = F.col("end") == F.col("window_end")
+        values = [F.when(is_own, F.col(name)).otherwise(0) for name in figures.columns[1:]]
+        return filled.select("end", *values).toDF(*figures.columns)
 
 
 def per_user(attendance: DataFrame) -> DataFrame:

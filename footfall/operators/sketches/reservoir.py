@@ -14,6 +14,9 @@ from footfall.operators.joins import explode_range
 from footfall.operators.ranking import latest, number_rows
 from footfall.operators.sketches import ARRIVAL_ORDER
 
+# The slots that the reservoir log shows.
+WATCHED_SLOTS = (0, 20, 40, 60, 80)
+
 
 def number_arrivals(arrivals: DataFrame, n_before: int = 0) -> DataFrame:
     """`arrival_no, seq, user_id`, counting on from `n_before` in arrival order."""

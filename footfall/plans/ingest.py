@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import ingest as jobs
 from footfall.operators import parsing
 from footfall.operators.dictionaries import build_dictionary
-from footfall.sources.tables import export_lines, read_table, read_tables
+from footfall.sources.tables import export_lines, read_spread, read_table, read_tables
 from footfall.workspace import scratch_path
 
 
@@ -17,7 +17,7 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating_lines": parsing.parse_ratings,
     }
     return parsing.status_counts(
-        {name: parse(read_table(spark, data_dir, name)) for name, parse in parsers.items()}
+        {name: parse(read_spread(spark, data_dir, name)) for name, parse in parsers.items()}
     )
 
 
@@ -29,7 +29,7 @@ def load_reviews_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_businesses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog export into a new typed table."""
-    lines = read_table(spark, data_dir, "business_lines")
+    lines = read_spread(spark, data_dir, "business_lines")
     return jobs.load_businesses(lines, scratch_path(spark, "listings"), _quarantine(spark))
 
 
@@ -43,21 +43,21 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog and merge the newer export into it."""
     catalog = jobs.Catalog(spark, scratch_path(spark, "catalog"))
     catalog.create(read_table(spark, data_dir, "businesses"))
-    return catalog.merge(read_table(spark, data_dir, "business_lines"), _quarantine(spark))
+    return catalog.merge(read_spread(spark, data_dir, "business_lines"), _quarantine(spark))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training ratings and merge the later ones into them."""
     ratings = jobs.Ratings(spark, scratch_path(spark, "ratings"))
     ratings.create(read_table(spark, data_dir, "ratings"))
-    return ratings.merge(read_table(spark, data_dir, "rating_lines"), _quarantine(spark))
+    return ratings.merge(read_spread(spark, data_dir, "rating_lines"), _quarantine(spark))
 
 
 def business_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each business's review figures and add the review export to them."""
     stats = jobs.BusinessStats(spark, scratch_path(spark, "stats"))
     stats.create(read_table(spark, data_dir, "reviews"))
-    return stats.merge(read_table(spark, data_dir, "review_lines"))
+    return stats.merge(read_spread(spark, data_dir, "review_lines"))
 
 
 def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

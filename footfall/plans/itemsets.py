@@ -50,7 +50,9 @@ def top_pairs_by_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return baskets.top_pairs_per_city(inputs.visits(spark, data_dir), businesses, k)
 
 
-def frequent_business_sets_report(spark: SparkSession, data_dir: str, support: int = 10) -> DataFrame:
+def frequent_business_sets_report(
+    spark: SparkSession, data_dir: str, support: int = 10
+) -> DataFrame:
     """Run the itemset job for the sets of businesses that `support` users all visited."""
     found = jobs.frequent_sets(spark, 1, support, *_report_paths(spark, data_dir), multi_line=True)
     return _listed(found, "business_ids")

@@ -88,9 +88,8 @@ SELECT items AS business_ids, len(items)::INT AS set_size, support FROM frequent
 CHUNK_CANDIDATE_ITEMSETS = f"""
 WITH RECURSIVE {CLEAN_VISITS},
 chunks AS (
-    SELECT user_id,
-           list_sum([('0x' || pair)::INT FOR pair IN regexp_extract_all(hex(user_id), '..')]) AS total,
-           coalesce(total, 0) % 2 AS chunk
+    SELECT user_id, regexp_extract_all(hex(user_id), '..') AS bytes,
+           coalesce(list_sum([('0x' || byte)::INT FOR byte IN bytes]), 0) % 2 AS chunk
     FROM (SELECT DISTINCT user_id FROM visited)
 ),
 needs AS (SELECT *, 10 * count(*) OVER (PARTITION BY chunk) / count(*) OVER () AS need FROM chunks),

@@ -109,7 +109,8 @@ WITH {CLEAN_RATINGS}, {_USER_PEARSON}, context AS ({PAIR_CONTEXT}),
 offsets AS (
     SELECT line_no,
            sum(weight * (stars - mean_b)) / nullif(sum(abs(weight)), 0) AS rooted,
-           sum(weight_unrooted * (stars - mean_b)) / nullif(sum(abs(weight_unrooted)), 0) AS unrooted
+           sum(weight_unrooted * (stars - mean_b))
+               / nullif(sum(abs(weight_unrooted)), 0) AS unrooted
     FROM context c
     JOIN standing s USING (business_id)
     JOIN pearson ON a = c.user_id AND b = s.user_id

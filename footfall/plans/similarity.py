@@ -14,11 +14,17 @@ from footfall.workspace import scratch_path
 
 
 def similar_businesses_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job that finds, by MinHash, the businesses with half their raters in common."""
+    """Run the job that finds all pairs of businesses with half their raters in common."""
     export = export_csv(spark, data_dir, "ratings")
     return jobs.similar_businesses(spark, export, scratch_path(spark, "similar"), multi_line=True)
 
 
+def lsh_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same job on MinHash candidates only. It may miss a pair, but never adds one."""
+    export, output = export_csv(spark, data_dir, "ratings"), scratch_path(spark, "similar")
+    return jobs.similar_businesses(spark, export, output, minhash=True, multi_line=True)
+
+
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """150 numbers per business, which agree about as often as the raters do."""
     signatures = MinHash().signatures(inputs.raters(spark, data_dir))
@@ -37,7 +43,7 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lsh_recall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pairs the banded search finds at each level of similarity, and how many it should."""
+    """How many pairs the banded search finds, and should find, at each level of similarity."""
     return MinHash().recall_by_tenth(inputs.raters(spark, data_dir))
 
 
@@ -66,7 +72,9 @@ def nearest_businesses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     )
 
 
-def similar_business_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def similar_business_groups(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5
+) -> DataFrame:
     """Businesses chained by similar raters, as duplicate listings or shops under one roof are."""
     groups = similarity.similar_groups(inputs.raters(spark, data_dir), threshold)
     return groups.toDF("business_id", "group_id", "n_members")

@@ -15,6 +15,12 @@ similarities AS (
     GROUP BY a.business_id, b.business_id, a.size, b.size
 )"""
 
+SIMILAR_BUSINESSES_REPORT = f"""
+WITH {RATER_SIMILARITIES}
+SELECT business_id AS business_id_1, neighbour_id AS business_id_2, similarity
+FROM similarities WHERE business_id < neighbour_id AND similarity >= 0.5
+"""
+
 BUNDLE_PAIR_JACCARD = f"""
 WITH {RATER_SIMILARITIES},
 members AS (SELECT bundle_id, unnest(business_ids) AS business_id FROM bundles),

@@ -3,34 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.sketches import distinct
-from footfall.operators.sketches.bloom import BlockedBloomFilter, FixedBloomFilter, first_arrivals
-from footfall.operators.sketches.reservoir import Reservoir, number_arrivals
+from footfall.operators.sketches import bloom, distinct
+from footfall.operators.sketches.reservoir import WATCHED_SLOTS, Reservoir, number_arrivals
 from footfall.plans import inputs
 from footfall.sources.tables import read_table
+from footfall.workspace import materialize
 
 
 def bloom_filter_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set bits of the stream's Bloom filter, each with the arrival that set it first."""
-    setters = FixedBloomFilter().first_setters(first_arrivals(inputs.arrivals(spark, data_dir)))
+    ids = bloom.first_arrivals(inputs.arrivals(spark, data_dir))
+    setters = bloom.FixedBloomFilter().first_setters(ids)
     return setters.select("bit_no", F.col("seq").alias("first_seq"))
 
 
 def bloom_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every arrival, whether the filter took its id for known, and whether it was."""
-    verdicts = FixedBloomFilter().verdicts(inputs.arrivals(spark, data_dir))
+    verdicts = bloom.FixedBloomFilter().verdicts(inputs.arrivals(spark, data_dir))
     return verdicts.select("seq", "user_id", "maybe_seen", "really_seen")
 
 
+def bloom_fpr_backfill(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
+    """The log of the filter's false-positive rate, rebuilt without replaying the stream."""
+    arrivals = inputs.arrivals(spark, data_dir)
+    ids = materialize(bloom.first_arrivals(arrivals, last_received_at=F.max("received_at")))
+    setters = bloom.FixedBloomFilter().first_setters(ids)
+    counts = bloom.tallies(ids.withColumn("is_new", F.lit(True)), setters, seconds)
+    rates = bloom.running_rates(counts, seconds)
+    return rates.select(F.timestamp_seconds("window_end").alias("batch_end"), "fpr")
+
+
 def bloom_reviewer_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which arriving users may have written a review, by a filter of two bytes per author."""
-    authors = BlockedBloomFilter.build(read_table(spark, data_dir, "reviews"), "user_id")
-    arriving = inputs.arrivals(spark, data_dir).groupBy("user_id")
-    return authors.probe(arriving.agg(F.count("*").alias("n_arrivals")), "user_id", "maybe_reviewer")
+    authors = bloom.BlockedBloomFilter.build(read_table(spark, data_dir, "reviews"), "user_id")
+    arriving = inputs.arrivals(spark, data_dir).groupBy("user_id").count()
+    return authors.probe(arriving.toDF("user_id", "n_arrivals"), "user_id", "maybe_reviewer")
 
 
 def window_distinct_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals and distinct users in every sliding window of the recording, silent ones included."""
+    """Arrivals and distinct users in every sliding window of the recording, silent ones too."""
     windows = distinct.SlidingWindows()
     users = distinct.per_user(windows.attendance(inputs.arrivals(spark, data_dir), "received_at"))
     return distinct.with_end_time(windows.fill_gaps(distinct.window_counts(users)))
@@ -50,3 +61,11 @@ def reservoir_sample(spark: SparkSession, data_dir: str, size: int = 100) -> Dat
     reservoir = Reservoir(size)
     numbered = number_arrivals(inputs.arrivals(spark, data_dir))
     return reservoir.contents(reservoir.placements(numbered))
+
+
+def reservoir_snapshots(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """The reservoir's log of five slots, rebuilt without replaying the stream."""
+    reservoir = Reservoir()
+    arrivals = inputs.arrivals(spark, data_dir)
+    placements = reservoir.placements(number_arrivals(arrivals))
+    return reservoir.snapshots(placements, WATCHED_SLOTS, every, 1, arrivals.count())

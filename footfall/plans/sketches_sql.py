@@ -44,6 +44,22 @@ FROM (
 GROUP BY ALL
 """
 
+BLOOM_FPR_BACKFILL = f"""
+WITH {CLEAN_ARRIVALS},
+counts AS (
+    SELECT interval_end, count(*) AS n_new, count(*) FILTER (maybe_seen) AS n_false
+    FROM clean_arrivals JOIN ({BLOOM_SEEN_BEFORE}) USING (seq) WHERE NOT really_seen GROUP BY ALL
+),
+intervals AS (
+    SELECT unnest(generate_series(min(interval_end), max(interval_end), 10)) AS interval_end
+    FROM clean_arrivals
+)
+SELECT to_timestamp(interval_end) AS batch_end,
+       sum(n_false) OVER so_far / sum(n_new) OVER so_far AS fpr
+FROM intervals LEFT JOIN counts USING (interval_end)
+WINDOW so_far AS (ORDER BY interval_end)
+"""
+
 WINDOW_DISTINCT_BACKFILL = f"""
 WITH {CLEAN_ARRIVALS}, {_WINDOWS}
 SELECT to_timestamp(ends) AS window_end, count(user_id) AS n_arrivals,

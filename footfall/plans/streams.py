@@ -36,7 +36,7 @@ def stream_arrival_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_time_distinct(spark: SparkSession, data_dir: str, lateness: int = 60) -> DataFrame:
-    """Distinct users in windows of the senders' clocks, without arrivals `lateness` seconds late."""
+    """Distinct users by the senders' clocks, without arrivals over `lateness` seconds late."""
     job = windows.SenderTimeDistinct(spark, _folder(spark), lateness=lateness)
     return job.catch_up(_arrivals(spark, data_dir)).result()
 

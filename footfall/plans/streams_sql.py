@@ -4,23 +4,9 @@ from footfall.plans.inputs_sql import CLEAN_ARRIVALS, CLEAN_RATINGS
 from footfall.plans.itemsets_sql import BUSINESS_OVERLAP
 from footfall.plans.recommendation_sql import PAIR_CONTEXT
 from footfall.plans.reviews_sql import CITY_MEANS
-from footfall.plans.sketches_sql import BLOOM_SEEN_BEFORE, WINDOW_ESTIMATE_BACKFILL
+from footfall.plans.sketches_sql import BLOOM_FPR_BACKFILL, WINDOW_ESTIMATE_BACKFILL
 
-STREAM_BLOOM_FPR_LOG = f"""
-WITH {CLEAN_ARRIVALS},
-counts AS (
-    SELECT interval_end, count(*) AS n_new, count(*) FILTER (maybe_seen) AS n_false
-    FROM clean_arrivals JOIN ({BLOOM_SEEN_BEFORE}) USING (seq) WHERE NOT really_seen GROUP BY ALL
-),
-intervals AS (
-    SELECT unnest(generate_series(min(interval_end), max(interval_end), 10)) AS interval_end
-    FROM clean_arrivals
-)
-SELECT to_timestamp(interval_end) AS batch_end,
-       sum(n_false) OVER so_far / sum(n_new) OVER so_far AS fpr
-FROM intervals LEFT JOIN counts USING (interval_end)
-WINDOW so_far AS (ORDER BY interval_end)
-"""
+STREAM_BLOOM_FPR_LOG = BLOOM_FPR_BACKFILL
 
 STREAM_DISTINCT_ESTIMATE_LOG = WINDOW_ESTIMATE_BACKFILL
 
@@ -43,7 +29,9 @@ STREAM_CITY_STARS = CITY_MEANS
 
 STREAM_TOP_BUSINESSES = """
 SELECT review_year,
-       row_number() OVER (PARTITION BY review_year ORDER BY count(*) DESC, business_id)::INT AS place,
+       row_number() OVER (
+           PARTITION BY review_year ORDER BY count(*) DESC, business_id
+       )::INT AS place,
        business_id, count(*) AS n_reviews
 FROM (SELECT year(make_timestamp(epoch_us(reviewed_at)))::INT AS review_year, * FROM reviews)
 WHERE review_year IS NOT NULL AND business_id IS NOT NULL

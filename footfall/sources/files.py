@@ -1,11 +1,10 @@
 """Input files: JSON lines and CSV. A path may name a file, a folder or a glob."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import valid_visits
 from footfall.operators.parsing import extract_fields
-from footfall.operators.ranking import number_rows
 from footfall.sources import schemas
 from footfall.sources.sinks import CSV_READ_OPTIONS
 
@@ -67,11 +66,12 @@ def read_ratings(spark: SparkSession, path: str, multi_line: bool = False) -> Da
 def _with_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Add a number, with gaps, that grows by file name and then by position within the file.
 
-    Only the file splits are ranked; the rows themselves are never sorted.
+    Only the file splits, one per input task, are ranked; the rows themselves are never sorted.
     """
     split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
     located = scan.withColumns(split)
-    ranks = number_rows(located.select(*split).distinct(), list(split), "_rank")
+    splits = located.select(*split).distinct()
+    ranks = splits.withColumn("_rank", F.row_number().over(Window.orderBy(*split)).cast("long"))
     rows = located.withColumn("_row", F.monotonically_increasing_id() % 2**_ROW_BITS)
     position = F.shiftleft("_rank", _ROW_BITS) + F.col("_row")
     return rows.join(ranks, list(split)).select(*scan.columns, position.alias(name))

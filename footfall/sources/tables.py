@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.joins import spread
 from footfall.session import adapt_joins
 from footfall.sources import schemas, sinks
 from footfall.workspace import scratch_path
@@ -16,22 +17,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for slow work on text. A lone file may not split, so its rows are dealt out."""
+    table = read_table(spark, data_dir, name)
+    return spread(table) if len(table.inputFiles()) == 1 else table
+
+
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a table as CSV files with a header, for a job that takes files; return their folder."""
     path = scratch_path(spark, name)
-    sinks.write_csv(read_table(spark, data_dir, name), path)
+    sinks.write_csv(read_spread(spark, data_dir, name), path)
     return path
 
 
 def export_json(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a table as JSON lines; return their folder."""
     path = scratch_path(spark, name)
-    sinks.write_json(read_table(spark, data_dir, name), path)
+    sinks.write_json(read_spread(spark, data_dir, name), path)
     return path
 
 
 def export_lines(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a table's `raw_line` column as text, null as an empty line; return the folder."""
     path = scratch_path(spark, name)
-    read_table(spark, data_dir, name).select("raw_line").write.text(path)
+    read_spread(spark, data_dir, name).select("raw_line").write.text(path)
     return path

@@ -129,5 +129,5 @@ class UpsertTable:
         for change in range(base + 1, version + 1):
             rows = rows.union(self.changes.read(change).withColumn("_version", F.lit(change)))
         if among is not None:
-            rows = rows.join(among.select(*self._key), self._key, "left_semi")
+            rows = rows.join(among.select(*self._key).distinct(), self._key, "left_semi")
         return latest(rows, self._key, "_version").select(*self.changes.schema.names)

@@ -95,7 +95,9 @@ class LatestRatingMeans(BatchwiseJob):
         self._standing.upsert(newer, batch_id)
 
         differences = self._standing.changes.read(batch_id).select(
-            "business_id", F.isnull("replaced").cast("long"), F.col("stars") - F.zeroifnull("replaced")
+            "business_id",
+            F.isnull("replaced").cast("long"),
+            F.col("stars") - F.zeroifnull("replaced"),
         )
         totals = (
             self._table.read(batch_id - 1, among=differences)
@@ -135,7 +137,8 @@ class FrequentPairs(BatchwiseJob):
 
         visits = old.union(new)
         grown = lookup(visits, new.select("user_id").distinct(), "user_id", "left_semi")
-        affected = lookup(visits, grown.select("business_id").distinct(), "business_id", "left_semi")
+        touched = grown.select("business_id").distinct()
+        affected = lookup(visits, touched, "business_id", "left_semi")
         visitors = affected.select("business_id", "user_id").toDF("key", "member")
         pairs = Sets(materialize(visitors)).pairs_sharing(self._min_support)
         support = F.col("n_shared").alias("support")

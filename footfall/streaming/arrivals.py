@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.times import interval_end
 from footfall.operators.cleaning import valid_arrivals
 from footfall.operators.sketches.heavy_hitters import shrink
-from footfall.operators.sketches.reservoir import Reservoir, number_arrivals
+from footfall.operators.sketches.reservoir import WATCHED_SLOTS, Reservoir, number_arrivals
 from footfall.sources.sinks import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from footfall.sources.versioned import CsvLog, VersionedTable
 from footfall.streaming.base import BatchwiseJob, StreamJob
@@ -32,7 +32,8 @@ class ArrivalArchive(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         end = F.timestamp_seconds(interval_end(F.col("received_at"), self._seconds))
-        rows = valid_arrivals(stream).select("seq", "received_at", end.alias("batch_end"), "user_id")
+        kept = valid_arrivals(stream)
+        rows = kept.select("seq", "received_at", end.alias("batch_end"), "user_id")
         return rows.writeStream.format("csv").options(path=self._output, **CSV_WRITE_OPTIONS)
 
 
@@ -44,7 +45,7 @@ class ReservoirLog(BatchwiseJob):
         spark: SparkSession,
         folder: str,
         reservoir: Reservoir = Reservoir(),
-        slots: Sequence[int] = (0, 20, 40, 60, 80),
+        slots: Sequence[int] = WATCHED_SLOTS,
         every: int = 100,
     ):
         super().__init__(spark, folder)
@@ -88,7 +89,9 @@ class HeavyUsers(BatchwiseJob):
     `error` times the total below the true count.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, share: float = 0.005, error: float = 0.001):
+    def __init__(
+        self, spark: SparkSession, folder: str, share: float = 0.005, error: float = 0.001
+    ):
         super().__init__(spark, folder)
         if not 0 < error < share <= 1:
             raise ValueError("need 0 < error < share <= 1")

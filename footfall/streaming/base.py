@@ -76,7 +76,7 @@ class IntervalLogJob(BatchwiseJob):
     _state: VersionedTable
 
     def close(self) -> Self:
-        """Declare that the stream has ended for good, and log the intervals that were still open."""
+        """Declare that the stream has ended for good, and log the intervals still open."""
         self.log.write(self._open_rows(), self._state.latest_version() + 1)
         return self
 

@@ -7,23 +7,25 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.functions.times import interval_end
 from footfall.operators.cleaning import valid_arrivals
-from footfall.operators.sketches import ARRIVAL_ORDER
-from footfall.operators.sketches.bloom import FixedBloomFilter, earliest
-from footfall.operators.sketches.distinct import SlidingWindows
+from footfall.operators.sketches.bloom import (
+    FixedBloomFilter,
+    first_arrivals,
+    running_rates,
+    tallies,
+)
 from footfall.session import parallelism
 from footfall.sources.versioned import CsvLog, VersionedTable
 from footfall.streaming.base import IntervalLogJob, StreamJob
 
 
 class FalsePositiveLog(IntervalLogJob):
-    """Log `Time,FPR` every `seconds`: the share of new ids so far that the filter took for known."""
+    """Log `Time,FPR` every `seconds`: the share of all new ids that the filter took for known."""
 
     _uses_state_store = True
 
@@ -37,67 +39,40 @@ class FalsePositiveLog(IntervalLogJob):
         super().__init__(spark, folder)
         self.log = CsvLog(spark, f"{folder}/log", "Time timestamp, FPR double")
         self._bloom = bloom
-        self._intervals = SlidingWindows(seconds, seconds)
-        self._bits = VersionedTable(
-            spark, f"{folder}/bits", "bit_no int, received_at timestamp, seq long, batch_id long"
-        )
-        self._state = VersionedTable(
-            spark, f"{folder}/totals", "window_end long, n_new long, n_told long, is_open boolean"
-        )
+        self._seconds = seconds
+        bits = "bit_no int, received_at timestamp, seq long, batch_id long"
+        self._bits = VersionedTable(spark, f"{folder}/bits", bits)
+        rates = "window_end long, n_new long, n_told long, fpr double, is_last boolean"
+        self._state = VersionedTable(spark, f"{folder}/rates", rates)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The ids of each batch. The state store is the exact set that the filter is judged by."""
-        batch_time = F.current_timestamp()
-        arrivals = valid_arrivals(stream).withColumn("batch_time", batch_time)
-        return arrivals.groupBy("user_id").agg(
-            earliest(),
-            F.max("received_at").alias("last_received_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        return first_arrivals(
+            valid_arrivals(stream).withColumn("batch_time", F.current_timestamp()),
+            last_received_at=F.max("received_at"),
+            is_new=F.min("batch_time") == F.max("batch_time"),
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select("*", "first.*")
         old_bits = self._bits.read(batch_id - 1)
-        new_bits = self._bloom.first_setters(ids.where("is_new")).join(old_bits, "bit_no", "anti")
+        new_bits = self._bloom.first_setters(batch.where("is_new")).join(old_bits, "bit_no", "anti")
         self._bits.write(old_bits.union(new_bits.withColumn("batch_id", F.lit(batch_id))), batch_id)
 
-        told_apart = self._bits.read(batch_id).where(F.col("batch_id") == batch_id)
-        carried = self._state.read(batch_id - 1).where("is_open").drop("is_open")
-        totals = self._totals(carried, ids, told_apart.select(*ARRIVAL_ORDER).distinct())
-        self._state.write(totals, batch_id)
-        self.log.write(_rates(self._state.read(batch_id).where("not is_open")), batch_id)
-
-    def _totals(self, carried: DataFrame, ids: DataFrame, told_apart: DataFrame) -> DataFrame:
-        """Running counts of new ids, and of those that set a bit, from the last open interval on."""
-        open_end = carried.agg(F.max("window_end")).scalar()
-
-        def counting(rows: DataFrame, time: str, n_new: int, n_told: int) -> DataFrame:
-            end = F.greatest(interval_end(F.col(time), self._intervals.slide), open_end)
-            return rows.select(end, F.lit(n_new), F.lit(n_told))
-
-        counts = (
-            carried.union(counting(ids.where("is_new"), "received_at", 1, 0))
-            .union(counting(told_apart, "received_at", 0, 1))
-            .union(counting(ids, "last_received_at", 0, 0))
-            .groupBy("window_end")
-            .agg(F.sum("n_new").alias("n_new"), F.sum("n_told").alias("n_told"))
-        )
-        # One row per interval that the batch spans, however many arrivals it holds.
-        in_time = Window.orderBy("window_end")
-        return self._intervals.fill_gaps(counts).select(
-            "window_end",
-            F.sum("n_new").over(in_time).alias("n_new"),
-            F.sum("n_told").over(in_time).alias("n_told"),
-            F.lead("window_end").over(in_time).isNull().alias("is_open"),
-        )
+        setters = self._bits.read(batch_id).where(F.col("batch_id") == batch_id)
+        counts = tallies(batch, setters, self._seconds)
+        # The open interval carries the totals so far, and takes in any id that comes too late.
+        carried = self._state.read(batch_id - 1).where("is_last").select(*counts.columns)
+        open_end = carried.select("window_end").scalar()
+        counts = counts.withColumn("window_end", F.greatest("window_end", open_end)).union(carried)
+        self._state.write(running_rates(counts, self._seconds), batch_id)
+        self.log.write(_log_rows(self._state.read(batch_id).where("NOT is_last")), batch_id)
 
     def _open_rows(self) -> DataFrame:
-        return _rates(self._state.read().where("is_open"))
+        return _log_rows(self._state.read().where("is_last"))
 
 
-def _rates(totals: DataFrame) -> DataFrame:
-    rate = (F.col("n_new") - F.col("n_told")) / F.col("n_new")
-    return totals.select(F.timestamp_seconds("window_end").alias("Time"), rate.alias("FPR"))
+def _log_rows(rates: DataFrame) -> DataFrame:
+    return rates.select(F.timestamp_seconds("window_end"), "fpr").toDF("Time", "FPR")
 
 
 class NewUsersFilter(StreamJob):
@@ -143,7 +118,8 @@ class NewUsersFilter(StreamJob):
 
     def _layout(self) -> tuple[int, int]:
         """The number of shards and their first capacity, fixed when the job first starts."""
-        n_shards = max(parallelism(self.spark), math.ceil(self._expected_users / self.IDS_PER_SHARD))
+        needed = math.ceil(self._expected_users / self.IDS_PER_SHARD)
+        n_shards = max(needed, parallelism(self.spark))
         capacity = max(self.MIN_CAPACITY, math.ceil(self._expected_users / n_shards))
         layout = VersionedTable(self.spark, f"{self.folder}/layout", "n_shards long, capacity long")
         chosen = self.spark.range(1).select(F.lit(n_shards), F.lit(capacity))
@@ -158,7 +134,7 @@ def _firsts(arrivals: pd.DataFrame) -> pd.DataFrame:
 def _pass_new(
     capacity: int, shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    bloom = GrowingBloomFilter(capacity, *state.get) if state.exists else GrowingBloomFilter(capacity)
+    bloom = GrowingBloomFilter(capacity, *(state.get if state.exists else ()))
     new = None
     for frame in frames:
         unknown = frame[~bloom.contains(frame[["start", "stride"]].to_numpy())]

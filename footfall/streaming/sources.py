@@ -62,7 +62,7 @@ def as_arrivals(lines: DataFrame) -> DataFrame:
 
 
 def replay(table: DataFrame, order: Sequence[str] = (), n_batches: int = 3) -> DataFrame:
-    """All rows of a table as a stream of about `n_batches` batches that follow `order`, if given."""
+    """All rows of a table as a stream of about `n_batches` batches, in `order` if given."""
     spark = table.sparkSession
     useful_files = math.ceil(table.count() / n_batches / _MIN_REPLAY_FILE_ROWS)
     files_per_batch = max(1, min(useful_files, parallelism(spark)))

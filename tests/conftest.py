@@ -7,6 +7,9 @@ from footfall.session import build_session
 from tests import odd_rows
 from tests.support import write_tables
 
+# On tiny inputs the JVM's optimising compiler costs more time than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
             # Results must not depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
-            # On tiny inputs the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -40,8 +40,9 @@ BROKEN_JSON = [
 DATES = ["2018-03-09 17:05:00", "2018-02-30 10:00:00", "2018-3-9 17:05:00", "2018-03-09T17:05:00"]
 DATES += ["2017-12-31 23:59:59", "2018-03-11 02:30:00", "2018-03-09 17:05:00 ", None]
 BROKEN_CSV = [None, "", "\r", "user_id,business_id,stars", "user_id,business_id,stars\r", "a,a"]
-BROKEN_CSV += [",a,3", "a,,3", "a,a,", "a,a,NaN", "a,a,40", "a,a,0.5", "a,a,4.", "a,a, 4", "a,a,4e0"]
-BROKEN_CSV += ["a,a,٤", "a,a,4\r\r", '"a",a,03.50,app', "a\rb,a,2", "user_id,business_id,5"]
+BROKEN_CSV += [",a,3", "a,,3", "a,a,", "a,a,NaN", "a,a,40", "a,a,0.5", "a,a,4.", "a,a, 4"]
+BROKEN_CSV += ["a,a,4e0", "a,a,٤", "a,a,4\r\r", '"a",a,03.50,app', "a\rb,a,2"]
+BROKEN_CSV += ["user_id,business_id,5"]
 
 
 def all_tables() -> dict[str, list[tuple]]:

@@ -4,8 +4,9 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
-from footfall.operators import inner_products
+from footfall.operators import factorization, inner_products
 from footfall.operators.cleaning import valid_ratings
+from footfall.operators.dictionaries import build_dictionary, decode, encode
 from footfall.operators.factorization import FactorModel, RatingMatrix
 from footfall.plans import recommendation as queries
 from footfall.sources.tables import read_table
@@ -45,7 +46,8 @@ def test_predictions_beat_the_mean_on_held_out_pairs(spark, folder, training):
     users, businesses, stars = zip(*training)
     held_out = {row[0]: row[1:] for row in rows_of(read_table(spark, folder, "test_pairs"))}
     predicted = {row[0]: row[-1] for row in rows_of(queries.predict_als(spark, folder))}
-    assert set(predicted) == {n for n, (u, b, _) in held_out.items() if u in users and b in businesses}
+    warm = {n for n, (u, b, _) in held_out.items() if u in users and b in businesses}
+    assert set(predicted) == warm
 
     scored = [(held_out[n][2], guess) for n, guess in predicted.items() if held_out[n][2]]
     mean = fmean(stars)
@@ -81,6 +83,26 @@ def test_a_reloaded_model_of_odd_rows_predicts_and_recommends_exactly(spark, odd
     assert_same_rows(reloaded.recommend(ratings), best_by_brute_force(users, businesses, rated, 10))
 
 
+def test_a_matrix_with_hot_ids_solves_the_same_equations(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(factorization, "RATINGS_PER_BLOCK", 30)
+    ratings = valid_ratings(read_table(spark, odd_dir, "ratings")).drop("line_no")
+    model = RatingMatrix(ratings).factorize(rank=3, iterations=2)
+    users, businesses = (dict(rows_of(model.vectors(kind))) for kind in ("user", "business"))
+    rows = rows_of(ratings)
+    for user, vector in users.items():
+        x, stars = map(np.array, zip(*[(businesses[b], s) for u, b, s in rows if u == user]))
+        best = np.linalg.solve(x.T @ x + 0.2 * len(x) * np.eye(3), x.T @ stars)
+        assert vector == pytest.approx(best, rel=1e-9)
+    assert set(users) == {user for user, *_ in rows}
+
+
+def test_encoded_ratings_decode_to_the_original(spark, odd_dir):
+    ratings = valid_ratings(read_table(spark, odd_dir, "ratings"))
+    dictionary = build_dictionary(ratings)
+    decoded = decode(encode(ratings, dictionary), dictionary)
+    assert_same_rows(decoded.select(*ratings.columns), ratings)
+
+
 def test_pruned_inner_products_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "N_PIVOTS", 8)
     monkeypatch.setattr(inner_products, "SHORTLIST_PER_PIVOT", 3)

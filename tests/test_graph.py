@@ -44,8 +44,8 @@ def clustered(n_clusters: int, seed: int) -> list[tuple[str, str]]:
 
 def trace_rows(steps) -> list[tuple]:
     return [
-        (n, *s.link, float(s.betweenness), len(s.parts), float(s.modularity), float(s.remaining_score))
-        for n, s in enumerate(steps, start=1)
+        (n, *link, float(betweenness), len(parts), *map(float, scores))
+        for n, (link, betweenness, parts, *scores) in enumerate(steps, start=1)
     ]
 
 

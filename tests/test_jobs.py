@@ -1,4 +1,4 @@
-"""The jobs from the command line: files in, files out. The broken lines are made up for the test."""
+"""The jobs, from files to files. The broken lines are made up for the test."""
 
 import json
 

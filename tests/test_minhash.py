@@ -68,7 +68,7 @@ def test_candidates_with_large_buckets_and_groups_of_copies(spark, odd_dir, low_
 
 def test_the_search_is_exact_in_what_it_finds_and_misses_little(spark, folder, overlaps):
     similar = {(*pair, n / either) for pair, (n, either) in overlaps.items() if 2 * n >= either}
-    found = rows_of(queries.similar_businesses_report(spark, folder))
+    found = rows_of(queries.lsh_similar_pairs(spark, folder))
     assert len(set(found)) == len(found)
     assert set(found) <= similar
     assert len(similar) - len(found) <= 0.01 * len(similar) + 2

@@ -1,6 +1,6 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
-import importlib
+from importlib import import_module
 
 import pytest
 
@@ -11,7 +11,7 @@ QUERIES = all_queries()
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 

@@ -1,7 +1,6 @@
 """Properties that keep the jobs working on large and skewed inputs."""
 
 import io
-import re
 from contextlib import redirect_stdout
 from itertools import accumulate
 from pathlib import Path
@@ -54,6 +53,12 @@ def test_a_crowd_of_equal_sets_is_one_group(spark):
     assert_same_rows(similar_groups(copies).drop("vertex").distinct(), [(0, CROWD)])
 
 
+def test_nearest_neighbours_in_a_crowd_of_equal_sets(spark):
+    copies = spark.range(20_000).selectExpr("id AS key", "explode(sequence(1, 100)) AS member")
+    found = nearest_neighbours(Sets(copies), k=1).groupBy("key_b", "similarity").count()
+    assert_same_rows(found, [(0, 1.0, 19_999), (1, 1.0, 1)])
+
+
 def test_items_of_all_baskets_and_a_basket_of_all_items(spark):
     everywhere = spark.range(CROWD).selectExpr("explode(array(-3, -2, -1)) AS key", "id AS member")
     everything = spark.range(CROWD).selectExpr("id", f"explode(array(-1, {CROWD} + id))")
@@ -91,7 +96,7 @@ def test_a_lookup_splits_a_hot_key(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    facts = spark.range(90_000).selectExpr("if(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS payload")
+    facts = spark.range(90_000).selectExpr("if(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS cargo")
     totals = joins.lookup(facts, facts.groupBy("key").count(), "key").groupBy("key").max()
     totals.collect()
     assert "skew=true" in plan_of(totals)
@@ -118,7 +123,7 @@ def test_a_group_is_numbered_across_tasks(spark, configure):
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 3 AS group", "id")
-    assert re.search(r"row_number\(\), 2, Partial", plan_of(top_k_per_group(rows, ["group"], ["id"], 2)))
+    assert "row_number(), 2, Partial" in plan_of(top_k_per_group(rows, ["group"], ["id"], 2))
 
 
 def test_filters_and_columns_reach_the_scan(spark):

@@ -103,7 +103,8 @@ def test_the_sample_holds_numbered_arrivals(spark, odd_dir):
 
 def test_city_audiences_are_close_to_the_truth(spark):
     truth = """
-        SELECT city, count(*), count(DISTINCT user_id) FROM reviews JOIN businesses USING (business_id)
+        SELECT city, count(*), count(DISTINCT user_id)
+        FROM reviews JOIN businesses USING (business_id)
         WHERE user_id IS NOT NULL AND city IS NOT NULL GROUP BY city
     """
     expected = rows_of(run_sql(truth, data_dir("sf0.1")))
@@ -125,5 +126,6 @@ def test_city_samples_are_full_and_even(spark):
         samples[city].add(review_id)
     for city, population in populations.items():
         middle = median(population)
-        assert len(samples[city] & set(population)) == len(samples[city]) == min(100, len(population))
+        assert samples[city] <= set(population)
+        assert len(samples[city]) == min(100, len(population))
         assert len(population) <= 100 or 20 <= sum(n < middle for n in samples[city]) <= 80

@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.operators.sketches.reservoir import Reservoir
-from footfall.plans import sketches_sql, streams, streams_sql
+from footfall.plans import sketches, sketches_sql, streams, streams_sql
 from footfall.sources.schemas import TABLES
 from footfall.sources.tables import read_table, read_tables
 from footfall.sources.versioned import VersionedTable
@@ -59,7 +59,8 @@ def interrupted(spark, odd_dir, tmp_path):
         feed = Feed(spark, tmp_path / "feed", name)
 
         def start():
-            return make_job(spark, str(tmp_path / "job"), *arguments, **options).catch_up(feed.stream)
+            job = make_job(spark, str(tmp_path / "job"), *arguments, **options)
+            return job.catch_up(feed.stream)
 
         feed.deliver(rows[: len(rows) // 2])
         job = start()
@@ -133,6 +134,7 @@ def test_reservoir_log(spark, interrupted, odd_dir):
         if n % 100 == 0:
             expected += [(n, slot, *held[slot]) for slot in (0, 20, 40, 60, 80)]
     assert_same_rows(job.result(), expected)
+    assert_same_rows(sketches.reservoir_snapshots(spark, odd_dir), expected)
     wide = [(n, *(row[3] for row in expected if row[0] == n)) for n in (100, 200, 300, 400)]
     assert_same_rows(job.log.read_all(), wide)
     assert written_lines(job.log.path)[0] == "seqnum,0_id,20_id,40_id,60_id,80_id"
@@ -166,7 +168,8 @@ def test_a_full_filter_holds_few_new_users_back(spark):
 
 def test_distinct_sketch(interrupted, odd_dir):
     found = rows_of(interrupted(windows.DistinctSketch, "arrivals").result())
-    exact = [row for row in rows_of(run_sql(sketches_sql.WINDOW_DISTINCT_BACKFILL, odd_dir)) if row[1]]
+    non_empty = f"FROM ({sketches_sql.WINDOW_DISTINCT_BACKFILL}) WHERE n_arrivals > 0"
+    exact = rows_of(run_sql(non_empty, odd_dir))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(abs(got[2] - true[2]) <= 0.1 * true[2] + 3 for got, true in zip(found, exact))
 
@@ -182,7 +185,7 @@ def test_heavy_users_with_fewer_counters_than_ids(interrupted, odd_dir):
 def test_heavy_users_of_the_sample_tables(spark):
     counts = Counter(user for *_, user in kept_arrivals(data_dir("sf0.1")))
     total = counts.total()
-    found = {user: n for user, n, _ in rows_of(streams.stream_heavy_users(spark, data_dir("sf0.1")))}
+    found = dict(rows_of(streams.stream_heavy_users(spark, data_dir("sf0.1")).drop("n_total")))
     assert {user for user, n in counts.items() if n >= 0.005 * total} <= set(found)
     assert all(counts[user] >= 0.004 * total for user in found)
     assert all(abs(counts[user] - n) <= 0.001 * total for user, n in found.items())
