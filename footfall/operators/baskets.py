@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import current_listings, without_nulls
-from footfall.operators.joins import lookup, side_table
+from footfall.operators.joins import SideTable, lookup
 from footfall.operators.overlap import KEYS, Sets, in_id_order
 from footfall.operators.ranking import top_k_per_group
 from footfall.workspace import materialize
@@ -45,7 +45,7 @@ def top_pairs_per_city(visits: DataFrame, businesses: DataFrame, k: int = 3) ->
     cities = materialize(without_nulls(current_listings(businesses, "city"), "city"))
     located = materialize(visits.distinct().join(cities, "business_id"))
     floor = F.coalesce("floor", F.lit(1))
-    located = located.join(_city_floors(located, k), "city", "left")
+    located = _city_floors(located, k).attach(located, "city")
 
     visitors = located.select("business_id", F.struct("user_id", "city"), floor)
     visitors = Sets(visitors.toDF("key", "member", "value"))
@@ -61,12 +61,12 @@ def top_pairs_per_city(visits: DataFrame, businesses: DataFrame, k: int = 3) ->
     return _best_pairs(pairs, k).select("city", "place", *BUSINESS_PAIR, "n_shared")
 
 
-def _city_floors(located: DataFrame, k: int) -> DataFrame:
+def _city_floors(located: DataFrame, k: int) -> SideTable:
     counts = located.groupBy("city", "business_id").count()
     leaders = top_k_per_group(counts, ["city"], [F.desc("count"), "business_id"], 8 * k)
     led = lookup(located, leaders.select("business_id"), "business_id", "left_semi")
     last = _best_pairs(_shared_visitors(led), k).where(F.col("place") == k)
-    return side_table(last.select("city", F.col("n_shared").alias("floor")))
+    return SideTable.of(last.select("city", F.col("n_shared").alias("floor")))
 
 
 def _shared_visitors(located: DataFrame) -> DataFrame:

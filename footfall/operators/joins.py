@@ -4,19 +4,20 @@ Hot keys are found in a sample. The sample only decides how work is divided, nev
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import adapt_joins, parallelism
+from footfall.session import apply_defaults, parallelism
 from footfall.workspace import materialize
 
 # A many-to-many join gives one task about this many rows of a key from each side at a time.
 TILE_ROWS = 1024
 # The share of rows in which hot keys are looked for.
 SAMPLE = 1 / 32
-# The most rows that `side_table` broadcasts.
+# The most rows of a `SideTable` that is broadcast.
 MAX_BROADCAST_ROWS = 20_000
 # The most numbers that one row is unfolded into.
 RANGE_BLOCK = 65_536
@@ -31,16 +32,31 @@ def lookup(
     several tasks. It can only split a join whose two sides come straight from a shuffle, which a
     table that was just grouped by the join key does not; rebalancing it restores that.
     """
-    adapt_joins(facts.sparkSession)
+    apply_defaults(facts.sparkSession)
     return facts.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def side_table(rows: DataFrame) -> DataFrame:
-    """Compute a table that is usually tiny. It is broadcast if it proves so, and stored if not."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+@dataclass(frozen=True)
+class SideTable:
+    """A computed table that is usually tiny, such as a list of hot keys."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "SideTable":
+        """Keep `rows` in memory if they prove to be few, and store them if not."""
+        head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows > MAX_BROADCAST_ROWS:
+            return cls(materialize(rows), is_small=False)
+        return cls(rows.sparkSession.createDataFrame(head, rows.schema), is_small=True)
+
+    def is_empty(self) -> bool:
+        return self.rows.isEmpty()
+
+    def attach(self, facts: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+        """Join `facts` to this table, which is broadcast only if it is small."""
+        return facts.join(F.broadcast(self.rows) if self.is_small else self.rows, on, how)
 
 
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -66,13 +82,13 @@ def tiled_join(
     caller that has checked for `small_keys` saves the search for large ones.
     """
     grids = None if small_keys else _grids(left, right, on)
-    if grids is None or grids.isEmpty():
+    if grids is None or grids.is_empty():
         return spread(left, *on).join(spread(right, *on), list(on))
     tile = [*on, "_left_band", "_right_band"]
 
     def place(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(f"{band}s", F.lit(1)) for band in (own, other))
-        placed = rows.join(grids, list(on), "left").select(
+        placed = grids.attach(rows, list(on)).select(
             *rows.columns,
             F.pmod(F.xxhash64(row_id), n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
@@ -114,11 +130,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> SideTable:
     """The keys that need more than one tile, with their numbers of left and right bands."""
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     sampled_per_band = TILE_ROWS * SAMPLE
-    return side_table(
+    return SideTable.of(
         sides.sample(SAMPLE, seed=0)
         .groupBy(*on)
         .agg(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import side_table, suffixed, tiled_join
+from footfall.operators.joins import SideTable, suffixed, tiled_join
 from footfall.operators.overlap import KEYS, SIZES, Sets, in_id_order, jaccard
 from footfall.workspace import materialize
 
@@ -44,16 +44,16 @@ class MinHash:
         """The pairs `key_a < key_b` that share a bucket, and `n_bands`, how many they share."""
         fingerprint = F.struct(*(F.xxhash64(F.lit(salt), "signature") for salt in (1, 2)))
         signatures = materialize(self.signatures(sets).withColumn("fingerprint", fingerprint))
-        originals = side_table(
+        originals = SideTable.of(
             signatures.groupBy("fingerprint")
             .agg(F.min("key").alias("original"), F.count("*").alias("n_copies"))
             .where(F.col("n_copies") > MAX_BANDED_COPIES)
         )
-        if originals.isEmpty():
+        if originals.is_empty():
             return self._bucket_mates(signatures)
 
         original = F.coalesce("original", "key").alias("original")
-        copies = signatures.join(originals, "fingerprint", "left").select("key", original)
+        copies = originals.attach(signatures, "fingerprint").select("key", original)
         standing = copies.where(F.col("key") == F.col("original")).select("key")
         between = self._bucket_mates(signatures.join(standing, "key", "left_semi"))
         within = standing.select("key", "key", F.lit(self.bands))

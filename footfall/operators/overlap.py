@@ -10,6 +10,7 @@ stay out of the self-join and are looked up afterwards, for the pairs that can s
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import joins
 from footfall.operators.cleaning import without_nulls
-from footfall.operators.joins import lookup, side_table, spread, suffixed, tiled_join
+from footfall.operators.joins import SideTable, lookup, spread, suffixed, tiled_join
 from footfall.workspace import materialize
 
 # A member is popular when more sets than this hold it.
@@ -75,13 +76,13 @@ class Sets:
         """The number of sets that hold each member."""
         return self.rows.groupBy("member").agg(F.count("*").alias("popularity"))
 
-    def hot(self, column: str, min_rows: int) -> DataFrame:
+    def hot(self, column: str, min_rows: int) -> SideTable:
         """The values of `key` or `member` with an estimated `n_rows` above `min_rows`.
 
         Values below `POPULAR` and `PAGE_MEMBERS` are too rare for the sample and are never listed.
         """
-        hot = self._hot.where(F.isnotnull(column) & (F.col("n_rows") > min_rows))
-        return hot.select(column, "n_rows")
+        hot = self._hot.rows.where(F.isnotnull(column) & (F.col("n_rows") > min_rows))
+        return replace(self._hot, rows=hot.select(column, "n_rows"))
 
     def touching_pairs(self) -> DataFrame:
         """Every pair with a common member. This result itself is quadratic in a popular member."""
@@ -178,19 +179,18 @@ class Sets:
 
     def _with_page_count(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `n_pages`. It is a power of two, so the pages of two large sets line up."""
-        large = self.hot("key", PAGE_MEMBERS).toDF(key, "n_rows")
         n_pages = F.pow(2, F.zeroifnull(F.ceil(F.log2(F.col("n_rows") / PAGE_MEMBERS))))
-        paged = rows.join(large, key, "left")
+        paged = self.hot("key", PAGE_MEMBERS).attach(rows.withColumn("key", F.col(key)), "key")
         return paged.select(*rows.columns, n_pages.cast("long").alias("n_pages"))
 
     @cached_property
-    def _hot(self) -> DataFrame:
+    def _hot(self) -> SideTable:
         counts = (
             self._given.sample(joins.SAMPLE, seed=0)
             .groupingSets([["key"], ["member"]], "key", "member")
             .agg((F.count("*") / joins.SAMPLE).alias("n_rows"))
         )
-        return side_table(counts.where(F.col("n_rows") > min(POPULAR, PAGE_MEMBERS)))
+        return SideTable.of(counts.where(F.col("n_rows") > min(POPULAR, PAGE_MEMBERS)))
 
     @cached_property
     def _ranked(self) -> DataFrame:
@@ -198,23 +198,21 @@ class Sets:
 
         A set too large for one task is split, and then holds nothing back.
         """
-        rows = self.rows.join(self.hot("member", POPULAR), "member", "left")
-        huge = self.hot("key", MAX_TASK_MEMBERS).select("key")
-        huge_sizes = self.rows.join(huge, "key").groupBy("key").agg(F.count("*").alias("whole"))
-        if not huge.isEmpty():
-            huge_sizes = side_table(huge_sizes)
-        part = F.pmod(F.xxhash64("member"), F.ceil(F.col("whole") / MAX_TASK_MEMBERS))
-        rows = rows.join(huge_sizes, "key", "left").withColumn("part", part)
+        huge = self.hot("key", MAX_TASK_MEMBERS).attach(self.rows, "key", "left_semi")
+        huge_sizes = SideTable.of(huge.groupBy("key").agg(F.count("*").alias("huge_size")))
+        part = F.pmod(F.xxhash64("member"), F.ceil(F.col("huge_size") / MAX_TASK_MEMBERS))
+        rows = self.hot("member", POPULAR).attach(self.rows, "member")
+        rows = huge_sizes.attach(rows, "key").withColumn("part", part)
 
         by_popularity = Window.partitionBy("key", "part").orderBy(F.desc("n_rows"), "member")
         in_set = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_whole = F.isnull("whole")
+        is_whole = F.isnull("huge_size")
         place = F.when(is_whole, F.row_number().over(by_popularity)).otherwise(MAX_HELD_BACK + 1)
         n_popular = F.least(F.when(is_whole, F.count("n_rows").over(in_set)), F.lit(MAX_HELD_BACK))
         ranked = materialize(
             rows.select(
                 *self.rows.columns,
-                F.coalesce("whole", F.count("*").over(in_set)).alias("size"),
+                F.coalesce("huge_size", F.count("*").over(in_set)).alias("size"),
                 n_popular.alias("n_popular"),
                 F.when(F.isnotnull("n_rows"), place).alias("place"),
             )
@@ -225,7 +223,7 @@ class Sets:
 
     def _join_on_member(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join rows with `key_a` to rows with `key_b`, both drawn from these sets."""
-        small_keys = self.hot("member", joins.TILE_ROWS).isEmpty()
+        small_keys = self.hot("member", joins.TILE_ROWS).is_empty()
         return tiled_join(left, right, ["member"], *KEYS, small_keys)
 
     def _search(
@@ -246,7 +244,7 @@ class Sets:
             .agg(*_totals(terms))
             .where(enough(F.col("n_shared") + F.col("most_unseen")))
         )
-        if not self.hot("member", POPULAR).isEmpty():
+        if not self.hot("member", POPULAR).is_empty():
             pairs = _add_held_back(materialize(pairs), left, right, terms)
         return pairs.where(enough(F.col("n_shared"))).select(*KEYS, *SIZES, *terms)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_components
-from footfall.operators.joins import both_ways, lookup, side_table, suffixed, tiled_join
+from footfall.operators.joins import SideTable, both_ways, lookup, suffixed, tiled_join
 from footfall.operators.overlap import KEYS, SIZES, Sets, jaccard
 from footfall.operators.ranking import top_k, top_k_per_group
 from footfall.workspace import materialize
@@ -48,7 +48,7 @@ def similar_groups(sets: Sets, threshold: float = 0.5) -> DataFrame:
 def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
     """For each `key_a`, the `k` overlapping sets `key_b` of highest `similarity`, with `place`."""
     heavy = sets.hot("member", HEAVY)
-    if heavy.isEmpty():
+    if heavy.is_empty():
         return _closest(both_ways(_scored(sets.touching_pairs()), *KEYS), k)
 
     # Among equal sets, only the first k + 1 can be anyone's neighbours. The others get the first k.
@@ -61,7 +61,8 @@ def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
         .join(firsts.where(F.col("place") <= k), "fingerprint")
         .select("key_a", "key", F.lit(1.0), "place")
     )
-    return _nearest_with_masks(lookup(rows, spare, "key", "left_anti"), heavy, k).union(of_spare)
+    searched = lookup(rows, spare, "key", "left_anti")
+    return _nearest_with_masks(searched, heavy.rows, k).union(of_spare)
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
 def _nearest_with_masks(rows: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
     """The heaviest members become the bits of a mask per set; all others are joined as usual."""
     bits = top_k(heavy, [F.desc("n_rows"), "member"], _MASK_BITS)
-    bits = side_table(bits.selectExpr("member", "shiftleft(1L, place - 1) AS bit"))
-    tagged = materialize(rows.join(bits, "member", "left"))
+    bits = SideTable.of(bits.selectExpr("member", "shiftleft(1L, place - 1) AS bit"))
+    tagged = materialize(bits.attach(rows, "member"))
     mask = F.zeroifnull(F.bit_or("bit")).alias("mask")
     profiles = materialize(tagged.groupBy("key").agg(F.count("*").alias("size"), mask))
 

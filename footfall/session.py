@@ -21,7 +21,9 @@ JOIN_SETTINGS = {
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs and streams build and compile many plans; these two make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,16 +32,29 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `settings` or from spark-submit."""
     builder = SparkSession.builder.appName("footfall")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
 
 
-def adapt_joins(spark: SparkSession) -> None:
-    """Apply those `JOIN_SETTINGS` on which the session's owner has not decided."""
-    for name, value in JOIN_SETTINGS.items():
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in what the session's owner has left unset.
+
+    That is `JOIN_SETTINGS`, and on a single machine one shuffle partition per core.
+    """
+    defaults = dict(JOIN_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a stage whose work is far larger than its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

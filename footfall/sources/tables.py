@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.joins import spread
-from footfall.session import adapt_joins
+from footfall.session import apply_defaults
 from footfall.sources import schemas, sinks
 from footfall.workspace import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    adapt_joins(spark)
+    apply_defaults(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

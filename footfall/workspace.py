@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.filesystem import FileSystem, TemporaryFolder
+from footfall.session import is_local
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     own_folder = tempfile.mkdtemp(prefix="footfall-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

@@ -34,8 +34,13 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.all_tables())
 
 
-@pytest.fixture
-def low_limits(monkeypatch):
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def low_limits():
     """Make small inputs take the routes that are meant for hot keys and huge groups."""
     limits = {
         joins: {"SAMPLE": 1.0, "TILE_ROWS": 12, "RANGE_BLOCK": 3},
@@ -46,9 +51,11 @@ def low_limits(monkeypatch):
         similarity: {"HEAVY": 9},
         correlation: {"CROWDED": 9},
     }
-    for module, values in limits.items():
-        for name, value in values.items():
-            monkeypatch.setattr(module, name, value)
+    with pytest.MonkeyPatch.context() as patch:
+        for module, values in limits.items():
+            for name, value in values.items():
+                patch.setattr(module, name, value)
+        yield
 
 
 @pytest.fixture

@@ -1,7 +1,10 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from footfall.plans.catalog import all_queries
@@ -13,56 +16,73 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+WITH_ROUTES_FOR_HOT_KEYS = [
+    "business_overlap",
+    "top_pairs_by_city",
+    "active_user_itemsets_report",
+    "chunk_candidate_itemsets",
+    "bundle_pair_jaccard",
+    "similar_users_exact",
+    "similar_business_groups",
+    "nearest_businesses",
+    "user_similarity",
+    "business_neighbourhoods",
+    "neighbour_recommendations",
+    "predict_user_cf",
+    "predict_item_cf",
+    "predict_hybrid_blend",
+    "covisit_edges",
+    "window_distinct_backfill",
+]
 
 
-def check(spark, name: str, folder: str) -> None:
+@pytest.fixture(scope="class")
+def result_of(request, spark):
+    """The result of a query on a folder.
+
+    One small query leaves most cores idle, so all that the class will ask for run side by side.
+    """
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    @cache
+    def started(folder: str) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in selected]
+        return {name: pool.submit(run, name, folder) for name in names}
+
+    yield lambda name, folder: started(folder)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def check(result_of, name: str, folder: str) -> None:
     expected = run_sql(STATEMENTS[name], folder)
     assert expected.num_rows > 0, "the input should exercise the query"
-    assert_same_rows(QUERIES[name](spark, folder), expected)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "review_summary_report",
-        "input_quality_report",
-        "top_cities_by_stars",
-        "frequent_user_sets_report",
-        "similar_business_groups",
-        "predict_hybrid_blend",
-        "edge_betweenness_report",
-        "bloom_seen_before",
-    ],
-)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, data_dir("sf0.01"))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "business_overlap",
-        "top_pairs_by_city",
-        "active_user_itemsets_report",
-        "chunk_candidate_itemsets",
-        "bundle_pair_jaccard",
-        "similar_users_exact",
-        "similar_business_groups",
-        "nearest_businesses",
-        "user_similarity",
-        "business_neighbourhoods",
-        "neighbour_recommendations",
-        "predict_user_cf",
-        "predict_item_cf",
-        "predict_hybrid_blend",
-        "covisit_edges",
-        "window_distinct_backfill",
-    ],
-)
-def test_on_the_routes_for_hot_keys(spark, odd_dir, low_limits, name):
-    check(spark, name, odd_dir)
+    assert_same_rows(result_of(name, folder), expected)
+
+
+class TestOnOddRows:
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, result_of, odd_dir, name):
+        check(result_of, name, odd_dir)
+
+
+class TestOnTheSampleTables:
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, result_of, name):
+        check(result_of, name, data_dir("sf0.01"))
+
+
+class TestOnTheRoutesForHotKeys:
+    @pytest.mark.parametrize("name", WITH_ROUTES_FOR_HOT_KEYS)
+    def test_matches_sql(self, low_limits, result_of, odd_dir, name):
+        check(result_of, name, odd_dir)
+
+
+class TestOnEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_only_summaries_have_rows(self, result_of, empty_dir, name):
+        summaries = {"review_summary_report": 1, "partition_load_report": 24}
+        assert result_of(name, empty_dir).num_rows == summaries.get(name, 0)

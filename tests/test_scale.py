@@ -106,7 +106,7 @@ def test_a_side_table_is_only_broadcast_while_it_is_small(spark, monkeypatch, co
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for n_rows in (5, 6):
-        joined = spark.range(10).join(joins.side_table(spark.range(n_rows)), "id")
+        joined = joins.SideTable.of(spark.range(n_rows)).attach(spark.range(10), "id", "inner")
         assert ("Broadcast" in plan_of(joined)) == (n_rows == 5)
         assert joined.count() == n_rows
 
