@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import plain_number, quoted_list, quoted_tuple
 from footfall.operators.graph.components import ENDS, Graph
-from footfall.operators.graph.girvan_newman import GirvanNewman
+from footfall.operators.graph.girvan_newman import SCORES, GirvanNewman
 from footfall.operators.graph.paths import link_betweenness
 from footfall.operators.overlap import Sets
+from footfall.operators.ranking import SCORE_DECIMALS
 from footfall.sources import files, sinks
 from footfall.workspace import materialize
 
@@ -24,8 +25,9 @@ def betweenness(
 ) -> DataFrame:
     """Write every link and its betweenness, highest first, as lines like `('a', 'b'), 4.0`."""
     scores = materialize(link_betweenness(_user_graph(spark, visits_path, min_shared, multi_line)))
-    line = F.concat_ws(", ", quoted_tuple(F.array(*ENDS)), plain_number(F.col("betweenness")))
-    sinks.write_text(scores, output_path, line, [F.desc("betweenness"), *ENDS])
+    shown = F.round("betweenness", SCORE_DECIMALS)
+    line = F.concat_ws(", ", quoted_tuple(F.array(*ENDS)), plain_number(shown))
+    sinks.write_text(scores, output_path, line, [shown.desc(), *ENDS])
     return scores
 
 
@@ -41,6 +43,8 @@ def communities(
 
     `score` chooses the partition: `remaining_score`, or `modularity` on the original graph.
     """
+    if score not in SCORES:
+        raise ValueError(f"score must be one of {SCORES}")
     graph = _user_graph(spark, visits_path, min_shared, multi_line)
     members = materialize(GirvanNewman(graph).communities(score))
     lists = members.groupBy("n_members", "community").agg(F.collect_list("vertex").alias("ids"))

@@ -12,7 +12,6 @@ records what it changes in a few integer sums, from which both quality scores fo
 import heapq
 import math
 from collections import defaultdict
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +20,17 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends
 from footfall.operators.graph.paths import link_betweenness
-from footfall.operators.graph.traversal import Subgraph, index_vertices, per_vertex
-from footfall.operators.joins import spread, union_all
-from footfall.operators.ranking import SCORE_DECIMALS, best_first, number_rows, top_k_per_group
+from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
+from footfall.operators.joins import lookup, spread, union_all
+from footfall.operators.ranking import SCORE_DECIMALS, number_rows, top_k_per_group
 from footfall.session import parallelism
 from footfall.workspace import materialize
 
 # The most remaining links of a piece that one task cuts apart.
 MAX_PIECE_LINKS = 20_000
 
+SCORES = ("modularity", "remaining_score")
+
 # What a cut changes in the sums over all pieces.
 _CHANGES = (
     "added_pieces",
@@ -77,10 +78,10 @@ class GirvanNewman:
             (self._scaled(F.col("remaining_score")) / 2).alias("remaining_score"),
         )
 
-    def communities(self, by: Literal["modularity", "remaining_score"] = "modularity") -> DataFrame:
+    def communities(self, by: str = "modularity") -> DataFrame:
         """The earliest partition of highest score: `vertex, community, n_members, modularity`.
 
-        The uncut graph competes with its true modularity, or with a remaining score of zero.
+        `by` is one of `SCORES`. The uncut graph competes too, with a remaining score of zero.
         """
         score = F.col(by)
         if by == "remaining_score":
@@ -155,8 +156,7 @@ def _behind(gate: Column) -> Column:
 def _cut_once(links: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cut the top link of every piece; return the cuts and the links and pieces that result."""
     remaining = Graph(links.where("alive"))
-    scored = link_betweenness(remaining).join(links.select("piece", *ENDS), ENDS)
-    top = materialize(top_k_per_group(scored, ["piece"], [best_first("betweenness"), *ENDS], 1))
+    top = _top_links(link_betweenness(remaining).join(links.select("piece", *ENDS), ENDS))
     sides = remaining.split_by(remaining.links.join(top, ENDS, "left_anti"))
     after = materialize(
         at_both_ends(links, sides.select("vertex", F.col("community").alias("piece")))
@@ -183,6 +183,16 @@ def _cut_once(links: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame
     return cuts, _inner_links(after), materialize(new_pieces)
 
 
+def _top_links(scored: DataFrame) -> DataFrame:
+    """Each piece's first link of highest `betweenness`, by the same rule as `_top_per_piece`."""
+    scored = materialize(scored)
+    highest = scored.groupBy("piece").agg(F.max("betweenness").alias("highest"))
+    tied = F.round("betweenness", SCORE_DECIMALS) == F.round("highest", SCORE_DECIMALS)
+    tied |= F.col("betweenness") >= F.col("highest") * (1 - _NOISE)
+    contenders = lookup(scored, highest, "piece").where(tied)
+    return materialize(top_k_per_group(contenders, ["piece"], ENDS, 1))
+
+
 def _piece_sums(links: DataFrame) -> DataFrame:
     """Per `piece`, the four sums over the parts that `piece_src` and `piece_dst` divide it into."""
     ends = union_all(
@@ -225,7 +235,7 @@ def _cut_in_tasks(links: DataFrame, pieces: DataFrame, n_links: int) -> DataFram
 
 def _cut_apart(links: pa.Table) -> pa.Table:
     """Cut the top link of every piece at once, again and again, until no link is left."""
-    links = links.sort_by([("src", "ascending"), ("dst", "ascending")])
+    links = in_link_order(links)
     ids, src, dst = index_vertices(links)
     degree = per_vertex(links, "degree", src, dst)
     alive = np.flatnonzero(links["alive"].to_numpy())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.hashing import unit_hash
 from footfall.operators.graph.components import ENDS, Graph
-from footfall.operators.graph.traversal import Subgraph, index_vertices, per_vertex
+from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
 from footfall.operators.joins import both_ways, lookup, spread, union_all
 from footfall.workspace import materialize
 
@@ -97,7 +97,12 @@ class _Roots:
 def _link_flows(graph: Graph, roots: _Roots) -> DataFrame:
     flows = [_search_in_tasks(graph, roots, _sum_flows, "flow double")]
     flows.extend(_flows_by_joins(*search) for search in _search_by_joins(graph, roots))
-    return union_all(flows).groupBy(*ENDS).agg(F.sum("flow").alias("flow"))
+    return union_all(flows).groupBy(*ENDS).agg(_total_flow().alias("flow"))
+
+
+def _total_flow() -> Column:
+    """Aggregate: summed as decimals, so that the order of the rows cannot change a digit."""
+    return F.sum(F.col("flow").cast("decimal(38, 15)")).cast("double")
 
 
 def _fits_task() -> Column:
@@ -121,6 +126,7 @@ def _search_in_tasks(
 
 
 def _sum_flows(links: pa.Table) -> pa.Table:
+    links = in_link_order(links)
     ids, src, dst = index_vertices(links)
     roots = np.flatnonzero(per_vertex(links, "root", src, dst))
     flows = Subgraph(src, dst, len(ids)).link_flows(roots)
@@ -183,7 +189,7 @@ def _flows_by_joins(arcs: DataFrame, levels: list[DataFrame]) -> DataFrame:
             .select("root", "vertex", "next", (F.col("per_path") * F.col("n_paths")).alias("flow"))
         )
         flows.append(steps)
-        onward = steps.groupBy("root", "vertex").agg(F.sum("flow").alias("onward"))
+        onward = steps.groupBy("root", "vertex").agg(_total_flow().alias("onward"))
         reached = nearer.join(onward, ["root", "vertex"], "left")
     link = [F.least("vertex", "next").alias("src"), F.greatest("vertex", "next").alias("dst")]
-    return materialize(union_all(flows).groupBy(*link).agg(F.sum("flow").alias("flow")))
+    return materialize(union_all(flows).groupBy(*link).agg(_total_flow().alias("flow")))

@@ -11,6 +11,10 @@ import pyarrow.compute as pc
 _CELLS_PER_SEARCH = 1 << 18
 
 
+def in_link_order(links: pa.Table) -> pa.Table:
+    return links.sort_by([("src", "ascending"), ("dst", "ascending")])
+
+
 def index_vertices(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The sorted vertex ids, and the positions of each link's `src` and `dst` among them."""
     ids = pc.unique(pa.chunked_array(links["src"].chunks + links["dst"].chunks)).sort()

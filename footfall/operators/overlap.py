@@ -79,7 +79,8 @@ class Sets:
     def hot(self, column: str, min_rows: int) -> SideTable:
         """The values of `key` or `member` with an estimated `n_rows` above `min_rows`.
 
-        Values below `POPULAR` and `PAGE_MEMBERS` are too rare for the sample and are never listed.
+        The estimates come from a sample and only steer how work is divided. They cover the values
+        above `POPULAR` or `PAGE_MEMBERS`, whichever is lower.
         """
         hot = self._hot.rows.where(F.isnotnull(column) & (F.col("n_rows") > min_rows))
         return replace(self._hot, rows=hot.select(column, "n_rows"))

@@ -37,7 +37,7 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group with their `place` from 1.
 
-    Spark cuts every group to `k` rows before the shuffle, so a hot group costs no more than others.
+    For `k` up to 1000, Spark cuts every group to `k` rows before the shuffle, hot ones too.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -57,8 +57,9 @@ def is_local(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a stage whose work is far larger than its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions")
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", shuffle)
+    return max(int(initial), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -28,13 +28,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Business listings from JSON lines. Listings without a `line_no` field follow file order."""
-    lines = _with_file_order(read_lines(spark, path), "position")
-    listings = extract_fields(
-        lines, "line_no long, business_id string, city string, stars double, review_count long"
-    ).where("is_object")
-    line_no = F.coalesce("line_no", "position").alias("line_no")
-    return listings.select(line_no, "business_id", "city", "stars", "review_count")
+    """Business listings from JSON lines.
+
+    The first listing tells whether the files carry `line_no`; if not, it follows file order.
+    """
+    fields = "business_id string, city string, stars double, review_count long"
+    listings = read_json_lines(spark, path, f"line_no long, {fields}")
+    first = listings.first()
+    if first is None or first.line_no is not None:
+        return listings
+    numbered = extract_fields(read_numbered_lines(spark, path), fields)
+    return numbered.where("is_object").select(*listings.columns)
 
 
 def read_visits(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
