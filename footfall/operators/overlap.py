@@ -6,7 +6,9 @@ member may be in any number of sets.
 Joining that table with itself lists every pair of keys that hold a member, which is quadratic for
 a popular member. But two sets that share t members still share one after each has held back its
 t - 1 most popular ones (prefix filtering: Chaudhuri, Ganti and Kaushik 2006). So popular members
-stay out of the self-join and are looked up afterwards, for the pairs that can still qualify.
+stay out of the self-join and are looked up afterwards, for the pairs that can still qualify. Each
+row also carries a small bitmap of its whole set, which rules out most other pairs inside the join,
+before they are shuffled (Sandes, Teodoro and Melo 2020).
 """
 
 from collections.abc import Callable, Mapping
@@ -33,6 +35,7 @@ MAX_TASK_MEMBERS = 50_000
 KEYS = ["key_a", "key_b"]
 SIZES = ["size_a", "size_b"]
 
+_BITMAP = ["bitmap0", "bitmap1", "bitmap2", "bitmap3"]
 _PAIR = [*KEYS, *SIZES, "need_a"]
 _SMALLER_FIRST = "size_a < size_b OR size_a = size_b AND key_a < key_b"
 
@@ -195,29 +198,16 @@ class Sets:
 
     @cached_property
     def _ranked(self) -> DataFrame:
-        """The rows with their set's `size` and `n_popular`, and a popular member's `place` in it.
-
-        A set too large for one task is split, and then holds nothing back.
-        """
-        huge = self.hot("key", MAX_TASK_MEMBERS).attach(self.rows, "key", "left_semi")
-        huge_sizes = SideTable.of(huge.groupBy("key").agg(F.count("*").alias("huge_size")))
-        part = F.pmod(F.xxhash64("member"), F.ceil(F.col("huge_size") / MAX_TASK_MEMBERS))
-        rows = self.hot("member", POPULAR).attach(self.rows, "member")
-        rows = huge_sizes.attach(rows, "key").withColumn("part", part)
-
-        by_popularity = Window.partitionBy("key", "part").orderBy(F.desc("n_rows"), "member")
-        in_set = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_whole = F.isnull("huge_size")
-        place = F.when(is_whole, F.row_number().over(by_popularity)).otherwise(MAX_HELD_BACK + 1)
-        n_popular = F.least(F.when(is_whole, F.count("n_rows").over(in_set)), F.lit(MAX_HELD_BACK))
-        ranked = materialize(
-            rows.select(
-                *self.rows.columns,
-                F.coalesce("huge_size", F.count("*").over(in_set)).alias("size"),
-                n_popular.alias("n_popular"),
-                F.when(F.isnotnull("n_rows"), place).alias("place"),
-            )
-        )
+        """The rows with the figures of `_rank`, stored."""
+        huge = self.hot("key", MAX_TASK_MEMBERS)
+        huge_rows = huge.attach(self.rows, "key", "left_semi")
+        huge_sizes = SideTable.of(huge_rows.groupBy("key").agg(F.count("*").alias("huge_size")))
+        rows = self.rows
+        if rows is not self._given and huge.is_empty():
+            # One shuffle by key then serves both for dropping repeats and for ranking.
+            rows = self._given.repartition("key").distinct()
+        rows = self.hot("member", POPULAR).attach(rows, "member")
+        ranked = materialize(_rank(huge_sizes.attach(rows, "key")))
         # From here on, the stored copy spares later steps the source.
         self.rows = self._given = ranked.select(*self.rows.columns)
         return ranked
@@ -240,7 +230,7 @@ class Sets:
         open_left, open_right = left.where("NOT is_held"), right.where("NOT is_held")
         pairs = (
             self._join_on_member(_side(open_left, "a"), _side(open_right, "b"))
-            .where(wanted)
+            .where(wanted & enough(_most_shared()))
             .groupBy(*_PAIR, F.least("n_popular_a", "n_popular_b").alias("most_unseen"))
             .agg(*_totals(terms))
             .where(enough(F.col("n_shared") + F.col("most_unseen")))
@@ -250,12 +240,47 @@ class Sets:
         return pairs.where(enough(F.col("n_shared"))).select(*KEYS, *SIZES, *terms)
 
 
+def _rank(rows: DataFrame) -> DataFrame:
+    """Add the set's `size`, `n_popular` and bitmap, and a popular member's `place` in the set.
+
+    Popular members come with `n_rows`, and sets too large for one task with `huge_size`. Those are
+    ranked in parts, so they get no bitmap and hold nothing back.
+    """
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("huge_size") / MAX_TASK_MEMBERS))
+    by_popularity = Window.partitionBy("key", "part").orderBy(F.desc("n_rows"), "member")
+    in_set = by_popularity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_whole = F.isnull("huge_size")
+    place = F.when(is_whole, F.row_number().over(by_popularity)).otherwise(MAX_HELD_BACK + 1)
+    n_popular = F.least(F.when(is_whole, F.count("n_rows").over(in_set)), F.lit(MAX_HELD_BACK))
+    figures = {
+        "size": F.coalesce("huge_size", F.count("*").over(in_set)),
+        "n_popular": n_popular,
+        "place": F.when(F.isnotnull("n_rows"), place),
+    }
+    for number, word in enumerate(_BITMAP):
+        own_bit = F.expr(f"if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0)")
+        figures[word] = F.when(is_whole, F.bit_or(own_bit).over(in_set))
+    bit = F.pmod(F.xxhash64("member"), F.lit(64 * len(_BITMAP))).cast("int")
+    ranked = rows.withColumns({"part": part, "bit": bit}).withColumns(figures)
+    return ranked.drop("n_rows", "huge_size", "part", "bit")
+
+
 def _needing(ranked: DataFrame, need: Column) -> DataFrame:
     """The rows of the sets that could share `need` members, marked if they are held back."""
     is_held = F.isnotnull("place") & (F.col("place") <= F.least(need - 1, F.lit(MAX_HELD_BACK)))
     return ranked.where(F.col("size") >= need).withColumns({"need": need, "is_held": is_held})
 
 
+def _most_shared() -> Column:
+    """A bound on a pair's overlap: a bit that only one set has stands for an unshared member."""
+
+    def bound(own: str, other: str) -> Column:
+        alone = " + ".join(f"bit_count({word}_{own} & ~{word}_{other})" for word in _BITMAP)
+        return F.col(f"size_{own}") - F.zeroifnull(F.expr(alone))
+
+    return F.least(bound("a", "b"), bound("b", "a"))
+
+
 def _meets_need(n_shared: Column) -> Column:
     return n_shared >= F.col("need_a")
 
