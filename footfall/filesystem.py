@@ -59,6 +59,10 @@ class TemporaryFolder:
         self._fs = hadoop_fs
         self._path = hadoop_path
 
+    def child(self, name: str) -> "TemporaryFolder":
+        """A place inside this folder, which can be removed on its own."""
+        return TemporaryFolder(f"{self.location}/{name}", self._fs, self._path.suffix(f"/{name}"))
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

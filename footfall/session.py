@@ -12,11 +12,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 6
 
-JOIN_SETTINGS = {
+QUERY_SETTINGS = {
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort where every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Long rows, such as whole documents, reach Python workers in portions of this size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 SETTINGS = {
@@ -40,9 +42,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in what the session's owner has left unset.
 
-    That is `JOIN_SETTINGS`, and on a single machine one shuffle partition per core.
+    That is `QUERY_SETTINGS`, and on a single machine one shuffle partition per core.
     """
-    defaults = dict(JOIN_SETTINGS)
+    defaults = dict(QUERY_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():

@@ -4,17 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.filesystem import FileSystem, TemporaryFolder
 from footfall.session import is_local
 
-_application_folders: dict[tuple[str, str], str] = {}
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,19 +45,17 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet. What is written there lasts as long as the application."""
-    folder = _scoped_folder.get() or _application_folder(spark)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return _scratch_folder(spark, label).location
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the intermediate tables of a block when it ends, as a long-lived stream must."""
     folder = _new_folder(spark)
-    token = _scoped_folder.set(folder.location)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _scoped_folder.reset(token)
         folder.remove()
 
 
@@ -67,15 +67,46 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     belongs to the session `into`, if one is given.
     """
     spark = into or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(spark, "table")
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.location)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _tables[table] = folder
+    return table
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `step`, and drop the intermediate tables that it needed."""
+    outer = _scoped_folder.get()
+    with scratch_scope(spark):
+        rows = step()
+        with _writing_to(outer):
+            return materialize(rows)
+
+
+def release(*tables: DataFrame) -> None:
+    """Drop results of `materialize` that nothing will read again."""
+    for table in tables:
+        _tables.pop(table).remove()
+
+
+@contextmanager
+def _writing_to(folder: TemporaryFolder | None) -> Iterator[None]:
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    parent = _scoped_folder.get() or _application_folder(spark)
+    return parent.child(f"{label}-{uuid.uuid4().hex}")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     owner = (spark.sparkContext.applicationId, shared_root(spark))
     if owner not in _application_folders:
-        _application_folders[owner] = _new_folder(spark).location
+        _application_folders[owner] = _new_folder(spark)
     return _application_folders[owner]
 
 
