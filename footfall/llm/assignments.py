@@ -22,7 +22,7 @@ _TARGET_REACH = 200
 _TERM = re.compile(
     r"""[ \t]*(?:
         [bfru]{0,2}(?: \"\"\"(.*?)\"\"\" | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*)` )
-        | (?P<bare>(?:\$\{\w+\}|[^\s"'`;,&?<>(){}\[\]])++)(?![(\[])
+        | (?P<bare>(?:\$\{\w+\}|[^\s"'`;,&?<>(){}\[\]])++)
     )""",
     re.VERBOSE | re.DOTALL,
 )
@@ -80,9 +80,10 @@ def _terms(text: str, start: int) -> Iterator[re.Match]:
 
 
 def _add_term(assignment: Assignment, term: re.Match, latest: dict[str, Assignment]) -> None:
-    """An unquoted word without digits or symbols is a name, even if nothing was assigned to it."""
+    """An unquoted word is a name if it is known, called or indexed, or has no digit or symbol."""
     content = term[term.lastindex]
-    if term["bare"] and (content in latest or _PLAIN_NAME.fullmatch(content)):
+    is_used = content in latest or term.string.startswith(("(", "["), term.end())
+    if term["bare"] and (is_used or _PLAIN_NAME.fullmatch(content)):
         names, has_literal = [content], False
     else:
         names = [braced or plain for braced, plain in _MENTION.findall(content)]
