@@ -140,7 +140,8 @@ def merge(runs: Sequence[Run]) -> Run:
         [lead for run in runs for lead in run.leads],
         np.concatenate([run.places for run in runs]),
     )
-    return unordered._take(np.array(order)[n_runs:], np.array(merged_shared)[n_runs:])
+    is_real = np.array(order) >= 0
+    return unordered._take(np.array(order)[is_real], np.array(merged_shared)[is_real])
 
 
 def _lengths(strings: list[bytes]) -> np.ndarray:
