@@ -2,7 +2,7 @@
 
 import io
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # In a packed array, this value stands for a number that is too large for three bytes.
 _ESCAPE = 0xFFFFFF
-# Before the byte planes of an array: its length and the number of planes.
-_HEADER = "<IB"
+# What comes first: the numbers of all values and of the large ones, and the bytes of a small one.
+_HEADER = "<IIB"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -30,11 +30,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_columns(columns: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
-    """One hash for each row of some 64-bit columns; 0 if there is no column."""
+    """One hash for each row of any number of 64-bit columns."""
     hashes = np.zeros(n_rows, np.uint64)
     for column in columns:
-        hashes = mix(hashes + column.view(np.uint64))
-    return hashes
+        hashes *= _MULTIPLIERS[0]
+        hashes += column.view(np.uint64)
+    return mix(hashes)
 
 
 def bucket_of(hashes: np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
@@ -82,24 +83,35 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sort_order(hashes: np.ndarray) -> np.ndarray:
-    """`np.argsort` for unsigned keys that mostly differ in their high bits, at twice its speed.
-
-    NumPy sorts plain values with vector instructions, so positions ride along in the low bits.
-    """
-    mask = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
-    tagged.sort()
-    order = (tagged & mask).view(np.int64)
+    """`np.argsort` for unsigned keys that mostly differ in their high bits, at twice its speed."""
+    order = _sort_by_high_bits(hashes)[0]
     return order[np.argsort(hashes[order], kind="stable")]
 
 
+def first_equal(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the first position that has the same."""
+    order, high_bits = _sort_by_high_bits(hashes)
+    is_new = changes(high_bits)
+    suspects = order[~(is_new & np.roll(is_new, -1))]
+    suspects = suspects[np.argsort(hashes[suspects], kind="stable")]
+    starts, sizes = runs(hashes[suspects])
+    firsts = np.arange(len(hashes))
+    firsts[suspects] = np.repeat(suspects[starts], sizes)
+    return firsts
+
+
 def is_repeated(hashes: np.ndarray) -> np.ndarray:
     """Whether each hash occurs more than once."""
-    order = sort_order(hashes)
-    first = changes(hashes[order])
-    repeated = np.empty(len(hashes), bool)
-    repeated[order] = ~(first & np.roll(first, -1))
-    return repeated
+    firsts = first_equal(hashes)
+    return (np.bincount(firsts) > 1)[firsts]
+
+
+def _sort_by_high_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """NumPy sorts plain values with vector instructions, so positions ride along in the low bits."""
+    mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    return (tagged & mask).view(np.int64), tagged & ~mask
 
 
 def split_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -118,38 +130,48 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(int(start), int(start + length))
 
 
+def gathered(parts: Iterable[Sequence[np.ndarray]], n_rows: int) -> Iterator[list[np.ndarray]]:
+    """Join parts, each a few columns, until they have `n_rows` or run out."""
+    waiting, n_waiting = [], 0
+    for part in parts:
+        waiting.append(part)
+        if (n_waiting := n_waiting + len(part[0])) >= n_rows:
+            yield [np.concatenate(column) for column in zip(*waiting)]
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield [np.concatenate(column) for column in zip(*waiting)]
+
+
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of 64-bit numbers, most compactly those that are mostly small."""
+    """Compress arrays of 64-bit numbers, most compactly those that are mostly small.
+
+    Bytes of equal significance lie together, and those of small numbers in blocks of their own.
+    """
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
     parts = []
     for array in arrays:
-        values = array.view(np.uint64)
-        for numbers in np.minimum(values, _ESCAPE), values[values >= _ESCAPE]:
-            width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-            parts.append(compressor.compress(struct.pack(_HEADER, len(numbers), width)))
-            for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]:
-                parts.append(compressor.compress(np.ascontiguousarray(plane)))
-                parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        small = np.minimum(array.view(np.uint64), _ESCAPE).astype(np.uint32)
+        large = array[np.flatnonzero(small == _ESCAPE)].view(np.uint8).reshape(-1, 8)
+        width = (int(small.max(initial=0)).bit_length() + 7) // 8
+        header = struct.pack(_HEADER, len(small), len(large), width)
+        planes = [(small >> 8 * plane).astype(np.uint8) for plane in range(width)]
+        for block in header + large.T.tobytes(), *planes:
+            parts += compressor.compress(block), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, compressor.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays given to `pack`, as signed integers."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
-    stream = io.BytesIO(data)
-
-    def read_numbers() -> np.ndarray:
-        length, width = struct.unpack(_HEADER, stream.read(struct.calcsize(_HEADER)))
-        numbers = np.zeros(length, np.int64)
-        for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]:
-            plane[:] = np.frombuffer(stream.read(length), np.uint8)
-        return numbers
-
+    stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
     arrays = []
-    while stream.tell() < len(data):
-        values = read_numbers()
-        values[values == _ESCAPE] = read_numbers()
-        arrays.append(values)
+    while header := stream.read(struct.calcsize(_HEADER)):
+        length, n_large, width = struct.unpack(_HEADER, header)
+        large = np.frombuffer(stream.read(8 * n_large), np.uint8).reshape(8, -1)
+        small = np.zeros(length, np.uint32)
+        for plane in range(width):
+            small |= np.frombuffer(stream.read(length), np.uint8).astype(np.uint32) << 8 * plane
+        arrays.append(small.astype(np.int64))
+        arrays[-1][np.flatnonzero(small == _ESCAPE)] = np.frombuffer(large.T.tobytes(), np.int64)
     return arrays
 
 

@@ -6,6 +6,8 @@ all that it has for one receiving task, a slot, into one compressed row, a parce
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from footfall.session import parallelism
 from footfall.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
+Received = Iterator[tuple[int, bytes]]
 
 PARCEL = "slot int, kind int, payload binary"
 _PARCEL_TYPE = pa.struct({"slot": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
@@ -48,29 +51,29 @@ def parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
 def deliver(
     sent: DataFrame,
     slots: range,
-    receive: Callable[[int, Iterator[tuple[int, bytes]]], Batches],
+    receive: Callable[[int, Received], Iterator],
     schema: str,
+    per_task: int = 1,
+    finish: Callable[[Iterator], Batches] = iter,
 ) -> DataFrame:
     """Call `receive` for each of the `slots` that has parcels, with their kinds and payloads.
 
-    Every slot is a task of its own, and gets its parcels as a stream, in order of kind.
+    A slot gets its parcels as a stream, in order of kind. A task serves `per_task` slots in turn,
+    and `finish` makes record batches of all that they yield, unless they are such already.
     """
 
-    def open_parcels(batches: Batches) -> Batches:
-        def contents(batch: pa.RecordBatch | None) -> Iterator[tuple[int, bytes]]:
-            while batch is not None:
-                yield from zip(batch["kind"].to_pylist(), batch["payload"].to_pylist())
-                batch = next(batches, None)
-
-        if (first := next(batches, None)) is not None:
-            yield from receive(first["slot"][0].as_py(), contents(first))
+    def open_parcels(batches: Batches) -> Iterator:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for slot, own in groupby(rows, itemgetter(0)):
+            yield from receive(slot, (row[1:] for row in own))
 
+    task = ((F.col("slot") - slots.start) / per_task).cast("int")
     return (
         sent.select("slot", "kind", "payload")
         .where(F.col("slot").between(slots.start, slots.stop - 1))
-        .repartitionById(len(slots), F.col("slot") - slots.start)
-        .sortWithinPartitions("kind")
-        .mapInArrow(open_parcels, schema)
+        .repartitionById(math.ceil(len(slots) / per_task), task)
+        .sortWithinPartitions("slot", "kind")
+        .mapInArrow(lambda batches: finish(open_parcels(batches)), schema)
     )
 
 

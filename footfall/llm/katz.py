@@ -12,10 +12,11 @@ for its weights. Scoring sends every token to the highest order; those not found
 backoff weight and go on to the next. Words are identified by 64-bit hashes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import offsets, pack, piece_sums, ranges, split_by, to_rows, unpack
-from footfall.llm.exchange import PARCEL, Batches, deliver, parcels, slot_count, store
+from footfall.llm.arrays import (
+    bucket_of,
+    gathered,
+    mix,
+    offsets,
+    pack,
+    piece_sums,
+    split_by,
+    to_rows,
+    unpack,
+)
+from footfall.llm.exchange import PARCEL, Batches, Received, deliver, parcels, slot_count, store
 from footfall.llm.katz_shards import (
     RELIABLE,
     Grams,
@@ -36,12 +47,15 @@ from footfall.llm.katz_shards import (
     good_turing,
 )
 from footfall.llm.rows import NO_ID, PerWorker, id_of, in_portions, text_of, total_bytes
+from footfall.llm.sums import Sums, send_sums, sum_by_id, totals
 from footfall.llm.text import word_hashes
 from footfall.operators.joins import union_all
+from footfall.session import parallelism
 from footfall.workspace import release
 
-# A shard is built from about this many n-grams.
+# A shard is built from about this many n-grams, and a task works through up to so many shards.
 SHARD_GRAMS = 800_000
+SHARDS_PER_TASK = 4
 # Texts are turned into n-grams, and requests are answered, in portions of this size.
 TEXT_BYTES = 3 << 20
 REQUESTS = 200_000
@@ -56,10 +70,9 @@ SAMPLED_TOKENS = 512
 _BEGIN, _END = range(2)
 # Kinds of parcels. Partial counts and the replies to them have the number of their sender instead.
 _COUNTS, _WEIGHTS, _REQUESTS = range(-3, 0)
-_FIGURES = ["n_tokens", "n_known", "log10_prob"]
-_ANSWERS = "id long, n_tokens long, n_known long, log10_prob double"
+_ANSWERS_AT_ONCE = 12
+_FIGURES = "n_tokens long, n_known long, log10_prob double"
 
-Received = Iterator[tuple[int, bytes]]
 # From a shard and its backoff weights to the log10 values of its n-grams and of its contexts.
 Valuation = Callable[[Shard, np.ndarray], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
 
@@ -89,7 +102,9 @@ class KatzModel:
         levels: list[Level] = []
         tables: list[DataFrame] = []
         for n in range(order, 0, -1):
-            level = Level(n, slot_count(spark, n_grams, SHARD_GRAMS), crowded[n - 1])
+            n_shards = slot_count(spark, n_grams, SHARD_GRAMS)
+            per_task = min(SHARDS_PER_TASK, math.ceil(n_shards / parallelism(spark)))
+            level = Level(n, n_shards, per_task, crowded[n - 1])
             if n == order:
                 sent = texts.mapInArrow(partial(_count_texts, codebook, level), PARCEL)
                 counts = _count(level, sent, reply=False)
@@ -138,26 +153,26 @@ class KatzModel:
         self, docs: DataFrame, id_col: str, text_col: str, steps: list[tuple[Level, Valuation]]
     ) -> DataFrame:
         texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
-        sums = [F.sum(name).alias(name) for name in _FIGURES]
+        n_adders = parallelism(docs.sparkSession)
         answers: list[DataFrame] = []
         for (level, valuation), (lower, _) in pairwise([*steps, (None, None)]):
             table = _replicated(self.tables[level.order - 1], level.copies)
-            answer = partial(_answer, level.order, valuation, lower)
+            answer, send = partial(_answer, level.order, valuation), partial(_pass_on, lower, n_adders)
             parts = []
             for slots in _in_turns(level.copies.sum(), _turns(level.order, len(self.levels))):
                 if answers:
-                    requests = answers[-1].select(*table.columns)
+                    requests = answers[-1].where(F.col("kind") == _REQUESTS)
                 else:
                     requests = texts.mapInArrow(partial(_ask, self.codebook, level, slots), PARCEL)
-                schema = f"{_ANSWERS}, {PARCEL}, sender long"
-                rows = deliver(table.unionByName(requests), slots, answer, schema)
-                # Figures add up by id, and the parcels for the next order pass through unchanged.
-                parts.append(store(rows.groupBy("id", *table.columns, "sender").agg(*sums)))
+                sent = table.unionByName(requests)
+                parts.append(store(deliver(sent, slots, answer, PARCEL, level.shards_per_task, send)))
             answers.append(union_all(parts))
-        totals = union_all(answers).where("id IS NOT NULL").groupBy("id").agg(*sums)
-        return totals.select(
+
+        return totals(union_all(answers), n_adders, _FIGURES).select(
             F.nullif("id", F.lit(NO_ID)).alias(id_col),
-            *_FIGURES,
+            "n_tokens",
+            "n_known",
+            "log10_prob",
             F.expr("pow(10, -log10_prob / n_tokens) AS perplexity"),
         )
 
@@ -179,12 +194,8 @@ class _Codebook:
         hashes, n_words = word_hashes(texts)
         hashes = hashes.view(np.int64)
         codes = self._codes[hashes & self._mask]
-        bounds = offsets(n_words + 1)
-        tokens = np.full(bounds[-1], _END)
-        tokens[ranges(bounds[:-1], n_words)] = np.where(
-            self._words[codes] == hashes, codes, hashes | self._LONG
-        )
-        grams = [tokens]
+        codes = np.where(self._words[codes] == hashes, codes, hashes | self._LONG)
+        grams, bounds = [np.insert(codes, np.cumsum(n_words), _END)], offsets(n_words + 1)
         for _ in range(order - 1):
             grams.insert(0, np.roll(grams[0], 1))
             grams[0][bounds[:-1]] = _BEGIN
@@ -224,7 +235,8 @@ def _sample_corpus(texts: DataFrame, order: int) -> tuple[PerWorker, float, list
     contexts = sample.mapInArrow(list_contexts, "n long, key long").groupBy("n", "key").count()
     found = contexts.where(F.col("count") > SAMPLED_TOKENS / 4).toArrow()
     keys, orders = found["key"].to_numpy(), found["n"].to_numpy()
-    crowded = [np.zeros(1, np.int64), *(keys[orders == n] for n in range(2, order + 1))]
+    no_context = context_keys([np.array([_END])]).view(np.int64)
+    crowded = [no_context, *(keys[orders == n] for n in range(2, order + 1))]
     return codebook, n_tokens, crowded
 
 
@@ -238,10 +250,9 @@ def _in_turns(n_slots: int, n_turns: int) -> list[range]:
 
 
 def _send_counts(level: Level, sender: int, grams: Grams, counts: np.ndarray) -> pa.RecordBatch:
-    return parcels(
-        (shard, sender, pack(*(column[chosen] for column in [*grams, counts])))
-        for shard, chosen in split_by(level.shard_of(grams))
-    )
+    rows = np.column_stack([*grams, counts])
+    shares = split_by(level.shard_of(grams))
+    return parcels((shard, sender, pack(*rows.take(own, axis=0).T)) for shard, own in shares)
 
 
 def _count_texts(codebook: PerWorker, level: Level, batches: Batches) -> Batches:
@@ -259,7 +270,8 @@ def _count_shortened(level: Level, batches: Batches) -> Batches:
 def _count(level: Level, sent: DataFrame, reply: bool) -> DataFrame:
     """Store the shards of a level, with any replies, and note its overall figures in `level`."""
     schema = f"{PARCEL}, tallies array<array<long>>"
-    counted = store(deliver(sent, range(level.n_shards), partial(_build, level, reply), schema))
+    build = partial(_build, level, reply)
+    counted = store(deliver(sent, range(level.n_shards), build, schema, level.shards_per_task))
     width = RELIABLE + 3
     tallies = counted.select(F.explode("tallies").alias("row"))
     sums = [F.sum(F.col("row")[i + 1]).alias(f"sum_{i}") for i in range(width)]
@@ -304,7 +316,7 @@ def _weigh(
     weigh = partial(_weigh_shard, level, lower)
     schema = f"{PARCEL}, crowded array<struct<no: long, covered: double>>"
     weights = union_all(
-        store(deliver(counts.unionByName(replies), slots, weigh, schema))
+        store(deliver(counts.unionByName(replies), slots, weigh, schema, level.shards_per_task))
         for slots in _in_turns(level.n_shards, n_turns)
     )
     found = weights.select(F.inline("crowded")).groupBy("no").sum("covered").toArrow()
@@ -336,7 +348,7 @@ def _log_weights(freed: np.ndarray, totals: np.ndarray, covered: np.ndarray | in
 
 
 def _replicated(table: DataFrame, copies: np.ndarray) -> DataFrame:
-    """Address the rows of each shard to every task that answers for it."""
+    """Address the rows of each shard to every slot that answers for it."""
     shards = np.repeat(np.arange(len(copies), dtype=np.int32), copies)
     tasks = pa.table({"slot": shards, "task": np.arange(len(shards), dtype=np.int32)})
     addressed = table.join(F.broadcast(table.sparkSession.createDataFrame(tasks)), "slot")
@@ -344,11 +356,14 @@ def _replicated(table: DataFrame, copies: np.ndarray) -> DataFrame:
 
 
 def _send_requests(level: Level, grams: Grams, ids: np.ndarray, slots: range) -> pa.RecordBatch:
-    return parcels(
-        (slot, _REQUESTS, pack(*(c[chosen] for c in grams), np.diff(ids[chosen], prepend=0)))
-        for slot, chosen in split_by(level.slot_of(grams, ids))
-        if slot in slots
-    )
+    """The parcels for those requests that the `slots` answer."""
+    targets = level.slot_of(grams, mix(ids))
+    due = np.flatnonzero((targets >= slots.start) & (targets < slots.stop))
+    rows, sent = np.column_stack([column[due] for column in [*grams, ids]]), []
+    for slot, own in split_by(targets[due]):
+        *words, askers = rows.take(own, axis=0).T
+        sent.append((slot, _REQUESTS, pack(*words, np.diff(askers, prepend=0))))
+    return parcels(sent)
 
 
 def _ask(codebook: PerWorker, level: Level, slots: range, batches: Batches) -> Batches:
@@ -375,44 +390,39 @@ def _additive_values(
 
 
 def _answer(
-    order: int, valuation: Valuation, lower: Level | None, slot: int, received: Received
-) -> Batches:
-    """Sum the values of requests by id, and pass those not found on to the `lower` order."""
+    order: int, valuation: Valuation, slot: int, received: Received
+) -> Iterator[tuple[Sums, list[np.ndarray]]]:
+    """The values of a slot's requests summed by id, and the requests that were not found."""
     model: dict[int, bytes] = {}
 
     def requests() -> Iterator[list[np.ndarray]]:
-        waiting, n_waiting = [], 0
         for kind, payload in received:
-            if kind != _REQUESTS:
+            if kind == _REQUESTS:
+                *grams, steps = unpack(payload)
+                yield [*grams, np.cumsum(steps)]
+            else:
                 model[kind] = payload
-                continue
-            *grams, steps = unpack(payload)
-            waiting.append([*grams, np.cumsum(steps)])
-            if (n_waiting := n_waiting + len(steps)) >= REQUESTS:
-                yield [np.concatenate(column) for column in zip(*waiting)]
-                waiting, n_waiting = [], 0
-        if waiting:
-            yield [np.concatenate(column) for column in zip(*waiting)]
-
-    for turn, (*grams, ids) in enumerate(requests()):
-        if turn == 0:
+
+    shard = None
+    for *grams, ids in gathered(requests(), REQUESTS):
+        if shard is None:
             shard = Shard.decode(model[_COUNTS]) if _COUNTS in model else Shard.empty(order)
-            weights = unpack(model[_WEIGHTS])[0].view(float) if _WEIGHTS in model else shard.fanouts
-            seen, unseen = valuation(shard, weights)
+            no_weights = [np.zeros(len(shard.fanouts))]
+            weights = unpack(model[_WEIGHTS]) if _WEIGHTS in model else no_weights
+            seen, unseen = valuation(shard, weights[0].view(float))
             seen = np.append(seen, 0)
         keys = context_keys(grams)
         at = shard.find(keys, grams[-1])
         values, missing = seen[at], np.flatnonzero(at < 0)
         values[missing] = unseen(keys[missing])
+        sums = sum_by_id([ids, (at >= 0) | (order == 1), at >= 0, values])
+        yield sums, [column[missing] for column in [*grams[1:], ids]]
+
 
-        asker, askers = pd.factorize(ids)
-        n_asked = np.bincount(asker)
-        n_known = n_asked - np.bincount(asker[missing], minlength=len(askers))
-        figures = [askers, n_known if lower else n_asked, n_known, np.bincount(asker, values)]
-        onward = parcels([])
-        if lower:
-            shorter = [column[missing] for column in grams[1:]]
-            onward = _send_requests(lower, shorter, ids[missing], range(lower.copies.sum()))
-        onward = onward.append_column("sender", pa.array(np.full(len(onward), slot << 32 | turn)))
-        parts = [pa.table(figures, ["id", *_FIGURES]), pa.table(onward)]
-        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+def _pass_on(lower: Level | None, n_adders: int, answers: Iterator[tuple]) -> Batches:
+    """Send a task's sums to where their ids add up, and what it did not find to the `lower` order."""
+    for several in iter(lambda: list(islice(answers, _ANSWERS_AT_ONCE)), []):
+        sums, missing = zip(*several)
+        yield send_sums(sum_by_id(*sums), n_adders)
+        for *grams, ids in gathered(missing, SHARD_GRAMS) if lower else ():
+            yield _send_requests(lower, grams, ids, range(lower.copies.sum()))

@@ -11,6 +11,7 @@ import pandas as pd
 
 from footfall.llm.arrays import (
     bucket_of,
+    first_equal,
     hash_columns,
     mix,
     offsets,
@@ -36,13 +37,10 @@ def context_keys(grams: Grams) -> np.ndarray:
 
 def add_up(grams: Grams, counts: np.ndarray) -> tuple[Grams, np.ndarray, np.ndarray]:
     """The distinct n-grams, their summed counts, and which of them each given n-gram is."""
-    keys = hash_columns(grams, len(counts))
-    order = sort_order(keys)
-    starts, sizes = runs(keys[order])
-    which = np.empty(len(counts), np.int64)
-    which[order] = owners(sizes)
-    firsts = order[starts]
-    return [words[firsts] for words in grams], piece_sums(counts[order], sizes), which
+    firsts = first_equal(hash_columns(grams, len(counts)))
+    is_first = firsts == np.arange(len(firsts))
+    which, kept = (np.cumsum(is_first) - 1)[firsts], np.flatnonzero(is_first)
+    return [words[kept] for words in grams], np.bincount(which, counts).astype(np.int64), which
 
 
 def good_turing(frequencies: np.ndarray) -> np.ndarray:
@@ -74,6 +72,7 @@ class Level:
 
     order: int
     n_shards: int
+    shards_per_task: int
     crowded: np.ndarray
     crowded_totals: np.ndarray = field(init=False)
     crowded_freed: np.ndarray = field(init=False)
@@ -85,7 +84,11 @@ class Level:
 
     def crowded_no(self, keys: np.ndarray) -> np.ndarray:
         """The position of each context among the crowded ones, or -1."""
-        return pd.Index(self.crowded).get_indexer(keys.view(np.int64))
+        keys, mask = keys.view(np.int64), (64 << len(self.crowded).bit_length()) - 1
+        may_be_crowded = np.bincount(self.crowded & mask, minlength=mask + 1) > 0
+        suspects, positions = np.flatnonzero(may_be_crowded[keys & mask]), np.full(len(keys), -1)
+        positions[suspects] = pd.Index(self.crowded).get_indexer(keys[suspects])
+        return positions
 
     def shard_of(self, grams: Grams) -> np.ndarray:
         keys = context_keys(grams)
@@ -95,13 +98,13 @@ class Level:
 
     @property
     def copies(self) -> np.ndarray:
-        """How many tasks answer for each shard: more for those with very frequent n-grams."""
+        """How many slots answer for each shard: more for those with very frequent n-grams."""
         return np.maximum(1, self.masses // max(1, self.masses.mean())).astype(np.int64)
 
-    def slot_of(self, grams: Grams, askers: np.ndarray) -> np.ndarray:
-        """The task that answers a request."""
+    def slot_of(self, grams: Grams, draws: np.ndarray) -> np.ndarray:
+        """The slot that answers each request. A hash, its draw, picks one of a shard's copies."""
         shards, copies = self.shard_of(grams), self.copies
-        return offsets(copies)[shards] + bucket_of(mix(askers), copies[shards])
+        return offsets(copies)[shards] + bucket_of(draws, copies[shards])
 
     def with_crowded(self, keys: np.ndarray, local: np.ndarray, known: np.ndarray) -> np.ndarray:
         """A value per context: the `local` one, or the `known` one for a crowded context."""
