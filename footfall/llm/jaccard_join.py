@@ -13,7 +13,6 @@ identified by 64-bit hashes.
 """
 
 import hashlib
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -42,6 +41,7 @@ from footfall.llm.arrays import (
 from footfall.llm.exchange import (
     PARCEL,
     Batches,
+    Received,
     deliver,
     into_tiles,
     map_tiles,
@@ -60,10 +60,12 @@ from footfall.llm.rows import (
     total_bytes,
     unpacked,
 )
+from footfall.llm.sums import send_sums, sum_by_id, totals
 from footfall.llm.text import word_hashes
 from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.traversal import label_pieces
 from footfall.operators.joins import lookup, suffixed
+from footfall.session import parallelism
 from footfall.workspace import materialize_step
 
 # One task counts the shingles of about this much text. They are sent from portions of the next size.
@@ -164,6 +166,7 @@ def _grouped_texts(
 def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
     """For each id that has any, `n_shared`: no fewer than its shingles that other rows have too."""
     n_slots = slot_count(texts.sparkSession, total_bytes(texts), COUNTED_BYTES)
+    n_adders = parallelism(texts.sparkSession)
 
     def send(batches: Batches) -> Batches:
         """Shingles that repeat within a portion are tallied here, and sent only once."""
@@ -180,25 +183,24 @@ def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
                 sent.append((slot, _SHINGLES, pack(shingles[chosen] >> 32, steps)))
             yield parcels(sent)
 
-    def receive(slot: int, received: Iterator[tuple[int, bytes]]) -> Batches:
+    def receive(slot: int, received: Received) -> Batches:
         nothing = np.zeros(0, np.int64)
         held, unheld, holders, tallies = [nothing], [], [nothing], []
         for kind, payload in received:
             first, second = unpack(payload)
             if kind == _TALLY:
-                tallies.append((first[second > 0], second[second > 0]))
+                tallies.append([first[second > 0], second[second > 0]])
             else:
                 held.append(first[: len(second)])
                 unheld.append(first[len(second) :])
                 holders.append(np.cumsum(second))
         holders = np.concatenate(holders)
         repeated = is_repeated(np.concatenate(held + unheld).view(np.uint64) << 32)
-        tallies.append(np.unique(holders[repeated[: len(holders)]], return_counts=True))
-        yield pa.record_batch([np.concatenate(part) for part in zip(*tallies)], ["id", "n"])
+        sharers = holders[repeated[: len(holders)]]
+        yield send_sums(sum_by_id([sharers, np.ones_like(sharers)], *tallies), n_adders)
 
     sent = texts.select(id_of("id").alias("id"), "text").mapInArrow(send, PARCEL)
-    tallies = deliver(sent, range(n_slots), receive, "id long, n long")
-    return store(tallies.groupBy("id").agg(F.sum("n").alias("n_shared")))
+    return store(totals(deliver(sent, range(n_slots), receive, PARCEL), n_adders, "n_shared long"))
 
 
 def _profiles(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
