@@ -9,7 +9,6 @@ as themselves (Berglund and van der Merwe 2023). Other steps are barred, so the
 """
 
 import math
-import re
 from array import array
 from collections import deque
 from collections.abc import Sequence
@@ -22,15 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from footfall.llm.arrays import to_lists
+from footfall.llm.arrays import changes, owners, piece_sums, to_lists
 from footfall.llm.rows import PerWorker, carrying, column, map_rows, text_of, unpacked
-from footfall.llm.text import WordCache
+from footfall.llm.text import WordCache, Words, text_bytes
 
 SPACE = "▁"
 # How many verdicts on neighbouring BPE pieces a worker remembers.
 CACHED_PAIRS = 500_000
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _ROOT = 0
 
 
@@ -48,14 +46,13 @@ def encode(
 
     Every row gives one row, repeated ones too, and texts of any length are encoded whole. A null or
     empty text has no ids. A character without a piece becomes its bytes if the model has pieces for
-    them, and the unknown piece if not. Of paths that tie, the one with the longer last piece wins.
+    them; if not, each run of such characters is one unknown piece. Of paths that tie, the one with
+    the longer last piece wins.
     """
     model = _load(docs, model_path)
 
     def apply(texts: pa.Array) -> list[pa.Array]:
-        encoded = [model.get().encode(text) for text in texts.to_pylist()]
-        lengths = np.array([len(ids) for ids in encoded]) // 4
-        ids = to_lists(np.frombuffer(b"".join(encoded), np.int32), lengths)
+        ids = model.get().encode(texts)
         return [ids, pc.equal(model.get().decode(ids), texts)] if verify else [ids]
 
     schema = "piece_ids array<int>" + (", round_trip boolean" if verify else "")
@@ -190,13 +187,27 @@ class _Model:
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         # BPE models score their pieces by rank, unigram models by log probability.
         self._segmenter = Segmenter(scores, merges=all(s.is_integer() for s in scores.values()))
-        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
         self._words = WordCache(self._encode_word)
-
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit integers. If no piece spans two words, each is segmented only once."""
-        text = self._normalise(text)
-        return self._words.encode([text] if self._spans_words else _WORD.findall(text))
+        # By two neighbouring bytes: whether they may lie in one character or one piece.
+        self._may_join = np.zeros((256, 256), bool)
+        self._may_join[:, 0x80:0xC0] = True
+        for pair in {pair for piece in scores for pair in pairwise(piece.encode())}:
+            self._may_join[pair] = True
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Texts fall apart where no piece can reach across, and each part is segmented only once."""
+        normalised = [self._normalise(text) for text in texts.to_pylist()]
+        data, bounds = text_bytes(pa.array([*normalised, " " * 8]))
+        bounds = bounds[:-1]
+        is_start = np.append(True, ~self._may_join[data[:-1], data[1:]])[: bounds[-1] + 1]
+        is_start[bounds] = True
+        cuts = np.flatnonzero(is_start)
+        words = Words(data, cuts[:-1], np.diff(cuts), np.diff(np.searchsorted(cuts, bounds)))
+        ids, counts = self._words.encode(words)
+        if not self._byte_ids:
+            kept = (ids != self._unknown) | changes(ids, owners(counts))
+            ids, counts = ids[kept], piece_sums(kept.astype(np.int64), counts)
+        return to_lists(ids.view(np.int32), counts)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -207,14 +218,14 @@ class _Model:
         texts = [text.removeprefix(prefix).decode(errors="replace") for text in texts]
         return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         ids = array("i")
-        for piece in self._segmenter.segment(word):
+        for piece in self._segmenter.segment(word.decode()):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown:
+            else:
                 ids.append(self._unknown)
         return ids.tobytes()
 

@@ -1,18 +1,17 @@
 """Words and characters of a batch of texts, as arrays."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
-from typing import AnyStr
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import GOLDEN, mix, piece_sums, ranges
+from footfall.llm.arrays import GOLDEN, first_equal, mix, offsets, piece_sums, ranges
 
-# A `WordCache` holds at most this many words, each of at most this length.
-CACHED_WORDS = 600_000
-CACHED_LENGTH = 48
+# A `WordCache` has places for this many words, a power of two, and for this many of their ids.
+CACHED_WORDS = 1 << 22
+CACHED_IDS = 10_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -23,28 +22,44 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the number of words in each text.
+class Words(NamedTuple):
+    """Spans of `data`, which goes on for seven bytes after the last, and how many each text has."""
 
-    Words are separated by ASCII white space, and the letters A to Z count as lower case.
-    """
-    padded = pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8)
-    data, bounds = text_bytes(pc.ascii_lower(padded))
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    edges = np.flatnonzero(np.diff(is_space, prepend=True))
-    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    eight_bytes = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def between_spaces(cls, texts: pa.Array) -> "Words":
+        """The words that ASCII white space separates."""
+        data, bounds = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8))
+        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        starts = edges[::2].copy()
+        return cls(data, starts, edges[1::2] - starts, np.diff(np.searchsorted(starts, bounds)))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, read eight bytes at a time."""
+        data, starts, lengths, _ = self
+        eight_bytes = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
+
+        def read(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            beyond = (64 - 8 * np.minimum(n_left, 8)).view(np.uint64)
+            return (eight_bytes[at] << beyond) + n_left.view(np.uint64) * GOLDEN
 
-    def read(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
-        beyond = (64 - 8 * np.minimum(n_left, 8)).view(np.uint64)
-        return (eight_bytes[at] << beyond) + n_left.view(np.uint64) * GOLDEN
+        sums = read(starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        n_more = (lengths[long] - 1) >> 3
+        word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+        sums[long] += piece_sums(mix(read(starts[word] + skipped, lengths[word] - skipped)), n_more)
+        return mix(sums)
 
-    sums = read(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    n_more = (lengths[long] - 1) >> 3
-    word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-    sums[long] += piece_sums(mix(read(starts[word] + skipped, lengths[word] - skipped)), n_more)
-    return mix(sums), np.diff(np.searchsorted(starts, bounds))
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, with A to Z in lower case, and the number of words in each text."""
+    words = Words.between_spaces(pc.ascii_lower(texts))
+    return words.hashes(), words.counts
 
 
 def map_characters(texts: list[str], value: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,21 +82,40 @@ def join_spans(spans: Iterable[Sequence[int]], touching: bool = True) -> list[tu
     return joined
 
 
-class WordCache(dict[AnyStr, bytes]):
-    """Remembers how words are encoded. When full it keeps the earliest, which are the commonest."""
+class WordCache:
+    """Remembers the ids of words, so that `encode_word` sees only those that it has not met lately.
 
-    def __init__(self, encode_word: Callable[[AnyStr], bytes]):
-        super().__init__()
-        self._encode_word = encode_word
+    That function takes a word's bytes and gives its ids as 32-bit integers. A word displaces any
+    other at its place in the table, and once the ids fill their space the cache starts afresh.
+    """
 
-    def encode(self, words: list[AnyStr]) -> bytes:
-        return b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: AnyStr) -> bytes:
-        encoded = self._encode_word(word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                for latest in list(islice(reversed(self), CACHED_WORDS // 8 + 1)):
-                    del self[latest]
-            self[word] = encoded
-        return encoded
+    def __init__(self, encode_word: Callable[[bytes], bytes]):
+        self._encode_word = encode_word
+        # Per place: a word's hash, and where its ids start and how many they are, in 32 bits each.
+        self._table = np.zeros((CACHED_WORDS, 2), np.int64)
+        self._ids = bytearray()
+
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each text has."""
+        if len(self._ids) // 4 > CACHED_IDS:
+            self._table.fill(0)
+            self._ids.clear()
+        hashes = words.hashes().view(np.int64)
+        places = hashes & (len(self._table) - 1)
+        known, spans = self._table.take(places, axis=0).T
+        missing = np.flatnonzero(known != hashes)
+        firsts = missing[first_equal(hashes[missing].view(np.uint64))]
+        new = missing[firsts == missing]
+
+        text, starts = words.data.tobytes(), words.starts[new]
+        cuts = zip(starts.tolist(), (starts + words.lengths[new]).tolist())
+        encoded = [self._encode_word(text[start:end]) for start, end in cuts]
+        n_ids = np.fromiter(map(len, encoded), np.int64) // 4
+        spans[new] = (len(self._ids) // 4 + offsets(n_ids)[:-1]) << 32 | n_ids
+        spans[missing] = spans[firsts]
+        self._table[places[new]] = np.column_stack([hashes[new], spans[new]])
+        self._ids += b"".join(encoded)
+
+        n_ids = spans & 0xFFFFFFFF
+        ids = np.frombuffer(self._ids, np.uint32)[ranges(spans >> 32, n_ids)]
+        return ids, piece_sums(n_ids, words.counts)

@@ -1,21 +1,29 @@
 """Token ids of texts, by a vocabulary file of the `tokenizers` library."""
 
+import re
 from array import array
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
-from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from footfall.llm.rows import PerWorker, carrying, map_rows, text_of, unpacked
-from footfall.llm.text import WordCache
+from footfall.llm.text import WordCache, Words
 
 # Token ids are stored as little-endian unsigned integers of this size, one after the other.
 ID_BYTES = 4
 
-_PROBE = " It's  a probe,\tof\r\n\nwhite space: 12 3 \v é\f"
+# Most words are Latin letters with perhaps some punctuation after them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+# A byte-level vocabulary spells the bytes that are not printable as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate(_UNPRINTABLE)}
+# The shortcuts are used only for a tokenizer on which they give the right ids for this text.
+_PROBE = " It's  a PROBE,\tof\r\n\nwhite space: 12 3 \v Déjà straße?! sí\f"
 
 
 def tokenize(
@@ -36,14 +44,11 @@ def tokenize(
     encoder = PerWorker(docs.sparkSession, _build_encoder, Path(tokenizer_path).read_bytes())
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def encode(texts: pa.Array) -> list[bytes]:
-        return list(map(encoder.get(), texts.cast(pa.binary()).to_pylist()))
-
     def plain(texts: pa.Array) -> list[list[bytes]]:
-        return [[ids + end for ids in encode(texts)]]
+        return [[ids + end for ids in encoder.get()(texts)]]
 
     def prompted(texts: pa.Array, prompts: pa.Array) -> list[list[bytes]]:
-        pairs = list(zip(encode(prompts), *plain(texts)))
+        pairs = list(zip(encoder.get()(prompts), *plain(texts)))
         masks = [b"\0" * (len(a) // ID_BYTES) + b"\1" * (len(b) // ID_BYTES) for a, b in pairs]
         return [[prompt + answer for prompt, answer in pairs], masks]
 
@@ -54,24 +59,32 @@ def tokenize(
     return unpacked(map_rows(rows, prompted, "token_ids binary, loss_mask binary"))
 
 
-def _build_encoder(vocabulary: bytes) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to ids. It works word by word if the tokenizer drops white space."""
+def _build_encoder(vocabulary: bytes) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to ids. It works word by word if the tokenizer drops white space."""
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     model = tokenizer.model
 
-    def encode(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+    def encode(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode_word(word: bytes) -> bytes:
-        """Most words are plain lower-case letters, which need neither normalising nor splitting."""
-        if word.isalpha() and word.islower():
-            return array("I", [token.id for token in model.tokenize(word.decode())]).tobytes()
-        return encode(word)
-
-    cache = WordCache(encode_word)
-    probe = (_PROBE + ascii_lowercase).encode()
-    if cache.encode(probe.split()) != encode(probe):
-        return encode
-    return lambda text: cache.encode(text.split())
+        """Plain letters need no normalising but for their case, and go straight to the model."""
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode())):
+            return encode(word.decode())
+        letters = plain[1].lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        ids = array("I", [token.id for token in model.tokenize(letters)])
+        return ids.tobytes() + encode_marks(plain[2])
+
+    def whole(texts: pa.Array) -> list[bytes]:
+        return list(map(encode, texts.to_pylist()))
+
+    def by_word(texts: pa.Array) -> list[bytes]:
+        ids, counts = cache.encode(Words.between_spaces(texts))
+        return [own.tobytes() for own in np.split(ids, np.cumsum(counts))[:-1]]
+
+    encode_marks, cache, probe = lru_cache(encode), WordCache(encode_word), pa.array([_PROBE])
+    return by_word if by_word(probe) == whole(probe) else whole

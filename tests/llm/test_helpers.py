@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footfall.llm import text
-from footfall.llm.arrays import pack, portions, sort_order, unpack
+from footfall.llm.arrays import first_equal, pack, portions, sort_order, unpack
 from footfall.llm.exchange import into_tiles, map_tiles
 from tests.llm import brute_force
 from tests.support import rows_of
@@ -28,6 +28,7 @@ def test_packed_arrays_come_back(lists):
 def test_keys_that_differ_only_in_low_bits_are_sorted_too(numbers):
     keys = np.array(numbers, np.int64).view(np.uint64)
     assert sort_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+    assert first_equal(keys).tolist() == [numbers.index(number) for number in numbers]
 
 
 @repeatable
@@ -48,11 +49,15 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(hashes, words))) == len(set(hashes)) == len(set(words))
 
 
-def test_a_word_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr(text, "CACHED_WORDS", 10)
-    cache, words = text.WordCache(str.encode), [str(n) for n in range(100)] + ["long" * 100]
-    assert cache.encode(words * 2) == "".join(words * 2).encode()
-    assert len(cache) <= 10 and "0" in cache
+def test_a_tiny_word_cache_still_encodes_right(monkeypatch):
+    monkeypatch.setattr(text, "CACHED_WORDS", 8)
+    monkeypatch.setattr(text, "CACHED_IDS", 90)
+    cache = text.WordCache(lambda word: np.array(list(word), np.uint32).tobytes())
+    for turn in range(20):
+        texts = [" ".join(str(n * turn % 37) for n in range(30)), "", "long" * turn]
+        ids, counts = cache.encode(text.Words.between_spaces(pa.array(texts)))
+        letters = [own.replace(" ", "") for own in texts]
+        assert (bytes(ids.tolist()).decode(), list(counts)) == ("".join(letters), [*map(len, letters)])
 
 
 def test_every_pair_of_a_hot_key_meets_once_in_tiles_of_bounded_size(spark, configure):

@@ -34,6 +34,7 @@ def by(rows, key: str, order: str) -> dict[int, list]:
 @pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(spark, name):
     texts = [*ODD_TEXTS, "It's  A b ́c'll", *[prose(random.Random(0), 30_000)] * 2]
+    texts += [" ".join(f"a{chr(n)} {chr(n)}b{chr(n)}." for n in range(600))]
     rows = [(None, text) for text in texts]
     found = tokenize(documents(spark, rows), vocabulary(name), 2, keep=["text", "token_ids"])
     assert_same_rows(found, zip(texts, ids_of(texts, vocabulary(name))))
