@@ -1,7 +1,10 @@
 """Communities by cutting links one at a time, highest betweenness first (Newman and Girvan 2004).
 
 A cut changes betweenness only inside its own connected piece, so pieces are cut apart
-independently: small ones in tasks, large ones by one distributed search per cut.
+independently, each by the cheapest way for its size. A task searches all its tiny pieces anew after
+every cut. For a middling piece it keeps a table of paths and mends only what the cut changed. A
+piece too large for such a table takes one distributed search per cut. On every route, scores are
+compared after rounding, and ties go to the smallest link.
 
 One sort then recovers the order in which a single process would have made all cuts. A cut has to
 wait for the cuts that made its piece, so its turn is set by the lowest-scoring one among those and
@@ -19,15 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends
+from footfall.operators.graph.path_table import PathTable
 from footfall.operators.graph.paths import link_betweenness
 from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
-from footfall.operators.joins import lookup, spread, union_all
-from footfall.operators.ranking import SCORE_DECIMALS, number_rows, top_k_per_group
+from footfall.operators.joins import spread, union_all
+from footfall.operators.ranking import SCORE_DECIMALS, best_first, number_rows, top_k_per_group
 from footfall.session import parallelism
-from footfall.workspace import materialize
+from footfall.workspace import materialize, release, scratch_path, scratch_scope
 
-# The most remaining links of a piece that one task cuts apart.
-MAX_PIECE_LINKS = 20_000
+# The largest piece that one task cuts apart. Its table takes ten bytes per pair of vertices.
+MAX_PIECE_VERTICES = 6_000
+MAX_PIECE_LINKS = 200_000
+# A piece gets a table if a search from all its vertices would follow more links than this.
+TABLE_WORK = 30_000
+# Pieces are dealt to tasks in groups of about this many links.
+GROUP_LINKS = 20_000
 
 SCORES = ("modularity", "remaining_score")
 
@@ -38,8 +47,6 @@ _CHANGES = (
     "added_degree_squares",
     "added_remaining_pairs",
 )
-# Betweenness values whose relative difference is below this are the same up to summation order.
-_NOISE = 1e-13
 
 
 class GirvanNewman:
@@ -119,21 +126,32 @@ def _all_cuts(graph: Graph) -> DataFrame:
     links = _inner_links(at_both_ends(graph.links.withColumn("alive", F.lit(True)), vertices))
     no_gates = F.slice(F.array(_gate(F.lit(0.0), F.col("vertex"), F.col("vertex"))), 1, 0)
     pieces = graph.vertices.where(F.col("vertex") == F.col("component")).select(
-        F.col("component").alias("piece"), "n_links", no_gates.alias("gates")
+        F.col("component").alias("piece"), "n_members", "n_links", no_gates.alias("gates")
     )
 
-    is_large = F.col("n_links") > MAX_PIECE_LINKS
-    cuts, small_links, small_pieces = [], [], []
-    while True:
-        small_pieces.append(pieces.where(~is_large))
-        small_links.append(links.join(small_pieces[-1], "piece", "left_semi"))
-        large = pieces.where(is_large)
-        if large.isEmpty():
-            break
-        cut, links, pieces = _cut_once(links.join(large, "piece", "left_semi"), large)
-        cuts.append(cut)
-    cuts.append(_cut_in_tasks(union_all(small_links), union_all(small_pieces), graph.n_links))
-    return union_all(cut.select(*ENDS, "betweenness", "gates", "turn", *_CHANGES) for cut in cuts)
+    def cut_small(links: DataFrame, pieces: DataFrame) -> DataFrame:
+        small = pieces.where(~is_large)
+        cuts = _cut_in_tasks(links.join(small, "piece", "left_semi"), small, graph.n_links)
+        return cuts.select(*ENDS, "betweenness", "gates", "turn", *_CHANGES)
+
+    is_large = (F.col("n_members") > MAX_PIECE_VERTICES) | (F.col("n_links") > MAX_PIECE_LINKS)
+    cuts = cut_small(links, pieces)
+    if pieces.where(is_large).isEmpty():
+        return cuts
+
+    # The cuts gather in one table, and each turn drops the tables of the one before.
+    spark = links.sparkSession
+    path = scratch_path(spark, "cuts")
+    cuts.write.parquet(path)
+    links, pieces = materialize(links), materialize(pieces)
+    while not (large := pieces.where(is_large)).isEmpty():
+        with scratch_scope(spark) as keep:
+            cut, *after = _cut_once(links.join(large, "piece", "left_semi"), large)
+            before, (links, pieces) = (links, pieces), map(keep, after)
+            made = cut_small(links, pieces).unionByName(cut.select(*cuts.columns))
+            made.write.mode("append").parquet(path)
+        release(*before)
+    return spark.read.schema(cuts.schema).parquet(path)
 
 
 def _inner_links(links: DataFrame) -> DataFrame:
@@ -156,10 +174,11 @@ def _behind(gate: Column) -> Column:
 def _cut_once(links: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cut the top link of every piece; return the cuts and the links and pieces that result."""
     remaining = Graph(links.where("alive"))
-    top = _top_links(link_betweenness(remaining).join(links.select("piece", *ENDS), ENDS))
+    scored = link_betweenness(remaining).join(links.select("piece", *ENDS), ENDS)
+    top = materialize(top_k_per_group(scored, ["piece"], [best_first("betweenness"), *ENDS], 1))
     sides = remaining.split_by(remaining.links.join(top, ENDS, "left_anti"))
     after = materialize(
-        at_both_ends(links, sides.select("vertex", F.col("community").alias("piece")))
+        at_both_ends(links, sides.withColumnRenamed("community", "piece"))
         .join(top.select(*ENDS, "place"), ENDS, "left")
         .withColumn("alive", F.col("alive") & F.isnull("place"))
     )
@@ -176,21 +195,11 @@ def _cut_once(links: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame
     new_pieces = (
         after.where("alive")
         .groupBy("piece", "piece_src")
-        .agg(F.count("*").alias("n_links"))
+        .agg(F.max("n_members_src").alias("n_members"), F.count("*").alias("n_links"))
         .join(cuts.select("piece", "gates"), "piece")
-        .select(F.col("piece_src").alias("piece"), "n_links", "gates")
+        .select(F.col("piece_src").alias("piece"), "n_members", "n_links", "gates")
     )
-    return cuts, _inner_links(after), materialize(new_pieces)
-
-
-def _top_links(scored: DataFrame) -> DataFrame:
-    """Each piece's first link of highest `betweenness`, by the same rule as `_top_per_piece`."""
-    scored = materialize(scored)
-    highest = scored.groupBy("piece").agg(F.max("betweenness").alias("highest"))
-    tied = F.round("betweenness", SCORE_DECIMALS) == F.round("highest", SCORE_DECIMALS)
-    tied |= F.col("betweenness") >= F.col("highest") * (1 - _NOISE)
-    contenders = lookup(scored, highest, "piece").where(tied)
-    return materialize(top_k_per_group(contenders, ["piece"], ENDS, 1))
+    return cuts, _inner_links(after), new_pieces
 
 
 def _piece_sums(links: DataFrame) -> DataFrame:
@@ -220,7 +229,7 @@ def _piece_sums(links: DataFrame) -> DataFrame:
 
 def _cut_in_tasks(links: DataFrame, pieces: DataFrame, n_links: int) -> DataFrame:
     """Cut small pieces apart completely, many of them to a task."""
-    n_groups = max(2 * parallelism(links.sparkSession), math.ceil(n_links / MAX_PIECE_LINKS))
+    n_groups = max(2 * parallelism(links.sparkSession), math.ceil(n_links / GROUP_LINKS))
     grouped = links.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(n_groups)))
     id_type = links.schema["src"].dataType.simpleString()
     schema = ", ".join(
@@ -234,7 +243,7 @@ def _cut_in_tasks(links: DataFrame, pieces: DataFrame, n_links: int) -> DataFram
 
 
 def _cut_apart(links: pa.Table) -> pa.Table:
-    """Cut the top link of every piece at once, again and again, until no link is left."""
+    """Cut the top links of many pieces at once, again and again, until no link is left."""
     links = in_link_order(links)
     ids, src, dst = index_vertices(links)
     degree = per_vertex(links, "degree", src, dst)
@@ -258,8 +267,9 @@ def _cut_apart(links: pa.Table) -> pa.Table:
 
     state = Subgraph(src[alive], dst[alive], len(ids))
     shares = vertex_shares(state)
+    scorer = _Scorer(src, dst)
     while len(alive):
-        scores = state.link_flows(np.flatnonzero(state.degree)) / 2
+        scores = scorer.top_scores(state, alive)
         pieces, top = _top_per_piece(scores, state.piece[src[alive]])
         cut, alive = alive[top], np.delete(alive, top)
         betweenness[cut] = scores[top]
@@ -283,13 +293,43 @@ def _cut_apart(links: pa.Table) -> pa.Table:
     )
 
 
+class _Scorer:
+    """Finds the links to cut next in a task. It keeps a table for one piece at a time."""
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray):
+        self._src, self._dst = src, dst
+        self._table: PathTable | None = None
+        self._number_in_table = np.full(len(src), -1)
+
+    def top_scores(self, state: Subgraph, alive: np.ndarray) -> np.ndarray:
+        """The betweenness of the `alive` links, or 0 for one that is not to be cut in this turn."""
+        piece = state.piece[self._src[alive]]
+        n_members = np.bincount(state.piece)
+        is_costly = n_members * np.bincount(piece, minlength=len(n_members)) > TABLE_WORK
+        costly = is_costly[piece]
+        if not costly.any():
+            return state.link_flows(np.flatnonzero(state.degree)) / 2
+
+        if (self._number_in_table[alive[costly]] < 0).all():
+            links = alive[piece == piece[costly.argmax()]]
+            del self._table
+            self._table = PathTable(self._src[links], self._dst[links])
+            self._number_in_table[links] = np.arange(len(links))
+        scores = np.zeros(len(alive))
+        for label in np.flatnonzero(is_costly):
+            own = np.flatnonzero(piece == label)
+            if (numbers := self._number_in_table[alive[own]])[0] >= 0:
+                place, score = self._table.cut_top(numbers)
+                scores[own[place]] = score
+        return scores
+
+
 def _top_per_piece(scores: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces, and the position of each one's first link of highest score."""
+    """The pieces that have a score, and the position of each one's first link of highest score."""
+    scores = scores.round(SCORE_DECIMALS)
     highest = np.zeros(piece.max() + 1)
     np.maximum.at(highest, piece, scores)
-    highest = highest[piece]
-    tied = scores.round(SCORE_DECIMALS) == highest.round(SCORE_DECIMALS)
-    tied = np.flatnonzero(tied | (scores >= highest * (1 - _NOISE)))
+    tied = np.flatnonzero((scores == highest[piece]) & (scores > 0))
     pieces, first = np.unique(piece[tied], return_index=True)
     return pieces, tied[first]
 

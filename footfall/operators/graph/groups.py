@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import current_listings, without_nulls
-from footfall.operators.graph.components import Graph, at_both_ends
+from footfall.operators.graph.components import ENDS, Graph, at_both_ends
 from footfall.operators.joins import lookup
 from footfall.operators.overlap import Sets
 from footfall.operators.ranking import top_k_per_group
@@ -37,6 +37,28 @@ def group_figures(graph: Graph, grouping: DataFrame) -> DataFrame:
     )
 
 
+def remaining_scores(graph: Graph, grouping: DataFrame) -> DataFrame:
+    """Per group, its share of the score on the graph that remains once the groups are cut apart.
+
+    The `contribution` values add up to what Girvan-Newman reports as the `remaining_score`.
+    """
+    inner = at_both_ends(graph.links, grouping).where(F.col("group_src") == F.col("group_dst"))
+    degrees = inner.select(F.explode(F.array(*ENDS)).alias("vertex")).groupBy("vertex").count()
+    degree, m = F.zeroifnull("count").cast("decimal(19, 0)"), graph.n_links
+    inner_links = (F.sum(degree) / 2).cast("long")
+    pair_products = (F.sum(degree) * F.sum(degree) - F.sum(degree * degree)).cast("double")
+    return (
+        grouping.join(graph.degrees, "vertex", "left_semi")
+        .join(degrees, "vertex", "left")
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("n_members"),
+            inner_links.alias("inner_links"),
+            ((inner_links - pair_products / (4 * m)) / (2 * m)).alias("contribution"),
+        )
+    )
+
+
 def home_cities(graph: Graph, baskets: Sets, businesses: DataFrame) -> DataFrame:
     """Group users by the city that holds most of their businesses, or else the empty string."""
     cities = without_nulls(current_listings(businesses, "city"), "city").toDF("member", "group")

@@ -1,29 +1,31 @@
 """Communities of high modularity for graphs of any size (Blondel et al. 2008).
 
 Vertices move to the neighbouring community that gains most, communities become the vertices of a
-smaller graph, and so on. Large components take these steps as joins until what is left of them
-fits in a task. Gains are always measured against the link count of the whole graph.
-"""
+smaller graph, and so on; on the way back, every level is refined again.
+
+All vertices choose at once. Moves that touch one community can spoil each other's gain, so a move
+is made only if it is the best to touch both of its communities, or if it would still gain were all
+the others made too. Every sweep thus raises the modularity, and a level ends when no move can.
 
-from collections import Counter
+Small components take these steps in a task and large ones as joins, with the same result.
+"""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.hashing import unit_hash
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends, relabel
 from footfall.operators.graph.traversal import index_vertices, per_vertex
-from footfall.operators.joins import both_ways, lookup, spread, union_all
-from footfall.operators.ranking import top_k_per_group
-from footfall.workspace import materialize
+from footfall.operators.joins import both_ways, lookup, spread, suffixed, union_all
+from footfall.workspace import materialize, materialize_step, release
 
 # The most links of a component that one task partitions.
-MAX_TASK_LINKS = 200_000
-# How often the vertices of a large component may move before it is contracted.
-SWEEPS_PER_LEVEL = 8
+MAX_TASK_LINKS = 1_000_000
 
 _LINK_COLUMNS = ["component", *ENDS, "weight", "degree_src", "degree_dst"]
+# Gains are whole numbers in floating point. In a vast graph, this share of one may be rounding.
+_ROUNDING = 2.0**-50
 
 
 def louvain_communities(graph: Graph) -> DataFrame:
@@ -33,55 +35,91 @@ def louvain_communities(graph: Graph) -> DataFrame:
     splittable = F.col("n_links") > m**0.5
     links = graph.component_links.where(splittable).withColumn("weight", F.lit(1).cast("long"))
     links = at_both_ends(links, graph.vertices.select("vertex", "degree")).select(*_LINK_COLUMNS)
-    labels = graph.vertices.select(
-        "vertex", F.when(splittable, F.col("vertex")).otherwise(F.col("component")).alias("label")
-    )
-
-    while True:
-        links = materialize(links)
-        large = links.groupBy("component").count().where(F.col("count") > MAX_TASK_LINKS)
-        small = lookup(links, large, "component", "left_anti")
-        labels = materialize(relabel(labels, _partition_in_tasks(small, m)))
-        if large.isEmpty():
-            break
-        links = lookup(links, large, "component", "left_semi")
-        moved = _move_by_joins(links, m)
-        n_vertices, n_communities = moved.agg(F.count("*"), F.count_distinct("label")).first()
-        if n_communities == n_vertices:
-            break
-        labels = relabel(labels, moved.select("vertex", "label"))
-        links = _contract(links, moved)
-
+    whole = graph.vertices.where(~splittable).select("vertex", "component")
+    labels = materialize_step(links.sparkSession, lambda: _partition(links, m).union(whole))
     ends = at_both_ends(graph.links, labels)
     return graph.split_by(ends.where(F.col("label_src") == F.col("label_dst")))
 
 
-def _move_by_joins(links: DataFrame, m: int) -> DataFrame:
-    """`vertex, degree, label` after sweeps in which a changing half of the vertices may move."""
-    arcs = materialize(both_ways(links.select(*ENDS, "weight"), *ENDS))
-    vertices = union_all(
-        links.select(F.col(end).alias("vertex"), F.col(f"degree_{end}").alias("degree"))
-        for end in ENDS
+def _partition(links: DataFrame, m: int) -> DataFrame:
+    """A `label` for each `vertex` of weighted links; `_multilevel` is the same within a task."""
+    links = materialize(links)
+    large = links.groupBy("component").count().where(F.col("count") > MAX_TASK_LINKS)
+    if large.isEmpty():
+        return _partition_in_tasks(links, m)
+    in_tasks = _partition_in_tasks(lookup(links, large, "component", "left_anti"), m)
+    links = materialize(lookup(links, large, "component", "left_semi"))
+    vertices = union_all(links.select(e, f"degree_{e}").toDF("vertex", "degree") for e in ENDS)
+    state = _settle_by_joins(links, vertices.distinct().withColumn("label", F.col("vertex")), m)
+    if not state.where("label != vertex").isEmpty():
+        coarse = relabel(state, _partition(_contract(links, state), m))
+        state = _settle_by_joins(links, state.drop("label").join(coarse, "vertex"), m)
+    return in_tasks.union(state.select("vertex", "label"))
+
+
+def _settle_by_joins(links: DataFrame, state: DataFrame, m: int) -> DataFrame:
+    """Sweep over `vertex, degree, label` rows until no move gains anything."""
+    arcs = both_ways(links.select(*ENDS, "weight"), *ENDS)
+    state = materialize(state)
+    while not (moves := materialize(_best_moves(arcs, state, m))).isEmpty():
+        moved = state.join(_safe_moves(moves), "vertex", "left")
+        label = F.coalesce("target", "label").alias("label")
+        before, state = state, materialize(moved.select("vertex", "degree", label))
+        release(before, moves)
+    return state
+
+
+def _best_moves(arcs: DataFrame, state: DataFrame, m: int) -> DataFrame:
+    """The `vertex, degree, source, target, gain` of each vertex that would gain by moving."""
+    beside = arcs.join(state.select(F.col("vertex").alias("dst"), "label"), "dst")
+    options = (
+        state.select("vertex", "label", F.lit(0).alias("weight"))
+        .union(beside.select("src", "label", "weight"))
+        .groupBy("vertex", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .join(state.withColumnRenamed("label", "source"), "vertex")
     )
-    state = materialize(vertices.distinct().withColumn("label", F.col("vertex")))
-    for sweep in range(SWEEPS_PER_LEVEL):
-        may_move = (unit_hash(sweep // 2, "src") < 0.5) == (sweep % 2 == 0)
-        beside = arcs.where(may_move).join(state.withColumnRenamed("vertex", "dst"), "dst")
-        options = (
-            state.select("vertex", "label", F.lit(0).alias("weight"))
-            .union(beside.select("src", "label", "weight"))
-            .groupBy("vertex", "label")
-            .agg(F.sum("weight").alias("weight"))
-            .join(state.withColumnRenamed("label", "current"), "vertex")
+    totals = state.groupBy("label").agg(F.sum("degree").cast("double").alias("total"))
+    stays = F.col("label") == F.col("source")
+    others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
+    cost = others * F.col("degree") - 2.0 * m * F.col("weight")
+    return (
+        lookup(options, totals, "label")
+        .groupBy("vertex", "degree", "source")
+        .agg(
+            F.min(F.struct(cost, "label"))["label"].alias("target"),
+            (F.max(F.when(stays, cost)) - F.min(cost)).alias("gain"),
         )
-        totals = state.groupBy("label").agg(F.sum("degree").alias("total"))
-        stays = F.col("label") == F.col("current")
-        others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - others / (2 * m) * F.col("degree")
-        order = [gain.desc(), stays.desc(), "label"]
-        best = top_k_per_group(lookup(options, totals, "label"), ["vertex"], order, 1)
-        state = materialize(best.select("vertex", "degree", "label"))
-    return state
+        .where(F.col("gain") > _ROUNDING * m * F.col("degree"))
+    )
+
+
+def _safe_moves(moves: DataFrame) -> DataFrame:
+    """The `vertex, target` of moves that gain for sure when made together.
+
+    A community only gives or only takes, as the best move that touches it has it.
+    """
+    roles = "source", "target"
+    sides = [F.struct(F.col(role).alias("label"), F.lit(role).alias("role")) for role in roles]
+    best = F.max(F.struct("gain", F.xxhash64("vertex"), "vertex", "role"))
+    touched = (
+        moves.select("*", F.inline(F.array(*sides)))
+        .groupBy("label")
+        .agg(
+            best["vertex"].alias("leader"),
+            best["role"].alias("role"),
+            F.sum(F.when(F.col("role") == "source", F.col("degree"))).alias("leaving"),
+            F.sum(F.when(F.col("role") == "target", F.col("degree"))).alias("entering"),
+        )
+    )
+    for role in roles:
+        own = suffixed(touched, role).withColumnRenamed(f"label_{role}", role)
+        moves = lookup(moves, own, role)
+    others = F.expr("double(leaving_source + entering_target - 2 * degree)")
+    leads = F.expr("leader_source = vertex AND leader_target = vertex")
+    agreed = moves.where("role_source = 'source' AND role_target = 'target'")
+    safe = agreed.where(leads | (F.col("gain") > others * F.col("degree")))
+    return safe.select("vertex", "target")
 
 
 def _contract(links: DataFrame, state: DataFrame) -> DataFrame:
@@ -100,54 +138,57 @@ def _contract(links: DataFrame, state: DataFrame) -> DataFrame:
 def _partition_in_tasks(links: DataFrame, m: int) -> DataFrame:
     def partition(component: pa.Table) -> pa.Table:
         ids, src, dst = index_vertices(component)
-        weighted = sorted(zip(src.tolist(), dst.tolist(), component["weight"].to_pylist()))
-        community = _multilevel(weighted, per_vertex(component, "degree", src, dst).tolist(), m)
-        return pa.table({"vertex": ids, "label": ids.take(community)})
+        degree, rank = (per_vertex(component, name, src, dst) for name in ("degree", "rank"))
+        arcs = np.append(src, dst), np.append(dst, src), np.tile(component["weight"].to_numpy(), 2)
+        return pa.table({"vertex": ids, "label": ids.take(_multilevel(arcs, degree, rank, m))})
 
     id_type = links.schema["src"].dataType.simpleString()
-    components = spread(links, "component").groupBy("component")
-    return components.applyInArrow(partition, f"vertex {id_type}, label {id_type}")
-
-
-def _multilevel(links: list[tuple[int, int, int]], degree: list[int], m: int) -> list[int]:
-    """A community number per vertex, refined again at every level on the way back."""
-    neighbours = [Counter() for _ in degree]
-    for a, b, weight in links:
-        if a != b:
-            neighbours[a][b] += weight
-            neighbours[b][a] += weight
-    community = _settle(neighbours, degree, list(range(len(degree))), m)
-    numbers = {label: number for number, label in enumerate(sorted(set(community)))}
-    if len(numbers) == len(degree):
-        return community
-
-    merged = [numbers[label] for label in community]
-    merged_degree = [0] * len(numbers)
-    for vertex, number in enumerate(merged):
-        merged_degree[number] += degree[vertex]
-    between = [(merged[a], merged[b], weight) for a, b, weight in links if merged[a] != merged[b]]
-    coarse = _multilevel(between, merged_degree, m)
-    return _settle(neighbours, degree, [coarse[number] for number in merged], m)
+    ranked = spread(links, "component").withColumns({f"rank_{e}": F.xxhash64(e) for e in ENDS})
+    return ranked.groupBy("component").applyInArrow(partition, f"vertex {id_type}, label {id_type}")
+
+
+def _multilevel(arcs: tuple, degree: np.ndarray, rank: np.ndarray, m: int) -> np.ndarray:
+    """A label for each vertex. A merged community keeps the number of the vertex that labels it."""
+    every = np.arange(len(degree))
+    label = _settle(arcs, degree, rank, every, m)
+    if (label == every).all():
+        return label
+    tail, head, weight = label[arcs[0]], label[arcs[1]], arcs[2]
+    between = _summed(*(column[tail != head] for column in (tail, head, weight)))
+    coarse = _multilevel(between, np.bincount(label, degree, len(every)), rank, m)
+    return _settle(arcs, degree, rank, coarse[label], m)
+
+
+def _summed(first: np.ndarray, second: np.ndarray, weight: np.ndarray) -> tuple:
+    """The distinct pairs in order, with their summed weights."""
+    pairs, pair_no = np.unique(first << 32 | second, return_inverse=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(pair_no, weight)
 
 
 def _settle(
-    neighbours: list[Counter], degree: list[int], community: list[int], m: int
-) -> list[int]:
-    """Move single vertices for as long as that raises the modularity."""
-    total = Counter()
-    for vertex, label in enumerate(community):
-        total[label] += degree[vertex]
-    unsettled = True
-    while unsettled:
-        unsettled = False
-        for vertex, around in enumerate(neighbours):
-            current = community[vertex]
-            total[current] -= degree[vertex]
-            ties = {current: 0}
-            for other, weight in around.items():
-                ties[community[other]] = ties.get(community[other], 0) + weight
-            gains = {label: 2 * m * ties[label] - total[label] * degree[vertex] for label in ties}
-            community[vertex] = max(gains, key=gains.get)
-            total[community[vertex]] += degree[vertex]
-            unsettled |= community[vertex] != current
-    return community
+    arcs: tuple, degree: np.ndarray, rank: np.ndarray, label: np.ndarray, m: int
+) -> np.ndarray:
+    """`_best_moves` and `_safe_moves` on arrays, for as long as there are any."""
+    n, label = len(degree), label.copy()
+    tail, head = (np.append(ends, np.arange(n)) for ends in arcs[:2])
+    weight = np.append(arcs[2], np.zeros(n))
+    while True:
+        vertex, option, ties = _summed(tail, label[head], weight)
+        stays = option == label[vertex]
+        others = np.bincount(label, degree, n)[option] - stays * degree[vertex]
+        cost = others * degree[vertex] - 2.0 * m * ties
+        best = np.lexsort([cost, vertex])[np.searchsorted(vertex, np.arange(n))]
+        gain = cost[stays] - cost[best]
+        movers = np.flatnonzero(gain > _ROUNDING * m * degree)
+        if not len(movers):
+            return label
+
+        movers = movers[np.lexsort([rank[movers], gain[movers]])]
+        source, target, moving = label[movers], option[best[movers]], degree[movers]
+        place, leader = np.arange(len(movers)), np.zeros(n, np.intp)
+        np.maximum.at(leader, np.append(source, target), np.tile(place, 2))
+        agreed = (source[leader[source]] == source) & (target[leader[target]] == target)
+        leads = (leader[source] == place) & (leader[target] == place)
+        others = sum(np.bincount(side, moving)[side] - moving for side in (source, target))
+        safe = agreed & (leads | (gain[movers] > others * moving))
+        label[movers[safe]] = target[safe]

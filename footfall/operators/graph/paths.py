@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import unit_hash
 from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
-from footfall.operators.joins import both_ways, lookup, spread, union_all
+from footfall.operators.joins import both_ways, lookup, spread, tiled_join, union_all
 from footfall.workspace import materialize
 
 # The most links of a component that is copied to tasks.
@@ -43,6 +44,32 @@ def shortest_paths(graph: Graph) -> DataFrame:
     return union_all(found)
 
 
+def paths_from(graph: Graph, roots: DataFrame) -> DataFrame:
+    """For each `root` among the given `vertex` rows, every `vertex` it reaches, itself included.
+
+    Each row has the `distance`, `n_paths` of that length, and the smallest neighbour that is one
+    link nearer as `parent`. A root that has no link is not in the graph and gets no row.
+    """
+    starts = materialize(graph.vertices.join(roots.select("vertex"), "vertex", "left_semi"))
+    found = [_own_level(starts)]
+    if not (in_large := starts.where(~_fits_task())).isEmpty():
+        found += _levels_by_joins(_large_arcs(graph), in_large)[1:]
+
+    n_shards = F.ceil(F.count("*") / F.max(_roots_per_shard())).alias("n_shards")
+    counts = materialize(starts.where(_fits_task()).groupBy("component").agg(n_shards))
+    dealt = lookup(starts, counts, "component").select(
+        "component", F.pmod(F.xxhash64("vertex"), "n_shards").alias("shard"), "vertex"
+    )
+    copies = lookup(graph.component_links, counts, "component").select(
+        "component", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"), *ENDS
+    )
+    shards = spread(copies.unionByName(dealt, allowMissingColumns=True), "component", "shard")
+    id_type = graph.links.schema["src"].dataType.simpleString()
+    schema = f"root {id_type}, vertex {id_type}, distance int, n_paths double, parent {id_type}"
+    found.append(shards.groupBy("component", "shard").applyInArrow(_list_trees, schema))
+    return union_all(found)
+
+
 def link_betweenness(graph: Graph) -> DataFrame:
     """Per link, the sum over all unordered pairs of the share of their shortest paths using it."""
     flows = _link_flows(graph, _Roots(F.lit(1.0)))
@@ -109,12 +136,15 @@ def _fits_task() -> Column:
     return F.col("n_links") <= MAX_TASK_LINKS
 
 
+def _roots_per_shard() -> Column:
+    return F.greatest(PAIRS_PER_SHARD / F.col("n_members"), F.lit(MIN_ROOTS_PER_SHARD))
+
+
 def _search_in_tasks(
     graph: Graph, roots: _Roots, search: Callable[[pa.Table], pa.Table], figures: str
 ) -> DataFrame:
     """Call `search` for every shard of a small component, on links whose ends are marked `root`."""
-    roots_per_shard = F.greatest(PAIRS_PER_SHARD / F.col("n_members"), F.lit(MIN_ROOTS_PER_SHARD))
-    n_shards = F.ceil(F.col("n_members") * roots.share / roots_per_shard)
+    n_shards = F.ceil(F.col("n_members") * roots.share / _roots_per_shard())
     marks = [roots.in_shard(end, F.col("shard"), n_shards).alias(f"root_{end}") for end in ENDS]
     copies = (
         graph.component_links.where(_fits_task())
@@ -149,42 +179,79 @@ def _list_paths(links: pa.Table) -> pa.Table:
     return pa.Table.from_batches(found, schema)
 
 
+def _list_trees(rows: pa.Table) -> pa.Table:
+    """Search a component, given as its links and as rows with only a `vertex`, from those."""
+    ids, src, dst = index_vertices(rows.filter(rows["src"].is_valid()))
+    roots = pc.index_in(rows["vertex"].drop_null(), ids).to_numpy().astype(np.intp)
+    names = ["root", "vertex", "distance", "n_paths", "parent"]
+    schema = pa.schema(zip(names, [ids.type, ids.type, pa.int32(), pa.float64(), ids.type]))
+    found = []
+    for levels in Subgraph(src, dst, len(ids)).searches(roots):
+        for distance, level in enumerate(levels, start=1):
+            parent = level.root
+            if distance > 1:
+                parent = np.full(len(level.vertex), len(ids))
+                np.minimum.at(parent, level.step_to, levels[distance - 2].vertex[level.step_from])
+            figures = [np.full(len(parent), distance, dtype=np.int32), level.n_paths]
+            columns = [ids.take(level.root), ids.take(level.vertex), *figures, ids.take(parent)]
+            found.append(pa.record_batch(columns, schema=schema))
+    return pa.Table.from_batches(found, schema)
+
+
 def _search_by_joins(graph: Graph, roots: _Roots) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
     """For each batch of the roots in large components: the arcs, and a table per distance."""
     starts = graph.vertices.where(~_fits_task() & roots.contains("vertex"))
     n_pairs = starts.agg(F.sum(F.col("n_members").cast("double"))).first()[0]
     if not n_pairs:
         return
-    links = graph.component_links.where(~_fits_task()).select(*ENDS)
-    arcs = materialize(both_ways(links, *ENDS).toDF("vertex", "next"))
+    arcs = _large_arcs(graph)
     n_batches = math.ceil(n_pairs / PAIRS_PER_JOINED_SEARCH)
     for batch in range(n_batches):
-        level = starts.where(F.pmod(F.xxhash64("vertex"), F.lit(n_batches)) == batch).select(
-            F.col("vertex").alias("root"), "vertex", F.lit(1.0).alias("n_paths")
-        )
-        levels = []
-        while not level.isEmpty():
-            levels.append(level)
-            # In an undirected graph, a step leads at most one level back.
-            level = materialize(
-                level.join(arcs, "vertex")
-                .groupBy("root", F.col("next").alias("vertex"))
-                .agg(F.sum("n_paths").alias("n_paths"))
-                .join(union_all(levels[-2:]), ["root", "vertex"], "left_anti")
-            )
-        if levels:
+        in_batch = F.pmod(F.xxhash64("vertex"), F.lit(n_batches)) == batch
+        if levels := _levels_by_joins(arcs, starts.where(in_batch)):
             yield arcs, levels
 
 
+def _large_arcs(graph: Graph) -> DataFrame:
+    links = graph.component_links.where(~_fits_task()).select(*ENDS)
+    return materialize(both_ways(links, *ENDS).toDF("vertex", "next"))
+
+
+def _own_level(starts: DataFrame) -> DataFrame:
+    return starts.selectExpr(
+        "vertex AS root",
+        "vertex",
+        "0 AS distance",
+        "1d AS n_paths",
+        "nullif(vertex, vertex) AS parent",
+    )
+
+
+def _levels_by_joins(arcs: DataFrame, starts: DataFrame) -> list[DataFrame]:
+    """One table of reached vertices for each distance from 0. A hub's steps are cut into tiles."""
+    levels, level = [], _own_level(starts)
+    while not level.isEmpty():
+        levels.append(level)
+        # In an undirected graph, a step leads at most one level back.
+        level = materialize(
+            tiled_join(level.select("root", "vertex", "n_paths"), arcs, ["vertex"], "root", "next")
+            .groupBy("root", "next")
+            .agg(F.lit(len(levels)), F.sum("n_paths"), F.min("vertex"))
+            .toDF(*level.columns)
+            .join(union_all(levels[-2:]), ["root", "vertex"], "left_anti")
+        )
+    return levels
+
+
 def _flows_by_joins(arcs: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Pass one unit from every vertex back towards the root, split by the number of paths."""
     flows = []
     reached = levels[-1].withColumn("onward", F.lit(0.0))
     for nearer in reversed(levels[:-1]):
         per_path = ((1 + F.zeroifnull("onward")) / F.col("n_paths")).alias("per_path")
+        further = reached.select("root", F.col("vertex").alias("next"), per_path)
         steps = materialize(
-            reached.select("root", F.col("vertex").alias("next"), per_path)
-            .join(arcs, "next")
+            tiled_join(further, arcs, ["next"], "root", "vertex")
             .join(nearer, ["root", "vertex"])
             .select("root", "vertex", "next", (F.col("per_path") * F.col("n_paths")).alias("flow"))
         )

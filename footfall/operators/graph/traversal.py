@@ -72,6 +72,11 @@ class Subgraph:
         self._cell[by_piece] = np.arange(n_vertices) - _starts(sizes)[self.piece[by_piece]]
         self._arc_cell = self._cell[self._arc_head]
 
+    def arcs_of(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each link of each of `vertices`: the vertex's position, the other end, and the link."""
+        owner, arc = self._arcs(vertices)
+        return owner, self._arc_head[arc], self._arc_link[arc]
+
     def searches(self, roots: np.ndarray) -> Iterator[list[Level]]:
         """Breadth-first levels, from distance 1 on, for one group of roots after another."""
         group = np.cumsum(self._reach[roots]) // _CELLS_PER_SEARCH
@@ -93,6 +98,12 @@ class Subgraph:
                 np.add.at(flows, level.step_link, flow)
         return flows
 
+    def _arcs(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fan_out = self.degree[vertices]
+        owner = np.repeat(np.arange(len(vertices)), fan_out)
+        shift = self._first_arc[vertices] - _starts(fan_out)
+        return owner, np.arange(len(owner)) + shift[owner]
+
     def _levels(self, roots: np.ndarray) -> Iterator[Level]:
         base = _starts(self._reach[roots])
         unseen = np.ones(self._reach[roots].sum(), dtype=bool)
@@ -100,10 +111,7 @@ class Subgraph:
         unseen[base + self._cell[roots]] = False
         root, vertex, n_paths = roots, roots, np.ones(len(roots))
         while True:
-            fan_out = self.degree[vertex]
-            step_from = np.repeat(np.arange(len(vertex)), fan_out)
-            shift = self._first_arc[vertex] - _starts(fan_out)
-            arc = np.arange(len(step_from)) + shift[step_from]
+            step_from, arc = self._arcs(vertex)
             cell = base[step_from] + self._arc_cell[arc]
             onward = np.flatnonzero(unseen[cell])
             if len(onward) == 0:

@@ -10,6 +10,7 @@ from footfall.operators.graph.components import Graph
 from footfall.operators.graph.girvan_newman import GirvanNewman
 from footfall.operators.graph.louvain import louvain_communities
 from footfall.operators.overlap import in_id_order
+from footfall.operators.ranking import top_k_per_group
 from footfall.plans import inputs
 from footfall.sources.tables import export_csv, read_table
 from footfall.workspace import materialize, scratch_path
@@ -32,6 +33,13 @@ def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_users(paths.shortest_paths(_user_graph(spark, data_dir)))
 
 
+def shortest_paths_from_roots(spark: SparkSession, data_dir: str, n_roots: int = 3) -> DataFrame:
+    """How far everyone is from the best-linked users of their component, and the way back."""
+    graph = _user_graph(spark, data_dir)
+    roots = top_k_per_group(graph.vertices, ["component"], [F.desc("degree"), "vertex"], n_roots)
+    return _of_users(paths.paths_from(graph, roots))
+
+
 def edge_betweenness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job that scores every link by the shortest paths that use it."""
     export, output = export_csv(spark, data_dir, "visits"), scratch_path(spark, "betweenness")
@@ -99,6 +107,15 @@ def city_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.withColumnsRenamed({"group": "city", "n_members": "n_users"})
 
 
+def grouping_remaining_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home city's share of the score that the graph has once the cities are cut apart."""
+    baskets = inputs.baskets(spark, data_dir)
+    graph = Graph.of_overlaps(baskets, MIN_SHARED)
+    homes = groups.home_cities(graph, baskets, read_table(spark, data_dir, "businesses"))
+    scores = groups.remaining_scores(graph, materialize(homes))
+    return scores.withColumnsRenamed({"group": "group_id", "n_members": "n_users"})
+
+
 def _user_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of_overlaps(inputs.baskets(spark, data_dir), MIN_SHARED)
 

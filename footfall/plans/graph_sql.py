@@ -64,8 +64,7 @@ SELECT user_id, degree, sum(total - 1) / 2 AS betweenness
 FROM degrees JOIN loads ON vertex = user_id WHERE root <> vertex GROUP BY ALL
 """
 
-CITY_MODULARITY = f"""
-WITH {CLEAN_VISITS}, {CURRENT_LISTINGS}, {_GRAPH},
+_HOMES = """
 favourites AS (
     SELECT user_id, city FROM visited JOIN listings USING (business_id) WHERE city IS NOT NULL
     GROUP BY user_id, city
@@ -73,7 +72,10 @@ favourites AS (
 ),
 homes AS (
     SELECT user_id, coalesce(city, '') AS city FROM degrees LEFT JOIN favourites USING (user_id)
-)
+)"""
+
+CITY_MODULARITY = f"""
+WITH {CLEAN_VISITS}, {CURRENT_LISTINGS}, {_GRAPH}, {_HOMES}
 SELECT a.city, count(DISTINCT tail) AS n_users,
        count(*) FILTER (a.city = b.city AND tail < head) AS inner_links, count(*) AS degree_sum,
        inner_links / (SELECT count(*) FROM links)
@@ -81,3 +83,34 @@ SELECT a.city, count(DISTINCT tail) AS n_users,
 FROM arcs JOIN homes a ON a.user_id = tail JOIN homes b ON b.user_id = head
 GROUP BY a.city
 """
+
+GROUPING_REMAINING_SCORE = f"""
+WITH {CLEAN_VISITS}, {CURRENT_LISTINGS}, {_GRAPH}, {_HOMES},
+members AS (
+    SELECT a.user_id, a.city, count(*) FILTER (a.city = b.city) AS k,
+           (SELECT count(*) FROM arcs) AS twice_m
+    FROM arcs JOIN homes a ON a.user_id = tail JOIN homes b ON b.user_id = head
+    GROUP BY a.user_id, a.city
+)
+SELECT a.city AS group_id, count(DISTINCT a.user_id) AS n_users, count(user_a) AS inner_links,
+       coalesce(sum(((user_a IS NOT NULL)::INT - a.k * b.k / a.twice_m) / a.twice_m), 0)
+           AS contribution
+FROM members a
+LEFT JOIN members b ON a.city = b.city AND a.user_id < b.user_id
+LEFT JOIN links ON user_a = a.user_id AND user_b = b.user_id
+GROUP BY a.city
+"""
+
+SHORTEST_PATHS_FROM_ROOTS = f"""
+WITH RECURSIVE {_GRAPH}, {_PATHS},
+roots AS (
+    SELECT user_id AS root FROM degrees JOIN paths ON vertex = user_id GROUP BY user_id, degree
+    QUALIFY row_number() OVER (PARTITION BY min(paths.root) ORDER BY degree DESC, user_id) <= 3
+)
+SELECT p.root, p.vertex AS user_id, p.distance, p.n_paths, min(near.vertex) AS parent
+FROM paths p
+SEMI JOIN roots USING (root)
+JOIN arcs ON tail = p.vertex
+LEFT JOIN paths near ON near.root = p.root AND near.vertex = head AND near.distance < p.distance
+GROUP BY ALL
+"""

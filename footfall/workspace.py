@@ -36,25 +36,26 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let Spark's own iterative algorithms cut their lineage in the shared folder."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet. What is written there lasts as long as the application."""
     return _scratch_folder(spark, label).location
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the intermediate tables of a block when it ends, as a long-lived stream must."""
-    folder = _new_folder(spark)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Drop the intermediate tables of a block when it ends, as a long-lived stream or loop must.
+
+    The block gets a function that materializes those results that are to outlast it.
+    """
+    outer, folder = _scoped_folder.get(), _new_folder(spark)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with _writing_to(outer):
+            return materialize(rows)
+
     try:
         with _writing_to(folder):
-            yield
+            yield keep
     finally:
         folder.remove()
 
@@ -76,11 +77,8 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of `step`, and drop the intermediate tables that it needed."""
-    outer = _scoped_folder.get()
-    with scratch_scope(spark):
-        rows = step()
-        with _writing_to(outer):
-            return materialize(rows)
+    with scratch_scope(spark) as keep:
+        return keep(step())
 
 
 def release(*tables: DataFrame) -> None:

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.operators.graph import components, girvan_newman, louvain, paths
+from footfall.operators.graph import components, girvan_newman, groups, louvain, paths
 from footfall.operators.graph.components import Graph, connected_components
 from footfall.operators.graph.girvan_newman import GirvanNewman
+from footfall.operators.graph.path_table import PathTable
 from footfall.operators.graph.traversal import Subgraph
 from footfall.plans import graph as queries
 from footfall.plans.graph_sql import COVISIT_EDGES
@@ -65,6 +66,39 @@ def test_the_search_in_a_task_matches_the_definition(links):
     assert flows / 2 == pytest.approx([float(x) for x in brute_force.betweenness(links).values()])
 
 
+def assert_table_cuts_like_fresh_searches(links: list[tuple[int, int]]) -> None:
+    src, dst = np.array(sorted(links)).T
+    paths_of_all, alive = PathTable(src, dst), np.arange(len(src))
+    while len(alive):
+        graph = Subgraph(src[alive], dst[alive], dst.max() + 1)
+        scores = graph.link_flows(np.flatnonzero(graph.degree)) / 2
+        first_top = np.flatnonzero(np.isclose(scores, scores.max(), rtol=1e-11, atol=0))[0]
+        assert paths_of_all.cut_top(alive) == (first_top, pytest.approx(scores.max(), rel=1e-11))
+        alive = np.delete(alive, first_top)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=40)
+@given(st.sets(st.sampled_from(list(combinations(range(12), 2))), min_size=1))
+def test_a_mended_table_agrees_with_a_new_search(links):
+    assert_table_cuts_like_fresh_searches(links)
+
+
+def test_a_table_keeps_the_ties_of_a_torus():
+    cells = np.arange(121).reshape(11, 11)
+    links = [sorted(ends) for n in (0, 1) for ends in zip(cells.flat, np.roll(cells, 1, n).flat)]
+    assert_table_cuts_like_fresh_searches(links)
+
+
+def test_symmetric_links_tie_even_at_a_betweenness_above_ten_thousand():
+    """Each diamond of a ring is three parallel paths, so shares are thirds and sums inexact."""
+    hubs, rng = np.arange(0, 4 * 151, 4), np.random.default_rng(0)
+    diamonds = zip(hubs, np.roll(hubs, -1))
+    links = [(end, ends[0] + n) for ends in diamonds for end in ends for n in (1, 2, 3)]
+    src, dst = np.array(sorted(map(sorted, rng.permutation(4 * 151)[np.array(links)].tolist()))).T
+    place, score = PathTable(src, dst).cut_top(np.arange(len(src)))
+    assert place == 0 and score > 10_000
+
+
 def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     links = list(pairwise(f"p{n:03}" for n in range(200))) + [("hub", f"s{n}") for n in range(100)]
@@ -91,6 +125,24 @@ def test_shortest_paths(spark, search_route):
     assert_same_rows(paths.shortest_paths(graph_of(spark, MIXED)), expected)
 
 
+def test_paths_from_chosen_roots(spark, search_route):
+    found, arcs = brute_force.all_paths(MIXED), MIXED + [(b, a) for a, b in MIXED]
+    expected = []
+    for (root, end), (distance, n_paths) in found.items():
+        if root in "aADG1😀":
+            nearer = [b for a, b in arcs if a == end and found[root, b][0] < distance]
+            expected.append((root, end, distance, n_paths, min(nearer, default=None)))
+    roots = table(spark, zip("aADG1😀a?"), "vertex string")
+    assert_same_rows(paths.paths_from(graph_of(spark, MIXED), roots), expected)
+
+
+def test_a_grouping_scores_as_the_same_partition_does_in_the_trace(spark):
+    grouping = table(spark, zip("abcdef", "xxxyyy"), "vertex string, group string")
+    share = float(brute_force.girvan_newman(TRIANGLES)[0].remaining_score / 2)
+    found = groups.remaining_scores(graph_of(spark, TRIANGLES), grouping)
+    assert_same_rows(found, [("x", 3, 3, share), ("y", 3, 3, share)])
+
+
 def test_sampled_betweenness_is_close_in_a_large_component(spark):
     graph = graph_of(spark, clustered(300, seed=1) + MIXED)
     exact = {(a, b): score for a, b, score in rows_of(paths.link_betweenness(graph))}
@@ -101,9 +153,13 @@ def test_sampled_betweenness_is_close_in_a_large_component(spark):
     assert 1 < sum(error for error, _ in errors) <= 0.3 * sum(exact.values())
 
 
-@pytest.mark.parametrize("max_piece_links", [1000, 6], ids=["in tasks", "first cuts by joins"])
-def test_every_cut_matches_a_single_process(spark, monkeypatch, max_piece_links):
-    monkeypatch.setattr(girvan_newman, "MAX_PIECE_LINKS", max_piece_links)
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [("MAX_PIECE_LINKS", 1000), ("TABLE_WORK", 10), ("MAX_PIECE_LINKS", 6)],
+    ids=["in tasks", "with tables", "first cuts by joins"],
+)
+def test_every_cut_matches_a_single_process(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(girvan_newman, limit, value)
     links = MIXED + links_of("AH")
     trace = GirvanNewman(graph_of(spark, links)).trace()
     assert_same_rows(trace, trace_rows(brute_force.girvan_newman(links)))
@@ -116,9 +172,14 @@ def test_the_two_scores_can_prefer_different_partitions(spark):
     assert set(by_remaining) == {frozenset("ac"), frozenset("bd"), frozenset("e")}
 
 
-@pytest.mark.parametrize("max_task_links", [10_000, 100], ids=["in tasks", "first moves by joins"])
-def test_merged_communities_are_connected_and_nearly_as_good(spark, monkeypatch, max_task_links):
-    monkeypatch.setattr(louvain, "MAX_TASK_LINKS", max_task_links)
+def test_merging_by_joins_gives_the_same_partition_as_in_tasks(spark, monkeypatch):
+    graph = graph_of(spark, clustered(5, seed=3) + MIXED)
+    in_tasks = rows_of(louvain.louvain_communities(graph))
+    monkeypatch.setattr(louvain, "MAX_TASK_LINKS", 40)
+    assert rows_of(louvain.louvain_communities(graph)) == in_tasks
+
+
+def test_merged_communities_are_connected_and_nearly_as_good(spark):
     links = clustered(30, seed=2) + MIXED
     graph = graph_of(spark, links)
     members = rows_of(louvain.louvain_communities(graph))
@@ -163,6 +224,18 @@ def test_best_modularity_of_the_sample_graph(spark, folder, steps):
     assert_same_rows(queries.communities_best_modularity(spark, folder), expected)
 
 
+def test_merged_communities_of_the_sample_graph(spark, folder, links, steps):
+    parts = parts_of(rows_of(queries.communities_large_graph(spark, folder)))
+    uncut = brute_force.modularity(links, brute_force.components(links))
+    by_cutting = max(step.modularity for step in steps)
+    assert brute_force.modularity(links, parts) >= uncut + 0.95 * (by_cutting - uncut)
+
+
+def test_estimated_betweenness_is_exact_in_the_small_sample_graph(spark, folder, links):
+    expected = [(*link, float(score)) for link, score in brute_force.betweenness(links).items()]
+    assert_same_rows(queries.edge_betweenness_estimate(spark, folder).drop("n_members"), expected)
+
+
 def test_profiles_of_the_sample_graph(spark, folder, links, steps):
     visits = rows_of(run_sql(DISTINCT_VISITS, folder))
     expected = []
