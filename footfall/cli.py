@@ -9,23 +9,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from footfall.jobs import graph, ingest, itemsets, ratings, reviews, streams
+from footfall.jobs import graph, ingest, itemsets, ratings, refresh, reviews, streams
 from footfall.plans.catalog import run_query
 from footfall.session import build_session
 
 JOBS: dict[str, Callable] = {
     "review-summary": reviews.review_summary,
     "partition-loads": reviews.partition_loads,
+    "stored-profile": reviews.stored_profile,
     "city-stars": reviews.city_stars,
     "load-reviews": ingest.load_reviews,
     "load-ratings": ingest.load_ratings,
+    "load-visits": ingest.load_visits,
     "merge-catalog": ingest.merge_catalog,
     "merge-ratings": ingest.merge_ratings,
     "merge-review-stats": ingest.merge_review_stats,
     "frequent-sets": itemsets.frequent_sets,
     "active-user-sets": itemsets.active_user_sets,
+    "recommend-by-rules": itemsets.recommend_by_rules,
     "similar-businesses": ratings.similar_businesses,
+    "refresh-similar": refresh.refresh_similar,
     "predict": ratings.predict,
+    "fold-in": refresh.fold_in_ratings,
     "betweenness": graph.betweenness,
     "communities": graph.communities,
     "follow": streams.follow,
@@ -56,6 +61,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, type=parameter.annotation)
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")
+    elif parameter.annotation == Sequence[str]:
+        command.add_argument(option, nargs="+", default=parameter.default)
     else:
         hint = "default: %(default)s"
         command.add_argument(

@@ -1,5 +1,7 @@
 """Reports on the user graph, from CSV files of visits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ def betweenness(
     output_path: str,
     min_shared: int = MIN_SHARED,
     multi_line: bool = False,
+    headers: Sequence[str] = files.HEADERS,
 ) -> DataFrame:
     """Write every link and its betweenness, highest first, as lines like `('a', 'b'), 4.0`."""
-    scores = materialize(link_betweenness(_user_graph(spark, visits_path, min_shared, multi_line)))
+    graph = _user_graph(files.read_visits(spark, visits_path, multi_line, headers), min_shared)
+    scores = materialize(link_betweenness(graph))
     shown = F.round("betweenness", SCORE_DECIMALS)
     line = F.concat_ws(", ", quoted_tuple(F.array(*ENDS)), plain_number(shown))
     sinks.write_text(scores, output_path, line, [shown.desc(), *ENDS])
@@ -38,6 +42,7 @@ def communities(
     score: str = "remaining_score",
     min_shared: int = MIN_SHARED,
     multi_line: bool = False,
+    headers: Sequence[str] = files.HEADERS,
 ) -> DataFrame:
     """Write the Girvan-Newman communities, smallest first, as lines like `'a', 'b'`.
 
@@ -45,7 +50,7 @@ def communities(
     """
     if score not in SCORES:
         raise ValueError(f"score must be one of {SCORES}")
-    graph = _user_graph(spark, visits_path, min_shared, multi_line)
+    graph = _user_graph(files.read_visits(spark, visits_path, multi_line, headers), min_shared)
     members = materialize(GirvanNewman(graph).communities(score))
     lists = members.groupBy("n_members", "community").agg(F.collect_list("vertex").alias("ids"))
     line = quoted_list(F.sort_array("ids"))
@@ -53,6 +58,5 @@ def communities(
     return members
 
 
-def _user_graph(spark: SparkSession, path: str, min_shared: int, multi_line: bool) -> Graph:
-    baskets = Sets.of(files.read_visits(spark, path, multi_line), "user_id", "business_id")
-    return Graph.of_overlaps(baskets, min_shared)
+def _user_graph(visits: DataFrame, min_shared: int) -> Graph:
+    return Graph.of_overlaps(Sets.of(visits, "user_id", "business_id"), min_shared)

@@ -4,13 +4,19 @@ Every job may be stopped and run again. An export is recognised by its content,
 most once. Rejected lines go to a quarantine table, each with its reason.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import dictionaries, merging, parsing
 from footfall.operators.cleaning import PAIR, current_listings, standing_ratings
-from footfall.sources import files
+from footfall.operators.ranking import number_rows
+from footfall.sources import files, schemas
 from footfall.sources.versioned import VersionedTable
+from footfall.workspace import materialize
+
+Parser = Callable[[DataFrame], DataFrame]
 
 _REVIEW = (
     "review_id long, user_id string, business_id string, stars double, "
@@ -23,7 +29,22 @@ _LISTING_VALUES = ("business_name", "city", "stars", "review_count")
 
 # A JSON line without usable stars still describes a review or a business; a rating does not.
 _JSON_FAULTS = ("blank", "malformed", "missing_id")
-_RATING_FAULTS = (*_JSON_FAULTS, "bad_stars")
+_FAULTS: dict[Parser, tuple[str, ...]] = {
+    parsing.parse_reviews: _JSON_FAULTS,
+    parsing.parse_businesses: _JSON_FAULTS,
+    parsing.parse_ratings: (*_JSON_FAULTS, "bad_stars"),
+}
+
+
+def export_id(lines: DataFrame, ordered: bool = False) -> str:
+    """A fingerprint of raw lines that does not depend on their files, nor unless asked on order."""
+    hashes = lines.select(F.xxhash64("raw_line").alias("hash"))
+    if ordered:
+        numbered = lines.select("line_no", F.xxhash64("raw_line").alias("hash"))
+        in_order = number_rows(numbered, ["line_no"], "no")
+        hashes = in_order.select(F.xxhash64("no", "hash").alias("hash"))
+    n_lines, digest = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38, 0)"))).first()
+    return f"{n_lines}-{int(digest or 0) % 2**64:016x}"
 
 
 def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -35,23 +56,43 @@ def load_reviews(
     spark: SparkSession, export_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Append a JSON export of reviews to a typed table."""
-    lines = parsing.parse_reviews(files.read_lines(spark, export_path))
-    return _append(lines, _JSON_FAULTS, VersionedTable(spark, table_path, _REVIEW), quarantine_path)
+    lines, table = files.read_lines(spark, export_path), VersionedTable(spark, table_path, _REVIEW)
+    return _append(lines, parsing.parse_reviews, table, quarantine_path)
 
 
 def load_ratings(
     spark: SparkSession, export_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Append CSV files of ratings, with any line ends and repeated headers, to a typed table."""
-    lines = parsing.parse_ratings(files.read_lines(spark, export_path))
-    table = VersionedTable(spark, table_path, _RATING)
-    return _append(lines, _RATING_FAULTS, table, quarantine_path)
+    lines, table = files.read_lines(spark, export_path), VersionedTable(spark, table_path, _RATING)
+    return _append(lines, parsing.parse_ratings, table, quarantine_path)
+
+
+def load_visits(
+    spark: SparkSession,
+    export_path: str,
+    output_path: str,
+    headers: Sequence[str] = files.HEADERS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Append CSV files of visits, without any of their `headers`, to the typed table `visits`.
+
+    Rows that lack an id go to the table `rejected` beside it.
+    """
+    rows = materialize(files.read_visit_rows(spark, export_path, multi_line))
+    rows = rows.where(~files.is_header(headers, *map(F.col, PAIR)))
+    export = export_id(rows.select(F.to_json(F.struct(*PAIR)).alias("raw_line")))
+    is_complete = F.isnotnull("user_id") & F.isnotnull("business_id")
+    for name, wanted in ("rejected", ~is_complete), ("visits", is_complete):
+        table = VersionedTable(spark, f"{output_path}/{name}", schemas.VISITS.toDDL())
+        table.write_once(rows.where(wanted), export)
+    return table.read_all()
 
 
 def load_businesses(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Append JSON listings, given as `line_no, raw_line`, to a typed table."""
     table = VersionedTable(lines.sparkSession, table_path, f"line_no long, {_LISTING}")
-    return _append(parsing.parse_businesses(lines), _JSON_FAULTS, table, quarantine_path)
+    return _append(lines, parsing.parse_businesses, table, quarantine_path)
 
 
 class Catalog:
@@ -67,10 +108,10 @@ class Catalog:
 
     def merge(self, lines: DataFrame, quarantine_path: str) -> DataFrame:
         """Upsert JSON listings, given as `line_no, raw_line`; return the catalog with outcomes."""
-        accepted, _ = _screen(parsing.parse_businesses(lines), _JSON_FAULTS, quarantine_path)
+        export = export_id(lines, ordered=True)
+        accepted = _screen(lines, parsing.parse_businesses, export, quarantine_path)
         newer = current_listings(accepted, *_LISTING_VALUES)
-        merged = merging.upsert(self.table.read(), newer, ["business_id"])
-        self.table.write(merged, self.table.latest_version() + 1)
+        self.table.write_once(merging.upsert(self.table.read(), newer, ["business_id"]), export)
         return self.table.read()
 
 
@@ -83,17 +124,17 @@ class Ratings:
 
     def create(self, ratings: DataFrame) -> None:
         """Start from the standing ratings, unless the table exists already."""
-        self._upsert(ratings, 0)
+        self.table.write(self._with(ratings), 0)
 
     def merge(self, lines: DataFrame, quarantine_path: str) -> DataFrame:
         """Upsert CSV lines, given as `line_no, raw_line`; return the table with outcomes."""
-        accepted, _ = _screen(parsing.parse_ratings(lines), _RATING_FAULTS, quarantine_path)
-        self._upsert(accepted, self.table.latest_version() + 1)
+        export = export_id(lines, ordered=True)
+        accepted = _screen(lines, parsing.parse_ratings, export, quarantine_path)
+        self.table.write_once(self._with(accepted), export)
         return self.table.read()
 
-    def _upsert(self, ratings: DataFrame, version: int) -> None:
-        old = self.table.read(version - 1)
-        self.table.write(merging.upsert(old, standing_ratings(ratings), PAIR, ["stars"]), version)
+    def _with(self, ratings: DataFrame) -> DataFrame:
+        return merging.upsert(self.table.read(), standing_ratings(ratings), PAIR, ["stars"])
 
 
 class BusinessStats:
@@ -109,7 +150,7 @@ class BusinessStats:
     def merge(self, lines: DataFrame) -> DataFrame:
         """Add a JSON export, given as `raw_line`; return the counts and `mean_stars`."""
         reviews = parsing.extract_fields(lines, "business_id string, stars double")
-        self.table.write_once(merging.add_reviews(self.table.read(), reviews), _export_id(lines))
+        self.table.write_once(merging.add_reviews(self.table.read(), reviews), export_id(lines))
         mean = F.try_divide("star_sum", "n_starred").alias("mean_stars")
         return self.table.read().select("business_id", "n_reviews", "n_new", mean)
 
@@ -149,26 +190,17 @@ def export_matrix(ratings: DataFrame, test_pairs: DataFrame, output_path: str) -
     return ratings.sparkSession.read.schema(cells.schema).parquet(f"{output_path}/cells")
 
 
-def _append(
-    parsed: DataFrame, faults: tuple[str, ...], table: VersionedTable, quarantine_path: str
-) -> DataFrame:
-    table.write_once(*_screen(parsed, faults, quarantine_path))
+def _append(lines: DataFrame, parse: Parser, table: VersionedTable, quarantine: str) -> DataFrame:
+    export = export_id(lines)
+    table.write_once(_screen(lines, parse, export, quarantine), export)
     return table.read_all()
 
 
-def _screen(parsed: DataFrame, faults: tuple[str, ...], path: str) -> tuple[DataFrame, str]:
-    """Quarantine the lines with one of `faults`; return the usable ones and the export's id."""
-    export_id = _export_id(parsed)
-    rejected = parsed.where(F.col("status").isin(*faults)).withColumns(
-        {"export_id": F.lit(export_id), "reason": F.col("status")}
-    )
-    quarantine_table(parsed.sparkSession, path).write_once(rejected, export_id)
-    return parsed.where(~F.col("status").isin("header", *faults)), export_id
-
-
-def _export_id(lines: DataFrame) -> str:
-    """A fingerprint of the lines that does not depend on their order or their files."""
-    n_lines, digest = lines.agg(
-        F.count("*"), F.sum(F.xxhash64("raw_line").cast("decimal(38, 0)"))
-    ).first()
-    return f"{n_lines}-{int(digest or 0) % 2**64:016x}"
+def _screen(lines: DataFrame, parse: Parser, export: str, quarantine: str) -> DataFrame:
+    """Parse the lines once, quarantine those with a fault, and return the usable ones."""
+    parsed, is_faulty = parse(lines), F.col("status").isin(*_FAULTS[parse])
+    parsed = materialize(parsed.withColumn("raw_line", F.when(is_faulty, F.col("raw_line"))))
+    reasons = {"export_id": F.lit(export), "reason": F.col("status")}
+    rejected = parsed.where(is_faulty).withColumns(reasons)
+    quarantine_table(lines.sparkSession, quarantine).write_once(rejected, export)
+    return parsed.where(~is_faulty & (F.col("status") != "header"))

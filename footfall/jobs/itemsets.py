@@ -1,14 +1,18 @@
-"""Itemset reports from CSV files of visits."""
+"""Itemset reports and recommendations from CSV files of visits."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import quoted_tuple
+from footfall.operators import itemsets
 from footfall.operators.baskets import of_busy_keys
-from footfall.operators.itemsets import two_pass_itemsets
+from footfall.operators.cleaning import PAIR
 from footfall.operators.joins import union_all
 from footfall.operators.overlap import Sets
 from footfall.sources import files, sinks
+from footfall.workspace import materialize
 
 # For each case: the column that holds the items, and the column that names their basket.
 CASES = {1: ("business_id", "user_id"), 2: ("user_id", "business_id")}
@@ -22,11 +26,12 @@ def frequent_sets(
     output_path: str,
     chunks: int = 1,
     multi_line: bool = False,
+    headers: Sequence[str] = files.HEADERS,
 ) -> DataFrame:
     """Report the sets of businesses (case 1) or users (case 2) that `support` baskets contain."""
     if case not in CASES:
         raise ValueError(f"case must be one of {sorted(CASES)}")
-    items = Sets.of(files.read_visits(spark, visits_path, multi_line), *CASES[case])
+    items = Sets.of(files.read_visits(spark, visits_path, multi_line, headers), *CASES[case])
     return _mine_and_report(items, support, chunks, output_path)
 
 
@@ -38,15 +43,35 @@ def active_user_sets(
     output_path: str,
     chunks: int = 1,
     multi_line: bool = False,
+    headers: Sequence[str] = files.HEADERS,
 ) -> DataFrame:
     """Report the sets of businesses frequent among the users with more than `threshold` visits."""
-    visits = of_busy_keys(files.read_visits(spark, visits_path, multi_line), "user_id", threshold)
-    return _mine_and_report(Sets.of(visits, *CASES[1]), support, chunks, output_path)
+    visits = files.read_visits(spark, visits_path, multi_line, headers)
+    items = Sets.of(of_busy_keys(visits, "user_id", threshold), *CASES[1])
+    return _mine_and_report(items, support, chunks, output_path)
+
+
+def recommend_by_rules(
+    spark: SparkSession,
+    support: int,
+    confidence: float,
+    visits_path: str,
+    output_path: str,
+    multi_line: bool = False,
+    headers: Sequence[str] = files.HEADERS,
+) -> DataFrame:
+    """Write, as Parquet, the businesses that association rules suggest for each user's basket."""
+    items = Sets.of(files.read_visits(spark, visits_path, multi_line, headers), *CASES[1])
+    frequent = itemsets.frequent_itemsets(items, support)
+    rules = itemsets.derive_rules(frequent, items.popularity.count(), confidence)
+    suggested = materialize(itemsets.apply_rules(items, rules).toDF(*PAIR, "n_rules", "confidence"))
+    suggested.write.parquet(output_path)
+    return suggested
 
 
 def _mine_and_report(items: Sets, support: int, chunks: int, path: str) -> DataFrame:
     """Write two sections with one set per line, by size and members; return the frequent sets."""
-    candidates, frequent = two_pass_itemsets(items, support, chunks)
+    candidates, frequent = itemsets.two_pass_itemsets(items, support, chunks)
     sections = {"Candidates:": candidates, "\nFrequent Itemsets:": frequent}
     lines = []
     for number, (title, sets) in enumerate(sections.items()):

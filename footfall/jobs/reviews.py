@@ -47,6 +47,25 @@ def partition_loads(
     return loads
 
 
+def stored_profile(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Write one JSON object with the lines in each partition of an export, read just as it lies.
+
+    Returns the lines of each file, their ratio to the mean, and the partitions that hold them.
+    """
+    lines = files.read_lines(spark, reviews_path)
+    n_partitions = lines.rdd.getNumPartitions()
+    places = lines.select("_metadata.file_path", F.spark_partition_id())
+    loads = materialize(places.toDF("file", "partition_no").groupBy("file", "partition_no").count())
+    loads = loads.withColumnRenamed("count", "n_items")
+
+    every = spark.range(n_partitions).toDF("partition_no").join(loads, "partition_no", "left")
+    totals = every.groupBy("partition_no").agg(F.zeroifnull(F.sum("n_items")).alias("n_items"))
+    n_items = F.sort_array(F.collect_list(F.struct("*")))["n_items"].alias("n_items")
+    n_partition = F.lit(n_partitions).alias("n_partition")
+    sinks.write_json(totals.agg(n_partition, n_items), output_path)
+    return reviews.file_profile(loads).select("*", n_partition)
+
+
 def city_stars(
     spark: SparkSession,
     reviews_path: str,

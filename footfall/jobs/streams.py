@@ -1,11 +1,17 @@
 """Following a stream of user ids."""
 
+import logging
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.streaming import arrivals, membership, windows
-from footfall.streaming.sources import arrival_stream
+from footfall.streaming.base import StreamJob
+from footfall.streaming.receiver import ReceiverLog
+from footfall.streaming.sources import arrival_stream, is_socket, line_stream
 
 KINDS = {
+    "receiver": ReceiverLog,
     "bloom": membership.FalsePositiveLog,
     "flajolet-martin": windows.DistinctEstimateLog,
     "reservoir": arrivals.ReservoirLog,
@@ -15,7 +21,10 @@ KINDS = {
     "new-users": membership.NewUsersFilter,
     "heavy-users": arrivals.HeavyUsers,
 }
+KINDS_WITH_LATENESS = ("flajolet-martin", "sender-time")
 STOPS = ("never", "caught-up", "ended")
+# A running job is asked this often, in seconds, whether silence has left it something to log.
+TICK_SECONDS = 1
 
 
 def follow(
@@ -27,20 +36,53 @@ def follow(
     file_format: str = "parquet",
     files_per_batch: int = 1000,
     interval: str = "10 seconds",
+    lateness: int = 60,
+    silent_intervals: int = 6,
 ) -> DataFrame:
     """Run a streaming job on a folder of arrivals, or on socket://HOST:PORT.
 
-    The kinds are bloom, flajolet-martin, reservoir, archive, sender-time, distinct-sketch,
-    new-users and heavy-users. The job keeps its log and state in `folder` and resumes from there.
-    It stops `never`, or when it has `caught-up` with the source, or when the source has `ended`
-    for good, in which case it also logs the intervals that were still open.
+    The kinds are receiver, bloom, flajolet-martin, reservoir, archive, sender-time,
+    distinct-sketch, new-users and heavy-users. The job keeps its log and state in `folder` and
+    resumes from there. It stops `never`, or when it has `caught-up` with the source, or when the
+    source has `ended` for good, in which case it also logs the intervals that were still open.
+
+    The lines of a socket first pass a receiver, which numbers them and logs up to
+    `silent_intervals` without any. Exact windows are logged `lateness` seconds after their end;
+    how many arrivals came later still is reported.
     """
     if kind not in KINDS or stop not in STOPS:
         raise ValueError(f"kind must be one of {list(KINDS)} and stop one of {list(STOPS)}")
-    job = KINDS[kind](spark, folder)
-    stream = arrival_stream(spark, source, file_format, files_per_batch)
-    if stop == "never":
-        job.start(stream, interval).awaitTermination()
+    steps = []
+    if kind == "receiver" or is_socket(source):
+        own_folder = folder if kind == "receiver" else f"{folder}/receiver"
+        receiver = ReceiverLog(spark, own_folder, silent_intervals=silent_intervals)
+        steps.append((receiver, line_stream(spark, source, file_format, files_per_batch)))
+        stream = receiver.arrivals()
     else:
-        job.catch_up(stream)
-    return job.close().result() if stop == "ended" else job.result()
+        stream = arrival_stream(spark, source, file_format, files_per_batch)
+    if kind != "receiver":
+        options = {"lateness": lateness} if kind in KINDS_WITH_LATENESS else {}
+        steps.append((KINDS[kind](spark, folder, **options), stream))
+
+    if stop == "never":
+        _run_until_stopped(steps, interval)
+    for job, stream in steps:
+        if stop != "never":
+            job.catch_up(stream)
+        if stop == "ended":
+            job.close()
+    if kind in KINDS_WITH_LATENESS and job.n_late:
+        logging.getLogger(__name__).warning("%d arrivals came too late for the log", job.n_late)
+    return job.result()
+
+
+def _run_until_stopped(steps: list[tuple[StreamJob, DataFrame]], interval: str) -> None:
+    """Run jobs side by side until one of them is stopped or fails."""
+    with ExitStack() as running:
+        queries = []
+        for job, stream in steps:
+            queries.append(job.start(stream, interval))
+            running.callback(queries[-1].stop)
+        while not any(query.awaitTermination(TICK_SECONDS) for query in queries):
+            for job, _ in steps:
+                job.tick()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.cleaning import current_listings, without_nulls
 from footfall.operators.joins import SideTable, lookup
 from footfall.operators.overlap import KEYS, Sets, in_id_order
-from footfall.operators.ranking import top_k_per_group
+from footfall.operators.ranking import number_within, top_k_per_group
 from footfall.workspace import materialize
 
 BUSINESS_PAIR = ["business_id_1", "business_id_2"]
@@ -15,12 +15,27 @@ BUSINESS_PAIR = ["business_id_1", "business_id_2"]
 def build_baskets(rows: DataFrame, key: str, member: str) -> DataFrame:
     """Per key: `n_rows`, repeats included, and its distinct `members` in ascending order.
 
-    A basket is one row, so this is for export. The mining operators work on the unfolded rows.
+    A basket is one row, so this is for export, and `basket_pages` for baskets of any size. The
+    mining operators work on the unfolded rows.
     """
     members = F.sort_array(F.collect_set(member)).alias("members")
     return rows.groupBy(key).agg(F.count("*").alias("n_rows"), members)
 
 
+def basket_pages(rows: DataFrame, key: list[str], member: str, page_size: int) -> DataFrame:
+    """Each key's distinct `members` in ascending order, in pages numbered from 1, and `n_members`.
+
+    A basket is numbered across as many tasks as it needs.
+    """
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    numbered = number_within(rows.select(*key, member).distinct(), key, [member], "place")
+    sizes = numbered.groupBy(*key).agg(F.count("*").alias("n_members"))
+    page_no = F.expr(f"(place - 1) div {page_size} + 1 AS page_no")
+    members = F.sort_array(F.collect_list(member)).alias("members")
+    return lookup(numbered.groupBy(*key, page_no).agg(members), sizes, key)
+
+
 def of_busy_keys(rows: DataFrame, key: str, threshold: int) -> DataFrame:
     """The rows of the keys that have more than `threshold` rows, repeats included."""
     busy = rows.groupBy(key).count().where(F.col("count") > threshold)

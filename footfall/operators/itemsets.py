@@ -10,8 +10,8 @@ baskets, so branches are small and are mined side by side. A branch that is too
 split into the branches of its next item.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import utf8_byte_sum
-from footfall.operators.joins import lookup, spread, union_all
+from footfall.operators.branches import Branch, Found
+from footfall.operators.joins import lookup, spread, tiled_join, union_all
 from footfall.operators.overlap import Sets
 from footfall.workspace import materialize
 
@@ -29,32 +30,46 @@ MAX_BRANCH_ITEMS = 100_000
 _BRANCH = ["prefix", "min_support"]
 _OUTPUT_BATCH_ROWS = 10_000
 
+Search = Callable[[Branch], Iterator[Found]]
+
 
 def frequent_itemsets(items: Sets, min_support: int | Callable[[Column], Column]) -> DataFrame:
     """Every set of `items`, sorted, whose `support` is at least `min_support` baskets.
 
     `min_support` may be a function of the item, if items that share a basket get the same value.
     """
-    if not callable(min_support) and min_support < 1:
-        raise ValueError("min_support must be at least 1")
-    need = min_support if callable(min_support) else lambda item: F.lit(min_support)
+    found = _mine(items, min_support, Branch.frequent_sets)
+    return _sorted(found.where("support >= min_support"), "support")
 
-    pairs = materialize(items.pairs_sharing(need(F.col("key"))))
-    singles = items.sizes.where(F.col("size") >= need(F.col("key")))
-    found = [
-        singles.select(F.array("key").alias("items"), F.col("size").alias("support")),
-        pairs.select(F.array("key_a", "key_b").alias("items"), F.col("n_shared").alias("support")),
-    ]
 
-    rarest_first = F.sort_array(F.collect_list(F.struct("size_b", "key_b")))["key_b"]
-    tails = (
-        items.common_members(pairs.select("key_a", "key_b", "size_b"))
-        .groupBy("key_a", "member")
-        .agg(rarest_first.alias("tail"), F.lit(1).alias("weight"))
-        .withColumns({"prefix": F.array("key_a"), "min_support": need(F.col("key_a"))})
+def counted_itemsets(items: Sets, min_support: int) -> DataFrame:
+    """The candidates of the search, frequent or not, with their `support`.
+
+    These are all single items, the frequent pairs, and each larger set in some basket that is the
+    union of two frequent sets which differ only in their most popular item.
+    """
+    return _sorted(_mine(items, min_support, Branch.counted_sets), "support")
+
+
+def closed_itemsets(items: Sets, min_support: int) -> DataFrame:
+    """The frequent sets without a superset of equal support; `is_maximal` if none is frequent.
+
+    Branches list only the sets that are closed within them. If an item from outside extends such a
+    set, then the last such item does so within another branch's prefix, which one grouping shows.
+    """
+    found = _mine(items, min_support, Branch.closed_sets)
+    found = materialize(found.where("support IS NULL OR support >= min_support"))
+    shorter = found.withColumn("item", F.explode(F.slice("items", 1, "n_fixed"))).select(
+        F.array_remove("items", F.col("item")), F.lit(None), "support"
+    )
+    evidence = found.select("items", "support", "extended").union(shorter)
+    return (
+        _sorted(evidence, "support", "extended")
+        .groupBy("items")
+        .agg(F.max("support").alias("support"), F.max("extended").alias("extended"))
+        .where("extended < support")
+        .select("items", "support", (F.col("extended") == 0).alias("is_maximal"))
     )
-    found.extend(_mine_branches(tails))
-    return union_all(found).withColumn("items", F.sort_array("items"))
 
 
 def chunk_candidates(items: Sets, min_support: int, chunks: int) -> DataFrame:
@@ -85,68 +100,24 @@ def chunk_candidates(items: Sets, min_support: int, chunks: int) -> DataFrame:
 
 
 def count_support(items: Sets, wanted: DataFrame) -> DataFrame:
-    """The `support` of each different array of distinct `items` in `wanted`, if it has any.
-
-    Only the baskets of a set's rarest item are checked for the other items.
-    """
-    items = Sets(materialize(items.rows))
-    numbered = wanted.select("items").distinct().withColumn("id", F.monotonically_increasing_id())
-    numbered = materialize(numbered)
-    parts = numbered.select("id", F.explode("items").alias("key"))
-    rarest = materialize(
-        lookup(parts, items.sizes, "key", "left")
-        .groupBy("id")
-        .agg(
-            F.min(F.struct(F.zeroifnull("size").alias("size"), "key")).alias("rarest"),
-            (F.count("*") - 1).alias("n_others"),
-        )
-        .select("id", "n_others", "rarest.*")
-        .where(F.col("size") > 0)
-    )
-    alone = rarest.where(F.col("n_others") == 0).select("id", F.col("size").alias("support"))
-    others = parts.join(rarest, ["id", "key"], "left_anti")
-    together = (
-        spread(rarest.where(F.col("n_others") > 0), "id")
-        .join(items.rows, "key")
-        .select("id", "n_others", "member")
-        .join(others, "id")
-        .join(items.rows, ["key", "member"], "left_semi")
-        .groupBy("id", "n_others", "member")
-        .count()
-        .where(F.col("count") == F.col("n_others"))
-        .groupBy("id")
-        .agg(F.count("*").alias("support"))
-    )
-    return numbered.join(alone.union(together), "id").select("items", "support")
+    """The `support` of each different array of distinct `items` in `wanted`, if it has any."""
+    numbered = _numbered(wanted)
+    counts = _containing(items, numbered).groupBy("id").agg(F.count("*").alias("support"))
+    return numbered.join(counts, "id").select("items", "support")
 
 
 def two_pass_itemsets(items: Sets, min_support: int, chunks: int) -> tuple[DataFrame, DataFrame]:
-    """Both passes of SON: the candidate `items`, and the frequent ones with their `support`.
+    """The candidate `items`, and the frequent ones among them with their `support`.
 
-    With one chunk the first pass is exact already. More chunks lower the support within each, which
-    can add exponentially many candidates, and are not needed to spread the work.
+    With one chunk the candidates are the `counted_itemsets`. With more they are those of SON, whose
+    lower support within each chunk can add exponentially many. Neither changes the frequent sets.
     """
     if chunks == 1:
-        frequent = materialize(frequent_itemsets(items, min_support))
-        return frequent.select("items"), frequent
-    candidates = materialize(chunk_candidates(items, min_support, chunks).select("items"))
-    counted = count_support(items, candidates)
-    return candidates, materialize(counted.where(F.col("support") >= min_support))
-
-
-def closed_sets(frequent: DataFrame) -> DataFrame:
-    """The frequent sets without a superset of equal support; `is_maximal` if none is frequent."""
-    frequent = materialize(frequent)
-    extended = (
-        _leave_one_out(frequent)
-        .groupBy(F.col("rest").alias("items"))
-        .agg(F.max("support").alias("extended_support"))
-    )
-    return (
-        frequent.join(extended, "items", "left")
-        .where(F.zeroifnull("extended_support") < F.col("support"))
-        .select("items", "support", F.isnull("extended_support").alias("is_maximal"))
-    )
+        candidates = counted = materialize(counted_itemsets(items, min_support))
+    else:
+        candidates = materialize(chunk_candidates(items, min_support, chunks))
+        counted = materialize(count_support(items, candidates))
+    return candidates.select("items"), counted.where(F.col("support") >= min_support)
 
 
 def derive_rules(frequent: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
@@ -169,14 +140,96 @@ def derive_rules(frequent: DataFrame, n_baskets: int, min_confidence: float) ->
     )
 
 
+def apply_rules(items: Sets, rules: DataFrame) -> DataFrame:
+    """For each basket (`member`), each item (`key`) outside it that some rules lead to.
+
+    Returns their number, `n_rules`, and their highest `confidence`.
+    """
+    rules = materialize(rules.withColumnsRenamed({"antecedent": "items", "consequent": "key"}))
+    numbered = _numbered(rules)
+    consequents = rules.join(numbered, "items").select("id", "key", "confidence")
+    return (
+        lookup(_containing(items, numbered), consequents, "id")
+        .groupBy("member", "key")
+        .agg(F.count("*").alias("n_rules"), F.max("confidence").alias("confidence"))
+        .join(items.rows, ["member", "key"], "left_anti")
+    )
+
+
+def _sorted(found: DataFrame, *figures: str) -> DataFrame:
+    return found.select(F.sort_array("items").alias("items"), *figures)
+
+
+def _numbered(wanted: DataFrame) -> DataFrame:
+    distinct = wanted.select("items").distinct()
+    return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _containing(items: Sets, numbered: DataFrame) -> DataFrame:
+    """Each set's `id` with each basket (`member`) that contains all its `items`.
+
+    Only the baskets of a set's rarest item are checked for the other items.
+    """
+    items = Sets(materialize(items.rows))
+    parts = numbered.select("id", F.explode("items").alias("key"))
+    rarest = materialize(
+        lookup(parts, items.sizes, "key", "left")
+        .groupBy("id")
+        .agg(
+            F.min(F.struct(F.zeroifnull("size").alias("size"), "key"))["key"].alias("key"),
+            (F.count("*") - 1).alias("n_others"),
+        )
+    )
+    possible = tiled_join(rarest, items.rows, ["key"], "id", "member").drop("key")
+    complete = (
+        possible.where("n_others > 0")
+        .join(parts.join(rarest, ["id", "key"], "left_anti"), "id")
+        .join(items.rows, ["key", "member"], "left_semi")
+        .groupBy("id", "n_others", "member")
+        .count()
+        .where(F.col("count") == F.col("n_others"))
+    )
+    return possible.where("n_others = 0").unionByName(complete.drop("count")).drop("n_others")
+
+
 def _leave_one_out(frequent: DataFrame) -> DataFrame:
     """Every way to split a set of two or more items into one `item` and the `rest`."""
     split = frequent.where(F.size("items") > 1).withColumn("item", F.explode("items"))
     return split.select("item", F.array_remove("items", F.col("item")).alias("rest"), "support")
 
 
-def _mine_branches(tails: DataFrame) -> Iterator[DataFrame]:
-    """Tables of the frequent sets made of a branch's prefix and two or more items of a tail."""
+def _mine(items: Sets, min_support: int | Callable[[Column], Column], search: Search) -> DataFrame:
+    """The sets counted outside the branches and those `search` finds in them, rarest item first.
+
+    Each has its `support`, `min_support`, the support of its best known extension as `extended`,
+    and `n_fixed`, how many of its items are not the choice of a search.
+    """
+    if not callable(min_support) and min_support < 1:
+        raise ValueError("min_support must be at least 1")
+    need = min_support if callable(min_support) else lambda item: F.lit(min_support)
+
+    pairs = materialize(items.pairs_sharing(need(F.col("key"))))
+    found = [
+        _settled(items.sizes.select(F.array("key"), "size", need(F.col("key")))),
+        _settled(pairs.select(F.array("key_a", "key_b"), "n_shared", need(F.col("key_a")))),
+    ]
+    entry = F.struct(F.col("size_b").alias("size"), F.col("key_b").alias("item"))
+    tails = (
+        items.common_members(pairs.select("key_a", "key_b", "size_b"))
+        .groupBy("key_a", "member")
+        .agg(F.sort_array(F.collect_list(entry)).alias("tail"), F.lit(1).alias("weight"))
+        .withColumns({"prefix": F.array("key_a"), "min_support": need(F.col("key_a"))})
+    )
+    return union_all([*found, *_mine_branches(tails, search)])
+
+
+def _settled(counted: DataFrame) -> DataFrame:
+    named = counted.toDF("items", "support", "min_support")
+    return named.withColumns({"extended": F.lit(0), "n_fixed": F.size("items")})
+
+
+def _mine_branches(tails: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """Tables of the sets made of a branch's prefix and two or more items of a tail."""
     while True:
         tails = tails.where(F.size("tail") > 1).groupBy(*_BRANCH, "tail")
         tails = materialize(tails.agg(F.sum("weight").alias("weight")))
@@ -186,9 +239,9 @@ def _mine_branches(tails: DataFrame) -> Iterator[DataFrame]:
             .where(F.col("n_items") > MAX_BRANCH_ITEMS)
         )
         if large.isEmpty():
-            yield _mine_in_tasks(tails)
+            yield _mine_in_tasks(tails, search)
             return
-        yield _mine_in_tasks(lookup(tails, large, "prefix", "left_anti"))
+        yield _mine_in_tasks(lookup(tails, large, "prefix", "left_anti"), search)
         found, tails = _split_branches(lookup(tails, large, "prefix", "left_semi"))
         yield found
 
@@ -196,63 +249,41 @@ def _mine_branches(tails: DataFrame) -> Iterator[DataFrame]:
 def _split_branches(tails: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Move each item of a tail into the prefix; return the sets this settles and the new tails."""
     moved = tails.select("*", F.posexplode("tail")).select(
-        F.array_append("prefix", F.col("col")).alias("prefix"),
+        F.array_append("prefix", F.col("col.item")).alias("prefix"),
         "min_support",
         F.slice("tail", F.col("pos") + 2, F.size("tail")).alias("tail"),
         "weight",
     )
     moved = moved.groupBy(*_BRANCH, "tail").agg(F.sum("weight").alias("weight"))
     moved = materialize(moved.withColumn("id", F.monotonically_increasing_id()))
-    cells = moved.select(*_BRANCH, "id", "weight", F.posexplode("tail").alias("pos", "item"))
-    frequent = materialize(
-        cells.groupBy(*_BRANCH, "item")
-        .agg(F.sum("weight").alias("support"))
-        .where(F.col("support") >= F.col("min_support"))
-    )
+    cells = moved.select(*_BRANCH, "id", "weight", F.inline("tail"))
+    counted = materialize(cells.groupBy(*_BRANCH, "item").agg(F.sum("weight").alias("support")))
     shortened = (
-        cells.join(frequent, ["prefix", "item"], "left_semi")
+        cells.join(counted.where("support >= min_support"), ["prefix", "item"], "left_semi")
         .groupBy(*_BRANCH, "id", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "item")))["item"].alias("tail"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "item"))).alias("tail"))
     )
-    settled = frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "support")
-    return settled, shortened
+    sets = F.array_append("prefix", F.col("item"))
+    return _settled(counted.select(sets, "support", "min_support")), shortened
 
 
-def _mine_in_tasks(tails: DataFrame) -> DataFrame:
+def _mine_in_tasks(tails: DataFrame, search: Search) -> DataFrame:
     """Mine branches that were checked to be small, each gathered into one row."""
     gathered = F.collect_list(F.struct("tail", "weight")).alias("tails")
     branches = spread(tails, "prefix").groupBy(*_BRANCH).agg(gathered)
-    schema = f"items {tails.schema['prefix'].dataType.simpleString()}, support long"
-    return branches.mapInArrow(_mine_batches, schema)
+    figures = "support long, extended long, min_support long, n_fixed int"
+    schema = f"items {tails.schema['prefix'].dataType.simpleString()}, {figures}"
+    return branches.mapInArrow(partial(_mine_batches, search), schema)
 
 
-def _mine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mine_batches(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    figures = dict.fromkeys(["support", "extended", "min_support"], pa.int64())
     for batch in batches:
-        schema = pa.schema({"items": batch.schema.field("prefix").type, "support": pa.int64()})
-        found = (row for branch in batch.to_pylist() for row in _eclat(**branch))
+        schema = pa.schema({"items": batch["prefix"].type, **figures, "n_fixed": pa.int32()})
+        found = (
+            (prefix + items, support, extended, min_support, len(prefix))
+            for prefix, min_support, tails in zip(*batch.to_pydict().values())
+            for items, support, extended in search(Branch(tails, min_support))
+        )
         while rows := list(islice(found, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-
-def _eclat(prefix: list, min_support: int, tails: list[dict]) -> Iterator[tuple[list, int]]:
-    """Depth-first search of one branch (Zaki 2000), with an item's tails as the bits of an int."""
-    covers: dict[object, int] = defaultdict(int)
-    weight_digits: dict[int, int] = defaultdict(int)
-    for position, row in enumerate(tails):
-        for item in row["tail"]:
-            covers[item] |= 1 << position
-        for digit in range(row["weight"].bit_length()):
-            weight_digits[digit] |= (row["weight"] >> digit & 1) << position
-
-    pending = [(prefix, list(covers.items()))]
-    while pending:
-        stem, options = pending.pop()
-        for index, (item, cover) in enumerate(options):
-            extensions = []
-            for other, other_cover in options[index + 1 :]:
-                both = cover & other_cover
-                support = sum((both & rows).bit_count() << d for d, rows in weight_digits.items())
-                if support >= min_support:
-                    extensions.append((other, both))
-                    yield [*stem, item, other], support
-            pending.append(([*stem, item], extensions))

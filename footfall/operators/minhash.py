@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import SideTable, suffixed, tiled_join
+from footfall.operators.joins import SideTable, lookup, suffixed, tiled_join
 from footfall.operators.overlap import KEYS, SIZES, Sets, in_id_order, jaccard
 from footfall.workspace import materialize
 
@@ -40,6 +40,15 @@ class MinHash:
             .select("band", "keys")
         )
 
+    def bucket_members(self, sets: Sets) -> DataFrame:
+        """The `buckets` with a row per `key`, its bucket's smallest key and the bucket's `size`."""
+        banded = self._banded(materialize(self.signatures(sets)))
+        named = banded.groupBy(*self._bucket).agg(
+            F.min("key").alias("smallest"), F.count("*").alias("size")
+        )
+        members = lookup(banded, named.where("size > 1"), self._bucket)
+        return members.select("band", "smallest", "key", "size")
+
     def candidates(self, sets: Sets) -> DataFrame:
         """The pairs `key_a < key_b` that share a bucket, and `n_bands`, how many they share."""
         fingerprint = F.struct(*(F.xxhash64(F.lit(salt), "signature") for salt in (1, 2)))

@@ -141,5 +141,20 @@ def partition_loads(rows: DataFrame, n_partitions: int) -> DataFrame:
     )
 
 
+def file_profile(loads: DataFrame) -> DataFrame:
+    """From `file, partition_no, n_items` rows: each file's `n_rows`, `skew` and partitions."""
+    entries = F.sort_array(F.collect_list(F.struct("partition_no", "n_items")))
+    mean = loads.agg(F.sum("n_items") / F.count_distinct("file")).scalar()
+    return (
+        loads.groupBy("file")
+        .agg(
+            F.sum("n_items").alias("n_rows"),
+            entries["partition_no"].alias("partition_nos"),
+            entries["n_items"].alias("n_items"),
+        )
+        .withColumn("skew", F.col("n_rows") / mean)
+    )
+
+
 def _listed_cities(businesses: DataFrame) -> DataFrame:
     return without_nulls(businesses, "business_id", "city").select("business_id", "city")

@@ -71,13 +71,13 @@ def tallies(ids: DataFrame, setters: DataFrame, seconds: int) -> DataFrame:
 def running_rates(counts: DataFrame, seconds: int) -> DataFrame:
     """For every interval that `tallies` span: their running sums, the `fpr`, and `is_last`."""
     sums = counts.groupBy("window_end").sum("n_new", "n_told").toDF(*counts.columns)
-    # The window sees one row per interval, however many arrivals there are.
+    # The window sees one row per interval that has arrivals; the gaps are filled after it.
     in_time = Window.orderBy("window_end")
     n_new, n_told = F.sum("n_new").over(in_time), F.sum("n_told").over(in_time)
     is_last = F.lead("window_end").over(in_time).isNull()
     figures = {"n_new": n_new, "n_told": n_told, "fpr": (n_new - n_told) / n_new}
-    intervals = SlidingWindows(seconds, seconds).fill_gaps(sums)
-    return intervals.withColumns(figures | {"is_last": is_last})
+    running = sums.withColumns(figures | {"is_last": is_last})
+    return SlidingWindows(seconds, seconds).fill_gaps(running, repeat=True)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs import ingest as jobs
 from footfall.operators import parsing
 from footfall.operators.dictionaries import build_dictionary
-from footfall.sources.tables import export_lines, read_spread, read_table, read_tables
+from footfall.sources.tables import export_csv, export_lines, read_spread, read_table, read_tables
 from footfall.workspace import scratch_path
 
 
@@ -39,6 +39,13 @@ def load_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_ratings(spark, export, scratch_path(spark, "ratings"), _quarantine(spark))
 
 
+def load_visits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load visit files from two exporters, which name their columns differently, into one table."""
+    export = export_csv(spark, data_dir, "visits", header=["user", "item"])
+    headers = ["user,item", "user_id,business_id"]
+    return jobs.load_visits(spark, export, scratch_path(spark, "visits"), headers, multi_line=True)
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog and merge the newer export into it."""
     catalog = jobs.Catalog(spark, scratch_path(spark, "catalog"))

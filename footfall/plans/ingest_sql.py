@@ -2,6 +2,7 @@
 
 from footfall.plans.inputs_sql import (
     CLEAN_RATINGS,
+    CLEAN_VISITS,
     CURRENT_LISTINGS,
     PARSED_BUSINESSES,
     PARSED_RATINGS,
@@ -33,6 +34,8 @@ SELECT source_table, status, count(*) AS n_lines, min(line_no) AS first_line_no
 FROM statuses GROUP BY ALL
 """
 
+LOAD_VISITS_CSV = f"WITH {CLEAN_VISITS} FROM clean_visits"
+
 LOAD_REVIEWS_JSON = rf"""
 WITH {PARSED_REVIEWS}
 SELECT review_id, user_id, business_id, stars,

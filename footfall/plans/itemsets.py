@@ -32,10 +32,19 @@ def visit_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def visit_basket_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """The same baskets in numbered pages, so that a row stays small however large a basket is."""
+    both_kinds = inputs.visits(spark, data_dir).selectExpr(
+        "stack(2, 'user', user_id, business_id, 'business', business_id, user_id)"
+    )
+    key = ["kind", "basket_id"]
+    return baskets.basket_pages(both_kinds.toDF(*key, "member"), key, "member", page_size)
+
+
 def active_user_baskets(spark: SparkSession, data_dir: str, threshold: int = 12) -> DataFrame:
     """The businesses of each user with more than `threshold` visits, repeats included."""
-    built = baskets.build_baskets(inputs.visits(spark, data_dir), *PAIR)
-    return built.where(F.col("n_rows") > threshold).withColumnRenamed("members", "business_ids")
+    active = baskets.of_busy_keys(inputs.visits(spark, data_dir), "user_id", threshold)
+    return baskets.build_baskets(active, *PAIR).withColumnRenamed("members", "business_ids")
 
 
 def business_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +109,8 @@ def bundle_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_itemsets(spark: SparkSession, data_dir: str, support: int = 10) -> DataFrame:
     """The frequent sets of businesses from which the supports of all others follow."""
-    frequent = itemsets.frequent_itemsets(inputs.visitors(spark, data_dir), support)
-    return itemsets.closed_sets(frequent).withColumnRenamed("items", "business_ids")
+    closed = itemsets.closed_itemsets(inputs.visitors(spark, data_dir), support)
+    return closed.withColumnRenamed("items", "business_ids")
 
 
 def association_rules(
@@ -113,6 +122,14 @@ def association_rules(
     return itemsets.derive_rules(frequent, visitors.popularity.count(), confidence)
 
 
+def basket_recommendations(
+    spark: SparkSession, data_dir: str, support: int = 10, confidence: float = 0.5
+) -> DataFrame:
+    """Run the job that applies those rules to every basket, to suggest businesses to visit."""
+    paths = _report_paths(spark, data_dir)
+    return jobs.recommend_by_rules(spark, support, confidence, *paths, multi_line=True)
+
+
 def _report_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return export_csv(spark, data_dir, "visits"), scratch_path(spark, "itemsets")
 

@@ -133,3 +133,18 @@ SELECT rest AS antecedent, item AS consequent, s.support, s.support / a.support
 FROM splits s JOIN frequent a ON a.items = rest JOIN frequent c ON c.items = [item]
 WHERE confidence >= 0.5
 """
+
+BASKET_RECOMMENDATIONS = f"""
+SELECT basket_id AS user_id, consequent AS business_id, count(*) AS n_rules,
+       max(confidence) AS confidence
+FROM ({VISIT_BASKETS}), ({ASSOCIATION_RULES})
+WHERE kind = 'user' AND list_has_all(members, antecedent) AND NOT list_contains(members, consequent)
+GROUP BY ALL
+"""
+
+VISIT_BASKET_PAGES = f"""
+SELECT kind, basket_id, page_no, members[100 * page_no - 99 : 100 * page_no] AS members, n_members
+FROM (
+    SELECT *, unnest(generate_series(1, (n_members + 99) // 100)) AS page_no FROM ({VISIT_BASKETS})
+)
+"""

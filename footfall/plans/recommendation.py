@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import ratings as jobs
-from footfall.operators import correlation, predictors
+from footfall.jobs.refresh import StoredFactors
+from footfall.operators import correlation, predictors, top_lists
 from footfall.operators.baskets import BUSINESS_PAIR
 from footfall.operators.cleaning import standing_ratings, valid_ratings
 from footfall.operators.factorization import FactorModel, RatingMatrix, search_parameters
 from footfall.operators.overlap import in_id_order
 from footfall.session import concurrently
-from footfall.sources.tables import export_csv, export_json, read_table, read_tables
+from footfall.sources import files
+from footfall.sources.tables import export_csv, export_json, export_lines, read_table, read_tables
 from footfall.workspace import materialize, scratch_path
 
 
@@ -107,6 +109,16 @@ def neighbour_recommendations(spark: SparkSession, data_dir: str, k: int = 5) ->
     return correlation.recommend_from_neighbours(_standing(spark, data_dir), k)
 
 
+def recommendation_ranking_quality(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """How well those lists, and lists of the most rated businesses, find what users later liked."""
+    standing = _standing(spark, data_dir)
+    lists = {
+        "neighbours": correlation.recommend_from_neighbours(standing, k),
+        "popular": top_lists.recommend_popular(standing, k),
+    }
+    return top_lists.list_quality(lists, standing, read_table(spark, data_dir, "test_pairs"), k)
+
+
 def als_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a factor model, store it, and return the vectors as they are read back."""
     path = scratch_path(spark, "model")
@@ -114,6 +126,13 @@ def als_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return FactorModel.load(spark, path).factors
 
 
+def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a factor model, and refit the users who have later ratings without training again."""
+    stored = StoredFactors(spark, scratch_path(spark, "model"))
+    stored.create(read_table(spark, data_dir, "ratings"))
+    return stored.fold_in(files.read_lines(spark, export_lines(spark, data_dir, "rating_lines")))
+
+
 def als_top_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each user, the `k` unrated businesses that a factor model scores highest."""
     ratings = valid_ratings(read_table(spark, data_dir, "ratings"))
@@ -138,10 +157,10 @@ def _standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_prediction_job(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
-    exports = [
-        partial(export_csv, spark, data_dir, "ratings"),
-        partial(export_json, spark, data_dir, "businesses"),
-        partial(export_csv, spark, data_dir, "test_pairs"),
-    ]
+    exports = [partial(export_csv, spark, data_dir, name) for name in ("ratings", "test_pairs")]
+    if case in jobs.CASES_WITH_CATALOG:
+        exports.append(partial(export_json, spark, data_dir, "businesses"))
+    training, test, catalog = [*concurrently(spark, exports), ""][:3]
     output = scratch_path(spark, "predictions")
-    return jobs.predict(spark, *concurrently(spark, exports), case, output, multi_line=True)
+    layout = {"multi_line": True, "numbered": True}
+    return jobs.predict(spark, training, catalog, test, case, output, **layout)

@@ -186,3 +186,34 @@ SELECT user_id,
        business_id, score
 FROM scores ANTI JOIN standing USING (user_id, business_id) QUALIFY place <= 5
 """
+
+RECOMMENDATION_RANKING_QUALITY = f"""
+WITH {CLEAN_RATINGS},
+likes AS (
+    SELECT DISTINCT user_id, business_id
+    FROM test_pairs SEMI JOIN standing USING (user_id)
+    ANTI JOIN standing s USING (user_id, business_id)
+    WHERE stars >= 4 AND business_id IS NOT NULL
+),
+lists AS (
+    SELECT 'neighbours' AS recommender, user_id, business_id, place
+    FROM ({NEIGHBOUR_RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'popular', user_id, business_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n DESC, business_id) AS place
+    FROM (SELECT DISTINCT user_id FROM standing)
+    CROSS JOIN (SELECT business_id, count(*) AS n FROM standing GROUP BY ALL)
+    ANTI JOIN standing USING (user_id, business_id)
+    QUALIFY place <= 5
+),
+users AS (
+    SELECT recommender, count(place) AS hits, count(*) AS n_liked, sum(1 / log2(place + 1)) AS gain
+    FROM likes CROSS JOIN (VALUES ('neighbours'), ('popular')) t(recommender)
+    LEFT JOIN lists USING (recommender, user_id, business_id)
+    GROUP BY recommender, user_id
+),
+ideals AS (SELECT p, sum(1 / log2(p + 1)) OVER (ORDER BY p) AS ideal FROM range(1, 6) t(p))
+SELECT recommender, count(*) AS n_users, sum(hits)::BIGINT AS n_hits, avg(hits) / 5 AS precision,
+       avg(hits / n_liked) AS recall, avg(coalesce(gain, 0) / ideal) AS ndcg
+FROM users JOIN ideals ON p = least(n_liked, 5) GROUP BY recommender
+"""

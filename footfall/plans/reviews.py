@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import in_year
+from footfall.functions.times import in_year, utc_year
 from footfall.jobs import reviews as jobs
 from footfall.operators import reviews
+from footfall.sources import sinks
 from footfall.sources.tables import export_lines, read_table, read_tables
 from footfall.workspace import scratch_path
 
@@ -22,6 +23,17 @@ def partition_load_report(spark: SparkSession, data_dir: str, n_partitions: int
     return jobs.partition_loads(spark, export, scratch_path(spark, "loads"), n_partitions)
 
 
+def stored_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that shows the real skew of an export, here one with a file per year."""
+    year = F.coalesce(utc_year(F.col("reviewed_at")).cast("string"), F.lit("unknown"))
+    by_year = read_table(spark, data_dir, "reviews").withColumn("year", year).repartition("year")
+    export = scratch_path(spark, "reviews")
+    sinks.write_json(by_year, export, folder_by=["year"])
+    profile = jobs.stored_profile(spark, export, scratch_path(spark, "profile"))
+    label = F.regexp_extract("file", r"/year=(\w+)/[^/]*$", 1).alias("file_label")
+    return profile.select(label, "n_rows", "skew", "n_partition", "partition_nos", "n_items")
+
+
 def city_stars_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job that ranks all cities by the mean stars in the review export."""
     return jobs.city_stars(

@@ -4,25 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import ratings as jobs
+from footfall.jobs.refresh import SimilarityIndex
 from footfall.operators import similarity
 from footfall.operators.baskets import BUSINESS_PAIR, listed_pairs
 from footfall.operators.minhash import MinHash
 from footfall.operators.overlap import in_id_order
 from footfall.plans import inputs
-from footfall.sources.tables import export_csv, read_table
+from footfall.sources import files
+from footfall.sources.tables import export_csv, export_lines, read_table
 from footfall.workspace import scratch_path
 
 
 def similar_businesses_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job that finds all pairs of businesses with half their raters in common."""
-    export = export_csv(spark, data_dir, "ratings")
-    return jobs.similar_businesses(spark, export, scratch_path(spark, "similar"), multi_line=True)
+    return _run_similarity_job(spark, data_dir, minhash=False)
 
 
 def lsh_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same job on MinHash candidates only. It may miss a pair, but never adds one."""
-    export, output = export_csv(spark, data_dir, "ratings"), scratch_path(spark, "similar")
-    return jobs.similar_businesses(spark, export, output, minhash=True, multi_line=True)
+    return _run_similarity_job(spark, data_dir, minhash=True)
+
+
+def similar_businesses_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the similar pairs, add the later ratings, and tell which pairs came, stayed or went."""
+    index = SimilarityIndex(spark, scratch_path(spark, "index"))
+    index.create(read_table(spark, data_dir, "ratings"))
+    return index.merge(files.read_lines(spark, export_lines(spark, data_dir, "rating_lines")))
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +44,12 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.withColumn("n_businesses", F.size("business_ids").cast("long"))
 
 
+def lsh_bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups with one row per business, so that groups of any size fit."""
+    members = MinHash().bucket_members(inputs.raters(spark, data_dir))
+    return members.toDF("band", "bucket_id", "business_id", "n_businesses")
+
+
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of businesses that share a bucket and so deserve an exact comparison."""
     return MinHash().candidates(inputs.raters(spark, data_dir)).toDF(*BUSINESS_PAIR, "n_bands")
@@ -78,3 +91,8 @@ def similar_business_groups(
     """Businesses chained by similar raters, as duplicate listings or shops under one roof are."""
     groups = similarity.similar_groups(inputs.raters(spark, data_dir), threshold)
     return groups.toDF("business_id", "group_id", "n_members")
+
+
+def _run_similarity_job(spark: SparkSession, data_dir: str, minhash: bool) -> DataFrame:
+    paths = export_csv(spark, data_dir, "ratings"), scratch_path(spark, "similar")
+    return jobs.similar_businesses(spark, *paths, minhash=minhash, multi_line=True, numbered=True)

@@ -1,6 +1,6 @@
 """The exact similarity queries in DuckDB SQL, by comparing all overlapping pairs."""
 
-from footfall.plans.inputs_sql import CLEAN_VISITS
+from footfall.plans.inputs_sql import CLEAN_VISITS, PARSED_RATINGS
 
 RATER_SIMILARITIES = """
 raters AS (
@@ -21,6 +21,22 @@ SELECT business_id AS business_id_1, neighbour_id AS business_id_2, similarity
 FROM similarities WHERE business_id < neighbour_id AND similarity >= 0.5
 """
 
+SIMILAR_BUSINESSES_REFRESH = f"""
+WITH {PARSED_RATINGS},
+before AS (WITH {RATER_SIMILARITIES} FROM similarities),
+extended AS (
+    SELECT user_id, business_id FROM ratings
+    UNION SELECT user_id, business_id FROM parsed_ratings WHERE status = 'ok'
+),
+after AS (WITH ratings AS (FROM extended), {RATER_SIMILARITIES} FROM similarities)
+SELECT business_id AS business_id_1, neighbour_id AS business_id_2,
+       coalesce(before.similarity, 0) AS old_similarity, after.similarity AS new_similarity,
+       CASE WHEN old_similarity < 0.5 THEN 'added' WHEN new_similarity < 0.5 THEN 'dropped'
+            ELSE 'kept' END AS outcome
+FROM after LEFT JOIN before USING (business_id, neighbour_id)
+WHERE business_id < neighbour_id AND greatest(old_similarity, new_similarity) >= 0.5
+"""
+
 BUNDLE_PAIR_JACCARD = f"""
 WITH {RATER_SIMILARITIES},
 members AS (SELECT bundle_id, unnest(business_ids) AS business_id FROM bundles),

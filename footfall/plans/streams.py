@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from footfall.operators.sketches import ARRIVAL_ORDER
 from footfall.sources.tables import read_table, read_tables
 from footfall.streaming import aggregates, arrivals, membership, windows
-from footfall.streaming.sources import replay
+from footfall.streaming.receiver import ReceiverLog
+from footfall.streaming.sources import as_lines, replay
 from footfall.workspace import scratch_path
 
 
+def stream_receiver_log(spark: SparkSession, data_dir: str, silent_intervals: int = 6) -> DataFrame:
+    """Bare lines numbered as they are delivered, and a row for every ten seconds of silence."""
+    job = ReceiverLog(spark, _folder(spark), silent_intervals=silent_intervals)
+    return job.catch_up(as_lines(_arrivals(spark, data_dir))).close().result()
+
+
 def stream_bloom_fpr_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the Bloom filter's false-positive rate grows, every ten seconds."""
     job = membership.FalsePositiveLog(spark, _folder(spark))

@@ -10,6 +10,17 @@ STREAM_BLOOM_FPR_LOG = BLOOM_FPR_BACKFILL
 
 STREAM_DISTINCT_ESTIMATE_LOG = WINDOW_ESTIMATE_BACKFILL
 
+STREAM_RECEIVER_LOG = f"""
+WITH {CLEAN_ARRIVALS},
+intervals AS (
+    SELECT unnest(generate_series(min(interval_end), max(interval_end) + 60, 10)) AS ends
+    FROM clean_arrivals
+)
+SELECT to_timestamp(ends) AS batch_end,
+       max(arrival_no) OVER (ORDER BY ends, arrival_no) AS arrival_no, user_id
+FROM intervals LEFT JOIN clean_arrivals ON interval_end = ends
+"""
+
 STREAM_ARRIVAL_ARCHIVE = f"""
 WITH {CLEAN_ARRIVALS}
 SELECT seq, received_at, to_timestamp(interval_end) AS batch_end, user_id FROM clean_arrivals

@@ -21,6 +21,8 @@ QUERY_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs and streams build and compile many plans; these two make that cheaper.
@@ -42,11 +44,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in what the session's owner has left unset.
 
-    That is `QUERY_SETTINGS`, and on a single machine one shuffle partition per core.
+    That is `QUERY_SETTINGS`, on a single machine one shuffle partition per core, and on a cluster
+    a state store for streams that need not fit in memory.
     """
     defaults = dict(QUERY_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

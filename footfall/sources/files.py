@@ -1,13 +1,19 @@
 """Input files: JSON lines and CSV. A path may name a file, a folder or a glob."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.cleaning import valid_visits
+from footfall.operators.cleaning import PAIR, without_nulls
 from footfall.operators.parsing import extract_fields
 from footfall.sources import schemas
 from footfall.sources.sinks import CSV_READ_OPTIONS
 
+# The header lines that are dropped wherever they stand. Their first two fields identify them.
+HEADERS = ("user_id,business_id",)
+
 _ROW_BITS = 33
 
 
@@ -27,44 +33,67 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return fields.where("is_object").drop("raw_line", "is_object")
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Business listings from JSON lines.
+def read_catalog(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Business listings from JSON lines, with a `line_no` that follows file order.
 
-    The first listing tells whether the files carry `line_no`; if not, it follows file order.
+    If the files are `numbered`, every listing must carry its own `line_no` instead.
     """
     fields = "business_id string, city string, stars double, review_count long"
-    listings = read_json_lines(spark, path, f"line_no long, {fields}")
-    first = listings.first()
-    if first is None or first.line_no is not None:
-        return listings
-    numbered = extract_fields(read_numbered_lines(spark, path), fields)
-    return numbered.where("is_object").select(*listings.columns)
+    if numbered:
+        listings = read_json_lines(spark, path, f"line_no long, {fields}")
+        return _checked_numbers(listings.where(F.isnotnull("business_id")))
+    listings = extract_fields(read_numbered_lines(spark, path), fields)
+    return listings.where("is_object").drop("raw_line", "is_object")
 
 
-def read_visits(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """CSV rows of `user_id,business_id`, without header lines and rows that lack an id.
+def read_visit_rows(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """All CSV rows as `user_id,business_id`, by position.
 
     `multi_line` allows line breaks inside quoted fields, at the price of one task per file.
     """
     reader = spark.read.schema(schemas.VISITS).options(**CSV_READ_OPTIONS)
-    return valid_visits(reader.csv(path, multiLine=multi_line))
+    return reader.csv(path, multiLine=multi_line)
+
+
+def read_visits(
+    spark: SparkSession, path: str, multi_line: bool = False, headers: Sequence[str] = HEADERS
+) -> DataFrame:
+    """`read_visit_rows` without the `headers` and the rows that lack an id."""
+    rows = without_nulls(read_visit_rows(spark, path, multi_line), *PAIR)
+    return rows.where(~is_header(headers, *map(F.col, PAIR)))
 
 
-def read_ratings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """CSV rows of `[line_no,]user_id,business_id[,stars]`, without header lines.
+def read_ratings(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = False,
+    headers: Sequence[str] = HEADERS,
+    numbered: bool = False,
+) -> DataFrame:
+    """CSV rows of `user_id,business_id[,stars]` without the `headers`, numbered in file order.
 
-    The first header tells whether the files carry `line_no`; if not, it follows file order.
+    If the files are `numbered`, every row must start with its own `line_no` instead.
     """
-    first_line = read_lines(spark, path).first()
-    numbered = first_line is not None and first_line.raw_line.startswith("line_no,")
     names = schemas.RATINGS.names if numbered else schemas.RATINGS.names[1:]
     reader = spark.read.schema(", ".join(f"{name} string" for name in names))
     fields = reader.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line)
     if not numbered:
         fields = _with_file_order(fields, "line_no")
-    first, second = (F.trim(name).eqNullSafe(name) for name in names[:2])
     typed = [F.col(field.name).try_cast(field.dataType) for field in schemas.RATINGS]
-    return fields.where(~(first & second)).select(*typed)
+    return _checked_numbers(fields.where(~is_header(headers, *map(F.trim, PAIR))).select(*typed))
+
+
+def is_header(headers: Sequence[str], first: Column, second: Column) -> Column:
+    """Whether two fields are the first two of one of the header lines."""
+    matches = F.lit(False)
+    for names in csv.reader(headers, skipinitialspace=True):
+        matches |= first.eqNullSafe(names[0]) & second.eqNullSafe(names[1])
+    return matches
+
+
+def _checked_numbers(rows: DataFrame) -> DataFrame:
+    complaint = F.raise_error("the files are read as numbered, but a row has no line_no")
+    return rows.withColumn("line_no", F.coalesce("line_no", complaint))
 
 
 def _with_file_order(scan: DataFrame, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ VISITS = _schema(user_id=_TEXT, business_id=_TEXT)
 RATINGS = _schema(line_no=_LONG, user_id=_TEXT, business_id=_TEXT, stars=_DOUBLE)
 BUNDLES = _schema(bundle_id=_LONG, business_ids=T.ArrayType(_TEXT))
 ARRIVALS = _schema(seq=_LONG, received_at=_TIME, sent_at=_TIME, user_id=_TEXT)
+LINES = _schema(received_at=_TIME, user_id=_TEXT)
 RAW_LINES = _schema(line_no=_LONG, raw_line=_TEXT)
 
 # The top-level fields of one line of each JSON export.

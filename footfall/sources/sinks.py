@@ -27,9 +27,10 @@ def write_csv(rows: DataFrame, path: str, **options: str) -> None:
     rows.write.options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per row and line."""
-    rows.write.options(ignoreNullFields="false", timeZone="UTC").json(path)
+def write_json(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
+    """Write one JSON object per row and line, in a folder for each value of any `folder_by`."""
+    writer = rows.write.partitionBy(list(folder_by))
+    writer.options(ignoreNullFields="false", timeZone="UTC").json(path)
 
 
 def write_text(rows: DataFrame, path: str, line: Column, order: Sequence[Column | str]) -> None:

@@ -1,5 +1,7 @@
 """A data folder: one `NAME.parquet` file or folder for each table in `schemas.TABLES`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.joins import spread
@@ -7,6 +9,9 @@ from footfall.session import apply_defaults
 from footfall.sources import schemas, sinks
 from footfall.workspace import scratch_path
 
+# CSV with line breaks inside fields cannot be split, so an exported file has at most so many rows.
+EXPORT_FILE_ROWS = 2_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
@@ -23,10 +28,12 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(table) if len(table.inputFiles()) == 1 else table
 
 
-def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
+def export_csv(spark: SparkSession, data_dir: str, name: str, header: Sequence[str] = ()) -> str:
     """Write a table as CSV files with a header, for a job that takes files; return their folder."""
     path = scratch_path(spark, name)
-    sinks.write_csv(read_spread(spark, data_dir, name), path)
+    table = read_spread(spark, data_dir, name)
+    named = table.toDF(*(header or table.columns))
+    sinks.write_csv(named, path, maxRecordsPerFile=str(EXPORT_FILE_ROWS))
     return path
 
 

@@ -11,12 +11,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from footfall.filesystem import FileSystem
+from footfall.operators.joins import lookup, union_all
 from footfall.operators.ranking import latest
+from footfall.session import parallelism
 from footfall.sources import sinks
 
 _PREFIX = "v="
@@ -89,17 +92,32 @@ class CsvLog(VersionedTable):
         ordered = rows.orderBy(self.schema.names[0])
         sinks.write_csv(ordered, folder, timestampFormat=self._TIME_FORMAT)
 
+    def stream(self) -> DataFrame:
+        """The rows of the versions as they appear."""
+        return self._parse(self.spark.readStream, f"{self.path}/{_PREFIX}*")
+
     def _load(self, folder: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(**sinks.CSV_READ_OPTIONS)
+        return self._parse(self.spark.read, folder)
+
+    def _parse(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        reader = reader.schema(self.schema).options(**sinks.CSV_READ_OPTIONS)
         rows = reader.csv(folder, header=True, multiLine=True, timestampFormat=self._TIME_FORMAT)
         return rows.select(*self.schema.names)
 
 
+class _PartedTable(VersionedTable):
+    """Versions with a folder for each value of the column `part`."""
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+
+
 class UpsertTable:
     """A keyed table in which a version holds only the rows that changed.
 
-    Every `compact_every` versions the whole table is written out as well, so a read merges one
-    snapshot with a bounded number of changes.
+    Rows are dealt into parts by the first key column, so reading some keys opens only their parts.
+    Every `compact_every` versions are merged into one run, as many such runs into a longer one, and
+    so on. A read thus meets few runs, and a row is rewritten only once per length of run.
     """
 
     def __init__(
@@ -108,26 +126,53 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_every: int = 16,
+        compact_every: int = 8,
     ):
-        self.changes = VersionedTable(spark, f"{path}/changes", schema)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        self._spark, self._path, self._schema = spark, path, f"{schema}, part int"
         self._key = list(key)
         self._compact_every = compact_every
+        self._n_parts = self._runs(1).notes(0).get("n_parts", parallelism(spark))
+        self._part = F.pmod(F.xxhash64(key[0]), F.lit(self._n_parts)).cast("int").alias("part")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace `rows`, which hold each key once. Versions must follow one another."""
-        if version > 0 and version % self._compact_every == 0:
-            self._snapshots.write(self.read(version - 1), version - 1)
-        self.changes.write(rows, version)
+        length = 1
+        while version > 0 and version % (longer := length * self._compact_every) == 0:
+            shorter = [(length, last) for last in range(version - 1, version - longer - 1, -length)]
+            merged = latest(self._read(shorter), self._key, "_version")
+            self._runs(longer).write(merged, version - 1)
+            length = longer
+        self._runs(1).write(rows.select("*", self._part), version, {"n_parts": self._n_parts})
+
+    def changes(self, version: int) -> DataFrame:
+        return self._runs(1).read(version).drop("part")
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as of `version`, by default the latest; only the keys in `among`, if given."""
-        version = self.changes.latest_version() if version is None else version
-        base = max(version, 0) // self._compact_every * self._compact_every - 1
-        rows = self._snapshots.read(base).withColumn("_version", F.lit(base))
-        for change in range(base + 1, version + 1):
-            rows = rows.union(self.changes.read(change).withColumn("_version", F.lit(change)))
-        if among is not None:
-            rows = rows.join(among.select(*self._key).distinct(), self._key, "left_semi")
-        return latest(rows, self._key, "_version").select(*self.changes.schema.names)
+        """The table as of `version`, by default the latest.
+
+        `among` has the first or all of the key columns, and limits the rows to its values.
+        """
+        version = self._runs(1).latest_version() if version is None else version
+        runs, n_left, length = [(1, version)], version, 1
+        while n_left > 0:
+            if n_left % (length * self._compact_every):
+                runs.append((length, n_left - 1))
+                n_left -= length
+            else:
+                length *= self._compact_every
+        rows = self._read(runs)
+        if among is not None and version >= 0:
+            parts = [row.part for row in among.select(self._part).distinct().collect()]
+            rows = rows.where(F.col("part").isin(parts))
+            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
+        return latest(rows, self._key, "_version").drop("part", "_version")
+
+    def _read(self, runs: list[tuple[int, int]]) -> DataFrame:
+        """The rows of some runs, each given by its length and its last version."""
+        return union_all(
+            self._runs(length).read(last).withColumn("_version", F.lit(last))
+            for length, last in runs
+        )
+
+    def _runs(self, length: int) -> VersionedTable:
+        return _PartedTable(self._spark, f"{self._path}/of-{length}", self._schema)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.times import utc_year
 from footfall.operators.baskets import BUSINESS_PAIR
 from footfall.operators.cleaning import PAIR, valid_ratings, valid_visits, without_nulls
-from footfall.operators.joins import lookup
 from footfall.operators.overlap import Sets, in_id_order
 from footfall.operators.predictors import answer_from_priors, business_priors
 from footfall.operators.ranking import latest, top_k_per_group
@@ -86,7 +85,7 @@ class LatestRatingMeans(BatchwiseJob):
         return valid_ratings(stream)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        old = self._standing.read(batch_id - 1, among=batch).select(*PAIR, "line_no", "stars")
+        old = self._standing.read(batch_id - 1, among=batch.select(*PAIR)).drop("replaced")
         newer = (
             latest(batch, PAIR)
             .join(old.toDF(*PAIR, "old_line_no", "replaced"), PAIR, "left")
@@ -94,13 +93,13 @@ class LatestRatingMeans(BatchwiseJob):
         )
         self._standing.upsert(newer, batch_id)
 
-        differences = self._standing.changes.read(batch_id).select(
+        differences = self._standing.changes(batch_id).select(
             "business_id",
             F.isnull("replaced").cast("long"),
             F.col("stars") - F.zeroifnull("replaced"),
         )
         totals = (
-            self._table.read(batch_id - 1, among=differences)
+            self._table.read(batch_id - 1, among=differences.select("business_id"))
             .drop("mean_stars")
             .union(differences)
             .groupBy("business_id")
@@ -112,14 +111,16 @@ class LatestRatingMeans(BatchwiseJob):
 class FrequentPairs(BatchwiseJob):
     """The pairs of businesses that at least `min_support` users have both visited so far.
 
-    The state is the distinct visits, not a counter for every pair. A pair's support can only change
-    if both businesses are in a basket that grew, so each batch recounts among those businesses.
+    The state is the distinct visits, by user and by business, not a counter for every pair. A batch
+    reads the baskets that grew and the visitors of their businesses, and recounts only the pairs
+    that have a newly visited business.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_support: int = 10):
         super().__init__(spark, folder)
         visit = "user_id string, business_id string"
-        self._visits = UpsertTable(spark, f"{folder}/visits", visit, PAIR)
+        self._baskets = UpsertTable(spark, f"{folder}/baskets", visit, PAIR)
+        self._visitors = UpsertTable(spark, f"{folder}/visitors", visit, PAIR[::-1])
         pair = "business_id_1 string, business_id_2 string, support long"
         self._table = UpsertTable(spark, f"{folder}/result", pair, BUSINESS_PAIR)
         self._min_support = min_support
@@ -131,18 +132,17 @@ class FrequentPairs(BatchwiseJob):
         return valid_visits(stream).select(*PAIR)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        old = self._visits.read(batch_id - 1)
-        self._visits.upsert(batch.distinct().join(old, PAIR, "left_anti"), batch_id)
-        new = self._visits.changes.read(batch_id)
-
-        visits = old.union(new)
-        grown = lookup(visits, new.select("user_id").distinct(), "user_id", "left_semi")
-        touched = grown.select("business_id").distinct()
-        affected = lookup(visits, touched, "business_id", "left_semi")
-        visitors = affected.select("business_id", "user_id").toDF("key", "member")
-        pairs = Sets(materialize(visitors)).pairs_sharing(self._min_support)
+        known = materialize(self._baskets.read(batch_id - 1, among=batch.select("user_id")))
+        self._baskets.upsert(batch.distinct().join(known, PAIR, "left_anti"), batch_id)
+        new = self._baskets.changes(batch_id)
+        self._visitors.upsert(new, batch_id)
+
+        affected = self._visitors.read(batch_id, among=known.union(new).select("business_id"))
+        visitors = Sets(materialize(affected.select(*PAIR[::-1]).toDF("key", "member")))
+        wanted = new.select("business_id", F.lit(self._min_support)).toDF("key", "need").distinct()
         support = F.col("n_shared").alias("support")
-        self._table.upsert(in_id_order(pairs, *BUSINESS_PAIR, support), batch_id)
+        pairs = in_id_order(visitors.partners_of(wanted), *BUSINESS_PAIR, support)
+        self._table.upsert(pairs.distinct(), batch_id)
 
 
 class RatingAnswers(StreamJob):

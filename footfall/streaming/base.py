@@ -31,6 +31,9 @@ class StreamJob(ABC):
         self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
         return self
 
+    def tick(self) -> None:
+        """Do what the passing of time asks for; a running job gets this call even in silence."""
+
     def close(self) -> Self:
         """Declare that the stream has ended for good. Most jobs have nothing left to write."""
         return self

@@ -35,30 +35,40 @@ def file_stream(
 
 
 def arrival_stream(
+    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Numbered arrivals from a folder of files."""
+    return file_stream(spark, path, schemas.ARRIVALS, file_format, files_per_batch)
+
+
+def is_socket(source: str) -> bool:
+    return urlsplit(source).scheme == "socket"
+
+
+def line_stream(
     spark: SparkSession,
     source: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Arrivals from a folder of files, or from `socket://HOST:PORT` with one id per line.
+    """Unnumbered `received_at, user_id` lines from a folder of files, or from `socket://HOST:PORT`.
 
-    A socket cannot be read again, so lines that are in flight during a crash are lost.
+    Lines of one `delivery` are read in order by one task, and deliveries sort in the order in which
+    they came. A socket cannot be read again, so lines that are in flight during a crash are lost.
     """
+    if not is_socket(source):
+        return as_lines(file_stream(spark, source, schemas.LINES, file_format, files_per_batch))
     address = urlsplit(source)
-    if address.scheme != "socket":
-        return file_stream(spark, source, schemas.ARRIVALS, file_format, files_per_batch)
-    reader = spark.readStream.format("socket")
-    return as_arrivals(reader.load(host=address.hostname, port=address.port, includeTimestamp=True))
+    reader = spark.readStream.format("socket").options(includeTimestamp=True, numPartitions=1)
+    lines = reader.load(host=address.hostname, port=address.port)
+    return lines.selectExpr("0 AS delivery", "timestamp AS received_at", "value AS user_id")
 
 
-def as_arrivals(lines: DataFrame) -> DataFrame:
-    """Arrivals from `value, timestamp` rows. Lines of the same instant get a random order."""
-    return lines.select(
-        F.xxhash64(F.expr("uuid()")).alias("seq"),
-        F.col("timestamp").alias("received_at"),
-        F.lit(None).cast("timestamp").alias("sent_at"),
-        F.col("value").cast("string").alias("user_id"),
-    )
+def as_lines(files: DataFrame) -> DataFrame:
+    """A file stream as a `line_stream`: each part of a file is a delivery."""
+    order = "file_modification_time", "file_path", "file_block_start"
+    delivery = F.struct(*(F.col("_metadata")[name].alias(name) for name in order))
+    return files.select(delivery.alias("delivery"), *schemas.LINES.names)
 
 
 def replay(table: DataFrame, order: Sequence[str] = (), n_batches: int = 3) -> DataFrame:
@@ -67,7 +77,10 @@ def replay(table: DataFrame, order: Sequence[str] = (), n_batches: int = 3) -> D
     useful_files = math.ceil(table.count() / n_batches / _MIN_REPLAY_FILE_ROWS)
     files_per_batch = max(1, min(useful_files, parallelism(spark)))
     n_files = n_batches * files_per_batch
-    parts = table.repartitionByRange(n_files, *order) if order else table.repartition(n_files)
+    if order:
+        parts = table.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    else:
+        parts = table.repartition(n_files)
     folder = scratch_path(spark, "replay")
     parts.write.parquet(folder)
 

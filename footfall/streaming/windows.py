@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import valid_arrivals, without_nulls
+from footfall.operators.joins import lookup
 from footfall.operators.sketches.distinct import (
     FlajoletMartin,
+    HyperLogLog,
     SlidingWindows,
-    distinct_estimate,
     per_user,
     window_counts,
     with_end_time,
@@ -17,7 +18,6 @@ from footfall.operators.sketches.distinct import (
 from footfall.sources import schemas
 from footfall.sources.versioned import CsvLog, UpsertTable, VersionedTable
 from footfall.streaming.base import BatchwiseJob, IntervalLogJob
-from footfall.workspace import materialize
 
 
 class _ExactWindows(IntervalLogJob):
@@ -34,23 +34,34 @@ class _ExactWindows(IntervalLogJob):
         super().__init__(spark, folder)
         self.late = VersionedTable(spark, f"{folder}/late", schemas.ARRIVALS.toDDL())
         self._state = VersionedTable(
-            spark, f"{folder}/open", "window_end long, user_id string, n_arrivals long"
+            spark, f"{folder}/users", "window_end long, user_id string, n_arrivals long"
         )
         self._windows = windows
         self._time = time
         self._lateness = lateness
 
+    @property
+    def n_late(self) -> int:
+        """How many arrivals came too late for the log."""
+        return self._state.notes(self._state.latest_version()).get("n_late", 0)
+
     @abstractmethod
-    def _log_rows(self, users: DataFrame, through: int | None = None) -> DataFrame:
-        """The log's rows for the windows in `users`, which end no later than `through`."""
+    def _log_rows(self, users: DataFrame, after: int | None, through: int | None) -> DataFrame:
+        """The log's rows for the windows that end `after` one time and up `through` another."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return without_nulls(valid_arrivals(stream), self._time)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        closed = self._state.notes(batch_id - 1).get("closed_through")
+        before = self._state.notes(batch_id - 1)
+        closed = before.get("closed_through")
         is_late = self._is_late(closed)
-        clock, n_late = batch.agg(F.max(F.unix_seconds("received_at")), F.count_if(is_late)).first()
+        timely = F.when(~is_late, F.unix_seconds(self._time))
+        clock, earliest, n_late = batch.agg(
+            F.max(F.unix_seconds("received_at")),
+            F.least(F.min(timely), F.lit(before.get("since"))),
+            F.count_if(is_late),
+        ).first()
         if n_late:
             self.late.write(batch.where(is_late), batch_id)
         if clock is not None:
@@ -58,10 +69,22 @@ class _ExactWindows(IntervalLogJob):
             closed = over if closed is None else max(closed, over)
 
         attendance = self._windows.attendance(batch.where(~is_late), self._time)
-        users = materialize(per_user(self._state.read(batch_id - 1).union(attendance)))
-        is_open = F.col("window_end") > closed
-        self._state.write(users.where(is_open), batch_id, {"closed_through": closed})
-        self.log.write(self._log_rows(users.where(~is_open), closed), batch_id)
+        users = per_user(self._open_users(batch_id - 1).union(attendance))
+        n_late += before.get("n_late", 0)
+        notes = {"closed_through": closed, "since": earliest, "n_late": n_late}
+        self._state.write(users, batch_id, notes)
+        closing = self._state.read(batch_id).where(F.col("window_end") <= closed)
+        self.log.write(self._log_rows(closing, self._last_logged(batch_id - 1), closed), batch_id)
+
+    def _last_logged(self, version: int) -> int | None:
+        """The end of the last closed window, unless that lies before all arrivals."""
+        closed, since = map(self._state.notes(version).get, ("closed_through", "since"))
+        return closed if since is not None and since < closed else None
+
+    def _open_users(self, version: int) -> DataFrame:
+        """A version of the state also holds the windows that closed in its batch."""
+        closed = self._state.notes(version).get("closed_through")
+        return self._state.read(version).where(F.col("window_end") > closed)
 
     def _is_late(self, closed: int | None) -> Column:
         delay = F.unix_micros("received_at") - F.unix_micros(self._time)
@@ -69,11 +92,16 @@ class _ExactWindows(IntervalLogJob):
         return (delay > self._lateness * 1_000_000) | overtaken
 
     def _open_rows(self) -> DataFrame:
-        return self._log_rows(self._state.read())
+        version = self._state.latest_version()
+        return self._log_rows(self._open_users(version), self._last_logged(version), None)
 
 
 class DistinctEstimateLog(_ExactWindows):
-    """Log `Time,Ground Truth,Estimation` for every window of arrival time, empty ones included."""
+    """Log `Time,Ground Truth,Estimation` for every window of arrival time, empty ones included.
+
+    A logged row never changes. `result` is exact in any order of delivery: it counts the windows of
+    the late arrivals again.
+    """
 
     def __init__(
         self,
@@ -81,14 +109,34 @@ class DistinctEstimateLog(_ExactWindows):
         folder: str,
         windows: SlidingWindows = SlidingWindows(),
         estimator: FlajoletMartin = FlajoletMartin(),
+        lateness: int = 0,
     ):
-        super().__init__(spark, folder, windows, "received_at", lateness=0)
+        super().__init__(spark, folder, windows, "received_at", lateness)
         schema = "Time timestamp, `Ground Truth` long, Estimation long"
         self.log = CsvLog(spark, f"{folder}/log", schema)
         self._estimator = estimator
 
-    def _log_rows(self, users: DataFrame, through: int | None = None) -> DataFrame:
-        figures = self._estimator.estimate(users, "window_end", F.count("*").alias("n_users"))
+    def result(self) -> DataFrame:
+        if not self.n_late:
+            return super().result()
+        late = self._windows.attendance(self.late.read_all(), self._time)
+        touched = late.select("window_end").distinct()
+        users = per_user(lookup(self._state.read_all(), touched, "window_end", "semi").union(late))
+        others = super().result().toDF("window_end", "n_users", "estimation")
+        others = others.withColumn("window_end", F.unix_seconds("window_end"))
+        return self._filled(self._figures(users).union(others.join(touched, "window_end", "anti")))
+
+    def _log_rows(self, users: DataFrame, after: int | None, through: int | None) -> DataFrame:
+        figures = self._figures(users)
+        if after is not None:
+            start = self.spark.range(after, after + 1).selectExpr("id", "null", "null")
+            figures = figures.union(start)
+        return self._filled(figures, through).where("Estimation IS NOT NULL")
+
+    def _figures(self, users: DataFrame) -> DataFrame:
+        return self._estimator.estimate(users, "window_end", F.count("*").alias("n_users"))
+
+    def _filled(self, figures: DataFrame, through: int | None = None) -> DataFrame:
         return with_end_time(self._windows.fill_gaps(figures, through)).toDF(*self.log.schema.names)
 
 
@@ -106,43 +154,47 @@ class SenderTimeDistinct(_ExactWindows):
         schema = "window_end timestamp, n_arrivals long, n_users long"
         self.log = VersionedTable(spark, f"{folder}/log", schema)
 
-    def _log_rows(self, users: DataFrame, through: int | None = None) -> DataFrame:
+    def _log_rows(self, users: DataFrame, after: int | None, through: int | None) -> DataFrame:
         return with_end_time(window_counts(users))
 
 
 class DistinctSketch(BatchwiseJob):
-    """Estimate each window's distinct users from a sketch of under two kilobytes.
+    """Estimate each window's distinct users from a sketch of a few kilobytes.
 
-    A window's sketch is dropped once the stream is `max_disorder` past its end.
+    The sketch is stored with the window's result, so an arrival counts however late it comes.
     """
 
-    _uses_state_store = True
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         windows: SlidingWindows = SlidingWindows(),
-        max_disorder: str = "1 day",
+        sketch: HyperLogLog = HyperLogLog(),
     ):
         super().__init__(spark, folder)
-        schema = "window_end timestamp, n_arrivals long, estimation long"
+        schema = "window_end long, n_arrivals long, estimation long, sketch map<short, byte>"
         self._table = UpsertTable(spark, f"{folder}/result", schema, ["window_end"])
         self._windows = windows
-        self._max_disorder = max_disorder
+        self._sketch = sketch
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return with_end_time(self._table.read().drop("sketch"))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        length, slide = f"{self._windows.length} seconds", f"{self._windows.slide} seconds"
-        return (
-            valid_arrivals(stream)
-            .withWatermark("received_at", self._max_disorder)
-            .groupBy(F.window("received_at", length, slide))
-            .agg(F.count("*").alias("n_arrivals"), distinct_estimate("user_id").alias("estimation"))
-            .select(F.col("window.end").alias("window_end"), "n_arrivals", "estimation")
-        )
+        attendance = self._windows.attendance(valid_arrivals(stream), "received_at")
+        return attendance.select("window_end", "n_arrivals", *self._sketch.observation("user_id"))
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+        old = self._table.read(batch_id - 1, among=batch.select("window_end"))
+        old = old.select("*", F.posexplode("sketch").alias("no", "register", "rank"))
+        old = old.withColumn("n_arrivals", F.when(F.col("no") == 0, F.col("n_arrivals")))
+        n_arrivals = F.sum("n_arrivals").alias("n_arrivals")
+        sketch = F.map_from_entries(F.collect_list(F.struct("register", "rank"))).alias("sketch")
+        merged = (
+            batch.union(old.select(*batch.columns))
+            .groupBy("window_end", "register")
+            .agg(n_arrivals, F.max("rank").alias("rank"))
+            .groupBy("window_end")
+            .agg(n_arrivals, self._sketch.estimate().alias("estimation"), sketch)
+        )
+        self._table.upsert(merged, batch_id)

@@ -4,13 +4,14 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
-from footfall.operators import factorization, inner_products
+from footfall.operators import inner_products
 from footfall.operators.cleaning import valid_ratings
 from footfall.operators.dictionaries import build_dictionary, decode, encode
 from footfall.operators.factorization import FactorModel, RatingMatrix
 from footfall.plans import recommendation as queries
+from footfall.plans.ingest_sql import LOAD_RATINGS_CSV
 from footfall.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, rows_of, table
+from tests.support import assert_same_rows, data_dir, rows_of, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -83,8 +84,7 @@ def test_a_reloaded_model_of_odd_rows_predicts_and_recommends_exactly(spark, odd
     assert_same_rows(reloaded.recommend(ratings), best_by_brute_force(users, businesses, rated, 10))
 
 
-def test_a_matrix_with_hot_ids_solves_the_same_equations(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(factorization, "RATINGS_PER_BLOCK", 30)
+def test_a_matrix_with_hot_ids_solves_the_normal_equations(spark, odd_dir):
     ratings = valid_ratings(read_table(spark, odd_dir, "ratings")).drop("line_no")
     model = RatingMatrix(ratings).factorize(rank=3, iterations=2)
     users, businesses = (dict(rows_of(model.vectors(kind))) for kind in ("user", "business"))
@@ -96,6 +96,30 @@ def test_a_matrix_with_hot_ids_solves_the_same_equations(spark, odd_dir, monkeyp
     assert set(users) == {user for user, *_ in rows}
 
 
+def test_users_with_later_ratings_get_their_best_vector_and_all_else_stays(spark, folder, training):
+    rows = rows_of(queries.als_fold_in(spark, folder))
+    vector = {(kind, name): factors for kind, name, *_, factors in rows}
+    later = rows_of(run_sql(LOAD_RATINGS_CSV, folder))
+    new = [row for row in later if ("business", row[1]) in vector]
+    gained = Counter(key for u, b, _ in new for key in (("user", u), ("business", b)))
+    history = defaultdict(list)
+    for user, business, stars in training + new:
+        history[user].append((vector["business", business], stars))
+    assert {name for kind, name in vector if kind == "user"} == set(history)
+
+    for kind, name, n_new, old_factors, factors in rows:
+        assert n_new == gained[kind, name]
+        if kind == "user" and n_new:
+            x, stars = map(np.array, zip(*history[name]))
+            best = np.linalg.solve(x.T @ x + 0.2 * len(x) * np.eye(4), x.T @ stars)
+            assert factors == pytest.approx(best) and (old_factors is None) == (len(x) == n_new)
+        else:
+            assert factors == old_factors
+    fits = [(np.dot(vector["user", u], v) - s, s) for u in history for v, s in history[u]]
+    errors, stars = zip(*fits)
+    assert fmean(np.square(errors)) ** 0.5 <= 0.75 * pstdev(stars)
+
+
 def test_encoded_ratings_decode_to_the_original(spark, odd_dir):
     ratings = valid_ratings(read_table(spark, odd_dir, "ratings"))
     dictionary = build_dictionary(ratings)

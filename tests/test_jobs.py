@@ -5,11 +5,12 @@ import json
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from footfall import cli
 from footfall.filesystem import FileSystem
-from footfall.jobs import ingest
-from tests.support import assert_same_rows, rows_of, table, written_lines
+from footfall.jobs import ingest, refresh, reviews
+from tests.support import assert_same_rows, plan_of, rows_of, table, written_lines
 
 REVIEWS = [
     json.dumps(dict(zip(("user_id", "business_id", "stars", "date"), review)))
@@ -82,6 +83,16 @@ def test_partition_loads(run, file_of, out):
     assert sorted(layouts["default"]["n_items"]) == [0] * 7 + [1] * 9
 
 
+def test_files_are_profiled_as_they_lie(spark, file_of, out, tmp_path, configure):
+    configure({f"spark.sql.files.{n}": "1000" for n in ("maxPartitionBytes", "openCostInBytes")})
+    file_of("export/large.json", ["x" * 2499] + ["y" * 9] * 100)
+    file_of("export/small.json", ["z"])
+    profile = reviews.stored_profile(spark, str(tmp_path / "export"), str(out)).drop("file")
+    expected = [(101, [0, 2, 3], [1, 51, 49], 101 / 51, 5), (1, [4], [1], 1 / 51, 5)]
+    assert_same_rows(profile, expected)
+    assert written_lines(out) == ['{"n_partition":5,"n_items":[1,0,51,49,1]}']
+
+
 def test_an_existing_output_is_left_alone(run, file_of, out):
     precious = file_of("out/notes.txt", ["keep me"])
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
@@ -110,14 +121,33 @@ def test_frequent_business_sets_in_two_passes(run, visits, out):
     ]
 
 
+def test_counted_candidates_need_not_be_frequent(run, file_of, out):
+    rows = [f"u{n},{item}" for n, items in enumerate("abc ab ac bc d".split()) for item in items]
+    visits = file_of("visits.csv", ["who,where", *rows])
+    run("frequent-sets", 1, 2, visits, out, "--headers=who,where")
+    singles, pairs = ["('a')", "('b')", "('c')"], ["('a', 'b')", "('a', 'c')", "('b', 'c')"]
+    candidates = [*singles, "('d')", *pairs, "('a', 'b', 'c')"]
+    frequent = ["Frequent Itemsets:", *singles, *pairs]
+    assert written_lines(out) == ["Candidates:", *candidates, "", *frequent]
+
+
 def test_a_repeat_makes_a_user_active(run, visits, out):
     run("active-user-sets", 2, 3, visits, out)
-    assert written_lines(out) == ["Candidates:", "('2')", "", "Frequent Itemsets:", "('2')"]
+    candidates = ["('10')", "('2')", "('7')", "('9')"]
+    assert written_lines(out) == ["Candidates:", *candidates, "", "Frequent Itemsets:", "('2')"]
 
 
 def test_a_report_without_sets_keeps_its_sections(run, visits, out):
     run("frequent-sets", 2, 6, visits, out)
-    assert written_lines(out) == ["Candidates:", "", "Frequent Itemsets:"]
+    candidates = [f"('{user}')" for user in BASKETS]
+    assert written_lines(out) == ["Candidates:", *candidates, "", "Frequent Itemsets:"]
+
+
+def test_recommendations_by_rules(run, visits, out):
+    run("recommend-by-rules", 2, 0.6, visits, out)
+    expected = [("u3", "7", 2, 2 / 3), ("u4", "10", 1, 0.75)]
+    expected += [("u5", "10", 1, 2 / 3), ("u5", "2", 1, 2 / 3)]
+    assert_same_rows(pq.read_table(out), expected)
 
 
 def test_similar_businesses(run, visits, out):
@@ -189,31 +219,92 @@ def test_an_export_is_loaded_once_and_its_bad_lines_are_kept(spark, file_of, tmp
     assert_same_rows(rejected, zip(REVIEWS[6:], ["blank", "malformed", "missing_id"]))
 
 
+def test_visits_are_loaded_once(run, visits, out):
+    for _ in range(2):
+        run("load-visits", visits, out, "--headers", "user_id,business_id", "u5,7")
+    assert pq.read_table(out / "visits").num_rows == 11
+
+
 def test_later_files_and_lines_win_and_a_second_merge_changes_nothing(spark, file_of, tmp_path):
     file_of("export/1.csv", ["user_id,business_id,stars", "u,a,1", "u,b,1", "u,b,2"], "\r\n")
     file_of("export/2.csv", ["user_id,business_id,stars", "u,a,3", "u,b,NaN"] + ["v,a,5"] * 50)
     paths = [str(tmp_path / name) for name in ("export", "table", "quarantine")]
-    for outcome in ("inserted", "replaced"):
+    for _ in range(2):
         merged = ingest.merge_ratings(spark, *paths).drop("previous_stars")
         ratings = [("u", "a", 3.0), ("u", "b", 2.0), ("v", "a", 5.0)]
-        assert_same_rows(merged, [(*rating, outcome) for rating in ratings])
+        assert_same_rows(merged, [(*rating, "inserted") for rating in ratings])
     assert ingest.quarantine_table(spark, paths[2]).read_all().count() == 1
 
 
-def test_a_stopped_merge_leaves_the_old_catalog(spark, file_of, tmp_path, monkeypatch):
-    export = file_of("export.json", ['{"business_id": "b", "city": "Birch"}'])
-    stored = str(tmp_path / "listings"), str(tmp_path / "quarantine")
-    catalog = ingest.Catalog(spark, stored[0])
-    catalog.create(table(spark, [(1, "b", "Bakery", "Ash", 4.0, 9)], "businesses"))
+@pytest.mark.parametrize(
+    ("merge", "line"),
+    [(ingest.merge_ratings, "u,b,%d"), (ingest.merge_catalog, '{"business_id":"b","stars":%d}')],
+    ids=["ratings", "catalog"],
+)
+def test_an_old_export_does_not_undo_one_with_its_lines_reordered(spark, file_of, out, merge, line):
+    first, second = file_of("first", [line % 1, line % 2]), file_of("second", [line % 2, line % 1])
+    for export in (first, second, first):
+        merged = merge(spark, export, str(out / "table"), str(out / "quarantine"))
+    assert rows_of(merged.select("stars")) == [(1.0,)]
+
+
+def test_an_export_is_identified_by_its_raw_lines_and_parsed_once(spark, file_of, out, monkeypatch):
+    plans, export_id, write = [], ingest.export_id, DataFrameWriter.parquet
+
+    def watched(action, rows_of_target):
+        def call(target, *arguments, **options):
+            plans.append(plan_of(rows_of_target(target)))
+            return action(target, *arguments, **options)
+
+        return call
+
+    monkeypatch.setattr(ingest, "export_id", watched(export_id, lambda lines: lines))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched(write, lambda writer: writer._df))
+    ingest.load_reviews(spark, file_of("reviews.json", REVIEWS), str(out / "a"), str(out / "b"))
+    assert ["from_json" in plan for plan in plans] == [False, True, False, False]
+
+
+def test_similar_pairs_come_and_go_and_survive_a_stopped_merge(spark, file_of, out, monkeypatch):
+    first = file_of("first.csv", [f"{pair},3" for pair in "u,a u,b v,c v,d w,e".split()])
+    second = file_of("second.csv", [f"{pair},3" for pair in "x,a y,a w,f".split()])
+    old = rows_of(refresh.refresh_similar(spark, first, str(out)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "rename", stop_before_publishing(str(out / "pairs")))
+        refresh.refresh_similar(spark, second, str(out))
+    assert rows_of(refresh.SimilarityIndex(spark, str(out)).table.read()) == old
+
+    expected = [("a", "b", 1, 1 / 3, "dropped"), ("c", "d", 1, 1, "kept")]
+    expected += [("e", "f", 0, 1, "added")]
+    for export in (second, first, second):
+        assert_same_rows(refresh.refresh_similar(spark, export, str(out)), expected)
+
+
+def test_ratings_folded_in_twice_count_once(spark, file_of, out):
+    first = file_of("first.csv", ["u,a,5", "u,b,1"])
+    second = file_of("second.csv", ["v,a,4", "v,z,1"])
+    results = [rows_of(refresh.fold_in_ratings(spark, f, str(out))) for f in (first, second) * 2]
+    assert [row[1:3] for row in results[1]] == [("a", 1), ("b", 0), ("u", 0), ("v", 1)]
+    assert results[1] == results[2] == results[3]
+
+
+def stop_before_publishing(path: str):
     rename = FileSystem.rename
 
-    def stop_before_publishing(files, source: str, target: str) -> None:
-        if target.startswith(stored[0]):
+    def publish(files, source: str, target: str) -> None:
+        if target.startswith(path):
             raise InterruptedError
         rename(files, source, target)
 
+    return publish
+
+
+def test_a_stopped_merge_leaves_the_old_catalog(spark, file_of, tmp_path, monkeypatch):
+    export = file_of("export.json", ['{"business_id": "b", "city": "Birch"}'])
+    stored = str(tmp_path / "listings"), str(tmp_path / "quarantine")
+    catalog = ingest.Catalog(spark, stored[0])
+    catalog.create(table(spark, [(1, "b", "Bakery", "Ash", 4.0, 9)], "businesses"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FileSystem, "rename", stop_before_publishing)
+        patch.setattr(FileSystem, "rename", stop_before_publishing(stored[0]))
         ingest.merge_catalog(spark, export, *stored)
     assert_same_rows(catalog.table.read(), [("b", "Bakery", "Ash", 4.0, 9, "inserted")])
     merged = ingest.merge_catalog(spark, export, *stored)

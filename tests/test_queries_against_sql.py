@@ -21,6 +21,8 @@ WITH_ROUTES_FOR_HOT_KEYS = [
     "top_pairs_by_city",
     "active_user_itemsets_report",
     "chunk_candidate_itemsets",
+    "closed_itemsets",
+    "bundle_support",
     "bundle_pair_jaccard",
     "similar_users_exact",
     "similar_business_groups",

@@ -1,7 +1,5 @@
 """Properties that keep the jobs working on large and skewed inputs."""
 
-import io
-from contextlib import redirect_stdout
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,25 +9,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators import joins, predictors
-from footfall.operators.itemsets import frequent_itemsets
+from footfall.operators import itemsets, joins, predictors
+from footfall.operators.itemsets import closed_itemsets, counted_itemsets, frequent_itemsets
 from footfall.operators.overlap import Sets
 from footfall.operators.ranking import number_within, top_k_per_group
 from footfall.operators.similarity import nearest_neighbours, similar_groups
-from footfall.plans import ingest, reviews
-from footfall.workspace import materialize, scratch_scope, shared_root
-from tests.support import assert_same_rows, data_dir
+from footfall.plans import ingest, inputs, reviews
+from footfall.workspace import materialize, release, scratch_scope, shared_root
+from tests.support import assert_same_rows, data_dir, plan_of
 
 # All pairs within a group of this size would take hours, so the tests below only end without them.
 CROWD = 200_000
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def everyone_shares_one_member(spark) -> Sets:
     """Sets of three members: one that all have, and two that only a twin has too."""
     members = "explode(array(-1, id - id % 2, id - id % 2 + 1)) AS member"
@@ -67,6 +59,35 @@ def test_items_of_all_baskets_and_a_basket_of_all_items(spark):
     assert_same_rows(found.groupBy(F.size("items"), "support").count(), expected)
 
 
+def test_ten_baskets_of_the_same_forty_items_are_one_closed_set(spark):
+    items = Sets(spark.range(40).selectExpr("id AS key", "explode(sequence(1, 10)) AS member"))
+    assert_same_rows(closed_itemsets(items, 10), [(list(range(40)), 10, True)])
+
+
+def test_candidates_do_not_depend_on_how_branches_are_split(spark, odd_dir, monkeypatch):
+    in_tasks = counted_itemsets(inputs.visitors(spark, odd_dir), 10).toArrow()
+    monkeypatch.setattr(itemsets, "MAX_BRANCH_ITEMS", 40)
+    assert_same_rows(counted_itemsets(inputs.visitors(spark, odd_dir), 10), in_tasks)
+
+
+def test_a_bot_does_not_make_the_requests_of_another_user_quadratic(spark):
+    def rated(user: str, first: int, last: int, stars: float) -> DataFrame:
+        columns = f"'{user}' AS user_id", "string(id) AS business_id", f"{stars}d AS stars"
+        return spark.range(first, last).selectExpr("id AS line_no", *columns)
+
+    history = rated("fan", 0, 3000, 5).union(rated("fan", CROWD, CROWD + 12_000, 1))
+    ratings, requests = rated("bot", 0, CROWD, 2).union(history), rated("fan", 5000, 25_000, 3)
+    catalog = ratings.limit(0).withColumn("review_count", F.lit(0))
+    # Of the 10,000 entries kept, 3,000 share the bot with the target and the others share nobody.
+    filled = (3000 * 0.5 * 5 + 7000 * 0.3 * 1) / (3000 * 0.5 + 7000 * 0.3)
+    for predicted, stars in [
+        (predictors.item_based(requests, ratings), 4.5),
+        (predictors.hybrid_switch(requests, ratings, catalog), filled),
+        (predictors.hybrid_blend(requests, ratings, catalog), filled),
+    ]:
+        assert_same_rows(predicted.groupBy("prediction").count(), [(stars, 20_000)])
+
+
 def test_many_requests_of_a_user_with_a_huge_history(spark):
     def rated(user: str, first: int, last: int) -> DataFrame:
         return spark.range(first, last).selectExpr(
@@ -144,6 +165,15 @@ def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(sp
     assert not stored.exists()
 
 
+def test_a_kept_table_outlasts_its_scope_until_it_is_released(spark):
+    with scratch_scope(spark) as keep:
+        kept = keep(materialize(spark.range(3)))
+    stored = Path(urlsplit(kept.inputFiles()[0]).path)
+    assert kept.count() == 3
+    release(kept)
+    assert not stored.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

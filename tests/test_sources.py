@@ -1,9 +1,12 @@
 import ast
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from footfall.functions.text import plain_number, quoted_tuple
+from footfall.operators.cleaning import current_listings
 from footfall.sources import files
 from footfall.sources.tables import export_csv, read_table
 from footfall.sources.versioned import UpsertTable
@@ -12,10 +15,27 @@ from tests.support import assert_same_rows, table
 
 
 def test_csv_gives_every_value_back(spark, odd_dir):
-    read_back = files.read_ratings(spark, export_csv(spark, odd_dir, "ratings"), multi_line=True)
+    export = export_csv(spark, odd_dir, "ratings")
+    read_back = files.read_ratings(spark, export, multi_line=True, numbered=True)
     assert_same_rows(read_back, read_table(spark, odd_dir, "ratings"))
 
 
+def test_a_catalog_with_numbers_on_some_lines_keeps_its_values(spark, tmp_path):
+    lines = ['{"line_no": 7, "business_id": "a", "stars": 1}', '{"business_id": "b", "stars": 2}']
+    (tmp_path / "catalog.json").write_text("\n".join(lines))
+    listings = current_listings(files.read_catalog(spark, str(tmp_path)), "stars")
+    assert_same_rows(listings, [("a", 1.0), ("b", 2.0)])
+    with pytest.raises(SparkRuntimeException, match="no line_no"):
+        files.read_catalog(spark, str(tmp_path), numbered=True).collect()
+
+
+def test_headers_of_any_name_are_dropped_wherever_they_stand(spark, tmp_path):
+    (tmp_path / "mixed.csv").write_text("user,a,1\nuser,item,rating\nwho,where\nb,item,2")
+    for read in (files.read_visits, files.read_ratings):
+        rows = read(spark, str(tmp_path), headers=["user,item,rating", "who,where"])
+        assert_same_rows(rows.select("user_id", "business_id"), [("user", "a"), ("b", "item")])
+
+
 def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
     for name, numbers in {"a": range(50), "b": range(50, 2000), "c": range(2000, 2100)}.items():
@@ -38,6 +58,18 @@ def test_upserts_survive_compaction_and_repeats(spark, tmp_path):
     assert_same_rows(stored.read(0), [(0, None), (10, 0)])
 
 
+def test_a_few_keys_are_read_without_opening_the_rest_of_a_table(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"])
+    stored.upsert(spark.range(10_000).selectExpr("id AS key", "-id AS value"), 0)
+    stored_files = tmp_path.rglob("*.parquet")
+    others = [file for file in stored_files if 7 not in pq.read_table(file)["key"].to_pylist()]
+    # Deliberately corrupted for the test: reading any of these files would fail.
+    for file in others:
+        file.write_text("unreadable")
+    assert len(others) > 3
+    assert_same_rows(stored.read(among=table(spark, [(7,)], "key long")), [(7, -7)])
+
+
 def test_report_tuples_stay_on_one_line_and_parse_back(spark):
     line = spark.range(1).select(quoted_tuple(F.lit(ODD_IDS))).first()[0]
     assert len(line.splitlines()) == 1

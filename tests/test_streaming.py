@@ -12,14 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.filesystem import FileSystem
 from footfall.operators.sketches.reservoir import Reservoir
 from footfall.plans import sketches, sketches_sql, streams, streams_sql
+from footfall.session import ROCKSDB_STATE
 from footfall.sources.schemas import TABLES
 from footfall.sources.tables import read_table, read_tables
-from footfall.sources.versioned import VersionedTable
 from footfall.streaming import aggregates, arrivals, membership, windows
 from footfall.streaming.base import BatchwiseJob
-from footfall.streaming.sources import as_arrivals, file_stream
+from footfall.streaming.receiver import ReceiverLog
+from footfall.streaming.sources import as_lines, file_stream
 from tests.odd_rows import NEW_YEAR
 from tests.support import (
     arrow_table,
@@ -27,7 +29,7 @@ from tests.support import (
     data_dir,
     rows_of,
     run_sql,
-    table,
+    write_tables,
     written_lines,
 )
 
@@ -49,7 +51,7 @@ class Feed:
 
 @pytest.fixture
 def interrupted(spark, odd_dir, tmp_path):
-    """Run a job on the first half of a table, crash it within the second half, and resume it."""
+    """Run a job on the first half of a table, and on the second with a crash after every write."""
 
     def run(make_job, name: str, *arguments, **options):
         rows = rows_of(pq.read_table(f"{odd_dir}/{name}.parquet"))
@@ -63,26 +65,36 @@ def interrupted(spark, odd_dir, tmp_path):
             return job.catch_up(feed.stream)
 
         feed.deliver(rows[: len(rows) // 2])
-        job = start()
+        start()
         feed.deliver(rows[len(rows) // 2 :])
-        if isinstance(job, BatchwiseJob):
-            with pytest.MonkeyPatch.context() as patch:
-                patch.setattr(VersionedTable, "write", crash_after(VersionedTable.write))
-                with pytest.raises(StreamingQueryException, match="simulated crash"):
-                    start()
-        return start()
+        n_crashes = 0
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(FileSystem, "rename", crash_after(FileSystem.rename))
+            while True:
+                try:
+                    job = start()
+                except StreamingQueryException as error:
+                    assert "simulated crash" in str(error)
+                    n_crashes += 1
+                else:
+                    assert n_crashes or not isinstance(job, BatchwiseJob)
+                    return job
 
     return run
 
 
-def crash_after(write):
-    def crashing(*arguments, **options):
-        write(*arguments, **options)
+def crash_after(publish):
+    def crashing(*arguments):
+        publish(*arguments)
         raise RuntimeError("simulated crash")
 
     return crashing
 
 
+def arrival(seq: int, second: float, user: str | None) -> tuple:
+    return seq, NEW_YEAR + timedelta(seconds=second), None, user
+
+
 def kept_arrivals(folder: str) -> list[tuple]:
     sql = "SELECT received_at, seq, user_id FROM arrivals WHERE user_id <> ''"
     return rows_of(run_sql(sql, folder))
@@ -115,14 +127,45 @@ def test_sender_time_windows_set_late_arrivals_aside(interrupted, odd_dir):
 def test_a_logged_window_is_never_logged_again(spark, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "arrivals")
     for seq, second, user in [(1, 1, "a"), (2, 2, None), (3, 61, "b"), (4, 3, "straggler")]:
-        feed.deliver([(seq, NEW_YEAR + timedelta(seconds=second), None, user)])
+        feed.deliver([arrival(seq, second, user)])
     job = windows.DistinctEstimateLog(spark, str(tmp_path / "job")).catch_up(feed.stream).close()
-    assert [row[1] for row in rows_of(job.result())] == [1, 1, 1, 0, 0, 0, 1, 1, 1]
+    assert [row[1] for row in rows_of(job.log.read_all())] == [1, 1, 1, 0, 0, 0, 1, 1, 1]
+    assert [row[1] for row in rows_of(job.result())] == [2, 2, 2, 0, 0, 0, 1, 1, 1]
+    assert job.n_late == 1
     assert [row.user_id for row in job.late.read_all().collect()] == ["straggler"]
     with pytest.raises(RuntimeError, match="closed"):
         job.catch_up(feed.stream)
 
 
+def test_windows_wait_for_the_allowed_lateness(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "arrivals")
+    for row in [(1, 1, "a"), (2, 31, "b"), (3, 3, "straggler"), (4, 125, "c")]:
+        feed.deliver([arrival(*row)])
+    job = windows.DistinctEstimateLog(spark, str(tmp_path / "job"), lateness=30)
+    logged = job.catch_up(feed.stream).close().log.read_all()
+    assert [row[1] for row in rows_of(logged)] == [2, 2, 2, 1, 1, 1] + [0] * 6 + [1, 1, 1]
+    assert job.n_late == 0
+
+
+def test_swapped_files_and_a_row_two_days_late_lose_nothing(spark, odd_dir, tmp_path):
+    rows = sorted(rows_of(pq.read_table(f"{odd_dir}/arrivals.parquet")), key=lambda row: row[1])
+    files = [rows[200:], rows[:200], [arrival(-1, -2 * 86_400, "bot")]]
+    feed = Feed(spark, tmp_path / "feed", "arrivals")
+    for file in files:
+        feed.deliver(file)
+    folder = write_tables(tmp_path / "all", arrivals=sum(files, []))
+
+    sketch = windows.DistinctSketch(spark, str(tmp_path / "sketch")).catch_up(feed.stream)
+    exact = sketches.window_distinct_backfill(spark, folder).where("n_arrivals > 0")
+    assert_same_rows(sketch.result().drop("estimation"), exact.drop("n_users"))
+    assert_same_rows(sketch.result(), streams.stream_distinct_sketch(spark, folder))
+
+    job = windows.DistinctEstimateLog(spark, str(tmp_path / "job")).catch_up(feed.stream).close()
+    assert_same_rows(job.result(), sketches.window_estimate_backfill(spark, folder))
+    times = [row[0] for row in rows_of(job.log.read_all())]
+    assert len(times) == len(set(times))
+
+
 def test_reservoir_log(spark, interrupted, odd_dir):
     job = interrupted(arrivals.ReservoirLog, "arrivals")
     kept = kept_arrivals(odd_dir)
@@ -174,6 +217,13 @@ def test_distinct_sketch(interrupted, odd_dir):
     assert all(abs(got[2] - true[2]) <= 0.1 * true[2] + 3 for got, true in zip(found, exact))
 
 
+def test_a_sketch_counts_a_million_users(spark):
+    sketch = windows.HyperLogLog()
+    registers = spark.range(1_000_000).select(*sketch.observation("id")).groupBy("register")
+    estimate = registers.max("rank").toDF("register", "rank").agg(sketch.estimate()).first()[0]
+    assert estimate == pytest.approx(1_000_000, rel=0.07)
+
+
 def test_heavy_users_with_fewer_counters_than_ids(interrupted, odd_dir):
     counts = Counter(user for *_, user in kept_arrivals(odd_dir))
     job = interrupted(arrivals.HeavyUsers, "arrivals", share=0.2, error=0.1)
@@ -215,8 +265,38 @@ def test_running_tables(interrupted, odd_dir, make_job, name, sql):
     assert_same_rows(interrupted(make_job, name).result(), run_sql(sql, odd_dir))
 
 
-def test_bare_lines_become_arrivals(spark):
-    lines = table(spark, [("a", NEW_YEAR)] * 3, "value string, timestamp timestamp")
-    found = as_arrivals(lines)
-    assert found.dtypes == [(f.name, f.dataType.simpleString()) for f in TABLES["arrivals"]]
-    assert len({row.seq for row in found.collect()}) == 3
+def test_state_may_live_in_rocksdb(spark, odd_dir, configure):
+    configure({"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE})
+    expected = run_sql(streams_sql.STREAM_BLOOM_FPR_LOG, odd_dir)
+    assert_same_rows(streams.stream_bloom_fpr_log(spark, odd_dir), expected)
+
+
+def test_bare_lines_become_arrivals_for_other_jobs(spark, interrupted, odd_dir, tmp_path):
+    class ReceiverOfFiles(ReceiverLog):
+        def catch_up(self, stream):
+            return super().catch_up(as_lines(stream))
+
+    receiver = interrupted(ReceiverOfFiles, "arrivals").close().close()
+    assert_same_rows(receiver.result(), run_sql(streams_sql.STREAM_RECEIVER_LOG, odd_dir))
+    numbered = receiver.arrivals()
+    assert numbered.dtypes == [(f.name, f.dataType.simpleString()) for f in TABLES["arrivals"]]
+    archive = arrivals.ArrivalArchive(spark, str(tmp_path / "archive")).catch_up(numbered)
+    expected = [(n, at, user) for n, (at, _, user) in enumerate(kept_arrivals(odd_dir), start=1)]
+    assert_same_rows(archive.result().drop("batch_end"), expected)
+
+
+def test_silence_is_logged_without_waiting_for_the_next_line(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "arrivals")
+    job = ReceiverLog(spark, str(tmp_path / "job"), silent_intervals=3)
+
+    def logged() -> list[tuple]:
+        return [((end - NEW_YEAR).seconds, *rest) for end, *rest in rows_of(job.result())]
+
+    feed.deliver([arrival(0, 4, "b"), arrival(0, 4, "a")])
+    job.catch_up(as_lines(feed.stream)).pass_time(15).pass_time(16)
+    assert logged() == [(10, 1, "b"), (10, 2, "a"), (20, 2, None)]
+    job.pass_time(1000)
+    assert logged()[3:] == [(30, 2, None), (40, 2, None)]
+    feed.deliver([arrival(0, 50, "c")])
+    job.catch_up(as_lines(feed.stream))
+    assert logged()[5:] == [(50, 2, None), (60, 3, "c")]
