@@ -107,7 +107,7 @@ def is_repeated(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sort_by_high_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """NumPy sorts plain values with vector instructions, so positions ride along in the low bits."""
+    """NumPy sorts plain values with vector instructions, so positions ride in the low bits."""
     mask = np.uint64((1 << len(hashes).bit_length()) - 1)
     tagged = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()

@@ -21,7 +21,9 @@ _TARGET_BACKWARDS = re.compile(r"""[ \t]*(?:(?i:rts|gnirts|setyb)[ \t]*:)?[\]"'
 _TARGET_REACH = 200
 _TERM = re.compile(
     r"""[ \t]*(?:
-        [bfru]{0,2}(?: \"\"\"(.*?)\"\"\" | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*)` )
+        [bfru]{0,2}(?:
+            \"\"\"(.*?)\"\"\" | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*)`
+        )
         | (?P<bare>(?:\$\{\w+\}|[^\s"'`;,&?<>(){}\[\]])++)
     )""",
     re.VERBOSE | re.DOTALL,

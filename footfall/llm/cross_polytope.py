@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,8 @@ def nearest_neighbours(
     sample = sample_matrix(rows, sample_size)
     index = CrossPolytopeIndex.draw(sample, rows.count(), n_tables, seed)
     index = index.tuned(*_true_neighbours(sample, rows, k), target_recall)
-    probing, indexed = _with_buckets(queries, index), _with_buckets(rows, replace(index, n_probes=1))
+    probing = _with_buckets(queries, index)
+    indexed = _with_buckets(rows, replace(index, n_probes=1))
 
     each_bucket = "id", "vector", F.explode("buckets").alias("key")
     found = store(_search(probing.select(*each_bucket), indexed.select(*each_bucket), k))
@@ -93,7 +95,7 @@ class CrossPolytopeIndex:
     n_probes: int = 1
 
     @classmethod
-    def draw(cls, sample: np.ndarray, n_rows: int, n_tables: int, seed: int) -> "CrossPolytopeIndex":
+    def draw(cls, sample: np.ndarray, n_rows: int, n_tables: int, seed: int) -> Self:
         width = max(8, 1 << (sample.shape[1] - 1).bit_length())
         n_axes = [width]
         while (missing := n_rows / BUCKET_ROWS / math.prod(2 * n for n in n_axes)) > 2:
@@ -111,7 +113,7 @@ class CrossPolytopeIndex:
         blocks = np.array_split(vectors, math.ceil(len(vectors) * per_vector / _CANDIDATES))
         return np.vstack([np.hstack(list(self._probe(block))) for block in blocks if len(block)])
 
-    def tuned(self, near: np.ndarray, neighbours: np.ndarray, recall: float) -> "CrossPolytopeIndex":
+    def tuned(self, near: np.ndarray, neighbours: np.ndarray, recall: float) -> Self:
         """This index with enough probes for that share of the vectors to find their neighbours."""
         if not len(near):
             return self
@@ -193,7 +195,8 @@ def _search_tiles(k: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
     parts = []
     for start, middle, end in bounds:
         n_repeated = end - middle - len(np.unique(ids[middle:end]))
-        query, row, distances = _closest(vectors[start:middle], vectors[middle:end], k + 1 + n_repeated)
+        n_needed = k + 1 + n_repeated
+        query, row, distances = _closest(vectors[start:middle], vectors[middle:end], n_needed)
         parts.append((ids[start + query], ids[middle + row], distances))
     query, row, distances = map(np.concatenate, zip(*parts))
 
@@ -201,7 +204,8 @@ def _search_tiles(k: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
     chosen = by_pair[changes(query[by_pair], row[by_pair]) & (query != row)[by_pair]]
     chosen = chosen[np.lexsort([distances[chosen], query[chosen]])]
     chosen = chosen[ranges(0, runs(query[chosen])[1]) < k]
-    yield pa.record_batch({"query_id": query[chosen], "vec_id": row[chosen], "score": distances[chosen]})
+    found = {"query_id": query, "vec_id": row, "score": distances}
+    yield pa.record_batch(found).take(chosen)
 
 
 def _closest(queries: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
@@ -214,7 +218,8 @@ def _closest(queries: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray,
     rough = squares - 2 * queries @ rows.T
     last = min(n, len(rows)) - 1
     rounding = 1e-12 * (squares.max() + (queries**2).sum(axis=1))
-    query, row = np.nonzero(rough <= (np.partition(rough, last, axis=1)[:, last] + rounding)[:, None])
+    furthest = np.partition(rough, last, axis=1)[:, last] + rounding
+    query, row = np.nonzero(rough <= furthest[:, None])
     blocks = np.array_split(np.arange(len(row)), 1 + row.size * rows.shape[1] // _CANDIDATES)
     distances = [np.linalg.norm(queries[query[b]] - rows[row[b]], axis=1) for b in blocks]
     return query, row, np.concatenate(distances)

@@ -85,7 +85,8 @@ def near_duplicate_vectors(
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     n_links = F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0))
 
-    linked = lookup(rows.where(takes_part), lookup(labelled, names, "component"), ["group", "vector"])
+    named = lookup(labelled, names, "component")
+    linked = lookup(rows.where(takes_part), named, ["group", "vector"])
     alone = rows.where(~takes_part).select("row_id", F.lit(0), "row_id")
     result = linked.select("row_id", n_links.alias("n_links"), "component_id").union(alone)
     kept = F.col("row_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -105,7 +106,7 @@ class BinaryIndex:
     def fit(
         cls, sample: np.ndarray, n_vectors: int, threshold: float, recall: float, seed: int
     ) -> "BinaryIndex":
-        """The index with the longest substrings, and then the fewest codes, that reaches `recall`."""
+        """The index with the longest substrings, and then the fewest codes, that has `recall`."""
         random = np.random.default_rng(seed)
         sample = unit(sample if len(sample) else np.ones((1, 1)))
         # Centring a tight cluster fully would leave only its noise to be encoded.
@@ -172,7 +173,8 @@ def _links(vectors: DataFrame, index: BinaryIndex, threshold: float) -> DataFram
 
     tiles = into_tiles(shared, shared, F.lit(1), TILE_ROWS).where("left_band <= right_band")
     tiles = tiles.join(coded.drop("group", "substrings"), "id")
-    return map_tiles(tiles, partial(_link_tiles, index, threshold), "id long, n_others long, root long")
+    link = partial(_link_tiles, index, threshold)
+    return map_tiles(tiles, link, "id long, n_others long, root long")
 
 
 def _link_tiles(
@@ -188,7 +190,8 @@ def _link_tiles(
         left, right = left[is_linked], right[is_linked]
         np.add.at(n_others, vertex[left], n_copies[right])
         np.add.at(n_others, vertex[right], n_copies[left])
-        root = label_pieces(np.append(every, vertex[left]), np.append(root, vertex[right]), len(names))
+        src, dst = np.append(every, vertex[left]), np.append(root, vertex[right])
+        root = label_pieces(src, dst, len(names))
     found = pa.record_batch({"id": names, "n_others": n_others, "root": names[root]})
     yield found.filter(n_others > 0)
 
@@ -204,9 +207,10 @@ def _candidates(
 
     start, middle, end = bounds.T
     lefts = ranges(start, middle - start)
-    first_right, n_right = np.repeat(middle, middle - start), np.repeat(end - middle, middle - start)
+    first_right, n_right = np.repeat([middle, end - middle], middle - start, axis=1)
     for part in portions(n_right, slab):
-        pairs = np.stack([np.repeat(lefts[part], n_right[part]), ranges(first_right[part], n_right[part])])
+        rights = ranges(first_right[part], n_right[part])
+        pairs = np.stack([np.repeat(lefts[part], n_right[part]), rights])
         pairs = pairs[:, meets_once[pairs[0]] | (ids[pairs[0]] < ids[pairs[1]])]
         for table, values in enumerate(substrings):
             pairs = pairs[:, (tables[pairs[0]] <= table) | (values[pairs[0]] != values[pairs[1]])]

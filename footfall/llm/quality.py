@@ -1,8 +1,8 @@
 """A quality classifier: regularised quadratic discriminant analysis of document statistics.
 
-Each class is a Gaussian over the transformed statistics. Its covariance is shrunk towards the pooled
-one and then towards a sphere (Friedman 1989), and factorised once. A score is the posterior that
-follows from the difference of the two log densities.
+Each class is a Gaussian over the transformed statistics. Its covariance is shrunk towards the
+pooled one and then towards a sphere (Friedman 1989), and factorised once. A score is the posterior
+that follows from the difference of the two log densities.
 """
 
 from collections.abc import Sequence
@@ -108,7 +108,8 @@ class QualityModel:
         return unpacked(map_rows(rows, lambda x: [self.probability(to_matrix(x))], "score double"))
 
     def probability(self, points: np.ndarray) -> np.ndarray:
-        log_odds = self.prior_log_odds + self.good.log_density(points) - self.bad.log_density(points)
+        evidence = self.good.log_density(points) - self.bad.log_density(points)
+        log_odds = self.prior_log_odds + evidence
         return np.exp(-np.logaddexp(0, -log_odds))
 
 

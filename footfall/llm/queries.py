@@ -68,7 +68,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document as `kind:start:end`, with counts and a digest of the base ones."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of the base ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

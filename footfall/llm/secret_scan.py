@@ -34,11 +34,11 @@ KINDS = (*BASE_PATTERNS, "literal", "constant")
 
 # How sensitive a name is by its ending, in lower case and without separators or digits.
 SENSITIVE_ENDINGS = {
-    1.0: (
-        *("password", "passwd", "passphrase", "pwd", "secret", "token", "credential", "credentials"),
-        *("apikey", "accesskey", "secretkey", "privatekey", "signingkey", "authorization"),
+    1.0: tuple(
+        "password passwd passphrase pwd secret token credential credentials authorization "
+        "apikey accesskey secretkey privatekey signingkey".split()
     ),
-    0.6: ("key", "auth", "pass", "salt", "cookie", "session", "signature", "dsn"),
+    0.6: tuple("key auth pass salt cookie session signature dsn".split()),
 }
 # Values that only stand in for a secret.
 PLACEHOLDER = re.compile(
@@ -122,7 +122,8 @@ def _scored_literals(text: str) -> Iterator[Span]:
     values: dict[Assignment, tuple[int, set[str]]] = {}
     verdicts: dict[Assignment, tuple[float, str, str]] = {}
     for assignment in found:
-        assignment.literals = [s for s in assignment.literals if not PLACEHOLDER.fullmatch(text, *s)]
+        spans = assignment.literals
+        assignment.literals = [span for span in spans if not PLACEHOLDER.fullmatch(text, *span)]
         parts = [(end - start, set(text[start:end])) for start, end in assignment.literals]
         parts += [values[source] for source in assignment.sources]
         length = min(ENOUGH_BITS, sum(length for length, _ in parts))

@@ -87,7 +87,8 @@ class Segmenter:
         for piece in scores:
             state = _ROOT
             for character in piece:
-                parent, state = state, self._children[state].setdefault(character, len(self._children))
+                parent = state
+                state = self._children[parent].setdefault(character, len(self._children))
                 if state == len(self._children):
                     self._spelling.append(self._spelling[parent] + character)
                     self._children.append({})
@@ -145,7 +146,7 @@ class Segmenter:
         return self._children[state].get(character, _ROOT)
 
     def _judge(self, pair: int) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, gives just them."""
+        """Whether merging the characters of two pieces, best and leftmost first, gives them."""
         pieces = [self._spelling[state] for state in divmod(pair, len(self._children)) if state]
         parts = list("".join(pieces))
         while len(parts) > 1:
@@ -195,7 +196,7 @@ class _Model:
             self._may_join[pair] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Texts fall apart where no piece can reach across, and each part is segmented only once."""
+        """Texts fall apart where no piece can reach across, and each part is segmented once."""
         normalised = [self._normalise(text) for text in texts.to_pylist()]
         data, bounds = text_bytes(pa.array([*normalised, " " * 8]))
         bounds = bounds[:-1]

@@ -12,7 +12,7 @@ from tests.llm.support import sample_rows, with_clashes
 from tests.support import assert_same_rows, data_dir, rows_of, table
 
 NAN, INF = float("nan"), float("inf")
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0], [1.0, 0.0, 0.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0], [1.0] * 3]
 
 
 def embeddings(spark, rows):
@@ -41,7 +41,8 @@ def test_the_transform_is_a_rotation():
 def test_recall_on_the_sample_embeddings(spark):
     rows = sorted(sample_rows("sf0.1", "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
-    assert_recall(queries.nearest_embeddings(spark, data_dir("sf0.1")), vectors, range(0, len(rows), 100))
+    found = queries.nearest_embeddings(spark, data_dir("sf0.1"))
+    assert_recall(found, vectors, range(0, len(rows), 100))
 
 
 def test_recall_with_clusters_of_unequal_length_and_a_third_of_copies(spark, monkeypatch):
@@ -52,11 +53,13 @@ def test_recall_with_clusters_of_unequal_length_and_a_third_of_copies(spark, mon
     vectors = rng.choice(centres, 1500) + rng.normal(size=(1500, 20))
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    assert_recall(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows), vectors, range(0, 1500, 20))
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows)
+    assert_recall(found, vectors, range(0, 1500, 20))
 
 
 def test_few_candidates_are_all_returned_and_odd_rows_take_no_part(spark):
-    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [-9.0, 0.0]), (None, [1.0, 0.0])]
+    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [-9.0, 0.0])]
+    rows += [(None, [1.0, 0.0])]
     rows = embeddings(spark, [*rows, *rows[:2], (4, [1.0, 7.0]), *enumerate(UNUSABLE, 10)])
     found = nearest_neighbours(rows.where("vec_id = 1 OR vec_id >= 10 OR vec_id IS NULL"), rows)
     assert_same_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 7.0)])

@@ -32,7 +32,8 @@ def test_each_script_of_a_language_has_a_centroid_of_its_own(spark, model):
     assert set(model.languages) == {"mixed", "plain"}
     assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-4)
     rows = [(n, prose(random.Random(n), 150, s).upper()) for n, s in enumerate(["aa", "bb", "cc"])]
-    found = model.predict(documents(spark, rows)).selectExpr("lang_pred", "score > 0.85", "rejected")
+    found = model.predict(documents(spark, rows))
+    found = found.selectExpr("lang_pred", "score > 0.85", "rejected")
     assert rows_of(found) == [("mixed", True, False)] * 2 + [("plain", True, False)]
 
 

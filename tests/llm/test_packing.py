@@ -18,7 +18,8 @@ WORDS = vocabulary(queries.WORD_VOCABULARY)
 
 
 def ids_of(texts, path=WORDS) -> list[bytes]:
-    encoded = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [np.array([*one.ids, 2], "<u4").tobytes() for one in encoded]
 
 

@@ -27,7 +27,8 @@ def test_the_sample_documents_get_the_library_s_ids_and_come_back(spark, library
 
 def test_odd_texts_get_the_library_s_ids_and_come_back(spark, library):
     rng = random.Random(0)
-    texts = [*ODD_TEXTS, "  two  gaps ", "<s> <0x41>", "a" * 999, prose(rng, 20_000).replace(" ", "")]
+    texts = [*ODD_TEXTS, "  two  gaps ", "<s> <0x41>", "a" * 999]
+    texts += [prose(rng, 20_000).replace(" ", "")]
     texts += [" " * n + "x" for n in range(40)]
     texts += ["".join(rng.choices("ab e  =-.\n\t1é梦𓀀", k=40)) for _ in range(300)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
