@@ -2,10 +2,10 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of `documents`, and pass over any others. A document that a stage has
-nothing against goes through unchanged, whatever its length and whichever of its id, language, source
-and size are null. No documents in gives no rows out.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns of `documents`, and pass over any others. A document that a stage
+has nothing against goes through unchanged, whatever its length and whichever of its id, language,
+source and size are null. No documents in gives no rows out.
 """
 
 import sys
@@ -93,7 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rewritten(docs: DataFrame, is_changed: Column, text: Column) -> DataFrame:
     new = {"text": text, "n_chars": F.length(text)}
-    changes = {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in new.items()}
+    changes = {name: F.when(is_changed, new[name]).otherwise(F.col(name)) for name in new}
     return docs.withColumns(changes).select(*COLUMNS)
 
 
