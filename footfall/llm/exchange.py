@@ -1,11 +1,12 @@
 """Two ways to bring related items into one task: packed parcels and tiles.
 
 A corpus has far more words than Spark could shuffle as rows of their own. A task therefore packs
-all that it has for one receiving task, a slot, into one compressed row, a parcel.
+all that it has for one receiver, a slot, into one compressed row, a parcel.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import runs
+from footfall.llm.arrays import gathered, pack, runs, split_by, unpack
 from footfall.operators.joins import SideTable, spread
 from footfall.session import parallelism
 from footfall.workspace import materialize
@@ -22,6 +23,11 @@ from footfall.workspace import materialize
 Batches = Iterator[pa.RecordBatch]
 Received = Iterator[tuple[int, bytes]]
 
+# The most parcels that one portion of items is split into.
+FAN_OUT = 512
+# A slot that forwards items gathers this many before it splits them again.
+FORWARDED_ITEMS = 500_000
+
 PARCEL = "slot int, kind int, payload binary"
 _PARCEL_TYPE = pa.struct({"slot": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
 _TILE = ["key", "left_band", "right_band"]
@@ -40,41 +46,116 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def slot_count(spark: SparkSession, amount: float, per_slot: int) -> int:
-    """Enough slots to keep each within `per_slot` of `amount`, and to occupy the cluster."""
-    return max(parallelism(spark), math.ceil(amount / per_slot))
+    """Enough slots to keep each within `per_slot` of `amount`.
+
+    To occupy the cluster there may be more, as long as each gets an eighth of that.
+    """
+    worthwhile = min(parallelism(spark), math.ceil(8 * amount / per_slot))
+    return max(1, worthwhile, math.ceil(amount / per_slot))
 
 
 def parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), _PARCEL_TYPE))
 
 
-def deliver(
-    sent: DataFrame,
-    slots: range,
-    receive: Callable[[int, Received], Iterator],
-    schema: str,
-    per_task: int = 1,
-    finish: Callable[[Iterator], Batches] = iter,
-) -> DataFrame:
-    """Call `receive` for each of the `slots` that has parcels, with their kinds and payloads.
+def contents(payload: bytes) -> list[np.ndarray]:
+    """The columns in a parcel of `Exchange.send`."""
+    return _open(payload)[:-1]
 
-    A slot gets its parcels as a stream, in order of kind. A task serves `per_task` slots in turn,
-    and `finish` makes record batches of all that they yield, unless they are such already.
-    """
 
-    def open_parcels(batches: Batches) -> Iterator:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for slot, own in groupby(rows, itemgetter(0)):
-            yield from receive(slot, (row[1:] for row in own))
+def _open(payload: bytes) -> list[np.ndarray]:
+    steps, *others = unpack(payload)
+    return [np.cumsum(steps), *others]
 
-    task = ((F.col("slot") - slots.start) / per_task).cast("int")
-    return (
-        sent.select("slot", "kind", "payload")
-        .where(F.col("slot").between(slots.start, slots.stop - 1))
-        .repartitionById(math.ceil(len(slots) / per_task), task)
-        .sortWithinPartitions("slot", "kind")
-        .mapInArrow(lambda batches: finish(open_parcels(batches)), schema)
-    )
+
+def _forward(onward: "Exchange", first_slot: int, received: Received) -> Batches:
+    for kind, own in groupby(received, itemgetter(0)):
+        for *columns, beyond in gathered((_open(payload) for _, payload in own), FORWARDED_ITEMS):
+            yield onward.send(kind, first_slot + beyond, columns)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """The way of parcels to `n_slots` slots, of which a task serves `per_task` in turn.
+
+    If every task addressed every slot, parcels would grow ever more and ever smaller with the data.
+    So with more than `FAN_OUT` slots, a parcel is addressed to a span of them. One of those gathers
+    it with others and forwards the items to narrower spans, a hop at a time.
+    """
+
+    n_slots: int
+    per_task: int = 1
+    hop: int = 0
+
+    @property
+    def span(self) -> int:
+        """How many slots share an address on this hop; 1 on the last."""
+        n_hops = max(1, math.ceil(math.log(self.n_slots, FAN_OUT)))
+        return math.ceil(self.n_slots ** (1 / n_hops)) ** (n_hops - 1 - self.hop)
+
+    def send(self, kind: int, slots: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Parcels that take each row of 64-bit columns to its slot.
+
+        The first column travels as differences, so it costs little if it mostly ascends.
+        """
+        addresses, beyond = np.divmod(slots, self.span) if self.span > 1 else (slots, 0 * slots)
+        rows, sent = np.column_stack([own.view(np.int64) for own in (*columns, beyond)]), []
+        for address, chosen in split_by(addresses):
+            first, *others = rows.take(chosen, axis=0).T
+            sent.append((address * self.span, kind, pack(np.diff(first, prepend=0), *others)))
+        return parcels(sent)
+
+    def deliver(
+        self,
+        sent: DataFrame,
+        receive: Callable[[int, Received], Iterator],
+        schema: str,
+        *,
+        only: range | None = None,
+        waiting: DataFrame | None = None,
+        finish: Callable[[Iterator], Batches] = iter,
+        forward: Callable[["Exchange", int, Received], Batches] = _forward,
+    ) -> DataFrame:
+        """Call `receive` for each slot that has parcels, with their kinds and payloads.
+
+        A slot gets its parcels as a stream, in order of kind. Slots outside `only` are passed over.
+        The `waiting` parcels have their final address already. `finish` makes record batches of
+        all that the slots of a task yield, unless they are such already. Parcels that were not made
+        by `send` need a way of their own to `forward` them.
+        """
+        span, only = self.span, only or range(self.n_slots)
+        if span == 1:
+            both = sent if waiting is None else sent.unionByName(waiting)
+            return self._hand_over(both, only, receive, finish, schema)
+
+        onward, slot = replace(self, hop=self.hop + 1), F.col("slot")
+        forwarder = slot + F.crc32("payload") % F.least(F.lit(span), self.n_slots - slot)
+        forwarded = self._hand_over(
+            sent.withColumn("slot", forwarder),
+            range(only.start - only.start % span, min(self.n_slots, only.stop + -only.stop % span)),
+            lambda own, received: forward(onward, own - own % span, received),
+            iter,
+            PARCEL,
+        )
+        last_hop = {"only": only, "waiting": waiting, "finish": finish}
+        return onward.deliver(forwarded, receive, schema, forward=forward, **last_hop)
+
+    def _hand_over(
+        self, sent: DataFrame, slots: range, receive: Callable, finish: Callable, schema: str
+    ) -> DataFrame:
+        def open_parcels(batches: Batches) -> Iterator:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for slot, own in groupby(rows, itemgetter(0)):
+                yield from receive(slot, (row[1:] for row in own))
+
+        task = ((F.col("slot") - slots.start) / self.per_task).cast("int")
+        return (
+            sent.select("slot", "kind", "payload")
+            .where(F.col("slot").between(slots.start, slots.stop - 1))
+            .repartitionById(math.ceil(len(slots) / self.per_task), task)
+            .sortWithinPartitions("slot", "kind")
+            .mapInArrow(lambda batches: finish(open_parcels(batches)), schema)
+        )
 
 
 def into_tiles(left: DataFrame, right: DataFrame, weight: Column, limit: int) -> DataFrame:

@@ -15,6 +15,8 @@ identified by 64-bit hashes.
 import hashlib
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,26 +28,26 @@ from footfall.llm.arrays import (
     GOLDEN,
     bucket_of,
     changes,
+    first_equal,
     from_lists,
+    gathered,
     is_repeated,
     mix,
     offsets,
     owners,
-    pack,
     piece_sums,
     ranges,
     split_by,
     to_lists,
-    unpack,
 )
 from footfall.llm.exchange import (
     PARCEL,
     Batches,
+    Exchange,
     Received,
-    deliver,
+    contents,
     into_tiles,
     map_tiles,
-    parcels,
     slot_count,
     store,
 )
@@ -60,18 +62,17 @@ from footfall.llm.rows import (
     total_bytes,
     unpacked,
 )
-from footfall.llm.sums import send_sums, sum_by_id, totals
+from footfall.llm.sums import send_sums, sum_by_id, to_adders, totals
 from footfall.llm.text import word_hashes
 from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.traversal import label_pieces
 from footfall.operators.joins import lookup, suffixed
-from footfall.session import parallelism
 from footfall.workspace import materialize_step
 
-# One task counts the shingles of about this much text. They are sent from portions of the next size.
+# One slot counts the shingles of about this much text, which is read in portions of this size.
 COUNTED_BYTES = 8 << 20
 SENT_BYTES = 3 << 20
-# A side of a tile holds about this many shingles, where a set weighs as much as the next number more.
+# A side of a tile holds about this many shingles, where each set counts for so many more.
 TILE_SHINGLES = 1 << 17
 SET_WEIGHT = 128
 # Sets are intersected by matrix products over this many shingles at a time.
@@ -165,42 +166,42 @@ def _grouped_texts(
 
 def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
     """For each id that has any, `n_shared`: no fewer than its shingles that other rows have too."""
-    n_slots = slot_count(texts.sparkSession, total_bytes(texts), COUNTED_BYTES)
-    n_adders = parallelism(texts.sparkSession)
+    counters = Exchange(slot_count(texts.sparkSession, total_bytes(texts), COUNTED_BYTES))
+    adders = to_adders(counters.n_slots)
 
     def send(batches: Batches) -> Batches:
         """Shingles that repeat within a portion are tallied here, and sent only once."""
         for batch in in_portions(batches, SENT_BYTES):
             shingles, sizes = shingle_sets(batch["text"], width)
             shingles, ids = shingles.view(np.uint64), batch["id"].to_numpy()
-            repeated = is_repeated(shingles)
-            holders = np.repeat(ids, sizes)[~repeated]
-            shingles = np.concatenate([shingles[~repeated], pd.unique(shingles[repeated])])
-            tally = pack(ids, piece_sums(repeated.astype(np.int64), sizes))
-            sent = [(bucket_of(mix(ids[:1]), n_slots)[0], _TALLY, tally)]
-            for slot, chosen in split_by(bucket_of(shingles, n_slots)):
-                steps = np.diff(holders[chosen[chosen < len(holders)]], prepend=0)
-                sent.append((slot, _SHINGLES, pack(shingles[chosen] >> 32, steps)))
-            yield parcels(sent)
+            firsts = first_equal(shingles)
+            is_tallied = (np.bincount(firsts)[firsts] > 1).astype(np.int64)
+            anywhere = np.full(len(ids), bucket_of(shingles.sum(keepdims=True), counters.n_slots))
+            yield counters.send(_TALLY, anywhere, [ids, piece_sums(is_tallied, sizes)])
+
+            once = np.flatnonzero(firsts == np.arange(len(firsts)))
+            columns = [np.repeat(ids, sizes)[once], shingles[once] >> 32, is_tallied[once]]
+            yield counters.send(_SHINGLES, bucket_of(shingles[once], counters.n_slots), columns)
 
     def receive(slot: int, received: Received) -> Batches:
-        nothing = np.zeros(0, np.int64)
-        held, unheld, holders, tallies = [nothing], [], [nothing], []
-        for kind, payload in received:
-            first, second = unpack(payload)
-            if kind == _TALLY:
-                tallies.append([first[second > 0], second[second > 0]])
-            else:
-                held.append(first[: len(second)])
-                unheld.append(first[len(second) :])
-                holders.append(np.cumsum(second))
-        holders = np.concatenate(holders)
-        repeated = is_repeated(np.concatenate(held + unheld).view(np.uint64) << 32)
-        sharers = holders[repeated[: len(holders)]]
-        yield send_sums(sum_by_id([sharers, np.ones_like(sharers)], *tallies), n_adders)
+        """Only the high half of a hash arrives, which may make a shingle seem shared."""
+        tallies, known, open_parts = [], np.zeros(0, np.int64), []
+        for kind, own in groupby(received, itemgetter(0)):
+            for ids, *columns in gathered((contents(payload) for _, payload in own), TILE_SHINGLES):
+                is_tallied = columns[-1] > 0
+                if kind == _TALLY:
+                    tallies.append([ids[is_tallied], columns[0][is_tallied]])
+                else:
+                    known = pd.unique(np.append(known, columns[0][is_tallied]))
+                    open_parts.append([ids[~is_tallied], columns[0][~is_tallied]])
+        if open_parts:
+            ids, halves = (np.concatenate(column) for column in zip(*open_parts))
+            sharers = ids[is_repeated(np.append(halves, known).view(np.uint64) << 32)[: len(ids)]]
+            tallies.append([sharers, np.ones_like(sharers)])
+        yield send_sums(adders, sum_by_id(*tallies))
 
     sent = texts.select(id_of("id").alias("id"), "text").mapInArrow(send, PARCEL)
-    return store(totals(deliver(sent, range(n_slots), receive, PARCEL), n_adders, "n_shared long"))
+    return store(totals(adders, counters.deliver(sent, receive, PARCEL), "n_shared long"))
 
 
 def _profiles(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:

@@ -4,72 +4,42 @@
              = weight(h) * P(w | h less its first word)    otherwise.
 
 Counts are discounted by Good-Turing, and weight(h) gives the unseen words exactly what that frees,
-so every context sums to 1. What the single words free goes to the unknown word. No n-gram is pruned.
+so every context sums to 1. What the single words free goes to the unknown word. Nothing is pruned.
 
-Each order is a table of shards, partitioned by context. Training counts the highest order from the
-texts and each lower one from the order above, replying with the probabilities which that one needs
-for its weights. Scoring sends every token to the highest order; those not found there collect a
-backoff weight and go on to the next. Words are identified by 64-bit hashes.
+Each order is a stored table of shards, partitioned by context. Scoring sends every token to the
+highest order; those not found there collect a backoff weight and go on to the next. Words are
+identified by 64-bit hashes.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import (
-    bucket_of,
-    gathered,
-    mix,
-    offsets,
-    pack,
-    piece_sums,
-    split_by,
-    to_rows,
-    unpack,
-)
-from footfall.llm.exchange import PARCEL, Batches, Received, deliver, parcels, slot_count, store
+from footfall.llm import katz_training
+from footfall.llm.arrays import gathered, unpack
+from footfall.llm.exchange import PARCEL, Batches, Exchange, Received, contents, store
 from footfall.llm.katz_shards import (
-    RELIABLE,
-    Grams,
+    COUNTS,
+    REQUESTS,
+    TEXT_BYTES,
+    WEIGHTS,
+    Codebook,
     Level,
     Shard,
-    add_up,
     context_keys,
-    denominators,
-    good_turing,
 )
-from footfall.llm.rows import NO_ID, PerWorker, id_of, in_portions, text_of, total_bytes
-from footfall.llm.sums import Sums, send_sums, sum_by_id, totals
-from footfall.llm.text import word_hashes
+from footfall.llm.rows import NO_ID, PerWorker, id_of, in_portions, text_of
+from footfall.llm.sums import Sums, send_sums, sum_by_id, to_adders, totals
 from footfall.operators.joins import union_all
-from footfall.session import parallelism
-from footfall.workspace import release
-
-# A shard is built from about this many n-grams, and a task works through up to so many shards.
-SHARD_GRAMS = 800_000
-SHARDS_PER_TASK = 4
-# Texts are turned into n-grams, and requests are answered, in portions of this size.
-TEXT_BYTES = 3 << 20
-REQUESTS = 200_000
-# The highest order is weighted and searched in this many turns, which divides the shuffle space.
-TURNS = 4
-# Two samples decide how the model is laid out, never what it says. One finds the words that get
-# short codes, and the other, with so many tokens per shard, finds the crowded contexts.
-CODE_SAMPLE_BYTES = 128 << 20
-SHORT_CODES = 1 << 20
-SAMPLED_TOKENS = 512
-
-_BEGIN, _END = range(2)
-# Kinds of parcels. Partial counts and the replies to them have the number of their sender instead.
-_COUNTS, _WEIGHTS, _REQUESTS = range(-3, 0)
+
+# Requests are answered this many at a time, and so many such answers are passed on together.
+REQUESTS_AT_ONCE = 200_000
 _ANSWERS_AT_ONCE = 12
 _FIGURES = "n_tokens long, n_known long, log10_prob double"
 
@@ -81,7 +51,7 @@ Valuation = Callable[[Shard, np.ndarray], tuple[np.ndarray, Callable[[np.ndarray
 class KatzModel:
     """A trained model. `tables[n - 1]` holds the stored counts and weights of the n-grams."""
 
-    codebook: PerWorker["_Codebook"]
+    codebook: PerWorker[Codebook]
     levels: list[Level]
     tables: list[DataFrame]
 
@@ -95,31 +65,24 @@ class KatzModel:
         """
         if order < 1:
             raise ValueError("order must be at least 1")
-        spark = docs.sparkSession
-        texts = docs.select(text_of(text_col).alias("text"))
-        codebook, n_grams, crowded = _sample_corpus(texts, order)
-
-        levels: list[Level] = []
-        tables: list[DataFrame] = []
-        for n in range(order, 0, -1):
-            n_shards = slot_count(spark, n_grams, SHARD_GRAMS)
-            per_task = min(SHARDS_PER_TASK, math.ceil(n_shards / parallelism(spark)))
-            level = Level(n, n_shards, per_task, crowded[n - 1])
-            if n == order:
-                sent = texts.mapInArrow(partial(_count_texts, codebook, level), PARCEL)
-                counts = _count(level, sent, reply=False)
-            else:
-                sent = tables[0].mapInArrow(partial(_count_shortened, level), PARCEL)
-                counted = _count(level, sent, reply=True)
-                replies = counted.where(F.col("kind") != _COUNTS).drop("tallies")
-                tables[0] = _weigh(levels[0], tables[0], level, replies, _turns(n + 1, order))
-                counts = store(counted.where(F.col("kind") == _COUNTS))
-                release(counted)
-            levels.insert(0, level)
-            tables.insert(0, counts.drop("tallies"))
-            n_grams = level.sizes.sum()
-        levels[0].crowded_weights = _log_weights(levels[0].crowded_freed, levels[0].crowded_totals)
-        return cls(codebook, levels, tables)
+        return cls(*katz_training.train(docs.select(text_of(text_col).alias("text")), order))
+
+    def save(self, path: str) -> None:
+        """Copy the model, which otherwise lasts as long as the application, to a new folder."""
+        for level, table in zip(self.levels, self.tables):
+            table.write.parquet(f"{path}/grams/order={level.order}")
+        small = {"levels": map(asdict, self.levels), "codebook": [{"words": self.codebook.content}]}
+        for name, rows in small.items():
+            frame = self.tables[0].sparkSession.createDataFrame(pa.Table.from_pylist(list(rows)))
+            frame.write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        words = bytes(spark.read.parquet(f"{path}/codebook").first().words)
+        stored = spark.read.parquet(f"{path}/levels").toArrow().sort_by("order").to_pandas()
+        levels = [Level(**row) for row in stored.to_dict("records")]
+        tables = [spark.read.parquet(f"{path}/grams/order={level.order}") for level in levels]
+        return cls(PerWorker(spark, Codebook, words), levels, tables)
 
     @property
     def n_tokens(self) -> int:
@@ -153,22 +116,26 @@ class KatzModel:
         self, docs: DataFrame, id_col: str, text_col: str, steps: list[tuple[Level, Valuation]]
     ) -> DataFrame:
         texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
-        n_adders = parallelism(docs.sparkSession)
+        adders = to_adders(self.levels[-1].n_shards)
         answers: list[DataFrame] = []
         for (level, valuation), (lower, _) in pairwise([*steps, (None, None)]):
-            table = _replicated(self.tables[level.order - 1], level.copies)
-            answer, send = partial(_answer, level.order, valuation), partial(_pass_on, lower, n_adders)
+            look_up = partial(
+                level.to_copies.deliver,
+                receive=partial(_answer, level.order, valuation),
+                schema=PARCEL,
+                waiting=_replicated(self.tables[level.order - 1], level.copies),
+                finish=partial(_pass_on, lower, adders),
+            )
             parts = []
-            for slots in _in_turns(level.copies.sum(), _turns(level.order, len(self.levels))):
+            for turn in level.turns(level.to_copies):
                 if answers:
-                    requests = answers[-1].where(F.col("kind") == _REQUESTS)
+                    requests = answers[-1].where(F.col("kind") == REQUESTS)
                 else:
-                    requests = texts.mapInArrow(partial(_ask, self.codebook, level, slots), PARCEL)
-                sent = table.unionByName(requests)
-                parts.append(store(deliver(sent, slots, answer, PARCEL, level.shards_per_task, send)))
+                    requests = texts.mapInArrow(partial(_ask, self.codebook, level, turn), PARCEL)
+                parts.append(store(look_up(requests, only=turn)))
             answers.append(union_all(parts))
 
-        return totals(union_all(answers), n_adders, _FIGURES).select(
+        return totals(adders, union_all(answers), _FIGURES).select(
             F.nullif("id", F.lit(NO_ID)).alias(id_col),
             "n_tokens",
             "n_known",
@@ -177,176 +144,6 @@ class KatzModel:
         )
 
 
-class _Codebook:
-    """Gives frequent words small numbers, which compress well. The others keep their hashes."""
-
-    _LONG = np.int64(1 << 62)
-
-    def __init__(self, frequent: bytes):
-        self._words = np.concatenate([[_BEGIN, _END], np.frombuffer(frequent, np.int64)])
-        self._mask = (4 << len(self._words).bit_length()) - 1
-        places, firsts = np.unique(self._words[2:] & self._mask, return_index=True)
-        self._codes = np.zeros(self._mask + 1, np.int32)
-        self._codes[places] = firsts + 2
-
-    def grams(self, texts: pa.Array, order: int) -> tuple[Grams, np.ndarray]:
-        """The n-gram that ends at every token, and the number of tokens in each text."""
-        hashes, n_words = word_hashes(texts)
-        hashes = hashes.view(np.int64)
-        codes = self._codes[hashes & self._mask]
-        codes = np.where(self._words[codes] == hashes, codes, hashes | self._LONG)
-        grams, bounds = [np.insert(codes, np.cumsum(n_words), _END)], offsets(n_words + 1)
-        for _ in range(order - 1):
-            grams.insert(0, np.roll(grams[0], 1))
-            grams[0][bounds[:-1]] = _BEGIN
-        return grams, n_words + 1
-
-
-def _sample_corpus(texts: DataFrame, order: int) -> tuple[PerWorker, float, list[np.ndarray]]:
-    """From samples: the codebook, about how many tokens there are, and each order's crowded contexts.
-
-    A context is crowded if it fills a quarter of a shard, so there are at most four per shard.
-    """
-    spark = texts.sparkSession
-
-    def count_words(batches: Batches) -> Batches:
-        for batch in in_portions(batches, TEXT_BYTES):
-            words, counts = np.unique(word_hashes(batch["text"])[0], return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "n": counts})
-            yield pa.record_batch({"word": [_END], "n": [len(batch)]})
-
-    share = min(1.0, CODE_SAMPLE_BYTES / max(1, total_bytes(texts)))
-    partial_counts = texts.sample(share, seed=0).mapInArrow(count_words, "word long, n long")
-    words = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    n_tokens = max(1, words.agg(F.sum("n")).first()[0] or 0) / share
-    frequent = words.where("n > 1").orderBy(F.desc("n"), "word").limit(SHORT_CODES).toArrow()
-    codebook = PerWorker(spark, _Codebook, frequent["word"].to_numpy().tobytes())
-    release(words)
-
-    def list_contexts(batches: Batches) -> Batches:
-        for batch in in_portions(batches):
-            grams = codebook.get().grams(batch["text"], order)[0]
-            for n in range(2, order + 1):
-                keys = context_keys(grams[-n:]).view(np.int64)
-                yield pa.record_batch({"n": np.full(len(keys), n), "key": keys})
-
-    n_sampled = SAMPLED_TOKENS * slot_count(spark, n_tokens, SHARD_GRAMS)
-    sample = texts.sample(min(1.0, n_sampled / n_tokens), seed=1)
-    contexts = sample.mapInArrow(list_contexts, "n long, key long").groupBy("n", "key").count()
-    found = contexts.where(F.col("count") > SAMPLED_TOKENS / 4).toArrow()
-    keys, orders = found["key"].to_numpy(), found["n"].to_numpy()
-    no_context = context_keys([np.array([_END])]).view(np.int64)
-    crowded = [no_context, *(keys[orders == n] for n in range(2, order + 1))]
-    return codebook, n_tokens, crowded
-
-
-def _turns(order: int, highest: int) -> int:
-    return TURNS if order == highest > 1 else 1
-
-
-def _in_turns(n_slots: int, n_turns: int) -> list[range]:
-    bounds = sorted({int(n_slots) * turn // n_turns for turn in range(n_turns + 1)})
-    return [range(start, stop) for start, stop in pairwise(bounds)]
-
-
-def _send_counts(level: Level, sender: int, grams: Grams, counts: np.ndarray) -> pa.RecordBatch:
-    rows = np.column_stack([*grams, counts])
-    shares = split_by(level.shard_of(grams))
-    return parcels((shard, sender, pack(*rows.take(own, axis=0).T)) for shard, own in shares)
-
-
-def _count_texts(codebook: PerWorker, level: Level, batches: Batches) -> Batches:
-    for batch in in_portions(batches, TEXT_BYTES):
-        grams = codebook.get().grams(batch["text"], level.order)[0]
-        yield _send_counts(level, 0, *add_up(grams, np.ones_like(grams[0]))[:2])
-
-
-def _count_shortened(level: Level, batches: Batches) -> Batches:
-    for batch in batches:
-        for sender, payload in zip(batch["slot"].to_pylist(), batch["payload"]):
-            yield _send_counts(level, sender, *Shard.decode(payload.as_py()).shortened()[:2])
-
-
-def _count(level: Level, sent: DataFrame, reply: bool) -> DataFrame:
-    """Store the shards of a level, with any replies, and note its overall figures in `level`."""
-    schema = f"{PARCEL}, tallies array<array<long>>"
-    build = partial(_build, level, reply)
-    counted = store(deliver(sent, range(level.n_shards), build, schema, level.shards_per_task))
-    width = RELIABLE + 3
-    tallies = counted.select(F.explode("tallies").alias("row"))
-    sums = [F.sum(F.col("row")[i + 1]).alias(f"sum_{i}") for i in range(width)]
-    found = np.column_stack(tallies.groupBy(F.col("row")[0]).agg(*sums).toArrow().columns)
-    figures = np.zeros((level.n_shards + len(level.crowded), width), np.int64)
-    figures[found[:, 0]] = found[:, 1:]
-
-    shards, crowded = figures[: level.n_shards], figures[level.n_shards :]
-    level.sizes, level.masses = shards[:, 0], shards[:, 1]
-    level.taken = good_turing(shards[:, 2:].sum(axis=0))
-    level.crowded_totals = denominators(crowded[:, 1], crowded[:, 2:-1].sum(axis=1))
-    level.crowded_freed = crowded[:, 2:] @ level.taken[1:] + (level.crowded_totals - crowded[:, 1])
-    return counted
-
-
-def _build(level: Level, reply: bool, slot: int, received: Received) -> Batches:
-    """Add up a shard, and tell each sender the counts and denominators of its n-grams."""
-    senders, parts = zip(*((sender, unpack(payload)) for sender, payload in received))
-    bounds = offsets([len(part[0]) for part in parts])
-    *grams, counts = (np.concatenate(column) for column in zip(*parts))
-    del parts
-    shard, which = Shard.count(grams, counts)
-
-    crowded_no = level.crowded_no(shard.keys)
-    groups = np.full(len(crowded_no), slot), np.where(crowded_no < 0, -1, level.n_shards + crowded_no)
-    tallies = to_rows(np.concatenate([shard.tallies(group) for group in groups]))
-    tallies = pa.ListArray.from_arrays([0, len(tallies)], tallies)
-    yield parcels([(slot, _COUNTS, shard.encode())]).append_column("tallies", tallies)
-    if reply:
-        counts, totals = shard.counts[which], np.repeat(shard.totals, shard.fanouts)[which]
-        replies = parcels(
-            (sender, slot, pack(counts[start:end], totals[start:end]))
-            for sender, (start, end) in zip(senders, pairwise(bounds))
-        )
-        yield replies.append_column("tallies", pa.nulls(len(replies), tallies.type))
-
-
-def _weigh(
-    level: Level, counts: DataFrame, lower: Level, replies: DataFrame, n_turns: int
-) -> DataFrame:
-    """The table of a level with its backoff weights. Those of crowded contexts go to `level`."""
-    weigh = partial(_weigh_shard, level, lower)
-    schema = f"{PARCEL}, crowded array<struct<no: long, covered: double>>"
-    weights = union_all(
-        store(deliver(counts.unionByName(replies), slots, weigh, schema, level.shards_per_task))
-        for slots in _in_turns(level.n_shards, n_turns)
-    )
-    found = weights.select(F.inline("crowded")).groupBy("no").sum("covered").toArrow()
-    covered = np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(level.crowded))
-    level.crowded_weights = _log_weights(level.crowded_freed, level.crowded_totals, covered)
-    return counts.unionByName(weights.drop("crowded"))
-
-
-def _weigh_shard(level: Level, lower: Level, slot: int, received: Received) -> Batches:
-    shard = Shard.decode(next(received)[1])
-    grams, _, which = shard.shortened()
-    counts, totals = np.zeros((2, len(grams[0])), np.int64)
-    for (_, chosen), (_, payload) in zip(split_by(lower.shard_of(grams)), received, strict=True):
-        counts[chosen], totals[chosen] = unpack(payload)
-    totals = lower.with_crowded(context_keys(grams), totals, lower.crowded_totals)
-    covered = piece_sums(((counts - lower.freed(counts)) / totals)[which], shard.fanouts)
-
-    added = shard.totals - piece_sums(shard.counts, shard.fanouts)
-    freed = piece_sums(level.freed(shard.counts), shard.fanouts) + added
-    weights = parcels([(slot, _WEIGHTS, pack(_log_weights(freed, shard.totals, covered)))])
-    no = level.crowded_no(shard.keys)
-    crowded = pa.StructArray.from_arrays([no[no >= 0], covered[no >= 0]], ["no", "covered"])
-    yield weights.append_column("crowded", pa.ListArray.from_arrays([0, len(crowded)], crowded))
-
-
-def _log_weights(freed: np.ndarray, totals: np.ndarray, covered: np.ndarray | int = 0) -> np.ndarray:
-    """The probability that contexts leave to unseen words, over what the order below gives those."""
-    return np.log10(freed / totals / (1 - covered))
-
-
 def _replicated(table: DataFrame, copies: np.ndarray) -> DataFrame:
     """Address the rows of each shard to every slot that answers for it."""
     shards = np.repeat(np.arange(len(copies), dtype=np.int32), copies)
@@ -355,21 +152,15 @@ def _replicated(table: DataFrame, copies: np.ndarray) -> DataFrame:
     return addressed.select(F.col("task").alias("slot"), "kind", "payload")
 
 
-def _send_requests(level: Level, grams: Grams, ids: np.ndarray, slots: range) -> pa.RecordBatch:
-    """The parcels for those requests that the `slots` answer."""
-    targets = level.slot_of(grams, mix(ids))
-    due = np.flatnonzero((targets >= slots.start) & (targets < slots.stop))
-    rows, sent = np.column_stack([column[due] for column in [*grams, ids]]), []
-    for slot, own in split_by(targets[due]):
-        *words, askers = rows.take(own, axis=0).T
-        sent.append((slot, _REQUESTS, pack(*words, np.diff(askers, prepend=0))))
-    return parcels(sent)
-
-
-def _ask(codebook: PerWorker, level: Level, slots: range, batches: Batches) -> Batches:
+def _ask(codebook: PerWorker, level: Level, turn: range, batches: Batches) -> Batches:
+    """Send the n-grams of the texts to those shards that are searched in this `turn`."""
+    is_due = (level.first_slots[1:] > turn.start) & (level.first_slots[:-1] < turn.stop)
     for batch in in_portions(batches, TEXT_BYTES):
         grams, n_tokens = codebook.get().grams(batch["text"], level.order)
-        yield _send_requests(level, grams, np.repeat(batch["id"].to_numpy(), n_tokens), slots)
+        shards = level.shard_of(grams)
+        due = np.flatnonzero(is_due[shards])
+        requests = [column[due] for column in (np.repeat(batch["id"].to_numpy(), n_tokens), *grams)]
+        yield level.to_copies.send(REQUESTS, level.slot_of(shards[due], requests[0]), requests)
 
 
 def _katz_values(level: Level, shard: Shard, weights: np.ndarray) -> tuple[np.ndarray, Callable]:
@@ -397,18 +188,17 @@ def _answer(
 
     def requests() -> Iterator[list[np.ndarray]]:
         for kind, payload in received:
-            if kind == _REQUESTS:
-                *grams, steps = unpack(payload)
-                yield [*grams, np.cumsum(steps)]
+            if kind == REQUESTS:
+                yield contents(payload)
             else:
                 model[kind] = payload
 
     shard = None
-    for *grams, ids in gathered(requests(), REQUESTS):
+    for ids, *grams in gathered(requests(), REQUESTS_AT_ONCE):
         if shard is None:
-            shard = Shard.decode(model[_COUNTS]) if _COUNTS in model else Shard.empty(order)
+            shard = Shard.decode(model[COUNTS]) if COUNTS in model else Shard.empty(order)
             no_weights = [np.zeros(len(shard.fanouts))]
-            weights = unpack(model[_WEIGHTS]) if _WEIGHTS in model else no_weights
+            weights = unpack(model[WEIGHTS]) if WEIGHTS in model else no_weights
             seen, unseen = valuation(shard, weights[0].view(float))
             seen = np.append(seen, 0)
         keys = context_keys(grams)
@@ -416,13 +206,14 @@ def _answer(
         values, missing = seen[at], np.flatnonzero(at < 0)
         values[missing] = unseen(keys[missing])
         sums = sum_by_id([ids, (at >= 0) | (order == 1), at >= 0, values])
-        yield sums, [column[missing] for column in [*grams[1:], ids]]
+        yield sums, [column[missing] for column in (ids, *grams[1:])]
 
 
-def _pass_on(lower: Level | None, n_adders: int, answers: Iterator[tuple]) -> Batches:
-    """Send a task's sums to where their ids add up, and what it did not find to the `lower` order."""
+def _pass_on(lower: Level | None, adders: Exchange, answers: Iterator[tuple]) -> Batches:
+    """Send a task's sums to be added up, and what it did not find to the `lower` order."""
     for several in iter(lambda: list(islice(answers, _ANSWERS_AT_ONCE)), []):
         sums, missing = zip(*several)
-        yield send_sums(sum_by_id(*sums), n_adders)
-        for *grams, ids in gathered(missing, SHARD_GRAMS) if lower else ():
-            yield _send_requests(lower, grams, ids, range(lower.copies.sum()))
+        yield send_sums(adders, sum_by_id(*sums))
+        for ids, *grams in gathered(missing, 2 * REQUESTS_AT_ONCE) if lower else ():
+            slots = lower.slot_of(lower.shard_of(grams), ids)
+            yield lower.to_copies.send(REQUESTS, slots, [ids, *grams])

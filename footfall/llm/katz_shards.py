@@ -3,11 +3,13 @@
 N-grams are lists of columns of word codes; the last column holds the predicted words.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from footfall.llm.arrays import (
     bucket_of,
@@ -15,13 +17,14 @@ from footfall.llm.arrays import (
     hash_columns,
     mix,
     offsets,
-    owners,
     pack,
     piece_sums,
     runs,
     sort_order,
     unpack,
 )
+from footfall.llm.exchange import Exchange
+from footfall.llm.text import word_hashes
 
 Grams = list[np.ndarray]
 
@@ -29,6 +32,38 @@ Grams = list[np.ndarray]
 RELIABLE = 5
 # What is taken from a count where the Good-Turing estimate is unusable, as in a tiny corpus.
 FALLBACK_DISCOUNT = 0.5
+# Texts are turned into n-grams in portions of this size.
+TEXT_BYTES = 3 << 20
+
+# The codes of what stands before a text and of its last token.
+BEGIN, END = range(2)
+# The kinds of parcels. A table of the model has one each of the first two per shard.
+COUNTS, WEIGHTS, REQUESTS, REPLIES = range(4)
+
+
+class Codebook:
+    """Gives frequent words small numbers, which compress well. The others keep their hashes."""
+
+    _LONG = np.int64(1 << 62)
+
+    def __init__(self, frequent: bytes):
+        self._words = np.concatenate([[BEGIN, END], np.frombuffer(frequent, np.int64)])
+        self._mask = (4 << len(self._words).bit_length()) - 1
+        places, firsts = np.unique(self._words[2:] & self._mask, return_index=True)
+        self._codes = np.zeros(self._mask + 1, np.int32)
+        self._codes[places] = firsts + 2
+
+    def grams(self, texts: pa.Array, order: int) -> tuple[Grams, np.ndarray]:
+        """The n-gram that ends at every token, and the number of tokens in each text."""
+        hashes, n_words = word_hashes(texts)
+        hashes = hashes.view(np.int64)
+        codes = self._codes[hashes & self._mask]
+        codes = np.where(self._words[codes] == hashes, codes, hashes | self._LONG)
+        grams, bounds = [np.insert(codes, np.cumsum(n_words), END)], offsets(n_words + 1)
+        for _ in range(order - 1):
+            grams.insert(0, np.roll(grams[0], 1))
+            grams[0][bounds[:-1]] = BEGIN
+        return grams, n_words + 1
 
 
 def context_keys(grams: Grams) -> np.ndarray:
@@ -58,7 +93,7 @@ def good_turing(frequencies: np.ndarray) -> np.ndarray:
 
 
 def denominators(totals: np.ndarray, n_discounted: np.ndarray) -> np.ndarray:
-    """What a context's counts are divided by. If none is discounted, one is added for the unseen."""
+    """What a context's counts are divided by. If none is discounted, 1 is set aside."""
     return totals + (n_discounted == 0)
 
 
@@ -73,38 +108,62 @@ class Level:
     order: int
     n_shards: int
     shards_per_task: int
+    # The shards are weighted and searched in this many turns, which divides the shuffle space.
+    n_turns: int
     crowded: np.ndarray
-    crowded_totals: np.ndarray = field(init=False)
-    crowded_freed: np.ndarray = field(init=False)
-    crowded_weights: np.ndarray = field(init=False)
-    taken: np.ndarray = field(init=False)
+    crowded_totals: np.ndarray | None = None
+    crowded_freed: np.ndarray | None = None
+    crowded_weights: np.ndarray | None = None
+    taken: np.ndarray | None = None
     # For each shard, its distinct n-grams and the sum of their counts.
-    sizes: np.ndarray = field(init=False)
-    masses: np.ndarray = field(init=False)
+    sizes: np.ndarray | None = None
+    masses: np.ndarray | None = None
+
+    @property
+    def to_shards(self) -> Exchange:
+        return Exchange(self.n_shards, self.shards_per_task)
+
+    @property
+    def to_copies(self) -> Exchange:
+        return Exchange(int(self.first_slots[-1]), self.shards_per_task)
+
+    def turns(self, exchange: Exchange) -> list[range]:
+        bounds = {exchange.n_slots * turn // self.n_turns for turn in range(self.n_turns + 1)}
+        return [range(start, stop) for start, stop in pairwise(sorted(bounds))]
 
     def crowded_no(self, keys: np.ndarray) -> np.ndarray:
         """The position of each context among the crowded ones, or -1."""
-        keys, mask = keys.view(np.int64), (64 << len(self.crowded).bit_length()) - 1
-        may_be_crowded = np.bincount(self.crowded & mask, minlength=mask + 1) > 0
-        suspects, positions = np.flatnonzero(may_be_crowded[keys & mask]), np.full(len(keys), -1)
-        positions[suspects] = pd.Index(self.crowded).get_indexer(keys[suspects])
+        keys, (sieve, index) = keys.view(np.int64), self._crowded_index
+        suspects, positions = np.flatnonzero(sieve[keys & len(sieve) - 1]), np.full(len(keys), -1)
+        positions[suspects] = index.get_indexer(keys[suspects])
         return positions
 
+    @cached_property
+    def _crowded_index(self) -> tuple[np.ndarray, pd.Index]:
+        """A sieve on their low bits spares most contexts the lookup."""
+        size = 64 << len(self.crowded).bit_length()
+        sieve = np.zeros(size, bool)
+        sieve[self.crowded & size - 1] = True
+        return sieve, pd.Index(self.crowded)
+
     def shard_of(self, grams: Grams) -> np.ndarray:
         keys = context_keys(grams)
         spread = np.flatnonzero(self.crowded_no(keys) >= 0)
         keys[spread] = mix(keys[spread] + grams[-1][spread].view(np.uint64))
         return bucket_of(keys, self.n_shards)
 
-    @property
+    @cached_property
     def copies(self) -> np.ndarray:
         """How many slots answer for each shard: more for those with very frequent n-grams."""
         return np.maximum(1, self.masses // max(1, self.masses.mean())).astype(np.int64)
 
-    def slot_of(self, grams: Grams, draws: np.ndarray) -> np.ndarray:
-        """The slot that answers each request. A hash, its draw, picks one of a shard's copies."""
-        shards, copies = self.shard_of(grams), self.copies
-        return offsets(copies)[shards] + bucket_of(draws, copies[shards])
+    @cached_property
+    def first_slots(self) -> np.ndarray:
+        return offsets(self.copies)
+
+    def slot_of(self, shards: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """The slot that answers each request. The asking id picks one of the shard's copies."""
+        return self.first_slots[shards] + bucket_of(mix(askers), self.copies[shards])
 
     def with_crowded(self, keys: np.ndarray, local: np.ndarray, known: np.ndarray) -> np.ndarray:
         """A value per context: the `local` one, or the `known` one for a crowded context."""
@@ -125,16 +184,12 @@ class Shard:
     counts: np.ndarray
 
     @classmethod
-    def count(cls, grams: Grams, counts: np.ndarray) -> tuple["Shard", np.ndarray]:
-        """Add up partial counts. Also say which n-gram of the shard each of them went to."""
-        grams, counts, which = add_up(grams, counts)
+    def of(cls, grams: Grams, counts: np.ndarray) -> "Shard":
         keys = context_keys(grams)
         order = sort_order(keys)
         firsts, fanouts = runs(keys[order])
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
         contexts = [column[order[firsts]] for column in grams[:-1]]
-        return cls(contexts, fanouts, grams[-1][order], counts[order]), place[which]
+        return cls(contexts, fanouts, grams[-1][order], counts[order])
 
     @classmethod
     def empty(cls, order: int) -> "Shard":

@@ -96,6 +96,10 @@ class PerWorker(Generic[Built]):
         self._build = build
         self._shared = spark.sparkContext.broadcast({"content": content})
 
+    @property
+    def content(self) -> bytes:
+        return self._shared.value["content"]
+
     def get(self) -> Built:
         state = self._shared.value
         if "built" not in state:

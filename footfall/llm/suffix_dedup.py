@@ -6,7 +6,8 @@ therefore finds exactly the repeats that sorting all of them would.
 
 The sort is a string merge sort (Bingmann, Sanders and Schimek 2020). Splitters come from a sample.
 Each task sorts its own suffixes, cuts them at the splitters, and sends the runs front-coded. Each
-range is merged with a loser tree, and the common prefix lengths of the merge show the repeats.
+range is merged with a loser tree, and the common prefix lengths of the merge show the repeats. With
+very many ranges, runs are merged and cut again on their way, so that they stay long.
 
 Copies of a passage leave a run as one suffix. Where a phrase is frequent in ever different
 surroundings, its windows get several anchors with longer keys, which spread over many ranges.
@@ -26,8 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import mix, pack, runs, unpack
-from footfall.llm.exchange import PARCEL, Batches, deliver, parcels, slot_count, store
+from footfall.llm.arrays import mix, runs, split_by
+from footfall.llm.exchange import (
+    PARCEL,
+    Batches,
+    Exchange,
+    Received,
+    contents,
+    parcels,
+    slot_count,
+    store,
+)
 from footfall.llm.rows import carrying, column, id_of, map_rows, total_bytes, unpacked
 from footfall.llm.suffix_runs import Run, merge
 from footfall.llm.text import join_spans, text_bytes
@@ -147,9 +157,11 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     sample = texts.sample(min(1.0, n_ranges * SAMPLED_BYTES / n_bytes), seed=0)
     with scratch_scope(spark):
         anchoring, splitters = _choose_ranges(sample, _Anchoring(length), n_ranges)
-    sent = texts.mapInArrow(partial(_sort_runs, anchoring, splitters), PARCEL)
+    ranges = Exchange(len(splitters) + 1)
+    sent = texts.mapInArrow(partial(_sort_runs, anchoring, splitters, ranges), PARCEL)
     schema = ", ".join(f"{name} long" for name in _SPAN_COLUMNS)
-    spans = deliver(sent, range(len(splitters) + 1), partial(_merge_range, length), schema)
+    report, forward = partial(_report_repeats, length), partial(_forward_runs, length)
+    spans = ranges.deliver(sent, report, schema, forward=forward)
     found = F.collect_set(F.array("start", "end")).alias("spans")
     return store(spans.groupBy("id", "digest").agg(found))
 
@@ -177,39 +189,50 @@ def _choose_ranges(
     return anchoring, sorted(bytes(row.key) for row in firsts)[1:]
 
 
-def _sort_runs(anchoring: _Anchoring, splitters: list[bytes], batches: Batches) -> Batches:
-    """Send each range a sorted run. Copies within a run are settled on the spot."""
+def _sort_runs(
+    anchoring: _Anchoring, splitters: list[bytes], ranges: Exchange, batches: Batches
+) -> Batches:
+    """Send each address a sorted run. Copies within a run are settled on the spot."""
+    span = ranges.span
     for batch in batches:
         bounds = text_bytes(batch["text"])[1]
-        names = np.column_stack([batch["id"], batch["digest"]])
+        locate = partial(_locate, bounds, np.column_stack([batch["id"], batch["digest"]]))
         for found in _in_groups(anchoring.suffixes(batch["text"]), RUN_SUFFIXES):
-            by_range: dict[int, dict[tuple[bytes, bytes], int]] = defaultdict(dict)
+            by_address: dict[int, dict[tuple[bytes, bytes], tuple[int, int]]] = defaultdict(dict)
             copies = set()
             for key, suffix, lead, at in found:
-                first = by_range[bisect_right(splitters, key)].setdefault((suffix, lead), at)
+                slot = bisect_right(splitters, key)
+                first, _ = by_address[slot - slot % span].setdefault((suffix, lead), (at, slot))
                 if first != at:
                     copies.update((x - len(lead), x + len(suffix)) for x in (first, at))
             sent = []
-            for slot, distinct in by_range.items():
-                ordered = sorted((*strings, at) for strings, at in distinct.items())
-                suffixes, leads, starts = map(list, zip(*ordered))
-                run = Run.of_sorted(suffixes, leads, _locate(np.array([starts]).T, bounds, names))
-                sent.append((slot, _RUN, run.encode()))
-            if copies:
-                spans = np.array(join_spans(copies, touching=False))
-                payload = pack(*_locate(spans, bounds, names).T)
-                sent.append((zlib.crc32(payload) % (len(splitters) + 1), _SPANS, payload))
+            for address, distinct in by_address.items():
+                ordered = sorted(strings + place for strings, place in distinct.items())
+                suffixes, leads, starts, slots = map(list, zip(*ordered))
+                places = np.column_stack([locate(np.array([starts]).T), np.array(slots) - address])
+                sent.append((address, _RUN, Run.of_sorted(suffixes, leads, places).encode()))
             yield parcels(sent)
+            if copies:
+                yield _send_spans(ranges, locate(np.array(join_spans(copies, touching=False))))
 
 
-def _locate(offsets: np.ndarray, bounds: np.ndarray, names: np.ndarray) -> np.ndarray:
+def _locate(bounds: np.ndarray, names: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Turn rows of offsets in all the texts into the name of a text and offsets within it."""
     text = np.searchsorted(bounds, offsets[:, 0], side="right") - 1
     return np.column_stack([names[text], offsets - bounds[text, None]])
 
 
-def _merge_range(length: int, slot: int, received: Iterator[tuple[int, bytes]]) -> Batches:
-    """Merge the runs of a range, in several passes if they are many, and report the repeats."""
+def _send_spans(ranges: Exchange, spans: np.ndarray) -> pa.RecordBatch:
+    """Repeats that are found on the way ride along to any range, which reports them."""
+    slot = zlib.crc32(spans.tobytes()) % ranges.n_slots
+    return ranges.send(_SPANS, np.full(len(spans), slot), spans.T)
+
+
+def _merged(length: int, received: Received) -> tuple[list[Run], np.ndarray]:
+    """At most one run that holds all that arrive, and the spans known to be repeats by then.
+
+    Many runs are merged in several passes, each of which drops the copies that it has settled.
+    """
     found: list[np.ndarray] = []
 
     def arriving() -> Iterator[Run]:
@@ -217,7 +240,7 @@ def _merge_range(length: int, slot: int, received: Iterator[tuple[int, bytes]])
             if kind == _RUN:
                 yield Run.decode(payload)
             else:
-                found.append(np.column_stack(unpack(payload)))
+                found.append(np.column_stack(contents(payload)))
 
     def merge_pass(inputs: Iterator[Run]) -> Iterator[Run]:
         for group in _in_groups(inputs, FAN_IN):
@@ -228,7 +251,23 @@ def _merge_range(length: int, slot: int, received: Iterator[tuple[int, bytes]])
     merged = merge_pass(arriving())
     while len(ahead := list(islice(merged, 2))) > 1:
         merged = merge_pass(chain(ahead, merged))
-    yield pa.record_batch(list(np.concatenate(found).T), _SPAN_COLUMNS)
+    return ahead, np.concatenate(found)
+
+
+def _forward_runs(length: int, onward: Exchange, first_slot: int, received: Received) -> Batches:
+    """The last number of a suffix's place is how far beyond the address its range lies."""
+    merged, spans = _merged(length, received)
+    yield _send_spans(onward, spans)
+    for run in merged:
+        addresses, run.places[:, -1] = np.divmod(run.places[:, -1], onward.span)
+        yield parcels(
+            (first_slot + address * onward.span, _RUN, run.part(chosen).encode())
+            for address, chosen in split_by(addresses)
+        )
+
+
+def _report_repeats(length: int, slot: int, received: Received) -> Batches:
+    yield pa.record_batch(list(_merged(length, received)[1].T), _SPAN_COLUMNS)
 
 
 def _cut_texts(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list[list]:

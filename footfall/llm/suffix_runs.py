@@ -24,7 +24,7 @@ class Run(NamedTuple):
     suffixes: list[bytes]
     shared: np.ndarray
     leads: list[bytes]
-    # One row per suffix: the two numbers that identify its text, and its offset there.
+    # One row per suffix: the two numbers that identify its text, its offset there, and any others.
     places: np.ndarray
 
     @classmethod
@@ -49,6 +49,11 @@ class Run(NamedTuple):
         suffixes = [suffix := suffix[:n] + tail for n, tail in zip(shared.tolist(), parts[1::2])]
         return cls(suffixes, shared, parts[::2], np.column_stack(places))
 
+    def part(self, positions: np.ndarray) -> "Run":
+        """The suffixes at one or more ascending positions."""
+        shared = np.minimum.reduceat(self.shared[: positions[-1] + 1], positions[:-1] + 1)
+        return self._take(positions, np.append(0, shared))
+
     def without_copies(self) -> "Run":
         """Keep one of the suffixes that stand for the very same windows."""
         is_equal = self.shared == _lengths(self.suffixes)

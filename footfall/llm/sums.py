@@ -3,6 +3,7 @@
 As rows of their own, the shares would number documents times tasks, so they travel as parcels.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.llm.arrays import bucket_of, gathered, mix, pack, split_by, unpack
-from footfall.llm.exchange import Batches, Received, deliver, parcels
+from footfall.llm.arrays import bucket_of, gathered, mix
+from footfall.llm.exchange import Batches, Exchange, Received, contents
 
 # A column of ids, and any columns of figures.
 Sums = list[np.ndarray]
@@ -25,6 +26,11 @@ SUMS = -100
 _SHARES_AT_ONCE = 1 << 20
 
 
+def to_adders(n_senders: int) -> Exchange:
+    """The way to the slots that add up shares, which are far fewer than the items behind them."""
+    return Exchange(math.ceil(n_senders / 8))
+
+
 def sum_by_id(*parts: Sums) -> Sums:
     """One row for each id in any of the parts, in ascending order."""
     ids, *figures = (np.concatenate(column) for column in zip(*parts))
@@ -32,24 +38,19 @@ def sum_by_id(*parts: Sums) -> Sums:
     return [ids, *(np.bincount(owner, f).astype(np.result_type(f, np.int64)) for f in figures)]
 
 
-def send_sums(sums: Sums, n_slots: int) -> pa.RecordBatch:
-    ids, *figures = sums
-    return parcels(
-        (slot, SUMS, pack(np.diff(ids[own], prepend=0), *(column[own] for column in figures)))
-        for slot, own in split_by(bucket_of(mix(ids), n_slots))
-    )
+def send_sums(adders: Exchange, sums: Sums) -> pa.RecordBatch:
+    return adders.send(SUMS, bucket_of(mix(sums[0]), adders.n_slots), sums)
 
 
-def totals(sent: DataFrame, n_slots: int, figures: str) -> DataFrame:
+def totals(adders: Exchange, sent: DataFrame, figures: str) -> DataFrame:
     """Each `id` in the parcels of `send_sums`, with the `figures`, which are longs or doubles."""
     schema = StructType.fromDDL(f"id long, {figures}")
     add_up = partial(_add_up, to_arrow_schema(schema))
-    shares = deliver(sent.where(F.col("kind") == SUMS), range(n_slots), add_up, schema.toDDL())
+    shares = adders.deliver(sent.where(F.col("kind") == SUMS), add_up, schema.toDDL())
     return shares.groupBy("id").agg(*(F.sum(name).alias(name) for name in schema.names[1:]))
 
 
 def _add_up(schema: pa.Schema, slot: int, received: Received) -> Batches:
-    parts = (unpack(payload) for _, payload in received)
-    for shares in gathered(([np.cumsum(steps), *rest] for steps, *rest in parts), _SHARES_AT_ONCE):
+    for shares in gathered((contents(payload) for _, payload in received), _SHARES_AT_ONCE):
         typed = [column.view(kind.to_pandas_dtype()) for column, kind in zip(shares, schema.types)]
         yield pa.record_batch(sum_by_id(typed), schema)

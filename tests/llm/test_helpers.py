@@ -6,14 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from footfall.llm import text
+from footfall.llm import exchange, text
 from footfall.llm.arrays import first_equal, pack, portions, sort_order, unpack
-from footfall.llm.exchange import into_tiles, map_tiles
+from footfall.llm.exchange import PARCEL, Exchange, contents, into_tiles, map_tiles
 from tests.llm import brute_force
 from tests.support import rows_of
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
-NUMBERS = st.one_of(st.integers(-(2**63), 2**63 - 1), st.integers(2**24 - 3, 2**24), st.integers(0, 9))
+NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(2**24 - 3, 2**24) | st.integers(0, 9)
 
 
 @repeatable
@@ -57,7 +57,27 @@ def test_a_tiny_word_cache_still_encodes_right(monkeypatch):
         texts = [" ".join(str(n * turn % 37) for n in range(30)), "", "long" * turn]
         ids, counts = cache.encode(text.Words.between_spaces(pa.array(texts)))
         letters = [own.replace(" ", "") for own in texts]
-        assert (bytes(ids.tolist()).decode(), list(counts)) == ("".join(letters), [*map(len, letters)])
+        assert bytes(ids.tolist()).decode() == "".join(letters)
+        assert counts.tolist() == [len(own) for own in letters]
+
+
+def test_items_reach_many_slots_in_few_parcels(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
+    way = Exchange(n_slots=50, per_task=10)
+
+    def send(batches):
+        for batch in batches:
+            yield way.send(0, batch["id"].to_numpy() % 50, [batch["id"].to_numpy()])
+
+    def receive(slot, received):
+        for _, payload in received:
+            (ids,) = contents(payload)
+            yield pa.record_batch({"id": ids, "slot": np.full_like(ids, slot)})
+
+    sent = spark.range(0, 1000, 1, 2).mapInArrow(send, PARCEL)
+    assert sent.count() == 2 * 4
+    found = way.deliver(sent, receive, "id long, slot long", only=range(7, 49))
+    assert rows_of(found) == [(n, n % 50) for n in range(1000) if 7 <= n % 50 < 49]
 
 
 def test_every_pair_of_a_hot_key_meets_once_in_tiles_of_bounded_size(spark, configure):
@@ -70,6 +90,7 @@ def test_every_pair_of_a_hot_key_meets_once_in_tiles_of_bounded_size(spark, conf
             pairs = [(a, b, end - start) for a in ids[start:middle] for b in ids[middle:end]]
             yield pa.record_batch(list(zip(*pairs)), ["a", "b", "size"])
 
-    found = rows_of(map_tiles(into_tiles(rows, rows, F.lit(1), 10), pair_up, "a long, b long, size long"))
+    tiles = into_tiles(rows, rows, F.lit(1), 10)
+    found = rows_of(map_tiles(tiles, pair_up, "a long, b long, size long"))
     assert len(found) == 60**2 + 15 * 4 == len(Counter(row[:2] for row in found))
     assert max(size for *_, size in found) < 40

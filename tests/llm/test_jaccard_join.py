@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import jaccard_join, queries, queries_sql
+from footfall.llm import exchange, jaccard_join, queries, queries_sql
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from footfall.llm.part_enum import PartEnum
 from tests.llm import brute_force
@@ -45,6 +45,8 @@ def test_sets_at_the_threshold_share_a_signature(threshold):
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (50, 1)])
 def test_families_around_the_threshold_match_all_pairs(spark, monkeypatch, percent, width):
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 1500)
+    monkeypatch.setattr(jaccard_join, "COUNTED_BYTES", 20_000)
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
     rng, passage = random.Random(width), prose(random.Random(9), 60)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two WORDS", "two\nwords", "two words too"]
     texts += [f"{passage} {prose(rng, n)}" for n in range(4, 30)]

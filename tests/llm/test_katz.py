@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from footfall.llm import katz, queries
+from footfall.llm import exchange, katz, katz_training, queries
 from footfall.llm.katz import KatzModel
 from footfall.llm.katz_shards import good_turing
 from tests.llm import brute_force
@@ -13,12 +13,6 @@ from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import assert_same_rows, data_dir, rows_of
 
 
-@pytest.fixture
-def few_shards(monkeypatch):
-    monkeypatch.setattr(katz, "slot_count", lambda *_: 3)
-    monkeypatch.setattr(katz, "TURNS", 2)
-
-
 def test_the_sample_documents_match_the_definition(spark):
     texts = sample_texts("sf0.001")
     held_out = {n: zlib.crc32(str(n).encode()) % 7 == 2 for n in texts}
@@ -34,17 +28,23 @@ def test_the_sample_documents_match_the_definition(spark):
     assert_same_rows(found.drop("perplexity"), expected)
 
 
-def test_odd_rows_and_a_phrase_that_is_a_third_of_the_corpus(spark, monkeypatch, few_shards):
-    monkeypatch.setattr(katz, "REQUESTS", 500)
-    monkeypatch.setattr(katz, "SHORT_CODES", 5)
+def test_odd_rows_and_a_phrase_that_is_a_third_of_the_corpus(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(katz, "REQUESTS_AT_ONCE", 500)
+    monkeypatch.setattr(katz_training, "SHORT_CODES", 5)
+    monkeypatch.setattr(katz_training, "SHARD_GRAMS", 100)
+    monkeypatch.setattr(katz_training, "slot_count", lambda *_: 5)
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
     rng = random.Random(0)
     training = [f"{prose(rng, 6)} the same phrase {prose(rng, 1)}" for _ in range(900)] + ODD_TEXTS
     training += ["so so so so so so so so so so"] * 400
     model = KatzModel.train(documents(spark, [(None, text) for text in training]), order=4)
+    model.save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     assert all(len(level.crowded) for level in model.levels)
 
     exact = brute_force.Katz(training, order=4)
-    texts = [*ODD_TEXTS, *training[:3], "the same unheard phrase", "so THE same", prose(rng, 60_000)]
+    texts = [*ODD_TEXTS, *training[:3], "the same unheard phrase", "so THE same"]
+    texts += [prose(rng, 60_000)]
     rows = [*enumerate(texts), (None, "so"), (None, "so")]
     expected = [(n, len(brute_force.words(t)) + 1, exact.score(t)) for n, t in enumerate(texts)]
     found = model.score(documents(spark, rows)).select("doc_id", "n_tokens", "log10_prob")
@@ -65,7 +65,7 @@ def test_good_turing_discounts_of_a_worked_example():
     assert good_turing(np.zeros(6)).tolist() == [0, 0.5, 0.5, 0.5, 0.5, 0.5, 0]
 
 
-def test_empty_tables(spark, few_shards):
+def test_empty_tables(spark):
     model = KatzModel.train(documents(spark, []), order=2)
     assert (model.n_tokens, model.n_words) == (0, 0)
     assert rows_of(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 1.0)]

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import queries, suffix_dedup
+from footfall.llm import exchange, queries, suffix_dedup
 from footfall.llm.suffix_dedup import remove_repeats
 from footfall.llm.suffix_runs import Run, merge
 from tests.llm import brute_force
@@ -49,8 +49,9 @@ def test_the_sample_documents_match_the_definition(spark):
     assert_same_rows(found, [(*figures, digest.hexdigest()) for *figures, digest in expected])
 
 
-@pytest.mark.parametrize("length", [200, 24, 1])
-def test_odd_rows_and_crowded_phrases_match_the_definition(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(200, 512), (200, 3), (24, 5), (1, 512)])
+def test_odd_rows_and_crowded_phrases_match_the_definition(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     limits = {"MIN_CROWD": 3, "RUN_SUFFIXES": 400, "FAN_IN": 3, "SCAN_WINDOWS": 1000}
     for name, value in (limits | {"RANGE_BYTES": 9000}).items():
         monkeypatch.setattr(suffix_dedup, name, value)
@@ -60,7 +61,8 @@ def test_odd_rows_and_crowded_phrases_match_the_definition(spark, monkeypatch, l
     texts += [first[: length // 2], first[length // 2 :], prose(rng, 12_000) + first]
     texts += [f"{prose(rng, 5, 'bb')}{phrase}{prose(rng, 5, 'cc')}" for _ in range(400)]
     texts += ["".join(rng.choices("01", [30, 1], k=900)) for _ in range(5)]
-    rows = [*enumerate(texts), *[(-1, prose(rng, 60))] * 2, (-1, prose(rng, 60)), (None, first + "!")]
+    rows = [*enumerate(texts), *[(-1, prose(rng, 60))] * 2, (-1, prose(rng, 60))]
+    rows += [(None, first + "!")]
     results = brute_force.repeats([text for _, text in rows], length)
     found = remove_repeats(documents(spark, rows).repartition(3), length, keep=["kept", "spans"])
     expected = [(n, kept, "extra", spans) for (n, _), (spans, kept) in zip(rows, results)]
