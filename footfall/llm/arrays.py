@@ -3,6 +3,7 @@
 import io
 import struct
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,11 +115,18 @@ def _sort_by_high_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (tagged & mask).view(np.int64), tagged & ~mask
 
 
+def group_by(labels: np.ndarray) -> tuple[list[int], np.ndarray, list[int]]:
+    """The distinct non-negative labels, the positions sorted by label, and each one's bounds."""
+    sizes = np.bincount(labels)
+    present = np.flatnonzero(sizes)
+    order = np.argsort(labels.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    return present.tolist(), order, offsets(sizes[present]).tolist()
+
+
 def split_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct non-negative label with the positions that have it, both ascending."""
-    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
-    for start, length in zip(*runs(labels[order])):
-        yield int(labels[order[start]]), order[start : start + length]
+    present, order, bounds = group_by(labels)
+    return zip(present, np.split(order, bounds[1:-1]))
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -143,38 +151,56 @@ def gathered(parts: Iterable[Sequence[np.ndarray]], n_rows: int) -> Iterator[lis
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of 64-bit numbers, most compactly those that are mostly small.
-
-    Bytes of equal significance lie together, and those of small numbers in blocks of their own.
-    """
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = []
-    for array in arrays:
-        small = np.minimum(array.view(np.uint64), _ESCAPE).astype(np.uint32)
-        large = array[np.flatnonzero(small == _ESCAPE)].view(np.uint8).reshape(-1, 8)
-        width = (int(small.max(initial=0)).bit_length() + 7) // 8
-        header = struct.pack(_HEADER, len(small), len(large), width)
-        planes = [(small >> 8 * plane).astype(np.uint8) for plane in range(width)]
-        for block in header + large.T.tobytes(), *planes:
-            parts += compressor.compress(block), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, compressor.flush()])
+    """Compress arrays of 64-bit numbers, most compactly those that are mostly small."""
+    whole = (_blocks(array, np.arange(len(array)), [0, len(array)]) for array in arrays)
+    return _compress(map(next, whole))
+
+
+def pack_groups(columns: list[tuple[np.ndarray, np.ndarray]], bounds: list[int]) -> Iterator[bytes]:
+    """The `pack` of each group of rows. Every column comes with the order in which to read it."""
+    return map(_compress, zip(*(_blocks(column, order, bounds) for column, order in columns)))
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays given to `pack`, as signed integers."""
-    stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
+    stream = io.BytesIO(zstandard.decompress(packed))
     arrays = []
     while header := stream.read(struct.calcsize(_HEADER)):
         length, n_large, width = struct.unpack(_HEADER, header)
-        large = np.frombuffer(stream.read(8 * n_large), np.uint8).reshape(8, -1)
-        small = np.zeros(length, np.uint32)
-        for plane in range(width):
-            small |= np.frombuffer(stream.read(length), np.uint8).astype(np.uint32) << 8 * plane
-        arrays.append(small.astype(np.int64))
-        arrays[-1][np.flatnonzero(small == _ESCAPE)] = np.frombuffer(large.T.tobytes(), np.int64)
+        large = np.ndarray((8, n_large), np.uint8, stream.read(8 * n_large))
+        values = np.zeros(length, np.int64)
+        for plane in np.ndarray((width, length), np.uint8, stream.read(width * length))[::-1]:
+            values <<= 8
+            values |= plane
+        if n_large:
+            values[values == _ESCAPE] = np.frombuffer(large.T.tobytes(), np.int64)
+        arrays.append(values)
     return arrays
 
 
+def _blocks(array: np.ndarray, order: np.ndarray, bounds: list[int]) -> Iterator[list]:
+    """For each group of a reordered array: its large values, then each byte plane of the others."""
+    small = np.minimum(array.view(np.uint64), _ESCAPE)
+    width = (int(small.max(initial=0)).bit_length() + 7) // 8
+    small = small.astype(np.min_scalar_type(256**width - 1))[order if width else order[:0]]
+    planes = [(small >> 8 * plane).astype(np.uint8) for plane in range(width)]
+    escaped = np.flatnonzero(small == _ESCAPE)
+    large = array[order[escaped]].view(np.uint8).reshape(-1, 8).T.copy()
+    large_bounds = np.searchsorted(escaped, bounds).tolist()
+    for (start, end), (first, last) in zip(pairwise(bounds), pairwise(large_bounds)):
+        header = struct.pack(_HEADER, end - start, last - first, width)
+        yield [header + large[:, first:last].tobytes(), *(plane[start:end] for plane in planes)]
+
+
+def _compress(arrays: Iterable[list]) -> bytes:
+    """Each block is coded on its own, since each has its own distribution of bytes."""
+    blocks, parts = list(chain.from_iterable(arrays)), []
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, blocks)))
+    for block in blocks:
+        parts += compressor.compress(block), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, compressor.flush()])
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 

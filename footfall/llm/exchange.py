@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import gathered, pack, runs, split_by, unpack
+from footfall.llm.arrays import gathered, group_by, pack_groups, runs, unpack
 from footfall.operators.joins import SideTable, spread
 from footfall.session import parallelism
 from footfall.workspace import materialize
@@ -98,12 +98,14 @@ class Exchange:
 
         The first column travels as differences, so it costs little if it mostly ascends.
         """
-        addresses, beyond = np.divmod(slots, self.span) if self.span > 1 else (slots, 0 * slots)
-        rows, sent = np.column_stack([own.view(np.int64) for own in (*columns, beyond)]), []
-        for address, chosen in split_by(addresses):
-            first, *others = rows.take(chosen, axis=0).T
-            sent.append((address * self.span, kind, pack(np.diff(first, prepend=0), *others)))
-        return parcels(sent)
+        addresses = slots // self.span
+        present, order, bounds = group_by(addresses)
+        first = columns[0].view(np.int64)[order]
+        steps = np.diff(first, prepend=0)
+        steps[bounds[:-1]] = first[bounds[:-1]]
+        others = [(column, order) for column in (*columns[1:], slots - addresses * self.span)]
+        payloads = pack_groups([(steps, np.arange(len(steps))), *others], bounds)
+        return parcels((at * self.span, kind, payload) for at, payload in zip(present, payloads))
 
     def deliver(
         self,

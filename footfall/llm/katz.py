@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import katz_training
-from footfall.llm.arrays import gathered, unpack
+from footfall.llm.arrays import gathered, piece_sums, unpack
 from footfall.llm.exchange import PARCEL, Batches, Exchange, Received, contents, store
 from footfall.llm.katz_shards import (
+    BEGIN,
     COUNTS,
+    END,
     REQUESTS,
     TEXT_BYTES,
     WEIGHTS,
@@ -34,7 +36,7 @@ from footfall.llm.katz_shards import (
     Shard,
     context_keys,
 )
-from footfall.llm.rows import NO_ID, PerWorker, id_of, in_portions, text_of
+from footfall.llm.rows import NO_ID, PerWorker, bytes_of, id_of, in_portions
 from footfall.llm.sums import Sums, send_sums, sum_by_id, to_adders, totals
 from footfall.operators.joins import union_all
 
@@ -65,7 +67,7 @@ class KatzModel:
         """
         if order < 1:
             raise ValueError("order must be at least 1")
-        return cls(*katz_training.train(docs.select(text_of(text_col).alias("text")), order))
+        return cls(*katz_training.train(docs.select(bytes_of(text_col).alias("text")), order))
 
     def save(self, path: str) -> None:
         """Copy the model, which otherwise lasts as long as the application, to a new folder."""
@@ -102,22 +104,39 @@ class KatzModel:
         columns are ignored, and an empty table gives no rows.
         """
         steps = [(level, partial(_katz_values, level)) for level in reversed(self.levels)]
-        return self._evaluate(docs, id_col, text_col, steps)
+        return self._evaluate(_texts(docs, id_col, text_col), steps, [], id_col)
 
     def score_by_word_counts(
         self, docs: DataFrame, added: float = 1.0, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """As `score`, but by the baseline of single words, with `added` to every count."""
+        """As `score`, but by the baseline of single words, with `added` to every count.
+
+        Every task gets the counts of the words with short codes, and asks only for the others.
+        """
         total = self.n_tokens + added * (self.n_words + 1)
+        listed = self.tables[0].mapInArrow(_list_short_codes, "code long, n long").toArrow()
+        counts = np.bincount(listed["code"].to_numpy(), listed["n"].to_numpy(), END + 1)
+        known = PerWorker(docs.sparkSession, np.frombuffer, counts.astype(float).tobytes())
+        texts = _texts(docs, id_col, text_col)
+        at_once = partial(_answer_known, self.codebook, known, added, total)
+        pass_on = partial(_pass_on, self.levels[0], self._adders)
+        answers = store(texts.mapInArrow(lambda batches: pass_on(at_once(batches)), PARCEL))
         steps = [(self.levels[0], partial(_additive_values, added, total))]
-        return self._evaluate(docs, id_col, text_col, steps)
+        return self._evaluate(texts, steps, [answers], id_col)
+
+    @property
+    def _adders(self) -> Exchange:
+        return to_adders(self.levels[-1].n_shards)
 
     def _evaluate(
-        self, docs: DataFrame, id_col: str, text_col: str, steps: list[tuple[Level, Valuation]]
+        self,
+        texts: DataFrame,
+        steps: list[tuple[Level, Valuation]],
+        answers: list[DataFrame],
+        id_col: str,
     ) -> DataFrame:
-        texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
-        adders = to_adders(self.levels[-1].n_shards)
-        answers: list[DataFrame] = []
+        """Take the tokens through the `steps`: all of them, or those left open by `answers`."""
+        adders = self._adders
         for (level, valuation), (lower, _) in pairwise([*steps, (None, None)]):
             look_up = partial(
                 level.to_copies.deliver,
@@ -144,6 +163,10 @@ class KatzModel:
         )
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(id_of(id_col).alias("id"), bytes_of(text_col).alias("text"))
+
+
 def _replicated(table: DataFrame, copies: np.ndarray) -> DataFrame:
     """Address the rows of each shard to every slot that answers for it."""
     shards = np.repeat(np.arange(len(copies), dtype=np.int32), copies)
@@ -209,6 +232,28 @@ def _answer(
         yield sums, [column[missing] for column in (ids, *grams[1:])]
 
 
+def _list_short_codes(batches: Batches) -> Batches:
+    for batch in batches:
+        for shard in map(Shard.decode, batch["payload"].to_pylist()):
+            words = pa.record_batch({"code": shard.words, "n": shard.counts})
+            yield words.filter(Codebook.is_short(shard.words))
+
+
+def _answer_known(
+    codebook: PerWorker, known: PerWorker, added: float, total: float, batches: Batches
+) -> Iterator[tuple[Sums, list[np.ndarray]]]:
+    """As `_answer`, for the tokens of texts and the `known` counts by code."""
+    counts = known.get()
+    for batch in in_portions(batches, TEXT_BYTES):
+        (codes,), n_tokens = codebook.get().grams(batch["text"], 1)
+        seen = counts[np.where(codes.view(np.uint64) < len(counts), codes, BEGIN)]
+        n_known = piece_sums((seen > 0).astype(np.int64), n_tokens)
+        values = piece_sums(np.log10((seen + added) / total) * (seen > 0), n_tokens)
+        ids = np.array(batch["id"])
+        missing = [np.repeat(ids, n_tokens - n_known), codes[seen == 0]]
+        yield [ids, n_known, n_known, values], missing
+
+
 def _pass_on(lower: Level | None, adders: Exchange, answers: Iterator[tuple]) -> Batches:
     """Send a task's sums to be added up, and what it did not find to the `lower` order."""
     for several in iter(lambda: list(islice(answers, _ANSWERS_AT_ONCE)), []):

@@ -53,6 +53,10 @@ class Codebook:
         self._codes = np.zeros(self._mask + 1, np.int32)
         self._codes[places] = firsts + 2
 
+    @classmethod
+    def is_short(cls, codes: np.ndarray) -> np.ndarray:
+        return codes & cls._LONG == 0
+
     def grams(self, texts: pa.Array, order: int) -> tuple[Grams, np.ndarray]:
         """The n-gram that ends at every token, and the number of tokens in each text."""
         hashes, n_words = word_hashes(texts)
@@ -71,7 +75,7 @@ def context_keys(grams: Grams) -> np.ndarray:
 
 
 def add_up(grams: Grams, counts: np.ndarray) -> tuple[Grams, np.ndarray, np.ndarray]:
-    """The distinct n-grams, their summed counts, and which of them each given n-gram is."""
+    """The distinct n-grams as they first appear, their summed counts, and which each row is."""
     firsts = first_equal(hash_columns(grams, len(counts)))
     is_first = firsts == np.arange(len(firsts))
     which, kept = (np.cumsum(is_first) - 1)[firsts], np.flatnonzero(is_first)
@@ -184,12 +188,13 @@ class Shard:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, grams: Grams, counts: np.ndarray) -> "Shard":
+    def of(cls, grams: Grams, counts: np.ndarray) -> tuple["Shard", np.ndarray]:
+        """The shard of some distinct n-grams, and the order in which it holds them."""
         keys = context_keys(grams)
         order = sort_order(keys)
         firsts, fanouts = runs(keys[order])
         contexts = [column[order[firsts]] for column in grams[:-1]]
-        return cls(contexts, fanouts, grams[-1][order], counts[order])
+        return cls(contexts, fanouts, grams[-1][order], counts[order]), order
 
     @classmethod
     def empty(cls, order: int) -> "Shard":

@@ -161,14 +161,15 @@ def _build(level: Level, reply_to: Exchange | None, slot: int, received: Receive
 
     A frequent n-gram comes from every sender, so the parcels are opened a few at a time.
     """
-    payloads = [payload for _, payload in received]
-    columns = []
-    for _, *arrived in gathered(map(contents, payloads), 2 * SHARD_GRAMS):
+    columns, askers = [], []
+    for tags, *arrived in gathered((contents(payload) for _, payload in received), 2 * SHARD_GRAMS):
         *grams, counts = map(np.append, columns, arrived) if columns else arrived
-        grams, counts, _ = add_up(grams, counts)
+        grams, counts, which = add_up(grams, counts)
         columns = [*grams, counts]
-    shard = Shard.of(grams, counts)
-    del arrived, columns, grams, counts
+        if reply_to:
+            askers.append((tags, which[len(which) - len(tags) :].astype(np.int32)))
+    shard, order = Shard.of(grams, counts)
+    del arrived, columns, grams
 
     crowded_no = level.crowded_no(shard.keys)
     as_crowded = np.where(crowded_no < 0, -1, level.n_shards + crowded_no)
@@ -178,10 +179,10 @@ def _build(level: Level, reply_to: Exchange | None, slot: int, received: Receive
     yield parcels([(slot, COUNTS, shard.encode())]).append_column("tallies", tallies)
     if reply_to is None:
         return
-    totals = np.repeat(shard.totals, shard.fanouts)
-    for tags, *grams, _ in gathered(map(contents, payloads), SHARD_GRAMS):
-        at = shard.find(context_keys(grams), grams[-1])
-        figures = [tags & 0xFFFFFFFF, shard.counts[at], totals[at]]
+    totals = np.empty_like(counts)
+    totals[order] = np.repeat(shard.totals, shard.fanouts)
+    for tags, which in askers:
+        figures = [tags & 0xFFFFFFFF, counts[which], totals[which]]
         replies = reply_to.send(REPLIES, tags >> 32, figures)
         yield replies.append_column("tallies", pa.nulls(len(replies), tallies.type))
 

@@ -36,6 +36,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def bytes_of(name: str) -> Column:
+    """A text column as its bytes, with null as none."""
+    return F.coalesce(column(name).cast("binary"), F.lit(b""))
+
+
 def id_of(name: str) -> Column:
     """An integer id column with null as `NO_ID`."""
     return F.coalesce(column(name).cast("long"), F.lit(NO_ID))

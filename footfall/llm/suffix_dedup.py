@@ -38,7 +38,7 @@ from footfall.llm.exchange import (
     slot_count,
     store,
 )
-from footfall.llm.rows import carrying, column, id_of, map_rows, total_bytes, unpacked
+from footfall.llm.rows import bytes_of, carrying, id_of, map_rows, total_bytes, unpacked
 from footfall.llm.suffix_runs import Run, merge
 from footfall.llm.text import join_spans, text_bytes
 from footfall.workspace import scratch_scope
@@ -86,7 +86,7 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    text = F.coalesce(column(text_col).cast("binary"), F.lit(b""))
+    text = bytes_of(text_col)
     names = list(dict.fromkeys([id_col, *keep]))
     rows = carrying(docs, names, text=text, id=id_of(id_col), digest=F.crc32(text))
     spans = _repeated_spans(rows.drop("row").where(F.octet_length("text") >= length), length)

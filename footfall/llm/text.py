@@ -58,7 +58,7 @@ class Words(NamedTuple):
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, with A to Z in lower case, and the number of words in each text."""
-    words = Words.between_spaces(pc.ascii_lower(texts))
+    words = Words.between_spaces(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
     return words.hashes(), words.counts
 
 
