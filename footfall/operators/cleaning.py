@@ -1,6 +1,6 @@
 """Which rows of each input count. Ids are never trimmed, case-folded or normalised."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import latest
@@ -40,3 +40,12 @@ def current_listings(businesses: DataFrame, *columns: str) -> DataFrame:
 def valid_arrivals(arrivals: DataFrame) -> DataFrame:
     """Arrivals whose id is neither null nor empty."""
     return arrivals.where(F.col("user_id") != "")
+
+
+def is_tick() -> Column:
+    """Whether a row of a stream of arrivals only tells the time, as a receiver does in silence."""
+    return F.isnull("seq") & F.isnull("user_id")
+
+
+def arrivals_and_ticks(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where((F.col("user_id") != "") | is_tick())

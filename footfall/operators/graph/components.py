@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph.traversal import index_vertices, label_pieces, per_vertex
 from footfall.operators.joins import lookup, suffixed
 from footfall.operators.overlap import Sets, in_id_order
-from footfall.workspace import materialize
+from footfall.workspace import materialize, release
 
 # The number of links that one task contracts at a time.
 LINKS_PER_TASK = 250_000
@@ -92,7 +92,7 @@ def _contract(links: DataFrame, n_links: int) -> DataFrame:
     by a constant factor whatever its shape (Lacki, Mirrokni and Wlodarczyk 2018). Links are dealt
     out evenly, so a hub is no burden.
     """
-    labels = None
+    labels, spent = None, []
     for salt in count():
         ranks = {f"rank_{end}": F.xxhash64(F.lit(salt), end) for end in ENDS}
         id_type = links.schema["src"].dataType.simpleString()
@@ -116,6 +116,8 @@ def _contract(links: DataFrame, n_links: int) -> DataFrame:
             .distinct()
         )
         n_links = links.count()
+        release(stars, merged, *spent)
+        spent = [labels, links]
 
 
 def relabel(labels: DataFrame | None, merged: DataFrame) -> DataFrame:

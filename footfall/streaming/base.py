@@ -73,7 +73,7 @@ class BatchwiseJob(StreamJob):
 
 
 class IntervalLogJob(BatchwiseJob):
-    """A job that logs each interval of time once, when later arrivals show that it is over."""
+    """A job that logs each interval of time once, when a later arrival or tick shows it over."""
 
     log: VersionedTable
     _state: VersionedTable

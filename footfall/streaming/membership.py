@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.operators.cleaning import valid_arrivals
+from footfall.operators.cleaning import arrivals_and_ticks, valid_arrivals
 from footfall.operators.sketches.bloom import (
     FixedBloomFilter,
     first_arrivals,
@@ -48,9 +48,9 @@ class FalsePositiveLog(IntervalLogJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The ids of each batch. The state store is the exact set that the filter is judged by."""
         return first_arrivals(
-            valid_arrivals(stream).withColumn("batch_time", F.current_timestamp()),
+            arrivals_and_ticks(stream).withColumn("batch_time", F.current_timestamp()),
             last_received_at=F.max("received_at"),
-            is_new=F.min("batch_time") == F.max("batch_time"),
+            is_new=(F.min("batch_time") == F.max("batch_time")) & F.isnotnull("user_id"),
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:

@@ -38,11 +38,13 @@ class ReceiverLog(BatchwiseJob):
         return self.log.read_all().select("batch_end", "arrival_no", "user_id")
 
     def arrivals(self) -> DataFrame:
-        """The logged lines as a stream of arrivals, which a job can read again after a crash."""
-        lines = self.log.stream().where("user_id IS NOT NULL")
-        return lines.select(
-            F.col("arrival_no").alias("seq"),
-            F.timestamp_micros("received_micros").alias("received_at"),
+        """The log as a stream of arrivals, which a job can read again after a crash.
+
+        The end of a silent interval is a tick, a row with neither `seq` nor `user_id`.
+        """
+        return self.log.stream().select(
+            F.when(F.isnotnull("user_id"), F.col("arrival_no")).alias("seq"),
+            F.coalesce(F.timestamp_micros("received_micros"), "batch_end").alias("received_at"),
             F.lit(None).cast("timestamp").alias("sent_at"),
             "user_id",
         )

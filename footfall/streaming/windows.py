@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.cleaning import valid_arrivals, without_nulls
+from footfall.operators.cleaning import arrivals_and_ticks, is_tick, valid_arrivals
 from footfall.operators.joins import lookup
 from footfall.operators.sketches.distinct import (
     FlajoletMartin,
@@ -50,13 +50,14 @@ class _ExactWindows(IntervalLogJob):
         """The log's rows for the windows that end `after` one time and up `through` another."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return without_nulls(valid_arrivals(stream), self._time)
+        return arrivals_and_ticks(stream).where(F.isnotnull(self._time) | is_tick())
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         before = self._state.notes(batch_id - 1)
         closed = before.get("closed_through")
-        is_late = self._is_late(closed)
-        timely = F.when(~is_late, F.unix_seconds(self._time))
+        is_late = ~is_tick() & self._is_late(closed)
+        is_timely = ~is_tick() & ~is_late
+        timely = F.when(is_timely, F.unix_seconds(self._time))
         clock, earliest, n_late = batch.agg(
             F.max(F.unix_seconds("received_at")),
             F.least(F.min(timely), F.lit(before.get("since"))),
@@ -68,7 +69,7 @@ class _ExactWindows(IntervalLogJob):
             over = (clock - self._lateness) // self._windows.slide * self._windows.slide
             closed = over if closed is None else max(closed, over)
 
-        attendance = self._windows.attendance(batch.where(~is_late), self._time)
+        attendance = self._windows.attendance(batch.where(is_timely), self._time)
         users = per_user(self._open_users(batch_id - 1).union(attendance))
         n_late += before.get("n_late", 0)
         notes = {"closed_through": closed, "since": earliest, "n_late": n_late}

@@ -300,3 +300,14 @@ def test_silence_is_logged_without_waiting_for_the_next_line(spark, tmp_path):
     feed.deliver([arrival(0, 50, "c")])
     job.catch_up(as_lines(feed.stream))
     assert logged()[5:] == [(50, 2, None), (60, 3, "c")]
+
+
+def test_jobs_behind_a_receiver_log_its_silence(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "arrivals")
+    feed.deliver([arrival(0, 4, "a")])
+    receiver = ReceiverLog(spark, str(tmp_path / "receiver")).catch_up(as_lines(feed.stream))
+    stream = receiver.pass_time(50).arrivals()
+    counts = windows.DistinctEstimateLog(spark, str(tmp_path / "counts")).catch_up(stream)
+    assert [row[1] for row in rows_of(counts.log.read_all())] == [1, 1, 1, 0, 0]
+    rates = membership.FalsePositiveLog(spark, str(tmp_path / "rates")).catch_up(stream)
+    assert [row[1] for row in rows_of(rates.log.read_all())] == [0.0] * 5
