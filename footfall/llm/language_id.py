@@ -9,11 +9,10 @@ training texts of that language and of a similar length do.
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import (
@@ -76,14 +75,14 @@ class LanguageModel:
             column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
         ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         idf = _inverse_frequencies(labelled.select("text"))
-        sample = _sample(labelled, sample_per_language)
-        model = cls(idf, *_cluster(sample, idf, centroids_per_language), floors={})
+        centroids = _cluster(labelled, idf, centroids_per_language, sample_per_language)
+        model = cls(idf, *centroids, floors={})
         return replace(model, floors=_floors(model.predict(labelled, keep=["lang"]), reject_below))
 
     def predict(
         self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)
     ) -> DataFrame:
-        """The columns to `keep`, with `lang_pred`, its cosine as `score`, `rejected` and `n_letters`.
+        """The columns to `keep`, `lang_pred`, its cosine as `score`, `rejected` and `n_letters`.
 
         Every row gives one row, repeated ones too, and texts of any length are read whole. Of
         equally near languages the first in sort order wins. A rejected text still has its nearest
@@ -175,42 +174,38 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """The `size` distinct texts with the least hashes in each language.
-
-    Tasks first rank hashes alone, and each passes on only its own best, so no text is shuffled
-    unless it is chosen.
-    """
-    hashed = labelled.withColumn("draw", F.xxhash64("lang", "text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = hashed.select("lang", "draw").distinct().withColumn("place", place)
-    last_draws = ranked.where(F.col("place") <= size).groupBy("lang").agg(F.max("draw").alias("last"))
-    found = last_draws.limit(MAX_LANGUAGES + 1).toArrow()
+    """A little over `size` distinct texts of each language: those with the least `draw`."""
+    drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    share = (1.25 * size / F.approx_count_distinct("draw")).alias("share")
+    shares = drawn.groupBy("lang").agg(share)
+    found = shares.limit(MAX_LANGUAGES + 1).toArrow()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the training rows have more than {MAX_LANGUAGES} languages")
-    limits = F.broadcast(labelled.sparkSession.createDataFrame(found, last_draws.schema))
-    return hashed.join(limits, "lang").where("draw <= last").select("lang", "text").distinct()
+    shares = F.broadcast(labelled.sparkSession.createDataFrame(found, shares.schema))
+    return drawn.join(shares, "lang").where("draw <= share").drop("share").distinct()
 
 
-def _cluster(sample: DataFrame, idf: np.ndarray, k: int) -> tuple[np.ndarray, list[str]]:
+def _cluster(
+    labelled: DataFrame, idf: np.ndarray, k: int, size: int
+) -> tuple[np.ndarray, list[str]]:
     def vectorise(texts: pa.Array) -> list[pa.Array]:
         parts = [(grams.features, grams.weights(idf), grams.sizes) for grams in _Grams.of(texts)]
         features, weights, sizes = map(np.concatenate, zip(*parts))
         return [to_lists(features.astype(np.int32), sizes), to_lists(weights, sizes)]
 
-    rows = carrying(sample.withColumn("draw", F.xxhash64("text")), ["lang", "draw"], text=sample.text)
+    rows = carrying(_sample(labelled, size), ["lang", "draw"], text=F.col("text"))
     vectors = unpacked(map_rows(rows, vectorise, "features array<int>, weights array<float>"))
-    k_means = partial(_spherical_k_means, k)
     found = vectors.groupBy("lang").applyInArrow(
-        lambda table: k_means(table), "lang string, no long, centroid array<float>"
+        lambda own: _spherical_k_means(own.sort_by("draw")[:size], k),
+        "lang string, no long, centroid array<float>",
     )
     found = found.toArrow().sort_by([("lang", "ascending"), ("no", "ascending")])
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     return np.ascontiguousarray(centroids.T), found["lang"].to_pylist()
 
 
-def _spherical_k_means(k: int, vectors: pa.Table) -> pa.Table:
-    """At most `k` unit centroids for one language. The first texts in hash order are the seeds."""
-    vectors = vectors.sort_by("draw")
+def _spherical_k_means(vectors: pa.Table, k: int) -> pa.Table:
+    """At most `k` unit centroids for one language. The first texts are the seeds."""
     features, sizes = from_lists(vectors["features"].combine_chunks())
     weights = from_lists(vectors["weights"].combine_chunks())[0]
 
