@@ -2,7 +2,16 @@ from contextlib import ExitStack
 
 import pytest
 
-from footfall.operators import correlation, itemsets, joins, minhash, overlap, ranking, similarity
+from footfall.operators import (
+    collaborative,
+    correlation,
+    itemsets,
+    joins,
+    minhash,
+    overlap,
+    ranking,
+    similarity,
+)
 from footfall.session import build_session
 from tests import odd_rows
 from tests.support import write_tables
@@ -50,6 +59,7 @@ def low_limits():
         minhash: {"MAX_BANDED_COPIES": 2},
         similarity: {"HEAVY": 9},
         correlation: {"CROWDED": 9},
+        collaborative: {"HEAVY": 9},
     }
     with pytest.MonkeyPatch.context() as patch:
         for module, values in limits.items():
