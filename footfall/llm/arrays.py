@@ -3,7 +3,7 @@
 import io
 import struct
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,9 @@ import zstandard
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-# In a packed array, this value stands for a number that is too large for three bytes.
+# In a packed array of mostly small numbers, this value stands for one too large for three bytes.
 _ESCAPE = 0xFFFFFF
-# What comes first: the numbers of all values and of the large ones, and the bytes of a small one.
+# What comes first: the numbers of all values and of the large ones, and the byte planes.
 _HEADER = "<IIB"
 
 
@@ -62,6 +62,10 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def piece_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each consecutive piece of `values`; pieces may be empty."""
+    if values.ndim == 1 and values.dtype.kind in "iu":
+        running = np.zeros(len(values) + 1, values.dtype)
+        np.cumsum(values, out=running[1:])
+        return np.diff(running[offsets(lengths)])
     sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)
     filled = lengths > 0
     sums[filled] = np.add.reduceat(values, offsets(lengths)[:-1][filled])
@@ -140,14 +144,16 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def gathered(parts: Iterable[Sequence[np.ndarray]], n_rows: int) -> Iterator[list[np.ndarray]]:
     """Join parts, each a few columns, until they have `n_rows` or run out."""
-    waiting, n_waiting = [], 0
-    for part in parts:
-        waiting.append(part)
-        if (n_waiting := n_waiting + len(part[0])) >= n_rows:
-            yield [np.concatenate(column) for column in zip(*waiting)]
-            waiting, n_waiting = [], 0
-    if waiting:
-        yield [np.concatenate(column) for column in zip(*waiting)]
+    parts = iter(parts)
+
+    def gather() -> list[np.ndarray]:
+        waiting, n_waiting = [], 0
+        while n_waiting < n_rows and (part := next(parts, None)) is not None:
+            waiting.append(part)
+            n_waiting += len(part[0])
+        return [np.concatenate(column) for column in zip(*waiting)]
+
+    return iter(gather, [])
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -163,42 +169,48 @@ def pack_groups(columns: list[tuple[np.ndarray, np.ndarray]], bounds: list[int])
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays given to `pack`, as signed integers."""
-    stream = io.BytesIO(zstandard.decompress(packed))
+    raw = io.BytesIO(packed)
+    stream = io.BytesIO(zstandard.decompress(raw.read(int.from_bytes(raw.read(4)))))
     arrays = []
     while header := stream.read(struct.calcsize(_HEADER)):
         length, n_large, width = struct.unpack(_HEADER, header)
-        large = np.ndarray((8, n_large), np.uint8, stream.read(8 * n_large))
-        values = np.zeros(length, np.int64)
-        for plane in np.ndarray((width, length), np.uint8, stream.read(width * length))[::-1]:
-            values <<= 8
-            values |= plane
+        values = np.zeros(length, np.min_scalar_type(256**width - 1))
+        for shift in range(0, 8 * width, 8):
+            values |= np.frombuffer(stream.read(length), np.uint8).astype(values.dtype) << shift
+        arrays.append(values.astype(np.int64))
         if n_large:
-            values[values == _ESCAPE] = np.frombuffer(large.T.tobytes(), np.int64)
-        arrays.append(values)
+            large = np.frombuffer(raw.read(8 * n_large), np.int64)
+            arrays[-1][(values == _ESCAPE).nonzero()] = large
     return arrays
 
 
-def _blocks(array: np.ndarray, order: np.ndarray, bounds: list[int]) -> Iterator[list]:
-    """For each group of a reordered array: its large values, then each byte plane of the others."""
-    small = np.minimum(array.view(np.uint64), _ESCAPE)
-    width = (int(small.max(initial=0)).bit_length() + 7) // 8
-    small = small.astype(np.min_scalar_type(256**width - 1))[order if width else order[:0]]
-    planes = [(small >> 8 * plane).astype(np.uint8) for plane in range(width)]
-    escaped = np.flatnonzero(small == _ESCAPE)
-    large = array[order[escaped]].view(np.uint8).reshape(-1, 8).T.copy()
-    large_bounds = np.searchsorted(escaped, bounds).tolist()
+def _blocks(array: np.ndarray, order: np.ndarray, bounds: list[int]) -> Iterator[tuple]:
+    """For each group of a reordered array: its exceptionally large values, and its byte planes."""
+    values = array.view(np.uint64)
+    has_exceptions = 0 < np.count_nonzero(values >= _ESCAPE) < len(values) / 2
+    if has_exceptions:
+        values = np.minimum(values, _ESCAPE)
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    values = values.astype(np.min_scalar_type(256**width - 1))[order if width else order[:0]]
+    planes = [(values >> shift).astype(np.uint8) for shift in range(0, 8 * width, 8)]
+    escaped = np.flatnonzero(values == _ESCAPE) if has_exceptions else order[:0]
+    large, large_bounds = array[order[escaped]], np.searchsorted(escaped, bounds).tolist()
     for (start, end), (first, last) in zip(pairwise(bounds), pairwise(large_bounds)):
         header = struct.pack(_HEADER, end - start, last - first, width)
-        yield [header + large[:, first:last].tobytes(), *(plane[start:end] for plane in planes)]
-
-
-def _compress(arrays: Iterable[list]) -> bytes:
-    """Each block is coded on its own, since each has its own distribution of bytes."""
-    blocks, parts = list(chain.from_iterable(arrays)), []
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, blocks)))
-    for block in blocks:
-        parts += compressor.compress(block), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, compressor.flush()])
+        yield large[first:last].tobytes(), [header, *(plane[start:end] for plane in planes)]
+
+
+def _compress(arrays: Iterable[tuple]) -> bytes:
+    """Each plane is coded on its own, since each has its own distribution of bytes."""
+    arrays, parts = list(arrays), []
+    size = sum(len(block) for _, blocks in arrays for block in blocks)
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size)
+    for _, (header, *planes) in arrays:
+        parts.append(compressor.compress(header))
+        for plane in planes:
+            parts += compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    frame = b"".join([*parts, compressor.flush()])
+    return b"".join([len(frame).to_bytes(4), frame, *(large for large, _ in arrays)])
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -33,7 +33,7 @@ RELIABLE = 5
 # What is taken from a count where the Good-Turing estimate is unusable, as in a tiny corpus.
 FALLBACK_DISCOUNT = 0.5
 # Texts are turned into n-grams in portions of this size.
-TEXT_BYTES = 3 << 20
+TEXT_BYTES = 5 << 20
 
 # The codes of what stands before a text and of its last token.
 BEGIN, END = range(2)
@@ -49,9 +49,9 @@ class Codebook:
     def __init__(self, frequent: bytes):
         self._words = np.concatenate([[BEGIN, END], np.frombuffer(frequent, np.int64)])
         self._mask = (4 << len(self._words).bit_length()) - 1
-        places, firsts = np.unique(self._words[2:] & self._mask, return_index=True)
         self._codes = np.zeros(self._mask + 1, np.int32)
-        self._codes[places] = firsts + 2
+        # Of words that share a place, the last one written, which is the most frequent, keeps it.
+        self._codes[self._words[:END:-1] & self._mask] = np.arange(len(self._words) - 1, END, -1)
 
     @classmethod
     def is_short(cls, codes: np.ndarray) -> np.ndarray:

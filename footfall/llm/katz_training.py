@@ -121,11 +121,13 @@ def _sample_corpus(texts: DataFrame, order: int) -> tuple[PerWorker, float, list
 
 
 def _count_texts(codebook: PerWorker, level: Level, batches: Batches) -> Batches:
-    for batch in in_portions(batches, TEXT_BYTES):
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams = codebook.get().grams(batch["text"], level.order)[0]
-        grams, counts, _ = add_up(grams, np.ones_like(grams[0]))
-        no_tags = np.zeros_like(counts)
-        yield level.to_shards.send(COUNTS, level.shard_of(grams), [no_tags, *grams, counts])
+        grams, counts = add_up(grams, np.ones(len(grams[0])))[:2]
+        no_tags = np.broadcast_to(0, len(counts))
+        return level.to_shards.send(COUNTS, level.shard_of(grams), [no_tags, *grams, counts])
+
+    return map(count, in_portions(batches, TEXT_BYTES))
 
 
 def _count_shortened(level: Level, batches: Batches) -> Batches:
@@ -168,8 +170,9 @@ def _build(level: Level, reply_to: Exchange | None, slot: int, received: Receive
         columns = [*grams, counts]
         if reply_to:
             askers.append((tags, which[len(which) - len(tags) :].astype(np.int32)))
+    del arrived, columns
     shard, order = Shard.of(grams, counts)
-    del arrived, columns, grams
+    del grams
 
     crowded_no = level.crowded_no(shard.keys)
     as_crowded = np.where(crowded_no < 0, -1, level.n_shards + crowded_no)
