@@ -60,16 +60,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         folder.remove()
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, into: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `rows` once, as a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage, and later plans can prune the table's columns and see its true size,
     which dictionary encoding would understate when Spark decides what to broadcast. The result
-    belongs to the session `into`, if one is given.
+    belongs to the session `into`, if one is given. The `options` go to the Parquet writer.
     """
     spark = into or rows.sparkSession
     folder = _scratch_folder(spark, "table")
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.location)
+    writer = rows.write.option("parquet.enable.dictionary", "false").options(**options)
+    writer.parquet(folder.location)
     table = spark.read.schema(rows.schema).parquet(folder.location)
     _tables[table] = folder
     return table
