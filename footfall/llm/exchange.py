@@ -35,12 +35,16 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Materialize `rows`, and have Spark drop the shuffle files behind them straight away."""
+    """Materialize `rows`, and have Spark drop the shuffle files behind them straight away.
+
+    Parcels are compressed already, and Parquet's codec would only hold large native buffers.
+    """
+    options = {"compression": "none"} if "payload" in rows.columns else {}
     settings = rows.sparkSession.conf
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, **options)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
 

@@ -45,8 +45,8 @@ from footfall.session import parallelism
 from footfall.workspace import release
 
 # A shard is built from about this many n-grams, and a task works through up to so many shards.
-SHARD_GRAMS = 800_000
-SHARDS_PER_TASK = 4
+SHARD_GRAMS = 600_000
+SHARDS_PER_TASK = 2
 # The turns of the highest order, whose table is by far the largest.
 TURNS = 3
 # Two samples decide how the model is laid out, never what it says. One finds the words that get
