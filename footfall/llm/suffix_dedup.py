@@ -17,7 +17,7 @@ import math
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, islice
@@ -192,28 +192,35 @@ def _choose_ranges(
 def _sort_runs(
     anchoring: _Anchoring, splitters: list[bytes], ranges: Exchange, batches: Batches
 ) -> Batches:
-    """Send each address a sorted run. Copies within a run are settled on the spot."""
-    span = ranges.span
     for batch in batches:
         bounds = text_bytes(batch["text"])[1]
         locate = partial(_locate, bounds, np.column_stack([batch["id"], batch["digest"]]))
-        for found in _in_groups(anchoring.suffixes(batch["text"]), RUN_SUFFIXES):
-            by_address: dict[int, dict[tuple[bytes, bytes], tuple[int, int]]] = defaultdict(dict)
-            copies = set()
-            for key, suffix, lead, at in found:
-                slot = bisect_right(splitters, key)
-                first, _ = by_address[slot - slot % span].setdefault((suffix, lead), (at, slot))
-                if first != at:
-                    copies.update((x - len(lead), x + len(suffix)) for x in (first, at))
-            sent = []
-            for address, distinct in by_address.items():
-                ordered = sorted(strings + place for strings, place in distinct.items())
-                suffixes, leads, starts, slots = map(list, zip(*ordered))
-                places = np.column_stack([locate(np.array([starts]).T), np.array(slots) - address])
-                sent.append((address, _RUN, Run.of_sorted(suffixes, leads, places).encode()))
-            yield parcels(sent)
-            if copies:
-                yield _send_spans(ranges, locate(np.array(join_spans(copies, touching=False))))
+        found = anchoring.suffixes(batch["text"])
+        for first in found:
+            some = chain([first], islice(found, RUN_SUFFIXES - 1))
+            yield from _send_sorted(some, locate, splitters, ranges)
+
+
+def _send_sorted(
+    found: Iterator[tuple], locate: Callable, splitters: list[bytes], ranges: Exchange
+) -> Batches:
+    """Send each address a sorted run. Copies within a run are settled on the spot."""
+    by_address: dict[int, dict[tuple[bytes, bytes], tuple[int, int]]] = defaultdict(dict)
+    span, copies, sent = ranges.span, set(), []
+    for key, suffix, lead, at in found:
+        slot = bisect_right(splitters, key)
+        first, _ = by_address[slot - slot % span].setdefault((suffix, lead), (at, slot))
+        if first != at:
+            copies.update((x - len(lead), x + len(suffix)) for x in (first, at))
+    while by_address:
+        address, distinct = by_address.popitem()
+        ordered = sorted(strings + place for strings, place in distinct.items())
+        suffixes, leads, starts, slots = map(list, zip(*ordered))
+        places = np.column_stack([locate(np.array([starts]).T), np.array(slots) - address])
+        sent.append((address, _RUN, Run.of_sorted(suffixes, leads, places).encode()))
+    yield parcels(sent)
+    if copies:
+        yield _send_spans(ranges, locate(np.array(join_spans(copies, touching=False))))
 
 
 def _locate(bounds: np.ndarray, names: np.ndarray, offsets: np.ndarray) -> np.ndarray:
