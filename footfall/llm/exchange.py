@@ -2,6 +2,9 @@
 
 A corpus has far more words than Spark could shuffle as rows of their own. A task therefore packs
 all that it has for one receiver, a slot, into one compressed row, a parcel.
+
+A task that runs again, after its executor was lost, must pack the very same parcels, because some
+receivers have had theirs already. So every sender reads its input in a fixed order.
 """
 
 import math
@@ -49,6 +52,16 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """`rows` such that every attempt of a task meets them in the same order.
+
+    Files are read that way as it is. A shuffle delivers rows as they happen to be fetched.
+    """
+    plan = rows._jdf.queryExecution().simpleString()
+    is_scan = "FileScan" in plan and "Exchange" not in plan
+    return rows if is_scan else rows.sortWithinPartitions(*rows.columns)
+
+
 def slot_count(spark: SparkSession, amount: float, per_slot: int) -> int:
     """Enough slots to keep each within `per_slot` of `amount`.
 
@@ -124,10 +137,10 @@ class Exchange:
     ) -> DataFrame:
         """Call `receive` for each slot that has parcels, with their kinds and payloads.
 
-        A slot gets its parcels as a stream, in order of kind. Slots outside `only` are passed over.
-        The `waiting` parcels have their final address already. `finish` makes record batches of
-        all that the slots of a task yield, unless they are such already. Parcels that were not made
-        by `send` need a way of their own to `forward` them.
+        A slot gets its parcels as a stream, in order of kind and payload. Slots outside `only` are
+        passed over. The `waiting` parcels have their final address already. `finish` makes record
+        batches of all that the slots of a task yield, unless they are such already. Parcels that
+        were not made by `send` need a way of their own to `forward` them.
         """
         span, only = self.span, only or range(self.n_slots)
         if span == 1:
@@ -159,7 +172,7 @@ class Exchange:
             sent.select("slot", "kind", "payload")
             .where(F.col("slot").between(slots.start, slots.stop - 1))
             .repartitionById(math.ceil(len(slots) / self.per_task), task)
-            .sortWithinPartitions("slot", "kind")
+            .sortWithinPartitions("slot", "kind", "payload")
             .mapInArrow(lambda batches: finish(open_parcels(batches)), schema)
         )
 

@@ -46,6 +46,7 @@ from footfall.llm.exchange import (
     Exchange,
     Received,
     contents,
+    in_fixed_order,
     into_tiles,
     map_tiles,
     slot_count,
@@ -200,7 +201,7 @@ def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
             tallies.append([sharers, np.ones_like(sharers)])
         yield send_sums(adders, sum_by_id(*tallies))
 
-    sent = texts.select(id_of("id").alias("id"), "text").mapInArrow(send, PARCEL)
+    sent = in_fixed_order(texts.select(id_of("id").alias("id"), "text")).mapInArrow(send, PARCEL)
     return store(totals(adders, counters.deliver(sent, receive, PARCEL), "n_shared long"))
 
 

@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from footfall.llm import katz_training
 from footfall.llm.arrays import gathered, piece_sums, unpack
-from footfall.llm.exchange import PARCEL, Batches, Exchange, Received, contents, store
+from footfall.llm.exchange import (
+    PARCEL,
+    Batches,
+    Exchange,
+    Received,
+    contents,
+    in_fixed_order,
+    store,
+)
 from footfall.llm.katz_shards import (
     BEGIN,
     COUNTS,
@@ -164,7 +172,7 @@ class KatzModel:
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(id_of(id_col).alias("id"), bytes_of(text_col).alias("text"))
+    return in_fixed_order(docs.select(id_of(id_col).alias("id"), bytes_of(text_col).alias("text")))
 
 
 def _replicated(table: DataFrame, copies: np.ndarray) -> DataFrame:

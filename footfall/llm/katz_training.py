@@ -19,6 +19,7 @@ from footfall.llm.exchange import (
     Exchange,
     Received,
     contents,
+    in_fixed_order,
     parcels,
     slot_count,
     store,
@@ -67,7 +68,8 @@ def train(texts: DataFrame, order: int) -> tuple[PerWorker[Codebook], list[Level
         per_task = min(SHARDS_PER_TASK, math.ceil(n_shards / parallelism(spark)))
         level = Level(n, n_shards, per_task, TURNS if n == order > 1 else 1, crowded[n - 1])
         if n == order:
-            counts = _count(level, texts.mapInArrow(partial(_count_texts, codebook, level), PARCEL))
+            sent = in_fixed_order(texts).mapInArrow(partial(_count_texts, codebook, level), PARCEL)
+            counts = _count(level, sent)
         else:
             sent = tables[0].mapInArrow(partial(_count_shortened, level), PARCEL)
             counted = _count(level, sent, reply_to=levels[0].to_shards)

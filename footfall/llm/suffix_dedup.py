@@ -34,6 +34,7 @@ from footfall.llm.exchange import (
     Exchange,
     Received,
     contents,
+    in_fixed_order,
     parcels,
     slot_count,
     store,
@@ -158,7 +159,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     with scratch_scope(spark):
         anchoring, splitters = _choose_ranges(sample, _Anchoring(length), n_ranges)
     ranges = Exchange(len(splitters) + 1)
-    sent = texts.mapInArrow(partial(_sort_runs, anchoring, splitters, ranges), PARCEL)
+    sort_runs = partial(_sort_runs, anchoring, splitters, ranges)
+    sent = in_fixed_order(texts).mapInArrow(sort_runs, PARCEL)
     schema = ", ".join(f"{name} long" for name in _SPAN_COLUMNS)
     report, forward = partial(_report_repeats, length), partial(_forward_runs, length)
     spans = ranges.deliver(sent, report, schema, forward=forward)
