@@ -137,10 +137,10 @@ class Exchange:
     ) -> DataFrame:
         """Call `receive` for each slot that has parcels, with their kinds and payloads.
 
-        A slot gets its parcels as a stream, in order of kind and payload. Slots outside `only` are
-        passed over. The `waiting` parcels have their final address already. `finish` makes record
-        batches of all that the slots of a task yield, unless they are such already. Parcels that
-        were not made by `send` need a way of their own to `forward` them.
+        A slot gets its parcels as a stream, by kind and then in a fixed order. Slots outside `only`
+        are passed over. The `waiting` parcels have their final address already. `finish` makes
+        record batches of all that the slots of a task yield, unless they are such already. Parcels
+        that were not made by `send` need a way of their own to `forward` them.
         """
         span, only = self.span, only or range(self.n_slots)
         if span == 1:
@@ -172,7 +172,10 @@ class Exchange:
             sent.select("slot", "kind", "payload")
             .where(F.col("slot").between(slots.start, slots.stop - 1))
             .repartitionById(math.ceil(len(slots) / self.per_task), task)
-            .sortWithinPartitions("slot", "kind", "payload")
+            # Sorting by the payloads themselves would copy them for every comparison.
+            .withColumn("digest", F.xxhash64("payload"))
+            .sortWithinPartitions("slot", "kind", "digest")
+            .drop("digest")
             .mapInArrow(lambda batches: finish(open_parcels(batches)), schema)
         )
 
