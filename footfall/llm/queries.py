@@ -11,11 +11,15 @@ from footfall.llm.embedding_dedup import near_duplicate_vectors
 from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.katz import KatzModel
 from footfall.llm.language_id import LanguageModel
+from footfall.llm.manifest import FIELDS, Manifest, fold_proof, leaf_digest
+from footfall.llm.mixing import Mixture
 from footfall.llm.packing import Limits, cut_pieces, place_pieces
+from footfall.llm.periodic_runs import find_runs
 from footfall.llm.quality import QualityModel, document_statistics
 from footfall.llm.secret_scan import BASE_PATTERNS, find_secrets
 from footfall.llm.suffix_dedup import remove_repeats
 from footfall.llm.tokenizing import tokenize
+from footfall.operators.ranking import number_rows
 from footfall.session import apply_defaults
 from footfall.workspace import materialize
 
@@ -26,11 +30,13 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
 # The least quality score of a document that is predicted to be good.
 GOOD_SCORE = 0.3
+# The weights that the sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = [1, 2, 3]
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    pieces = document_pieces(_read(spark, data_dir, "documents")).drop("token_ids")
+    pieces = document_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
     placed = place_pieces(pieces, SEQUENCE_LIMITS)
     layout = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     return placed.select(*layout, "loss_tokens")
@@ -38,7 +44,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = _read(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     return LanguageModel.fit(docs.where("NOT held_out")).predict(docs, keep=["doc_id", "held_out"])
 
 
@@ -47,7 +53,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `base_score` is the same under single-word counts with add-one smoothing.
     """
-    docs = _read(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     held_out = _in_fold(2, of=7)
     model = KatzModel.train(docs.where(~held_out), order=3)
     base = model.score_by_word_counts(docs).select("doc_id", "log10_prob").toDF("id", "base_score")
@@ -77,7 +83,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(items, ",")
 
-    return find_secrets(_read(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
         F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),
@@ -89,32 +95,32 @@ def document_piece_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
-    docs = _read(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     encoded = sentence_pieces.encode(docs, _vocabulary(PIECE_MODEL, tokenizer_dir), verify=True)
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where links need 80% of the five-word shingles in common."""
-    return near_duplicate_groups(_read(spark, data_dir, "documents"), threshold=0.8, width=5)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.8, width=5)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
-    embeddings = _read(spark, data_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings.where("vec_id % 100 = 0"), embeddings, k=10)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's group, where links need equal labels and a cosine of 0.98."""
-    return near_duplicate_vectors(_read(spark, data_dir, "embeddings"), 0.98, group_col="label")
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98, group_col="label")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is good, learned from four fifths of the labels."""
     held_out = _in_fold(0, of=5)
-    measured = materialize(document_statistics(_read(spark, data_dir, "documents")))
-    labels = _read(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    measured = materialize(document_statistics(read_table(spark, data_dir, "documents")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
     scored = QualityModel.fit(measured.join(labels.distinct(), "doc_id")).score(measured)
     predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -122,7 +128,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses, and a digest of what it keeps, without repeats of 200 bytes."""
-    return remove_repeats(_read(spark, data_dir, "documents"), length=200).select(
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -131,6 +137,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document for a mix as large as the corpus, in up to 3 epochs."""
+    mixture = Mixture(read_table(spark, data_dir, "documents"))
+    sources = number_rows(mixture.sources, [F.asc_nulls_last("source")], "place")
+    weight = F.lit(SOURCE_WEIGHTS)[(F.col("place") - 1) % len(SOURCE_WEIGHTS)]
+    return mixture.plan(materialize(sources.withColumn("weight", weight)), max_epochs=3)
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, its most repetitive run, and digests of runs and kept words.
+
+    Of equally repetitive runs the first is shown, and nulls if there is none.
+    """
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        beats = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(beats, run).otherwise(best)
+
+    found = find_runs(docs, min_length=24, min_repeats=3)
+    kept_words = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def verified_copies(docs: DataFrame, copy_col: str) -> DataFrame:
+    """Build the documents' manifest, and check each one's copy of its text against the root."""
+    copied = [F.col(copy_col if name == "text" else name) for name in FIELDS]
+    docs = docs.select(*FIELDS, leaf_digest(copied).alias("copy_leaf"))
+    proofs = Manifest.build(docs, arity=3, keep=["doc_id", "copy_leaf"]).proofs()
+    siblings = F.transform("proof", lambda step: F.concat_ws("", step["left"], step["right"]))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        fold_proof(F.col("copy_leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of `token_ids` that fit a sequence, each with its `ids_crc32`."""
     tokens = tokenize(docs, _vocabulary(WORD_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
@@ -138,7 +193,7 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 from footfall.llm.arrays import GOLDEN, first_equal, mix, offsets, piece_sums, ranges
 
+# A word, as a regular expression: what ASCII white space separates.
+WORD = r"[^\x20\x09-\x0D]+"
 # A `WordCache` has places for this many words, a power of two, and for this many of their ids.
 CACHED_WORDS = 1 << 22
 CACHED_IDS = 10_000_000

@@ -1,5 +1,6 @@
 """Plain, slow versions of the corpus operators, to compare results with."""
 
+import hashlib
 import math
 import re
 import string
@@ -104,3 +105,67 @@ class Katz:
             if 0 < kept < 1:
                 return count * kept
         return count - 0.5
+
+
+def periodic_runs(items, min_length=24, min_repeats=3):
+    """`start, length, period` of every run, by trying every period at every place."""
+    found = {}
+    for period in range(1, len(items) // min_repeats + 1):
+        agrees = bytes(a == b for a, b in zip(items, items[period:]))
+        for match in re.finditer(b"\1+", agrees):
+            if (length := len(match[0]) + period) >= max(min_length, min_repeats * period):
+                found.setdefault((match.start(), length), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: run[::2])
+
+
+def outside_loops(items, runs):
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return [item for i, item in enumerate(items) if i not in dropped]
+
+
+def mix_targets(sizes, weights, total, max_epochs=3):
+    """Share out, stop whoever is above the limit, and share again."""
+    targets, free = dict.fromkeys(sizes, 0.0), {source for source in sizes if weights.get(source)}
+    while free:
+        rate = total / sum(weights[source] for source in free)
+        targets |= {s: min(rate * weights[s], float(max_epochs * sizes[s])) for s in free}
+        if not (full := {s for s in free if rate * weights[s] > max_epochs * sizes[s]}):
+            break
+        free, total = free - full, total - sum(targets[source] for source in full)
+    return targets
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf(row):
+    return sha256(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+
+def merkle_tree(leaves, arity):
+    """The root, and for each leaf its siblings on the left and right at every level."""
+    nodes, proofs, span = list(leaves), [[] for _ in leaves], 1
+    while len(nodes) > 1:
+        for rank, proof in enumerate(proofs):
+            own = rank // span
+            first = own - own % arity
+            proof.append((nodes[first:own], nodes[own + 1 : first + arity]))
+        nodes = [sha256(*nodes[i : i + arity]) for i in range(0, len(nodes), arity)]
+        span *= arity
+    return nodes[0], proofs
+
+
+def manifest(rows, arity=3):
+    """For rows that start with id and source: each row, its leaf, subroot, root and proof."""
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], leaf(row))):
+        by_source[row[1]].append(row)
+    sources = sorted(by_source, key=lambda source: (source is not None, source))
+    trees = [merkle_tree([leaf(row) for row in by_source[source]], arity) for source in sources]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row, leaf(row), subroot, root, lower + above)
+        for source, (subroot, proofs), above in zip(sources, trees, upper)
+        for row, lower in zip(by_source[source], proofs)
+    ]
