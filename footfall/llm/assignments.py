@@ -1,34 +1,49 @@
-"""A lexer that finds which literals a text assigns to which names.
+"""A lexer that finds which literals a text assigns to which names. It reads forwards, once.
 
 It knows the forms that source code and configuration files share: `a = "x"`, `a: x`, `"a": "x"`,
-`a := x`, `a => x`, `a: str = "x"`, `env["a"] = x`, `--a=x`, `#define A "x"`, `ENV A x` and
-`<a>x</a>`. A value may join strings and earlier names, or mention them as `$A`, `${A}` or `{A}`.
+`a := x`, `a => x`, `a: str = "x"`, `env["a"] = x`, `--a=x`, `#define A "x"`, `ENV A x`, `<a>x</a>`
+and the indented block after `a: |`. A value may join strings and earlier names, in brackets too,
+or mention them as `$A`, `${A}` or `{A}`.
 """
 
-import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-_OPERATOR = re.compile(r"[:=](?<![=!<>:].)(?:(?<=:)=|(?<==)>|(?![:=]|//))")
-_DECLARATIONS = (
-    re.compile(r"#define[ \t]+(\w+)[ \t]+"),
-    re.compile(r"ENV[ \t]+(\w+)[ \t]+(?!=)"),
-    re.compile(r"<([A-Za-z_][\w.-]*)>"),
+# A name and what makes it the target of an assignment. `lead` is there if it opens its line.
+_HEAD = re.compile(
+    r"""
+      (?:\#define|ENV)[ \t]++(?P<declared>\w++)[ \t]++(?!=)
+    | <(?P<element>[A-Za-z_][\w.-]*+)>
+    | (?P<lead>^[ \t]*+(?:(?:-|export)[ \t]++)?)?
+      (?<![\w.-])(?P<name>[\w.-]++)[\]"' \t]*+
+      (?::[ \t]*+(?i:str|string|bytes)[ \t]*+(?==))?
+      (?P<operator>:=|=>|[:=](?![:=]|//))
+    """,
+    re.VERBOSE | re.MULTILINE,
 )
-# What stands before an operator, read backwards: maybe a type, closing brackets or quotes, a name.
-_TARGET_BACKWARDS = re.compile(r"""[ \t]*(?:(?i:rts|gnirts|setyb)[ \t]*:)?[\]"' \t]*([\w.-]+)""")
-_TARGET_REACH = 200
+_SIGNS = ("=", ":", "<", "#define", "ENV")
+# In a bare value, a separator counts as one only before a blank or before the next name and value.
 _TERM = re.compile(
-    r"""[ \t]*(?:
+    r"""[ \t]*+(?:
         [bfru]{0,2}(?:
-            \"\"\"(.*?)\"\"\" | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*)`
+            \"\"\"(.*?)\"\"\" | '''(.*?)'''
+            | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*)`
         )
-        | (?P<bare>(?:\$\{\w+\}|[^\s"'`;,&?<>(){}\[\]])++)
+        | (?P<bare>(?:
+            \$\{\w+\} | [^\s"'`;,&?<>(){}\[\]] | [;,&?](?![\w.-]*+[=:]|[\s"'`;,&]|\Z)
+        )++)
     )""",
     re.VERBOSE | re.DOTALL,
 )
-_JOINER = re.compile(r"[ \t]*(?:\+|\|\||\.\.?(?=[ \t$]))")
+# The rest of a line of configuration. What opens or ends like a call or a list is none.
+_SETTING = re.compile(
+    r"""[ \t]*+(?![(\[{])(?P<setting>[^\s"'`]++)(?<![,;(){\[\]])(?=[ \t\r]*+(?:$|\#))""", re.MULTILINE
+)
+_BLOCK = re.compile(r"[ \t]*+[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++)(.++(?:\n++(?P=indent).++)*+)")
+_OPENING = re.compile(r"""[ \t]*+\(\s*+(?=[bfru]{0,2}["'])""")
+_JOINER = re.compile(r"[ \t]*+(?:\+|\|\||\.\.?(?=[ \t$]))")
+_JOINER_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[bfru]{0,2}["']))""")
 _MENTION = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _PLAIN_NAME = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!:]*")
 
@@ -42,50 +57,56 @@ class Assignment:
 
 
 def assignments(text: str) -> list[Assignment]:
-    """The assignments of a text in order. A name stands for its latest assignment."""
+    """The assignments of a text in order. A name stands for its latest assignment.
+
+    Strings are searched for further assignments, as in a connection string. A bare value may be
+    one, as in `note: a=x`, but holds no more.
+    """
     found: list[Assignment] = []
     latest: dict[str, Assignment] = {}
-    bare_end = 0
-    for start, name in heapq.merge(_operators(text), *(_declared(d, text) for d in _DECLARATIONS)):
-        if start <= bare_end or (name := name or _target(text, start)) is None:
+    bare_start = bare_end = 0
+    for head in _HEAD.finditer(text) if any(sign in text for sign in _SIGNS) else ():
+        if head.end() <= bare_end and head.start() != bare_start:
             continue
-        assignment = Assignment(name)
-        for term in _terms(text, start):
+        assignment = Assignment(head["declared"] or head["element"] or head["name"].lstrip("-"))
+        for term in _terms(head):
             _add_term(assignment, term, latest)
-            bare_end = term.end() if term["bare"] else bare_end
+            if term.lastgroup and term.end() > bare_end:
+                bare_start, bare_end = term.span(term.lastgroup)
         found.append(assignment)
-        latest[name] = assignment
+        latest[assignment.name] = assignment
     return found
 
 
-def _operators(text: str) -> Iterator[tuple[int, str]]:
-    if "=" in text or ":" in text:
-        yield from ((match.end(), "") for match in _OPERATOR.finditer(text))
-
-
-def _declared(declaration: re.Pattern, text: str) -> Iterator[tuple[int, str]]:
-    return ((match.end(), match[1]) for match in declaration.finditer(text))
-
-
-def _target(text: str, operator_end: int) -> str | None:
-    before = text[max(0, operator_end - _TARGET_REACH) : operator_end].rstrip(":=>")
-    match = _TARGET_BACKWARDS.match(before[::-1])
-    return match and match[1][::-1].lstrip("-")
-
-
-def _terms(text: str, start: int) -> Iterator[re.Match]:
+def _terms(head: re.Match) -> Iterator[re.Match]:
+    """The parts of the value after `head`. Each one's last group is its content."""
+    text, start = head.string, head.end()
+    if head["lead"] is not None:
+        block = head["operator"] == ":" and _BLOCK.match(text, start)
+        if block and len(block["indent"]) > len(head["lead"]):
+            yield block
+            return
+        is_variable = head["name"].isupper() and head.end("name") + 1 == start
+        if (is_variable or head["operator"] == ":") and (setting := _SETTING.match(text, start)):
+            yield setting
+            return
+    opening = _OPENING.match(text, start)
+    joiner, start = (_JOINER_IN_BRACKETS, opening.end()) if opening else (_JOINER, start)
     while term := _TERM.match(text, start):
         yield term
-        if not (joiner := _JOINER.match(text, term.end())):
+        if not (joined := joiner.match(text, term.end())):
             return
-        start = joiner.end()
+        start = joined.end()
 
 
 def _add_term(assignment: Assignment, term: re.Match, latest: dict[str, Assignment]) -> None:
-    """An unquoted word is a name if it is known, called or indexed, or has no digit or symbol."""
+    """An unquoted word is a name if it is known; in code also if it is plain, called or indexed."""
     content = term[term.lastindex]
-    is_used = content in latest or term.string.startswith(("(", "["), term.end())
-    if term["bare"] and (is_used or _PLAIN_NAME.fullmatch(content)):
+    is_name = term.lastgroup and content in latest
+    if term.lastgroup == "bare":
+        is_name |= term.string.startswith(("(", "["), term.end())
+        is_name |= bool(_PLAIN_NAME.fullmatch(content))
+    if is_name:
         names, has_literal = [content], False
     else:
         names = [braced or plain for braced, plain in _MENTION.findall(content)]

@@ -8,13 +8,14 @@ value that is hard to guess under a name that is sensitive, even if its own name
 import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.llm.assignments import Assignment, assignments
-from footfall.llm.rows import carrying, map_rows, text_of, unpacked
+from footfall.llm.rows import carrying, column, map_rows, text_of, unpacked
 from footfall.llm.text import join_spans
 
 # For each base kind: a pattern whose last group is the secret, and the secret's least length.
@@ -32,23 +33,29 @@ BASE_PATTERNS = {
 # A `literal` is assigned to a sensitive name directly, a `constant` through other names.
 KINDS = (*BASE_PATTERNS, "literal", "constant")
 
-# How sensitive a name is by its ending, in lower case and without separators or digits.
-SENSITIVE_ENDINGS = {
+# How sensitive a name is by any of its words, or by two in a row, in lower case.
+SENSITIVE_WORDS = {
     1.0: tuple(
         "password passwd passphrase pwd secret token credential credentials authorization "
         "apikey accesskey secretkey privatekey signingkey".split()
     ),
     0.6: tuple("key auth pass salt cookie session signature dsn".split()),
 }
+# A name that ends in one of these words tells something about a secret, but does not hold it.
+DESCRIBING_WORDS = frozenset(
+    "file path dir url uri endpoint host name user username label prompt field header type method "
+    "algorithm format length size count limit timeout ttl expiry".split()
+)
 # Values that only stand in for a secret.
 PLACEHOLDER = re.compile(
-    r"<.*>|\[.*\]|\{\{.*\}\}|x+|(?:your|example|dummy|change_?me|placeholder|redacted).*",
+    r"<.*>|\[.*\]|\{\{.*\}\}|x+|(?:your|example|dummy|change_?me|placeholder|redacted)[a-z _-]*",
     re.IGNORECASE,
 )
 # A value of this many bits is as suspicious as any, and one of letters alone is less so.
 ENOUGH_BITS = 32
 LETTERS_ONLY = 0.8
 
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SPANS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
 
 
@@ -73,7 +80,7 @@ def find_secrets(
     kinds may overlap; they are ordered by start, and ties by kind as in `KINDS`.
 
     Every row gives one row, repeated ones too. Texts of any length are scanned whole, in linear
-    time. A null or empty text has no secrets.
+    time. A null or empty text has no secrets, and an empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> list[list]:
@@ -105,6 +112,42 @@ def redact_secrets(
     return unpacked(map_rows(rows, lambda texts: zip(*map(redact, texts.to_pylist())), schema))
 
 
+def cut_without_exposing(
+    docs: DataFrame,
+    cuts_col: str,
+    marker: str = "[SECRET]",
+    min_score: float = 0.5,
+    text_col: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The columns to `keep`, and the `rest` of each text without the byte spans in `cuts_col`.
+
+    A cut can take away the name or the half by which a secret is recognised. So secrets are sought
+    in the uncut text, and whatever the cuts leave of them becomes the `marker`. A text without cuts
+    is not read, and its `rest` is null. Rows are otherwise treated as by `find_secrets`.
+    """
+
+    def rest_of(text: pa.Scalar, cuts: list[dict] | None) -> str | None:
+        if not cuts:
+            return None
+        text = text.as_py()
+        spans = join_spans((span.start, span.end) for span in _secrets(text, min_score))
+        between = pairwise([0, *(at for span in spans for at in span)])
+        edges, data = list(accumulate(len(text[a:b].encode()) for a, b in between)), text.encode()
+        fates = bytearray(b"k" * len(data))
+        for start, end in zip(edges[::2], edges[1::2]):
+            fates[start:end] = b"s" * (end - start)
+        for cut in cuts:
+            fates[cut["start"] : cut["end"]] = b"-" * (cut["end"] - cut["start"])
+        left = re.finditer(b"(s+)|k+", fates)
+        parts = (marker.encode() if part[1] else data[slice(*part.span())] for part in left)
+        return b"".join(parts).decode(errors="ignore")
+
+    rows = carrying(docs, keep, text=text_of(text_col), cuts=column(cuts_col))
+    rests = map_rows(rows, lambda t, cuts: [list(map(rest_of, t, cuts.to_pylist()))], "rest string")
+    return unpacked(rests)
+
+
 def _secrets(text: str, min_score: float) -> list[Span]:
     spans = [
         Span(kind, *match.span(pattern.groups), match[1] if pattern.groups > 1 else None, 1.0)
@@ -139,8 +182,17 @@ def _scored_literals(text: str) -> Iterator[Span]:
 
 
 def _sensitivity(name: str) -> float:
-    letters = "".join(filter(str.isalpha, name.lower()))
-    return max((w for w, ends in SENSITIVE_ENDINGS.items() if letters.endswith(ends)), default=0.0)
+    """The last word may also end in a sensitive one, as in `dbpassword`."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if not words or words[-1] in DESCRIBING_WORDS:
+        return 0.0
+    spelled = {*words, *map("".join, pairwise(words))}
+    matching = (
+        weight
+        for weight, sensitive in SENSITIVE_WORDS.items()
+        if not spelled.isdisjoint(sensitive) or words[-1].endswith(sensitive)
+    )
+    return max(matching, default=0.0)
 
 
 def _strength(length: int, alphabet: set[str]) -> float:
