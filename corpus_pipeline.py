@@ -18,7 +18,7 @@ from footfall.llm.jaccard_join import drop_near_duplicates
 from footfall.llm.language_id import LanguageModel
 from footfall.llm.packing import place_pieces
 from footfall.llm.queries import SEQUENCE_LIMITS, document_pieces
-from footfall.llm.secret_scan import redact_secrets
+from footfall.llm.secret_scan import cut_without_exposing, redact_secrets
 from footfall.llm.suffix_dedup import remove_repeats
 from footfall.session import apply_defaults, build_session
 from footfall.workspace import materialize_step, release
@@ -48,11 +48,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes that occurs twice, and drop the texts this leaves blank.
 
+    A text that is cut has its secrets hidden here, as the next stage might no longer know them.
     Null and empty texts stay as they are. Repeated rows are repeats of each other.
     """
     apply_defaults(spark)
-    cut = remove_repeats(docs, length=200, whole_characters=True, keep=COLUMNS)
-    is_cut, rest = F.size("removed") > 0, F.col("kept").cast("string")
+    marked = remove_repeats(docs, length=200, whole_characters=True, keep=COLUMNS)
+    cut = cut_without_exposing(marked, "removed", keep=COLUMNS)
+    is_cut, rest = F.isnotnull("rest"), F.col("rest")
     return _rewritten(cut.where(~is_cut | rest.rlike(r"\S")), is_cut, rest)
 
 
