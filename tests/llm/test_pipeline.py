@@ -58,6 +58,18 @@ def test_a_filtering_stage_on_odd_rows(spark, position, kept):
     assert_same_rows(found, corpus(spark, [rows[i] for i in kept]).select(*COLUMNS))
 
 
+def test_a_cut_does_not_let_a_secret_into_the_sequences(spark):
+    rng = random.Random(2)
+    ends_in_name, ends_in_value = (prose(rng, 60) + end for end in (' pwd = "', ' pwd = "é9#same'))
+    values = ["hunter2!", "Tr0ub4dor&3", "-left-77", "+right+88"]
+    texts = [f'{n} {(ends_in_name, ends_in_value)[n // 2]}{v}" own {n}' for n, v in enumerate(values)]
+    docs = corpus(spark, [(n, text, "aa") for n, text in enumerate(texts)])
+    for _, stage in STAGES[2:]:
+        docs = stage(spark, docs, "")
+    expected = ids_of(f'{n}[SECRET]" own {n}' for n in range(4))
+    assert rows_of(docs.select("doc_id", "token_ids")) == list(enumerate(expected))
+
+
 def test_a_changed_text_gets_its_new_size(spark):
     found = corpus_pipeline.hide_secrets(spark, corpus(spark, [(1, "é " + "ab" * 20, None)]), "")
     assert rows_of(found.select("text", "n_chars")) == [("é [SECRET]", 10)]
