@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import changes, ranges, runs, to_matrix, to_rows
 from footfall.llm.exchange import Batches, into_tiles, map_tiles, store
 from footfall.llm.rows import carrying, column, map_rows, unpacked
-from footfall.llm.vectors import sample_matrix, unit, usable
+from footfall.llm.vectors import has_direction, lengths_of, sample_matrix, unit
+from footfall.operators.joins import union_all
 
 # A table has enough buckets for about this many rows in each.
 BUCKET_ROWS = 64
 # A task compares up to about this many queries with as many rows at a time.
 TILE_ROWS = 1024
+# A query that finds too few rows tries again with this many times the probes.
+WIDENING = 8
 # Probes are chosen for so many vectors at a time that this many candidates are in memory.
 _CANDIDATES = 1 << 20
 
@@ -48,40 +51,51 @@ def nearest_neighbours(
     """For each query, the `k` nearest candidates found: `query_id`, `rank`, `vec_id` and `score`.
 
     The score is the Euclidean distance of the original vectors in double precision. Ties go to the
-    smaller id, and a query never finds its own id. A query whose probes find fewer than `k` is
-    compared with all candidates. The index is tuned on `sample_size` candidates.
+    smaller id, and a query never finds its own id. A query whose probes find fewer than `k`
+    probes ever more buckets. Each length of vector has an index of its own, which is tuned on
+    `sample_size` candidates; vectors of different lengths have no distance.
 
-    A row takes no part if its integer id is null, or if its vector is null, zero, has a null or
-    non-finite component, or differs in length from most candidates. Rows that share an id count as
-    one, at the least of their distances. Other columns are ignored. Without queries or candidates
-    there are no rows.
+    A row takes no part if its integer id is null, or if its vector is null, zero or has a null or
+    non-finite component. Rows that share an id count as one, at the least of their distances. Other
+    columns are ignored. Without queries or candidates there are no rows.
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k must be at least 1, and target_recall above 0 and at most 1")
     columns = column(id_col).cast("long").alias("id"), column(vector_col).alias("vector")
     queries, candidates = queries.select(*columns), candidates.select(*columns)
-    takes_part = usable(candidates) & F.col("id").isNotNull()
+    takes_part = has_direction() & F.col("id").isNotNull()
     queries = queries.where(takes_part).distinct()
     # Copies of a vector tie everywhere, so only the k + 1 with the smallest ids can be answers.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     numbered = candidates.where(takes_part).distinct().withColumn("copy_no", copy_no)
-    rows = store(numbered.where(F.col("copy_no") <= k + 1).drop("copy_no"))
-
-    sample = sample_matrix(rows, sample_size)
-    index = CrossPolytopeIndex.draw(sample, rows.count(), n_tables, seed)
-    index = index.tuned(*_true_neighbours(sample, rows, k), target_recall)
-    probing = _with_buckets(queries, index)
-    indexed = _with_buckets(rows, replace(index, n_probes=1))
-
+    candidates = store(numbered.where(F.col("copy_no") <= k + 1).drop("copy_no"))
+
+    found = []
+    for length in sorted({*lengths_of(queries)} & {*lengths_of(candidates)}) or [0]:
+        asking, rows = (side.where(F.size("vector") == length) for side in (queries, candidates))
+        sample = sample_matrix(rows, sample_size)
+        index = CrossPolytopeIndex.draw(sample, rows.count(), n_tables, seed)
+        index = index.tuned(*_true_neighbours(sample, rows, k), target_recall)
+        found += _probed(asking, rows, index, k)
+    return union_all(found)
+
+
+def _probed(
+    queries: DataFrame, rows: DataFrame, index: "CrossPolytopeIndex", k: int
+) -> Iterator[DataFrame]:
+    """The answers in parts: the queries that find fewer than `k` try again with more probes."""
     each_bucket = "id", "vector", F.explode("buckets").alias("key")
-    found = store(_search(probing.select(*each_bucket), indexed.select(*each_bucket), k))
-    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-    unserved = store(probing.join(served, "id", "left_anti"))
-    if unserved.isEmpty():
-        return found
-    one_bucket = "id", "vector", F.lit(0).alias("key")
-    complete = _search(unserved.select(*one_bucket), rows.select(*one_bucket), k)
-    return found.join(served.toDF("query_id"), "query_id", "left_semi").unionByName(complete)
+    indexed = _with_buckets(rows, replace(index, n_probes=1)).select(*each_bucket)
+    while True:
+        probing = _with_buckets(queries, index)
+        found = store(_search(probing.select(*each_bucket), indexed, k))
+        served = found.where(F.col("rank") == k).select("query_id")
+        queries = store(probing.drop("buckets").join(served.toDF("id"), "id", "left_anti"))
+        if index.n_probes == index.n_buckets or queries.isEmpty():
+            yield found
+            return
+        yield found.join(served, "query_id", "left_semi")
+        index = replace(index, n_probes=min(index.n_buckets, WIDENING * index.n_probes))
 
 
 @dataclass(frozen=True)

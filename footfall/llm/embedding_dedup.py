@@ -3,8 +3,8 @@
 Iterative quantisation (Gong and Lazebnik 2011) learns rotations under which the signs of a vector
 are balanced and lose little. Each rotation gives a 64-bit code. As in multi-index hashing (Norouzi,
 Punjani and Fleet 2012), the codes are cut into substrings with a table for each, since codes at a
-small Hamming distance agree in some substring. Pairs from the tables are checked by their whole
-codes, and then by the cosine of the original vectors.
+small Hamming distance agree in some substring. Every pair from the tables is checked by the cosine
+of the original vectors.
 """
 
 import math
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import portions, ranges, to_matrix, to_rows
 from footfall.llm.exchange import Batches, into_tiles, map_tiles, store
 from footfall.llm.rows import carrying, column, map_rows, unpacked
-from footfall.llm.vectors import sample_matrix, unit, usable
+from footfall.llm.vectors import has_direction, lengths_of, sample_matrix, unit
 from footfall.operators.graph.components import connected_components
 from footfall.operators.graph.traversal import label_pieces
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, union_all
 
 CODE_BITS = 64
 ITQ_PASSES = 30
@@ -48,17 +48,21 @@ def near_duplicate_vectors(
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    exact: bool = False,
 ) -> DataFrame:
     """Each row's integer id, with `n_links`, `component_id` and `kept`.
 
     Two rows that the index finds are linked if their cosine, in double precision, is at least
     `threshold`, a tie included, and they agree in `group_col`, if given. `component_id` is the
     smallest id that links reach, and the row with that id is `kept`. The codes are learned on
-    `sample_size` vectors, to find the share `target_recall` of pairs at the threshold itself.
+    `sample_size` vectors, to find the share `target_recall` of pairs at the threshold itself, both
+    of those that differ by noise and of those that differ as the data's own vectors do. To miss no
+    link at all, `exact` compares all pairs of a group instead, tile by tile.
 
     Equal vectors are always linked, repeated rows too. A row is linked with nothing if its id or
-    group is null, or if its vector is null, zero, has a null or non-finite component, or differs in
-    length from most. Other columns are ignored, and an empty table gives no rows.
+    group is null, or if its vector is null, zero or has a null or non-finite component. Each length
+    of vector has an index of its own, and different lengths are never linked. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("threshold and target_recall must be above 0 and at most 1")
@@ -67,15 +71,19 @@ def near_duplicate_vectors(
         (column(group_col) if group_col else F.lit(0)).alias("group"),
         column(vector_col).alias("vector"),
     )
-    takes_part = usable(rows) & F.col("row_id").isNotNull() & F.col("group").isNotNull()
+    takes_part = has_direction() & F.col("row_id").isNotNull() & F.col("group").isNotNull()
     copies = rows.where(takes_part).groupBy("group", "vector")
     vectors = copies.agg(F.count("*").alias("n_copies"), F.min("row_id").alias("first_id"))
     vectors = store(vectors.withColumn("id", F.monotonically_increasing_id()))
 
-    largest = vectors.groupBy("group").count().agg(F.max("count")).first()[0] or 1
-    sample = sample_matrix(vectors, sample_size)
-    index = BinaryIndex.fit(sample, largest, threshold, target_recall, seed)
-    found = store(_links(vectors, index, threshold))
+    parts = []
+    for length in lengths_of(vectors) or [0]:
+        own = vectors.where(F.size("vector") == length)
+        largest = own.groupBy("group").count().agg(F.max("count")).first()[0] or 1
+        sample = sample_matrix(own, sample_size)
+        index = BinaryIndex.fit(sample, largest, threshold, 0 if exact else target_recall, seed)
+        parts.append(_links(own, replace(index, substring_bits=0) if exact else index, threshold))
+    found = store(union_all(parts))
 
     n_others = found.groupBy("id").agg(F.sum("n_others").alias("n_others"))
     forest = found.where("id != root").select("root", "id").toDF("src", "dst")
@@ -99,8 +107,6 @@ class BinaryIndex:
     # `CODE_BITS` columns for each code.
     projection: np.ndarray
     substring_bits: int
-    # Pairs whose codes differ in more bits are not looked at.
-    radius: float = math.inf
 
     @classmethod
     def fit(
@@ -112,22 +118,27 @@ class BinaryIndex:
         # Centring a tight cluster fully would leave only its noise to be encoded.
         centre = sample.mean(axis=0)
         centre /= max(1.0, 2 * np.linalg.norm(centre))
-        first = random.choice(sample, TRIAL_PAIRS)
-        aside = random.standard_normal(first.shape)
-        aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
-        second = threshold * first + math.sqrt(1 - threshold**2) * aside
-
-        rotations: list[np.ndarray] = []
+        # Codes fit their own sample best, so they are learned on one half and tried on the other.
+        sample, unseen = sample[::2], sample[1::2] if len(sample) > 1 else sample
+        first, *others = random.choice(unseen, (3, TRIAL_PAIRS))
+        seconds = []
+        for aside in (random.standard_normal(first.shape), others[0] - others[1]):
+            aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+            seconds.append(threshold * first + math.sqrt(1 - threshold**2) * aside)
+
+        rotations, differences = [], []
         longest = min(CODE_BITS // 2, n_vectors.bit_length() + SPARE_BITS)
         for bits in range(longest, -1, -1):
+            is_found = np.zeros(2 * TRIAL_PAIRS, bool)
             for n_codes in range(1, MAX_CODES + 1):
                 if len(rotations) < n_codes:
                     rotations.append(learn_projection(sample - centre, random))
+                    codes = cls(centre, rotations[-1], bits).codes
+                    differences.append(np.vstack([codes(second) for second in seconds] ^ codes(first)))
                 index = cls(centre, np.hstack(rotations[:n_codes]), bits)
-                differing = index.codes(first) ^ index.codes(second)
-                if (index.substrings(differing) == 0).any(axis=1).mean() >= recall:
-                    distances = np.bitwise_count(differing).sum(axis=1)
-                    return replace(index, radius=distances.max() + 3 * distances.std())
+                is_found |= (index.substrings(differences[n_codes - 1]) == 0).any(axis=1)
+                if is_found.reshape(2, -1).mean(axis=1).min() >= recall:
+                    return index
         raise AssertionError("substrings of no bits find every pair")
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
@@ -214,5 +225,4 @@ def _candidates(
         pairs = pairs[:, meets_once[pairs[0]] | (ids[pairs[0]] < ids[pairs[1]])]
         for table, values in enumerate(substrings):
             pairs = pairs[:, (tables[pairs[0]] <= table) | (values[pairs[0]] != values[pairs[1]])]
-        distances = np.bitwise_count(codes[pairs[0]] ^ codes[pairs[1]]).sum(axis=1)
-        yield tuple(pairs[:, distances <= index.radius])
+        yield tuple(pairs)

@@ -5,10 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(rows: DataFrame) -> Column:
-    """The condition that a row's `vector` has a direction and the commonest length in `rows`."""
-    lengths = rows.where(_has_direction()).select(F.mode(F.size("vector"), deterministic=True))
-    return _has_direction() & (F.size("vector") == (lengths.first()[0] or 0))
+def lengths_of(rows: DataFrame) -> list[int]:
+    """The different lengths of the rows' vectors. Only vectors of one length can be compared."""
+    return sorted(length for (length,) in rows.select(F.size("vector")).distinct().collect())
 
 
 def sample_matrix(rows: DataFrame, size: int) -> np.ndarray:
@@ -25,7 +24,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), tiny)
 
 
-def _has_direction() -> Column:
+def has_direction() -> Column:
     """Not null, not zero, and without null or non-finite components. Spark ranks NaN highest."""
     lowest, highest = F.array_min("vector"), F.array_max("vector")
     is_complete = F.size(F.array_compact("vector")) == F.size("vector")

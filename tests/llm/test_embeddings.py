@@ -12,7 +12,7 @@ from tests.llm.support import sample_rows, with_clashes
 from tests.support import assert_same_rows, data_dir, rows_of, table
 
 NAN, INF = float("nan"), float("inf")
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0], [1.0] * 3]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0]]
 
 
 def embeddings(spark, rows):
@@ -105,3 +105,42 @@ def test_odd_rows_link_with_nothing_but_repeated_rows_do(spark, tmp_path):
     embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = [(1, 2, 1, True), *[(2, 2, 1, False)] * 2] + [(n, 0, n, True) for n, *_ in rows[3:]]
     assert_same_rows(queries.near_duplicate_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_vectors_of_a_rarer_length_find_each_other_and_nothing_else(spark):
+    common = np.random.default_rng(4).normal(size=(100, 16)).tolist()
+    rows = embeddings(spark, enumerate([[1.0, 2.0, 3.0]] * 3 + [[1.0]] + common))
+    linked = near_duplicate_vectors(rows).where("n_links > 0")
+    assert_same_rows(linked, [(n, 2, 0, n == 0) for n in range(3)])
+    found = nearest_neighbours(rows.where("vec_id IN (0, 3, 4)"), rows)
+    assert_same_rows(found.where("query_id < 4"), [(0, 1, 1, 0.0), (0, 2, 2, 0.0)])
+    assert found.where("query_id = 4 AND vec_id > 4").count() == 10
+
+
+@pytest.mark.parametrize(("exact", "least_found"), [(False, 0.99), (True, 1)])
+def test_links_that_differ_as_long_vectors_with_a_decaying_spectrum_do(spark, exact, least_found):
+    first, aside = np.random.default_rng(5).normal(size=(2, 1000, 768)) * np.arange(1, 769) ** -0.5
+    first = unit(first)
+    aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    vectors = np.vstack([first, 0.9805 * first + (1 - 0.9805**2) ** 0.5 * aside]).tolist()
+    rows = embeddings(spark, [(n, vector, n % 10) for n, vector in enumerate(vectors)])
+    found = near_duplicate_vectors(rows, group_col="label", exact=exact).where("n_links > 0")
+    assert found.where("n_links > 1 OR component_id != vec_id % 1000").isEmpty()
+    assert found.count() >= least_found * 2000
+
+
+def test_a_search_of_clustered_rows_scores_under_a_tenth_of_all_pairs(spark, monkeypatch):
+    rng, n_scored, search = np.random.default_rng(6), [], cross_polytope._search
+    vectors = rng.choice(rng.normal(size=(500, 32)), 50_000) + 0.4 * rng.normal(size=(50_000, 32))
+
+    def counting(asking, rows, k):
+        sizes = (dict(side.groupBy("key").count().collect()) for side in (asking, rows))
+        n_asking, n_rows = map(Counter, sizes)
+        n_scored.append(sum(n * n_rows[key] for key, n in n_asking.items()))
+        return search(asking, rows, k)
+
+    monkeypatch.setattr(cross_polytope, "_search", counting)
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows)
+    assert_recall(found.where("query_id % 200 = 0"), vectors, range(0, 50_000, 200))
+    assert sum(n_scored) < 0.1 * 2500 * 50_000
