@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import PAIR, without_nulls
+from footfall.operators.joins import SideTable
 from footfall.operators.parsing import extract_fields
 from footfall.sources import schemas
 from footfall.sources.sinks import CSV_READ_OPTIONS
 
 # The header lines that are dropped wherever they stand. Their first two fields identify them.
 HEADERS = ("user_id,business_id",)
+# Among the headers, this word stands for each file's own first line, whatever names it holds.
+FIRST_LINE = "first-line"
+ANY_HEADERS = (FIRST_LINE, *HEADERS)
 
 _ROW_BITS = 33
 
@@ -59,8 +63,8 @@ def read_visits(
     spark: SparkSession, path: str, multi_line: bool = False, headers: Sequence[str] = HEADERS
 ) -> DataFrame:
     """`read_visit_rows` without the `headers` and the rows that lack an id."""
-    rows = without_nulls(read_visit_rows(spark, path, multi_line), *PAIR)
-    return rows.where(~is_header(headers, *map(F.col, PAIR)))
+    rows = _without_first_lines(read_visit_rows(spark, path, multi_line), headers)
+    return without_nulls(rows, *PAIR).where(~is_header(headers, *map(F.col, PAIR)))
 
 
 def read_ratings(
@@ -77,8 +81,7 @@ def read_ratings(
     names = schemas.RATINGS.names if numbered else schemas.RATINGS.names[1:]
     reader = spark.read.schema(", ".join(f"{name} string" for name in names))
     fields = reader.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line)
-    if not numbered:
-        fields = _with_file_order(fields, "line_no")
+    fields = _without_first_lines(fields, headers, None if numbered else "line_no")
     typed = [F.col(field.name).try_cast(field.dataType) for field in schemas.RATINGS]
     return _checked_numbers(fields.where(~is_header(headers, *map(F.trim, PAIR))).select(*typed))
 
@@ -86,11 +89,29 @@ def read_ratings(
 def is_header(headers: Sequence[str], first: Column, second: Column) -> Column:
     """Whether two fields are the first two of one of the header lines."""
     matches = F.lit(False)
-    for names in csv.reader(headers, skipinitialspace=True):
+    for names in csv.reader(set(headers) - {FIRST_LINE}, skipinitialspace=True):
         matches |= first.eqNullSafe(names[0]) & second.eqNullSafe(names[1])
     return matches
 
 
+def _without_first_lines(
+    scan: DataFrame, headers: Sequence[str], number: str | None = None
+) -> DataFrame:
+    """If the `headers` ask for it, drop the rows that equal the first row of their file.
+
+    The rows can also get a `number` in file order.
+    """
+    located = scan.withColumn("_path", F.col("_metadata.file_path"))
+    rows = _with_file_order(located, number) if number else located
+    if FIRST_LINE in headers:
+        line = F.struct(*scan.columns)
+        openings = located.where("_metadata.file_block_start = 0")
+        openings = openings.withColumn("_row", F.monotonically_increasing_id())
+        firsts = SideTable.of(openings.groupBy("_path").agg(F.min_by(line, "_row").alias("_line")))
+        rows = firsts.attach(rows.withColumn("_line", line), ["_path", "_line"], "left_anti")
+    return rows.drop("_path", "_line")
+
+
 def _checked_numbers(rows: DataFrame) -> DataFrame:
     complaint = F.raise_error("the files are read as numbered, but a row has no line_no")
     return rows.withColumn("line_no", F.coalesce("line_no", complaint))

@@ -36,6 +36,15 @@ def test_headers_of_any_name_are_dropped_wherever_they_stand(spark, tmp_path):
         assert_same_rows(rows.select("user_id", "business_id"), [("user", "a"), ("b", "item")])
 
 
+def test_the_first_line_of_each_file_can_be_its_header(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "a.csv").write_text("who,where,how\nu,item,1\nwho,where,how\nv,b,2\nv,b,2")
+    (tmp_path / "b.csv").write_text("u,item\nw,c,3")
+    for read in (files.read_visits, files.read_ratings):
+        rows = read(spark, str(tmp_path), headers=files.ANY_HEADERS).select("user_id", "business_id")
+        assert_same_rows(rows, [("u", "item"), ("v", "b"), ("v", "b"), ("w", "c")])
+
+
 def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
     for name, numbers in {"a": range(50), "b": range(50, 2000), "c": range(2000, 2100)}.items():
