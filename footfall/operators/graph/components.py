@@ -24,8 +24,12 @@ ENDS = ["src", "dst"]
 class Graph:
     """A graph given by its distinct links `src < dst`. A vertex without links is not part of it."""
 
-    def __init__(self, links: DataFrame):
-        self.links = materialize(links.select(*ENDS))
+    def __init__(self, links: DataFrame, vertices: DataFrame | None = None):
+        """Links that come with their `vertices` are taken as they are; others are stored first."""
+        if vertices is None:
+            self.links = materialize(links.select(*ENDS))
+        else:
+            self.links, self.vertices = links, vertices
 
     @classmethod
     def of_overlaps(cls, sets: Sets, min_shared: int) -> "Graph":
@@ -51,9 +55,14 @@ class Graph:
     @property
     def component_links(self) -> DataFrame:
         """The links with `component`, `n_members` and `n_links`."""
-        starts = self.vertices.drop("degree").withColumnRenamed("vertex", "src")
+        starts = self.vertices.selectExpr("vertex AS src", "component", "n_members", "n_links")
         return self.links.join(starts, "src")
 
+    def components_where(self, condition: Column) -> "Graph":
+        """The components that meet a condition on `component`, `n_members` and `n_links`."""
+        links = self.component_links.where(condition).select(*self.links.columns)
+        return Graph(links, self.vertices.where(condition))
+
     def split_by(self, kept_links: DataFrame) -> DataFrame:
         """Every `vertex` with its `community` and `n_members` when only `kept_links` remain."""
         kept_links = materialize(kept_links.select(*ENDS))

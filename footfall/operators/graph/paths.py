@@ -2,7 +2,8 @@
 
 Both need a breadth-first search from many roots. The roots of a component are dealt into shards,
 and each shard's task gets a copy of the component's links. A component too large for that is
-searched by joins, one distance at a time.
+searched by joins, one distance at a time. For exact betweenness, a component whose search would be
+costly is first reduced to its blocks, and these to their classes of twins.
 """
 
 import math
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.hashing import unit_hash
 from footfall.operators.graph.components import ENDS, Graph
+from footfall.operators.graph.levels import arcs_of, levels_by_joins, own_level
+from footfall.operators.graph.reduction import Reduction
 from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
-from footfall.operators.joins import both_ways, lookup, spread, tiled_join, union_all
+from footfall.operators.joins import lookup, spread, tiled_join, union_all
 from footfall.workspace import materialize
 
 # The most links of a component that is copied to tasks.
@@ -28,6 +31,8 @@ PAIRS_PER_SHARD = 1_000_000
 PAIRS_PER_JOINED_SEARCH = 10_000_000_000
 # With fewer roots than this, copying the links would cost more than searching them.
 MIN_ROOTS_PER_SHARD = 16
+# A component is reduced if a search from all its vertices would follow more links than this.
+REDUCTION_WORK = 50_000_000
 
 
 def shortest_paths(graph: Graph) -> DataFrame:
@@ -51,9 +56,9 @@ def paths_from(graph: Graph, roots: DataFrame) -> DataFrame:
     link nearer as `parent`. A root that has no link is not in the graph and gets no row.
     """
     starts = materialize(graph.vertices.join(roots.select("vertex"), "vertex", "left_semi"))
-    found = [_own_level(starts)]
+    found = [own_level(starts)]
     if not (in_large := starts.where(~_fits_task())).isEmpty():
-        found += _levels_by_joins(_large_arcs(graph), in_large)[1:]
+        found += levels_by_joins(_large_arcs(graph), in_large)[1:]
 
     n_shards = F.ceil(F.count("*") / F.max(_roots_per_shard())).alias("n_shards")
     counts = materialize(starts.where(_fits_task()).groupBy("component").agg(n_shards))
@@ -72,8 +77,17 @@ def paths_from(graph: Graph, roots: DataFrame) -> DataFrame:
 
 def link_betweenness(graph: Graph) -> DataFrame:
     """Per link, the sum over all unordered pairs of the share of their shortest paths using it."""
-    flows = _link_flows(graph, _Roots(F.lit(1.0)))
-    return flows.select(*ENDS, (F.col("flow") / 2).alias("betweenness"))
+
+    def searched(whole: Graph) -> DataFrame:
+        flows = _link_flows(whole, _Roots(F.lit(1.0)))
+        return flows.select(*ENDS, (F.col("flow") / 2).alias("betweenness"))
+
+    is_costly = F.col("n_members") > REDUCTION_WORK / F.col("n_links")
+    if graph.vertices.where(is_costly).isEmpty():
+        return searched(graph)
+    reduction = Reduction(graph.components_where(is_costly))
+    of_costly = reduction.betweenness(searched(reduction.graph))
+    return searched(graph.components_where(~is_costly)).unionByName(of_costly)
 
 
 def vertex_betweenness(graph: Graph) -> DataFrame:
@@ -149,17 +163,20 @@ def _search_in_tasks(
     copies = (
         graph.component_links.where(_fits_task())
         .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-        .select("component", "shard", *ENDS, *marks)
+        .select("component", "shard", *graph.links.columns, *marks)
     )
     shards = spread(copies, "component", "shard").groupBy("component", "shard")
-    return shards.applyInArrow(search, f"{graph.links.schema.toDDL()}, {figures}")
+    return shards.applyInArrow(search, f"{graph.links.select(*ENDS).schema.toDDL()}, {figures}")
 
 
 def _sum_flows(links: pa.Table) -> pa.Table:
     links = in_link_order(links)
     ids, src, dst = index_vertices(links)
     roots = np.flatnonzero(per_vertex(links, "root", src, dst))
-    flows = Subgraph(src, dst, len(ids)).link_flows(roots)
+    copies = mass = None
+    if "mass_src" in links.column_names:
+        copies, mass = (per_vertex(links, name, src, dst) * 1.0 for name in ("copies", "mass"))
+    flows = Subgraph(src, dst, len(ids), copies).link_flows(roots, mass)
     return links.select(["src", "dst"]).append_column("flow", pa.array(flows))
 
 
@@ -208,55 +225,31 @@ def _search_by_joins(graph: Graph, roots: _Roots) -> Iterator[tuple[DataFrame, l
     n_batches = math.ceil(n_pairs / PAIRS_PER_JOINED_SEARCH)
     for batch in range(n_batches):
         in_batch = F.pmod(F.xxhash64("vertex"), F.lit(n_batches)) == batch
-        if levels := _levels_by_joins(arcs, starts.where(in_batch)):
+        if levels := levels_by_joins(arcs, starts.where(in_batch)):
             yield arcs, levels
 
 
 def _large_arcs(graph: Graph) -> DataFrame:
-    links = graph.component_links.where(~_fits_task()).select(*ENDS)
-    return materialize(both_ways(links, *ENDS).toDF("vertex", "next"))
-
-
-def _own_level(starts: DataFrame) -> DataFrame:
-    return starts.selectExpr(
-        "vertex AS root",
-        "vertex",
-        "0 AS distance",
-        "1d AS n_paths",
-        "nullif(vertex, vertex) AS parent",
-    )
-
-
-def _levels_by_joins(arcs: DataFrame, starts: DataFrame) -> list[DataFrame]:
-    """One table of reached vertices for each distance from 0. A hub's steps are cut into tiles."""
-    levels, level = [], _own_level(starts)
-    while not level.isEmpty():
-        levels.append(level)
-        # In an undirected graph, a step leads at most one level back.
-        level = materialize(
-            tiled_join(level.select("root", "vertex", "n_paths"), arcs, ["vertex"], "root", "next")
-            .groupBy("root", "next")
-            .agg(F.lit(len(levels)), F.sum("n_paths"), F.min("vertex"))
-            .toDF(*level.columns)
-            .join(union_all(levels[-2:]), ["root", "vertex"], "left_anti")
-        )
-    return levels
+    return arcs_of(graph.components_where(~_fits_task()))
 
 
 def _flows_by_joins(arcs: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Pass one unit from every vertex back towards the root, split by the number of paths."""
+    """Pass every vertex's mass back towards the root, split by the number of paths."""
     flows = []
     reached = levels[-1].withColumn("onward", F.lit(0.0))
     for nearer in reversed(levels[:-1]):
-        per_path = ((1 + F.zeroifnull("onward")) / F.col("n_paths")).alias("per_path")
-        further = reached.select("root", F.col("vertex").alias("next"), per_path)
+        further = reached.selectExpr("root", "vertex AS next", "onward", "n_paths AS n_further")
+        share = F.col("copies") * F.col("n_paths") / F.col("n_further")
+        flow = ((F.col("mass") + F.zeroifnull("onward")) * share).alias("flow")
         steps = materialize(
             tiled_join(further, arcs, ["next"], "root", "vertex")
             .join(nearer, ["root", "vertex"])
-            .select("root", "vertex", "next", (F.col("per_path") * F.col("n_paths")).alias("flow"))
+            .select("root", "vertex", "next", flow)
         )
         flows.append(steps)
         onward = steps.groupBy("root", "vertex").agg(_total_flow().alias("onward"))
         reached = nearer.join(onward, ["root", "vertex"], "left")
+    masses = arcs.selectExpr("next AS root", "mass").distinct()
+    weighted = lookup(union_all(flows), masses, "root").withColumn("flow", F.expr("flow * mass"))
     link = [F.least("vertex", "next").alias("src"), F.greatest("vertex", "next").alias("dst")]
-    return materialize(union_all(flows).groupBy(*link).agg(_total_flow().alias("flow")))
+    return materialize(weighted.groupBy(*link).agg(_total_flow().alias("flow")))

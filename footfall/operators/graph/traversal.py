@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Roots are searched together until they can reach this many (root, vertex) cells.
 _CELLS_PER_SEARCH = 1 << 18
+# In a dense piece, so many steps along links weigh as much as one cell.
+_STEPS_PER_CELL = 8
 
 
 def in_link_order(links: pa.Table) -> pa.Table:
@@ -52,10 +54,16 @@ class Level(NamedTuple):
 
 
 class Subgraph:
-    """Links between the vertices 0 to `n_vertices - 1`, in any number of pieces."""
+    """Links between the vertices 0 to `n_vertices - 1`, in any number of pieces.
 
-    def __init__(self, src: np.ndarray, dst: np.ndarray, n_vertices: int):
+    A vertex may stand for several `copies` with equal neighbours, and a path may take any of them.
+    """
+
+    def __init__(
+        self, src: np.ndarray, dst: np.ndarray, n_vertices: int, copies: np.ndarray | None = None
+    ):
         self.n_links = len(src)
+        self._copies = copies
         self.piece = label_pieces(src, dst, n_vertices)
         tails = np.concatenate([src, dst])
         arcs = np.argsort(tails, kind="stable")
@@ -71,6 +79,8 @@ class Subgraph:
         self._cell = np.empty(n_vertices, dtype=np.intp)
         self._cell[by_piece] = np.arange(n_vertices) - _starts(sizes)[self.piece[by_piece]]
         self._arc_cell = self._cell[self._arc_head]
+        n_steps = np.bincount(self.piece[tails], minlength=n_vertices)[self.piece]
+        self._burden = np.maximum(self._reach, n_steps // _STEPS_PER_CELL)
 
     def arcs_of(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each link of each of `vertices`: the vertex's position, the other end, and the link."""
@@ -79,25 +89,36 @@ class Subgraph:
 
     def searches(self, roots: np.ndarray) -> Iterator[list[Level]]:
         """Breadth-first levels, from distance 1 on, for one group of roots after another."""
-        group = np.cumsum(self._reach[roots]) // _CELLS_PER_SEARCH
+        group = np.cumsum(self._burden[roots]) // _CELLS_PER_SEARCH
         for together in np.split(roots, np.flatnonzero(np.diff(group)) + 1):
             yield list(self._levels(together))
 
-    def link_flows(self, roots: np.ndarray) -> np.ndarray:
-        """Per link, its share of the shortest paths from `roots` to all vertices (Brandes 2001)."""
+    def link_flows(self, roots: np.ndarray, mass: np.ndarray | None = None) -> np.ndarray:
+        """Per link, its share of the shortest paths from `roots` to all vertices (Brandes 2001).
+
+        A pair counts once, or else as the product of its ends' `mass`.
+        """
         flows = np.zeros(self.n_links)
         for levels in self.searches(roots):
-            onward = 0.0
-            for depth in reversed(range(len(levels))):
-                level = levels[depth]
-                flow = ((1 + onward) / level.n_paths)[level.step_to]
-                if depth > 0:
-                    n_paths = levels[depth - 1].n_paths
-                    flow *= n_paths[level.step_from]
-                    onward = np.bincount(level.step_from, flow, minlength=len(n_paths))
-                np.add.at(flows, level.step_link, flow)
+            self.add_flows(flows, levels, mass)
         return flows
 
+    def add_flows(self, flows: np.ndarray, levels: list[Level], mass: np.ndarray | None) -> None:
+        """Add the `link_flows` of one of the `searches`."""
+        onward = 0.0
+        for depth in reversed(range(len(levels))):
+            level = levels[depth]
+            own = 1 if mass is None else mass[level.root] * mass[level.vertex]
+            flow = (own + onward) / level.n_paths
+            if self._copies is not None:
+                flow *= self._copies[level.vertex]
+            flow = flow[level.step_to]
+            if depth > 0:
+                n_paths = levels[depth - 1].n_paths
+                flow *= n_paths[level.step_from]
+                onward = np.bincount(level.step_from, flow, minlength=len(n_paths))
+            np.add.at(flows, level.step_link, flow)
+
     def _arcs(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         fan_out = self.degree[vertices]
         owner = np.repeat(np.arange(len(vertices)), fan_out)
@@ -129,8 +150,48 @@ class Subgraph:
             n_paths = np.bincount(step_to, n_paths[step_from])
             parent = step_from[chosen]
             root, base, vertex = root[parent], base[parent], self._arc_head[arc[chosen]]
+            if self._copies is not None:
+                n_paths *= self._copies[vertex]
             yield Level(root, vertex, n_paths, step_from, step_to, self._arc_link[arc])
 
 
+def label_blocks(src: np.ndarray, dst: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each link's block, and for its `src` and `dst` how many vertices lie behind that end.
+
+    In a depth-first tree, a vertex opens a block, and names it, if no link from its subtree passes
+    over its parent (Hopcroft and Tarjan 1973).
+    """
+    graph = Subgraph(src, dst, n)
+    tail, head, _ = graph.arcs_of(np.arange(n))
+    neighbours = np.split(head, _starts(graph.degree)[1:])
+    number, parent, order = np.full(n, -1), np.arange(n), []
+    waiting = list(range(n))
+    while waiting:
+        if number[vertex := waiting.pop()] < 0:
+            number[vertex] = len(order)
+            order.append(vertex)
+            unseen = neighbours[vertex][number[neighbours[vertex]] < 0]
+            parent[unseen] = vertex
+            waiting += unseen.tolist()
+
+    low, size = number.copy(), np.ones(n, np.int64)
+    np.minimum.at(low, tail, number[head])
+    order = [vertex for vertex in order if parent[vertex] != vertex]
+    for vertex in reversed(order):
+        low[parent[vertex]] = min(low[parent[vertex]], low[vertex])
+        size[parent[vertex]] += size[vertex]
+    block, hanging = np.arange(n), np.zeros(n, np.int64)
+    for vertex in order:
+        if low[vertex] < number[parent[vertex]]:
+            block[vertex] = block[parent[vertex]]
+        else:
+            hanging[parent[vertex]] += size[vertex]
+
+    block = block[np.where(number[src] > number[dst], src, dst)]
+    above = np.bincount(graph.piece)[graph.piece[src]] - 1 - size[block]
+    ends = np.stack([src, dst])
+    return block, np.where(ends == parent[block], above, hanging[ends])
+
+
 def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths

@@ -49,8 +49,9 @@ def betweenness(links: list[Link]) -> dict[Link, Fraction]:
 def components(links: list[Link], vertices=()) -> list[frozenset]:
     part = {vertex: frozenset([vertex]) for vertex in [*vertices, *degrees(links)]}
     for a, b in links:
-        joined = part[a] | part[b]
-        part.update(dict.fromkeys(joined, joined))
+        if b not in part[a]:
+            joined = part[a] | part[b]
+            part.update(dict.fromkeys(joined, joined))
     return list(set(part.values()))
 
 
@@ -85,3 +86,33 @@ def girvan_newman(links: list[Link]) -> list[Step]:
 
 def membership(parts: list[frozenset]) -> list[tuple[str, str, int]]:
     return [(vertex, min(part), len(part)) for part in parts for vertex in part]
+
+
+def blocks(links: list[Link]) -> list[list[Link]]:
+    """Two links are in one block unless the loss of some vertex leaves them on different sides."""
+    sides = defaultdict(list)
+    for lost in degrees(links):
+        parts = components([link for link in links if lost not in link], degrees(links))
+        side = {vertex: min(part) for part in parts for vertex in part}
+        for a, b in links:
+            sides[a, b].append(side[b if a == lost else a])
+    found = defaultdict(list)
+    for link in links:
+        found[tuple(sides[link])].append(link)
+    return list(found.values())
+
+
+def behind(links: list[Link], block: list[Link]) -> dict[str, int]:
+    parts = components([link for link in links if link not in block], degrees(links))
+    return {vertex: len(part) - 1 for part in parts for vertex in part & set(degrees(block))}
+
+
+def block_members(links: list[Link]) -> list[tuple]:
+    """Per block and vertex: the block's name and sizes, those behind, and the smallest twin."""
+    around = {v: {end for link in links if v in link for end in link} for v in degrees(links)}
+    twin = {v: min(w for w in around if around[v] - {v, w} == around[w] - {v, w}) for v in around}
+    return [
+        (*sorted(degrees(block))[:2], vertex, len(degrees(block)), len(block), n, twin[vertex])
+        for block in blocks(links)
+        for vertex, n in behind(links, block).items()
+    ]
