@@ -1,60 +1,45 @@
 """Communities by cutting links one at a time, highest betweenness first (Newman and Girvan 2004).
 
 A cut changes betweenness only inside its own connected piece, so pieces are cut apart
-independently, each by the cheapest way for its size. A task searches all its tiny pieces anew after
-every cut. For a middling piece it keeps a table of paths and mends only what the cut changed. A
-piece too large for such a table takes one distributed search per cut. On every route, scores are
-compared after rounding, and ties go to the smallest link.
+independently. Each takes the cheapest of the routes in `cutting` that holds it, and its parts move
+on to cheaper ones as it falls apart. On every route, scores are compared after rounding, and ties
+go to the smallest link.
 
-One sort then recovers the order in which a single process would have made all cuts. A cut has to
-wait for the cuts that made its piece, so its turn is set by the lowest-scoring one among those and
-itself (its first *gate*), then by the lowest-scoring one after that, and so on. Every cut also
+One sort then recovers the order in which a single process would have made all cuts. Every cut also
 records what it changes in a few integer sums, from which both quality scores follow exactly.
 """
 
-import heapq
-import math
-from collections import defaultdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph.components import ENDS, Graph, at_both_ends
-from footfall.operators.graph.path_table import PathTable
-from footfall.operators.graph.paths import link_betweenness
-from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
-from footfall.operators.joins import spread, union_all
-from footfall.operators.ranking import SCORE_DECIMALS, best_first, number_rows, top_k_per_group
-from footfall.session import parallelism
-from footfall.workspace import materialize, release, scratch_path, scratch_scope
-
-# The largest piece that one task cuts apart. Its table takes ten bytes per pair of vertices.
-MAX_PIECE_VERTICES = 6_000
-MAX_PIECE_LINKS = 200_000
-# A piece gets a table if a search from all its vertices would follow more links than this.
+from footfall.operators.graph.components import ENDS, Graph
+from footfall.operators.graph.cutting.by_joins import cut_by_joins
+from footfall.operators.graph.cutting.cliques import cut_cliques
+from footfall.operators.graph.cutting.pieces import CHANGES, CUT, Limits, is_clique, whole_pieces
+from footfall.operators.graph.cutting.sharded import cut_in_shards
+from footfall.operators.graph.cutting.tabled import cut_with_tables
+from footfall.operators.graph.cutting.tiny import cut_tiny
+from footfall.operators.joins import union_all
+from footfall.operators.ranking import number_rows
+from footfall.workspace import materialize
+
+# A piece gets a table of paths if a search from all its vertices would follow more links than this.
 TABLE_WORK = 30_000
-# Pieces are dealt to tasks in groups of about this many links.
-GROUP_LINKS = 20_000
+# The largest piece whose table one task holds, at up to ten bytes per pair of vertices.
+MAX_PIECE_VERTICES = 4_000
+MAX_PIECE_LINKS = 40_000
+# The most links that are copied to the shards of a larger table.
+MAX_SHARDED_LINKS = 1_000_000
 
 SCORES = ("modularity", "remaining_score")
 
-# What a cut changes in the sums over all pieces.
-_CHANGES = (
-    "added_pieces",
-    "added_inner_links",
-    "added_degree_squares",
-    "added_remaining_pairs",
-)
-
 
 class GirvanNewman:
     """The complete sequence of cuts of a graph, and the best partitions along it."""
 
     def __init__(self, graph: Graph):
         self._graph = graph
-        totals = {name.removeprefix("added_"): name for name in _CHANGES}
+        totals = {name.removeprefix("added_"): name for name in CHANGES}
         cuts = _all_cuts(graph).unionByName(_uncut(graph), allowMissingColumns=True)
         steps = number_rows(materialize(cuts), ["gates", "turn"], "step", totals)
 
@@ -114,239 +99,26 @@ def _uncut(graph: Graph) -> DataFrame:
         squares,
         squares - F.zeroifnull(F.sum(F.col("degree") * F.col("degree"))),
     )
-    return sums.toDF(*_CHANGES)
+    return sums.toDF(*CHANGES)
 
 
 def _all_cuts(graph: Graph) -> DataFrame:
-    """Every link's cut, with its sort keys `gates` and `turn`, and its changes.
-
-    A piece keeps its cut links, marked as not `alive`, until their ends come apart.
-    """
-    vertices = graph.vertices.select("vertex", "degree", F.col("component").alias("piece"))
-    links = _inner_links(at_both_ends(graph.links.withColumn("alive", F.lit(True)), vertices))
-    no_gates = F.slice(F.array(_gate(F.lit(0.0), F.col("vertex"), F.col("vertex"))), 1, 0)
-    pieces = graph.vertices.where(F.col("vertex") == F.col("component")).select(
-        F.col("component").alias("piece"), "n_members", "n_links", no_gates.alias("gates")
-    )
-
-    def cut_small(links: DataFrame, pieces: DataFrame) -> DataFrame:
-        small = pieces.where(~is_large)
-        cuts = _cut_in_tasks(links.join(small, "piece", "left_semi"), small, graph.n_links)
-        return cuts.select(*ENDS, "betweenness", "gates", "turn", *_CHANGES)
-
-    is_large = (F.col("n_members") > MAX_PIECE_VERTICES) | (F.col("n_links") > MAX_PIECE_LINKS)
-    cuts = cut_small(links, pieces)
-    if pieces.where(is_large).isEmpty():
-        return cuts
-
-    # The cuts gather in one table, and each turn drops the tables of the one before.
-    spark = links.sparkSession
-    path = scratch_path(spark, "cuts")
-    cuts.write.parquet(path)
-    links, pieces = materialize(links), materialize(pieces)
-    while not (large := pieces.where(is_large)).isEmpty():
-        with scratch_scope(spark) as keep:
-            cut, *after = _cut_once(links.join(large, "piece", "left_semi"), large)
-            before, (links, pieces) = (links, pieces), map(keep, after)
-            made = cut_small(links, pieces).unionByName(cut.select(*cuts.columns))
-            made.write.mode("append").parquet(path)
-        release(*before)
-    return spark.read.schema(cuts.schema).parquet(path)
-
-
-def _inner_links(links: DataFrame) -> DataFrame:
-    return links.where(F.col("piece_src") == F.col("piece_dst")).select(
-        F.col("piece_src").alias("piece"), *ENDS, "alive", "degree_src", "degree_dst"
-    )
-
-
-def _gate(betweenness: Column, src: Column, dst: Column) -> Column:
-    """A cut's priority: the smaller value goes first."""
-    score = -F.round(betweenness, SCORE_DECIMALS)
-    return F.struct(score.alias("score"), src.alias("src"), dst.alias("dst"))
-
-
-def _behind(gate: Column) -> Column:
-    """The piece's `gates` that still matter once `gate` has been passed, followed by it."""
-    return F.array_append(F.filter("gates", lambda earlier: earlier > gate), gate)
-
-
-def _cut_once(links: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cut the top link of every piece; return the cuts and the links and pieces that result."""
-    remaining = Graph(links.where("alive"))
-    scored = link_betweenness(remaining).join(links.select("piece", *ENDS), ENDS)
-    top = materialize(top_k_per_group(scored, ["piece"], [best_first("betweenness"), *ENDS], 1))
-    sides = remaining.split_by(remaining.links.join(top, ENDS, "left_anti"))
-    after = materialize(
-        at_both_ends(links, sides.withColumnRenamed("community", "piece"))
-        .join(top.select(*ENDS, "place"), ENDS, "left")
-        .withColumn("alive", F.col("alive") & F.isnull("place"))
-    )
-
-    before = links.withColumns({"piece_src": F.col("piece"), "piece_dst": F.col("piece")})
-    undone = _piece_sums(before).select("piece", *(-F.col(name) for name in _CHANGES))
-    changes = _piece_sums(after).union(undone).groupBy("piece")
-    cuts = materialize(
-        top.join(pieces, "piece")
-        .join(changes.agg(*(F.sum(name).alias(name) for name in _CHANGES)), "piece")
-        .withColumn("gates", _behind(_gate(F.col("betweenness"), F.col("src"), F.col("dst"))))
-        .withColumn("turn", F.lit(0))
-    )
-    new_pieces = (
-        after.where("alive")
-        .groupBy("piece", "piece_src")
-        .agg(F.max("n_members_src").alias("n_members"), F.count("*").alias("n_links"))
-        .join(cuts.select("piece", "gates"), "piece")
-        .select(F.col("piece_src").alias("piece"), "n_members", "n_links", "gates")
-    )
-    return cuts, _inner_links(after), new_pieces
-
-
-def _piece_sums(links: DataFrame) -> DataFrame:
-    """Per `piece`, the four sums over the parts that `piece_src` and `piece_dst` divide it into."""
-    ends = union_all(
-        links.select(
-            "piece",
-            F.col(f"piece_{end}").alias("part"),
-            F.col(end).alias("vertex"),
-            F.col(f"degree_{end}").alias("degree"),
-            "alive",
-            (F.col("piece_src") == F.col("piece_dst")).alias("inner"),
-        )
-        for end in ENDS
-    )
-    vertices = ends.groupBy("piece", "part", "vertex", "degree").agg(
-        F.count_if("alive").alias("remaining"), F.count_if("inner").alias("inner")
-    )
-    parts = vertices.groupBy("piece", "part").agg(
-        F.lit(1),
-        F.expr("sum(inner) div 2"),
-        F.expr("sum(degree) * sum(degree)"),
-        F.expr("sum(remaining) * sum(remaining) - sum(remaining * remaining)"),
-    )
-    return parts.drop("part").toDF("piece", *_CHANGES)
-
-
-def _cut_in_tasks(links: DataFrame, pieces: DataFrame, n_links: int) -> DataFrame:
-    """Cut small pieces apart completely, many of them to a task."""
-    n_groups = max(2 * parallelism(links.sparkSession), math.ceil(n_links / GROUP_LINKS))
-    grouped = links.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(n_groups)))
-    id_type = links.schema["src"].dataType.simpleString()
-    schema = ", ".join(
-        [f"{name} {id_type}" for name in ("piece", *ENDS, "gate_src", "gate_dst")]
-        + [f"{name} double" for name in ("betweenness", "gate_betweenness")]
-        + [f"{name} long" for name in ("turn", *_CHANGES)]
-    )
-    cuts = spread(grouped, "group").groupBy("group").applyInArrow(_cut_apart, schema)
-    gate = _gate(F.col("gate_betweenness"), F.col("gate_src"), F.col("gate_dst"))
-    return cuts.join(pieces, "piece").withColumn("gates", _behind(gate))
-
-
-def _cut_apart(links: pa.Table) -> pa.Table:
-    """Cut the top links of many pieces at once, again and again, until no link is left."""
-    links = in_link_order(links)
-    ids, src, dst = index_vertices(links)
-    degree = per_vertex(links, "degree", src, dst)
-    alive = np.flatnonzero(links["alive"].to_numpy())
-    betweenness = np.zeros(len(src))
-    changes = np.zeros((len(_CHANGES), len(src)), dtype=np.int64)
-    made_by = np.full(len(ids), -1)
-    waiting = defaultdict(list)
-
-    def vertex_shares(state: Subgraph) -> np.ndarray:
-        """The four sums, divided among the vertices."""
-        piece, remaining = state.piece, state.degree
-        return np.array(
-            [
-                piece == np.arange(len(ids)),
-                np.bincount(src[piece[src] == piece[dst]], minlength=len(ids)),
-                degree * np.bincount(piece, degree)[piece],
-                remaining * (np.bincount(piece, remaining)[piece] - remaining),
-            ]
-        )
-
-    state = Subgraph(src[alive], dst[alive], len(ids))
-    shares = vertex_shares(state)
-    scorer = _Scorer(src, dst)
-    while len(alive):
-        scores = scorer.top_scores(state, alive)
-        pieces, top = _top_per_piece(scores, state.piece[src[alive]])
-        cut, alive = alive[top], np.delete(alive, top)
-        betweenness[cut] = scores[top]
-        for link in cut:
-            waiting[made_by[src[link]]].append(link)
-        made_by[pieces] = cut
-        made_by = made_by[state.piece]
-
-        piece_before, shares_before = state.piece, shares
-        state = Subgraph(src[alive], dst[alive], len(ids))
-        shares = vertex_shares(state)
-        changes[:, cut] = [np.bincount(piece_before, row)[pieces] for row in shares - shares_before]
-
-    order, gates = _take_turns(betweenness, waiting)
-    return pa.table(
-        {name: links[name].take(order) for name in ("piece", "src", "dst")}
-        | {f"gate_{end}": links[end].take(gates) for end in ("src", "dst")}
-        | {"betweenness": betweenness[order], "gate_betweenness": betweenness[gates]}
-        | {"turn": np.arange(len(order))}
-        | dict(zip(_CHANGES, changes[:, order]))
-    )
-
-
-class _Scorer:
-    """Finds the links to cut next in a task. It keeps a table for one piece at a time."""
-
-    def __init__(self, src: np.ndarray, dst: np.ndarray):
-        self._src, self._dst = src, dst
-        self._table: PathTable | None = None
-        self._number_in_table = np.full(len(src), -1)
-
-    def top_scores(self, state: Subgraph, alive: np.ndarray) -> np.ndarray:
-        """The betweenness of the `alive` links, or 0 for one that is not to be cut in this turn."""
-        piece = state.piece[self._src[alive]]
-        n_members = np.bincount(state.piece)
-        is_costly = n_members * np.bincount(piece, minlength=len(n_members)) > TABLE_WORK
-        costly = is_costly[piece]
-        if not costly.any():
-            return state.link_flows(np.flatnonzero(state.degree)) / 2
-
-        if (self._number_in_table[alive[costly]] < 0).all():
-            links = alive[piece == piece[costly.argmax()]]
-            del self._table
-            self._table = PathTable(self._src[links], self._dst[links])
-            self._number_in_table[links] = np.arange(len(links))
-        scores = np.zeros(len(alive))
-        for label in np.flatnonzero(is_costly):
-            own = np.flatnonzero(piece == label)
-            if (numbers := self._number_in_table[alive[own]])[0] >= 0:
-                place, score = self._table.cut_top(numbers)
-                scores[own[place]] = score
-        return scores
-
-
-def _top_per_piece(scores: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces that have a score, and the position of each one's first link of highest score."""
-    scores = scores.round(SCORE_DECIMALS)
-    highest = np.zeros(piece.max() + 1)
-    np.maximum.at(highest, piece, scores)
-    tied = np.flatnonzero((scores == highest[piece]) & (scores > 0))
-    pieces, first = np.unique(piece[tied], return_index=True)
-    return pieces, tied[first]
-
-
-def _take_turns(betweenness: np.ndarray, waiting: dict[int, list[int]]) -> tuple[list, list]:
-    """The cuts in the order of a single process, and the lowest-scoring cut up to each.
-
-    `waiting` lists the cuts that each cut makes possible, and under -1 the first ones.
-    """
-    priority = (-betweenness.round(SCORE_DECIMALS)).tolist()
-    ready = sorted((priority[link], link) for link in waiting[-1])
-    gate, order, gates = ready[0], [], []
-    while ready:
-        cut = heapq.heappop(ready)
-        gate = max(gate, cut)
-        order.append(cut[1])
-        gates.append(gate[1])
-        for link in waiting[cut[1]]:
-            heapq.heappush(ready, (priority[link], link))
-    return order, gates
+    """Every link's cut. A route cuts until its parts are cliques or within its limits."""
+    routes = [
+        (cut_by_joins, Limits(links=MAX_SHARDED_LINKS)),
+        (cut_in_shards, Limits(MAX_PIECE_VERTICES, MAX_PIECE_LINKS)),
+        (cut_with_tables, Limits(work=TABLE_WORK)),
+    ]
+    links, cuts = materialize(whole_pieces(graph)), []
+    size = F.col("n_members"), F.col("n_links")
+    for route, limits in routes:
+        if not (chosen := links.where(~limits.hold(*size))).isEmpty():
+            made, parts = route(chosen, limits)
+            cuts.append(made)
+            links = links.where(limits.hold(*size)).unionByName(parts)
+
+    is_large_clique = is_clique(*size) & (1.0 * size[0] * size[1] > TABLE_WORK)
+    if not (cliques := links.where(is_large_clique)).isEmpty():
+        cuts.append(cut_cliques(cliques))
+    cuts.append(cut_tiny(links.where(~is_large_clique), graph.n_links))
+    return union_all(made.select(*CUT) for made in cuts)

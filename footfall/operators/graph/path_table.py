@@ -1,111 +1,235 @@
-"""Betweenness within one task, kept current as links are cut.
+"""Shortest paths from some roots of a piece, kept current as links are cut.
 
-A cut changes only the pairs of vertices that had a shortest path through the link, usually a tiny
-share of all pairs. Their flows are taken back, their distances mended, and their flows laid anew.
+Paths are kept within each block only. A vertex has a *place* in each of its blocks, which weighs as
+much as all the vertices that enter the block there. A cut inside a block changes only those pairs
+of the block that had a shortest path through the link, usually a tiny share of them. Their flows
+are taken back, their distances mended, and their flows laid anew. The cut of a bridge changes no
+distance at all, only weights.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
-from footfall.operators.graph.traversal import Subgraph
+from footfall.operators.graph.traversal import Subgraph, label_blocks, label_pieces
 from footfall.operators.ranking import SCORE_DECIMALS
 
-# The distance between vertices that are not connected. Twice this still fits the table's type.
-_FAR = 16_000
 # Rounding errors move a running score by less than this share of the highest it has been.
 _DRIFT = 1e-12
+# A tie is believed while the scores have been at most this many times as high, plus a hundred.
+_TRUSTED_FALL = 16
+# So many rows are mended together that their steps along links number at most about this.
+_STEPS_AT_ONCE = 1 << 25
+
+
+class Parts:
+    """The connected parts that a piece falls into, each labelled by its smallest vertex."""
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray, n_vertices: int):
+        self.ends, self.is_alive = np.stack([src, dst]), np.ones(len(src), bool)
+        self._graph = Subgraph(src, dst, n_vertices)
+        self.degree = self._graph.degree.copy()
+        self._relabel()
+
+    def cut(self, link: int) -> bool:
+        """Cut a link, and tell whether it was a bridge."""
+        ends = self.ends[:, link]
+        self.is_alive[link] = False
+        self.degree[ends] -= 1
+        self.n_links[self.label[ends[0]]] -= 1
+        _, neighbours, links = self._graph.arcs_of(ends)
+        neighbours = neighbours[self.is_alive[links]]
+        if len(np.unique(neighbours)) == len(neighbours):
+            self._relabel()
+        return self.label[ends[0]] != self.label[ends[1]]
+
+    def _relabel(self) -> None:
+        (src, dst), n = self.ends[:, self.is_alive], len(self.degree)
+        self.label = label_pieces(src, dst, n)
+        self.size = np.bincount(self.label, minlength=n)
+        self.n_links = np.bincount(self.label[src], minlength=n)
+
+
+class RunningScores:
+    """The betweenness of all links, as the sum of a first search and the changes since."""
+
+    def __init__(self, scores: np.ndarray):
+        self._scores, self._peaks = scores.copy(), scores.copy()
+
+    def add(self, change: np.ndarray) -> None:
+        self._scores += change
+        np.maximum(self._peaks, self._scores, out=self._peaks)
+
+    def top(self, links: np.ndarray) -> tuple[int, bool]:
+        """The place of the first of `links` with the highest rounded score, and if that is sure.
+
+        It is not if scores tie that were once far higher; then it takes a new search.
+        """
+        scores, peaks = self._scores[links], self._peaks[links]
+        least = (scores - _DRIFT * peaks).max().round(SCORE_DECIMALS)
+        tied = np.flatnonzero((scores + _DRIFT * peaks).round(SCORE_DECIMALS) >= least)
+        return tied[0], len(tied) == 1 or peaks[tied].max() <= _TRUSTED_FALL * least + 100
 
 
 class PathTable:
-    """The distance and the number of shortest paths for all pairs of a graph's vertices."""
+    """The distance and the number of shortest paths from a shard's roots to their blocks' places.
+
+    Scores and their changes are the shard's shares: added over all shards, they give the whole.
+    """
 
     def __init__(self, src: np.ndarray, dst: np.ndarray):
-        vertices, ends = np.unique(np.append(src, dst), return_inverse=True)
-        self._ends, self._n = ends.reshape(2, -1).T, len(vertices)
-        self._graph = Subgraph(*self._ends.T, self._n)
-        self._distance = np.full((self._n, self._n), _FAR, np.int16)
-        np.fill_diagonal(self._distance, 0)
-        self._n_paths = np.eye(self._n)
-        for levels in self._graph.searches(np.arange(self._n)):
+        n = max(src.max(), dst.max()) + 1
+        self._parts = Parts(src, dst, n)
+        block, behind = label_blocks(src, dst, n)
+        places, ends = np.unique(block * n + self._parts.ends, return_inverse=True)
+        self._ends, (self._block, self._vertex) = ends.reshape(2, -1), np.divmod(places, n)
+        self._weight = np.zeros(len(places))
+        self._weight[self._ends] = behind + 1
+        self._graph = Subgraph(*self._ends, len(places))
+        self._codes, self._link_of_code = np.unique(self._code(*self._ends), return_index=True)
+        self._scores: RunningScores | None = None
+
+    def search(self, shard: int = 0, n_shards: int = 1) -> np.ndarray:
+        """Fill the table for every `n_shards`-th root, and give the scores of all links."""
+        self._is_first_shard = shard == 0
+        self._roots = np.arange(shard, len(self._vertex), n_shards)
+        first_place = self._graph.piece[self._roots]
+        lengths = np.bincount(self._graph.piece)[first_place]
+        self._row_ends = np.cumsum(lengths)
+        # The cell of a pair is the `_origin` of its root plus its other place.
+        self._origin = np.zeros(len(self._vertex), np.int64)
+        self._origin[self._roots] = self._row_ends - lengths - first_place
+        self._far = lengths.max(initial=1)
+        self._distance = np.zeros(lengths.sum(), np.min_scalar_type(-self._far - 2))
+        self._n_paths = np.ones(lengths.sum())
+
+        alive = np.flatnonzero(self._parts.is_alive)
+        graph, flows = Subgraph(*self._ends[:, alive], len(self._vertex)), np.zeros(len(alive))
+        for levels in graph.searches(self._roots):
+            graph.add_flows(flows, levels, self._weight)
             for distance, level in enumerate(levels, start=1):
-                self._distance[level.root, level.vertex] = distance
-                self._n_paths[level.root, level.vertex] = level.n_paths
-        self._is_alive = np.ones(len(src), bool)
-        self._scores = self._graph.link_flows(np.arange(self._n)) / 2
-        self._peaks = self._scores.copy()
+                cells = self._origin[level.root] + level.vertex
+                self._distance[cells], self._n_paths[cells] = distance, level.n_paths
+        return np.bincount(alive, flows / 2, self._graph.n_links)
 
     def cut_top(self, links: np.ndarray) -> tuple[int, float]:
-        """Cut the first of `links` with the highest rounded betweenness; give its place and score.
+        """With all roots in one shard: cut the top one of `links`, and give its place and score."""
+        if self._scores is None or not (top := self._scores.top(links))[1]:
+            self._scores = RunningScores(self.search())
+            top = self._scores.top(links)
+        score, change = self.cut(links[top[0]])
+        self._scores.add(change)
+        return top[0], score
 
-        The running scores only name the contenders. Where drift could decide among them, and for
-        the winner, the score is summed afresh.
-        """
-        np.maximum(self._peaks, self._scores, out=self._peaks)
-        scores, drift = self._scores[links], _DRIFT * self._peaks[links]
-        low, high = (scores - drift).round(SCORE_DECIMALS), (scores + drift).round(SCORE_DECIMALS)
-        contenders = np.flatnonzero(high >= low.max())
-        if len(contenders) > 1:
-            for unsure in contenders[low[contenders] < high[contenders]]:
-                low[unsure] = np.round(self._through(links[unsure])[2], SCORE_DECIMALS)
-        place = contenders[low[contenders].argmax()]
-
-        first, second, score = self._through(links[place])
-        self._scores -= self._flows(first * self._n + second)
-        self._is_alive[links[place]] = False
-        self._mend(first * self._n + second)
-        for table in (self._distance, self._n_paths):
-            table[second, first] = table[first, second]
-        self._scores += self._flows(first * self._n + second)
-        return place, score
-
-    def _through(self, link: int) -> tuple[np.ndarray, np.ndarray, float]:
-        """The pairs with a shortest path through a link, and its betweenness, summed exactly."""
-        a, b = self._ends[link]
-        from_a, from_b = self._distance[a], self._distance[b]
-        near_a, near_b = np.flatnonzero(from_a < from_b), np.flatnonzero(from_b < from_a)
-        by_link = from_a[near_a, None] + 1 + from_b[near_b]
-        rows, columns = np.nonzero(self._distance[near_a][:, near_b] == by_link)
-        first, second = near_a[rows], near_b[columns]
-        shares = self._n_paths[a, first] * self._n_paths[b, second] / self._n_paths[first, second]
-        if len(near_a) > len(near_b):
-            first, second = second, first
-        return first, second, math.fsum(shares.tolist())
+    def cut(self, link: int, with_flows: bool = True) -> tuple[float, np.ndarray]:
+        """Cut a link; give its score, summed afresh, and the change in the scores of the others."""
+        if self._parts.cut(link):
+            return self._cut_bridge(link)
+        is_alive, change, shares = self._parts.is_alive, np.zeros(self._graph.n_links), []
+        # Every pair is mended from both its ends, but its flow is laid from only one.
+        near, far = sorted(self._ends[:, link], key=self._graph.degree.__getitem__)
+        for near, far, lays_flows in ((near, far, with_flows), (far, near, False)):
+            for roots in self._affected_roots(near, far):
+                cells, n_through = self._through(roots, near, far)
+                if lays_flows:
+                    loads = self._weight[np.stack(self._pairs(cells))].prod(axis=0)
+                    shares += (loads * n_through / self._n_paths[cells]).tolist()
+                    is_alive[link] = True
+                    change -= self._flows(cells, loads)
+                    is_alive[link] = False
+                self._mend(cells)
+                if lays_flows:
+                    change += self._flows(cells, loads)
+        return math.fsum(shares), change
 
-    def _steps(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each step from the second vertex of some pairs: the pair, the pair reached, the link."""
-        vertex = cells % self._n
-        owner, head, link = self._graph.arcs_of(vertex)
-        return owner, (cells - vertex)[owner] + head, link
-
-    def _flows(self, cells: np.ndarray) -> np.ndarray:
-        """Per link, its share of the shortest paths between the given pairs."""
-        distance, n_paths = self._distance.ravel(), self._n_paths.ravel()
-        depths = distance[cells]
-        flows = np.zeros(len(self._scores))
-        reached, loads = cells[:0], flows[:0]
-        for depth in range(depths.max(initial=0, where=depths < _FAR), 0, -1):
-            starting = cells[depths == depth]
-            reached, merged = np.unique(np.append(reached, starting), return_inverse=True)
-            loads = np.bincount(merged, np.append(loads, np.ones(len(starting))))
-            per_path = loads / n_paths[reached]
-            owner, nearer, link = self._steps(reached)
-            on_path = np.flatnonzero((distance[nearer] < depth) & self._is_alive[link])
-            reached = nearer[on_path]
-            loads = per_path[owner[on_path]] * n_paths[reached]
-            flows += np.bincount(link[on_path], loads, len(flows))
+    def _cut_bridge(self, link: int) -> tuple[float, np.ndarray]:
+        """Each side loses the other's vertices, which all came in through its own end."""
+        parts, change = self._parts, np.zeros(self._graph.n_links)
+        ends, alive = parts.ends[:, link], np.flatnonzero(parts.is_alive)
+        sizes = parts.size[parts.label[ends]]
+        graph = Subgraph(*parts.ends[:, alive], len(parts.label))
+        for end, n_lost in zip(ends, sizes[::-1]):
+            (levels,) = graph.searches(np.array([end]))
+            flows = np.zeros(len(alive))
+            graph.add_flows(flows, levels, None)
+            change[alive] -= n_lost * flows
+
+            depth = np.where(np.arange(len(parts.label)) == end, 0, -1)
+            for distance, level in enumerate(levels, start=1):
+                depth[level.vertex] = distance
+            depth = depth[self._vertex]
+            places = np.flatnonzero((depth >= 0) & (self._block != self._block[self._ends[0, link]]))
+            places = places[np.argsort(depth[places], kind="stable")]
+            self._weight[places[np.unique(self._block[places], return_index=True)[1]]] -= n_lost
+        return float(self._is_first_shard * sizes.prod()), self._is_first_shard * change
+
+    def _affected_roots(self, near: int, far: int) -> Iterator[np.ndarray]:
+        """In groups, the roots with a shortest path that leads from `near` to `far`."""
+        roots, part = self._roots, self._parts.label[self._vertex]
+        roots = roots[(self._block[roots] == self._block[near]) & (part[roots] == part[near])]
+        origins = self._origin[roots]
+        roots = roots[self._distance[origins + near] < self._distance[origins + far]]
+        together = max(1, _STEPS_AT_ONCE // (2 * self._graph.n_links))
+        return (roots[start : start + together] for start in range(0, len(roots), together))
+
+    def _through(self, roots: np.ndarray, near: int, far: int) -> tuple[np.ndarray, np.ndarray]:
+        """The roots' pairs with shortest paths along the link, and the number of those paths."""
+        cells, found = self._origin[roots] + far, []
+        n_through = self._n_paths[self._origin[roots] + near]
+        while len(cells):
+            found.append((cells, n_through))
+            owner, beside, _ = self._steps(cells)
+            onward = np.flatnonzero(self._distance[beside] > self._distance[cells][owner])
+            cells, merged = np.unique(beside[onward], return_inverse=True)
+            n_through = np.bincount(merged, n_through[owner[onward]])
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _flows(self, cells: np.ndarray, loads: np.ndarray) -> np.ndarray:
+        """Per link, its share of the `loads` that the given pairs send along shortest paths."""
+        depths, flows = self._distance[cells], np.zeros(self._graph.n_links)
+        reached, carried = cells[:0], loads[:0]
+        for depth in range(depths.max(), 0, -1):
+            starts = depths == depth
+            reached, merged = np.unique(np.append(reached, cells[starts]), return_inverse=True)
+            carried = np.bincount(merged, np.append(carried, loads[starts]))
+            if depth == 1:
+                codes = self._code(*self._pairs(reached))
+                links = self._link_of_code[np.searchsorted(self._codes, codes)]
+            else:
+                per_path = carried / self._n_paths[reached]
+                owner, beside, links = self._steps(reached)
+                on_path = np.flatnonzero(self._distance[beside] < depth)
+                reached, links = beside[on_path], links[on_path]
+                carried = per_path[owner[on_path]] * self._n_paths[reached]
+            np.add.at(flows, links, carried)
         return flows
 
     def _mend(self, cells: np.ndarray) -> None:
         """Find the distances and path counts of the given pairs anew, nearest first."""
-        distance, n_paths = self._distance.ravel(), self._n_paths.ravel()
-        distance[cells], n_paths[cells] = _FAR, 0
-        owner, beside, link = self._steps(cells)
-        owner, beside = owner[self._is_alive[link]], beside[self._is_alive[link]]
-        while (depth := (depths := distance[beside]).min(initial=_FAR)) < _FAR:
-            nearest = np.flatnonzero(depths == depth)
+        distance, n_paths = self._distance, self._n_paths
+        distance[cells] = self._far
+        owner, beside, _ = self._steps(cells)
+        while len(owner):
+            depths = distance[beside]
+            nearest = np.flatnonzero(depths == depths.min())
             counts = np.bincount(owner[nearest], n_paths[beside[nearest]], len(cells))
             found = np.flatnonzero(counts)
-            distance[cells[found]], n_paths[cells[found]] = depth + 1, counts[found]
+            distance[cells[found]], n_paths[cells[found]] = depths[nearest[0]] + 1, counts[found]
             unsettled = np.flatnonzero(counts[owner] == 0)
             owner, beside = owner[unsettled], beside[unsettled]
+
+    def _pairs(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        roots = self._roots[np.searchsorted(self._row_ends, cells, side="right")]
+        return roots, cells - self._origin[roots]
+
+    def _steps(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each step from the second place of some pairs: the pair, the pair reached, the link."""
+        places = self._pairs(cells)[1]
+        owner, head, link = self._graph.arcs_of(places)
+        alive = np.flatnonzero(self._parts.is_alive[link])
+        owner = owner[alive]
+        return owner, (cells - places)[owner] + head[alive], link[alive]
+
+    def _code(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.minimum(first, second) * len(self._vertex) + np.maximum(first, second)

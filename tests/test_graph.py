@@ -155,8 +155,8 @@ def test_sampled_betweenness_is_close_in_a_large_component(spark):
 
 @pytest.mark.parametrize(
     ("limit", "value"),
-    [("MAX_PIECE_LINKS", 1000), ("TABLE_WORK", 10), ("MAX_PIECE_LINKS", 6)],
-    ids=["in tasks", "with tables", "first cuts by joins"],
+    [("TABLE_WORK", 1000), ("TABLE_WORK", 10), ("MAX_PIECE_LINKS", 6), ("MAX_SHARDED_LINKS", 6)],
+    ids=["in tasks", "with tables", "first cuts in shards", "first cuts by joins"],
 )
 def test_every_cut_matches_a_single_process(spark, monkeypatch, limit, value):
     monkeypatch.setattr(girvan_newman, limit, value)
