@@ -3,160 +3,300 @@
 Vertices move to the neighbouring community that gains most, communities become the vertices of a
 smaller graph, and so on; on the way back, every level is refined again.
 
-All vertices choose at once. Moves that touch one community can spoil each other's gain, so a move
-is made only if it is the best to touch both of its communities, or if it would still gain were all
-the others made too. Every sweep thus raises the modularity, and a level ends when no move can.
+All vertices choose at once, and their moves can spoil or improve each other. So the moves take
+turns, best first, and each is charged what the earlier ones can cost it at worst. It is also
+credited with its links to the earlier ones that have the same target, which lets a dense group
+gather in a single sweep. Each target then admits its moves up to where their running sum is
+highest. Every sweep thus raises the modularity. A level ends when a sweep gains next to nothing.
 
 Small components take these steps in a task and large ones as joins, with the same result.
+
+A vertex has a `left` and a `right` degree, and two vertices are expected to be linked in proportion
+to left times right plus right times left. In a graph with two kinds of vertices, each kind has only
+one of the two (Barber 2007). Gains are in the units of that product, in which a link has a `worth`.
 """
 
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends, relabel
 from footfall.operators.graph.traversal import index_vertices, per_vertex
-from footfall.operators.joins import both_ways, lookup, spread, suffixed, union_all
-from footfall.workspace import materialize, materialize_step, release
+from footfall.operators.joins import SideTable, both_ways, lookup, spread, union_all
+from footfall.operators.ranking import groups_fit_tasks, number_within
+from footfall.workspace import materialize, materialize_step, release, scratch_scope
 
 # The most links of a component that one task partitions.
 MAX_TASK_LINKS = 1_000_000
+# A sweep ends its level if it gains no more than this share of its component's very first sweep.
+TOLERANCE = 2.0**-6
 
-_LINK_COLUMNS = ["component", *ENDS, "weight", "degree_src", "degree_dst"]
-# Gains are whole numbers in floating point. In a vast graph, this share of one may be rounding.
-_ROUNDING = 2.0**-50
+_SIDES = ("left", "right")
+_LINK_COLUMNS = ["component", *ENDS, "weight"]
+_LINK_COLUMNS += [f"{side}_{end}" for side in _SIDES for end in ENDS]
 
 
 def louvain_communities(graph: Graph) -> DataFrame:
     """Each `vertex` with its connected `community` and `n_members`, the same on every run."""
-    m = graph.n_links
+    degree = F.col("degree")
+    return graph.split_by(_inner_links(graph, degree, degree, 4.0 * graph.n_links))
+
+
+def two_mode_communities(graph: Graph, is_left: Column) -> DataFrame:
+    """The same for a graph whose links all join a vertex that `is_left` to one that is not.
+
+    Every community has vertices of both kinds: one that is left alone joins its smallest neighbour.
+    """
+    left, right = (F.when(side, F.col("degree")).otherwise(0) for side in (is_left, ~is_left))
+    inner = materialize(_inner_links(graph, left, right, 1.0 * graph.n_links))
+    settled = inner.select(F.explode(F.array(*ENDS)).alias("src")).distinct()
+    alone = lookup(both_ways(graph.links, *ENDS), settled, "src", "left_anti")
+    return graph.split_by(inner.union(alone.groupBy("src").agg(F.min("dst"))))
+
+
+def _inner_links(graph: Graph, left: Column, right: Column, worth: float) -> DataFrame:
     # Splitting a component loses at least 1 / m and gains at most n_links^2 / m^2.
-    splittable = F.col("n_links") > m**0.5
+    splittable = F.col("n_links") > graph.n_links**0.5
     links = graph.component_links.where(splittable).withColumn("weight", F.lit(1).cast("long"))
-    links = at_both_ends(links, graph.vertices.select("vertex", "degree")).select(*_LINK_COLUMNS)
+    degrees = graph.vertices.select("vertex", left.alias("left"), right.alias("right"))
+    links = at_both_ends(links, degrees).select(*_LINK_COLUMNS)
     whole = graph.vertices.where(~splittable).select("vertex", "component")
-    labels = materialize_step(links.sparkSession, lambda: _partition(links, m).union(whole))
-    ends = at_both_ends(graph.links, labels)
-    return graph.split_by(ends.where(F.col("label_src") == F.col("label_dst")))
+    no_bars = SideTable(whole.selectExpr("component", "0d AS enough").limit(0), is_small=True)
+    spark = links.sparkSession
+    labels = materialize_step(spark, lambda: _partition(links, worth, no_bars).union(whole))
+    return at_both_ends(graph.links, labels).where("label_src = label_dst").select(*ENDS)
+
 
+def _partition(links: DataFrame, worth: float, bars: SideTable) -> DataFrame:
+    """A `label` for each `vertex` of weighted links; `InTask` does the same on arrays.
 
-def _partition(links: DataFrame, m: int) -> DataFrame:
-    """A `label` for each `vertex` of weighted links; `_multilevel` is the same within a task."""
+    `bars` tells, for each `component` that has had a sweep, which gain is `enough` for another.
+    """
     links = materialize(links)
-    large = links.groupBy("component").count().where(F.col("count") > MAX_TASK_LINKS)
-    if large.isEmpty():
-        return _partition_in_tasks(links, m)
-    in_tasks = _partition_in_tasks(lookup(links, large, "component", "left_anti"), m)
-    links = materialize(lookup(links, large, "component", "left_semi"))
-    vertices = union_all(links.select(e, f"degree_{e}").toDF("vertex", "degree") for e in ENDS)
-    state = _settle_by_joins(links, vertices.distinct().withColumn("label", F.col("vertex")), m)
-    if not state.where("label != vertex").isEmpty():
-        coarse = relabel(state, _partition(_contract(links, state), m))
-        state = _settle_by_joins(links, state.drop("label").join(coarse, "vertex"), m)
-    return in_tasks.union(state.select("vertex", "label"))
-
-
-def _settle_by_joins(links: DataFrame, state: DataFrame, m: int) -> DataFrame:
-    """Sweep over `vertex, degree, label` rows until no move gains anything."""
-    arcs = both_ways(links.select(*ENDS, "weight"), *ENDS)
-    state = materialize(state)
-    while not (moves := materialize(_best_moves(arcs, state, m))).isEmpty():
-        moved = state.join(_safe_moves(moves), "vertex", "left")
-        label = F.coalesce("target", "label").alias("label")
-        before, state = state, materialize(moved.select("vertex", "degree", label))
-        release(before, moves)
-    return state
+    large = SideTable.of(links.groupBy("component").count().where(F.col("count") > MAX_TASK_LINKS))
+    small = bars.attach(large.attach(links, "component", "left_anti"), "component")
+    in_tasks = _partition_in_tasks(small, worth)
+    if large.is_empty():
+        return in_tasks
+    links = large.attach(links, "component", "left_semi")
+    ends = (links.select("component", end, f"left_{end}", f"right_{end}", end) for end in ENDS)
+    alone = union_all(rows.toDF("component", "vertex", *_SIDES, "label") for rows in ends)
+    state, lively = _settle(links, alone.distinct(), worth, bars)
+    if lively.is_empty():
+        return in_tasks.union(state.select("vertex", "label"))
+    resting = lively.attach(state, "component", "left_anti")
+    links, state = (lively.attach(rows, "component", "left_semi") for rows in (links, state))
+    coarse = relabel(state, _partition(_contract(links, state), worth, lively))
+    state, _ = _settle(links, state.drop("label").join(coarse, "vertex"), worth, lively)
+    return in_tasks.union(resting.unionByName(state).select("vertex", "label"))
+
 
+def _settle(
+    links: DataFrame, state: DataFrame, worth: float, bars: SideTable
+) -> tuple[DataFrame, SideTable]:
+    """Sweep until all components rest. Also give the bars of those that did not rest at once."""
+    state, going = materialize(state), []
+    while not going or not bars.is_empty():
+        own_links, own_state = (
+            bars.attach(rows, "component", "left_semi") if going else rows for rows in (links, state)
+        )
+        with scratch_scope(links.sparkSession) as keep:
+            moves = materialize(_best_moves(own_links, own_state, worth))
+            if moves.isEmpty():
+                return state, going[0] if going else replace(bars, rows=bars.rows.limit(0))
+            made = keep(_admitted(moves, own_links, worth))
+        gains = bars.attach(made.groupBy("component").agg(F.sum("gain").alias("gain")), "component")
+        gains = gains.withColumn("enough", F.coalesce("enough", TOLERANCE * F.col("gain")))
+        going.append(bars := SideTable.of(gains.where("gain > enough").drop("gain")))
+        moved = state.join(made.select("vertex", "target"), "vertex", "left")
+        moved = moved.withColumn("label", F.coalesce("target", "label")).drop("target")
+        before, state = state, materialize(moved)
+        release(before, made)
+    return state, going[0]
 
-def _best_moves(arcs: DataFrame, state: DataFrame, m: int) -> DataFrame:
-    """The `vertex, degree, source, target, gain` of each vertex that would gain by moving."""
+
+def _best_moves(links: DataFrame, state: DataFrame, worth: float) -> DataFrame:
+    """Each vertex that would gain by moving, with its `source`, `target` and `gain`."""
+    arcs = both_ways(links.select(*ENDS, "weight"), *ENDS)
     beside = arcs.join(state.select(F.col("vertex").alias("dst"), "label"), "dst")
+    own = state.withColumnRenamed("label", "source")
     options = (
         state.select("vertex", "label", F.lit(0).alias("weight"))
         .union(beside.select("src", "label", "weight"))
         .groupBy("vertex", "label")
         .agg(F.sum("weight").alias("weight"))
-        .join(state.withColumnRenamed("label", "source"), "vertex")
+        .join(own, "vertex")
     )
-    totals = state.groupBy("label").agg(F.sum("degree").cast("double").alias("total"))
+    totals = state.groupBy("label").agg(*(F.sum(side).alias(f"all_{side}") for side in _SIDES))
     stays = F.col("label") == F.col("source")
-    others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
-    cost = others * F.col("degree") - 2.0 * m * F.col("weight")
+    cost = _expected("all", stays.cast("int")) - worth * F.col("weight")
     return (
         lookup(options, totals, "label")
-        .groupBy("vertex", "degree", "source")
+        .groupBy(*own.columns)
         .agg(
             F.min(F.struct(cost, "label"))["label"].alias("target"),
             (F.max(F.when(stays, cost)) - F.min(cost)).alias("gain"),
         )
-        .where(F.col("gain") > _ROUNDING * m * F.col("degree"))
+        .where("gain > 0")
     )
 
 
-def _safe_moves(moves: DataFrame) -> DataFrame:
-    """The `vertex, target` of moves that gain for sure when made together.
+def _expected(group: str, n_own: Column | int = 1) -> Column:
+    """A vertex's product with the others in a group, whose sums hold it `n_own` times."""
+    left, right = (F.col(side).cast("double") for side in _SIDES)
+    others = [F.col(f"{group}_{side}") - n_own * F.col(side) for side in _SIDES]
+    return left * others[1] + right * others[0]
 
-    A community only gives or only takes, as the best move that touches it has it.
-    """
-    roles = "source", "target"
-    sides = [F.struct(F.col(role).alias("label"), F.lit(role).alias("role")) for role in roles]
-    best = F.max(F.struct("gain", F.xxhash64("vertex"), "vertex", "role"))
-    touched = (
-        moves.select("*", F.inline(F.array(*sides)))
-        .groupBy("label")
-        .agg(
-            best["vertex"].alias("leader"),
-            best["role"].alias("role"),
-            F.sum(F.when(F.col("role") == "source", F.col("degree"))).alias("leaving"),
-            F.sum(F.when(F.col("role") == "target", F.col("degree"))).alias("entering"),
+
+def _admitted(moves: DataFrame, links: DataFrame, worth: float) -> DataFrame:
+    """The moves to make together, each with the `gain` that it brings at the least."""
+    order = [-F.col("gain"), F.xxhash64("vertex"), F.col("vertex")]
+    moves = moves.withColumn("turn", F.struct(*(key.alias(f"k{n}") for n, key in enumerate(order))))
+    movers = moves.select("vertex", "turn", "source", "target")
+    between = materialize(
+        at_both_ends(links.select(*ENDS, "weight"), movers)
+        .selectExpr(
+            "if(turn_src > turn_dst, src, dst) AS vertex",
+            "if(turn_src > turn_dst, dst, src) AS earlier",
+            "weight * (int(target_src = source_dst) + int(source_src = target_dst)) AS lost",
+            "weight * int(target_src = target_dst) * (1 + int(source_src = source_dst)) AS won",
         )
+        .where("lost + won > 0")
     )
-    for role in roles:
-        own = suffixed(touched, role).withColumnRenamed(f"label_{role}", role)
-        moves = lookup(moves, own, role)
-    others = F.expr("double(leaving_source + entering_target - 2 * degree)")
-    leads = F.expr("leader_source = vertex AND leader_target = vertex")
-    agreed = moves.where("role_source = 'source' AND role_target = 'target'")
-    safe = agreed.where(leads | (F.col("gain") > others * F.col("degree")))
-    return safe.select("vertex", "target")
+
+    def adjusted(rows: DataFrame, pairs: DataFrame, change: Column) -> DataFrame:
+        sums = pairs.groupBy("vertex").agg(F.sum(change).alias("change"))
+        gain = F.col("gain") + worth * F.zeroifnull("change")
+        return rows.join(sums, "vertex", "left").withColumn("gain", gain).drop("change")
+
+    kept = adjusted(moves, between, -F.col("lost")).where("gain > 0")
+    with_kept = between.join(kept.selectExpr("vertex AS earlier"), "earlier", "left_semi")
+    kept = adjusted(kept, with_kept, F.col("won"))
+
+    touched = moves.select(F.explode(F.array("source", "target")).alias("label"))
+    is_small = groups_fit_tasks(touched, ["label"])
+    for role in ("source", "target"):
+        sums = {f"{role}_{side}": side for side in _SIDES}
+        kept = number_within(kept, [role], ["turn"], f"{role}_place", sums, is_small)
+        kept = kept.withColumn("gain", F.col("gain") - _expected(role))
+    kept = number_within(kept, ["target"], ["turn"], "place", {"so_far": "gain"}, is_small)
+    kept = materialize(kept)
+    peak = F.min(F.struct(-F.col("so_far"), "place"))["place"].alias("last_place")
+    peaks = kept.where("so_far > 0").groupBy("target").agg(peak)
+    admitted = lookup(kept, peaks, "target").where("place <= last_place")
+    return admitted.select("component", "vertex", "target", "gain")
 
 
 def _contract(links: DataFrame, state: DataFrame) -> DataFrame:
     """The weighted links between communities."""
     ends = ["label_src", "label_dst"]
+    link = F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")
     between = (
         at_both_ends(links, state.select("vertex", "label"))
-        .groupBy("component", F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .groupBy("component", *link)
         .agg(F.sum("weight").alias("weight"))
-        .where(F.col("src") != F.col("dst"))
+        .where("src != dst")
     )
-    degrees = state.groupBy(F.col("label").alias("vertex")).agg(F.sum("degree").alias("degree"))
+    degrees = state.groupBy(F.col("label").alias("vertex"))
+    degrees = degrees.agg(*(F.sum(side).alias(side) for side in _SIDES))
     return at_both_ends(between, degrees).select(*_LINK_COLUMNS)
 
 
-def _partition_in_tasks(links: DataFrame, m: int) -> DataFrame:
+def _partition_in_tasks(links: DataFrame, worth: float) -> DataFrame:
     def partition(component: pa.Table) -> pa.Table:
         ids, src, dst = index_vertices(component)
-        degree, rank = (per_vertex(component, name, src, dst) for name in ("degree", "rank"))
-        arcs = np.append(src, dst), np.append(dst, src), np.tile(component["weight"].to_numpy(), 2)
-        return pa.table({"vertex": ids, "label": ids.take(_multilevel(arcs, degree, rank, m))})
+        *degrees, rank = (per_vertex(component, name, src, dst) for name in (*_SIDES, "rank"))
+        weight = np.tile(component["weight"].to_numpy(), 2)
+        search = InTask(rank, worth, component["enough"][0].as_py())
+        level = Level(np.append(src, dst), np.append(dst, src), weight, np.array(degrees, float))
+        return pa.table({"vertex": ids, "label": ids.take(search.label(level))})
 
     id_type = links.schema["src"].dataType.simpleString()
     ranked = spread(links, "component").withColumns({f"rank_{e}": F.xxhash64(e) for e in ENDS})
     return ranked.groupBy("component").applyInArrow(partition, f"vertex {id_type}, label {id_type}")
 
 
-def _multilevel(arcs: tuple, degree: np.ndarray, rank: np.ndarray, m: int) -> np.ndarray:
-    """A label for each vertex. A merged community keeps the number of the vertex that labels it."""
-    every = np.arange(len(degree))
-    label = _settle(arcs, degree, rank, every, m)
-    if (label == every).all():
+class Level(NamedTuple):
+    """Weighted links in both directions, and a row each of left and of right `degrees`."""
+
+    tail: np.ndarray
+    head: np.ndarray
+    weight: np.ndarray
+    degrees: np.ndarray
+
+    def totals(self, label: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(label, side, len(label)) for side in self.degrees])
+
+
+@dataclass
+class InTask:
+    """The steps of `_partition` on arrays. A sweep must gain more than `enough` for another."""
+
+    rank: np.ndarray
+    worth: float
+    enough: float | None = None
+    n_sweeps: int = 0
+
+    def label(self, level: Level) -> np.ndarray:
+        """A merged community keeps the number of the vertex that labels it."""
+        label = np.arange(len(self.rank))
+        if not self._settle(level, label):
+            return label
+        tail, head = label[level.tail], label[level.head]
+        between = _summed(*(column[tail != head] for column in (tail, head, level.weight)))
+        label = self.label(Level(*between, level.totals(label)))[label]
+        self._settle(level, label)
         return label
-    tail, head, weight = label[arcs[0]], label[arcs[1]], arcs[2]
-    between = _summed(*(column[tail != head] for column in (tail, head, weight)))
-    coarse = _multilevel(between, np.bincount(label, degree, len(every)), rank, m)
-    return _settle(arcs, degree, rank, coarse[label], m)
+
+    def _settle(self, level: Level, label: np.ndarray) -> bool:
+        first = gain = self._sweep(level, label)
+        if self.enough is None:
+            self.enough = TOLERANCE * first
+        while gain > self.enough:
+            gain = self._sweep(level, label)
+        return first > self.enough
+
+    def _sweep(self, level: Level, label: np.ndarray) -> float:
+        """Make the admitted moves, and give what they gain at the least."""
+        self.n_sweeps += 1
+        n, (target, gain) = len(label), self._best_moves(level, label)
+        movers = np.flatnonzero(gain > 0)
+        movers = movers[np.lexsort([self.rank[movers], -gain[movers]])]
+        turn = np.full(n, np.nan)
+        turn[movers] = np.arange(len(movers))
+        later, earlier, weight = (arc[turn[level.tail] > turn[level.head]] for arc in level[:3])
+        lost = 1 * (target[later] == label[earlier]) + (label[later] == target[earlier])
+        gain -= self.worth * np.bincount(later, weight * lost, n)
+        won = (target[later] == target[earlier]) * (1 + (label[later] == label[earlier]))
+        movers = movers[gain[movers] > 0]
+        gain += self.worth * np.bincount(later, weight * won * (gain[earlier] > 0), n)
+
+        gain, own, target = gain[movers], level.degrees[:, movers], target[movers]
+        for group in (label[movers], target):
+            gain -= sum((_running(a, group) - a) * b for a, b in zip(own, own[::-1]))
+        so_far = _running(gain, target)
+        by_sum = np.argsort(-so_far, kind="stable")[: np.count_nonzero(so_far > 0)]
+        targets, peak = np.unique(target[by_sum], return_index=True)
+        last_place = np.full(n, -1)
+        last_place[targets] = by_sum[peak]
+        is_admitted = np.arange(len(movers)) <= last_place[target]
+        label[movers[is_admitted]] = target[is_admitted]
+        return gain[is_admitted].sum()
+
+    def _best_moves(self, level: Level, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        every = np.arange(len(label))
+        tail, head = (np.append(ends, every) for ends in level[:2])
+        vertex, option, ties = _summed(tail, label[head], np.append(level.weight, 0 * every))
+        stays, own = option == label[vertex], level.degrees[:, vertex]
+        others = level.totals(label)[:, option] - stays * own
+        cost = (own * others[::-1]).sum(axis=0) - self.worth * ties
+        least = np.minimum.reduceat(cost, np.searchsorted(vertex, every))
+        cheapest = np.flatnonzero(cost == least[vertex])
+        return option[cheapest[np.searchsorted(vertex[cheapest], every)]], cost[stays] - least
 
 
 def _summed(first: np.ndarray, second: np.ndarray, weight: np.ndarray) -> tuple:
@@ -165,30 +305,10 @@ def _summed(first: np.ndarray, second: np.ndarray, weight: np.ndarray) -> tuple:
     return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(pair_no, weight)
 
 
-def _settle(
-    arcs: tuple, degree: np.ndarray, rank: np.ndarray, label: np.ndarray, m: int
-) -> np.ndarray:
-    """`_best_moves` and `_safe_moves` on arrays, for as long as there are any."""
-    n, label = len(degree), label.copy()
-    tail, head = (np.append(ends, np.arange(n)) for ends in arcs[:2])
-    weight = np.append(arcs[2], np.zeros(n))
-    while True:
-        vertex, option, ties = _summed(tail, label[head], weight)
-        stays = option == label[vertex]
-        others = np.bincount(label, degree, n)[option] - stays * degree[vertex]
-        cost = others * degree[vertex] - 2.0 * m * ties
-        best = np.lexsort([cost, vertex])[np.searchsorted(vertex, np.arange(n))]
-        gain = cost[stays] - cost[best]
-        movers = np.flatnonzero(gain > _ROUNDING * m * degree)
-        if not len(movers):
-            return label
-
-        movers = movers[np.lexsort([rank[movers], gain[movers]])]
-        source, target, moving = label[movers], option[best[movers]], degree[movers]
-        place, leader = np.arange(len(movers)), np.zeros(n, np.intp)
-        np.maximum.at(leader, np.append(source, target), np.tile(place, 2))
-        agreed = (source[leader[source]] == source) & (target[leader[target]] == target)
-        leads = (leader[source] == place) & (leader[target] == place)
-        others = sum(np.bincount(side, moving)[side] - moving for side in (source, target))
-        safe = agreed & (leads | (gain[movers] > others * moving))
-        label[movers[safe]] = target[safe]
+def _running(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The running sum within each group."""
+    order = np.argsort(group, kind="stable")
+    sums = np.cumsum(values[order])
+    running = np.empty(len(values))
+    running[order] = sums - (sums - values[order])[np.searchsorted(group[order], group[order])]
+    return running
