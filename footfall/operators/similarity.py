@@ -1,18 +1,18 @@
 """Exact Jaccard similarity: of given pairs, of nearest neighbours, and chained into groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_components
-from footfall.operators.joins import SideTable, both_ways, lookup, suffixed, tiled_join
-from footfall.operators.overlap import KEYS, SIZES, Sets, jaccard
-from footfall.operators.ranking import top_k, top_k_per_group
+from footfall.operators.joins import both_ways, lookup, suffixed, tiled_join
+from footfall.operators.overlap import KEYS, Sets, in_id_order, jaccard
+from footfall.operators.ranking import groups_fit_tasks, number_within, top_k_per_group
+from footfall.operators.tails import with_tails
 from footfall.workspace import materialize
 
-# The neighbour search does not list the pairs of a member that more sets than this hold.
-HEAVY = 1024
-
-_MASK_BITS = 63
+# The neighbour search first reads so many sets of each member, and then so many times as far.
+FIRST_PAGE = 24
+PAGE_GROWTH = 32
 
 
 def pair_similarities(sets: Sets, pairs: DataFrame) -> DataFrame:
@@ -46,77 +46,64 @@ def similar_groups(sets: Sets, threshold: float = 0.5) -> DataFrame:
 
 
 def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
-    """For each `key_a`, the `k` overlapping sets `key_b` of highest `similarity`, with `place`."""
-    heavy = sets.hot("member", HEAVY)
-    if heavy.is_empty():
-        return _closest(both_ways(_scored(sets.touching_pairs()), *KEYS), k)
-
-    # Among equal sets, only the first k + 1 can be anyone's neighbours. The others get the first k.
-    rows = materialize(sets.rows)
-    prints = materialize(_fingerprints(rows))
-    firsts = materialize(top_k_per_group(prints, ["fingerprint"], ["key"], k + 1))
-    spare = prints.join(firsts, "key", "left_anti")
-    of_spare = (
-        spare.withColumnRenamed("key", "key_a")
-        .join(firsts.where(F.col("place") <= k), "fingerprint")
-        .select("key_a", "key", F.lit(1.0), "place")
-    )
-    searched = lookup(rows, spare, "key", "left_anti")
-    return _nearest_with_masks(searched, heavy.rows, k).union(of_spare)
-
-
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each set's size and 128 bits of hash, by which equal sets are recognised."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (1, 2)]
-    return rows.groupBy("key").agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
-
+    """For each `key_a`, the `k` overlapping sets `key_b` of highest `similarity`, with `place`.
 
-def _nearest_with_masks(rows: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
-    """The heaviest members become the bits of a mask per set; all others are joined as usual."""
-    bits = top_k(heavy, [F.desc("n_rows"), "member"], _MASK_BITS)
-    bits = SideTable.of(bits.selectExpr("member", "shiftleft(1L, place - 1) AS bit"))
-    tagged = materialize(bits.attach(rows, "member"))
-    mask = F.zeroifnull(F.bit_or("bit")).alias("mask")
-    profiles = materialize(tagged.groupBy("key").agg(F.count("*").alias("size"), mask))
-
-    joined = (
-        Sets(tagged.where(F.isnull("bit")).select("key", "member"))
-        .touching_pairs()
-        .drop(*SIZES)
-        .join(suffixed(profiles, "a"), "key_a")
-        .join(suffixed(profiles, "b"), "key_b")
-        .withColumn("n_shared", F.expr("n_shared + bit_count(mask_a & mask_b)"))
-    )
-    finalists = _closest(both_ways(_scored(joined), *KEYS), k).drop("place")
-    finalists = finalists.union(_scored(_by_mask(profiles, k)))
-    return _closest(finalists.groupBy(*KEYS).agg(F.max("similarity").alias("similarity")), k)
-
-
-def _by_mask(profiles: DataFrame, k: int) -> DataFrame:
-    """The only pairs that can be among the nearest through heavy members alone.
-
-    Of the sets that share equally many members with a given one, the smallest are the most
-    similar. So `k + 1` of them stand for all, one more than `k` because a set may meet itself.
+    This is a similarity join with a rising threshold per set (Xiao et al. 2009). Each member lists
+    its sets, the most promising first, and every set reads its members' lists a page at a time. Its
+    `k`-th best neighbour so far is its *bar*. It checks only the sets that could pass the bar, and
+    leaves a list once none of the rest can. So a popular member costs about as much as a rare one.
     """
+    rows = with_tails(sets).withColumn("n_before", F.col("size") - F.col("n_tail"))
+    # Of the sets with one tail, the smallest are nearest. It takes k + 1, as a set meets itself.
+    listed = top_k_per_group(rows, ["member", "tail"], ["size", "key"], k + 1).drop("place")
+    fits = groups_fit_tasks(rows, ["member"])
+    lists = materialize(number_within(listed, ["member"], ["n_before", "key"], "place", None, fits))
+    lists = suffixed(lists, "b", keep=["member", "place"])
+
+    readers = suffixed(rows.select("member", "key", "size", "n_tail"), "a", keep=["member"])
+    readers = readers.withColumn("bar", _merit(F.lit(0.0), F.col("key_a")))
+    best, n_read, last = None, 0, FIRST_PAGE
+    while best is None or not readers.isEmpty():
+        scored = _checked(sets, readers, lists.where(F.col("place").between(n_read + 1, last)))
+        if best is not None:
+            scored = scored.union(best.drop("place")).distinct()
+        best = materialize(top_k_per_group(scored, ["key_a"], [F.desc("similarity"), "key_b"], k))
+        bars = best.where(F.col("place") == k)
+        readers = materialize(_reading_on(readers, lists.where(F.col("place") == last + 1), bars))
+        n_read, last = last, last * PAGE_GROWTH
+    return best
+
+
+def _checked(sets: Sets, readers: DataFrame, page: DataFrame) -> DataFrame:
+    """Both ways, the `similarity` of the pairs that could pass if this is their rarest member."""
+    met = tiled_join(readers, page, ["member"], *KEYS).where("key_a != key_b")
+    hopeful = met.where(_passes(jaccard(F.least("n_tail_a", "n_tail_b"))))
+    overlaps = sets.overlaps(in_id_order(hopeful, *KEYS).distinct())
+    return both_ways(overlaps.select(*KEYS, jaccard(F.col("n_shared")).alias("similarity")), *KEYS)
+
+
+def _reading_on(readers: DataFrame, next_sets: DataFrame, bars: DataFrame) -> DataFrame:
+    """The readers, with their risen bars, to whom the rest of their list can still offer more."""
+    risen = bars.select("key_a", _merit(F.col("similarity"), F.col("key_b")).alias("risen"))
+    return (
+        readers.join(next_sets, "member")
+        .join(risen, "key_a", "left")
+        .withColumn("bar", F.coalesce("risen", "bar"))
+        .where(_passes(F.expr("n_tail_a / (size_a + n_before_b)")))
+        .select(*readers.columns)
+    )
 
-    def per_bit(rows: DataFrame, side: str) -> DataFrame:
-        bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        return suffixed(bits.where(F.getbit("mask", "bit") == 1), side, keep=["bit"])
 
-    smallest = materialize(top_k_per_group(profiles, ["mask"], ["size", "key"], k + 1))
-    masks = per_bit(smallest.where(F.col("place") == 1).select("mask"), "a")
-    offers = (
-        tiled_join(masks, per_bit(smallest, "b"), ["bit"], "mask_a", "key_b")
-        .where("(mask_a & mask_b & (shiftleft(1L, bit) - 1)) = 0")
-        .select("mask_a", "key_b", "size_b", F.expr("bit_count(mask_a & mask_b)").alias("n_shared"))
-    )
-    best = top_k_per_group(offers, ["mask_a", "n_shared"], ["size_b", "key_b"], k + 1)
-    return lookup(suffixed(profiles, "a"), best, "mask_a").where(F.col("key_a") != F.col("key_b"))
+def _merit(similarity: Column, key: Column) -> Column:
+    """The order of neighbours: the smaller value is nearer."""
+    return F.struct((-similarity).alias("distance"), key.alias("key"))
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    return pairs.select(*KEYS, jaccard(F.col("n_shared")).alias("similarity"))
+def _passes(similarity: Column) -> Column:
+    return _merit(similarity, F.col("key_b")) < F.col("bar")
 
 
-def _closest(scored: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(scored, ["key_a"], [F.desc("similarity"), "key_b"], k)
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """Each set's size and 128 bits of hash, by which equal sets are recognised."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "member")) for salt in (1, 2)]
+    return rows.groupBy("key").agg(F.array(F.count("*"), *hashes).alias("fingerprint"))

@@ -12,6 +12,7 @@ from footfall.operators import (
     ranking,
     similarity,
 )
+from footfall.operators.graph import suggestions
 from footfall.session import build_session
 from tests import odd_rows
 from tests.support import write_tables
@@ -56,8 +57,9 @@ def low_limits():
         overlap: {"POPULAR": 9, "MAX_HELD_BACK": 3, "PAGE_MEMBERS": 6, "MAX_TASK_MEMBERS": 20},
         ranking: {"MAX_GROUP_ROWS": 5},
         itemsets: {"MAX_BRANCH_ITEMS": 40},
-        minhash: {"MAX_BANDED_COPIES": 2},
-        similarity: {"HEAVY": 9},
+        minhash: {"MAX_BANDED_COPIES": 2, "MAX_LEAF_SETS": 9},
+        similarity: {"FIRST_PAGE": 2, "PAGE_GROWTH": 4},
+        suggestions: {"PAGE_GROWTH": 2},
         correlation: {"CROWDED": 9},
         collaborative: {"HEAVY": 9},
     }

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from footfall.operators.ranking import number_within, top_k_per_group
 from footfall.operators.similarity import nearest_neighbours, similar_groups
 from footfall.plans import ingest, inputs, reviews
 from footfall.workspace import materialize, release, scratch_scope, shared_root
-from tests.support import assert_same_rows, data_dir, plan_of
+from tests.support import assert_same_rows, data_dir, plan_of, table
 
 # All pairs within a group of this size would take hours, so the tests below only end without them.
 CROWD = 200_000
@@ -40,6 +41,27 @@ def test_nearest_neighbours_through_a_member_of_all_sets(spark):
     assert_same_rows(found, [(1.0, None, CROWD), (0.2, 0, CROWD - 2), (0.2, 2, 2)])
 
 
+def test_nearest_neighbours_beside_a_hundred_heavy_members(spark, monkeypatch):
+    rng, n, k = np.random.default_rng(0), 4000, 2
+    holds = np.zeros((n, 100 + n), np.float32)
+    holds[:, :100] = np.repeat(rng.random((n, 4)) < 0.4, 25, axis=1)
+    holds[np.repeat(np.arange(n), 3), 100 + rng.integers(n, size=3 * n)] = rng.random(3 * n) < 0.7
+    shared, sizes = (holds @ holds.T).astype(float), holds.sum(axis=1)
+    similarity = shared / np.maximum(sizes[:, None] + sizes - shared, 1) * (1 - np.eye(n))
+    nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+    expected = [(a, b, similarity[a, b], place + 1) for (a, place), b in np.ndenumerate(nearest)]
+
+    sets, n_checked = Sets(table(spark, np.argwhere(holds).tolist(), "key long, member long")), []
+
+    def counting(pairs: DataFrame) -> DataFrame:
+        n_checked.append(pairs.count())
+        return Sets.overlaps(sets, pairs)
+
+    monkeypatch.setattr(sets, "overlaps", counting)
+    assert_same_rows(nearest_neighbours(sets, k), [row for row in expected if row[2] > 0])
+    assert sum(n_checked) < np.count_nonzero(similarity) / 2 / 20
+
+
 def test_a_crowd_of_equal_sets_is_one_group(spark):
     copies = Sets(spark.range(CROWD).selectExpr("id AS key", "explode(array(1, 2)) AS member"))
     assert_same_rows(similar_groups(copies).drop("vertex").distinct(), [(0, CROWD)])
