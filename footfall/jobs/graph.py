@@ -1,4 +1,7 @@
-"""Reports on the user graph, from CSV files of visits."""
+"""Reports on the user graph, from CSV files of visits.
+
+Unless other `headers` are given, each file's first line is one, whatever names it holds.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import plain_number, quoted_list, quoted_tuple
+from footfall.operators.graph.blocks import Blocks
 from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.graph.girvan_newman import SCORES, GirvanNewman
+from footfall.operators.graph.markets import market_segments
 from footfall.operators.graph.paths import link_betweenness
+from footfall.operators.graph.twins import twin_classes
+from footfall.operators.joins import lookup
 from footfall.operators.overlap import Sets
 from footfall.operators.ranking import SCORE_DECIMALS
+from footfall.session import concurrently
 from footfall.sources import files, sinks
 from footfall.workspace import materialize
 
@@ -24,7 +32,7 @@ def betweenness(
     output_path: str,
     min_shared: int = MIN_SHARED,
     multi_line: bool = False,
-    headers: Sequence[str] = files.HEADERS,
+    headers: Sequence[str] = files.ANY_HEADERS,
 ) -> DataFrame:
     """Write every link and its betweenness, highest first, as lines like `('a', 'b'), 4.0`."""
     graph = _user_graph(files.read_visits(spark, visits_path, multi_line, headers), min_shared)
@@ -42,7 +50,7 @@ def communities(
     score: str = "remaining_score",
     min_shared: int = MIN_SHARED,
     multi_line: bool = False,
-    headers: Sequence[str] = files.HEADERS,
+    headers: Sequence[str] = files.ANY_HEADERS,
 ) -> DataFrame:
     """Write the Girvan-Newman communities, smallest first, as lines like `'a', 'b'`.
 
@@ -58,5 +66,50 @@ def communities(
     return members
 
 
+def blocks(
+    spark: SparkSession,
+    visits_path: str,
+    output_path: str,
+    min_shared: int = MIN_SHARED,
+    multi_line: bool = False,
+    headers: Sequence[str] = files.ANY_HEADERS,
+) -> DataFrame:
+    """Write what holds the user graph together, as the Parquet tables members, bridges, cut_users.
+
+    A block is a largest part that no single user's loss divides; its two smallest ids name it.
+    `members` has each block's users, how many outsiders reach it only through them, and the
+    smallest user with the same neighbours. Bridges and cut users are the links and the users whose
+    loss splits a component.
+    """
+    graph = _user_graph(files.read_visits(spark, visits_path, multi_line, headers), min_shared)
+    found, twins = concurrently(spark, [lambda: Blocks(graph), lambda: twin_classes(graph.links)])
+    members = lookup(found.members, found.names, "block").join(twins, "vertex")
+    figures = "n_members", "n_links", "n_behind"
+    members = members.select("block_a", "block_b", "vertex", *figures, "twin")
+    names = {"vertex": "user_id", "n_members": "n_users", "twin": "twin_id"}
+    tables = {
+        "members": materialize(members.withColumnsRenamed(names)),
+        "bridges": found.bridges.toDF("user_a", "user_b", "n_side_a", "n_side_b"),
+        "cut_users": found.cut_vertices.withColumnsRenamed(names),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{output_path}/{name}")
+    return tables["members"]
+
+
+def markets(
+    spark: SparkSession,
+    visits_path: str,
+    output_path: str,
+    multi_line: bool = False,
+    headers: Sequence[str] = files.ANY_HEADERS,
+) -> DataFrame:
+    """Divide users and businesses into markets that mostly keep to themselves; write as Parquet."""
+    visits = files.read_visits(spark, visits_path, multi_line, headers)
+    segments = materialize(market_segments(visits))
+    segments.write.parquet(output_path)
+    return segments
+
+
 def _user_graph(visits: DataFrame, min_shared: int) -> Graph:
     return Graph.of_overlaps(Sets.of(visits, "user_id", "business_id"), min_shared)

@@ -9,9 +9,11 @@ from footfall.operators.graph import groups, paths
 from footfall.operators.graph.components import Graph
 from footfall.operators.graph.girvan_newman import GirvanNewman
 from footfall.operators.graph.louvain import louvain_communities
+from footfall.operators.graph.suggestions import suggest_links
 from footfall.operators.overlap import in_id_order
 from footfall.operators.ranking import top_k_per_group
 from footfall.plans import inputs
+from footfall.sources.files import HEADERS
 from footfall.sources.tables import export_csv, read_table
 from footfall.workspace import materialize, scratch_path
 
@@ -43,7 +45,7 @@ def shortest_paths_from_roots(spark: SparkSession, data_dir: str, n_roots: int =
 def edge_betweenness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job that scores every link by the shortest paths that use it."""
     export, output = export_csv(spark, data_dir, "visits"), scratch_path(spark, "betweenness")
-    return _of_users(jobs.betweenness(spark, export, output, multi_line=True))
+    return _of_users(jobs.betweenness(spark, export, output, multi_line=True, headers=HEADERS))
 
 
 def edge_betweenness_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def edge_removal_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job that writes the Girvan-Newman partition scoring best on the remaining graph."""
     export, output = export_csv(spark, data_dir, "visits"), scratch_path(spark, "communities")
-    return _of_users(jobs.communities(spark, export, output, multi_line=True).drop("modularity"))
+    members = jobs.communities(spark, export, output, multi_line=True, headers=HEADERS)
+    return _of_users(members.drop("modularity"))
 
 
 def communities_best_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +119,24 @@ def grouping_remaining_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnsRenamed({"group": "group_id", "n_members": "n_users"})
 
 
+def graph_blocks_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that writes the graph's blocks, and the links and users that hold it together."""
+    export, output = export_csv(spark, data_dir, "visits"), scratch_path(spark, "blocks")
+    return jobs.blocks(spark, export, output, multi_line=True)
+
+
+def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that divides all users and businesses together into markets."""
+    export, output = export_csv(spark, data_dir, "visits"), scratch_path(spark, "markets")
+    return jobs.markets(spark, export, output, multi_line=True)
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each linked user, the `k` others whom their common neighbours make the likeliest link."""
+    suggested = suggest_links(_user_graph(spark, data_dir), k)
+    return suggested.toDF("user_id", "place", "suggested_id", "n_common", "score")
+
+
 def _user_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of_overlaps(inputs.baskets(spark, data_dir), MIN_SHARED)
 

@@ -114,3 +114,21 @@ JOIN arcs ON tail = p.vertex
 LEFT JOIN paths near ON near.root = p.root AND near.vertex = head AND near.distance < p.distance
 GROUP BY ALL
 """
+
+FRIEND_SUGGESTIONS = f"""
+WITH {_GRAPH},
+scored AS (
+    SELECT a.head AS user_id, b.head AS suggested_id, count(*) AS n_common,
+           sum(1 / ln(degree)) AS score
+    FROM arcs a
+    JOIN arcs b ON a.tail = b.tail AND a.head <> b.head
+    JOIN degrees ON user_id = a.tail
+    ANTI JOIN arcs linked ON linked.tail = a.head AND linked.head = b.head
+    GROUP BY a.head, b.head
+)
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, suggested_id)::INT
+           AS place,
+       suggested_id, n_common, score
+FROM scored QUALIFY place <= 5
+"""
