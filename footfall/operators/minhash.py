@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,10 @@ from footfall.workspace import materialize
 
 # When more sets than this have one signature, one of them is banded on behalf of all.
 MAX_BANDED_COPIES = 32
+# A member is hot if more sets than this hold it. No leaf of the forest has more sets.
+MAX_LEAF_SETS = 256
+# Splitting crowded buckets may cost at most this share of the pairs that the bands would find.
+SPLITTING_LOSS = 0.005
 
 
 @dataclass(frozen=True)
@@ -23,12 +28,7 @@ class MinHash:
 
     def signatures(self, sets: Sets) -> DataFrame:
         """Each `key` with its `size` and `signature`: per hash function, the smallest hash."""
-        members = sets.pages.select("key", F.explode("member").alias("member"))
-        hashed = members.select("key", F.xxhash64(F.lit(self.seed), "member").alias("hash"))
-        minima = ", ".join(f"min(xxhash64({i}, hash))" for i in range(self.bands * self.rows))
-        return hashed.groupBy("key").agg(
-            F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature")
-        )
+        return self._hashed(sets).groupBy("key").agg(F.count("*").alias("size"), self._minima("{}"))
 
     def buckets(self, sets: Sets) -> DataFrame:
         """Per `band`, each group of two or more `keys` that agree in all its values."""
@@ -69,10 +69,28 @@ class MinHash:
         return _expand(between.union(within), copies)
 
     def similar_pairs(self, sets: Sets, threshold: float = 0.5) -> DataFrame:
-        """The candidates whose exact Jaccard `similarity` is at least `threshold`."""
-        overlaps = sets.overlaps(self.candidates(sets))
+        """The pairs in the `forest` whose exact Jaccard `similarity` is at least `threshold`.
+
+        The forest would lose pairs that owe much of their similarity to hot members. Both sets of
+        such a pair consist largely of hot members, and those sets are also searched exactly.
+        """
+        signatures = self._marked_signatures(sets)
+        overlaps = sets.overlaps(_mates(self._leaves(signatures), ["leaf"], small_buckets=True))
         scored = overlaps.select(*KEYS, jaccard(F.col("n_shared")).alias("similarity"))
-        return scored.where(F.col("similarity") >= threshold)
+        found = scored.where(F.col("similarity") >= threshold)
+        largely_hot = signatures.where(F.col("hot_share") > self._safe_hot_share(threshold))
+        if largely_hot.isEmpty():
+            return found
+        exact = Sets(sets.rows.join(largely_hot, "key", "left_semi")).similar_pairs(threshold)
+        return found.union(in_id_order(exact, *KEYS, "similarity")).distinct()
+
+    def forest(self, sets: Sets) -> DataFrame:
+        """An LSH forest (Bawa, Condie and Ganesan 2005): each `key` with its `leaf` in each tree.
+
+        A tree starts with one band. Only a bucket whose hashes all come from hot members can be
+        crowded, and it is split by the following hashes, up to the first of another member.
+        """
+        return self._leaves(self._marked_signatures(sets))
 
     def chance_found(self, similarity: Column) -> Column:
         """The probability that a pair of this similarity becomes a candidate."""
@@ -93,17 +111,61 @@ class MinHash:
     def _bucket(self) -> list[str]:
         return ["band", *(f"value_{row}" for row in range(self.rows))]
 
-    def _banded(self, signatures: DataFrame) -> DataFrame:
+    def _banded(self, signatures: DataFrame, *kept: str) -> DataFrame:
         band = F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1))).alias("band")
         values = [F.col("signature")[F.col("band") * self.rows + row] for row in range(self.rows)]
-        banded = signatures.select("key", "signature", band).select("key", "band", *values)
-        return banded.toDF("key", *self._bucket)
+        banded = signatures.select("key", "signature", band).select("key", *kept, "band", *values)
+        return banded.toDF("key", *kept, *self._bucket)
 
     def _bucket_mates(self, signatures: DataFrame) -> DataFrame:
-        banded = self._banded(signatures)
-        left, right = (suffixed(banded, side, keep=self._bucket) for side in "ab")
-        mates = tiled_join(left, right, self._bucket, *KEYS).where("key_a < key_b")
-        return mates.groupBy(*KEYS).agg(F.count("*").cast("int").alias("n_bands"))
+        return _mates(self._banded(signatures), self._bucket)
+
+    def _hashed(self, sets: Sets) -> DataFrame:
+        members = sets.pages.select("key", F.explode("member").alias("member"))
+        return members.withColumn("hash", F.xxhash64(F.lit(self.seed), "member"))
+
+    def _minima(self, form: str) -> Column:
+        """Aggregate: the signature, with each hash put into the SQL `form` first."""
+        hashes = (form.format(f"xxhash64({i}, hash)") for i in range(self.bands * self.rows))
+        return F.expr(f"array({', '.join(f'min({h})' for h in hashes)})").alias("signature")
+
+    def _marked_signatures(self, sets: Sets) -> DataFrame:
+        """Stored signatures whose odd values are those of hot members, and each `hot_share`."""
+        members = self._hashed(sets)
+        hot = SideTable.of(members.groupBy("member").count().where(F.col("count") > MAX_LEAF_SETS))
+        marked = hot.attach(members, "member").withColumn("hot", F.isnotnull("count").cast("long"))
+        figures = F.avg("hot").alias("hot_share"), self._minima("({} & -2) | hot")
+        return materialize(marked.groupBy("key").agg(*figures))
+
+    def _leaves(self, signatures: DataFrame) -> DataFrame:
+        """A set with only hot hashes is in no leaf."""
+        values = self._bucket[1:]
+        twice, start = F.concat("signature", "signature"), F.col("band") * self.rows + 1
+        path = F.slice(twice, start, self.bands * self.rows)
+        depth = F.array_position(F.transform(path, lambda value: value % 2), 0).cast("int")
+        is_crowded = F.expr(f"({' & '.join(values)} & 1) = 1")
+        leaf = F.when(is_crowded, F.xxhash64("band", F.slice(path, 1, depth)))
+        placed = signatures.where(F.exists("signature", lambda value: value % 2 == 0))
+        leaf = leaf.otherwise(F.xxhash64(*self._bucket)).alias("leaf")
+        return self._banded(placed, "signature").select("key", leaf)
+
+    def _safe_hot_share(self, threshold: float) -> float:
+        """How much of a pair's union common hot members may be, within the `SPLITTING_LOSS`.
+
+        If all of a band's hashes are theirs, the pair stays together only if the next hash of any
+        other member is a common one too.
+        """
+        shares = np.linspace(0, threshold, 100, endpoint=False)
+        parted = shares**self.rows * (1 - threshold) / (1 - shares)
+        chances = 1 - (1 - threshold**self.rows + parted) ** self.bands
+        return float(shares[chances >= (1 - SPLITTING_LOSS) * chances[0]][-1])
+
+
+def _mates(placed: DataFrame, bucket: list[str], small_buckets: bool = False) -> DataFrame:
+    """The pairs `key_a < key_b` that share a bucket, and `n_bands`, how many they share."""
+    left, right = (suffixed(placed, side, keep=bucket) for side in "ab")
+    mates = tiled_join(left, right, bucket, *KEYS, small_buckets).where("key_a < key_b")
+    return mates.groupBy(*KEYS).agg(F.count("*").cast("int").alias("n_bands"))
 
 
 def _expand(pairs: DataFrame, copies: DataFrame) -> DataFrame:

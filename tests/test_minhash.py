@@ -4,6 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from footfall.operators import minhash
+from footfall.operators.minhash import MinHash
+from footfall.operators.overlap import Sets
 from footfall.plans import similarity as queries
 from footfall.plans.similarity_sql import RATER_SIMILARITIES
 from tests.support import assert_same_rows, data_dir, rows_of, run_sql
@@ -82,3 +85,27 @@ def test_the_audit_counts_every_overlapping_pair(spark, folder, signatures, over
         tenths[10 * shared // either].append((1, chance, pair in candidates))
     expected = [(tenth, *map(sum, zip(*pairs))) for tenth, pairs in tenths.items()]
     assert_same_rows(queries.lsh_recall_audit(spark, folder), expected)
+
+
+def beside_a_bot(spark, n_pairs: int, n_bots: int) -> Sets:
+    """Pairs of sets with a similarity of exactly one half, whose common members include the bots."""
+    common, own = "string(id div 2)", f"transform(sequence(0, {n_bots // 2}), n -> id || '.' || n)"
+    bots = f"transform(sequence(1, {n_bots}), n -> 'bot' || n)"
+    members = f"explode(concat(array({common}), {own}, {bots})) AS member"
+    return Sets(spark.range(2 * n_pairs).selectExpr("id AS key", members))
+
+
+def test_candidates_grow_linearly_when_one_user_rates_everything(spark):
+    for n_pairs in (1000, 4000):
+        sizes = MinHash().forest(beside_a_bot(spark, n_pairs, 1)).groupBy("leaf").count()
+        largest, n_meetings = sizes.selectExpr("max(count)", "sum(count - 1)").first()
+        assert largest == 2 and n_pairs < n_meetings < 7 * n_pairs
+
+
+@pytest.mark.parametrize("n_bots", [1, 9])
+def test_splitting_crowded_buckets_misses_under_one_percent(spark, monkeypatch, n_bots):
+    # With this loss, sets that are one third hot rely on the forest alone.
+    monkeypatch.setattr(minhash, "SPLITTING_LOSS", 0.008)
+    found = rows_of(MinHash().similar_pairs(beside_a_bot(spark, 10_000, n_bots)))
+    assert set(found) <= {(n, n + 1, 0.5) for n in range(0, 20_000, 2)}
+    assert len(set(found)) == len(found) > 9900
