@@ -76,6 +76,18 @@ def materialize(rows: DataFrame, into: SparkSession | None = None, **options: st
     return table
 
 
+def materialize_bucketed(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """As `materialize`, but in buckets, so that grouping or joining by `column` moves no row."""
+    spark, name = rows.sparkSession, f"footfall_{uuid.uuid4().hex}"
+    folder = _scratch_folder(spark, "buckets")
+    rows.write.bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=folder.location)
+    table = spark.table(name)
+    # The plan now knows the buckets, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    _tables[table] = folder
+    return table
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of `step`, and drop the intermediate tables that it needed."""
     with scratch_scope(spark) as keep:

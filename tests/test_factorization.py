@@ -4,14 +4,14 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
-from footfall.operators import inner_products
+from footfall.operators import inner_products, rating_blocks
 from footfall.operators.cleaning import valid_ratings
 from footfall.operators.dictionaries import build_dictionary, decode, encode
 from footfall.operators.factorization import FactorModel, RatingMatrix
 from footfall.plans import recommendation as queries
 from footfall.plans.ingest_sql import LOAD_RATINGS_CSV
 from footfall.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, rows_of, run_sql, table
+from tests.support import assert_same_rows, data_dir, plan_of, rows_of, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,25 @@ def test_a_matrix_with_hot_ids_solves_the_normal_equations(spark, odd_dir):
     assert set(users) == {user for user, *_ in rows}
 
 
+def test_blocks_and_split_ids_do_not_change_the_model(spark, odd_dir, monkeypatch):
+    ratings = read_table(spark, odd_dir, "ratings")
+    in_one_block = RatingMatrix(ratings).factorize(iterations=3).factors.toArrow()
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 40)
+    assert_same_rows(RatingMatrix(ratings).factorize(iterations=3).factors, in_one_block)
+
+
+def test_a_hot_id_is_spread_and_an_iteration_shuffles_no_ratings(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 1000)
+    ratings = spark.range(9000).selectExpr(
+        "string(id) AS user_id", "string(if(id % 3 = 0, 0, id)) AS business_id", "3d AS stars"
+    )
+    users, businesses = rating_blocks.rating_blocks(ratings, 9000)
+    assert max(len(row.stars) // 8 for row in businesses.table.collect()) < 1400
+    solver = rating_blocks.Solver(4, 0.2)
+    plan = plan_of(users.fit(businesses.fit(None, solver), solver))
+    assert plan.count(") Exchange") == 1 and plan.count("Bucketed: true") == 2
+
+
 def test_users_with_later_ratings_get_their_best_vector_and_all_else_stays(spark, folder, training):
     rows = rows_of(queries.als_fold_in(spark, folder))
     vector = {(kind, name): factors for kind, name, *_, factors in rows}
