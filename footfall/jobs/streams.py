@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.streaming import arrivals, membership, windows
 from footfall.streaming.base import StreamJob
 from footfall.streaming.receiver import ReceiverLog
+from footfall.streaming.sessions import UserSessions
 from footfall.streaming.sources import arrival_stream, is_socket, line_stream
 
 KINDS = {
@@ -20,6 +21,7 @@ KINDS = {
     "distinct-sketch": windows.DistinctSketch,
     "new-users": membership.NewUsersFilter,
     "heavy-users": arrivals.HeavyUsers,
+    "sessions": UserSessions,
 }
 KINDS_WITH_LATENESS = ("flajolet-martin", "sender-time")
 STOPS = ("never", "caught-up", "ended")
@@ -41,7 +43,7 @@ def follow(
 ) -> DataFrame:
     """Run a streaming job on a folder of arrivals, or on socket://HOST:PORT.
 
-    The kinds are receiver, bloom, flajolet-martin, reservoir, archive, sender-time,
+    The kinds are receiver, bloom, flajolet-martin, reservoir, archive, sender-time, sessions,
     distinct-sketch, new-users and heavy-users. The job keeps its log and state in `folder` and
     resumes from there. It stops `never`, or when it has `caught-up` with the source, or when the
     source has `ended` for good, in which case it also logs the intervals that were still open.

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from footfall.operators.sketches import ARRIVAL_ORDER
 from footfall.sources.tables import read_table, read_tables
 from footfall.streaming import aggregates, arrivals, membership, windows
+from footfall.streaming.pairs import FrequentPairs
 from footfall.streaming.receiver import ReceiverLog
+from footfall.streaming.sessions import UserSessions
 from footfall.streaming.sources import as_lines, replay
 from footfall.workspace import scratch_path
 
@@ -56,8 +58,7 @@ def stream_distinct_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_users_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of nearly every user, picked out by a filter sized for the audience."""
-    audience = read_table(spark, data_dir, "arrivals").agg(F.approx_count_distinct("user_id"))
-    job = membership.NewUsersFilter(spark, _folder(spark), expected_users=audience.first()[0])
+    job = membership.NewUsersFilter(spark, _folder(spark), _audience(spark, data_dir))
     return job.catch_up(_arrivals(spark, data_dir)).result()
 
 
@@ -81,8 +82,9 @@ def stream_top_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def stream_latest_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's mean rating, kept current as users rate and change their minds."""
-    job = aggregates.LatestRatingMeans(spark, _folder(spark))
-    return job.catch_up(replay(read_table(spark, data_dir, "ratings"))).result()
+    ratings = read_table(spark, data_dir, "ratings")
+    job = aggregates.LatestRatingMeans(spark, _folder(spark), expected_ratings=ratings.count())
+    return job.catch_up(replay(ratings)).result()
 
 
 def stream_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +96,20 @@ def stream_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_frequent_pairs(spark: SparkSession, data_dir: str, support: int = 10) -> DataFrame:
     """The frequent pairs of businesses, kept current as baskets grow."""
-    job = aggregates.FrequentPairs(spark, _folder(spark), support)
+    job = FrequentPairs(spark, _folder(spark), support)
     return job.catch_up(replay(read_table(spark, data_dir, "visits"))).result()
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str, pause: int = 300) -> DataFrame:
+    """Each user's sessions by the sender's clock, kept right as late arrivals extend or join them."""
+    job = UserSessions(spark, _folder(spark), pause, _audience(spark, data_dir))
+    return job.catch_up(_arrivals(spark, data_dir)).result()
+
+
+def _audience(spark: SparkSession, data_dir: str) -> int:
+    return read_table(spark, data_dir, "arrivals").agg(F.approx_count_distinct("user_id")).first()[0]
+
+
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "arrivals"), ARRIVAL_ORDER)
 

@@ -65,3 +65,17 @@ STREAM_FREQUENT_PAIRS = f"""
 SELECT business_id_1, business_id_2, n_shared AS support FROM ({BUSINESS_OVERLAP})
 WHERE n_shared >= 10
 """
+
+STREAM_USER_SESSIONS = """
+WITH marked AS (
+    SELECT user_id, sent_at, coalesce(
+        sent_at > lag(sent_at) OVER (PARTITION BY user_id ORDER BY sent_at) + INTERVAL 300 SECONDS,
+        true) AS opens
+    FROM arrivals WHERE user_id <> '' AND sent_at IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY sent_at) AS session FROM marked
+)
+SELECT user_id, min(sent_at) AS session_start, max(sent_at) AS session_end, count(*) AS n_arrivals
+FROM numbered GROUP BY user_id, session
+"""

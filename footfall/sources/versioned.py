@@ -7,6 +7,7 @@ writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -34,10 +35,11 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self._files = FileSystem(spark, path)
 
-    def latest_version(self) -> int:
+    def latest_version(self, below: float = math.inf) -> int:
         """The highest version, or -1 before the first."""
         names = [name for name in self._files.names(self.path) if name.startswith(_PREFIX)]
-        return int(names[-1].removeprefix(_PREFIX)) if names else -1
+        versions = (int(name.removeprefix(_PREFIX)) for name in names)
+        return max((version for version in versions if version < below), default=-1)
 
     def write(self, rows: DataFrame, version: int, notes: Mapping[str, Any] | None = None) -> None:
         """Publish `rows` and `notes` together as `version`, unless that version exists."""
@@ -65,6 +67,11 @@ class VersionedTable:
         """The rows of all versions together, for a table that is used as a log."""
         return self._load(self.path) if self.latest_version() >= 0 else self._no_rows()
 
+    def stream(self) -> DataFrame:
+        """The rows of the versions as they appear."""
+        rows = self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{_PREFIX}*")
+        return rows.select(*self.schema.names)
+
     def notes(self, version: int) -> dict[str, Any]:
         path = f"{self._folder(version)}/_notes.json"
         return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
@@ -93,7 +100,6 @@ class CsvLog(VersionedTable):
         sinks.write_csv(ordered, folder, timestampFormat=self._TIME_FORMAT)
 
     def stream(self) -> DataFrame:
-        """The rows of the versions as they appear."""
         return self._parse(self.spark.readStream, f"{self.path}/{_PREFIX}*")
 
     def _load(self, folder: str) -> DataFrame:
@@ -105,7 +111,7 @@ class CsvLog(VersionedTable):
         return rows.select(*self.schema.names)
 
 
-class _PartedTable(VersionedTable):
+class PartedTable(VersionedTable):
     """Versions with a folder for each value of the column `part`."""
 
     def _save(self, rows: DataFrame, folder: str) -> None:
@@ -175,4 +181,4 @@ class UpsertTable:
         )
 
     def _runs(self, length: int) -> VersionedTable:
-        return _PartedTable(self._spark, f"{self._path}/of-{length}", self._schema)
+        return PartedTable(self._spark, f"{self._path}/of-{length}", self._schema)

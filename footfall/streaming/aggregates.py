@@ -1,18 +1,19 @@
-"""Tables that stay current as reviews, ratings and visits stream in, in any order."""
+"""Tables that stay current as reviews and ratings stream in, in any order."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.times import utc_year
-from footfall.operators.baskets import BUSINESS_PAIR
-from footfall.operators.cleaning import PAIR, valid_ratings, valid_visits, without_nulls
-from footfall.operators.overlap import Sets, in_id_order
+from footfall.operators.cleaning import PAIR, valid_ratings, without_nulls
 from footfall.operators.predictors import answer_from_priors, business_priors
-from footfall.operators.ranking import latest, top_k_per_group
+from footfall.operators.ranking import top_k_per_group
 from footfall.operators.reviews import city_totals, sum_by_city
-from footfall.sources.versioned import UpsertTable, VersionedTable
+from footfall.sources.versioned import VersionedTable
 from footfall.streaming.base import BatchwiseJob, StreamJob
+from footfall.streaming.chain import ChainedJob, Stage
+from footfall.streaming.pages import KEY, keyed_changes, page_count
 from footfall.workspace import materialize
 
 
@@ -68,81 +69,39 @@ class TopBusinesses(BatchwiseJob):
         self._table.write(top_k_per_group(contenders, ["review_year"], order, self._k), batch_id)
 
 
-class LatestRatingMeans(BatchwiseJob):
-    """Each business's mean over its users' last ratings, by `line_no` and not by delivery."""
+class LatestRatingMeans(ChainedJob):
+    """Each business's mean over its users' last ratings, by `line_no` and not by delivery.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        rating = "user_id string, business_id string, line_no long, stars double, replaced double"
-        self._standing = UpsertTable(spark, f"{folder}/standing", rating, PAIR)
-        means = "business_id string, n_raters long, star_sum double, mean_stars double"
-        self._table = UpsertTable(spark, f"{folder}/result", means, ["business_id"])
-
-    def result(self) -> DataFrame:
-        return self._table.read().drop("star_sum")
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_ratings(stream)
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        old = self._standing.read(batch_id - 1, among=batch.select(*PAIR)).drop("replaced")
-        newer = (
-            latest(batch, PAIR)
-            .join(old.toDF(*PAIR, "old_line_no", "replaced"), PAIR, "left")
-            .where("old_line_no is null or line_no > old_line_no")
-        )
-        self._standing.upsert(newer, batch_id)
-
-        differences = self._standing.changes(batch_id).select(
-            "business_id",
-            F.isnull("replaced").cast("long"),
-            F.col("stars") - F.zeroifnull("replaced"),
-        )
-        totals = (
-            self._table.read(batch_id - 1, among=differences.select("business_id"))
-            .drop("mean_stars")
-            .union(differences)
-            .groupBy("business_id")
-            .agg(F.sum("n_raters").alias("n_raters"), F.sum("star_sum").alias("star_sum"))
-        )
-        self._table.upsert(totals.withColumn("mean_stars", F.expr("star_sum / n_raters")), batch_id)
+    One stage keeps the standing ratings and tells which came and went, and the next adds that to
+    the businesses' totals. The first is laid out for `expected_ratings` pairs, but takes any number.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, expected_ratings: int = 10_000_000):
+        def standing(stream: DataFrame) -> DataFrame:
+            kept = ["business_id", "line_no", "stars"]
+            n_pages = page_count(spark, folder, expected_ratings)
+            return keyed_changes(valid_ratings(stream), PAIR, kept, _last_ratings, n_pages)
 
-class FrequentPairs(BatchwiseJob):
-    """The pairs of businesses that at least `min_support` users have both visited so far.
+        def totals(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in ("n_raters", "star_sum"))
+            return rows.groupBy("business_id").agg(*sums)
 
-    The state is the distinct visits, by user and by business, not a counter for every pair. A batch
-    reads the baskets that grew and the visitors of their businesses, and recounts only the pairs
-    that have a newly visited business.
-    """
+        def differences(changes: DataFrame) -> DataFrame:
+            return totals(changes.selectExpr("*", "change AS n_raters", "change * stars AS star_sum"))
 
-    def __init__(self, spark: SparkSession, folder: str, min_support: int = 10):
-        super().__init__(spark, folder)
-        visit = "user_id string, business_id string"
-        self._baskets = UpsertTable(spark, f"{folder}/baskets", visit, PAIR)
-        self._visitors = UpsertTable(spark, f"{folder}/visitors", visit, PAIR[::-1])
-        pair = "business_id_1 string, business_id_2 string, support long"
-        self._table = UpsertTable(spark, f"{folder}/result", pair, BUSINESS_PAIR)
-        self._min_support = min_support
+        def means(changed: DataFrame) -> DataFrame:
+            return changed.withColumn("mean_stars", F.expr("star_sum / n_raters"))
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+        counted = "business_id string, n_raters long"
+        stages = [
+            Stage(spark, f"{folder}/standing", f"{counted}, star_sum double", standing, differences),
+            Stage(spark, f"{folder}/result", f"{counted}, mean_stars double", totals, means, PAIR[1:]),
+        ]
+        super().__init__(spark, folder, stages)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_visits(stream).select(*PAIR)
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        known = materialize(self._baskets.read(batch_id - 1, among=batch.select("user_id")))
-        self._baskets.upsert(batch.distinct().join(known, PAIR, "left_anti"), batch_id)
-        new = self._baskets.changes(batch_id)
-        self._visitors.upsert(new, batch_id)
-
-        affected = self._visitors.read(batch_id, among=known.union(new).select("business_id"))
-        visitors = Sets(materialize(affected.select(*PAIR[::-1]).toDF("key", "member")))
-        wanted = new.select("business_id", F.lit(self._min_support)).toDF("key", "need").distinct()
-        support = F.col("n_shared").alias("support")
-        pairs = in_id_order(visitors.partners_of(wanted), *BUSINESS_PAIR, support)
-        self._table.upsert(pairs.distinct(), batch_id)
+def _last_ratings(ratings: pd.DataFrame) -> pd.DataFrame:
+    return ratings.sort_values("line_no").drop_duplicates(KEY, keep="last")
 
 
 class RatingAnswers(StreamJob):

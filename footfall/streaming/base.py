@@ -55,21 +55,28 @@ class BatchwiseJob(StreamJob):
     # A batch that comes out of the state store must be read exactly once, and its session runs
     # without adaptive execution. Such jobs get a stored copy of it instead.
     _uses_state_store = False
+    _mode = "update"
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the query. An aggregation passes on the groups that changed."""
         return stream
 
+    def _condense(self, batch: DataFrame) -> DataFrame:
+        """What `_update` needs of a batch."""
+        return batch
+
     @abstractmethod
     def _update(self, batch: DataFrame, batch_id: int) -> None: ...
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                rows = materialize(batch, into=self.spark) if self._uses_state_store else batch
+                rows = self._condense(batch)
+                if self._uses_state_store:
+                    rows = materialize(rows, into=self.spark)
                 self._update(rows, batch_id)
 
-        return self._prepare(stream).writeStream.outputMode("update").foreachBatch(handle)
+        return self._prepare(stream).writeStream.outputMode(self._mode).foreachBatch(handle)
 
 
 class IntervalLogJob(BatchwiseJob):

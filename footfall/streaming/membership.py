@@ -13,12 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from footfall.operators.cleaning import arrivals_and_ticks, valid_arrivals
-from footfall.operators.sketches.bloom import (
-    FixedBloomFilter,
-    first_arrivals,
-    running_rates,
-    tallies,
-)
+from footfall.operators.sketches import ARRIVAL_ORDER
+from footfall.operators.sketches.bloom import FixedBloomFilter, running_rates, tallies
 from footfall.session import parallelism
 from footfall.sources.versioned import CsvLog, VersionedTable
 from footfall.streaming.base import IntervalLogJob, StreamJob
@@ -46,12 +42,18 @@ class FalsePositiveLog(IntervalLogJob):
         self._state = VersionedTable(spark, f"{folder}/rates", rates)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The ids of each batch. The state store is the exact set that the filter is judged by."""
-        return first_arrivals(
-            arrivals_and_ticks(stream).withColumn("batch_time", F.current_timestamp()),
-            last_received_at=F.max("received_at"),
-            is_new=(F.min("batch_time") == F.max("batch_time")) & F.isnotnull("user_id"),
-        )
+        """The arrivals, and all that their ids ever had: the exact set that judges the filter."""
+        arrivals = arrivals_and_ticks(stream)
+        totals = valid_arrivals(arrivals).groupBy("user_id").agg(F.count("*").alias("n_ever"))
+        return arrivals.unionByName(totals, allowMissingColumns=True)
+
+    def _condense(self, batch: DataFrame) -> DataFrame:
+        """The ids of a batch. One `is_new` if this batch has all its arrivals."""
+        first = F.min(F.when(F.isnull("n_ever"), F.struct(*ARRIVAL_ORDER))).alias("first")
+        is_new = F.max("n_ever").eqNullSafe(F.count("received_at")).alias("is_new")
+        last = F.max("received_at").alias("last_received_at")
+        ids = batch.groupBy("user_id").agg(first, last, is_new)
+        return ids.select("user_id", "first.*", "last_received_at", "is_new")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         old_bits = self._bits.read(batch_id - 1)

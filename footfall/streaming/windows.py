@@ -1,100 +1,186 @@
 """Distinct users in sliding windows of a stream of arrivals."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import interval_end
 from footfall.operators.cleaning import arrivals_and_ticks, is_tick, valid_arrivals
 from footfall.operators.joins import lookup
 from footfall.operators.sketches.distinct import (
     FlajoletMartin,
     HyperLogLog,
     SlidingWindows,
-    per_user,
-    window_counts,
     with_end_time,
 )
+from footfall.session import concurrently
 from footfall.sources import schemas
-from footfall.sources.versioned import CsvLog, UpsertTable, VersionedTable
+from footfall.sources.versioned import CsvLog, PartedTable, UpsertTable, VersionedTable
 from footfall.streaming.base import BatchwiseJob, IntervalLogJob
 
+# The archive has a folder for every so many seconds.
+ARCHIVE_SECONDS = 3600
+
 
 class _ExactWindows(IntervalLogJob):
-    """Keep the users of every open window of `time`, and log a window when it closes.
+    """Count the users of every open window of `time`, and log a window when it closes.
+
+    The users are in the state store, where a watermark evicts them soon after their window closes,
+    so the state stays flat. The closing itself is by the receiver's clock, `lateness` seconds after
+    a window's end, and only the open windows' figures are carried from batch to batch.
 
-    The receiver's clock closes windows, `lateness` seconds after their end. A watermark cannot do
-    that: it follows `time` itself, so one sender whose clock is ahead would make all others late.
-    Arrivals that come too late are kept in the table `late`.
+    Every arrival that counts also goes to an `archive` that is partitioned by time. From there, the
+    windows are counted that the state store cannot serve: those of an arrival that is delivered
+    after they closed, and those of a sender whose clock is so far ahead that it would drag the
+    watermark along. Arrivals that come too late for the log are listed in the table `late`.
     """
 
+    _uses_state_store = True
+    _FIGURES: tuple[str, str]
+
     def __init__(
         self, spark: SparkSession, folder: str, windows: SlidingWindows, time: str, lateness: int
     ):
         super().__init__(spark, folder)
         self.late = VersionedTable(spark, f"{folder}/late", schemas.ARRIVALS.toDDL())
-        self._state = VersionedTable(
-            spark, f"{folder}/users", "window_end long, user_id string, n_arrivals long"
-        )
+        archived = f"{time} timestamp, user_id string, part long"
+        self.archive = PartedTable(spark, f"{folder}/archive", archived)
+        figures = ", ".join(f"{name} long" for name in ("window_end", *self._FIGURES))
+        self._state = VersionedTable(spark, f"{folder}/open", f"{figures}, is_partial boolean")
         self._windows = windows
         self._time = time
         self._lateness = lateness
+        delay = (F.unix_micros("received_at") - F.unix_micros(time)) / 1_000_000
+        self._counts = ~is_tick() & (delay <= lateness)
+        self._is_ahead = ~is_tick() & (delay < -lateness)
 
     @property
     def n_late(self) -> int:
         """How many arrivals came too late for the log."""
         return self._state.notes(self._state.latest_version()).get("n_late", 0)
 
+    def result(self) -> DataFrame:
+        """The log and the open windows, with those of overtaken arrivals counted again."""
+        if not self._state.notes(self._state.latest_version()).get("n_overtaken"):
+            return super().result()
+        overtaken = self._windows.attendance(self.late.read_all().where(self._counts), self._time)
+        touched = overtaken.select("window_end").distinct()
+        others = _in_seconds(super().result().toDF("window_end", *self._FIGURES))
+        figures = others.join(touched, "window_end", "left_anti").union(self._recounted(touched))
+        return self._log_rows(figures, None, None)
+
     @abstractmethod
-    def _log_rows(self, users: DataFrame, after: int | None, through: int | None) -> DataFrame:
+    def _figures(self, users: DataFrame, attendance: DataFrame) -> DataFrame:
+        """`window_end` and the `_FIGURES`, from each window's distinct users and all its arrivals."""
+
+    @abstractmethod
+    def _log_rows(self, figures: DataFrame, after: int | None, through: int | None) -> DataFrame:
         """The log's rows for the windows that end `after` one time and up `through` another."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return arrivals_and_ticks(stream).where(F.isnotnull(self._time) | is_tick())
+        """The arrivals, and beside them the figures of the windows that they change."""
+        arrivals = arrivals_and_ticks(stream).where(F.isnotnull(self._time) | is_tick())
+        stored = arrivals.where(self._counts & ~self._is_ahead)
+        slot = F.timestamp_seconds(interval_end(F.col(self._time), self._windows.slide) - 1)
+        slots = stored.select(slot.alias(self._time), "user_id")
+        thinned = slots.mapInArrow(_without_repeats, slots.schema)
+        # No window that is still open can end this long before the latest one that has a user.
+        horizon = self._windows.length + 2 * self._lateness + 1
+        users = (
+            with_end_time(self._windows.attendance(thinned, self._time))
+            .withWatermark("window_end", f"{horizon} seconds")
+            .dropDuplicates(["window_end", "user_id"])
+        )
+        figures = self._figures(users, with_end_time(self._windows.attendance(stored, self._time)))
+        return arrivals.unionByName(_in_seconds(figures), allowMissingColumns=True)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._state.notes(batch_id - 1)
-        closed = before.get("closed_through")
-        is_late = ~is_tick() & self._is_late(closed)
-        is_timely = ~is_tick() & ~is_late
-        timely = F.when(is_timely, F.unix_seconds(self._time))
-        clock, earliest, n_late = batch.agg(
+        previous = self._state.latest_version(below=batch_id)
+        before = self._state.notes(previous)
+        arrivals = batch.where(F.isnull("window_end"))
+        is_overtaken = self._counts & ~_after(before, F.unix_seconds(self._time) + 1)
+        is_late = ~is_tick() & ~self._counts | is_overtaken
+        if not (notes := self._notes(arrivals, before, is_overtaken, is_late)):
+            return
+
+        changed = batch.select("window_end", *self._FIGURES, F.lit(False).alias("is_partial"))
+        ahead = self._windows.attendance(arrivals.where(self._is_ahead), self._time)
+        ahead = ahead.selectExpr("window_end", "0", "0", "true")
+        windows = self._state.read(previous).union(changed).union(ahead)
+        windows = windows.where(_after(before, F.col("window_end"))).groupBy("window_end")
+        windows = windows.agg(*(F.max(name).alias(name) for name in changed.columns[1:]))
+        part = F.floor(F.unix_seconds(self._time) / ARCHIVE_SECONDS)
+        writes = {self._state: windows, self.archive: arrivals.where(self._counts).withColumn("part", part)}
+        if notes["n_late"] > before.get("n_late", 0):
+            writes[self.late] = arrivals.where(is_late)
+        concurrently(self.spark, [partial(t.write, rows, batch_id, notes) for t, rows in writes.items()])
+
+        closing = self._complete(batch_id, ~_after(notes, F.col("window_end")))
+        logged = self._log_rows(closing, _last_logged(before), notes["closed_through"])
+        self.log.write(logged, batch_id)
+
+    def _notes(self, arrivals: DataFrame, before: dict, is_overtaken: Column, is_late: Column) -> dict:
+        """The clock and the counters after a batch; nothing if the batch only evicts state."""
+        timely = F.when(self._counts & ~is_overtaken, F.unix_seconds(self._time))
+        counted = {"n_late": is_late, "n_overtaken": is_overtaken, "n_ahead": self._is_ahead}
+        clock, since, *counts = arrivals.agg(
             F.max(F.unix_seconds("received_at")),
             F.least(F.min(timely), F.lit(before.get("since"))),
-            F.count_if(is_late),
+            *(F.count_if(condition) + before.get(name, 0) for name, condition in counted.items()),
         ).first()
-        if n_late:
-            self.late.write(batch.where(is_late), batch_id)
-        if clock is not None:
-            over = (clock - self._lateness) // self._windows.slide * self._windows.slide
-            closed = over if closed is None else max(closed, over)
-
-        attendance = self._windows.attendance(batch.where(is_timely), self._time)
-        users = per_user(self._open_users(batch_id - 1).union(attendance))
-        n_late += before.get("n_late", 0)
-        notes = {"closed_through": closed, "since": earliest, "n_late": n_late}
-        self._state.write(users, batch_id, notes)
-        closing = self._state.read(batch_id).where(F.col("window_end") <= closed)
-        self.log.write(self._log_rows(closing, self._last_logged(batch_id - 1), closed), batch_id)
-
-    def _last_logged(self, version: int) -> int | None:
-        """The end of the last closed window, unless that lies before all arrivals."""
-        closed, since = map(self._state.notes(version).get, ("closed_through", "since"))
-        return closed if since is not None and since < closed else None
-
-    def _open_users(self, version: int) -> DataFrame:
-        """A version of the state also holds the windows that closed in its batch."""
-        closed = self._state.notes(version).get("closed_through")
-        return self._state.read(version).where(F.col("window_end") > closed)
-
-    def _is_late(self, closed: int | None) -> Column:
-        delay = F.unix_micros("received_at") - F.unix_micros(self._time)
-        overtaken = F.lit(False) if closed is None else F.unix_seconds(self._time) < closed
-        return (delay > self._lateness * 1_000_000) | overtaken
+        if clock is None:
+            return {}
+        over = (clock - self._lateness) // self._windows.slide * self._windows.slide
+        closed = max(over, before.get("closed_through", over))
+        return {"closed_through": closed, "since": since, **dict(zip(counted, counts))}
+
+    def _complete(self, version: int, chosen: Column) -> DataFrame:
+        """The figures of some windows of a version, which also holds those that closed with it."""
+        windows = self._state.read(version).where(chosen)
+        figures = windows.where("NOT is_partial").drop("is_partial")
+        if not self._state.notes(version).get("n_ahead"):
+            return figures
+        return figures.union(self._recounted(windows.where("is_partial").select("window_end")))
+
+    def _recounted(self, windows: DataFrame) -> DataFrame:
+        """The figures of some windows, from only those folders of the archive that they overlap."""
+        seconds = F.col("window_end") - self._windows.length, F.col("window_end") - 1
+        parts = F.explode(F.sequence(*(F.floor(second / ARCHIVE_SECONDS) for second in seconds)))
+        parts = [part for (part,) in windows.select(parts).distinct().collect()]
+        arrivals = self.archive.read_all().where(F.col("part").isin(parts))
+        attendance = self._windows.attendance(arrivals, self._time)
+        attendance = lookup(attendance, windows, "window_end", "left_semi")
+        return self._figures(attendance.distinct(), attendance)
 
     def _open_rows(self) -> DataFrame:
-        version = self._state.latest_version()
-        return self._log_rows(self._open_users(version), self._last_logged(version), None)
+        notes = self._state.notes(version := self._state.latest_version())
+        still_open = self._complete(version, _after(notes, F.col("window_end")))
+        return self._log_rows(still_open, _last_logged(notes), None)
+
+
+def _after(notes: dict, seconds: Column) -> Column:
+    """Whether a time lies after the end of the last closed window."""
+    return seconds > notes["closed_through"] if notes else F.isnotnull(seconds)
+
+
+def _last_logged(notes: dict) -> int | None:
+    """The end of the last closed window, unless that lies before all arrivals."""
+    closed, since = map(notes.get, ("closed_through", "since"))
+    return closed if since is not None and since < closed else None
+
+
+def _in_seconds(figures: DataFrame) -> DataFrame:
+    return figures.withColumn("window_end", F.unix_seconds("window_end"))
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops repeats only after its shuffle, where a hot id would swamp one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
 
 
 class DistinctEstimateLog(_ExactWindows):
@@ -104,6 +190,8 @@ class DistinctEstimateLog(_ExactWindows):
     the late arrivals again.
     """
 
+    _FIGURES = "n_users", "estimation"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -117,33 +205,22 @@ class DistinctEstimateLog(_ExactWindows):
         self.log = CsvLog(spark, f"{folder}/log", schema)
         self._estimator = estimator
 
-    def result(self) -> DataFrame:
-        if not self.n_late:
-            return super().result()
-        late = self._windows.attendance(self.late.read_all(), self._time)
-        touched = late.select("window_end").distinct()
-        users = per_user(lookup(self._state.read_all(), touched, "window_end", "semi").union(late))
-        others = super().result().toDF("window_end", "n_users", "estimation")
-        others = others.withColumn("window_end", F.unix_seconds("window_end"))
-        return self._filled(self._figures(users).union(others.join(touched, "window_end", "anti")))
-
-    def _log_rows(self, users: DataFrame, after: int | None, through: int | None) -> DataFrame:
-        figures = self._figures(users)
-        if after is not None:
-            start = self.spark.range(after, after + 1).selectExpr("id", "null", "null")
-            figures = figures.union(start)
-        return self._filled(figures, through).where("Estimation IS NOT NULL")
-
-    def _figures(self, users: DataFrame) -> DataFrame:
+    def _figures(self, users: DataFrame, attendance: DataFrame) -> DataFrame:
         return self._estimator.estimate(users, "window_end", F.count("*").alias("n_users"))
 
-    def _filled(self, figures: DataFrame, through: int | None = None) -> DataFrame:
-        return with_end_time(self._windows.fill_gaps(figures, through)).toDF(*self.log.schema.names)
+    def _log_rows(self, figures: DataFrame, after: int | None, through: int | None) -> DataFrame:
+        if after is not None:
+            start = self.spark.range(after, after + 1, numPartitions=1)
+            figures = figures.union(start.selectExpr("id", "null", "null"))
+        filled = with_end_time(self._windows.fill_gaps(figures, through))
+        return filled.where(F.isnotnull("estimation")).toDF(*self.log.schema.names)
 
 
 class SenderTimeDistinct(_ExactWindows):
     """Count arrivals and distinct users exactly in windows of `sent_at`."""
 
+    _FIGURES = "n_arrivals", "n_users"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -155,8 +232,13 @@ class SenderTimeDistinct(_ExactWindows):
         schema = "window_end timestamp, n_arrivals long, n_users long"
         self.log = VersionedTable(spark, f"{folder}/log", schema)
 
-    def _log_rows(self, users: DataFrame, after: int | None, through: int | None) -> DataFrame:
-        return with_end_time(window_counts(users))
+    def _figures(self, users: DataFrame, attendance: DataFrame) -> DataFrame:
+        ones = users.selectExpr("window_end", "0 AS n_arrivals", "1 AS n_users")
+        ones = ones.union(attendance.selectExpr("window_end", "1", "0"))
+        return ones.groupBy("window_end").agg(*(F.sum(name).alias(name) for name in self._FIGURES))
+
+    def _log_rows(self, figures: DataFrame, after: int | None, through: int | None) -> DataFrame:
+        return with_end_time(figures)
 
 
 class DistinctSketch(BatchwiseJob):

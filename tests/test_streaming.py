@@ -18,9 +18,11 @@ from footfall.plans import sketches, sketches_sql, streams, streams_sql
 from footfall.session import ROCKSDB_STATE
 from footfall.sources.schemas import TABLES
 from footfall.sources.tables import read_table, read_tables
-from footfall.streaming import aggregates, arrivals, membership, windows
+from footfall.streaming import aggregates, arrivals, membership, pairs, windows
 from footfall.streaming.base import BatchwiseJob
+from footfall.streaming.chain import ChainedJob
 from footfall.streaming.receiver import ReceiverLog
+from footfall.streaming.sessions import UserSessions
 from footfall.streaming.sources import as_lines, file_stream
 from tests.odd_rows import NEW_YEAR
 from tests.support import (
@@ -77,7 +79,7 @@ def interrupted(spark, odd_dir, tmp_path):
                     assert "simulated crash" in str(error)
                     n_crashes += 1
                 else:
-                    assert n_crashes or not isinstance(job, BatchwiseJob)
+                    assert n_crashes or not isinstance(job, BatchwiseJob | ChainedJob)
                     return job
 
     return run
@@ -257,9 +259,10 @@ def test_rating_answers(spark, interrupted, odd_dir):
     [
         (aggregates.TopBusinesses, "reviews", streams_sql.STREAM_TOP_BUSINESSES),
         (aggregates.LatestRatingMeans, "ratings", streams_sql.STREAM_LATEST_RATING_MEANS),
-        (aggregates.FrequentPairs, "visits", streams_sql.STREAM_FREQUENT_PAIRS),
+        (pairs.FrequentPairs, "visits", streams_sql.STREAM_FREQUENT_PAIRS),
+        (UserSessions, "arrivals", streams_sql.STREAM_USER_SESSIONS),
     ],
-    ids=["top businesses", "latest rating means", "frequent pairs"],
+    ids=["top businesses", "latest rating means", "frequent pairs", "sessions"],
 )
 def test_running_tables(interrupted, odd_dir, make_job, name, sql):
     assert_same_rows(interrupted(make_job, name).result(), run_sql(sql, odd_dir))
