@@ -30,9 +30,13 @@ JOBS: dict[str, Callable] = {
     "similar-businesses": ratings.similar_businesses,
     "refresh-similar": refresh.refresh_similar,
     "predict": ratings.predict,
+    "predict-learned": ratings.predict_learned,
+    "backtest": ratings.backtest,
     "fold-in": refresh.fold_in_ratings,
     "betweenness": graph.betweenness,
     "communities": graph.communities,
+    "blocks": graph.blocks,
+    "markets": graph.markets,
     "follow": streams.follow,
     "query": run_query,
 }

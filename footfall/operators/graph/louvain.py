@@ -102,7 +102,7 @@ def _settle(
     state, going = materialize(state), []
     while not going or not bars.is_empty():
         own_links, own_state = (
-            bars.attach(rows, "component", "left_semi") if going else rows for rows in (links, state)
+            bars.attach(rows, "component", "semi") if going else rows for rows in (links, state)
         )
         with scratch_scope(links.sparkSession) as keep:
             moves = materialize(_best_moves(own_links, own_state, worth))

@@ -149,6 +149,7 @@ class PathTable:
         ends, alive = parts.ends[:, link], np.flatnonzero(parts.is_alive)
         sizes = parts.size[parts.label[ends]]
         graph = Subgraph(*parts.ends[:, alive], len(parts.label))
+        in_other_block = self._block != self._block[self._ends[0, link]]
         for end, n_lost in zip(ends, sizes[::-1]):
             (levels,) = graph.searches(np.array([end]))
             flows = np.zeros(len(alive))
@@ -159,7 +160,7 @@ class PathTable:
             for distance, level in enumerate(levels, start=1):
                 depth[level.vertex] = distance
             depth = depth[self._vertex]
-            places = np.flatnonzero((depth >= 0) & (self._block != self._block[self._ends[0, link]]))
+            places = np.flatnonzero((depth >= 0) & in_other_block)
             places = places[np.argsort(depth[places], kind="stable")]
             self._weight[places[np.unique(self._block[places], return_index=True)[1]]] -= n_lost
         return float(self._is_first_shard * sizes.prod()), self._is_first_shard * change

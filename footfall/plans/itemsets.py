@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import itemsets as jobs
 from footfall.operators import baskets, itemsets
-from footfall.operators.cleaning import PAIR
+from footfall.operators.cleaning import PAIR, without_nulls
 from footfall.operators.joins import lookup, union_all
-from footfall.operators.overlap import in_id_order
+from footfall.operators.overlap import Sets, in_id_order
+from footfall.operators.sequences import frequent_sequences
 from footfall.plans import inputs
 from footfall.sources.tables import export_csv, read_table
-from footfall.workspace import scratch_path
+from footfall.workspace import materialize, scratch_path
 
 
 def distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,14 @@ def basket_recommendations(
     return jobs.recommend_by_rules(spark, support, confidence, *paths, multi_line=True)
 
 
+def frequent_review_sequences(spark: SparkSession, data_dir: str, support: int = 10) -> DataFrame:
+    """The orders in which many users first review businesses, and how sure each last step is."""
+    reviews = without_nulls(read_table(spark, data_dir, "reviews"), *PAIR, "reviewed_at")
+    firsts = reviews.groupBy("business_id", "user_id").agg(F.unix_micros(F.min("reviewed_at")))
+    found = frequent_sequences(Sets(materialize(firsts.toDF("key", "member", "value"))), support)
+    return found.selectExpr("items business_ids", "size(items) n_steps", "support", "confidence")
+
+
 def _report_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return export_csv(spark, data_dir, "visits"), scratch_path(spark, "itemsets")
 

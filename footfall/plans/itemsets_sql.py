@@ -148,3 +148,22 @@ FROM (
     SELECT *, unnest(generate_series(1, (n_members + 99) // 100)) AS page_no FROM ({VISIT_BASKETS})
 )
 """
+
+FREQUENT_REVIEW_SEQUENCES = """
+WITH RECURSIVE firsts AS (
+    SELECT user_id, business_id, min(reviewed_at) AS time FROM reviews
+    WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND reviewed_at IS NOT NULL GROUP BY ALL
+),
+followed AS (
+    SELECT [business_id] AS business_ids, user_id, time,
+           count(*) OVER (PARTITION BY business_id) AS support, 0::BIGINT AS support_before
+    FROM firsts QUALIFY support >= 10
+    UNION ALL
+    SELECT list_append(business_ids, business_id), user_id, firsts.time,
+           count(*) OVER (PARTITION BY business_ids, business_id) AS n, support
+    FROM followed JOIN firsts USING (user_id) WHERE firsts.time > followed.time QUALIFY n >= 10
+)
+SELECT DISTINCT business_ids, len(business_ids)::INT AS n_steps, support,
+       support / support_before AS confidence
+FROM followed WHERE len(business_ids) > 1
+"""

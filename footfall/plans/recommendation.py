@@ -12,11 +12,13 @@ from footfall.operators.baskets import BUSINESS_PAIR
 from footfall.operators.cleaning import standing_ratings, valid_ratings
 from footfall.operators.factorization import FactorModel, RatingMatrix, search_parameters
 from footfall.operators.overlap import in_id_order
-from footfall.session import concurrently
+from footfall.session import apply_defaults, concurrently
 from footfall.sources import files
 from footfall.sources.tables import export_csv, export_json, export_lines, read_table, read_tables
 from footfall.workspace import materialize, scratch_path
 
+_EXPORT_LAYOUT = {"multi_line": True, "numbered": True}
+
 
 def predict_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the prediction job with a factor model. Pairs with an unknown id get no row."""
@@ -53,6 +55,12 @@ def predict_hybrid_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictors.hybrid_blend(_requests(spark, data_dir), *_evidence(spark, data_dir))
 
 
+def predict_learned_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that learns one model of ratings and catalog, and predicts every test pair."""
+    paths = *_exports(spark, data_dir, with_catalog=True), scratch_path(spark, "hybrid")
+    return jobs.predict_learned(spark, *paths, **_EXPORT_LAYOUT)
+
+
 def pair_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is known about each test pair: means, catalog stars, and whether it is a cold start."""
     requests = _requests(spark, data_dir)
@@ -144,6 +152,12 @@ def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_parameters(*read_tables(spark, data_dir, "ratings", "test_pairs"))
 
 
+def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that predicts each year's reviews from earlier years, and return its errors."""
+    apply_defaults(spark)
+    return jobs.backtest(spark, f"{data_dir}/reviews.parquet", scratch_path(spark, "backtest"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_pairs").drop("stars")
 
@@ -157,10 +171,14 @@ def _standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_prediction_job(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
+    paths = _exports(spark, data_dir, with_catalog=case in jobs.CASES_WITH_CATALOG)
+    return jobs.predict(spark, *paths, case, scratch_path(spark, "predictions"), **_EXPORT_LAYOUT)
+
+
+def _exports(spark: SparkSession, data_dir: str, with_catalog: bool) -> tuple[str, str, str]:
+    """The folders of the training, catalog and test files."""
     exports = [partial(export_csv, spark, data_dir, name) for name in ("ratings", "test_pairs")]
-    if case in jobs.CASES_WITH_CATALOG:
+    if with_catalog:
         exports.append(partial(export_json, spark, data_dir, "businesses"))
     training, test, catalog = [*concurrently(spark, exports), ""][:3]
-    output = scratch_path(spark, "predictions")
-    layout = {"multi_line": True, "numbered": True}
-    return jobs.predict(spark, training, catalog, test, case, output, **layout)
+    return training, catalog, test

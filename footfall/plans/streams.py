@@ -101,13 +101,14 @@ def stream_frequent_pairs(spark: SparkSession, data_dir: str, support: int = 10)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, pause: int = 300) -> DataFrame:
-    """Each user's sessions by the sender's clock, kept right as late arrivals extend or join them."""
+    """Each user's sessions by the sender's clock, which late arrivals may extend or join."""
     job = UserSessions(spark, _folder(spark), pause, _audience(spark, data_dir))
     return job.catch_up(_arrivals(spark, data_dir)).result()
 
 
 def _audience(spark: SparkSession, data_dir: str) -> int:
-    return read_table(spark, data_dir, "arrivals").agg(F.approx_count_distinct("user_id")).first()[0]
+    users = read_table(spark, data_dir, "arrivals").agg(F.approx_count_distinct("user_id"))
+    return users.first()[0]
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

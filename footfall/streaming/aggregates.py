@@ -73,7 +73,7 @@ class LatestRatingMeans(ChainedJob):
     """Each business's mean over its users' last ratings, by `line_no` and not by delivery.
 
     One stage keeps the standing ratings and tells which came and went, and the next adds that to
-    the businesses' totals. The first is laid out for `expected_ratings` pairs, but takes any number.
+    the businesses' totals. The first is laid out for `expected_ratings`, but takes any number.
     """
 
     def __init__(self, spark: SparkSession, folder: str, expected_ratings: int = 10_000_000):
@@ -87,15 +87,16 @@ class LatestRatingMeans(ChainedJob):
             return rows.groupBy("business_id").agg(*sums)
 
         def differences(changes: DataFrame) -> DataFrame:
-            return totals(changes.selectExpr("*", "change AS n_raters", "change * stars AS star_sum"))
+            return totals(changes.selectExpr("*", "change n_raters", "change * stars star_sum"))
 
         def means(changed: DataFrame) -> DataFrame:
             return changed.withColumn("mean_stars", F.expr("star_sum / n_raters"))
 
-        counted = "business_id string, n_raters long"
+        logged = "business_id string, n_raters long, star_sum double"
+        shown = "business_id string, n_raters long, mean_stars double"
         stages = [
-            Stage(spark, f"{folder}/standing", f"{counted}, star_sum double", standing, differences),
-            Stage(spark, f"{folder}/result", f"{counted}, mean_stars double", totals, means, PAIR[1:]),
+            Stage(spark, f"{folder}/standing", logged, standing, differences),
+            Stage(spark, f"{folder}/result", shown, totals, means, ["business_id"]),
         ]
         super().__init__(spark, folder, stages)
 

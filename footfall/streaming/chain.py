@@ -85,7 +85,8 @@ class ChainedJob(StreamJob):
         self.stages = stages
 
     def start(self, stream: DataFrame, interval: str = "10 seconds") -> RunningChain:
-        return RunningChain(self.stages, self._checkpointed(stream).trigger(processingTime=interval))
+        first = self._checkpointed(stream).trigger(processingTime=interval)
+        return RunningChain(self.stages, first)
 
     def catch_up(self, stream: DataFrame) -> Self:
         running = RunningChain(self.stages, self._checkpointed(stream).trigger(availableNow=True))

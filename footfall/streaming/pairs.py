@@ -62,7 +62,7 @@ class FrequentPairs(ChainedJob):
 
 
 def _with_totals(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a stream, and beside them each key's `total` of all rows whose `counts` is set."""
+    """The rows of a stream, and each key's `total` of all rows so far whose `counts` is set."""
     totals = rows.where("counts").groupBy(key).agg(F.count("*").alias("total"))
     return rows.unionByName(totals, allowMissingColumns=True)
 
@@ -77,7 +77,7 @@ def _numbered(batch: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def _gains(visits: DataFrame) -> DataFrame:
-    """A row for each basket and pair with a counter, as soon as both visits and the counter exist."""
+    """A row for each basket and pair with a counter, once both visits and the counter exist."""
     opening = _open_pairs(visits.where("NOT is_held"))
     counters = both_ways(opening.dropDuplicates(), *BUSINESS_PAIR).toDF("held", "business_id")
     held = visits.where("is_held").select("user_id", F.col("business_id").alias("held"), _lanes())
@@ -92,9 +92,9 @@ def _gains(visits: DataFrame) -> DataFrame:
 
 def _open_pairs(visits: DataFrame) -> DataFrame:
     """In lane 0 a basket's first visits meet all its visits; the later ones meet in the others."""
-    later = visits.where("in_long")
-    left = visits.where("NOT in_long").withColumn("lane", F.lit(0)).union(later.select("*", _lanes()))
-    right = visits.withColumn("lane", F.lit(0)).union(later.withColumn("lane", _lane("business_id")))
+    in_first_lane, later = visits.withColumn("lane", F.lit(0)), visits.where("in_long")
+    left = in_first_lane.where("NOT in_long").union(later.select("*", _lanes()))
+    right = in_first_lane.union(later.select("*", _lane("business_id")))
     on = ["user_id", "lane"]
     met = suffixed(left, "a", keep=on).join(suffixed(right, "b", keep=on), on)
     once = met.where("in_long_a != in_long_b OR business_id_a < business_id_b")

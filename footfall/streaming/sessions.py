@@ -1,5 +1,7 @@
 """Each user's sessions by the sender's clock, kept right however late an arrival comes."""
 
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ class UserSessions(BatchwiseJob):
             "user_id", at.alias("start"), at.alias("end"), F.lit(1).cast("long").alias("n")
         )
         n_pages = page_count(self.spark, self.folder, self._expected_users)
-        return keyed_changes(alone, ["user_id"], alone.columns, lambda s: _joined(s, pause), n_pages)
+        return keyed_changes(alone, ["user_id"], alone.columns, partial(_joined, pause), n_pages)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         """A session whose start is gone is overwritten by a row without arrivals."""
@@ -50,9 +52,10 @@ class UserSessions(BatchwiseJob):
         self._table.upsert(rows.toDF(*_SESSION, "session_end", "n_arrivals"), batch_id)
 
 
-def _joined(sessions: pd.DataFrame, pause: int) -> pd.DataFrame:
+def _joined(pause: int, sessions: pd.DataFrame) -> pd.DataFrame:
     sessions = sessions.sort_values([*KEY, "start"])
     reach = sessions.groupby(KEY)["end"].cummax().shift(fill_value=0)
     opens = ~sessions.duplicated(KEY) | (sessions["start"] - reach > pause)
     joined = sessions.groupby(opens.cumsum())
-    return sessions[opens].assign(end=joined["end"].max().to_numpy(), n=joined["n"].sum().to_numpy())
+    end, n = joined["end"].max().to_numpy(), joined["n"].sum().to_numpy()
+    return sessions[opens].assign(end=end, n=n)

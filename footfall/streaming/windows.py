@@ -75,7 +75,7 @@ class _ExactWindows(IntervalLogJob):
 
     @abstractmethod
     def _figures(self, users: DataFrame, attendance: DataFrame) -> DataFrame:
-        """`window_end` and the `_FIGURES`, from each window's distinct users and all its arrivals."""
+        """`window_end` and the `_FIGURES`, from the windows' distinct users and all arrivals."""
 
     @abstractmethod
     def _log_rows(self, figures: DataFrame, after: int | None, through: int | None) -> DataFrame:
@@ -114,16 +114,19 @@ class _ExactWindows(IntervalLogJob):
         windows = windows.where(_after(before, F.col("window_end"))).groupBy("window_end")
         windows = windows.agg(*(F.max(name).alias(name) for name in changed.columns[1:]))
         part = F.floor(F.unix_seconds(self._time) / ARCHIVE_SECONDS)
-        writes = {self._state: windows, self.archive: arrivals.where(self._counts).withColumn("part", part)}
+        archived = arrivals.where(self._counts).withColumn("part", part)
+        rows = {self._state: windows, self.archive: archived}
         if notes["n_late"] > before.get("n_late", 0):
-            writes[self.late] = arrivals.where(is_late)
-        concurrently(self.spark, [partial(t.write, rows, batch_id, notes) for t, rows in writes.items()])
+            rows[self.late] = arrivals.where(is_late)
+        concurrently(self.spark, [partial(to.write, rows[to], batch_id, notes) for to in rows])
 
         closing = self._complete(batch_id, ~_after(notes, F.col("window_end")))
         logged = self._log_rows(closing, _last_logged(before), notes["closed_through"])
         self.log.write(logged, batch_id)
 
-    def _notes(self, arrivals: DataFrame, before: dict, is_overtaken: Column, is_late: Column) -> dict:
+    def _notes(
+        self, arrivals: DataFrame, before: dict, is_overtaken: Column, is_late: Column
+    ) -> dict:
         """The clock and the counters after a batch; nothing if the batch only evicts state."""
         timely = F.when(self._counts & ~is_overtaken, F.unix_seconds(self._time))
         counted = {"n_late": is_late, "n_overtaken": is_overtaken, "n_ahead": self._is_ahead}

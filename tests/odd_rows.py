@@ -115,6 +115,11 @@ def _reviews(rng: random.Random) -> list[tuple]:
     edges = [NEW_YEAR, datetime(2018, 1, 1, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC)]
     times = [*edges, *(edge - timedelta(microseconds=1) for edge in edges), None]
     rows = [(n, _user(rng), _business(rng), _stars(rng), rng.choice(times)) for n in range(400)]
+    # Some users take one tour, most of them in the same order and some two stops at once.
+    for user in USERS[:16]:
+        days = [0, rng.choice([1] * 9 + [5]), 2, rng.choice([3] * 9 + [2])]
+        stops = zip(["tour-1", "tour-0", "tour-2", "tour-😀"], days)
+        rows += [(len(rows), user, b, _stars(rng), NEW_YEAR + timedelta(d)) for b, d in stops]
     return rows + rows[:20]
 
 

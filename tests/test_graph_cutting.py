@@ -45,7 +45,7 @@ def test_the_shares_of_the_shards_add_up_in_any_order_of_cuts(links):
 
 
 def test_a_cut_touches_only_the_affected_roots_of_one_block(monkeypatch):
-    """A hundred pentagons in a chain. In its own pentagon, the root opposite a link never uses it."""
+    """A hundred pentagons in a chain. In each, the root opposite a link never uses it."""
     links = [sorted((4 * n + i, 4 * n + (i + 1) % 5)) for n in range(100) for i in range(5)]
     table, mended = PathTable(*np.array(links).T), []
     table.search()
@@ -81,8 +81,8 @@ def test_a_planner_makes_the_true_cuts_whatever_it_guessed(monkeypatch, trusted_
     links = sorted(set(clustered(12, seed=5)))
     (largest, *_) = sorted(brute_force.components(links), key=len, reverse=True)
     links = [(*link, True, 1, 1) for link in links if link[0] in largest]
-    piece = arrow_table("src string, dst string, alive boolean, degree_src int, degree_dst int", links)
-    planner = sharded._Planner(piece, Limits(links=0))
+    schema = "src string, dst string, alive boolean, degree_src int, degree_dst int"
+    planner = sharded._Planner(arrow_table(schema, links), Limits(links=0))
     shards = [PathTable(*planner.ledger.parts.ends) for _ in range(2)]
     while planner.ledger.is_open.any():
         reports = [
@@ -140,7 +140,8 @@ def test_a_power_law_graph_settles_in_a_few_dozen_sweeps():
 
 def test_markets_are_connected_have_both_kinds_and_score_well(spark, odd_dir):
     for folder, least in ((odd_dir, 0.3), (data_dir("sf0.01"), 0.7)):
-        links = [(("user", u), ("business", b)) for u, b, _ in rows_of(run_sql(DISTINCT_VISITS, folder))]
+        visits = rows_of(run_sql(DISTINCT_VISITS, folder))
+        links = [(("user", user), ("business", business)) for user, business, _ in visits]
         rows = rows_of(queries.market_segments(spark, folder))
         segment, m = {row[:2]: row[2] for row in rows}, len(links)
         inner = [(a, b) for a, b in links if segment[a] == segment[b]]

@@ -197,6 +197,29 @@ def test_communities(run, two_triangles, out):
     assert written_lines(out) == ["'a', 'b', 'c'", "'d', 'e', 'f'"]
 
 
+def test_blocks(run, two_triangles, out):
+    run("blocks", two_triangles, out)
+    members, bridges, cut_users = (
+        rows_of(pq.read_table(out / name)) for name in ("members", "bridges", "cut_users")
+    )
+    assert ["".join(map(str, row)) for row in members] == [
+        *("aba330a", "abb330a", "abc333c"),
+        *("cdc212c", "cdd212d"),
+        *("ded333d", "dee330e", "def330e"),
+    ]
+    assert (bridges, cut_users) == ([("c", "d", 3, 3)], [("c", 2, 2), ("d", 2, 2)])
+
+
+def test_markets_from_files_with_headers_of_their_own(run, file_of, tmp_path, out):
+    file_of("in/one.csv", ["who,where", "a,a", "a,p", "who,where", "b,a", "b,p", "b,q"])
+    file_of("in/two.csv", ["visitor,shop", "c,q", "c,r", "d,q", "d,r", "d,r"])
+    run("markets", tmp_path / "in", out)
+    members = {"user": zip("abcd", "aacc"), "business": zip("apqr", "aacc")}
+    modularity = 8 / 9 - (5 * 4 + 4 * 5) / 81
+    expected = [(kind, *member, 2, 2, modularity) for kind in members for member in members[kind]]
+    assert_same_rows(pq.read_table(out), expected)
+
+
 def test_following_csv_files(run, file_of, out, tmp_path):
     rows = ["seq,received_at,sent_at,user_id", "1,2020-01-01 00:00:01.000000,,a"]
     file_of("feed/first.csv", rows)

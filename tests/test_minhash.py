@@ -88,7 +88,7 @@ def test_the_audit_counts_every_overlapping_pair(spark, folder, signatures, over
 
 
 def beside_a_bot(spark, n_pairs: int, n_bots: int) -> Sets:
-    """Pairs of sets with a similarity of exactly one half, whose common members include the bots."""
+    """Pairs of sets with a similarity of exactly one half, to which the bots contribute."""
     common, own = "string(id div 2)", f"transform(sequence(0, {n_bots // 2}), n -> id || '.' || n)"
     bots = f"transform(sequence(1, {n_bots}), n -> 'bot' || n)"
     members = f"explode(concat(array({common}), {own}, {bots})) AS member"

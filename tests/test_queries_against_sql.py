@@ -34,6 +34,7 @@ WITH_ROUTES_FOR_HOT_KEYS = [
     "predict_item_cf",
     "predict_hybrid_blend",
     "covisit_edges",
+    "friend_suggestions",
     "window_distinct_backfill",
 ]
 

@@ -41,8 +41,9 @@ def test_the_first_line_of_each_file_can_be_its_header(spark, tmp_path, configur
     (tmp_path / "a.csv").write_text("who,where,how\nu,item,1\nwho,where,how\nv,b,2\nv,b,2")
     (tmp_path / "b.csv").write_text("u,item\nw,c,3")
     for read in (files.read_visits, files.read_ratings):
-        rows = read(spark, str(tmp_path), headers=files.ANY_HEADERS).select("user_id", "business_id")
-        assert_same_rows(rows, [("u", "item"), ("v", "b"), ("v", "b"), ("w", "c")])
+        rows = read(spark, str(tmp_path), headers=files.ANY_HEADERS)
+        expected = [("u", "item"), ("v", "b"), ("v", "b"), ("w", "c")]
+        assert_same_rows(rows.select("user_id", "business_id"), expected)
 
 
 def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, configure):

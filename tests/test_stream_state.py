@@ -79,7 +79,7 @@ def test_window_state_stays_flat_and_a_late_row_rereads_only_its_own_hour(spark,
     query = job.start(feed.stream, "100 milliseconds")
     query.processAllAvailable()
     query.stop()
-    held = [sum(s.numRowsTotal for s in progress.stateOperators) for progress in query.recentProgress]
+    held = [sum(s.numRowsTotal for s in batch.stateOperators) for batch in query.recentProgress]
     assert held[1] == held[2] == held[3] < 1.2 * held[0] and held[4] < 0.2 * held[0]
 
     # Deliberately corrupted for the test: reading any later hour would fail.

@@ -1,6 +1,8 @@
 """Queries on inputs small enough for their results to be worked out by hand."""
 
+import math
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 
@@ -93,3 +95,104 @@ def test_bucket_members_are_the_buckets_unfolded(spark, odd_dir):
     expected = [(band, ids[0], member, n) for band, ids, n in buckets for member in ids]
     assert expected
     assert_same_rows(similarity.lsh_bucket_members(spark, odd_dir), expected)
+
+
+def rated(text: str) -> list[tuple]:
+    """Rows from words like `xa5`: the user x gives the business a five stars."""
+    return [(n, user, shop, float(stars)) for n, (user, shop, stars) in enumerate(text.split())]
+
+
+@pytest.fixture(scope="module")
+def few_ratings(tmp_path_factory):
+    """The means are 3 for a, 2 for b, 1.5 for x, 2.5 for y and 5 for z. Only a and c are listed."""
+    return write_tables(
+        tmp_path_factory.mktemp("few"),
+        ratings=rated("xa1 xb2 ya3 yb2 za5"),
+        test_pairs=rated("zb4 zb1 na4 xc5 nd2") + [(9, "x", "a", None)],
+        businesses=[(0, "a", None, None, 5.0, 10), (1, "c", None, None, 2.0, 5)],
+    )
+
+
+def test_neighbourhoods_keep_a_tie_in_id_order_and_a_negative_weight(spark, tmp_path):
+    """The businesses a and b are rated alike, d in reverse, and c correlates with a by 0.5."""
+    ratings = rated("xa1 ya2 za3 xb1 yb2 zb3 xc1 yc3 zc2 xd3 yd2 zd1")
+    found = recommendation.business_neighbourhoods(spark, write_tables(tmp_path, ratings=ratings))
+    best = {"a": "b1 c.5", "b": "a1 c.5", "c": "a.5 b.5", "d": "c-.5 a-1"}
+    expected = [
+        (shop, place, entry[0], float(entry[1:]), 3)
+        for shop, entries in best.items()
+        for place, entry in enumerate(entries.split(), start=1)
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_errors_by_segment(spark, few_ratings):
+    """The predictions are 2, 2, 3, 2 and 4, so the errors are 2, 1, 1, 3 and 2."""
+    expected = [("warm", 2, 2.5**0.5), ("cold_user", 1, 1.0), ("cold_business", 1, 3.0)]
+    expected += [("cold_both", 1, 2.0), ("all", 5, (19 / 5) ** 0.5)]
+    assert_same_rows(recommendation.baseline_rmse_by_segment(spark, few_ratings), expected)
+
+
+def test_the_leaderboard(spark, few_ratings):
+    """For z and b nothing correlates: user-based gives 4, item-based 4.5 and the hybrids 5."""
+    squared_errors = {
+        "catalog_first": 4 + 1 + 1 + 9 + 4,
+        "mean_first": 4 + 1 + 1 + 9 + 4,
+        "user_cf": 0 + 9 + 0 + 1 + 4,
+        "item_cf": 0.25 + 12.25 + 0 + 1 + 4,
+        "hybrid_blend": 1 + 16 + 1 + 9 + 4,
+        "hybrid_switch": 1 + 16 + 1 + 9 + 4,
+    }
+    places = zip(squared_errors.items(), (3, 4, 1, 2, 5, 6))
+    expected = [(f"predict_{name}", 5, (total / 5) ** 0.5, n) for (name, total), n in places]
+    assert_same_rows(recommendation.predictor_leaderboard(spark, few_ratings), expected)
+
+
+def test_pair_context(spark, few_ratings):
+    found = recommendation.pair_context(spark, few_ratings).where("line_no BETWEEN 1 AND 3")
+    expected = [(1, "z", "b", 5.0, 2.0, None, True, True)]
+    expected += [(2, "n", "a", None, 3.0, 5.0, False, True)]
+    assert_same_rows(found, [*expected, (3, "x", "c", 1.5, None, 2.0, True, False)])
+
+
+def test_ranking_quality(spark, tmp_path):
+    """The user z likes c and the unknown q. The neighbours offer c alone, popularity b and c."""
+    ratings = rated("xa1 ya2 za5 xc1 yc2 ub3 vb3 wb3")
+    folder = write_tables(tmp_path, ratings=ratings, test_pairs=rated("zc4 zq5 zb3 xa5"))
+    second = 1 / math.log2(3)
+    expected = [("neighbours", 1, 1, 0.2, 0.5, 1 / (1 + second))]
+    expected += [("popular", 1, 1, 0.2, 0.5, second / (1 + second))]
+    assert_same_rows(recommendation.recommendation_ranking_quality(spark, folder), expected)
+
+
+def dated(**years: str) -> list[tuple]:
+    rows = [(*row[1:], int(year[1:])) for year, text in years.items() for row in rated(text)]
+    return [(n, *row, datetime(year, 1, 1, tzinfo=UTC)) for n, (*row, year) in enumerate(rows)]
+
+
+def test_user_review_stats(spark, tmp_path):
+    rows = dated(y2018="xa1 xa2", y2019="xb3") + [(7, "y", *[None] * 3), (8, None, "a", 5.0, None)]
+    found = reviews.user_review_stats(spark, write_tables(tmp_path, reviews=rows))
+    assert_same_rows(found, [("x", 3, 2, 2, 2.0), ("y", 1, 0, 0, None)])
+
+
+def test_a_backtest_sees_earlier_years_only(spark, tmp_path):
+    """In 2017, a and b correlate by 1, as x's later review of a stands. So z gets b right."""
+    rows = dated(y2016="xa5 xa1 xb1 ya2 yb3 za4", y2017="zb4 nc2", y2019="nb5")
+    folder = write_tables(tmp_path, reviews=[*rows, (99, "x", "a", None, rows[0][-1])])
+    expected = [(2017, "business_mean", 6, 2, 1, 2.0), (2017, "item_cf", 6, 2, 1, 2**0.5)]
+    expected += [(2019, "business_mean", 8, 1, 1, 5 - 8 / 3), (2019, "item_cf", 8, 1, 1, 0.5)]
+    assert_same_rows(recommendation.rating_backtest(spark, folder), expected)
+
+
+def test_sequences_go_by_first_reviews_and_ties_give_no_order(spark, tmp_path):
+    rows = dated(y2010="xa1 ya1 za1 zb1", y2011="xb1 yb1", y2012="xc1 yc1 zc1 xa1 wa1")
+    found = itemsets.frequent_review_sequences(spark, write_tables(tmp_path, reviews=rows), 2)
+    expected = [("ab", 2, 2 / 4), ("ac", 3, 3 / 4), ("bc", 3, 1.0), ("abc", 2, 1.0)]
+    assert_same_rows(found, [(list(ids), len(ids), *figures) for ids, *figures in expected])
+
+
+def test_friend_suggestions(spark, two_triangles):
+    found = graph.friend_suggestions(spark, two_triangles, k=1)
+    expected = [(user, 1, other, 1, 1 / math.log(3)) for user, other in zip("abcdef", "ddeacc")]
+    assert_same_rows(found, expected)
