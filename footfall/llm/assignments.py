@@ -38,7 +38,8 @@ _TERM = re.compile(
 )
 # The rest of a line of configuration. What opens or ends like a call or a list is none.
 _SETTING = re.compile(
-    r"""[ \t]*+(?![(\[{])(?P<setting>[^\s"'`]++)(?<![,;(){\[\]])(?=[ \t\r]*+(?:$|\#))""", re.MULTILINE
+    r"""[ \t]*+(?![(\[{])(?P<setting>[^\s"'`]++)(?<![,;(){\[\]])(?=[ \t\r]*+(?:$|\#))""",
+    re.MULTILINE,
 )
 _BLOCK = re.compile(r"[ \t]*+[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++)(.++(?:\n++(?P=indent).++)*+)")
 _OPENING = re.compile(r"""[ \t]*+\(\s*+(?=[bfru]{0,2}["'])""")

@@ -134,7 +134,7 @@ class BinaryIndex:
                 if len(rotations) < n_codes:
                     rotations.append(learn_projection(sample - centre, random))
                     codes = cls(centre, rotations[-1], bits).codes
-                    differences.append(np.vstack([codes(second) for second in seconds] ^ codes(first)))
+                    differences.append(np.vstack([codes(first) ^ codes(near) for near in seconds]))
                 index = cls(centre, np.hstack(rotations[:n_codes]), bits)
                 is_found |= (index.substrings(differences[n_codes - 1]) == 0).any(axis=1)
                 if is_found.reshape(2, -1).mean(axis=1).min() >= recall:

@@ -1,4 +1,4 @@
-"""Each operator applied to a folder with the tables `documents`, `embeddings` and `labels`."""
+"""Each operator applied to a folder with `documents`, `embeddings`, `labels`, `conversations`."""
 
 import os
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import sentence_pieces
+from footfall.llm.conversations import conversation_pieces
 from footfall.llm.cross_polytope import nearest_neighbours
 from footfall.llm.embedding_dedup import near_duplicate_vectors
 from footfall.llm.jaccard_join import near_duplicate_groups
@@ -28,6 +29,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=16, loss_tokens=3584)
 # The least quality score of a document that is predicted to be good.
 GOOD_SCORE = 0.3
 # The weights that the sources take in turn, in the order of their names.
@@ -42,6 +44,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*layout, "loss_tokens")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations' pieces with their places in sequences, and loss on the assistant only."""
+    turns, vocabulary = read_table(spark, data_dir, "conversations"), _vocabulary(WORD_VOCABULARY)
+    pieces = conversation_pieces(turns, vocabulary, END_OF_DOCUMENT, CONVERSATION_LIMITS)
+    return place_pieces(pieces, CONVERSATION_LIMITS)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -113,7 +122,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's group, where links need equal labels and a cosine of 0.98."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98, group_col="label")
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, 0.98, group_col="label")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +212,5 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _vocabulary(name: str, folder: str | None) -> str:
+def _vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -39,7 +39,8 @@ def tokenize(
     For instruction data, the ids of `prompt_col` come first. The result then has a `loss_mask` too,
     with one byte per id: 0 in the prompt and 1 after it.
 
-    Every row gives one row, repeated ones too. A null text is empty and has only `end_id`.
+    Every row gives one row, repeated ones too. A null text is empty and has only `end_id`. An
+    empty table gives no rows, and the new columns replace kept ones of the same name.
     """
     encoder = PerWorker(docs.sparkSession, _build_encoder, Path(tokenizer_path).read_bytes())
     end = end_id.to_bytes(ID_BYTES, "little")

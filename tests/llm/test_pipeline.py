@@ -62,7 +62,8 @@ def test_a_cut_does_not_let_a_secret_into_the_sequences(spark):
     rng = random.Random(2)
     ends_in_name, ends_in_value = (prose(rng, 60) + end for end in (' pwd = "', ' pwd = "é9#same'))
     values = ["hunter2!", "Tr0ub4dor&3", "-left-77", "+right+88"]
-    texts = [f'{n} {(ends_in_name, ends_in_value)[n // 2]}{v}" own {n}' for n, v in enumerate(values)]
+    shared = [ends_in_name] * 2 + [ends_in_value] * 2
+    texts = [f'{n} {shared[n]}{value}" own {n}' for n, value in enumerate(values)]
     docs = corpus(spark, [(n, text, "aa") for n, text in enumerate(texts)])
     for _, stage in STAGES[2:]:
         docs = stage(spark, docs, "")
