@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footfall.llm import arrays
@@ -31,6 +32,7 @@ def find_runs(
     docs: DataFrame,
     min_length: int = 24,
     min_repeats: int = 3,
+    single_spaces: bool = False,
     text_col: str = "text",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
@@ -40,7 +42,8 @@ def find_runs(
     `start`, a `length` and a smallest `period`, all in words. It holds at least `min_length` words
     and `min_repeats` periods, and no neighbouring word continues it. Runs may overlap, and are
     ordered by start and then period. `collapsed` is the text without the words that any run holds
-    after its first period, each with the white space before it. Nothing else changes.
+    after its first period, each with the white space before it. Nothing else changes, unless the
+    remaining words are to be joined by `single_spaces`.
 
     Every row gives one row, repeated ones too, and an empty table gives none. Texts of any length
     are searched whole. A null text counts as empty, and other nulls pass through. The new columns
@@ -49,15 +52,19 @@ def find_runs(
     if min_length < 1 or min_repeats < 3:
         raise ValueError("min_length must be at least 1, and min_repeats at least 3")
     rows = carrying(docs, keep, text=text_of(text_col))
-    return unpacked(map_rows(rows, _Search(min_length, min_repeats).in_texts, _RESULT))
+    search = _Search(min_length, min_repeats, single_spaces)
+    return unpacked(map_rows(rows, search.in_texts, _RESULT))
 
 
 @dataclass(frozen=True)
 class _Search:
     min_length: int
     min_repeats: int
+    single_spaces: bool
 
     def in_texts(self, texts: pa.Array) -> list:
+        if self.single_spaces:
+            texts = _single_spaced(texts)
         words = Words.between_spaces(texts)
         text_no = arrays.owners(words.counts)
         hashes = arrays.hash_columns([text_no, words.hashes()], len(text_no))
@@ -154,6 +161,11 @@ def _merged(start: np.ndarray, end: np.ndarray, period: np.ndarray) -> np.ndarra
     return found[:, np.lexsort([found[2], found[0]])]
 
 
+def _single_spaced(texts: pa.Array) -> pa.Array:
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.string())))
+    return pc.binary_join(words, " ")
+
+
 def _without(
     texts: pa.Array, words: Words, text_no: np.ndarray, first: np.ndarray, end: np.ndarray
 ) -> pa.Array:

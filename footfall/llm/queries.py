@@ -168,15 +168,14 @@ def run_summaries(docs: DataFrame) -> DataFrame:
         beats = run["length"] * best["period"] > best["length"] * run["period"]
         return F.when(beats, run).otherwise(best)
 
-    found = find_runs(docs, min_length=24, min_repeats=3)
-    kept_words = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    found = find_runs(docs, min_length=24, min_repeats=3, single_spaces=True)
     return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
         "top.*",
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
-        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
 
 

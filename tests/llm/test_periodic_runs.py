@@ -83,6 +83,12 @@ def test_the_summary_shows_the_first_of_the_most_repetitive_runs(spark):
     assert_same_rows(queries.run_summaries(docs), expected)
 
 
+def test_kept_words_can_be_joined_by_single_spaces(spark):
+    texts = [*ODD_TEXTS, " a\x1c\xa0b \v\fc\r\n"]
+    found = find_runs(documents(spark, enumerate(texts)), single_spaces=True).select("collapsed")
+    assert_same_rows(found, [(" ".join(re.findall(r"(?a)\S+", text or "")),) for text in texts])
+
+
 def test_an_empty_table_and_clashing_names(spark):
     assert queries.run_summaries(documents(spark, [])).count() == 0
     docs = documents(spark, [(1, "x", "old")], "runs string")
