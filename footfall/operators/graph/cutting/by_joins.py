@@ -1,40 +1,85 @@
-"""Cutting pieces whose links fit in no task. Each cut takes a new search of the reduced piece."""
+"""Cutting pieces whose links fit in no task, one cut per piece at a time.
+
+The scores stay with the links. A pair whose shortest paths a cut changes has one end nearer to each
+end of the link. So only the smaller of those two sides is searched, before the cut and after it,
+and the difference is added to the scores.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends
 from footfall.operators.graph.cutting.pieces import CHANGES, CUT, LINK, Limits, behind, gate_of
-from footfall.operators.graph.paths import link_betweenness
+from footfall.operators.graph.path_table import DRIFT
+from footfall.operators.graph.paths import flows_from, link_betweenness, paths_from
 from footfall.operators.joins import lookup, union_all
-from footfall.operators.ranking import best_first, top_k_per_group
-from footfall.workspace import materialize, release, scratch_path, scratch_scope
+from footfall.operators.ranking import SCORE_DECIMALS, top_k_per_group
+from footfall.session import concurrently
+from footfall.workspace import materialize, materialize_step, release, scratch_path, scratch_scope
 
 
 def cut_by_joins(links: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
     """The cuts that bring the pieces within `limits`, and the links of the parts that result."""
+
+    def first_scores() -> DataFrame:
+        scores = link_betweenness(Graph(links.where("alive")))
+        return links.join(scores.withColumn("peak", F.col("betweenness")), ENDS, "left")
+
     spark = links.sparkSession
     paths = scratch_path(spark, "cuts"), scratch_path(spark, "parts")
     is_done = limits.hold(F.col("n_members"), F.col("n_links"))
-    links = materialize(links)
-    while not links.isEmpty():
+    scored = materialize_step(spark, first_scores)
+    while not scored.isEmpty():
         with scratch_scope(spark) as keep:
-            cuts, parts = _cut_once(links)
-            for rows, path in zip((cuts.select(*CUT), parts.where(is_done)), paths):
+            cuts, parts = _cut_once(scored)
+            for rows, path in zip((cuts.select(*CUT), parts.where(is_done).select(*LINK)), paths):
                 rows.write.mode("append").parquet(path)
-            before, links = links, keep(parts.where(~is_done))
+            before, scored = scored, keep(parts.where(~is_done))
         release(before)
     return tuple(map(spark.read.parquet, paths))
 
 
+def _top_links(links: DataFrame) -> DataFrame:
+    """Each piece's first link whose running score, allowing for its drift, rounds highest."""
+    score, drift = F.col("betweenness"), DRIFT * F.col("peak")
+    least = links.groupBy("piece").agg(F.round(F.max(score - drift), SCORE_DECIMALS).alias("least"))
+    tied = F.round(score + drift, SCORE_DECIMALS) >= F.col("least")
+    top = top_k_per_group(lookup(links, least, "piece").where(tied), ["piece"], ENDS, 1)
+    return top.select("piece", "gates", *ENDS, "betweenness")
+
+
+def _affected_roots(graph: Graph, top: DataFrame) -> DataFrame:
+    ends = top.select("piece", F.explode(F.array(*ENDS)).alias("root"))
+    sides = materialize(
+        paths_from(graph, ends.selectExpr("root AS vertex"))
+        .groupBy("vertex")
+        .agg(F.min_by("root", "distance").alias("root"), F.sum("distance").alias("both"))
+        .where("both % 2 = 1")
+    )
+    sizes = sides.groupBy("root").count().join(ends, "root")
+    smaller = top_k_per_group(sizes, ["piece"], ["count", "root"], 1)
+    return lookup(sides, smaller, "root", "left_semi")
+
+
+def _rescored(links: DataFrame, before: Graph, after: Graph, roots: DataFrame) -> DataFrame:
+    searches = [partial(flows_from, graph, roots) for graph in (before, after)]
+    old, new = concurrently(links.sparkSession, searches)
+    links = links.join(old.toDF(*ENDS, "old"), ENDS, "left").join(new, ENDS, "left")
+    score = F.col("betweenness") + (F.zeroifnull("flow") - F.zeroifnull("old"))
+    return links.withColumns({"betweenness": score, "peak": F.greatest("peak", score)})
+
+
 def _cut_once(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut the top link of every piece."""
-    remaining = Graph(links.where("alive"))
-    scored = link_betweenness(remaining).join(links.select("piece", "gates", *ENDS), ENDS)
-    top = materialize(top_k_per_group(scored, ["piece"], [best_first("betweenness"), *ENDS], 1))
-    sides = remaining.split_by(remaining.links.join(top, ENDS, "left_anti"))
+    uncut, top = Graph(links.where("alive")), materialize(_top_links(links.where("alive")))
+    remaining = Graph(uncut.links.join(top, ENDS, "left_anti"))
+    rescored = _rescored(links, uncut, remaining, _affected_roots(uncut, top))
+    sides = uncut.vertices.select("vertex").join(remaining.vertices, "vertex", "left")
+    sides = sides.select("vertex", F.coalesce("component", "vertex").alias("piece"), "n_members")
     after = materialize(
-        at_both_ends(links, sides.withColumnRenamed("community", "piece"))
+        at_both_ends(rescored, sides)
         .join(top.select(*ENDS, "place"), ENDS, "left")
         .withColumn("alive", F.col("alive") & F.isnull("place"))
     )
@@ -56,7 +101,7 @@ def _cut_once(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("piece", F.col("piece_src"))
     )
     inner = after.where("piece_src = piece_dst").drop("piece", "n_members", "n_links", "gates")
-    return cuts, materialize(lookup(inner, parts, "piece_src").select(*LINK))
+    return cuts, materialize(lookup(inner, parts, "piece_src").select(*LINK, "betweenness", "peak"))
 
 
 def _piece_sums(links: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ class _Planner:
             self._scores.add(change)
             self._made.append(link)
 
-        hope = len(self._made) + len(self._guessed) // 2 + 4
+        n_made, n_guessed = len(self._made), len(self._guessed)
+        hope = 2 * n_made + 3 if n_made == n_guessed else (n_made + n_guessed) // 2 + 1
         room = max(1, MAX_GUESSED_CHANGES // len(self.ledger.is_open))
         measured = dict(zip(self._guessed, changes))
         self._guessed = list(self._guess(min(hope, room, MAX_GUESSES), measured))

@@ -16,7 +16,7 @@ from footfall.operators.graph.traversal import Subgraph, label_blocks, label_pie
 from footfall.operators.ranking import SCORE_DECIMALS
 
 # Rounding errors move a running score by less than this share of the highest it has been.
-_DRIFT = 1e-12
+DRIFT = 1e-12
 # A tie is believed while the scores have been at most this many times as high, plus a hundred.
 _TRUSTED_FALL = 16
 # So many rows are mended together that their steps along links number at most about this.
@@ -67,8 +67,8 @@ class RunningScores:
         It is not if scores tie that were once far higher; then it takes a new search.
         """
         scores, peaks = self._scores[links], self._peaks[links]
-        least = (scores - _DRIFT * peaks).max().round(SCORE_DECIMALS)
-        tied = np.flatnonzero((scores + _DRIFT * peaks).round(SCORE_DECIMALS) >= least)
+        least = (scores - DRIFT * peaks).max().round(SCORE_DECIMALS)
+        tied = np.flatnonzero((scores + DRIFT * peaks).round(SCORE_DECIMALS) >= least)
         return tied[0], len(tied) == 1 or peaks[tied].max() <= _TRUSTED_FALL * least + 100
 
 
@@ -211,14 +211,16 @@ class PathTable:
         distance, n_paths = self._distance, self._n_paths
         distance[cells] = self._far
         owner, beside, _ = self._steps(cells)
-        while len(owner):
-            depths = distance[beside]
-            nearest = np.flatnonzero(depths == depths.min())
-            counts = np.bincount(owner[nearest], n_paths[beside[nearest]], len(cells))
-            found = np.flatnonzero(counts)
-            distance[cells[found]], n_paths[cells[found]] = depths[nearest[0]] + 1, counts[found]
-            unsettled = np.flatnonzero(counts[owner] == 0)
-            owner, beside = owner[unsettled], beside[unsettled]
+        nearest = np.full(len(cells), self._far, distance.dtype)
+        np.minimum.at(nearest, owner, distance[beside])
+        distance[cells] = nearest + 1
+        while len(cells):
+            depth = (depths := distance[cells]).min()
+            settled, cells = cells[depths == depth], cells[depths > depth]
+            owner, beside, _ = self._steps(settled)
+            nearer = np.flatnonzero((around := distance[beside]) < depth)
+            n_paths[settled] = np.bincount(owner[nearer], n_paths[beside[nearer]])
+            distance[beside[around > depth + 1]] = depth + 1
 
     def _pairs(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         roots = self._roots[np.searchsorted(self._row_ends, cells, side="right")]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import unit_hash
-from footfall.operators.graph.components import ENDS, Graph
+from footfall.operators.graph.components import ENDS, Graph, at_both_ends
 from footfall.operators.graph.levels import arcs_of, levels_by_joins, own_level
 from footfall.operators.graph.reduction import Reduction
 from footfall.operators.graph.traversal import Subgraph, in_link_order, index_vertices, per_vertex
@@ -90,6 +90,14 @@ def link_betweenness(graph: Graph) -> DataFrame:
     return searched(graph.components_where(~is_costly)).unionByName(of_costly)
 
 
+def flows_from(graph: Graph, roots: DataFrame) -> DataFrame:
+    """Per link, the `flow` of the shortest paths from distinct `vertex` rows to all vertices."""
+    marks = roots.select("vertex", F.lit(True).alias("is_root"))
+    vertices = materialize(graph.vertices.join(marks, "vertex", "left").fillna(False, ["is_root"]))
+    links = at_both_ends(graph.links, vertices.select("vertex", "is_root"))
+    return _link_flows(Graph(links, vertices), _MarkedRoots(F.lit(1.0)))
+
+
 def vertex_betweenness(graph: Graph) -> DataFrame:
     """Per vertex, the sum over pairs of others of the share of their shortest paths through it.
 
@@ -135,6 +143,11 @@ class _Roots:
         return self.contains(vertex) & (F.pmod(F.xxhash64(vertex), n_shards) == shard)
 
 
+class _MarkedRoots(_Roots):
+    def contains(self, vertex: str) -> Column:
+        return F.col("is_root" if vertex == "vertex" else f"is_root_{vertex}")
+
+
 def _link_flows(graph: Graph, roots: _Roots) -> DataFrame:
     flows = [_search_in_tasks(graph, roots, _sum_flows, "flow double")]
     flows.extend(_flows_by_joins(*search) for search in _search_by_joins(graph, roots))
