@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_components
-from footfall.operators.joins import both_ways, lookup, suffixed, tiled_join
-from footfall.operators.overlap import KEYS, Sets, in_id_order, jaccard
+from footfall.operators.joins import both_ways, lookup, spread, suffixed, tiled_join, union_all
+from footfall.operators.overlap import KEYS, SIZES, Sets, in_id_order, jaccard
 from footfall.operators.ranking import groups_fit_tasks, number_within, top_k_per_group
 from footfall.operators.tails import with_tails
+from footfall.session import concurrently
 from footfall.workspace import materialize
 
-# The neighbour search first reads so many sets of each member, and then so many times as far.
+# A member is rare if at most this many sets hold it.
+RARE = 48
+# The neighbour search first reads so many sets of another member, and then so many times as far.
 FIRST_PAGE = 24
 PAGE_GROWTH = 32
 
@@ -48,59 +51,82 @@ def similar_groups(sets: Sets, threshold: float = 0.5) -> DataFrame:
 def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
     """For each `key_a`, the `k` overlapping sets `key_b` of highest `similarity`, with `place`.
 
-    This is a similarity join with a rising threshold per set (Xiao et al. 2009). Each member lists
-    its sets, the most promising first, and every set reads its members' lists a page at a time. Its
-    `k`-th best neighbour so far is its *bar*. It checks only the sets that could pass the bar, and
-    leaves a list once none of the rest can. So a popular member costs about as much as a rare one.
+    This is a similarity join with a rising threshold per set (Xiao et al. 2009): its *bar*, which
+    is its `k`-th best neighbour so far. What sets share in rare members is counted outright, and
+    gives the first bars. Each other member lists its sets, the most promising first, and every set
+    reads those lists a page at a time. It checks only the sets that could pass its bar, and leaves
+    a list once none of the rest can. So a popular member costs about as much as a rare one.
     """
     rows = with_tails(sets).withColumn("n_before", F.col("size") - F.col("n_tail"))
+    popular = rows.where(F.col("popularity") > RARE)
+    steps = [lambda: materialize(_rare_overlaps(rows, popular)), lambda: _lists(popular, k)]
+    counted, lists = concurrently(rows.sparkSession, steps)
+    best = _closest(_scored(counted), k)
+    unsure = _with_bars(counted.where("n_possible > n_shared"), best, k)
+    unsure = [unsure.where(_passes(jaccard(F.col("n_possible")))).select(*KEYS)]
+
+    readers = suffixed(popular.select("member", "key", "size", "n_tail"), "a", keep=["member"])
+    n_read, last = 0, FIRST_PAGE
+    while True:
+        ahead = _with_bars(readers.join(lists.where(f"place = {n_read + 1}"), "member"), best, k)
+        ahead = ahead.where(_passes(F.expr("n_tail_a / (size_a + n_before_b)")))
+        readers = materialize(ahead.select("member", "key_a", "size_a", "n_tail_a", "bar"))
+        if readers.isEmpty() and not unsure:
+            return best
+        page = lists.where(F.col("place").between(n_read + 1, last))
+        met = tiled_join(readers, page, ["member"], *KEYS).where("key_a != key_b")
+        met = met.where(_passes(jaccard(F.least("n_tail_a", "n_tail_b"))))
+        hopeful = in_id_order(union_all([met.select(*KEYS), *unsure]), *KEYS).distinct()
+        scored = both_ways(_scored(sets.overlaps(hopeful)), *KEYS).union(best.drop("place"))
+        best = _closest(scored.groupBy(*KEYS).agg(F.max("similarity").alias("similarity")), k)
+        n_read, last, unsure = last, last * PAGE_GROWTH, []
+
+
+def _rare_overlaps(rows: DataFrame, popular: DataFrame) -> DataFrame:
+    """Both ways, the pairs with `n_shared` rare members, and at most `n_possible` in all."""
+    rare = rows.where(F.col("popularity") <= RARE).select("member", "key", "size")
+    rare = lookup(rare, popular.groupBy("key").count(), "key", "left").fillna(0, ["count"])
+    left, right = (suffixed(spread(rare, "member"), side, keep=["member"]) for side in "ab")
+    return (
+        left.join(right, "member")
+        .where("key_a != key_b")
+        .groupBy(*KEYS, *SIZES, F.least("count_a", "count_b").alias("n_unseen"))
+        .agg(F.count("*").alias("n_shared"))
+        .withColumn("n_possible", F.col("n_shared") + F.col("n_unseen"))
+    )
+
+
+def _lists(rows: DataFrame, k: int) -> DataFrame:
+    """Each member's sets, with their `place` by how few members they have before it."""
     # Of the sets with one tail, the smallest are nearest. It takes k + 1, as a set meets itself.
     listed = top_k_per_group(rows, ["member", "tail"], ["size", "key"], k + 1).drop("place")
     fits = groups_fit_tasks(rows, ["member"])
     lists = materialize(number_within(listed, ["member"], ["n_before", "key"], "place", None, fits))
-    lists = suffixed(lists, "b", keep=["member", "place"])
-
-    readers = suffixed(rows.select("member", "key", "size", "n_tail"), "a", keep=["member"])
-    readers = readers.withColumn("bar", _merit(F.lit(0.0), F.col("key_a")))
-    best, n_read, last = None, 0, FIRST_PAGE
-    while best is None or not readers.isEmpty():
-        scored = _checked(sets, readers, lists.where(F.col("place").between(n_read + 1, last)))
-        if best is not None:
-            scored = scored.union(best.drop("place")).distinct()
-        best = materialize(top_k_per_group(scored, ["key_a"], [F.desc("similarity"), "key_b"], k))
-        bars = best.where(F.col("place") == k)
-        readers = materialize(_reading_on(readers, lists.where(F.col("place") == last + 1), bars))
-        n_read, last = last, last * PAGE_GROWTH
-    return best
-
-
-def _checked(sets: Sets, readers: DataFrame, page: DataFrame) -> DataFrame:
-    """Both ways, the `similarity` of the pairs that could pass if this is their rarest member."""
-    met = tiled_join(readers, page, ["member"], *KEYS).where("key_a != key_b")
-    hopeful = met.where(_passes(jaccard(F.least("n_tail_a", "n_tail_b"))))
-    overlaps = sets.overlaps(in_id_order(hopeful, *KEYS).distinct())
-    return both_ways(overlaps.select(*KEYS, jaccard(F.col("n_shared")).alias("similarity")), *KEYS)
-
-
-def _reading_on(readers: DataFrame, next_sets: DataFrame, bars: DataFrame) -> DataFrame:
-    """The readers, with their risen bars, to whom the rest of their list can still offer more."""
-    risen = bars.select("key_a", _merit(F.col("similarity"), F.col("key_b")).alias("risen"))
-    return (
-        readers.join(next_sets, "member")
-        .join(risen, "key_a", "left")
-        .withColumn("bar", F.coalesce("risen", "bar"))
-        .where(_passes(F.expr("n_tail_a / (size_a + n_before_b)")))
-        .select(*readers.columns)
-    )
+    return suffixed(lists, "b", keep=["member", "place"])
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*KEYS, jaccard(F.col("n_shared")).alias("similarity"))
+
+
+def _closest(scored: DataFrame, k: int) -> DataFrame:
+    return materialize(top_k_per_group(scored, ["key_a"], [F.desc("similarity"), "key_b"], k))
+
+
+def _with_bars(rows: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the `bar` of `key_a`, which is null while it has fewer than `k` neighbours."""
+    bar = _merit(F.col("similarity")).alias("bar")
+    bars = best.where(F.col("place") == k).select("key_a", bar)
+    return rows.drop("bar").join(bars, "key_a", "left")
 
 
-def _merit(similarity: Column, key: Column) -> Column:
+def _merit(similarity: Column) -> Column:
     """The order of neighbours: the smaller value is nearer."""
-    return F.struct((-similarity).alias("distance"), key.alias("key"))
+    return F.struct((-similarity).alias("distance"), F.col("key_b").alias("key"))
 
 
 def _passes(similarity: Column) -> Column:
-    return _merit(similarity, F.col("key_b")) < F.col("bar")
+    return F.isnull("bar") | (_merit(similarity) < F.col("bar"))
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from footfall.workspace import materialize
 
 
 def with_tails(sets: Sets) -> DataFrame:
-    """Stored rows of `key, member, size`, with the length `n_tail` and a hash of the `tail`."""
+    """Stored rows of `key, size, member, popularity`, the length `n_tail` and the `tail`'s hash."""
     rows = sets.rows.select("key", "member")
     hashed = lookup(rows, sets.popularity, "member")
     hashed = materialize(hashed.withColumn("hash", F.xxhash64("member").cast("decimal(20, 0)")))
     order, fits = [F.desc("popularity"), "member"], groups_fit_tasks(hashed, ["key"])
     tails = number_within(hashed, ["key"], order, "n_tail", {"tail": "hash"}, fits)
     sized = lookup(tails, Sets(hashed).sizes, "key")
-    return materialize(sized.select("key", "member", "size", "n_tail", "tail"))
+    return materialize(sized.select("key", "size", "member", "popularity", "n_tail", "tail"))

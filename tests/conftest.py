@@ -58,7 +58,7 @@ def low_limits():
         ranking: {"MAX_GROUP_ROWS": 5},
         itemsets: {"MAX_BRANCH_ITEMS": 40},
         minhash: {"MAX_BANDED_COPIES": 2, "MAX_LEAF_SETS": 9},
-        similarity: {"FIRST_PAGE": 2, "PAGE_GROWTH": 4},
+        similarity: {"RARE": 7, "FIRST_PAGE": 2, "PAGE_GROWTH": 4},
         suggestions: {"PAGE_GROWTH": 2},
         correlation: {"CROWDED": 9},
         collaborative: {"HEAVY": 9},
