@@ -61,10 +61,15 @@ def load_reviews(
 
 
 def load_ratings(
-    spark: SparkSession, export_path: str, table_path: str, quarantine_path: str
+    spark: SparkSession,
+    export_path: str,
+    table_path: str,
+    quarantine_path: str,
+    headers: Sequence[str] = (),
 ) -> DataFrame:
     """Append CSV files of ratings, with any line ends and repeated headers, to a typed table."""
     lines, table = files.read_lines(spark, export_path), VersionedTable(spark, table_path, _RATING)
+    lines = parsing.with_rating_headers(lines, headers)
     return _append(lines, parsing.parse_ratings, table, quarantine_path)
 
 
@@ -164,10 +169,14 @@ def merge_catalog(
 
 
 def merge_ratings(
-    spark: SparkSession, export_path: str, table_path: str, quarantine_path: str
+    spark: SparkSession,
+    export_path: str,
+    table_path: str,
+    quarantine_path: str,
+    headers: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert CSV files of ratings into a stored table. Later lines win."""
-    lines = files.read_numbered_lines(spark, export_path)
+    lines = parsing.with_rating_headers(files.read_numbered_lines(spark, export_path), headers)
     return Ratings(spark, table_path).merge(lines, quarantine_path)
 
 

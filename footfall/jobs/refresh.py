@@ -4,6 +4,8 @@ Like the loading jobs, these recognise an export by its content, and may be stop
 Each first adds the export to a log, and then brings its result up to the end of that log.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,16 +107,22 @@ class SimilarityIndex:
         return both.select("*", outcome).toDF(*self.table.schema.names)
 
 
-def fold_in_ratings(spark: SparkSession, export_path: str, model_path: str) -> DataFrame:
+def fold_in_ratings(
+    spark: SparkSession, export_path: str, model_path: str, headers: Sequence[str] = ()
+) -> DataFrame:
     """Update a stored factor model from CSV files of ratings. The first files train it."""
-    stored, lines = StoredFactors(spark, model_path), files.read_lines(spark, export_path)
+    stored = StoredFactors(spark, model_path)
+    lines = parsing.with_rating_headers(files.read_lines(spark, export_path), headers)
     stored.create(_valid(lines), export_id(lines))
     return stored.fold_in(lines)
 
 
-def refresh_similar(spark: SparkSession, export_path: str, index_path: str) -> DataFrame:
+def refresh_similar(
+    spark: SparkSession, export_path: str, index_path: str, headers: Sequence[str] = ()
+) -> DataFrame:
     """Add CSV files of ratings to a stored index of similar businesses, or start one."""
-    index, lines = SimilarityIndex(spark, index_path), files.read_lines(spark, export_path)
+    index = SimilarityIndex(spark, index_path)
+    lines = parsing.with_rating_headers(files.read_lines(spark, export_path), headers)
     index.create(_valid(lines), export_id(lines))
     return index.merge(lines)
 

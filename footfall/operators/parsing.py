@@ -66,6 +66,12 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_rating_headers(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Turn the lines that equal one of the `headers` into the header that `parse_ratings` knows."""
+    others = [header + end for header in set(headers) - {RATINGS_HEADER} for end in ("", "\r")]
+    return lines.replace(others, RATINGS_HEADER, "raw_line") if others else lines
+
+
 def status_counts(parsed: Mapping[str, DataFrame]) -> DataFrame:
     """The number of lines, and the first `line_no`, for each named input and status."""
     statuses = union_all(

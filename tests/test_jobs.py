@@ -233,6 +233,12 @@ def test_running_a_query_by_name(run, odd_dir, out):
     assert rows_of(pq.read_table(out))[0][:2] == (1, "mall")
 
 
+def test_ratings_load_under_a_header_of_any_name(run, file_of, out, tmp_path):
+    export = file_of("ratings.csv", ["who,where,5", "a,b,4", "who,where,5"], "\r\n")
+    run("load-ratings", export, out, tmp_path / "quarantine", "--headers", "who,where,5")
+    assert rows_of(pq.read_table(out).drop("v")) == [("a", "b", 4.0)]
+
+
 def test_an_export_is_loaded_once_and_its_bad_lines_are_kept(spark, file_of, tmp_path):
     stored = str(tmp_path / "table"), str(tmp_path / "quarantine")
     for name in ("reviews.json", "the same again.json"):
