@@ -97,7 +97,7 @@ class _Planner:
             self._made.append(link)
 
         n_made, n_guessed = len(self._made), len(self._guessed)
-        hope = 2 * n_made + 3 if n_made == n_guessed else (n_made + n_guessed) // 2 + 1
+        hope = 2 * n_made + 2 if n_made == n_guessed else (n_made + n_guessed + 1) // 2
         room = max(1, MAX_GUESSED_CHANGES // len(self.ledger.is_open))
         measured = dict(zip(self._guessed, changes))
         self._guessed = list(self._guess(min(hope, room, MAX_GUESSES), measured))
