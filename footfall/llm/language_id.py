@@ -88,7 +88,7 @@ class LanguageModel:
         equally near languages the first in sort order wins. A rejected text still has its nearest
         language. A text that is null or has no letter is `und`, scores 0 and is rejected. A model
         that has learned nothing calls all other texts `und` too, but rejects none of them. Kept
-        columns named like the new ones are replaced.
+        columns named like the new ones are replaced, and an empty table gives no rows.
         """
         schema = "lang_pred string, score double, rejected boolean, n_letters long"
         rows = carrying(docs, keep, text=text_of(text_col))

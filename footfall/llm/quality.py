@@ -38,7 +38,7 @@ def document_statistics(
     """The columns to `keep` and the `statistics` of each whole text, which replace any so named.
 
     Every row gives one row, repeated ones too. A null text is empty, and an empty one has finite
-    statistics like any other.
+    statistics like any other. An empty table gives no rows.
     """
     rows = carrying(docs, keep, text=text_of(text_col))
     measured = map_rows(rows, lambda texts: [to_rows(_measure(texts))], "statistics array<double>")

@@ -47,7 +47,7 @@ def encode(
     Every row gives one row, repeated ones too, and texts of any length are encoded whole. A null or
     empty text has no ids. A character without a piece becomes its bytes if the model has pieces for
     them; if not, each run of such characters is one unknown piece. Of paths that tie, the one with
-    the longer last piece wins.
+    the longer last piece wins. An empty table gives no rows.
     """
     model = _load(docs, model_path)
 
