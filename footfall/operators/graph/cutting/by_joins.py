@@ -47,7 +47,7 @@ def _top_links(links: DataFrame) -> DataFrame:
     least = links.groupBy("piece").agg(F.round(F.max(score - drift), SCORE_DECIMALS).alias("least"))
     tied = F.round(score + drift, SCORE_DECIMALS) >= F.col("least")
     top = top_k_per_group(lookup(links, least, "piece").where(tied), ["piece"], ENDS, 1)
-    return top.select("piece", "gates", *ENDS, "betweenness")
+    return top.select("piece", "gates", *ENDS, "betweenness", "place")
 
 
 def _affected_roots(graph: Graph, top: DataFrame) -> DataFrame:

@@ -45,10 +45,10 @@ def cut_in_shards(links: DataFrame, limits: Limits) -> tuple[DataFrame, DataFram
 
     def begin(piece: pa.Table) -> pa.Table:
         planner = _Planner(in_link_order(piece), limits)
-        n, m = piece["n_members"][0].as_py(), piece["n_links"][0].as_py()
-        n_shards = min(n, math.ceil(max(n * n / SHARD_PAIRS, n * m / SHARD_WORK)))
-        empty = _packed(PathTable(*planner.ledger.parts.ends))
-        return pa.table(planner.columns() | {"n_shards": [n_shards], "paths": [empty]})
+        table = PathTable(*planner.ledger.parts.ends)
+        n_pairs, work = table.extent()
+        n_shards = math.ceil(max(n_pairs / SHARD_PAIRS, work / SHARD_WORK))
+        return pa.table(planner.columns() | {"n_shards": [n_shards], "paths": [_packed(table)]})
 
     schema = f"{key}, {_PLAN}, n_shards long, paths binary"
     plans = store(spread(links, "piece").groupBy("piece").applyInArrow(begin, schema))

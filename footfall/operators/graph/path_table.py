@@ -90,6 +90,11 @@ class PathTable:
         self._codes, self._link_of_code = np.unique(self._code(*self._ends), return_index=True)
         self._scores: RunningScores | None = None
 
+    def extent(self) -> tuple[float, float]:
+        """The pairs in the whole table, and the links that a search for all of them follows."""
+        n_places = np.bincount(self._graph.piece).astype(float)
+        return n_places @ n_places, n_places[self._graph.piece[self._ends[0]]].sum()
+
     def search(self, shard: int = 0, n_shards: int = 1) -> np.ndarray:
         """Fill the table for every `n_shards`-th root, and give the scores of all links."""
         self._is_first_shard = shard == 0

@@ -66,7 +66,7 @@ def test_a_tie_after_a_deep_fall_asks_for_a_new_search():
 def test_sharded_cuts_match_a_single_process_in_fewer_rounds_than_cuts(spark, monkeypatch):
     monkeypatch.setattr(girvan_newman, "MAX_PIECE_VERTICES", 5)
     monkeypatch.setattr(girvan_newman, "TABLE_WORK", 8)
-    monkeypatch.setattr(sharded, "SHARD_PAIRS", 300)
+    monkeypatch.setattr(sharded, "SHARD_PAIRS", 100)
     rounds, review = [], sharded._reviewed
     monkeypatch.setattr(sharded, "_reviewed", lambda *given: rounds.append(1) or review(*given))
     links = sparse(30, seed=3) + TWINNED + MIXED
