@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.llm.assignments import Assignment, assignments
-from footfall.llm.rows import carrying, column, map_rows, text_of, unpacked
+from footfall.llm.rows import carrying, map_rows, text_of, unpacked
 from footfall.llm.text import join_spans
 
 # For each base kind: a pattern whose last group is the secret, and the secret's least length.
@@ -113,39 +113,24 @@ def redact_secrets(
 
 
 def cut_without_exposing(
-    docs: DataFrame,
-    cuts_col: str,
-    marker: str = "[SECRET]",
-    min_score: float = 0.5,
-    text_col: str = "text",
-    keep: Sequence[str] = ("doc_id",),
-) -> DataFrame:
-    """The columns to `keep`, and the `rest` of each text without the byte spans in `cuts_col`.
+    data: bytes, cuts: Sequence[tuple[int, int]], marker: str = "[SECRET]", min_score: float = 0.5
+) -> bytes:
+    """A UTF-8 text without some spans of bytes, with the `marker` for what is left of secrets.
 
-    A cut can take away the name or the half by which a secret is recognised. So secrets are sought
-    in the uncut text, and whatever the cuts leave of them becomes the `marker`. A text without cuts
-    is not read, and its `rest` is null. Rows are otherwise treated as by `find_secrets`.
+    A cut can take away the name or the half by which a secret is recognised, so secrets are sought
+    in the uncut text.
     """
-
-    def rest_of(text: pa.Scalar, cuts: list[dict] | None) -> str | None:
-        if not cuts:
-            return None
-        text = text.as_py()
-        spans = join_spans((span.start, span.end) for span in _secrets(text, min_score))
-        between = pairwise([0, *(at for span in spans for at in span)])
-        edges, data = list(accumulate(len(text[a:b].encode()) for a, b in between)), text.encode()
-        fates = bytearray(b"k" * len(data))
-        for start, end in zip(edges[::2], edges[1::2]):
-            fates[start:end] = b"s" * (end - start)
-        for cut in cuts:
-            fates[cut["start"] : cut["end"]] = b"-" * (cut["end"] - cut["start"])
-        left = re.finditer(b"(s+)|k+", fates)
-        parts = (marker.encode() if part[1] else data[slice(*part.span())] for part in left)
-        return b"".join(parts).decode(errors="ignore")
-
-    rows = carrying(docs, keep, text=text_of(text_col), cuts=column(cuts_col))
-    rests = map_rows(rows, lambda t, cuts: [list(map(rest_of, t, cuts.to_pylist()))], "rest string")
-    return unpacked(rests)
+    text = data.decode(errors="surrogateescape")
+    spans = join_spans((span.start, span.end) for span in _secrets(text, min_score))
+    between = pairwise([0, *(at for span in spans for at in span)])
+    edges = list(accumulate(len(text[a:b].encode(errors="surrogateescape")) for a, b in between))
+    # Each byte is kept, secret or cut.
+    fates = bytearray(b"k" * len(data))
+    for fate, own in ((b"s", zip(edges[::2], edges[1::2])), (b"c", cuts)):
+        for start, end in own:
+            fates[start:end] = fate * (end - start)
+    left = re.finditer(b"(s+)|k+", fates)
+    return b"".join(marker.encode() if part[1] else data[slice(*part.span())] for part in left)
 
 
 def _secrets(text: str, min_score: float) -> list[Span]:

@@ -44,6 +44,8 @@ from footfall.llm.suffix_runs import Run, merge
 from footfall.llm.text import join_spans, text_bytes
 from footfall.workspace import scratch_scope
 
+Cut = Callable[[bytes, list[tuple[int, int]]], bytes]
+
 # One task merges the suffixes of about this much text.
 RANGE_BYTES = 6 << 20
 # The bytes of text that are sampled for each range, to choose the splitters.
@@ -70,6 +72,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: Sequence[str] = (),
+    cut: Cut | None = None,
 ) -> DataFrame:
     """Remove each byte that is covered by a string of `length` bytes that also starts elsewhere.
 
@@ -79,7 +82,7 @@ def remove_repeats(
 
     Each row gives one row: its integer id, the columns to `keep`, `n_bytes` of the text, the
     maximal `removed` spans as byte offsets, and the `kept` bytes. Kept columns of those names are
-    replaced.
+    replaced. A function `cut` may decide what is kept of a text that has such spans.
 
     A null text is empty, and a text shorter than `length` is left alone. Texts of any length are
     searched whole. Ids may be null or repeated: each row is an occurrence of its own, so a
@@ -93,8 +96,8 @@ def remove_repeats(
     spans = _repeated_spans(rows.drop("row").where(F.octet_length("text") >= length), length)
     marked = rows.join(spans.hint("shuffle_hash"), ["id", "digest"], "left")
     schema = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    cut = partial(_cut_texts, whole_characters)
-    return unpacked(map_rows(marked.select("row", "text", "spans"), cut, schema))
+    cut_all = partial(_cut_texts, whole_characters, cut or _without)
+    return unpacked(map_rows(marked.select("row", "text", "spans"), cut_all, schema))
 
 
 @dataclass(frozen=True)
@@ -279,20 +282,24 @@ def _report_repeats(length: int, slot: int, received: Received) -> Batches:
     yield pa.record_batch(list(_merged(length, received)[1].T), _SPAN_COLUMNS)
 
 
-def _cut_texts(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> list[list]:
+def _cut_texts(whole_characters: bool, cut: Cut, texts: pa.Array, spans: pa.Array) -> list[list]:
     sizes, removed, kept = [], [], []
     for text, found in zip(texts.to_pylist(), spans.to_pylist()):
         found = found or []
         if whole_characters:
             found = [(_border(text, start, -1), _border(text, end, 1)) for start, end in found]
         maximal = join_spans(found)
-        cuts = [0, *chain.from_iterable(maximal), len(text)]
         sizes.append(len(text))
         removed.append(maximal)
-        kept.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
+        kept.append(cut(text, maximal) if maximal else text)
     return [sizes, removed, kept]
 
 
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    cuts = [0, *chain.from_iterable(spans), len(text)]
+    return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+
+
 def _border(text: bytes, at: int, direction: int) -> int:
     """The nearest offset in one direction that is not inside a character."""
     while 0 < at < len(text) and text[at] & 0xC0 == 0x80:
