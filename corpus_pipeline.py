@@ -52,9 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts stay as they are. Repeated rows are repeats of each other.
     """
     apply_defaults(spark)
-    marked = remove_repeats(docs, length=200, whole_characters=True, keep=COLUMNS)
-    cut = cut_without_exposing(marked, "removed", keep=COLUMNS)
-    is_cut, rest = F.isnotnull("rest"), F.col("rest")
+    cut = remove_repeats(docs, 200, whole_characters=True, keep=COLUMNS, cut=cut_without_exposing)
+    is_cut, rest = F.size("removed") > 0, F.col("kept").cast("string")
     return _rewritten(cut.where(~is_cut | rest.rlike(r"\S")), is_cut, rest)
 
 
