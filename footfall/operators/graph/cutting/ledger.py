@@ -16,6 +16,23 @@ from footfall.operators.ranking import SCORE_DECIMALS
 Gates = list[tuple[float, int]]
 
 
+class GateStack:
+    """The gates of cuts that are made one after another."""
+
+    def __init__(self):
+        # The gates of the last cut that closed a part, and the lowest-scoring cut since then.
+        self._gates: Gates = []
+        self._gate = ()
+
+    def add(self, link: int, betweenness: float, closes: bool) -> Gates:
+        """The gates of the next cut. One that `closes` a part leaves it to another route."""
+        self._gate = max(self._gate, (-_rounded(betweenness), link))
+        gates = [earlier for earlier in self._gates if earlier > self._gate] + [self._gate]
+        if closes:
+            self._gates, self._gate = gates, ()
+        return gates
+
+
 class Ledger:
     """Which links of a piece are cut, and which are `is_open`: in a part beyond the limits.
 
@@ -31,9 +48,7 @@ class Ledger:
         self.is_open = np.ones(len(self._rows), bool)
         self._cuts: dict[int, tuple] = {}
         self._closed_parts: dict[int, Gates] = {}
-        # The gates of the last cut that closed a part, and the lowest-scoring cut since then.
-        self._gates: Gates = []
-        self._gate = ()
+        self._stack = GateStack()
 
     def record(self, link: int, betweenness: float) -> None:
         parts, (a, b) = self.parts, self.parts.ends[:, link]
@@ -45,15 +60,14 @@ class Ledger:
             squares = 2 * self._degree[side == 1].sum() * self._degree[side == 2].sum()
             changes = 1, -n_between, -squares, pairs - 8 * parts.n_links[parts.label[[a, b]]].prod()
 
-        self._gate = max(self._gate, (-_rounded(betweenness), link))
-        gates = [earlier for earlier in self._gates if earlier > self._gate] + [self._gate]
+        sides = [part for part in {parts.label[a], parts.label[b]} if parts.n_links[part]]
+        closed = [p for p in sides if self._limits.hold(parts.size[p], parts.n_links[p])]
+        gates = self._stack.add(link, betweenness, bool(closed))
         self._cuts[link] = gates, betweenness, len(self._cuts), *changes
         self.is_open[link] = False
-        for part in {parts.label[a], parts.label[b]}:
-            if parts.n_links[part] and self._limits.hold(parts.size[part], parts.n_links[part]):
-                self.is_open &= parts.label[parts.ends[0]] != part
-                self._closed_parts[part] = self._gates = gates
-                self._gate = ()
+        for part in closed:
+            self.is_open &= parts.label[parts.ends[0]] != part
+            self._closed_parts[part] = gates
 
     def outcome(self, links: pa.Table) -> pa.Table:
         """The rows of `outcome_schema`: each link with the part that it is in, and with its cut."""
@@ -65,22 +79,28 @@ class Ledger:
         turn[self._rows[list(self._cuts)]] = np.arange(len(self._cuts))
         turn = pa.array(turn, mask=turn < 0)
         cut_gates, *figures = zip(*self._cuts.values())
+        alive = links.select(ENDS).take(self._rows)
         columns = {
             **{name: links[name] for name in LINK},
             "piece": index_vertices(links)[0].take(part),
             "n_members": self.parts.size[label],
             "n_links": self.parts.n_links[label],
-            "part_gates": self._spelled(part_gates, links).take(part),
-            "cut_gates": self._spelled(cut_gates, links).take(turn),
+            "part_gates": spelled(part_gates, alive).take(part),
+            "cut_gates": spelled(cut_gates, alive).take(turn),
         }
         names = "betweenness", "turn", *CHANGES
         return pa.table(columns | {n: pa.array(f).take(turn) for n, f in zip(names, figures)})
 
-    def _spelled(self, lists: list[Gates], links: pa.Table) -> pa.ListArray:
-        scores, numbers = np.reshape([gate for gates in lists for gate in gates], (-1, 2)).T
-        ends = (links[end].take(self._rows[numbers.astype(int)]).combine_chunks() for end in ENDS)
-        gates = pa.StructArray.from_arrays([pa.array(scores), *ends], ["score", *ENDS])
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)], dtype=np.int32), gates)
+
+def as_gates(scores: np.ndarray, numbers: np.ndarray, links: pa.Table) -> pa.StructArray:
+    """Gates as Spark holds them, with the ends of the `links` in place of their numbers."""
+    ends = (links[end].take(numbers.astype(int)).combine_chunks() for end in ENDS)
+    return pa.StructArray.from_arrays([pa.array(scores), *ends], ["score", *ENDS])
+
+
+def spelled(lists: list[Gates], links: pa.Table) -> pa.ListArray:
+    gates = as_gates(*np.reshape([gate for gates in lists for gate in gates], (-1, 2)).T, links)
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)], dtype=np.int32), gates)
 
 
 def outcome_schema(links: DataFrame) -> str:

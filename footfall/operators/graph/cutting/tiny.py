@@ -63,7 +63,7 @@ def _cut_apart(links: pa.Table) -> pa.Table:
     shares = vertex_shares(state)
     while len(alive):
         scores = state.link_flows(np.flatnonzero(state.degree)) / 2
-        pieces, top = _top_per_piece(scores, state.piece[src[alive]])
+        pieces, top = top_per_piece(scores, state.piece[src[alive]])
         cut, alive = alive[top], np.delete(alive, top)
         betweenness[cut] = scores[top]
         for link in cut:
@@ -86,10 +86,10 @@ def _cut_apart(links: pa.Table) -> pa.Table:
     )
 
 
-def _top_per_piece(scores: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def top_per_piece(scores: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pieces, and the position of each one's first link of highest score."""
     scores = scores.round(SCORE_DECIMALS)
-    highest = np.zeros(piece.max() + 1)
+    highest = np.full(piece.max() + 1, -np.inf)
     np.maximum.at(highest, piece, scores)
     tied = np.flatnonzero(scores == highest[piece])
     pieces, first = np.unique(piece[tied], return_index=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.graph.cutting.by_joins import cut_by_joins
 from footfall.operators.graph.cutting.cliques import cut_cliques
+from footfall.operators.graph.cutting.hubs import cut_around_hubs
 from footfall.operators.graph.cutting.pieces import CHANGES, CUT, Limits, is_clique, whole_pieces
 from footfall.operators.graph.cutting.sharded import cut_in_shards
 from footfall.operators.graph.cutting.tabled import cut_with_tables
@@ -104,9 +105,11 @@ def _uncut(graph: Graph) -> DataFrame:
 
 def _all_cuts(graph: Graph) -> DataFrame:
     """Every link's cut. A route cuts until its parts are cliques or within its limits."""
+    one_task = Limits(MAX_PIECE_VERTICES, MAX_PIECE_LINKS)
     routes = [
+        (cut_around_hubs, one_task),
         (cut_by_joins, Limits(links=MAX_SHARDED_LINKS)),
-        (cut_in_shards, Limits(MAX_PIECE_VERTICES, MAX_PIECE_LINKS)),
+        (cut_in_shards, one_task),
         (cut_with_tables, Limits(work=TABLE_WORK)),
     ]
     links, cuts = materialize(whole_pieces(graph)), []

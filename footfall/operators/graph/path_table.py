@@ -61,15 +61,17 @@ class RunningScores:
         self._scores += change
         np.maximum(self._peaks, self._scores, out=self._peaks)
 
-    def top(self, links: np.ndarray) -> tuple[int, bool]:
+    def top(self, links: np.ndarray, bonus: np.ndarray | float = 0.0) -> tuple[int, bool]:
         """The place of the first of `links` with the highest rounded score, and if that is sure.
 
-        It is not if scores tie that were once far higher; then it takes a new search.
+        It is not if scores tie that were once far higher; then it takes a new search. The links'
+        `bonus` is added to their scores for this comparison.
         """
-        scores, peaks = self._scores[links], self._peaks[links]
+        scores, peaks = self._scores[links] + bonus, self._peaks[links]
         least = (scores - DRIFT * peaks).max().round(SCORE_DECIMALS)
         tied = np.flatnonzero((scores + DRIFT * peaks).round(SCORE_DECIMALS) >= least)
-        return tied[0], len(tied) == 1 or peaks[tied].max() <= _TRUSTED_FALL * least + 100
+        trusted = _TRUSTED_FALL * np.maximum(least, self._scores[links[tied]]) + 100
+        return tied[0], len(tied) == 1 or (peaks[tied] <= trusted).all()
 
 
 class PathTable:
@@ -118,14 +120,32 @@ class PathTable:
                 self._distance[cells], self._n_paths[cells] = distance, level.n_paths
         return np.bincount(alive, flows / 2, self._graph.n_links)
 
-    def cut_top(self, links: np.ndarray) -> tuple[int, float]:
-        """With all roots in one shard: cut the top one of `links`, and give its place and score."""
-        if self._scores is None or not (top := self._scores.top(links))[1]:
+    def top(self, links: np.ndarray, bonus: np.ndarray | float = 0.0) -> int:
+        """With all roots in one shard: the place of the top one of `links`, with their `bonus`."""
+        if self._scores is None or not (top := self._scores.top(links, bonus))[1]:
             self._scores = RunningScores(self.search())
-            top = self._scores.top(links)
-        score, change = self.cut(links[top[0]])
+            top = self._scores.top(links, bonus)
+        return top[0]
+
+    def cut_scored(self, link: int) -> float:
+        """Cut a link, keep the scores of `top` current, and give the link's own."""
+        score, change = self.cut(link)
         self._scores.add(change)
-        return top[0], score
+        return score
+
+    def cut_top(self, links: np.ndarray) -> tuple[int, float]:
+        """Cut the `top` one of `links`, and give its place and score."""
+        place = self.top(links)
+        return place, self.cut_scored(links[place])
+
+    def score(self, link: int) -> float:
+        """A link's score, summed afresh."""
+        near, far = sorted(self._ends[:, link], key=self._graph.degree.__getitem__)
+        shares = []
+        for roots in self._affected_roots(near, far):
+            cells, n_through = self._through(roots, near, far)
+            shares += (self._loads(cells) * n_through / self._n_paths[cells]).tolist()
+        return math.fsum(shares)
 
     def cut(self, link: int, with_flows: bool = True) -> tuple[float, np.ndarray]:
         """Cut a link; give its score, summed afresh, and the change in the scores of the others."""
@@ -138,7 +158,7 @@ class PathTable:
             for roots in self._affected_roots(near, far):
                 cells, n_through = self._through(roots, near, far)
                 if lays_flows:
-                    loads = self._weight[np.stack(self._pairs(cells))].prod(axis=0)
+                    loads = self._loads(cells)
                     shares += (loads * n_through / self._n_paths[cells]).tolist()
                     is_alive[link] = True
                     change -= self._flows(cells, loads)
@@ -227,6 +247,9 @@ class PathTable:
             n_paths[settled] = np.bincount(owner[nearer], n_paths[beside[nearer]])
             distance[beside[around > depth + 1]] = depth + 1
 
+    def _loads(self, cells: np.ndarray) -> np.ndarray:
+        return self._weight[np.stack(self._pairs(cells))].prod(axis=0)
+
     def _pairs(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         roots = self._roots[np.searchsorted(self._row_ends, cells, side="right")]
         return roots, cells - self._origin[roots]
