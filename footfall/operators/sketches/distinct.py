@@ -26,35 +26,6 @@ def distinct_estimate(column: str, relative_error: float = 0.03) -> Column:
     return F.approx_count_distinct(column, relative_error)
 
 
-@dataclass(frozen=True)
-class HyperLogLog:
-    """A sketch that can be stored and merged (Flajolet et al. 2007): a `rank` per `register`.
-
-    Merging keeps each register's highest rank, so neither repeats nor batches change an estimate.
-    """
-
-    register_bits: int = 11
-
-    def observation(self, column: str) -> list[Column]:
-        """The `register` of a value, and as its `rank` the place of its next set bit."""
-        hashed = F.xxhash64(column)
-        rest = F.shiftrightunsigned(hashed, self.register_bits)
-        rest = rest.bitwiseOR(1 << (64 - self.register_bits))
-        return [
-            F.pmod(hashed, F.lit(1 << self.register_bits)).cast("short").alias("register"),
-            F.bit_count(rest.bitwiseXOR(rest - 1)).cast("byte").alias("rank"),
-        ]
-
-    def estimate(self) -> Column:
-        """Aggregate over one row per register in use. Small counts go by the unused ones."""
-        size = 1 << self.register_bits
-        unused = size - F.count("rank")
-        harmonic = 0.7213 / (1 + 1.079 / size) * size**2 / (F.sum(F.pow(0.5, "rank")) + unused)
-        is_small = (harmonic <= 2.5 * size) & (unused > 0)
-        estimate = F.when(is_small, size * F.log(size / unused)).otherwise(harmonic)
-        return F.round(estimate).cast("long")
-
-
 @dataclass(frozen=True)
 class FlajoletMartin:
     """The estimator of Flajolet and Martin 1985, on hashes `((a*x + b) mod prime) mod n_values`.

@@ -13,8 +13,8 @@ from footfall.operators.cleaning import arrivals_and_ticks, is_tick, valid_arriv
 from footfall.operators.joins import lookup
 from footfall.operators.sketches.distinct import (
     FlajoletMartin,
-    HyperLogLog,
     SlidingWindows,
+    distinct_estimate,
     with_end_time,
 )
 from footfall.session import concurrently
@@ -245,42 +245,34 @@ class SenderTimeDistinct(_ExactWindows):
 
 
 class DistinctSketch(BatchwiseJob):
-    """Estimate each window's distinct users from a sketch of a few kilobytes.
+    """Estimate each window's distinct users from a sketch of under two kilobytes.
 
-    The sketch is stored with the window's result, so an arrival counts however late it comes.
+    The sketches are in the state store, and a batch touches only those of its own windows. None is
+    evicted, so an arrival counts however late it comes; a day of the default windows takes 14 MB.
     """
 
+    _uses_state_store = True
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         windows: SlidingWindows = SlidingWindows(),
-        sketch: HyperLogLog = HyperLogLog(),
+        relative_error: float = 0.03,
     ):
         super().__init__(spark, folder)
-        schema = "window_end long, n_arrivals long, estimation long, sketch map<short, byte>"
+        schema = "window_end long, n_arrivals long, estimation long"
         self._table = UpsertTable(spark, f"{folder}/result", schema, ["window_end"])
         self._windows = windows
-        self._sketch = sketch
+        self._estimation = distinct_estimate("user_id", relative_error).alias("estimation")
 
     def result(self) -> DataFrame:
-        return with_end_time(self._table.read().drop("sketch"))
+        return with_end_time(self._table.read())
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         attendance = self._windows.attendance(valid_arrivals(stream), "received_at")
-        return attendance.select("window_end", "n_arrivals", *self._sketch.observation("user_id"))
+        n_arrivals = F.count("*").alias("n_arrivals")
+        return attendance.groupBy("window_end").agg(n_arrivals, self._estimation)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        old = self._table.read(batch_id - 1, among=batch.select("window_end"))
-        old = old.select("*", F.posexplode("sketch").alias("no", "register", "rank"))
-        old = old.withColumn("n_arrivals", F.when(F.col("no") == 0, F.col("n_arrivals")))
-        n_arrivals = F.sum("n_arrivals").alias("n_arrivals")
-        sketch = F.map_from_entries(F.collect_list(F.struct("register", "rank"))).alias("sketch")
-        merged = (
-            batch.union(old.select(*batch.columns))
-            .groupBy("window_end", "register")
-            .agg(n_arrivals, F.max("rank").alias("rank"))
-            .groupBy("window_end")
-            .agg(n_arrivals, self._sketch.estimate().alias("estimation"), sketch)
-        )
-        self._table.upsert(merged, batch_id)
+        self._table.upsert(batch, batch_id)

@@ -89,6 +89,19 @@ def test_window_state_stays_flat_and_a_late_row_rereads_only_its_own_hour(spark,
     assert_same_rows(job.result(), sketches.window_estimate_backfill(spark, everything))
 
 
+def test_a_late_arrival_touches_only_the_sketches_of_its_own_windows(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "arrivals")
+    feed.deliver([arrival(n, 10 * n, "regular") for n in range(1000)])
+    feed.deliver([arrival(1000, 500, "straggler")])
+    job = windows.DistinctSketch(spark, str(tmp_path / "job"))
+    query = job.start(feed.stream, "100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    stores = [batch.stateOperators[0] for batch in query.recentProgress if batch.numInputRows]
+    assert [(s.numRowsUpdated, s.numRowsTotal) for s in stores] == [(1002, 1002), (3, 1002)]
+    assert Counter(row.estimation for row in job.result().collect()) == {1: 999, 2: 3}
+
+
 def test_late_arrivals_extend_and_join_sessions(spark, tmp_path):
     def at(second: float):
         return NEW_YEAR + timedelta(seconds=second)

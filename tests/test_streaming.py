@@ -220,9 +220,7 @@ def test_distinct_sketch(interrupted, odd_dir):
 
 
 def test_a_sketch_counts_a_million_users(spark):
-    sketch = windows.HyperLogLog()
-    registers = spark.range(1_000_000).select(*sketch.observation("id")).groupBy("register")
-    estimate = registers.max("rank").toDF("register", "rank").agg(sketch.estimate()).first()[0]
+    estimate = spark.range(1_000_000).agg(windows.distinct_estimate("id")).first()[0]
     assert estimate == pytest.approx(1_000_000, rel=0.07)
 
 
