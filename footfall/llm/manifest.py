@@ -57,6 +57,7 @@ class Manifest:
     subroots: DataFrame
     top_nodes: DataFrame
     arity: int
+    fields: Sequence[str] = FIELDS
 
     @classmethod
     def build(
@@ -83,10 +84,15 @@ class Manifest:
             origin=F.struct(column(source_col).alias("source")),
             id=column(id_col),
             digest=leaf_digest([column(name) for name in fields]),
-            # Lets the sort divide even rows that are equal in everything else.
-            row_no=F.monotonically_increasing_id(),
         )
-        ranked = number_rows(materialize(hashed), ["origin", "id", "digest", "row_no"], "rank")
+        return cls._over(hashed, arity, fields)
+
+    @classmethod
+    def _over(cls, hashed: DataFrame, arity: int, fields: Sequence[str]) -> Self:
+        """The trees over the rows `row, origin, id, digest`."""
+        # The number lets the sort divide even rows that are equal in everything else.
+        hashed = materialize(hashed.withColumn("row_no", F.monotonically_increasing_id()))
+        ranked = number_rows(hashed, ["origin", "id", "digest", "row_no"], "rank")
         sources = ranked.groupBy("origin").agg(
             F.min("rank").alias("tree"), F.count("*").alias("n_leaves")
         )
@@ -98,18 +104,23 @@ class Manifest:
         tops = number_rows(tops.withColumnRenamed("tree", "subtree"), ["subtree"], "rank")
         tops = tops.withColumns({"tree": F.lit(0), "n_leaves": F.lit(sources.count())})
         subroots = _labelled(tops, F.col("rank") - 1, "subtree", "source")
-        return cls(leaves, nodes, subroots, _grow(subroots, arity), arity)
+        return cls(leaves, nodes, subroots, _grow(subroots, arity), arity, fields)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         tables = (spark.read.parquet(f"{path}/{name}") for name in _TABLES)
-        return cls(*tables, spark.read.json(f"{path}/summary").first()["arity"])
+        summary = spark.read.json(f"{path}/summary", "arity int, fields array<string>").first()
+        return cls(*tables, summary["arity"], summary["fields"] or FIELDS)
 
     def save(self, path: str) -> None:
         """Write the tables under `path`, and last a `summary` with the root."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{path}/{name}")
-        summary = F.lit(self.arity).alias("arity"), F.lit(self.root).cast("string").alias("root")
+        summary = (
+            F.lit(self.arity).alias("arity"),
+            F.lit(list(self.fields)).alias("fields"),
+            F.lit(self.root).cast("string").alias("root"),
+        )
         self.leaves.sparkSession.range(1).select(*summary).write.json(f"{path}/summary")
 
     @property
@@ -117,6 +128,36 @@ class Manifest:
         top = _roots(self.subroots, self.top_nodes).first()
         return top and top["digest"]
 
+    def leads_to(self, root: str | None) -> bool:
+        """Whether the stored leaves are those that a trusted `root` commits to, all and only those.
+
+        Only their digests and their order are believed. Labels and inner nodes are built anew.
+        """
+        hashed = self.leaves.selectExpr("row", "struct(tree source) origin", "first id", "digest")
+        return self._over(hashed, self.arity, self.fields).root == root
+
+    def audit(self, docs: DataFrame) -> DataFrame:
+        """Compare a copy of the dataset with the leaves, by the kept columns such as `doc_id`.
+
+        Each value of those, null too, gets one row: `n_listed` here, `n_found` in the copy, and
+        `n_intact` in both with equal fields, repeats counted. Its `status` is `intact` if the three
+        are equal, `missing` or `added` if one side has no row, and otherwise `changed`. Either side
+        may be empty. Only digests are shuffled, and new columns replace kept ones of the same name.
+        """
+        digest = leaf_digest([column(name) for name in self.fields])
+        found = carrying(docs, self.leaves.schema["row"].dataType.names, digest=digest)
+        listed = self.leaves.selectExpr("row", "digest", "1 AS n_listed", "0 AS n_found")
+        sums = [F.sum(name).alias(name) for name in ("n_listed", "n_found")]
+        versions = listed.union(found.selectExpr("*", "0", "1")).groupBy("row", "digest").agg(*sums)
+        n_intact = F.sum(F.least("n_listed", "n_found")).alias("n_intact")
+        status = (
+            F.when(F.col("n_found") == 0, "missing")
+            .when(F.col("n_listed") == 0, "added")
+            .when(F.col("n_intact") == F.greatest("n_listed", "n_found"), "intact")
+            .otherwise("changed")
+        )
+        return unpacked(versions.groupBy("row").agg(*sums, n_intact).withColumn("status", status))
+
     def proofs(self) -> DataFrame:
         """Every row's kept columns, `leaf`, `subroot` and `root`, and its `proof`.
 

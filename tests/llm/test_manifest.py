@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,26 @@ def test_only_unchanged_copies_lead_to_the_root(spark):
     assert_same_rows(found.select("doc_id", "verified"), expected)
 
 
+def test_a_stored_manifest_audits_a_copy_and_cannot_hide_a_lost_leaf(spark, tmp_path):
+    def docs(*rows, lang="aa"):
+        return corpus(spark, [(doc_id, "s", lang, 0, text) for doc_id, text in rows])
+
+    same = (None, "a"), (1, None), (2, "twice"), (2, "twice")
+    original = docs(*same, (3, None), (4, "gone"), (5, "once"))
+    fields, keep = ["doc_id", "text"], ["doc_id", "a.b"]
+    Manifest.build(original, fields=fields, keep=keep).save(str(tmp_path / "manifest"))
+    stored = Manifest.load(spark, str(tmp_path / "manifest"))
+
+    # The copy and then the leaves are deliberately corrupted for the test.
+    copy = docs(*same, (3, ""), (5, "once"), (5, "once"), (6, "new"), lang="not committed to")
+    expected = [(None, 1, 1, 1, "intact"), (1, 1, 1, 1, "intact"), (2, 2, 2, 2, "intact")]
+    expected += [(3, 1, 1, 0, "changed"), (4, 1, 0, 0, "missing"), (5, 1, 2, 1, "changed")]
+    assert_same_rows(stored.audit(copy).drop("a.b"), [*expected, (6, 0, 1, 0, "added")])
+    assert {row.status for row in stored.audit(docs()).collect()} == {"missing"}
+    assert stored.leads_to(root := stored.root)
+    assert not replace(stored, leaves=stored.leaves.where("first != 5")).leads_to(root)
+
+
 def test_a_lone_row_is_its_own_root(spark):
     built = Manifest.build(corpus(spark, [(None,) * 5]), keep=["rank", "a.b"])
     digest = brute_force.sha256("-----")
