@@ -61,6 +61,28 @@ class Mixture:
         keys follow from `seed` and the kept columns, so the same rows give the same plan however
         they are stored; equal keys go by size. New columns replace kept ones of the same name.
         """
+        planned = self._planned(weights, total, max_epochs, seed)
+        return unpacked(planned.select("row", "size", "source_size", "target", "taken"))
+
+    def schedule(
+        self, weights: DataFrame, total: int | None = None, max_epochs: int = 3, seed: int = 0
+    ) -> DataFrame:
+        """The mix of `plan` in an order for training, where every stretch has the same weights.
+
+        There is a row for each document and `epoch` in which some of it is `taken`, with the kept
+        columns, its `size`, and its `offset` in the mix, gapless from 0. Sources advance through
+        their budgets at one pace, by their running sums, so a run that stops early has still seen
+        the target weights. Ties go by source. Empty documents and empty tables give no rows.
+        """
+        copies = _by_epoch(self._planned(weights, total, max_epochs, seed))
+        middle = F.expr("epoch * source_size + through - size + taken / 2")
+        copies = materialize(copies.withColumn("progress", middle / F.round("target")))
+        placed = number_rows(copies, ["progress", "origin"], "turn", {"end": "taken"})
+        return unpacked(placed.selectExpr("row", "size", "epoch", "taken", "end - taken AS offset"))
+
+    def _planned(
+        self, weights: DataFrame, total: int | None, max_epochs: int, seed: int
+    ) -> DataFrame:
         if max_epochs < 1 or (total or 0) < 0:
             raise ValueError("max_epochs must be at least 1, and total must not be negative")
         keyed = self._rows.withColumn("key", F.xxhash64(F.lit(seed), "row"))
@@ -71,9 +93,8 @@ class Mixture:
         epoch = F.greatest("source_size", F.lit(1))
         rest = budget % epoch - (F.col("through") - size)
         of_rest = F.least(F.greatest(rest, F.lit(0)), size)
-        taken = (F.call_function("div", budget, epoch) * size + of_rest).alias("taken")
         planned = lookup(summed, self._targets(weights, total, max_epochs), "origin")
-        return unpacked(planned.select("row", "size", "source_size", "target", taken))
+        return planned.withColumn("taken", F.call_function("div", budget, epoch) * size + of_rest)
 
     def _targets(self, weights: DataFrame, total: int | None, max_epochs: int) -> DataFrame:
         """Each source's `target`: its weight times one common rate, but at most its limit.
@@ -108,14 +129,22 @@ def mixed_texts(plan: DataFrame, text_col: str = "text") -> DataFrame:
     The text at which a budget ends is cut after its last taken word, and `taken` becomes the row's
     own number of words. A document of which nothing is taken gives no row.
     """
-    size, epoch = F.col("size"), F.col("epoch")
+    return cut_texts(_by_epoch(plan), text_col)
+
+
+def cut_texts(copies: DataFrame, text_col: str = "text") -> DataFrame:
+    """Cut each text of a schedule in words after its last `taken` word."""
+    spaced_words = F.regexp_extract_all(text_of(text_col), F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
+    cut = F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), "")
+    text = F.when(F.col("taken") < F.col("size"), cut).otherwise(column(text_col))
+    return copies.withColumn(text_col, text)
+
+
+def _by_epoch(plan: DataFrame) -> DataFrame:
+    """A row for each `epoch` that takes from a document, with what is `taken` in that one."""
     epochs = F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size")))
     copies = plan.where(F.col("taken") > 0).withColumn("epoch", epochs)
-    n_words = F.least(F.col("taken") - epoch * size, size)
-    spaced_words = F.regexp_extract_all(text_of(text_col), F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
-    cut = F.array_join(F.slice(spaced_words, 1, n_words.cast("int")), "")
-    text = F.when(n_words < size, cut).otherwise(column(text_col))
-    return copies.withColumns({text_col: text, "taken": n_words})
+    return copies.withColumn("taken", F.expr("least(taken - epoch * size, size)"))
 
 
 def _origin(source: Column) -> Column:

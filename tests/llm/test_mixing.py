@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import queries
-from footfall.llm.mixing import Mixture, mixed_texts
+from footfall.llm.mixing import Mixture, cut_texts, mixed_texts
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of, table
@@ -70,6 +70,23 @@ def test_the_mix_repeats_epochs_and_cuts_one_text(spark):
     assert_same_rows(mixed_texts(plan).select("doc_id", "text", "epoch", "taken"), expected)
 
 
+def test_every_stretch_of_a_schedule_has_the_target_weights(spark):
+    rng, budgets = random.Random(0), {"large": 2000, None: 4000, "small": 2000}
+    sources = ["large"] * 900 + [None] * 500 + ["small"] * 150
+    rows = [(n, prose(rng, rng.randint(0, 10)), source) for n, source in enumerate(sources)]
+    docs = corpus(spark, [*rows, rows[-1], (None, None, None)])
+    mixture = Mixture(docs, keep=["doc_id", "source", "text", "offset"])
+    schedule = mixture.schedule(weights_of(spark, *budgets.items()), total=8000)
+    seen, epochs = Counter(), Counter()
+    for row in cut_texts(schedule).orderBy("offset").collect():
+        assert row.offset == seen.total() and row.epoch >= epochs[row.source]
+        assert len(brute_force.words(row.text)) == row.taken > 0
+        seen[row.source] += row.taken
+        epochs[row.source] = row.epoch
+        assert all(abs(seen[s] - seen.total() * n / 8000) <= 10 for s, n in budgets.items())
+    assert seen == budgets and dict(epochs) == {"large": 0, None: 1, "small": 2}
+
+
 def test_repeated_rows_given_sizes_and_a_total_beyond_all_limits(spark):
     rows = [(1, "", None, 10)] * 3 + [(2, "", None, None)]
     docs = documents(spark, rows, "source string, size int")
