@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +80,15 @@ class Ledger:
         turn[self._rows[list(self._cuts)]] = np.arange(len(self._cuts))
         turn = pa.array(turn, mask=turn < 0)
         cut_gates, *figures = zip(*self._cuts.values())
-        alive = links.select(ENDS).take(self._rows)
+        numbered = links.select(ENDS).take(self._rows)
         columns = {
             **{name: links[name] for name in LINK},
             "piece": index_vertices(links)[0].take(part),
+            "alive": pc.and_(links["alive"], turn.is_null()),
             "n_members": self.parts.size[label],
             "n_links": self.parts.n_links[label],
-            "part_gates": spelled(part_gates, alive).take(part),
-            "cut_gates": spelled(cut_gates, alive).take(turn),
+            "part_gates": spelled(part_gates, numbered).take(part),
+            "cut_gates": spelled(cut_gates, numbered).take(turn),
         }
         names = "betweenness", "turn", *CHANGES
         return pa.table(columns | {n: pa.array(f).take(turn) for n, f in zip(names, figures)})
