@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.graph.cutting.forecast import Forecast
 from footfall.operators.graph.cutting.ledger import Ledger, cuts_and_parts, outcome_schema
 from footfall.operators.graph.cutting.pieces import Limits
 from footfall.operators.graph.path_table import PathTable, RunningScores
@@ -31,6 +32,8 @@ SHARD_WORK = 40_000_000
 # A round tries at most this many cuts, and their changes take at most so many numbers together.
 MAX_GUESSES = 256
 MAX_GUESSED_CHANGES = 16_000_000
+# After so many cuts that just followed the order of the scores, the next need no forecast.
+STEADY_CUTS = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,7 +82,7 @@ class _Planner:
     """Holds a piece's ledger and scores, but no paths. Guessing nothing asks for a new search."""
 
     def __init__(self, links: pa.Table, limits: Limits):
-        self.links, self.ledger = links, Ledger(links, limits)
+        self.links, self.ledger, self._limits = links, Ledger(links, limits), limits
         self._scores: RunningScores | None = None
         self._made: list[int] = []
         self._guessed: list[int] = []
@@ -89,6 +92,7 @@ class _Planner:
         self._made = []
         if not self._guessed:
             self._scores = RunningScores(changes[0])
+        steady = list(self._guess(STEADY_CUTS))
         for link, score, change in zip(self._guessed, scores, changes):
             if self._top(self._scores, self.ledger.is_open) != (link, True):
                 break
@@ -99,8 +103,8 @@ class _Planner:
         n_made, n_guessed = len(self._made), len(self._guessed)
         hope = 2 * n_made + 2 if n_made == n_guessed else (n_made + n_guessed + 1) // 2
         room = max(1, MAX_GUESSED_CHANGES // len(self.ledger.is_open))
-        measured = dict(zip(self._guessed, changes))
-        self._guessed = list(self._guess(min(hope, room, MAX_GUESSES), measured))
+        forecast = None if self._made[:STEADY_CUTS] == steady else Forecast(self.ledger.parts)
+        self._guessed = list(self._guess(min(hope, room, MAX_GUESSES), forecast))
 
     def columns(self) -> dict:
         return {
@@ -111,8 +115,8 @@ class _Planner:
             "planner": [_packed(self)],
         }
 
-    def _guess(self, n_cuts: int, measured: dict[int, np.ndarray]) -> Iterator[int]:
-        """Suppose that a cut does what it did when it was tried in another order, else nothing."""
+    def _guess(self, n_cuts: int, forecast: Forecast | None = None) -> Iterator[int]:
+        """Suppose that a cut does what the `forecast` says, or without one that it does nothing."""
         scores, is_open = copy.deepcopy(self._scores), self.ledger.is_open.copy()
         for step in range(n_cuts):
             link, is_sure = self._top(scores, is_open)
@@ -120,7 +124,9 @@ class _Planner:
                 return
             yield link
             is_open[link] = False
-            scores.add(measured.get(link, 0))
+            if forecast and step + 1 < n_cuts:
+                scores.add(forecast.cut(link, scores[link]))
+                is_open &= forecast.is_beyond(self._limits)
 
     @staticmethod
     def _top(scores: RunningScores, is_open: np.ndarray) -> tuple[int | None, bool]:

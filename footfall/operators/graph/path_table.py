@@ -57,6 +57,9 @@ class RunningScores:
     def __init__(self, scores: np.ndarray):
         self._scores, self._peaks = scores.copy(), scores.copy()
 
+    def __getitem__(self, link: int) -> float:
+        return self._scores[link]
+
     def add(self, change: np.ndarray) -> None:
         self._scores += change
         np.maximum(self._peaks, self._scores, out=self._peaks)

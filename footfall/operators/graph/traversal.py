@@ -93,6 +93,14 @@ class Subgraph:
         for together in np.split(roots, np.flatnonzero(np.diff(group)) + 1):
             yield list(self._levels(together))
 
+    def distances(self, root: int) -> np.ndarray:
+        """Each vertex's distance from `root`, or -1 in another piece."""
+        distances = np.full(len(self.degree), -1)
+        distances[root] = 0
+        for distance, level in enumerate(self._levels(np.array([root])), start=1):
+            distances[level.vertex] = distance
+        return distances
+
     def link_flows(self, roots: np.ndarray, mass: np.ndarray | None = None) -> np.ndarray:
         """Per link, its share of the shortest paths from `roots` to all vertices (Brandes 2001).
 

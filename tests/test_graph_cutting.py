@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from footfall.operators.graph import girvan_newman, louvain, path_table
 from footfall.operators.graph.components import Graph
 from footfall.operators.graph.cutting import sharded
+from footfall.operators.graph.cutting.forecast import Forecast
+from footfall.operators.graph.cutting.ledger import Ledger
 from footfall.operators.graph.cutting.pieces import Limits
 from footfall.operators.graph.girvan_newman import GirvanNewman
-from footfall.operators.graph.path_table import PathTable, RunningScores
+from footfall.operators.graph.path_table import Parts, PathTable, RunningScores
 from footfall.operators.graph.traversal import Subgraph
 from footfall.plans import graph as queries
 from footfall.plans.itemsets_sql import DISTINCT_VISITS
@@ -44,6 +47,44 @@ def test_the_shares_of_the_shards_add_up_in_any_order_of_cuts(links):
         scores += sum(changes)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=40)
+@given(st.lists(st.sampled_from(list(combinations(range(12), 2))), min_size=1, unique=True))
+def test_fresh_scores_and_the_forecast_of_a_small_piece_are_exact(links):
+    src, dst = np.array(links).T
+    forecast, table = Forecast(Parts(src, dst, dst.max() + 1)), PathTable(src, dst)
+    scores = table.search()
+    for link in range(len(links)):
+        assert scores[link:] == pytest.approx(fresh_scores(src[link:], dst[link:]))
+        assert table.score(link) == pytest.approx(scores[link])
+        scores += forecast.cut(link, table.cut(link)[0])
+
+
+def test_a_forecast_gives_the_same_cuts_in_under_half_the_rounds(monkeypatch):
+    """Twenty rings of thirty with chords. They form a ring, and some more links join them."""
+    rng, vertex = np.random.default_rng(0), np.arange(600)
+    first = vertex - vertex % 30
+    inner = [[vertex, first + place % 30] for place in (vertex + 1, rng.integers(30, size=600))]
+    ends = np.hstack([*inner, [first, (first + 45) % 600], rng.integers(600, size=(2, 20))])
+    src, dst = np.unique(np.sort(ends[:, ends[0] != ends[1]], axis=0), axis=1)
+    links = {"src": src, "dst": dst, "alive": src >= 0, "degree_src": src, "degree_dst": dst}
+
+    def cuts_by_round() -> list[list[int]]:
+        planner, table = sharded._Planner(pa.table(links), Limits(vertices=60)), PathTable(src, dst)
+        rounds = []
+        while planner.ledger.is_open.any():
+            reports = list(map(copy.deepcopy(table).cut, planner._guessed)) or [(0, table.search())]
+            planner.review(*zip(*reports))
+            rounds.append(planner._made)
+            for link in planner._made:
+                table.cut(link, with_flows=False)
+        return rounds
+
+    foreseen = cuts_by_round()
+    monkeypatch.setattr(sharded, "Forecast", lambda parts: None)
+    blind = cuts_by_round()
+    assert sum(foreseen, []) == sum(blind, []) and 2 * len(foreseen) < len(blind)
+
+
 def test_a_cut_touches_only_the_affected_roots_of_one_block(monkeypatch):
     """A hundred pentagons in a chain. In each, the root opposite a link never uses it."""
     links = [sorted((4 * n + i, 4 * n + (i + 1) % 5)) for n in range(100) for i in range(5)]
@@ -63,6 +104,22 @@ def test_a_tie_after_a_deep_fall_asks_for_a_new_search():
     assert scores.top(np.arange(3)) == (0, False)
 
 
+def test_a_ledger_hands_on_a_cut_link_as_dead():
+    square = {"src": [0, 0, 1, 2], "dst": [1, 3, 2, 3], "alive": [True] * 4}
+    others = "piece n_members n_links gates degree_src degree_dst".split()
+    links = pa.table(square | dict.fromkeys(others, [2] * 4))
+    ledger = Ledger(links, Limits(links=3))
+    ledger.record(0, 2.0)
+    assert ledger.outcome(links)["alive"].to_pylist() == [False, True, True, True]
+
+
+def test_a_ring_that_changes_routes_in_one_piece_loses_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(girvan_newman, "TABLE_WORK", 30)
+    links = links_of("ab bc cd de ef fa")
+    trace = GirvanNewman(graph_of(spark, links)).trace()
+    assert_same_rows(trace, trace_rows(brute_force.girvan_newman(links)))
+
+
 def test_sharded_cuts_match_a_single_process_in_fewer_rounds_than_cuts(spark, monkeypatch):
     monkeypatch.setattr(girvan_newman, "MAX_PIECE_VERTICES", 5)
     monkeypatch.setattr(girvan_newman, "TABLE_WORK", 8)
