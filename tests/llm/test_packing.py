@@ -96,3 +96,26 @@ def test_a_piece_that_cannot_fit_is_an_error(spark):
     pieces = table(spark, [(9, None)], "length long, loss_tokens long")
     with pytest.raises(PythonException, match="exceeds the limits"):
         place_pieces(pieces, Limits(tokens=8)).collect()
+
+
+def test_each_place_goes_to_the_piece_with_the_best_dot_product(spark):
+    rng, capacity = random.Random(0), (100, 5, 43)
+    demands = [(n, 1, rng.randint(0, min(n, 43))) for n in rng.choices(range(1, 70), k=200)]
+    scarcity = [sum(column) / limit for column, limit in zip(zip(*demands), capacity)]
+
+    def product(n: int) -> float:
+        return sum(s * d / c * r / c for s, d, r, c in zip(scarcity, demands[n], room, capacity))
+
+    waiting, expected, sequence = list(range(len(demands))), [], 0
+    while waiting:
+        room = capacity
+        while fitting := [n for n in waiting if all(d <= r for d, r in zip(demands[n], room))]:
+            waiting.remove(best := max(fitting, key=product))
+            expected.append((best, sequence, capacity[0] - room[0]))
+            room = [left - taken for left, taken in zip(room, demands[best])]
+        sequence += 1
+
+    rows = [(n, length, loss) for n, (length, _, loss) in enumerate(demands)]
+    pieces = table(spark, rows, "n int, length int, loss_tokens int")
+    placed = place_pieces(pieces, Limits(*capacity))
+    assert_same_rows(placed.select("n", "sequence_id", "offset"), expected)

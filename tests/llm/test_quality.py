@@ -36,6 +36,25 @@ def test_classes_that_differ_only_in_spread_get_the_posterior_of_two_gaussians(s
     assert [score for *_, score in rows_of(scored)] == pytest.approx(good / (good + bad), abs=1e-8)
 
 
+def test_shrinkage_gives_a_class_with_fewer_rows_than_statistics_a_density(spark):
+    rng, units = np.random.default_rng(0), np.arange(1, len(STATISTICS) + 1)
+    classes = [rng.normal(shift, units, (n, len(units))) for shift, n in [(1, 3), (0, 60)]]
+    points, spreads = np.vstack(classes), [np.cov(own.T, bias=True) for own in classes]
+    pooled, scales = (4 * spreads[0] + 61 * spreads[1]) / 65, points.var(axis=0)
+
+    def weight(own: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        away, blended = points - own.mean(axis=0), 0.7 * spread + 0.3 * pooled
+        covariance = 0.8 * blended + 0.2 * np.diag(scales) * (np.diag(blended) / scales).mean()
+        distances = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
+        return (len(own) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance))
+
+    rows = [(n, int(n >= 3), point) for n, point in enumerate(points.tolist())]
+    rows = table(spark, rows, "doc_id long, quality int, statistics array<double>")
+    scored = QualityModel.fit(rows, to_pooled=0.3, to_sphere=0.2).score(rows)
+    bad, good = map(weight, classes, spreads)
+    assert [score for *_, score in rows_of(scored)] == pytest.approx(good / (good + bad), abs=1e-8)
+
+
 @pytest.mark.parametrize("labels", [[0, 1, 1, None, 7], [1], [None]])
 def test_odd_rows_get_scores_whatever_the_labels(spark, labels):
     texts = [*ODD_TEXTS, prose(random.Random(0), 200_000)] * 2
