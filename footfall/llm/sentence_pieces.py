@@ -9,9 +9,11 @@ as themselves (Berglund and van der Merwe 2023). Other steps are barred, so the
 """
 
 import math
+import re
 from array import array
 from collections import deque
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,12 +24,15 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.arrays import changes, owners, piece_sums, to_lists
+from footfall.llm.piece_file import Declaration, read_declaration
 from footfall.llm.rows import PerWorker, carrying, column, map_rows, text_of, unpacked
 from footfall.llm.text import WordCache, Words, text_bytes
 
 SPACE = "▁"
 # How many verdicts on neighbouring BPE pieces a worker remembers.
 CACHED_PAIRS = 500_000
+# What a user-defined symbol scores in a unigram model, whatever the file says.
+SYMBOL_SCORE = -0.1
 
 _ROOT = 0
 
@@ -47,7 +52,8 @@ def encode(
     Every row gives one row, repeated ones too, and texts of any length are encoded whole. A null or
     empty text has no ids. A character without a piece becomes its bytes if the model has pieces for
     them; if not, each run of such characters is one unknown piece. Of paths that tie, the one with
-    the longer last piece wins. An empty table gives no rows.
+    the longer last piece wins. An empty table gives no rows. The model's file tells if it is a
+    unigram or a BPE model; any other is an error. BPE never merges a user-defined symbol.
     """
     model = _load(docs, model_path)
 
@@ -164,7 +170,7 @@ class Segmenter:
 class _Model:
     """A model file. The `sentencepiece` library only lists its pieces and normalises texts."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, declared: Declaration, content: bytes):
         library = SentencePieceProcessor(model_proto=content)
         self._normalise = library.normalize
         self._unknown = library.unk_id()
@@ -186,8 +192,13 @@ class _Model:
         self._surfaces = pa.array(surfaces)
 
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
-        # BPE models score their pieces by rank, unigram models by log probability.
-        self._segmenter = Segmenter(scores, merges=all(s.is_integer() for s in scores.values()))
+        self._split_at_symbols = lambda word: [word]
+        if not declared.merges:
+            scores |= dict.fromkeys(declared.symbols, SYMBOL_SCORE)
+        elif declared.symbols:
+            longest_first = map(re.escape, sorted(declared.symbols, key=len, reverse=True))
+            self._split_at_symbols = re.compile(f"({'|'.join(longest_first)})").split
+        self._segmenter = Segmenter(scores, declared.merges)
         self._words = WordCache(self._encode_word)
         # By two neighbouring bytes: whether they may lie in one character or one piece.
         self._may_join = np.zeros((256, 256), bool)
@@ -220,8 +231,10 @@ class _Model:
         return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
     def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for piece in self._segmenter.segment(word.decode()):
+        ids, pieces = array("i"), []
+        for place, part in enumerate(self._split_at_symbols(word.decode())):
+            pieces += [part] if place % 2 else self._segmenter.segment(part)
+        for piece in pieces:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
@@ -232,4 +245,5 @@ class _Model:
 
 
 def _load(table: DataFrame, model_path: str) -> PerWorker[_Model]:
-    return PerWorker(table.sparkSession, _Model, Path(model_path).read_bytes())
+    content = Path(model_path).read_bytes()
+    return PerWorker(table.sparkSession, partial(_Model, read_declaration(content)), content)

@@ -1,5 +1,7 @@
 import random
+import struct
 from itertools import pairwise, product
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from footfall.llm import queries
 from footfall.llm.sentence_pieces import Segmenter, decode, encode
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, vocabulary
-from tests.support import assert_same_rows, data_dir, table
+from tests.support import assert_same_rows, data_dir, rows_of, table
 
 MODEL = vocabulary(queries.PIECE_MODEL)
 
@@ -37,6 +39,41 @@ def test_odd_texts_get_the_library_s_ids_and_come_back(spark, library):
     assert_same_rows(decode(encoded, MODEL), [(n, text or "") for n, text in rows])
 
 
+def field(number: int, content: bytes) -> bytes:
+    return bytes([8 * number + 2, len(content)]) + content
+
+
+def piece(text: str, score: float, kind: int) -> bytes:
+    return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+
+def model_with(folder: Path, model_type: int, *pieces: bytes) -> str:
+    """The sample model with more pieces and another type; later fields override earlier ones."""
+    path, trainer = folder / "pieces.model", field(2, bytes([0x18, model_type]))
+    # Its spaces score -1e9, beside which the library's 32-bit sums would lose all other scores.
+    content = Path(MODEL).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -99.5))
+    path.write_bytes(content + b"".join(pieces) + trainer)
+    return str(path)
+
+
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+def test_the_file_decides_the_method_and_the_user_defined_symbols(spark, tmp_path, model_type):
+    symbols = [piece(text, 0, kind=4) for text in ("<turn>", "<turn>>", "qzq")]
+    path = model_with(tmp_path, model_type, *symbols, piece("qzx", -0.5, kind=1))
+    rng, parts = random.Random(0), ["<turn>", ">", "<tu", "qz", "q", "x", " ", "the", "rings", "é"]
+    texts = ["".join(rng.choices(parts, k=12)) for _ in range(300)]
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    found = [ids for _, ids in rows_of(encode(documents(spark, enumerate(texts)), path))]
+    # Unigram paths of the same pieces tie, as in `qzqzq`, and rounding decides for the library.
+    arranged = sorted if model_type == 1 else list
+    assert list(map(arranged, found)) == list(map(arranged, expected))
+
+
+def test_a_word_model_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="unigram and BPE"):
+        encode(documents(spark, []), model_with(tmp_path, 3))
+
+
 def test_decoding_odd_ids(spark, library):
     word, lone_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
     rows = enumerate([None, [], [1, word, 2], [word, lone_byte], [word, None, -1, 2**40]])
