@@ -1,6 +1,7 @@
 """The routes by which Girvan-Newman cuts a piece apart, from the largest pieces to the smallest.
 
-`hubs` takes all `branches` off a central vertex at once. `by_joins` holds nothing in a task.
-`sharded` spreads a table of paths over many tasks, and `tabled` keeps it in one. `tiny` needs no
-table, and `cliques` no search. `pieces` has what they share.
+`hubs` takes all `branches` off a central vertex at once. `by_twins` searches a piece `folded` to
+its classes of twins. `by_joins` holds nothing in a task. `sharded` spreads a table of paths over
+many tasks, and `tabled` keeps it in one. `tiny` needs no table, and `cliques` no search. `pieces`
+has what they share.
 """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.graph.cutting.branches import LOSSES, trial_schema, try_branches
-from footfall.operators.graph.cutting.pieces import CHANGES, CUT, LINK, Limits, behind
+from footfall.operators.graph.cutting.pieces import CHANGES, CUT, LINK, Limits, behind, no_cuts
 from footfall.operators.graph.cutting.tiny import GROUP_LINKS
 from footfall.operators.joins import lookup, spread
 from footfall.operators.ranking import number_within
@@ -43,8 +43,7 @@ def cut_around_hubs(links: DataFrame, limits: Limits) -> tuple[DataFrame, DataFr
     spark = links.sparkSession
     branched = materialize_step(spark, partial(_into_branches, links, limits))
     if branched.where("fits").isEmpty():
-        figures = dict.fromkeys(["betweenness", "turn", *CHANGES], F.lit(0))
-        return links.limit(0).withColumns(figures), links
+        return no_cuts(links), links
 
     paths = scratch_path(spark, "cuts"), scratch_path(spark, "parts")
     is_done = limits.hold(F.col("n_members"), F.col("n_links"))

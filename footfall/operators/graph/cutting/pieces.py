@@ -52,6 +52,11 @@ def whole_pieces(graph: Graph) -> DataFrame:
     return links.withColumns({**figures, "gates": no_gates, "alive": F.lit(True)}).select(*LINK)
 
 
+def no_cuts(links: DataFrame) -> DataFrame:
+    """The cuts of a route that passes all `links` on."""
+    return links.limit(0).withColumns(dict.fromkeys(["betweenness", "turn", *CHANGES], F.lit(0)))
+
+
 def gate_of(betweenness: Column, src: Column, dst: Column) -> Column:
     """A cut's priority: the smaller value goes first."""
     score = -F.round(betweenness, SCORE_DECIMALS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.graph.cutting.by_joins import cut_by_joins
+from footfall.operators.graph.cutting.by_twins import cut_by_twins
 from footfall.operators.graph.cutting.cliques import cut_cliques
 from footfall.operators.graph.cutting.hubs import cut_around_hubs
 from footfall.operators.graph.cutting.pieces import CHANGES, CUT, Limits, is_clique, whole_pieces
@@ -108,6 +109,7 @@ def _all_cuts(graph: Graph) -> DataFrame:
     one_task = Limits(MAX_PIECE_VERTICES, MAX_PIECE_LINKS)
     routes = [
         (cut_around_hubs, one_task),
+        (cut_by_twins, one_task),
         (cut_by_joins, Limits(links=MAX_SHARDED_LINKS)),
         (cut_in_shards, one_task),
         (cut_with_tables, Limits(work=TABLE_WORK)),
