@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from footfall.operators.graph.components import ENDS
 from footfall.operators.graph.cutting.folded import Folded
 from footfall.operators.graph.cutting.ledger import Gates, GateStack, spelled
-from footfall.operators.graph.cutting.pieces import CHANGES, LINK, Limits, no_cuts
+from footfall.operators.graph.cutting.pieces import CHANGES, LINK, Limits, behind, no_cuts
 from footfall.operators.graph.twins import twin_classes
 from footfall.operators.joins import SideTable, lookup, spread
 from footfall.workspace import materialize
@@ -39,15 +39,19 @@ _OF_PART = ("piece", "n_members", "n_links", "gates")
 
 
 def cut_by_twins(links: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
-    """The cuts that bring uncut pieces within `limits`, and the links of the parts that result.
+    """The cuts that bring the pieces within `limits`, and the links of the parts that result.
 
-    A piece with too few twins is passed on as it is, and so is a part that loses too many of them.
+    A piece that has too few twins, or still carries cut links, is passed on as it is. So is a part
+    that loses too many of its twins.
     """
-    vertices = links.select("piece", F.explode(F.array(*ENDS)).alias("vertex")).distinct()
+    ends = (F.expr(f"struct({end} AS vertex, degree_{end} AS degree)") for end in ENDS)
+    vertices = links.select("piece", "alive", F.inline(F.array(*ends)))
+    vertices = vertices.groupBy("piece", "vertex", "degree").agg(F.every("alive").alias("is_whole"))
     members = materialize(vertices.join(twin_classes(links), "vertex"))
     n_members, n_classes = F.count("*"), F.expr("count_if(vertex = twin)")
     folds = n_members.between(MIN_MEAN_CLASS * n_classes, MAX_MEMBERS) & (n_classes <= MAX_CLASSES)
-    chosen = SideTable.of(members.groupBy("piece").agg(folds.alias("folds")).where("folds"))
+    pieces = members.groupBy("piece").agg((folds & F.every("is_whole")).alias("folds"))
+    chosen = SideTable.of(pieces.where("folds"))
     if chosen.is_empty():
         return no_cuts(links), links
 
@@ -65,28 +69,31 @@ def _outcome(members: DataFrame, links: DataFrame, limits: Limits) -> DataFrame:
     types = dict(links.dtypes)
     schema = StructType.fromDDL(
         ", ".join(
-            [f"{name} {types['src']}" for name in (*ENDS, "vertex", "piece")]
-            + [f"gates {types['gates']}", "betweenness double"]
+            [f"{name} {types['src']}" for name in ("origin", *ENDS, "vertex", "piece")]
+            + [f"own_gates {types['gates']}", "betweenness double"]
             + [f"{name} long" for name in ("turn", *CHANGES, "n_members", "n_links")]
         )
     )
-    between = links.select("piece", *ENDS)
+    between = links.select("piece", "gates", *ENDS)
     for end in ENDS:
         smallest = members.where("vertex = twin").select(F.col("vertex").alias(end))
         between = lookup(between, smallest, end, "left_semi")
+    between = materialize(between)
     cutting = partial(_Cutting, limits, to_arrow_schema(schema), MAX_CLASSES, CUTS_AT_ONCE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from cutting(pa.Table.from_batches(batches)).rows()
 
-    rows = spread(members.unionByName(between, allowMissingColumns=True), "piece")
-    return rows.groupBy("piece").applyInArrow(cut, schema)
+    rows = spread(members.unionByName(between.drop("gates"), allowMissingColumns=True), "piece")
+    passed = between.groupBy(F.col("piece").alias("origin")).agg(F.first("gates").alias("gates"))
+    outcome = lookup(rows.groupBy("piece").applyInArrow(cut, schema), passed, "origin")
+    return outcome.withColumn("gates", behind(F.col("own_gates"))).drop("origin", "own_gates")
 
 
 class _Cutting:
     """One piece, from a row for each vertex and for each link between two classes.
 
-    Vertices count from 0 in their order, and so does a link's number.
+    Vertices count from 0 in their order, and the numbers of links sort as the links do.
     """
 
     def __init__(
@@ -96,7 +103,8 @@ class _Cutting:
         self._max_classes, self._at_once = max_classes, at_once
         members = rows.filter(pc.is_valid(rows["vertex"])).sort_by("vertex")
         between, names = rows.filter(pc.is_valid(rows["src"])), pc.unique(members["twin"])
-        self._ids = members["vertex"].combine_chunks()
+        self._name, self._ids = rows["piece"][0], members["vertex"].combine_chunks()
+        self._degree = members["degree"].to_numpy()
         self._class, src, dst = (
             pc.index_in(column, names).to_numpy()
             for column in (members["twin"], between["src"], between["dst"])
@@ -110,7 +118,7 @@ class _Cutting:
     def rows(self) -> Batches:
         """Parts do not affect each other, so each is cut on its own, behind the gates it has."""
         cuts, turn, hope = [], 0, 2
-        waiting = [(self._uncut, self._uncut.sizes, GateStack(), ())]
+        waiting = [(self._uncut, self._census(self._uncut), GateStack(), ())]
         while waiting:
             part, census, stack, ends = waiting.pop()
             run = part.cut(ends, hope)
@@ -142,27 +150,32 @@ class _Cutting:
         is_folded = len(part.sizes) <= self._max_classes
         return is_folded and not self._limits.hold(part.n_members, part.n_links)
 
+    def _census(self, part: Folded) -> np.ndarray:
+        """How many vertices a part has of each original class, and last their original degrees."""
+        members = np.concatenate(part.members)
+        counts = np.bincount(self._class[members], minlength=len(self._uncut.sizes))
+        return np.append(counts, self._degree[members].sum())
+
     def _censuses(self, parts: list[Folded], together: np.ndarray) -> list[np.ndarray]:
-        """How many vertices each part has of each original class. Only the smaller is counted."""
+        """Of two parts, only the smaller is counted."""
         if len(parts) == 1:
             return [together]
         smaller = min(parts, key=lambda part: part.n_members)
-        own = np.bincount(self._class[np.concatenate(smaller.members)], minlength=len(together))
+        own = self._census(smaller)
         return [own if part is smaller else together - own for part in parts]
 
     def _split(self, parts: list[Folded], censuses: list[np.ndarray]) -> tuple[int, ...]:
         """What falling into these parts adds to the `CHANGES` of a cut."""
         if len(parts) == 1:
             return 0, 0, 0, 0
-        (first, second), degrees = censuses, self._uncut.degrees
-        n_between = first @ self._uncut.linked @ second
-        squares = 2 * (first @ degrees) * (second @ degrees)
-        return 1, -n_between, -squares, -8 * parts[0].n_links * parts[1].n_links
+        first, second = censuses
+        n_between = first[:-1] @ self._uncut.linked @ second[:-1]
+        return 1, -n_between, -2 * first[-1] * second[-1], -8 * parts[0].n_links * parts[1].n_links
 
     def _cut_rows(self, cuts: list[tuple]) -> pa.RecordBatch:
         links, gates, *figures = zip(*cuts)
         columns = dict(zip(("betweenness", "turn", *CHANGES), figures))
-        return self._batch(columns | self._ends(links) | {"gates": self._spelled(gates)})
+        return self._batch(columns | self._ends(links) | {"own_gates": self._spelled(gates)})
 
     def _member_rows(self, part: Folded, gates: Gates) -> pa.RecordBatch:
         members = np.concatenate(part.members)
@@ -173,7 +186,7 @@ class _Cutting:
                 "piece": self._ids.take(zeros + members.min()),
                 "n_members": zeros + part.n_members,
                 "n_links": zeros + part.n_links,
-                "gates": self._spelled([gates]).take(zeros),
+                "own_gates": self._spelled([gates]).take(zeros),
             }
         )
 
@@ -186,6 +199,7 @@ class _Cutting:
         return spelled(lists, pa.table(self._ends(list(places))))
 
     def _batch(self, columns: dict) -> pa.RecordBatch:
-        nulls = pa.nulls(len(columns["gates"]))
+        nulls = pa.nulls(len(columns["own_gates"]))
+        columns = columns | {"origin": pa.repeat(self._name, len(nulls))}
         filled = {name: columns.get(name, nulls) for name in self._schema.names}
         return pa.record_batch(filled).cast(self._schema)

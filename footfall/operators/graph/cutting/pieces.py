@@ -32,10 +32,12 @@ class Limits:
     vertices: float = math.inf
     links: float = math.inf
     work: float = math.inf
+    mean_degree: float = math.inf
 
     def hold(self, n_members: Size, n_links: Size) -> bool | Column:
         """Whether a piece of this size is within the limits, as a clique always is."""
         is_small = (n_members <= self.vertices) & (n_links <= self.links)
+        is_small &= 2 * n_links / n_members <= self.mean_degree
         return is_small & (1.0 * n_members * n_links <= self.work) | is_clique(n_members, n_links)
 
 

@@ -30,6 +30,8 @@ TABLE_WORK = 30_000
 # The largest piece whose table one task holds, at up to ten bytes per pair of vertices.
 MAX_PIECE_VERTICES = 4_000
 MAX_PIECE_LINKS = 40_000
+# Even a piece that fits a task is searched for twins if its mean degree is higher than this.
+DENSE_DEGREE = 40
 # The most links that are copied to the shards of a larger table.
 MAX_SHARDED_LINKS = 1_000_000
 
@@ -109,7 +111,7 @@ def _all_cuts(graph: Graph) -> DataFrame:
     one_task = Limits(MAX_PIECE_VERTICES, MAX_PIECE_LINKS)
     routes = [
         (cut_around_hubs, one_task),
-        (cut_by_twins, one_task),
+        (cut_by_twins, Limits(MAX_PIECE_VERTICES, MAX_PIECE_LINKS, mean_degree=DENSE_DEGREE)),
         (cut_by_joins, Limits(links=MAX_SHARDED_LINKS)),
         (cut_in_shards, one_task),
         (cut_with_tables, Limits(work=TABLE_WORK)),

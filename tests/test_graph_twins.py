@@ -36,6 +36,14 @@ def unfolded(part: Folded) -> list[tuple[int, int]]:
     return sorted((int(src), int(dst)) for src, dst in pairs if src < dst)
 
 
+@pytest.fixture
+def made(monkeypatch) -> list:
+    """Receives the cuts and the parts of the route."""
+    found, route = [], by_twins.cut_by_twins
+    monkeypatch.setattr(girvan_newman, "cut_by_twins", lambda *a: found.extend(route(*a)) or found)
+    return found
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_cut_of_a_run_is_the_top_link_of_the_unfolded_part(seed):
     waiting = [(random_classes(2 + seed % 5, 6 - seed % 5, seed), ())]
@@ -69,14 +77,12 @@ def test_two_overlapping_groups_stay_folded_and_lose_many_links_per_run():
 
 
 @pytest.mark.parametrize("max_classes", [600, 5])
-def test_folded_and_other_pieces_match_a_single_process(spark, monkeypatch, max_classes):
+def test_folded_and_other_pieces_match_a_single_process(spark, monkeypatch, made, max_classes):
     """With five classes at most, parts leave the route early, with their cut links."""
     monkeypatch.setattr(girvan_newman, "MAX_PIECE_VERTICES", 8)
     monkeypatch.setattr(by_twins, "MIN_MEAN_CLASS", 2)
     monkeypatch.setattr(by_twins, "MAX_CLASSES", max_classes)
     monkeypatch.setattr(by_twins, "CUTS_AT_ONCE", 3)
-    made, route = [], by_twins.cut_by_twins
-    monkeypatch.setattr(girvan_newman, "cut_by_twins", lambda *a: made.extend(route(*a)) or made)
     shapes = {
         "overlap": {*combinations("acegik", 2), *combinations("bcdfgh", 2)},
         "two hubs": {*product("dk", "abcefghij")},
@@ -89,6 +95,16 @@ def test_folded_and_other_pieces_match_a_single_process(spark, monkeypatch, max_
     assert {cut.src[1:] for cut in made[0].collect()} == set(shapes) - {"ring"}
 
 
+def test_a_dense_branch_is_folded_once_it_has_left_its_hub(spark, monkeypatch, made):
+    monkeypatch.setattr(girvan_newman, "MAX_PIECE_VERTICES", 12)
+    monkeypatch.setattr(girvan_newman, "DENSE_DEGREE", 3)
+    monkeypatch.setattr(by_twins, "MIN_MEAN_CLASS", 2)
+    links = sorted({*combinations("acegik", 2), *combinations("bcdfgh", 2), *product("0", "axyz")})
+    trace = GirvanNewman(graph_of(spark, links + MIXED[-12:-1])).trace()
+    assert_same_rows(trace, trace_rows(brute_force.girvan_newman(links + MIXED[-12:-1])))
+    assert not made[0].isEmpty()
+
+
 def test_two_large_groups_come_apart_without_a_table_of_paths(spark, monkeypatch):
     """The cliques 0 to 309 and 300 to 709. The smaller side leaves the ten that they share."""
     monkeypatch.setattr(girvan_newman, "cut_in_shards", None)
