@@ -3,6 +3,10 @@
 Re-Pair replaces the most frequent pair of neighbours by a new symbol, again and again. Here, all
 pairs that are more frequent than the two they overlap are replaced in one pass. Pairs that occur
 once come last, and merely fold what is left of a sequence into a single symbol.
+
+Where counts fall steadily along a text, as in ever longer prefixes of one passage, a pass would
+replace hardly anything. It then takes counts within the same power of two for equal, so that it
+still shortens the text by a good share.
 """
 
 from typing import NamedTuple
@@ -12,6 +16,9 @@ import pandas as pd
 
 from footfall.llm.arrays import mix, owners, ranges, runs
 
+# A pass that would replace less than this share of the pairs compares their counts roughly.
+MIN_PROGRESS = 1 / 16
+
 
 class Derivation(NamedTuple):
     """Every use of a rule: the ids from `start` to `end`, whose halves meet at `middle`."""
@@ -31,6 +38,8 @@ def re_pair(ids: np.ndarray, lengths: np.ndarray) -> Derivation:
     while len(at := np.flatnonzero(sequence[1:] == sequence[:-1])):
         pairs = symbols[at] << 32 | symbols[at + 1]
         is_chosen = _beats_neighbours(pairs, at)
+        if is_chosen.mean() < MIN_PROGRESS:
+            is_chosen = _beats_neighbours(pairs, at, roughly=True)
         at = at[is_chosen]
         numbers, rules = pd.factorize(np.append(rules, pairs[is_chosen]))
         rule = numbers[-len(at) :]
@@ -41,10 +50,11 @@ def re_pair(ids: np.ndarray, lengths: np.ndarray) -> Derivation:
     return Derivation(*uses[:, np.argsort(uses[0], kind="stable")])
 
 
-def _beats_neighbours(pairs: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _beats_neighbours(pairs: np.ndarray, at: np.ndarray, roughly: bool = False) -> np.ndarray:
     """Which pairs to replace. A hash decides between equal counts, and parity within `aaaa`."""
     kind, kinds = pd.factorize(pairs)
-    ranks = np.argsort(np.lexsort([mix(kinds), np.bincount(kind)]))
+    counts = np.bincount(kind)
+    ranks = np.argsort(np.lexsort([mix(kinds), np.frexp(counts)[1] if roughly else counts]))
     rank = np.full(at[-1] + 3, -1)
     rank[at + 1] = ranks[kind]
     is_even = ranges(0, runs(rank)[1]) % 2 == 0

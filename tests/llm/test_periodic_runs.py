@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import periodic_runs, queries
+from footfall.llm import grammar, periodic_runs, queries
 from footfall.llm.grammar import re_pair
 from footfall.llm.periodic_runs import find_runs
 from tests.llm import brute_force
@@ -51,6 +51,16 @@ def test_the_most_frequent_pair_goes_first_and_a_long_loop_needs_few_rules():
     assert re_pair(np.tile(np.arange(7), 20_000), np.array([140_000])).rule.max() < 70
 
 
+def test_ever_longer_prefixes_need_few_passes(monkeypatch):
+    passes, choose = [], grammar._beats_neighbours
+    monkeypatch.setattr(
+        grammar, "_beats_neighbours", lambda *a, **how: passes.append(how) or choose(*a, **how)
+    )
+    ids = np.concatenate([np.arange(n) for n in range(1, 501)])
+    assert len(re_pair(ids, np.array([len(ids)])).rule) == len(ids) - 1
+    assert passes.count({}) < 60
+
+
 @pytest.mark.parametrize("limits", [(24, 3), (3, 3), (10, 4)])
 def test_runs_and_collapsed_texts_match_the_definition(spark, monkeypatch, limits):
     monkeypatch.setattr(periodic_runs, "_PERIODS_AT_ONCE", 500)
@@ -65,6 +75,14 @@ def test_runs_and_collapsed_texts_match_the_definition(spark, monkeypatch, limit
     assert_same_rows(find_runs(documents(spark, enumerate(texts)), *limits), expected)
 
 
+def test_runs_among_ever_longer_prefixes_match_the_definition(spark):
+    steps = [" ".join(f"w{i}" for i in range(n)) for n in range(1, 81)]
+    text = " ".join([*steps, *[steps[30]] * 3, *steps[70:], *[steps[77]] * 4])
+    expected = (1, *expected_row(text, 24, 3))
+    assert len(expected[2]) == 2
+    assert_same_rows(find_runs(documents(spark, [(1, text)])), [expected])
+
+
 def test_very_long_texts_are_searched_to_their_end(spark):
     opening = " ".join(f"w{n}" for n in range(200_000))
     docs = documents(spark, [(1, "no " * 500_000), (2, opening + " and on" * 50_000)])
