@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.rows import carrying, column, unpacked
 from footfall.operators.joins import lookup, union_all
-from footfall.operators.ranking import number_rows
+from footfall.operators.ranking import latest, number_rows
 from footfall.workspace import materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -146,17 +146,45 @@ class Manifest:
         """
         digest = leaf_digest([column(name) for name in self.fields])
         found = carrying(docs, self.leaves.schema["row"].dataType.names, digest=digest)
-        listed = self.leaves.selectExpr("row", "digest", "1 AS n_listed", "0 AS n_found")
-        sums = [F.sum(name).alias(name) for name in ("n_listed", "n_found")]
-        versions = listed.union(found.selectExpr("*", "0", "1")).groupBy("row", "digest").agg(*sums)
-        n_intact = F.sum(F.least("n_listed", "n_found")).alias("n_intact")
-        status = (
-            F.when(F.col("n_found") == 0, "missing")
-            .when(F.col("n_listed") == 0, "added")
-            .when(F.col("n_intact") == F.greatest("n_listed", "n_found"), "intact")
-            .otherwise("changed")
-        )
-        return unpacked(versions.groupBy("row").agg(*sums, n_intact).withColumn("status", status))
+        return _compared(self.leaves, found)
+
+    def with_sources(self, other: Self) -> Self:
+        """This manifest with the sources of `other` added, or replaced where it has them already.
+
+        The result is that of building all anew, but no text is read and no source's tree is grown
+        again. Intervals count within a tree, so they stay valid. Either side may be empty.
+        """
+        tops = self._beside(other, "subroots").select("source", "side", "subtree", "digest")
+        tops = materialize(number_rows(latest(tops, ["source"], "side"), ["source"], "rank"))
+        ranks, rank = tops.selectExpr("side", "subtree AS tree", "rank"), F.col("rank")
+
+        def renumbered(name: str) -> DataFrame:
+            rows = lookup(self._beside(other, name), ranks, ["side", "tree"])
+            return materialize(rows.withColumn("tree", rank).drop("side", "rank"))
+
+        in_top_tree = {"subtree": rank, "tree": F.lit(0), "n_leaves": F.lit(tops.count())}
+        subroots = _labelled(tops.withColumns(in_top_tree), rank - 1, "subtree", "source")
+        tables = renumbered("leaves"), renumbered("nodes"), subroots, _grow(subroots, self.arity)
+        return type(self)(*tables, self.arity, self.fields)
+
+    def changes(self, newer: Self) -> DataFrame:
+        """The rows of an `audit` of a `newer` manifest's dataset that are not intact.
+
+        No text is needed. Sources with equal subroots are passed over, and are in no count.
+        """
+        tops = self._beside(newer, "subroots").groupBy("source", "digest")
+        alone = tops.agg(F.max(F.struct("side", "subtree")).alias("top"), F.count("*").alias("n"))
+        alone = alone.where("n = 1").selectExpr("top.side", "top.subtree AS tree")
+        leaves = lookup(self._beside(newer, "leaves"), alone, ["side", "tree"], "left_semi")
+        compared = _compared(leaves.where("side = 0"), leaves.where("side = 1"))
+        return compared.where("status != 'intact'")
+
+    def _beside(self, other: Self, name: str) -> DataFrame:
+        """One table of this manifest as `side` 0, and of the other as 1."""
+        if (self.arity, list(self.fields)) != (other.arity, list(other.fields)):
+            raise ValueError("the manifests differ in arity or fields")
+        tables = (getattr(side, name) for side in (self, other))
+        return union_all(rows.withColumn("side", F.lit(no)) for no, rows in enumerate(tables))
 
     def proofs(self) -> DataFrame:
         """Every row's kept columns, `leaf`, `subroot` and `root`, and its `proof`.
@@ -214,6 +242,22 @@ class Manifest:
         )
 
 
+def _compared(listed: DataFrame, found: DataFrame) -> DataFrame:
+    """The result of an audit, from the `row` and `digest` of both sides."""
+    listed = listed.selectExpr("row", "digest", "1 AS n_listed", "0 AS n_found")
+    both = listed.union(found.selectExpr("row", "digest", "0", "1"))
+    sums = [F.sum(name).alias(name) for name in ("n_listed", "n_found")]
+    versions = both.groupBy("row", "digest").agg(*sums)
+    n_intact = F.sum(F.least("n_listed", "n_found")).alias("n_intact")
+    status = (
+        F.when(F.col("n_found") == 0, "missing")
+        .when(F.col("n_listed") == 0, "added")
+        .when(F.col("n_intact") == F.greatest("n_listed", "n_found"), "intact")
+        .otherwise("changed")
+    )
+    return unpacked(versions.groupBy("row").agg(*sums, n_intact).withColumn("status", status))
+
+
 def _labelled(rows: DataFrame, rank: Column, *others: str) -> DataFrame:
     """The rows as stored leaves, each covering its own rank within its tree."""
     interval = rank.alias("first"), (rank + 1).alias("end")

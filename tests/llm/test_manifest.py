@@ -67,6 +67,28 @@ def test_a_stored_manifest_audits_a_copy_and_cannot_hide_a_lost_leaf(spark, tmp_
     assert not replace(stored, leaves=stored.leaves.where("first != 5")).leads_to(root)
 
 
+def test_replacing_sources_equals_building_anew_and_shows_what_changed(spark):
+    def rows(source, texts):
+        return [(doc_id, source, "aa", 0, text) for doc_id, text in texts.items()]
+
+    untouched = rows("a", dict.fromkeys(range(10), "stays")) + rows("😀", {10: None})
+    old, new = rows(None, {11: "x", 12: "y", 13: "z"}), rows(None, {11: "x", 12: ""})
+    new += rows("b", dict.fromkeys(range(20, 24), "new"))
+    before = Manifest.build(corpus(spark, untouched + old))
+    after = before.with_sources(Manifest.build(corpus(spark, new)))
+    expected = [(row[0], *rest) for row, *rest in brute_force.manifest(untouched + new, 3)]
+    assert_same_rows(after.proofs(), expected)
+    assert after.leads_to(after.root)
+
+    added = [(doc_id, 0, 1, 0, "added") for doc_id in range(20, 24)]
+    changes = [(12, 1, 1, 0, "changed"), (13, 1, 0, 0, "missing"), *added]
+    assert_same_rows(before.changes(after), changes)
+    same = Manifest.build(corpus(spark, [])).with_sources(before)
+    assert same.root == before.root and before.changes(same).isEmpty()
+    with pytest.raises(ValueError, match="arity"):
+        before.with_sources(replace(after, arity=2))
+
+
 def test_a_lone_row_is_its_own_root(spark):
     built = Manifest.build(corpus(spark, [(None,) * 5]), keep=["rank", "a.b"])
     digest = brute_force.sha256("-----")
