@@ -1,10 +1,14 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import queries
-from footfall.llm.language_id import LanguageModel
+from footfall.llm.language_id import K_MEANS_PASSES, LanguageModel
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -19,6 +23,64 @@ def model(spark):
     return LanguageModel.fit(documents(spark, rows, "lang string"), sample_per_language=50)
 
 
+def feature(gram: str) -> int:
+    hashed = 1
+    for character in gram:
+        hashed = ((hashed ^ hashed >> 15) + ord(character.strip() or "\0")) * 0x9E3779B1 % 2**32
+    return hashed >> 16
+
+
+def plain_grams(text: str) -> Counter:
+    words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    grams = (w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    return Counter(feature(gram) for gram in grams if gram != " ")
+
+
+def unit(weights: dict[int, float]) -> Counter:
+    length = math.hypot(*weights.values())
+    return Counter({gram: weight / length for gram, weight in weights.items()})
+
+
+def cosine(first: Counter, second: Counter) -> float:
+    return sum(weight * second[gram] for gram, weight in first.items())
+
+
+def plain_centroids(vectors: list[Counter], k: int) -> list[Counter]:
+    centroids = vectors[:k]
+    for _ in range(K_MEANS_PASSES):
+        sums = [Counter() for _ in centroids]
+        for vector in vectors:
+            sums[np.argmax([cosine(vector, centroid) for centroid in centroids])].update(vector)
+        centroids = [unit(total) for total in sums if total]
+    return centroids
+
+
+def test_languages_and_cosines_match_a_plain_version(spark):
+    rng = random.Random(3)
+    scripts = [("aa", "plain"), ("bb", "mixed"), ("cc", "mixed")] * 8
+    rows = [(None, prose(rng, rng.randint(20, 80), script), lang) for script, lang in scripts]
+    docs = documents(spark, rows, "lang string")
+    n_holders = Counter(gram for _, text, _ in rows for gram in plain_grams(text))
+
+    def vector(text: str) -> Counter:
+        counts = plain_grams(text)
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + n_holders[gram])) for gram in counts}
+        return unit({gram: (1 + math.log(n)) * idf[gram] for gram, n in counts.items()})
+
+    drawn = docs.orderBy(F.xxhash64("text")).select("text", "lang").collect()
+    centroids = [
+        (name, centroid)
+        for name in ("mixed", "plain")
+        for centroid in plain_centroids([vector(text) for text, lang in drawn if lang == name], 2)
+    ]
+    texts = [f"{prose(rng, rng.randint(1, 60), script).title()}, 12!" for script, _ in scripts]
+    model = LanguageModel.fit(docs, centroids_per_language=2)
+    found = model.predict(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        score, name = max((cosine(vector(text), centroid), name) for name, centroid in centroids)
+        assert (row.lang_pred, row.score) == (name, pytest.approx(score, abs=1e-5))
+
+
 def test_held_out_sample_documents_get_their_language(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("sf0.01", "documents")}
     good = {row["doc_id"] for row in sample_rows("sf0.01", "labels") if row["quality"]}
