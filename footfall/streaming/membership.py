@@ -36,10 +36,10 @@ class FalsePositiveLog(IntervalLogJob):
         self.log = CsvLog(spark, f"{folder}/log", "Time timestamp, FPR double")
         self._bloom = bloom
         self._seconds = seconds
-        bits = "bit_no int, received_at timestamp, seq long, batch_id long"
-        self._bits = VersionedTable(spark, f"{folder}/bits", bits)
+        # A version of the state has a row for each set bit, and one for each interval of its batch.
+        bits = "bit_no int, received_at timestamp, seq long"
         rates = "window_end long, n_new long, n_told long, fpr double, is_last boolean"
-        self._state = VersionedTable(spark, f"{folder}/rates", rates)
+        self._state = VersionedTable(spark, f"{folder}/state", f"{rates}, {bits}")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The arrivals, and all that their ids ever had: the exact set that judges the filter."""
@@ -56,17 +56,16 @@ class FalsePositiveLog(IntervalLogJob):
         return ids.select("user_id", "first.*", "last_received_at", "is_new")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        old_bits = self._bits.read(batch_id - 1)
+        before = self._state.read(batch_id - 1)
+        old_bits = before.where(F.isnotnull("bit_no")).select("bit_no", *ARRIVAL_ORDER)
         new_bits = self._bloom.first_setters(batch.where("is_new")).join(old_bits, "bit_no", "anti")
-        self._bits.write(old_bits.union(new_bits.withColumn("batch_id", F.lit(batch_id))), batch_id)
-
-        setters = self._bits.read(batch_id).where(F.col("batch_id") == batch_id)
-        counts = tallies(batch, setters, self._seconds)
+        counts = tallies(batch, new_bits, self._seconds)
         # The open interval carries the totals so far, and takes in any id that comes too late.
-        carried = self._state.read(batch_id - 1).where("is_last").select(*counts.columns)
+        carried = before.where("is_last").select(*counts.columns)
         open_end = carried.select("window_end").scalar()
         counts = counts.withColumn("window_end", F.greatest("window_end", open_end)).union(carried)
-        self._state.write(running_rates(counts, self._seconds), batch_id)
+        rates, bits = running_rates(counts, self._seconds), old_bits.union(new_bits)
+        self._state.write(rates.unionByName(bits, allowMissingColumns=True), batch_id)
         self.log.write(_log_rows(self._state.read(batch_id).where("NOT is_last")), batch_id)
 
     def _open_rows(self) -> DataFrame:
