@@ -56,7 +56,10 @@ ENOUGH_BITS = 32
 LETTERS_ONLY = 0.8
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_SPANS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
+_SPANS = (
+    "array<struct<"
+    "kind: string, start: long, end: long, name: string, score: double, match_start: long>>"
+)
 
 
 class Span(NamedTuple):
@@ -65,6 +68,7 @@ class Span(NamedTuple):
     end: int
     name: str | None
     score: float
+    match_start: int
 
 
 def find_secrets(
@@ -77,7 +81,8 @@ def find_secrets(
 
     A secret has a `kind`, a `start` and an exclusive `end` in code points, the sensitive `name` it
     reaches, if any, and a `score` of at least `min_score`. Base spans score 1. Spans of different
-    kinds may overlap; they are ordered by start, and ties by kind as in `KINDS`.
+    kinds may overlap; they are ordered by start, and ties by kind as in `KINDS`. `match_start` is
+    where the whole match begins: at the name for `assign`, and at `start` for the other kinds.
 
     Every row gives one row, repeated ones too. Texts of any length are scanned whole, in linear
     time. A null or empty text has no secrets, and an empty table gives no rows.
@@ -135,7 +140,7 @@ def cut_without_exposing(
 
 def _secrets(text: str, min_score: float) -> list[Span]:
     spans = [
-        Span(kind, *match.span(pattern.groups), match[1] if pattern.groups > 1 else None, 1.0)
+        _base_span(kind, match)
         for kind, (pattern, least_length) in BASE_PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least_length
@@ -144,6 +149,11 @@ def _secrets(text: str, min_score: float) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def _base_span(kind: str, match: re.Match) -> Span:
+    name = match[1] if match.re.groups > 1 else None
+    return Span(kind, *match.span(match.re.groups), name, 1.0, match.start())
+
+
 def _scored_literals(text: str) -> Iterator[Span]:
     """Values flow forwards through the assignments, and the scores they earn flow back."""
     found = assignments(text)
@@ -161,7 +171,8 @@ def _scored_literals(text: str) -> Iterator[Span]:
 
     for assignment in reversed(found):
         score, kind, name = verdicts[assignment]
-        yield from (Span(kind, start, end, name, score) for start, end in assignment.literals)
+        for start, end in assignment.literals:
+            yield Span(kind, start, end, name, score, start)
         for source in assignment.sources:
             verdicts[source] = max(verdicts[source], (score, "constant", name))
 
