@@ -71,6 +71,10 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
+
+
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of all part files under `folder`, in the order of their paths."""
     parts = sorted(Path(folder).rglob("part-*"))

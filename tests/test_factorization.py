@@ -7,11 +7,19 @@ import pytest
 from footfall.operators import inner_products, rating_blocks
 from footfall.operators.cleaning import valid_ratings
 from footfall.operators.dictionaries import build_dictionary, decode, encode
-from footfall.operators.factorization import FactorModel, RatingMatrix
+from footfall.operators.factorization import FactorModel, RatingMatrix, search_parameters
 from footfall.plans import recommendation as queries
 from footfall.plans.ingest_sql import LOAD_RATINGS_CSV
 from footfall.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, plan_of, rows_of, run_sql, table
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    plan_of,
+    rows_of,
+    run_sql,
+    shuffle_files,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +173,10 @@ def test_pruned_inner_products_match_all_pairs(spark, monkeypatch):
         k=3,
     )
     assert_same_rows(found, best_by_brute_force(users, businesses, rated, 3))
+
+
+def test_a_search_leaves_none_of_its_iterations_on_disk(spark):
+    rows = [(n, f"u{n % 7}", f"b{n % 5}", 1.0 + n % 4) for n in range(30)]
+    ratings, before = table(spark, rows, "ratings"), shuffle_files(spark)
+    assert len(search_parameters(ratings, ratings, [2], [20]).collect()) == 1
+    assert not shuffle_files(spark) - before
