@@ -14,8 +14,12 @@ Small components take these steps in a task and large ones as joins, with the sa
 A vertex has a `left` and a `right` degree, and two vertices are expected to be linked in proportion
 to left times right plus right times left. In a graph with two kinds of vertices, each kind has only
 one of the two (Barber 2007). Gains are in the units of that product, in which a link has a `worth`.
+Vertices of one kind have neither links nor a product with each other, so their moves cannot spoil
+each other. In a large component of such a graph, the first level therefore lets the kinds move in
+turn and admits every move. That takes far fewer steps, and ends in another partition than a task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -24,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.codes import Codes
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends, relabel
 from footfall.operators.graph.traversal import index_vertices, per_vertex
 from footfall.operators.joins import SideTable, both_ways, lookup, spread, union_all
@@ -36,42 +41,53 @@ MAX_TASK_LINKS = 1_000_000
 TOLERANCE = 2.0**-6
 
 _SIDES = ("left", "right")
+# Equal gains take turns by `rank`, a hash of the vertex's id.
+_FIGURES = (*_SIDES, "rank")
 _LINK_COLUMNS = ["component", *ENDS, "weight"]
-_LINK_COLUMNS += [f"{side}_{end}" for side in _SIDES for end in ENDS]
+_LINK_COLUMNS += [f"{figure}_{end}" for figure in _FIGURES for end in ENDS]
+
+# From links, a state and the worth of a link to the moves to make, or to None if none would gain.
+Sweep = Callable[[DataFrame, DataFrame, float], DataFrame | None]
 
 
 def louvain_communities(graph: Graph) -> DataFrame:
     """Each `vertex` with its connected `community` and `n_members`, the same on every run."""
     degree = F.col("degree")
-    return graph.split_by(_inner_links(graph, degree, degree, 4.0 * graph.n_links))
+    return graph.split_by(_inner_links(graph, degree, degree, 4.0 * graph.n_links, _sweep, None))
 
 
-def two_mode_communities(graph: Graph, is_left: Column) -> DataFrame:
+def two_mode_communities(graph: Graph, is_left: Column, codes: Codes | None = None) -> DataFrame:
     """The same for a graph whose links all join a vertex that `is_left` to one that is not.
 
     Every community has vertices of both kinds: one that is left alone joins its smallest neighbour.
+    A graph whose vertices are `codes` gets the same communities as that of their ids.
     """
     left, right = (F.when(side, F.col("degree")).otherwise(0) for side in (is_left, ~is_left))
-    inner = materialize(_inner_links(graph, left, right, 1.0 * graph.n_links))
+    worth = 1.0 * graph.n_links
+    inner = materialize(_inner_links(graph, left, right, worth, _sweep_by_kind, codes))
     settled = inner.select(F.explode(F.array(*ENDS)).alias("src")).distinct()
     alone = lookup(both_ways(graph.links, *ENDS), settled, "src", "left_anti")
     return graph.split_by(inner.union(alone.groupBy("src").agg(F.min("dst"))))
 
 
-def _inner_links(graph: Graph, left: Column, right: Column, worth: float) -> DataFrame:
+def _inner_links(
+    graph: Graph, left: Column, right: Column, worth: float, sweep: Sweep, codes: Codes | None
+) -> DataFrame:
     # Splitting a component loses at least 1 / m and gains at most n_links^2 / m^2.
     splittable = F.col("n_links") > graph.n_links**0.5
     links = graph.component_links.where(splittable).withColumn("weight", F.lit(1).cast("long"))
-    degrees = graph.vertices.select("vertex", left.alias("left"), right.alias("right"))
-    links = at_both_ends(links, degrees).select(*_LINK_COLUMNS)
+    named = graph.vertices.withColumn("name", F.col("vertex"))
+    named = codes.decode(named, "name") if codes else named
+    figures = named.select("vertex", left, right, F.xxhash64("name")).toDF("vertex", *_FIGURES)
+    links = at_both_ends(links, figures).select(*_LINK_COLUMNS)
     whole = graph.vertices.where(~splittable).select("vertex", "component")
     no_bars = SideTable(whole.selectExpr("component", "0d AS enough").limit(0), is_small=True)
     spark = links.sparkSession
-    labels = materialize_step(spark, lambda: _partition(links, worth, no_bars).union(whole))
+    labels = materialize_step(spark, lambda: _partition(links, worth, no_bars, sweep).union(whole))
     return at_both_ends(graph.links, labels).where("label_src = label_dst").select(*ENDS)
 
 
-def _partition(links: DataFrame, worth: float, bars: SideTable) -> DataFrame:
+def _partition(links: DataFrame, worth: float, bars: SideTable, sweep: Sweep) -> DataFrame:
     """A `label` for each `vertex` of weighted links; `InTask` does the same on arrays.
 
     `bars` tells, for each `component` that has had a sweep, which gain is `enough` for another.
@@ -83,20 +99,20 @@ def _partition(links: DataFrame, worth: float, bars: SideTable) -> DataFrame:
     if large.is_empty():
         return in_tasks
     links = large.attach(links, "component", "left_semi")
-    ends = (links.select("component", end, f"left_{end}", f"right_{end}", end) for end in ENDS)
-    alone = union_all(rows.toDF("component", "vertex", *_SIDES, "label") for rows in ends)
-    state, lively = _settle(links, alone.distinct(), worth, bars)
+    ends = (links.select("component", end, *(f"{f}_{end}" for f in _FIGURES), end) for end in ENDS)
+    alone = union_all(rows.toDF("component", "vertex", *_FIGURES, "label") for rows in ends)
+    state, lively = _settle(links, alone.distinct(), worth, bars, sweep)
     if lively.is_empty():
         return in_tasks.union(state.select("vertex", "label"))
     resting = lively.attach(state, "component", "left_anti")
     links, state = (lively.attach(rows, "component", "left_semi") for rows in (links, state))
-    coarse = relabel(state, _partition(_contract(links, state), worth, lively))
-    state, _ = _settle(links, state.drop("label").join(coarse, "vertex"), worth, lively)
+    coarse = relabel(state, _partition(_contract(links, state), worth, lively, _sweep))
+    state, _ = _settle(links, state.drop("label").join(coarse, "vertex"), worth, lively, sweep)
     return in_tasks.union(resting.unionByName(state).select("vertex", "label"))
 
 
 def _settle(
-    links: DataFrame, state: DataFrame, worth: float, bars: SideTable
+    links: DataFrame, state: DataFrame, worth: float, bars: SideTable, sweep: Sweep
 ) -> tuple[DataFrame, SideTable]:
     """Sweep until all components rest. Also give the bars of those that did not rest at once."""
     state, going = materialize(state), []
@@ -105,43 +121,69 @@ def _settle(
             bars.attach(rows, "component", "semi") if going else rows for rows in (links, state)
         )
         with scratch_scope(links.sparkSession) as keep:
-            moves = materialize(_best_moves(own_links, own_state, worth))
-            if moves.isEmpty():
+            moves = sweep(own_links, own_state, worth)
+            if moves is None:
                 return state, going[0] if going else replace(bars, rows=bars.rows.limit(0))
-            made = keep(_admitted(moves, own_links, worth))
+            made = keep(moves)
         gains = bars.attach(made.groupBy("component").agg(F.sum("gain").alias("gain")), "component")
         gains = gains.withColumn("enough", F.coalesce("enough", TOLERANCE * F.col("gain")))
         going.append(bars := SideTable.of(gains.where("gain > enough").drop("gain")))
-        moved = state.join(made.select("vertex", "target"), "vertex", "left")
-        moved = moved.withColumn("label", F.coalesce("target", "label")).drop("target")
-        before, state = state, materialize(moved)
+        before, state = state, _moved(state, made)
         release(before, made)
     return state, going[0]
 
 
-def _best_moves(links: DataFrame, state: DataFrame, worth: float) -> DataFrame:
-    """Each vertex that would gain by moving, with its `source`, `target` and `gain`."""
-    arcs = both_ways(links.select(*ENDS, "weight"), *ENDS)
-    beside = arcs.join(state.select(F.col("vertex").alias("dst"), "label"), "dst")
-    own = state.withColumnRenamed("label", "source")
-    options = (
-        state.select("vertex", "label", F.lit(0).alias("weight"))
-        .union(beside.select("src", "label", "weight"))
-        .groupBy("vertex", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .join(own, "vertex")
+def _moved(state: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = state.join(moves.select("vertex", "target"), "vertex", "left")
+    return materialize(moved.withColumn("label", F.coalesce("target", "label")).drop("target"))
+
+
+def _sweep(links: DataFrame, state: DataFrame, worth: float) -> DataFrame | None:
+    moves = _best_moves(both_ways(links.select(*ENDS, "weight"), *ENDS), state, worth)
+    return None if moves.isEmpty() else _admitted(moves, links, worth)
+
+
+def _sweep_by_kind(links: DataFrame, state: DataFrame, worth: float) -> DataFrame:
+    def arcs_from(side: str) -> DataFrame:
+        ends = (f"if({side}_{end} > 0, src, dst) AS {end}" for end in ENDS)
+        return links.selectExpr(*ends, "weight")
+
+    first = _best_moves(arcs_from("left"), state, worth)
+    second = _best_moves(arcs_from("right"), _moved(state, first), worth)
+    return first.union(second).select("component", "vertex", "target", "gain")
+
+
+def _best_moves(arcs: DataFrame, state: DataFrame, worth: float) -> DataFrame:
+    """Each vertex that would gain by moving, with its `source`, `target` and `gain`.
+
+    A label travels with its community's totals, so a vertex weighs all its options in one place.
+    """
+    totals = [f"all_{side}" for side in _SIDES]
+    groups = state.groupBy("label").agg(*(F.sum(s).alias(t) for s, t in zip(_SIDES, totals)))
+    state = materialize(lookup(state, groups, "label"))
+    arcs = arcs.withColumnRenamed("src", "vertex")
+    beside = arcs.join(state.select(F.col("vertex").alias("dst"), "label", *totals), "dst")
+    own = state.select(
+        "vertex",
+        "component",
+        *_FIGURES,
+        F.col("label").alias("source"),
+        _expected("all").alias("cost_without_links"),
     )
-    totals = state.groupBy("label").agg(*(F.sum(side).alias(f"all_{side}") for side in _SIDES))
     stays = F.col("label") == F.col("source")
     cost = _expected("all", stays.cast("int")) - worth * F.col("weight")
-    return (
-        lookup(options, totals, "label")
+    staying = F.coalesce(F.max(F.when(stays, cost)), "cost_without_links")
+    return materialize(
+        beside.join(own, "vertex")
+        .groupBy(*own.columns, "label", *totals)
+        .agg(F.sum("weight").alias("weight"))
         .groupBy(*own.columns)
         .agg(
             F.min(F.struct(cost, "label"))["label"].alias("target"),
-            (F.max(F.when(stays, cost)) - F.min(cost)).alias("gain"),
+            (staying - F.min(cost)).alias("gain"),
         )
         .where("gain > 0")
+        .drop("cost_without_links")
     )
 
 
@@ -154,7 +196,7 @@ def _expected(group: str, n_own: Column | int = 1) -> Column:
 
 def _admitted(moves: DataFrame, links: DataFrame, worth: float) -> DataFrame:
     """The moves to make together, each with the `gain` that it brings at the least."""
-    order = [-F.col("gain"), F.xxhash64("vertex"), F.col("vertex")]
+    order = [-F.col("gain"), F.col("rank"), F.col("vertex")]
     moves = moves.withColumn("turn", F.struct(*(key.alias(f"k{n}") for n, key in enumerate(order))))
     movers = moves.select("vertex", "turn", "source", "target")
     between = materialize(
@@ -203,7 +245,8 @@ def _contract(links: DataFrame, state: DataFrame) -> DataFrame:
     )
     degrees = state.groupBy(F.col("label").alias("vertex"))
     degrees = degrees.agg(*(F.sum(side).alias(side) for side in _SIDES))
-    return at_both_ends(between, degrees).select(*_LINK_COLUMNS)
+    figures = degrees.join(state.select("vertex", "rank"), "vertex")
+    return at_both_ends(between, figures).select(*_LINK_COLUMNS)
 
 
 def _partition_in_tasks(links: DataFrame, worth: float) -> DataFrame:
@@ -216,8 +259,8 @@ def _partition_in_tasks(links: DataFrame, worth: float) -> DataFrame:
         return pa.table({"vertex": ids, "label": ids.take(search.label(level))})
 
     id_type = links.schema["src"].dataType.simpleString()
-    ranked = spread(links, "component").withColumns({f"rank_{e}": F.xxhash64(e) for e in ENDS})
-    return ranked.groupBy("component").applyInArrow(partition, f"vertex {id_type}, label {id_type}")
+    components = spread(links, "component").groupBy("component")
+    return components.applyInArrow(partition, f"vertex {id_type}, label {id_type}")
 
 
 class Level(NamedTuple):

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.codes import Codes
 from footfall.operators.graph.components import ENDS, Graph, at_both_ends
 from footfall.operators.graph.louvain import two_mode_communities
 from footfall.operators.joins import lookup
-from footfall.workspace import materialize
+from footfall.workspace import materialize, short_lived_shuffles
 
 # Put before the ids, these keep the kinds apart and make every market's smallest vertex a user.
 _USER, _BUSINESS = "1", "2"
@@ -20,9 +21,13 @@ def market_segments(visits: DataFrame) -> DataFrame:
     would put there.
     """
     ends = F.concat(F.lit(_USER), "user_id"), F.concat(F.lit(_BUSINESS), "business_id")
-    graph = Graph(visits.select(*ends).toDF(*ENDS).distinct())
-    is_user = F.col("vertex").startswith(_USER)
-    members = materialize(two_mode_communities(graph, is_user).drop("n_members"))
+    links = visits.select(*ends).toDF(*ENDS)
+    with short_lived_shuffles(visits.sparkSession):
+        codes = Codes(links.select(F.explode(F.array(*ENDS)).alias("vertex")), "vertex")
+        graph = Graph(codes.encode(links, *ENDS).distinct())
+        (last_user,) = codes.table.where(F.col("id").startswith(_USER)).agg(F.max("code")).first()
+        is_user = F.col("vertex") <= (last_user or 0)
+        members = materialize(two_mode_communities(graph, is_user, codes).drop("n_members"))
 
     markets = materialize(
         members.join(graph.vertices, "vertex")
@@ -37,8 +42,10 @@ def market_segments(visits: DataFrame) -> DataFrame:
     m = max(1, graph.n_links)
     n_inner = at_both_ends(graph.links, members).where("community_src = community_dst").count()
     by_chance = int(markets.agg(F.sum(F.col("made") * F.col("received"))).first()[0] or 0)
-    return lookup(members, markets, "community").select(
-        F.when(is_user, "user").otherwise("business").alias("kind"),
+    kind = F.when(is_user, "user").otherwise("business")
+    placed = lookup(members, markets, "community").withColumn("kind", kind)
+    return codes.decode(placed, "community", "vertex").select(
+        "kind",
         F.expr("substr(vertex, 2) AS id"),
         F.expr("substr(community, 2) AS segment"),
         "n_users",

@@ -1,9 +1,13 @@
 """The searches shuffle small codes instead of ids, and nothing more often than they must."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.codes import Codes
+from footfall.operators.graph import louvain
+from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.overlap import Sets
 from tests.odd_rows import ODD_IDS
 from tests.support import assert_same_rows, run_sql, table
@@ -42,3 +46,23 @@ def test_a_small_set_travels_once_to_the_many_pages_of_a_large_one(spark):
     pair = table(spark, [(0, 1)], "key_a long, key_b long")
     assert sets._probes(pair).agg(F.sum(F.size("member_a"))).first()[0] == 40
     assert_same_rows(sets.common_members(pair), [(0, 1, n) for n in range(0, 20_000, 500)])
+
+
+def test_markets_on_codes_are_those_on_ids(spark):
+    rng = random.Random(0)
+    visits = {(f"a{u}", f"b{u // 10 * 4 + rng.randrange(5)}") for u in list(range(40)) * 3}
+    links = table(spark, sorted(visits), "src string, dst string")
+    expected = louvain.two_mode_communities(Graph(links), F.col("vertex") < "b").toArrow()
+    codes = Codes(links.select("src").union(links.select("dst")), "src")
+    is_user = F.col("vertex").isin([row.code for row in codes.table.where("id < 'b'").collect()])
+    found = louvain.two_mode_communities(Graph(codes.encode(links, *ENDS)), is_user, codes)
+    assert_same_rows(codes.decode(found, "vertex", "community"), expected)
+
+
+def test_the_kinds_of_a_large_component_find_their_markets_without_admission(spark, monkeypatch):
+    monkeypatch.setattr(louvain, "MAX_TASK_LINKS", 40)
+    monkeypatch.setattr(louvain, "_admitted", lambda *_: pytest.fail("moves took turns"))
+    inner = [(user, 100 + user // 6 * 3 + n) for user in range(24) for n in range(3)]
+    graph = Graph(table(spark, inner + [(0, 103), (6, 106), (12, 109)], "src long, dst long"))
+    found = louvain.two_mode_communities(graph, F.col("vertex") < 100)
+    assert_same_rows(found, {(end, link[0] // 6 * 6, 9) for link in inner for end in link})
