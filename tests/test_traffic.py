@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.backtest import yearly_predictions
 from footfall.operators.codes import Codes
 from footfall.operators.graph import louvain
 from footfall.operators.graph.components import ENDS, Graph
 from footfall.operators.overlap import Sets
-from tests.odd_rows import ODD_IDS
-from tests.support import assert_same_rows, run_sql, table
+from tests.odd_rows import NEW_YEAR, ODD_IDS
+from tests.support import assert_same_rows, run_sql, shuffle_files, table
 from tests.test_queries_against_sql import QUERIES, STATEMENTS
 
 ON_CODES = [
@@ -66,3 +67,12 @@ def test_the_kinds_of_a_large_component_find_their_markets_without_admission(spa
     graph = Graph(table(spark, inner + [(0, 103), (6, 106), (12, 109)], "src long, dst long"))
     found = louvain.two_mode_communities(graph, F.col("vertex") < 100)
     assert_same_rows(found, {(end, link[0] // 6 * 6, 9) for link in inner for end in link})
+
+
+def test_a_backtest_leaves_none_of_its_years_shuffles_on_disk(spark):
+    rows = [(n, "ann", "café", 2.0 + n, NEW_YEAR.replace(year=2019 + n)) for n in range(2)]
+    before = shuffle_files(spark)
+    predicted = yearly_predictions(table(spark, rows, "reviews"))
+    assert not shuffle_files(spark) - before
+    shown = predicted.select("user_id", "business_id", "test_year", "business_mean", "item_cf")
+    assert_same_rows(shown, [("ann", "café", 2020, 2.0, 4.5)])
