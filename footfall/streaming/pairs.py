@@ -1,31 +1,28 @@
-"""Frequent pairs of businesses on a stream of visits, by counting only what a batch adds.
+"""Frequent pairs of businesses on a stream of visits, by recounting only what a batch can change.
 
-The state store has a counter for each frequent pair and for the negative border (Toivonen 1996):
-the pairs that are not frequent yet but could become so without notice. A new visit raises the
-counters that it forms with its user's earlier visits. Nothing is recounted, so the cost of a batch
-does not depend on how much has come before.
+Almost all pairs in a basket never become frequent, and they outnumber the visits many times. So
+nothing is kept per pair: the state store only drops repeated visits, and the new ones are logged.
 
-A bot's basket would make the border quadratic. So each business may *hold back* a few visits from
-long baskets; those open no counter, and only raise the counters that others open. They are so few
-that both businesses' held visits together stay below the support. A frequent pair therefore always
-has a basket that opens its counter, and every counter is exact.
+A pair's support can change only if a user of the batch has visited both its businesses. The exact
+overlap search therefore runs on the logged visitors of those users' businesses, and its pairs
+replace their rows in the result. A batch scans the log, but searches only that part of it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.baskets import BUSINESS_PAIR
 from footfall.operators.cleaning import PAIR, valid_visits
-from footfall.operators.joins import both_ways, lookup, suffixed
-from footfall.operators.ranking import groups_fit_tasks, number_within
+from footfall.operators.joins import SideTable
+from footfall.operators.overlap import Sets, in_id_order
 from footfall.streaming.chain import ChainedJob, Stage
+from footfall.workspace import materialize
 
-# A basket is long from this many businesses on.
-LONG_BASKET = 32
-# The joins deal a long basket, and the counters of one business, over this many keys.
-LANES = 8
+# A basket of more businesses than this is long, and the search holds it back where it can.
+LONG_BASKET = 256
+# A batch with this share of all visits touches so many businesses that picking them out is no gain.
+LARGE_BATCH = 1 / 8
 
-_VISIT = "user_id string, business_id string, in_long boolean"
+_VISIT = "user_id string, business_id string"
 _PAIR = "business_id_1 string, business_id_2 string, support long"
 
 
@@ -33,85 +30,27 @@ class FrequentPairs(ChainedJob):
     """The pairs of businesses that at least `min_support` users have both visited so far."""
 
     def __init__(self, spark: SparkSession, folder: str, min_support: int = 10):
-        most_held = (min_support - 1) // 2
-
         def new_visits(stream: DataFrame) -> DataFrame:
-            visits = valid_visits(stream).select(*PAIR).dropDuplicates()
-            return _with_totals(visits.withColumn("counts", F.lit(True)), "user_id")
-
-        def mark_long(batch: DataFrame) -> DataFrame:
-            return _numbered(batch, *PAIR).withColumn("in_long", F.col("number") > LONG_BASKET)
-
-        def count_long(visits: DataFrame) -> DataFrame:
-            return _with_totals(visits.withColumn("counts", F.col("in_long")), "business_id")
-
-        def mark_held(batch: DataFrame) -> DataFrame:
-            is_held = F.col("in_long") & (F.col("number") <= most_held)
-            return _numbered(batch, *PAIR[::-1]).withColumn("is_held", is_held)
-
-        def frequent(counters: DataFrame) -> DataFrame:
-            return counters.where(F.col("support") >= min_support)
-
-        stages = [
-            Stage(spark, f"{folder}/visits", _VISIT, new_visits, mark_long),
-            Stage(spark, f"{folder}/held", f"{_VISIT}, is_held boolean", count_long, mark_held),
-            Stage(spark, f"{folder}/gains", _PAIR, _gains, _added_up, mode="append"),
-            Stage(spark, f"{folder}/result", _PAIR, _added_up, frequent, BUSINESS_PAIR),
-        ]
-        super().__init__(spark, folder, stages)
-
-
-def _with_totals(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a stream, and each key's `total` of all rows so far whose `counts` is set."""
-    totals = rows.where("counts").groupBy(key).agg(F.count("*").alias("total"))
-    return rows.unionByName(totals, allowMissingColumns=True)
-
-
-def _numbered(batch: DataFrame, key: str, order: str) -> DataFrame:
-    """From a batch of `_with_totals`: the rows, those that count with their key's next `number`."""
-    rows, totals = batch.drop("total"), batch.where(F.isnotnull("total")).select(key, "total")
-    counted = rows.where("counts")
-    counted = number_within(counted, [key], [order], "no", None, groups_fit_tasks(counted, [key]))
-    numbered = lookup(counted, totals, key).withColumn("number", F.expr("total + 1 - no"))
-    return numbered.unionByName(rows.where("NOT counts"), allowMissingColumns=True)
-
-
-def _gains(visits: DataFrame) -> DataFrame:
-    """A row for each basket and pair with a counter, once both visits and the counter exist."""
-    opening = _open_pairs(visits.where("NOT is_held"))
-    counters = both_ways(opening.dropDuplicates(), *BUSINESS_PAIR).toDF("held", "business_id")
-    held = visits.where("is_held").select("user_id", F.col("business_id").alias("held"), _lanes())
-    raising = (
-        counters.withColumn("lane", _lane("business_id"))
-        .join(held, ["held", "lane"])
-        .join(visits, PAIR)
-        .where("NOT is_held OR held < business_id")
-    )
-    return opening.union(_in_order(raising, "held", "business_id")).withColumn("support", F.lit(1))
-
-
-def _open_pairs(visits: DataFrame) -> DataFrame:
-    """In lane 0 a basket's first visits meet all its visits; the later ones meet in the others."""
-    in_first_lane, later = visits.withColumn("lane", F.lit(0)), visits.where("in_long")
-    left = in_first_lane.where("NOT in_long").union(later.select("*", _lanes()))
-    right = in_first_lane.union(later.select("*", _lane("business_id")))
-    on = ["user_id", "lane"]
-    met = suffixed(left, "a", keep=on).join(suffixed(right, "b", keep=on), on)
-    once = met.where("in_long_a != in_long_b OR business_id_a < business_id_b")
-    return _in_order(once, "business_id_a", "business_id_b")
-
-
-def _added_up(gains: DataFrame) -> DataFrame:
-    return gains.groupBy(*BUSINESS_PAIR).agg(F.sum("support").alias("support"))
-
+            return valid_visits(stream).select(*PAIR).dropDuplicates()
 
-def _in_order(rows: DataFrame, *ends: str) -> DataFrame:
-    return rows.select(F.least(*ends), F.greatest(*ends)).toDF(*BUSINESS_PAIR)
+        def their_users(visits: DataFrame) -> DataFrame:
+            return visits.select("user_id")
 
+        def recount(batch: DataFrame) -> DataFrame:
+            visits = _affected(log.output.read_all(), batch).select("business_id", "user_id")
+            visitors = Sets(visits.toDF("key", "member"), popular=LONG_BASKET)
+            pairs = visitors.pairs_sharing(min_support).withColumnRenamed("n_shared", "support")
+            return in_id_order(pairs, *BUSINESS_PAIR, "support")
 
-def _lane(column: str) -> Column:
-    return (F.pmod(F.xxhash64(column), F.lit(LANES)) + 1).cast("int")
+        log = Stage(spark, f"{folder}/log", _VISIT, new_visits, lambda batch: batch)
+        result = Stage(spark, f"{folder}/pairs", _PAIR, their_users, recount, BUSINESS_PAIR)
+        super().__init__(spark, folder, [log, result])
 
 
-def _lanes() -> Column:
-    return F.explode(F.sequence(F.lit(1), F.lit(LANES))).alias("lane")
+def _affected(visits: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least all `visits` to the businesses that the users of a `batch` have ever visited."""
+    if batch.count() >= LARGE_BATCH * visits.count():
+        return visits
+    baskets = SideTable.of(batch.distinct()).attach(visits, "user_id", "left_semi")
+    businesses = SideTable.of(baskets.select("business_id").distinct())
+    return materialize(businesses.attach(visits, "business_id", "left_semi"))

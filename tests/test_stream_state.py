@@ -55,6 +55,24 @@ def test_a_bot_counts_exactly_without_a_counter_for_each_of_its_pairs(spark, tmp
     assert_same_rows(job.result(), [(*pair, 10) for pair in combinations(shops[::1000], 2)])
 
 
+def test_pairs_need_no_state_and_a_batch_recounts_only_its_own(spark, tmp_path, monkeypatch):
+    n_searched, affected = [], pairs._affected
+
+    def counting(visits, batch):
+        found = affected(visits, batch)
+        n_searched.append(found.count())
+        return found
+
+    monkeypatch.setattr(pairs, "_affected", counting)
+    history = [(f"u{n}", f"s{n // 9}-{k:02}") for n in range(90) for k in range(20)]
+    job = pairs.FrequentPairs(spark, str(tmp_path / "job"))
+    deliveries = [history, [("new", "s0-00")], [("new", "s0-01")]]
+    *_, last = work_per_delivery(job, Feed(spark, tmp_path / "feed", "visits"), deliveries)
+    assert last["held"] == len(history) + 2
+    assert n_searched == [len(history), 10, 20]
+    assert_same_rows(job.result(), [("s0-00", "s0-01", 10)])
+
+
 def test_pairs_are_exact_when_most_baskets_are_long(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(pairs, "LONG_BASKET", 3)
     expected = run_sql(streams_sql.STREAM_FREQUENT_PAIRS, odd_dir)
