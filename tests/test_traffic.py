@@ -17,6 +17,7 @@ from tests.test_queries_against_sql import QUERIES, STATEMENTS
 ON_CODES = [
     "predictor_leaderboard",
     "predict_hybrid_blend",
+    "predict_item_cf",
 ]
 
 
