@@ -18,6 +18,7 @@ ON_CODES = [
     "predictor_leaderboard",
     "predict_hybrid_blend",
     "predict_item_cf",
+    "predict_user_cf",
 ]
 
 
