@@ -20,6 +20,7 @@ def frequent_sequences(items: Sets, min_support: int) -> DataFrame:
     their times strictly increase along it. The confidence is the share of those who follow the list
     up to its last item that also take that step.
     """
+    items, codes, _ = items.coded()
     steps = materialize(_frequent(materialize(_first_steps(items, min_support)), min_support))
     found = [items.sizes.select(F.array("key").alias("items"), F.col("size").alias("support"))]
     while not steps.isEmpty():
@@ -30,7 +31,8 @@ def frequent_sequences(items: Sets, min_support: int) -> DataFrame:
     lists = supports.where(F.size("items") > 1)
     lists = lists.withColumn("before", F.slice("items", 1, F.size("items") - 1))
     both = lookup(lists, supports.toDF("before", "support_before"), "before")
-    return both.select("items", "support", F.expr("support / support_before AS confidence"))
+    confidence = F.expr("support / support_before AS confidence")
+    return codes.decode_lists(both.select("items", "support", confidence), "items")
 
 
 def _first_steps(items: Sets, min_support: int) -> DataFrame:

@@ -19,6 +19,7 @@ ON_CODES = [
     "predict_hybrid_blend",
     "predict_item_cf",
     "predict_user_cf",
+    "frequent_review_sequences",
 ]
 
 
