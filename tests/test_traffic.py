@@ -20,6 +20,7 @@ ON_CODES = [
     "predict_item_cf",
     "predict_user_cf",
     "frequent_review_sequences",
+    "user_similarity",
 ]
 
 
