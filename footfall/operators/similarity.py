@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graph.components import connected_components
 from footfall.operators.joins import both_ways, lookup, spread, suffixed, tiled_join, union_all
-from footfall.operators.overlap import KEYS, SIZES, Sets, in_id_order, jaccard
+from footfall.operators.overlap import KEYS, SIZES, Sets, by_pair, in_id_order, jaccard
 from footfall.operators.ranking import groups_fit_tasks, number_within, top_k_per_group
 from footfall.operators.tails import with_tails
 from footfall.session import concurrently
@@ -57,6 +57,7 @@ def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
     reads those lists a page at a time. It checks only the sets that could pass its bar, and leaves
     a list once none of the rest can. So a popular member costs about as much as a rare one.
     """
+    sets, codes, _ = sets.coded()
     rows = with_tails(sets).withColumn("n_before", F.col("size") - F.col("n_tail"))
     popular = rows.where(F.col("popularity") > RARE)
     steps = [lambda: materialize(_rare_overlaps(rows, popular)), lambda: _lists(popular, k)]
@@ -72,7 +73,7 @@ def nearest_neighbours(sets: Sets, k: int = 5) -> DataFrame:
         ahead = ahead.where(_passes(F.expr("n_tail_a / (size_a + n_before_b)")))
         readers = materialize(ahead.select("member", "key_a", "size_a", "n_tail_a", "bar"))
         if readers.isEmpty() and not unsure:
-            return best
+            return codes.decode(best, *KEYS)
         page = lists.where(F.col("place").between(n_read + 1, last))
         met = tiled_join(readers, page, ["member"], *KEYS).where("key_a != key_b")
         met = met.where(_passes(jaccard(F.least("n_tail_a", "n_tail_b"))))
@@ -87,12 +88,11 @@ def _rare_overlaps(rows: DataFrame, popular: DataFrame) -> DataFrame:
     rare = rows.where(F.col("popularity") <= RARE).select("member", "key", "size")
     rare = lookup(rare, popular.groupBy("key").count(), "key", "left").fillna(0, ["count"])
     left, right = (suffixed(spread(rare, "member"), side, keep=["member"]) for side in "ab")
+    matches = left.join(right, "member").where("key_a != key_b")
     return (
-        left.join(right, "member")
-        .where("key_a != key_b")
-        .groupBy(*KEYS, *SIZES, F.least("count_a", "count_b").alias("n_unseen"))
+        by_pair(matches.withColumn("n_unseen", F.least("count_a", "count_b")), *SIZES, "n_unseen")
         .agg(F.count("*").alias("n_shared"))
-        .withColumn("n_possible", F.col("n_shared") + F.col("n_unseen"))
+        .select(*KEYS, *SIZES, "n_shared", F.expr("n_shared + n_unseen AS n_possible"))
     )
 
 
