@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.hashing import utf8_byte_sum
 from footfall.operators.branches import Branch, Found
+from footfall.operators.codes import Codes
 from footfall.operators.joins import lookup, spread, tiled_join, union_all
 from footfall.operators.overlap import Sets
 from footfall.workspace import materialize
@@ -78,22 +79,29 @@ def chunk_candidates(items: Sets, min_support: int, chunks: int) -> DataFrame:
     Baskets are dealt into `chunks` by the byte sum of their ids. Returns the sets of `items` that
     reach their chunk's share of `min_support`, and in how many chunks (`n_chunks`) they do.
     """
-    chunk = (utf8_byte_sum(F.col("member")) % chunks).alias("chunk")
-    rows = materialize(items.rows)
-    baskets = materialize(rows.select("member").distinct().select("member", chunk))
+    items, item_codes, basket_codes = items.coded()
+    found = _chunk_candidates(items, basket_codes, min_support, chunks)
+    return item_codes.decode_lists(found, "items")
+
+
+def _chunk_candidates(items: Sets, basket_codes: Codes, min_support: int, chunks: int) -> DataFrame:
+    chunk = (utf8_byte_sum(F.col("name")) % chunks).alias("chunk")
+    named = items.rows.select("member").distinct().withColumn("name", F.col("member"))
+    baskets = materialize(basket_codes.decode(named, "name").select("member", chunk))
     sizes = dict(baskets.groupBy("chunk").count().collect())
     total = max(sum(sizes.values()), 1)
     supports = [max(1, -(-min_support * sizes.get(c, 0) // total)) for c in range(chunks)]
 
-    # Tagged as "chunk:id", the items of different chunks never meet, so one run mines all chunks.
+    # Tagged with its chunk, an item never meets those of other chunks, so one run mines them all.
     def support_in_chunk(tagged: Column) -> Column:
-        return F.get(F.lit(supports), F.substring_index(tagged, ":", 1).cast("int"))
+        return F.get(F.lit(supports), F.pmod(tagged, F.lit(chunks)).cast("int"))
 
     def untag(tagged: Column) -> Column:
-        return F.substr(tagged, F.instr(tagged, ":") + 1)
+        return F.call_function("div", tagged - F.pmod(tagged, F.lit(chunks)), F.lit(chunks))
 
-    rows = rows.join(baskets, "member").select(F.concat_ws(":", "chunk", "key"), "member")
-    local = frequent_itemsets(Sets(rows.toDF("key", "member")), support_in_chunk)
+    tagged = (F.col("key") * chunks + F.col("chunk")).alias("key")
+    rows = materialize(items.rows.join(baskets, "member").select(tagged, "member"))
+    local = frequent_itemsets(Sets(rows), support_in_chunk)
     return local.groupBy(F.transform("items", untag).alias("items")).agg(
         F.count("*").cast("int").alias("n_chunks")
     )
@@ -112,12 +120,14 @@ def two_pass_itemsets(items: Sets, min_support: int, chunks: int) -> tuple[DataF
     With one chunk the candidates are the `counted_itemsets`. With more they are those of SON, whose
     lower support within each chunk can add exponentially many. Neither changes the frequent sets.
     """
+    is_frequent = F.col("support") >= min_support
     if chunks == 1:
-        candidates = counted = materialize(counted_itemsets(items, min_support))
-    else:
-        candidates = materialize(chunk_candidates(items, min_support, chunks))
-        counted = materialize(count_support(items, candidates))
-    return candidates.select("items"), counted.where(F.col("support") >= min_support)
+        counted = materialize(counted_itemsets(items, min_support))
+        return counted.select("items"), counted.where(is_frequent)
+    items, item_codes, basket_codes = items.coded()
+    found = materialize(_chunk_candidates(items, basket_codes, min_support, chunks).select("items"))
+    frequent = item_codes.decode_lists(count_support(items, found).where(is_frequent), "items")
+    return item_codes.decode_lists(found, "items"), materialize(frequent)
 
 
 def derive_rules(frequent: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:

@@ -22,6 +22,7 @@ ON_CODES = [
     "frequent_review_sequences",
     "user_similarity",
     "nearest_businesses",
+    "two_pass_business_sets",
 ]
 
 
