@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.codes import Codes
 from footfall.operators.joins import SideTable, lookup, suffixed, tiled_join
 from footfall.operators.overlap import KEYS, SIZES, Sets, in_id_order, jaccard
 from footfall.workspace import materialize
@@ -97,15 +98,19 @@ class MinHash:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def recall_by_tenth(self, sets: Sets) -> DataFrame:
-        """Per tenth of similarity: overlapping pairs, and how many should be and are candidates."""
-        pairs = in_id_order(sets.touching_pairs(), *KEYS, *SIZES, "n_shared")
-        pairs = pairs.join(materialize(self.candidates(sets)), KEYS, "left")
-        tenth = F.expr("10 * n_shared div (size_a + size_b - n_shared)").cast("int")
-        return pairs.groupBy(tenth.alias("tenth")).agg(
-            F.count("*").alias("n_pairs"),
-            F.sum(self.chance_found(jaccard(F.col("n_shared")))).alias("expected_found"),
-            F.count("n_bands").alias("n_found"),
-        )
+        """Per tenth of similarity: overlapping pairs, and how many should be and are candidates.
+
+        The candidates are far fewer than the pairs, so they are measured apart, not joined to them.
+        """
+        rows = materialize(sets.rows)
+        sets = Sets(materialize(Codes(rows, "key").encode(rows, "key")))
+        tenth = F.expr("int(10 * n_shared div (size_a + size_b - n_shared)) AS tenth")
+        chance = self.chance_found(jaccard(F.col("n_shared")))
+        figures = F.count("*").alias("n_pairs"), F.sum(chance).alias("expected_found")
+        exact = sets.touching_pairs().groupBy(tenth).agg(*figures)
+        candidates = sets.overlaps(materialize(self.candidates(sets)))
+        found = candidates.groupBy(tenth).agg(F.count("*").alias("n_found"))
+        return exact.join(found, "tenth", "left").fillna(0, ["n_found"])
 
     @property
     def _bucket(self) -> list[str]:

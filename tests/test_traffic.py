@@ -9,6 +9,7 @@ from footfall.operators.backtest import yearly_predictions
 from footfall.operators.codes import Codes
 from footfall.operators.graph import louvain
 from footfall.operators.graph.components import ENDS, Graph
+from footfall.operators.minhash import MinHash
 from footfall.operators.overlap import Sets
 from tests.odd_rows import NEW_YEAR, ODD_IDS
 from tests.support import assert_same_rows, run_sql, shuffle_files, table
@@ -83,3 +84,17 @@ def test_a_backtest_leaves_none_of_its_years_shuffles_on_disk(spark):
     assert not shuffle_files(spark) - before
     shown = predicted.select("user_id", "business_id", "test_year", "business_mean", "item_cf")
     assert_same_rows(shown, [("ann", "café", 2020, 2.0, 4.5)])
+
+
+def test_the_recall_audit_lists_its_pairs_on_codes(spark, monkeypatch):
+    key_types, touching_pairs = [], Sets.touching_pairs
+
+    def noting_types(sets: Sets):
+        key_types.append(dict(sets.rows.dtypes)["key"])
+        return touching_pairs(sets)
+
+    monkeypatch.setattr(Sets, "touching_pairs", noting_types)
+    rows = [(key, "u0") for key in "ab"] + [("c", f"u{n}") for n in range(1000)]
+    audit = MinHash().recall_by_tenth(Sets(table(spark, rows, "key string, member string")))
+    assert_same_rows(audit.drop("expected_found"), [(0, 2, 0), (10, 1, 1)])
+    assert key_types == ["bigint"]
