@@ -61,10 +61,12 @@ def recommend_by_rules(
     headers: Sequence[str] = files.HEADERS,
 ) -> DataFrame:
     """Write, as Parquet, the businesses that association rules suggest for each user's basket."""
-    items = Sets.of(files.read_visits(spark, visits_path, multi_line, headers), *CASES[1])
+    visits = files.read_visits(spark, visits_path, multi_line, headers)
+    items, businesses, users = Sets.of(visits, *CASES[1]).coded()
     frequent = itemsets.frequent_itemsets(items, support)
     rules = itemsets.derive_rules(frequent, items.popularity.count(), confidence)
-    suggested = materialize(itemsets.apply_rules(items, rules).toDF(*PAIR, "n_rules", "confidence"))
+    found = businesses.decode(users.decode(itemsets.apply_rules(items, rules), "member"), "key")
+    suggested = materialize(found.toDF(*PAIR, "n_rules", "confidence"))
     suggested.write.parquet(output_path)
     return suggested
 

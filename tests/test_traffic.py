@@ -24,6 +24,7 @@ ON_CODES = [
     "user_similarity",
     "nearest_businesses",
     "two_pass_business_sets",
+    "basket_recommendations",
 ]
 
 
