@@ -25,6 +25,7 @@ ON_CODES = [
     "nearest_businesses",
     "two_pass_business_sets",
     "basket_recommendations",
+    "recommendation_ranking_quality",
 ]
 
 
