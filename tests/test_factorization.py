@@ -180,3 +180,12 @@ def test_a_search_leaves_none_of_its_iterations_on_disk(spark):
     ratings, before = table(spark, rows, "ratings"), shuffle_files(spark)
     assert len(search_parameters(ratings, ratings, [2], [20]).collect()) == 1
     assert not shuffle_files(spark) - before
+
+
+def test_more_shuffle_partitions_make_no_more_blocks(spark, configure, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "MIN_BLOCK_RATINGS", 1)
+    n_cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(4 * n_cores)})
+    rows = [(n, f"u{n}", f"b{n}", 3.0) for n in range(100 * n_cores)]
+    sides = rating_blocks.rating_blocks(table(spark, rows, "ratings"), len(rows))
+    assert [side.table.count() for side in sides] == [n_cores, n_cores]
