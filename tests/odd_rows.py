@@ -55,7 +55,7 @@ def all_tables() -> dict[str, list[tuple]]:
         "review_lines": _numbered(rng, [(line,) for line in _review_lines(rng) + BROKEN_JSON]),
         "businesses": _numbered(rng, [_listing(rng) for _ in range(40)]),
         "business_lines": _numbered(rng, [(line,) for line in _listing_lines(rng) + BROKEN_JSON]),
-        "visits": _pairs(rng, 0.72) + [("user_id", "business_id")] * 12 + [("user_id", "a")] * 13,
+        "visits": _visits(rng) + [("user_id", "business_id")] * 12 + [("user_id", "a")] * 13,
         "ratings": _numbered(rng, ratings),
         "test_pairs": _numbered(rng, requests + requests[:5] + [("loner", "stall-0", 2.0)]),
         "rating_lines": _numbered(rng, [(line,) for line in _rating_lines(rng) + BROKEN_CSV]),
@@ -111,6 +111,12 @@ def _pairs(rng: random.Random, loyalty: float) -> list[tuple]:
     return pairs + rng.sample(pairs, 40) + [(None, "a"), ("a", None), (None, None)]
 
 
+def _visits(rng: random.Random) -> list[tuple]:
+    """Some users make all their visits three times, and so count as active."""
+    visits = _pairs(rng, 0.72)
+    return visits + [visit for visit in visits if visit[0] in ODD_IDS] * 2
+
+
 def _reviews(rng: random.Random) -> list[tuple]:
     edges = [NEW_YEAR, datetime(2018, 1, 1, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC)]
     times = [*edges, *(edge - timedelta(microseconds=1) for edge in edges), None]
