@@ -1,5 +1,6 @@
 """Tables that stay current as reviews and ratings stream in, in any order."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,11 @@ class LatestRatingMeans(ChainedJob):
 
 
 def _last_ratings(ratings: pd.DataFrame) -> pd.DataFrame:
-    return ratings.sort_values("line_no").drop_duplicates(KEY, keep="last")
+    line_no, high, low = (ratings[name].to_numpy() for name in ("line_no", *KEY))
+    order = np.lexsort([line_no, low, high])
+    is_last = np.ones(len(order), bool)
+    is_last[:-1] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    return ratings.take(order[is_last])
 
 
 class RatingAnswers(StreamJob):

@@ -6,8 +6,10 @@ its own keys.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ PAGE_KEYS = 256
 KEY = ["key_high", "key_low"]
 
 Frames = Iterator[pd.DataFrame]
+# Pages are so small that pandas would spend most of its time on their bookkeeping.
+Columns = dict[str, np.ndarray]
 
 
 def page_count(spark: SparkSession, folder: str, expected_keys: int) -> int:
@@ -46,14 +50,16 @@ def keyed_changes(
     too. It also runs before the shuffle, so that a hot key does not swamp its page.
     """
 
+    def columns(frame: pd.DataFrame) -> Columns:
+        return {name: frame[name].to_numpy() for name in (*KEY, *kept)}
+
     def update(page: tuple, frames: Frames, state: GroupState) -> Frames:
-        old = [pa.ipc.deserialize_pandas(state.get[0])] if state.exists else []
+        old = [_unpacked(state.get[0])] if state.exists else []
         new = old
         for frame in frames:
-            new = [condense(pd.concat([*new, frame.drop(columns="page")], ignore_index=True))]
-        state.update((pa.ipc.serialize_pandas(new[0], preserve_index=False).to_pybytes(),))
-        both = pd.concat([new[0].assign(change=1), *(rows.assign(change=-1) for rows in old)])
-        yield both.drop_duplicates([*KEY, *kept], keep=False).drop(columns=KEY)
+            new = [columns(condense(pd.DataFrame(_stacked(*new, columns(frame)), copy=False)))]
+        state.update((_packed(new[0]),))
+        yield _changes(*new, *old)
 
     hashes = [F.xxhash64(F.lit(salt), *key).alias(name) for salt, name in enumerate(KEY)]
     rows = stream.select(*hashes, *kept)
@@ -63,3 +69,29 @@ def keyed_changes(
     return pages.applyInPandasWithState(
         update, schema, "rows binary", "update", GroupStateTimeout.NoTimeout
     )
+
+
+def _changes(new: Columns, *old: Columns) -> pd.DataFrame:
+    """The rows that are on one side only, without their `KEY`."""
+    both = _stacked(new, *old)
+    rows = list(zip(*(column.tolist() for column in both.values())))
+    counts = Counter(rows)
+    changed = np.flatnonzero([counts[row] == 1 for row in rows])
+    shown = {name: column[changed] for name, column in both.items() if name not in KEY}
+    return pd.DataFrame(shown | {"change": np.where(changed < len(new[KEY[0]]), 1, -1)}, copy=False)
+
+
+def _stacked(*parts: Columns) -> Columns:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _packed(rows: Columns) -> bytes:
+    batch, sink = pa.record_batch(rows), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(page: bytes) -> Columns:
+    rows = pa.ipc.open_stream(page).read_all()
+    return {name: rows[name].to_numpy() for name in rows.column_names}

@@ -4,8 +4,11 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
+import pandas as pd
+import pyarrow as pa
+
 from footfall.plans import sketches, streams, streams_sql
-from footfall.streaming import aggregates, pairs, windows
+from footfall.streaming import aggregates, pages, pairs, windows
 from footfall.streaming.sessions import UserSessions
 from tests.odd_rows import NEW_YEAR
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -88,6 +91,15 @@ def test_a_batch_of_ratings_touches_only_the_state_of_its_own_keys(spark, tmp_pa
     assert_same_rows(job.result(), [(f"b{n}", 4, 2.0 if n < 20 else 1.0) for n in range(500)])
 
 
+def test_a_page_is_stored_without_pandas_bookkeeping_and_tells_only_its_changes():
+    frame = pd.DataFrame({"key_high": [1, 2], "key_low": [1, 2], "name": ["é", "b"]})
+    with_bookkeeping = pa.ipc.serialize_pandas(frame, preserve_index=False).to_pybytes()
+    old = pages._unpacked(with_bookkeeping)
+    assert len(pages._packed(old)) < len(with_bookkeeping)
+    new = pages._unpacked(pages._packed(old | {"name": ["é", "c"]}))
+    assert pages._changes(new, old).values.tolist() == [["c", 1], ["b", -1]]
+
+
 def test_window_state_stays_flat_and_a_late_row_rereads_only_its_own_hour(spark, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "arrivals")
     hours = [[arrival(n, 3600 * hour + 100 + n, f"u{n}") for n in range(200)] for hour in range(4)]
