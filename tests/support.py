@@ -4,7 +4,7 @@ import io
 import math
 import os
 from collections.abc import Iterable
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
@@ -75,6 +75,15 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
 
 
+def shuffled_bytes(spark: SparkSession, before: set[Path]) -> int:
+    """The size of the shuffle files beyond those `before`. Spark may drop one at any time."""
+    total = 0
+    for file in shuffle_files(spark) - before:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of all part files under `folder`, in the order of their paths."""
     parts = sorted(Path(folder).rglob("part-*"))
