@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import utf8_byte_sum
+from footfall.operators import overlap
 from footfall.operators.branches import Branch, Found
 from footfall.operators.codes import Codes
 from footfall.operators.joins import lookup, spread, tiled_join, union_all
-from footfall.operators.overlap import Sets
+from footfall.operators.overlap import KEYS, Sets
 from footfall.workspace import materialize
 
 # The most items, over all its tails, in a branch that one task mines.
@@ -225,7 +226,7 @@ def _mine(items: Sets, min_support: int | Callable[[Column], Column], search: Se
     ]
     entry = F.struct(F.col("size_b").alias("size"), F.col("key_b").alias("item"))
     tails = (
-        items.common_members(pairs.select("key_a", "key_b", "size_b"))
+        _baskets_of_pairs(items, pairs)
         .groupBy("key_a", "member")
         .agg(F.sort_array(F.collect_list(entry)).alias("tail"), F.lit(1).alias("weight"))
         .withColumns({"prefix": F.array("key_a"), "min_support": need(F.col("key_a"))})
@@ -233,6 +234,18 @@ def _mine(items: Sets, min_support: int | Callable[[Column], Column], search: Se
     return union_all([*found, *_mine_branches(tails, search)])
 
 
+def _baskets_of_pairs(items: Sets, pairs: DataFrame) -> DataFrame:
+    """The stored frequent pairs, as `key_a, key_b, size_b`, with each basket that holds both.
+
+    As baskets accrue, popular items gain both baskets and frequent partners. Their pairs are
+    therefore read off the baskets, since intersecting each of them would cost the product.
+    """
+    is_long = F.col("size_a") > overlap.PAGE_MEMBERS
+    short, long = (pairs.where(part).select(*KEYS, "size_b") for part in (~is_long, is_long))
+    common = items.common_members(short)
+    return common if long.isEmpty() else common.unionByName(items.common_members_of_long(long))
+
+
 def _settled(counted: DataFrame) -> DataFrame:
     named = counted.toDF("items", "support", "min_support")
     return named.withColumns({"extended": F.lit(0), "n_fixed": F.size("items")})

@@ -1,6 +1,7 @@
 """Properties that keep the jobs working on large and skewed inputs."""
 
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, combinations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -81,6 +82,22 @@ def test_items_of_all_baskets_and_a_basket_of_all_items(spark):
     assert_same_rows(found.groupBy(F.size("items"), "support").count(), expected)
 
 
+def test_popular_items_are_not_intersected_pair_by_pair(spark, monkeypatch):
+    n_intersected, common_members = [], Sets.common_members
+
+    def counting(sets: Sets, pairs: DataFrame) -> DataFrame:
+        n_intersected.append(pairs.count())
+        return common_members(sets, pairs)
+
+    monkeypatch.setattr(Sets, "common_members", counting)
+    baskets = [*combinations(range(12), 3), (0, 1, 12)] * 5
+    rows = [(item, number) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(Sets(table(spark, rows, "key long, member long")), 5)
+    supports = Counter(s for basket in baskets for n in (1, 2, 3) for s in combinations(basket, n))
+    assert_same_rows(found, supports.items())
+    assert sum(n_intersected) == 2
+
+
 def test_ten_baskets_of_the_same_forty_items_are_one_closed_set(spark):
     items = Sets(spark.range(40).selectExpr("id AS key", "explode(sequence(1, 10)) AS member"))
     assert_same_rows(closed_itemsets(items, 10), [(list(range(40)), 10, True)])
