@@ -3,6 +3,7 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import inner_products, rating_blocks
 from footfall.operators.cleaning import valid_ratings
@@ -18,6 +19,7 @@ from tests.support import (
     rows_of,
     run_sql,
     shuffle_files,
+    shuffled_bytes,
     table,
 )
 
@@ -189,3 +191,30 @@ def test_more_shuffle_partitions_make_no_more_blocks(spark, configure, monkeypat
     rows = [(n, f"u{n}", f"b{n}", 3.0) for n in range(100 * n_cores)]
     sides = rating_blocks.rating_blocks(table(spark, rows, "ratings"), len(rows))
     assert [side.table.count() for side in sides] == [n_cores, n_cores]
+
+
+def test_a_rating_takes_only_one_of_its_ids_to_each_block(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 10_000)
+    n_ratings, id_bytes = 20_000, 128
+    ratings = spark.range(n_ratings).selectExpr(
+        "sha2(string(id), 512) AS user_id", "sha2(string(-id), 512) AS business_id", "3d AS stars"
+    )
+    before = shuffle_files(spark)
+    rating_blocks.rating_blocks(ratings, n_ratings)
+    assert shuffled_bytes(spark, before) < 4 * id_bytes * n_ratings
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 5000])
+def test_vectors_travel_in_fewer_bytes_and_lose_no_bit(n_vectors):
+    vectors = np.random.default_rng(0).normal(size=(n_vectors, 4))
+    message = rating_blocks._zipped(vectors)
+    assert rating_blocks._unzipped(message).tobytes() == vectors.tobytes()
+    assert len(message) < 0.9 * vectors.nbytes + 100
+
+
+def test_ids_with_one_fingerprint_are_never_merged(spark, monkeypatch):
+    alike = {"hash": F.lit(0).cast("long"), "check": F.lit(0)}
+    monkeypatch.setattr(rating_blocks, "_fingerprint", lambda _: alike)
+    ratings = table(spark, [(0, "ann", "café", 1.0), (1, "bob", "café", 5.0)], "ratings")
+    with pytest.raises(Exception, match="same fingerprint"):
+        rating_blocks.rating_blocks(ratings, 2)
